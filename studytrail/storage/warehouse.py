@@ -59,8 +59,12 @@ class Warehouse:
         self, layer: str, name: str, rows: DataFrame, label: str | None = None
     ) -> DataFrame:
         """Replace a table by ``rows``, publish it, and return it as written."""
+        self.table(layer, name).replace(rows, label)
+        return self.publish_table(layer, name)
+
+    def publish_table(self, layer: str, name: str) -> DataFrame:
+        """List what a table was last replaced by in the catalog, and return it."""
         table = self.table(layer, name)
-        table.replace(rows, label)
         written = table.read()
         self.publish_folder(layer, name, table.folders()[0], written.schema)
         return written

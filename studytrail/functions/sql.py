@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import re
 import uuid
 from collections.abc import Callable
 from typing import Any
@@ -46,8 +47,8 @@ def sql_transform(sql: Callable[..., str]) -> SqlTransform:
 
 
 def text_literal(text: str) -> str:
-    """Quote text for use as a value in Spark SQL."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Quote text for use as a value in Spark SQL, which would also expand ``${...}`` in it."""
+    return "'" + re.sub(r"[\\'$]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
 
 
 def identifier(*parts: str) -> str:

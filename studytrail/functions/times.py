@@ -21,17 +21,12 @@ _READABLE = (
 def read_time_sql(text: str) -> str:
     """Select-list item that reads the column ``text`` as a time; unreadable text gives null.
 
-    Spark's cast accepts looser spellings than the logs allow, so the shape is checked first.
-    Nearly all rows are plain ``YYYY-MM-DD HH:MM:SS``, which a few character tests recognise at a
-    fraction of the cost of the pattern. The one-element ``explode`` stops the optimizer from
-    copying the whole expression into every filter and join condition that mentions the time.
+    Spark's cast accepts looser spellings than the logs allow, so the shape is checked first. The
+    one-element ``explode`` stops the optimizer from copying the whole expression into every filter
+    and join condition that mentions the time.
     """
-    is_plain = f"""
-        octet_length({text}) = 19 AND {text} >= '0001' AND substr({text}, 5, 1) = '-'
-        AND instr({text}, ':') = 14 AND substr({text}, 17, 1) = ':'
-        AND instr('0123456789', substr({text}, 19, 1)) > 0"""
-    without_zone = f"get(regexp_extract_all({text}, r'{_READABLE}', 1), 0)"
-    return f"explode(array(try_cast(if({is_plain}, {text}, {without_zone}) AS TIMESTAMP_NTZ)))"
+    without_zone = f"regexp_extract({text}, r'{_READABLE}', 1)"
+    return f"explode(array(try_cast({without_zone} AS TIMESTAMP_NTZ)))"
 
 
 def read_time(text: str) -> Column:

@@ -9,6 +9,7 @@ from studytrail.functions.columns import stack
 from studytrail.models import marts, signals
 from studytrail.models.attribution import open_windows
 from studytrail.operators.joins import having_keys_of, join_by_key
+from studytrail.operators.skew import Tier, find_tiers
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import staging
 from studytrail.sources.schemas import PAIR
@@ -27,7 +28,7 @@ _BOOKKEEPING = (
 
 
 def events_affected_by(events: DataFrame, moved_windows: DataFrame) -> DataFrame:
-    """The stored ``events`` whose attribution can have changed: from a student's first moved window on."""
+    """The ``events`` to attribute again: each student's, from their first moved window on."""
     since = moved_windows.groupBy("student_id").agg(F.min("window_start_ts").alias("_since"))
     affected = join_by_key(events, since, ["student_id"]).where("event_ts >= _since")
     return affected.drop("_since")
@@ -69,8 +70,9 @@ class EngagementMart:
         if self.has(label):
             return
         self._steps.append(signals.learning_steps(delivery), label)
+        tiers = find_tiers(delivery.messages, self._steps.read(), *self._pairs.all_versions())
         with staging(self._spark) as stage:
-            pairs = stage(self._with_current_windows(delivery))
+            pairs = stage(self._with_current_windows(delivery, tiers))
             has_moved = F.col("has_moved")
             steps = self._steps.written_by(label)
             if (earlier := self._steps.read_before(label)) is not None:
@@ -80,15 +82,16 @@ class EngagementMart:
                 for name in pairs.columns
                 if name in signals.EVENT_SIGNALS
             }
+            windows = pairs.select(*PAIR, "window_start_ts", "window_end_ts")
             merged = signals.combine(
                 pairs.withColumns({**still_valid, "is_touched": F.col("is_touched") | has_moved}),
-                _touching(signals.event_signals(steps, pairs, self._rules)),
+                _touching(signals.event_signals(steps, windows, tiers=tiers)),
                 also=["window_end_ts", "is_touched"],
             )
             changed = marts.engagement_from_signals(merged.where("is_touched"), *_BOOKKEEPING)
             self._pairs.upsert(changed, label)
 
-    def _with_current_windows(self, delivery: Logs) -> DataFrame:
+    def _with_current_windows(self, delivery: Logs, tiers: list[Tier]) -> DataFrame:
         """All pairs of the delivery's students with its messages counted, and their windows."""
         no_window = {"old_start": F.lit(None), "old_end": F.lit(None)}
         rows = [_touching(signals.own_signals(delivery, self._rules)).withColumns(no_window)]
@@ -98,7 +101,7 @@ class EngagementMart:
             rows.append(stored.withColumns(old_window))
         pairs = signals.combine(*rows, also=["is_touched", "old_start", "old_end"])
         has_moved = F.expr("NOT (window_start_ts <=> old_start AND window_end_ts <=> old_end)")
-        windows = open_windows(pairs, self._rules).withColumn("has_moved", has_moved)
+        windows = open_windows(pairs, self._rules, tiers=tiers).withColumn("has_moved", has_moved)
         return windows.drop("old_start", "old_end")
 
 

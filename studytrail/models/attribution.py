@@ -14,25 +14,33 @@ from studytrail.functions.sql import sql_transform
 from studytrail.functions.times import read_time_sql
 from studytrail.operators.intervals import join_intervals
 from studytrail.operators.neighbours import with_neighbour
+from studytrail.operators.skew import Tier, gather, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
-from studytrail.sources.tables import Logs
+
+
+def _timed(rows: str, time: str, tier: Tier | None, condition: str = "true") -> str:
+    """The rows that meet ``condition`` with their ``time`` read, gathered if within a tier."""
+    timed = f"(SELECT * EXCEPT ({time}), {read_time_sql(time)} AS {time} FROM {rows})"
+    wanted = f"(SELECT * FROM {timed} WHERE {condition})"
+    return f"({gather.sql(wanted, tier)})" if tier else wanted
+
+
+def _placeable(events: str, tier: Tier | None) -> str:
+    return _timed(events, "event_ts", tier, "student_id IS NOT NULL AND event_ts IS NOT NULL")
 
 
 @sql_transform
-def first_prompts(messages: str, rules: Rules = DEFAULT_RULES) -> str:
+def first_prompts(messages: str, rules: Rules = DEFAULT_RULES, *, tier: Tier | None = None) -> str:
     """When each pair was first prompted; null if none of its prompts has a readable time."""
     return f"""
-        SELECT student_id, activity_id, min(sent_ts) AS first_prompt_ts
-        FROM (
-            SELECT student_id, activity_id, {read_time_sql("message_ts")} AS sent_ts
-            FROM {messages}
-            WHERE {rules.is_prompt}
-        )
+        SELECT student_id, activity_id, min(message_ts) AS first_prompt_ts
+        FROM {_timed(messages, "message_ts", tier, rules.is_prompt)}
         GROUP BY student_id, activity_id"""
 
 
+@per_student
 @sql_transform
-def open_windows(prompts: str, rules: Rules = DEFAULT_RULES) -> str:
+def open_windows(prompts: str, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> str:
     """Add to each first prompt a window that lasts until the student's next one begins.
 
     The student's last window, marked ``is_last``, ends at the horizon. Of two activities that
@@ -40,13 +48,11 @@ def open_windows(prompts: str, rules: Rules = DEFAULT_RULES) -> str:
     """
     followed = with_neighbour.sql(
         prompts,
-        # Prompts without a time have no place in the order, so each stands in a group of its own.
-        keys=["student_id", "if(first_prompt_ts IS NULL, activity_id, NULL)"],
         time="first_prompt_ts",
         ties=["activity_id"],
         value="first_prompt_ts",
         alias="next_prompt_ts",
-        slice_minutes=rules.slice_minutes,
+        tier=tier,
     )
     horizon = f"first_prompt_ts + INTERVAL '{rules.horizon_days:d}' DAY"
     return f"""
@@ -57,56 +63,40 @@ def open_windows(prompts: str, rules: Rules = DEFAULT_RULES) -> str:
         FROM ({followed})"""
 
 
+@per_student
 @sql_transform
-def activity_windows(messages: str, rules: Rules = DEFAULT_RULES) -> str:
+def activity_windows(messages: str, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> str:
     """One window per prompted pair; a window includes its start and excludes its end."""
-    prompts = f"({first_prompts.sql(messages, rules)})"
+    prompts = f"({first_prompts.sql(messages, rules, tier=tier)})"
     return f"""
         SELECT student_id, activity_id, window_start_ts, window_end_ts
-        FROM ({open_windows.sql(prompts, rules)})"""
+        FROM ({open_windows.sql(prompts, rules, tier=tier)})"""
 
 
+@per_student
 @sql_transform
-def attribute(
-    events: str,
-    windows: str,
-    rules: Rules = DEFAULT_RULES,
-    *,
-    columns: Sequence[str] = ("activity_id",),
-    keep_unmatched: bool = False,
-) -> str:
-    """Give each event ``columns`` of its student's window that contains its ``event_ts``."""
-    return join_intervals.sql(
-        events,
-        windows,
-        key="student_id",
-        time="event_ts",
-        start="window_start_ts",
-        end="window_end_ts",
-        columns=columns,
-        keep_unmatched=keep_unmatched,
-        slice_minutes=rules.slice_minutes,
-    )
+def attribute(events: str, windows: str, how: str = "inner", *, tier: Tier) -> str:
+    """Join each event to its student's window that contains its ``event_ts``."""
+    bounds = {"start": "window_start_ts", "end": "window_end_ts"}
+    return join_intervals.sql(events, windows, time="event_ts", **bounds, how=how, tier=tier)
 
 
 @sql_transform
-def distinct_video_events(video: str) -> str:
+def distinct_video_events(video: str, *, tier: Tier | None = None) -> str:
     """Player events without their repeats.
 
     The player reports unknown progress both as null and as -1; where both occur, -1 is kept.
     """
     return f"""
         SELECT student_id, event_ts, event_type, max(progress_percent) AS progress_percent
-        FROM (
-            SELECT student_id, {read_time_sql("event_ts")} AS event_ts, event_type, progress_percent
-            FROM {video}
-        )
-        WHERE student_id IS NOT NULL AND event_ts IS NOT NULL
+        FROM {_placeable(video, tier)}
         GROUP BY student_id, event_ts, event_type, coalesce(progress_percent, -1)"""
 
 
 @sql_transform
-def distinct_assessment_events(assessments: str, *, measures: Sequence[str] = ()) -> str:
+def distinct_assessment_events(
+    assessments: str, *, measures: Sequence[str] = (), tier: Tier | None = None
+) -> str:
     """Quiz and project events without their repeats; the copy with the best marks is kept.
 
     ``measures`` are further aggregates over the copies of an event.
@@ -115,34 +105,41 @@ def distinct_assessment_events(assessments: str, *, measures: Sequence[str] = ()
     kept = ", ".join((f"{best}.score AS score", f"{best}.max_score AS max_score", *measures))
     return f"""
         SELECT student_id, event_ts, assessment_type, event_type, {kept}
-        FROM (SELECT * EXCEPT (event_ts), {read_time_sql("event_ts")} AS event_ts FROM {assessments})
-        WHERE student_id IS NOT NULL AND event_ts IS NOT NULL
-        GROUP BY event_ts, student_id, assessment_type, event_type"""
+        FROM {_placeable(assessments, tier)}
+        GROUP BY student_id, event_ts, assessment_type, event_type"""
 
 
+@per_student
 @sql_transform
-def video_events(video: str, windows: str, rules: Rules = DEFAULT_RULES) -> str:
+def video_events(video: str, windows: str, *, tier: Tier) -> str:
     """Distinct player events under the activity of their window; events outside any are dropped."""
-    events = f"({distinct_video_events.sql(video)})"
+    events = f"({distinct_video_events.sql(video, tier=tier)})"
     return f"""
         SELECT student_id, activity_id, event_ts, event_type, progress_percent
-        FROM ({attribute.sql(events, windows, rules)})"""
+        FROM ({attribute.sql(events, windows, tier=tier)})"""
 
 
+@per_student
 @sql_transform
-def assessment_events(assessments: str, windows: str, rules: Rules = DEFAULT_RULES) -> str:
+def assessment_events(assessments: str, windows: str, *, tier: Tier) -> str:
     """Distinct assessment events under the activity of their window; the others are dropped."""
-    events = f"({distinct_assessment_events.sql(assessments)})"
+    events = f"({distinct_assessment_events.sql(assessments, tier=tier)})"
     return f"""
         SELECT student_id, activity_id, event_ts, assessment_type, event_type, score, max_score
-        FROM ({attribute.sql(events, windows, rules)})"""
+        FROM ({attribute.sql(events, windows, tier=tier)})"""
 
 
-def attributed_video(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
+@per_student
+def attributed_video(
+    messages: DataFrame, video: DataFrame, rules: Rules = DEFAULT_RULES, *, tier: Tier
+) -> DataFrame:
     """``video_events`` straight from the logs."""
-    return video_events(logs.video, activity_windows(logs.messages, rules), rules)
+    return video_events(video, activity_windows(messages, rules, tier=tier), tier=tier)
 
 
-def attributed_assessments(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
+@per_student
+def attributed_assessments(
+    messages: DataFrame, assessments: DataFrame, rules: Rules = DEFAULT_RULES, *, tier: Tier
+) -> DataFrame:
     """``assessment_events`` straight from the logs."""
-    return assessment_events(logs.assessments, activity_windows(logs.messages, rules), rules)
+    return assessment_events(assessments, activity_windows(messages, rules, tier=tier), tier=tier)

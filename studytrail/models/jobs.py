@@ -5,18 +5,21 @@ Silver jobs publish their view and gold jobs replace their table, both under ``o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from studytrail.models import assessments, attribution, marts, signals, viewing
 from studytrail.plans import layers
 from studytrail.plans.build import publish_live_view
-from studytrail.sources.tables import read_logs, read_roster
+from studytrail.sources.schemas import ASSESSMENTS, MESSAGES, VIDEO
+from studytrail.sources.tables import read_logs, read_roster, read_table, read_tables
 from studytrail.storage.warehouse import Warehouse
 
 
 def first_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when each student was first prompted about each activity."""
-    return attribution.first_prompts(read_logs(spark, data_dir).messages)
+    return attribution.first_prompts(read_table(spark, data_dir, MESSAGES))
 
 
 def silver_activity_windows(
@@ -102,42 +105,46 @@ def student_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each pair's video start, completion and furthest progress, without sessions."""
-    return signals.video_rollup(read_logs(spark, data_dir))
+    return signals.video_rollup(*read_tables(spark, data_dir, MESSAGES, VIDEO))
 
 
 def video_progress_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each pair's viewing sessions, starting a new one wherever progress falls."""
-    return viewing.progress_sessions(_video(spark, data_dir))
+    return _viewing(viewing.progress_sessions, spark, data_dir)
 
 
 def video_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each viewing session by its events, furthest progress and time span."""
-    return viewing.session_stats(_video(spark, data_dir))
+    return _viewing(viewing.session_stats, spark, data_dir)
 
 
 def video_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each pair's attributed events and sessions, and say where its viewing stands."""
-    return viewing.viewing_state(viewing.slice_summaries(_video(spark, data_dir)))
+    """Count each pair's attributed player events and viewing sessions."""
+    return _viewing(viewing.session_counts, spark, data_dir)
 
 
 def video_best_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each pair's best viewing session: most events, then furthest progress."""
-    return viewing.best_sessions(_video(spark, data_dir))
+    return _viewing(viewing.best_sessions, spark, data_dir)
 
 
 def assessment_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the state of every kind of assessment of each pair, also kinds the marts ignore."""
-    return assessments.state_by_type(attribution.attributed_assessments(read_logs(spark, data_dir)))
+    return assessments.state_by_type(_assessed(spark, data_dir))
 
 
 def assessment_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest score of each pair and kind of assessment."""
-    return assessments.latest_scores(attribution.attributed_assessments(read_logs(spark, data_dir)))
+    return assessments.latest_scores(_assessed(spark, data_dir))
 
 
 def _engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.activity_engagement(read_logs(spark, data_dir))
 
 
-def _video(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attribution.attributed_video(read_logs(spark, data_dir))
+def _viewing(model: Callable[..., DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
+    return viewing.from_logs(model, *read_tables(spark, data_dir, MESSAGES, VIDEO))
+
+
+def _assessed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return attribution.attributed_assessments(*read_tables(spark, data_dir, MESSAGES, ASSESSMENTS))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.columns import flag, present
 from studytrail.functions.times import time_literal
-from studytrail.models.signals import STEPS, pair_signals
+from studytrail.models.signals import STEPS, pair_signals, prompted_signals
+from studytrail.operators.skew import Tier, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
@@ -54,9 +55,10 @@ def activity_engagement(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return engagement_from_signals(pair_signals(logs, rules))
 
 
-def prompted_engagement(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
+@per_student
+def prompted_engagement(logs: Logs, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> DataFrame:
     """The engagement rows of known pairs whose window has a start, with ``window_start_ts``."""
-    prompted = pair_signals(logs, rules).where(present(*PAIR, "first_prompt_ts"))
+    prompted = prompted_signals(logs, rules, tier=tier)
     return engagement_from_signals(prompted, F.col("first_prompt_ts").alias("window_start_ts"))
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.columns import present, stack
 from studytrail.functions.times import read_time
-from studytrail.models.attribution import activity_windows, attribute
+from studytrail.models.attribution import activity_windows, attribute, open_windows
+from studytrail.operators.skew import Tier, fold_copies, gather, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
@@ -43,11 +44,11 @@ EVENT_SIGNALS = {
 }
 
 
-def own_signals(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """What each log row says about the pair it names; an event only says that the pair exists."""
+def message_facts(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What each message says about the pair it names."""
     is_outbound = F.col("direction") == "outbound"
     sent = F.col("sent_ts")
-    from_messages = logs.messages.withColumn("sent_ts", read_time("message_ts")).select(
+    return messages.withColumn("sent_ts", read_time("message_ts")).select(
         *PAIR,
         F.when(F.expr(rules.is_prompt), sent).alias("first_prompt_ts"),
         F.when(is_outbound, sent).alias("first_outbound_ts"),
@@ -55,24 +56,33 @@ def own_signals(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
         is_outbound.alias("was_reached"),
         (F.col("direction") == "inbound").alias("has_replied"),
     )
-    return stack([from_messages, logs.video.select(PAIR), logs.assessments.select(PAIR)])
+
+
+def own_signals(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What each log row says about the pair it names; an event only says that the pair exists."""
+    named = (events.select(PAIR) for events in (logs.video, logs.assessments))
+    return stack([message_facts(logs.messages, rules), *named])
+
+
+def is_step(*names: str) -> Column:
+    """True for rows of ``learning_steps`` that mark one of the named steps."""
+    return F.col("step").isin(*map(list(STEPS).index, names))
 
 
 def video_steps(video: DataFrame) -> DataFrame:
     """Player events reduced to what the signals need: student, time, step and progress."""
-    event_type = F.col("event_type")
-    step = F.when(event_type.isin("video_started", "video_completed"), event_type)
-    return _steps(video, step, F.col("progress_percent"))
+    marks = {step: f"event_type = '{step}'" for step in ("video_started", "video_completed")}
+    return _steps(video, marks, F.col("progress_percent"))
 
 
 def assessment_steps(assessments: DataFrame) -> DataFrame:
     """Starts and completions of quizzes and projects, in the shape of ``video_steps``."""
-    counted = assessments.where(
-        F.col("assessment_type").isin("quiz", "project")
-        & F.col("event_type").isin("started", "completed")
-    )
-    step = F.concat_ws("_", "assessment_type", "event_type")
-    return _steps(counted, step, F.lit(None).cast("double"))
+    marks = {
+        f"{kind}_{event}": f"(assessment_type = '{kind}' AND event_type = '{event}')"
+        for kind in ("quiz", "project")
+        for event in ("started", "completed")
+    }
+    return _steps(assessments.where(" OR ".join(marks.values())), marks, F.lit(None).cast("double"))
 
 
 def learning_steps(logs: Logs) -> DataFrame:
@@ -80,22 +90,25 @@ def learning_steps(logs: Logs) -> DataFrame:
     return video_steps(logs.video).unionByName(assessment_steps(logs.assessments))
 
 
-def _steps(events: DataFrame, step: Column, progress: Column) -> DataFrame:
+def _steps(events: DataFrame, marks: dict[str, str], progress: Column) -> DataFrame:
+    """The events with their step as its place in ``STEPS``, which is cheap to shuffle."""
+    cases = " ".join(f"WHEN {mark} THEN {list(STEPS).index(step)}Y" for step, mark in marks.items())
     return events.select(
         "student_id",
         read_time("event_ts").alias("event_ts"),
-        step.alias("step"),
+        F.expr(f"CASE {cases} END").alias("step"),
         progress.alias("progress_percent"),
     ).where(present("student_id", "event_ts"))
 
 
-def event_signals(steps: DataFrame, windows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """What each step says about the pair whose window contains it."""
-    return attribute(steps, windows, rules).select(
-        *PAIR,
-        F.col("progress_percent").alias("video_max_progress"),
-        *(F.when(F.col("step") == step, F.col("event_ts")).alias(f"{step}_ts") for step in STEPS),
-    )
+@per_student
+def event_signals(
+    steps: DataFrame, windows: DataFrame, how: str = "inner", *, tier: Tier
+) -> DataFrame:
+    """The ``windows`` with what each step inside them says about their pair."""
+    times = {f"{step}_ts": F.when(is_step(step), F.col("event_ts")) for step in STEPS}
+    placed = attribute(fold_copies(steps, tier), windows, how, tier=tier)
+    return placed.withColumns({"video_max_progress": F.col("progress_percent"), **times})
 
 
 def combine(*signals: DataFrame, also: Sequence[str] = ()) -> DataFrame:
@@ -105,20 +118,37 @@ def combine(*signals: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """
     rows = stack(signals)
     picks = {**MESSAGE_SIGNALS, **EVENT_SIGNALS, **dict.fromkeys(also, F.max)}
+    names = set(rows.columns)
     return rows.groupBy(PAIR).agg(
-        *(pick(name).alias(name) for name, pick in picks.items() if name in rows.columns)
+        *(pick(name).alias(name) for name, pick in picks.items() if name in names)
     )
 
 
-def pair_signals(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
+@per_student
+def pair_signals(logs: Logs, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> DataFrame:
     """All signals of every pair in the logs."""
-    windows = activity_windows(logs.messages, rules)
-    return combine(own_signals(logs, rules), event_signals(learning_steps(logs), windows, rules))
+    return _with_event_signals(own_signals(logs, rules), logs, rules, tier)
+
+
+@per_student
+def prompted_signals(logs: Logs, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> DataFrame:
+    """All signals of the known pairs whose window has a start."""
+    facts = gather(message_facts(logs.messages, rules), tier)
+    return _with_event_signals(facts, logs, rules, tier).where(present(*PAIR, "first_prompt_ts"))
+
+
+def _with_event_signals(own: DataFrame, logs: Logs, rules: Rules, tier: Tier) -> DataFrame:
+    windows = open_windows(combine(own), rules, tier=tier)
+    placed = event_signals(learning_steps(logs), windows, "right", tier=tier)
+    return combine(placed, also=["window_end_ts"])
 
 
-def video_rollup(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
+@per_student
+def video_rollup(
+    messages: DataFrame, video: DataFrame, rules: Rules = DEFAULT_RULES, *, tier: Tier
+) -> DataFrame:
     """Start, completion and furthest progress of each pair with attributed viewing."""
-    windows = activity_windows(logs.messages, rules)
-    return combine(event_signals(video_steps(logs.video), windows, rules)).select(
+    windows = activity_windows(messages, rules, tier=tier)
+    return combine(event_signals(video_steps(video), windows, tier=tier)).select(
         *PAIR, "video_started_ts", "video_completed_ts", "video_max_progress"
     )

@@ -1,6 +1,4 @@
 SELECT student_id, activity_id,
-    count(*) AS event_count, count(DISTINCT session_number) AS session_count,
-    max(progress_percent) AS max_progress, max(event_ts) AS last_event_ts,
-    last(progress_percent ORDER BY event_ts, progress_percent NULLS LAST) AS last_progress
+    count(*) AS event_count, count(DISTINCT session_number) AS session_count
 FROM video_progress_sessions
 GROUP BY ALL

@@ -3,17 +3,25 @@
 A pair's events are ordered by time, progress and type. A session begins at the first event, after
 an event without progress, and wherever progress is lower than just before.
 
-An account shared by classroom screens can hold a large part of the log in one pair, so no step
-sorts a whole pair. Events are sorted within time slices, each slice is summed up in one row, and
-only those rows are walked in order to carry the numbering from slice to slice.
+An account shared by classroom screens can hold a large part of the log in one pair, which must
+not be sorted whole. Its events are sorted within time slices, each slice is summed up in one row,
+and only those rows are walked in order to carry the numbering from slice to slice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
 from studytrail.functions.sql import sql_transform
 from studytrail.functions.times import time_slice_sql
+from studytrail.models.attribution import attributed_video
+from studytrail.operators.skew import Tier, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
 
+_IN_ORDER = "ORDER BY event_ts, progress_percent NULLS LAST, event_type NULLS LAST"
+
 # Sessions rank by their number of events, then by their progress, where none beats any number.
 _BEST_SESSION = """max(struct(
     session_event_count, session_max_progress IS NULL, session_max_progress,
@@ -24,11 +32,9 @@ def _begins_session(progress: str, previous: str) -> str:
     return f"if({previous} IS NULL OR {progress} < {previous}, 1, 0)"
 
 
-def _steps(events: str, rules: Rules) -> str:
+def _steps(events: str, slice_minutes: int) -> str:
     """Events with what their own slice knows: their predecessor and the sessions begun so far."""
-    in_slice = """
-        PARTITION BY slice, pair
-        ORDER BY event_ts, progress_percent NULLS LAST, event_type NULLS LAST"""
+    in_slice = f"PARTITION BY slice, pair {_IN_ORDER}"
     return f"""
         SELECT *,
             sum(if(opens_slice, 0, {_begins_session("progress_percent", "progress_before")}))
@@ -39,7 +45,7 @@ def _steps(events: str, rules: Rules) -> str:
                 lag(true) OVER ({in_slice}) IS NULL AS opens_slice,
                 lead(true) OVER ({in_slice}) IS NULL AS closes_slice
             FROM (
-                SELECT {time_slice_sql("event_ts", rules.slice_minutes)} AS slice,
+                SELECT {time_slice_sql("event_ts", slice_minutes)} AS slice,
                     array(student_id, activity_id) AS pair, event_ts, event_type, progress_percent
                 FROM {events}
             )
@@ -47,7 +53,7 @@ def _steps(events: str, rules: Rules) -> str:
 
 
 @sql_transform
-def slice_summaries(events: str, rules: Rules = DEFAULT_RULES) -> str:
+def slice_summaries(events: str, slice_minutes: int) -> str:
     """One row per pair and time slice, holding all that other slices need to know of it."""
     return f"""
         SELECT slice, pair,
@@ -57,7 +63,7 @@ def slice_summaries(events: str, rules: Rules = DEFAULT_RULES) -> str:
             max(if(opens_slice, progress_percent, NULL)) AS first_progress,
             max(if(closes_slice, progress_percent, NULL)) AS last_progress,
             max(event_ts) AS last_event_ts
-        FROM ({_steps(events, rules)})
+        FROM ({_steps(events, slice_minutes)})
         GROUP BY slice, pair"""
 
 
@@ -88,20 +94,32 @@ def viewing_state(summaries: str) -> str:
         GROUP BY pair"""
 
 
+@per_student
 @sql_transform
-def progress_sessions(events: str, rules: Rules = DEFAULT_RULES) -> str:
+def progress_sessions(events: str, *, tier: Tier) -> str:
     """Each attributed event with the progress before it and its session's number, from 1."""
-    links = _linked(f"({slice_summaries.sql(events, rules)})")
+    if not tier.is_busy:
+        in_pair = f"PARTITION BY student_id, activity_id {_IN_ORDER}"
+        return f"""
+            SELECT *,
+                sum({_begins_session("progress_percent", "previous_progress")})
+                    OVER ({in_pair} ROWS UNBOUNDED PRECEDING) AS session_number
+            FROM (
+                SELECT student_id, activity_id, event_ts, event_type, progress_percent,
+                    lag(progress_percent) OVER ({in_pair}) AS previous_progress
+                FROM {events}
+            )"""
+    links = _linked(f"({slice_summaries.sql(events, tier.slice_minutes)})")
     return f"""
         SELECT /*+ MERGE(link) */
             pair[0] AS student_id, pair[1] AS activity_id, event_ts, event_type, progress_percent,
             if(opens_slice, link.progress_before, step.progress_before) AS previous_progress,
             link.first_session + step.breaks AS session_number
-        FROM ({_steps(events, rules)}) AS step
+        FROM ({_steps(events, tier.slice_minutes)}) AS step
         JOIN ({links}) AS link USING (slice, pair)"""
 
 
-def _sessions(events: str, rules: Rules) -> str:
+def _sessions(events: str, tier: Tier) -> str:
     return f"""
         SELECT student_id, activity_id, session_number,
             count(*) AS session_event_count,
@@ -110,31 +128,44 @@ def _sessions(events: str, rules: Rules) -> str:
             max(event_ts) AS session_end_ts,
             min(event_ts) FILTER (WHERE event_type = 'video_started') AS started_ts,
             max(event_ts) FILTER (WHERE event_type = 'video_completed') AS completed_ts
-        FROM ({progress_sessions.sql(events, rules)})
+        FROM ({progress_sessions.sql(events, tier=tier)})
         GROUP BY student_id, activity_id, session_number"""
 
 
+@per_student
 @sql_transform
-def session_stats(events: str, rules: Rules = DEFAULT_RULES) -> str:
+def session_stats(events: str, *, tier: Tier) -> str:
     """Each session's number of events, furthest progress and time span."""
-    return f"SELECT * EXCEPT (started_ts, completed_ts) FROM ({_sessions(events, rules)})"
+    return f"SELECT * EXCEPT (started_ts, completed_ts) FROM ({_sessions(events, tier)})"
 
 
+@per_student
 @sql_transform
-def best_sessions(events: str, rules: Rules = DEFAULT_RULES) -> str:
+def session_counts(events: str, *, tier: Tier) -> str:
+    """How many events and sessions each pair has."""
+    return f"""
+        SELECT student_id, activity_id, count(*) AS event_count, max(session_number) AS session_count
+        FROM ({progress_sessions.sql(events, tier=tier)})
+        GROUP BY student_id, activity_id"""
+
+
+@per_student
+@sql_transform
+def best_sessions(events: str, *, tier: Tier) -> str:
     """Each pair's best session, the earliest among equals, and how many sessions it has."""
     return f"""
         SELECT student_id, activity_id,
             best.session_number, best.session_event_count, best.session_max_progress, session_count
         FROM (
             SELECT student_id, activity_id, {_BEST_SESSION} AS best, count(*) AS session_count
-            FROM ({_sessions(events, rules)})
+            FROM ({_sessions(events, tier)})
             GROUP BY student_id, activity_id
         )"""
 
 
+@per_student
 @sql_transform
-def video_signals(events: str, rules: Rules = DEFAULT_RULES) -> str:
+def video_signals(events: str, *, tier: Tier) -> str:
     """Each pair's first start, last completion, furthest progress and sessions.
 
     Viewing that can't be tied to an activity reports no sessions.
@@ -149,5 +180,18 @@ def video_signals(events: str, rules: Rules = DEFAULT_RULES) -> str:
                 AS best_session_max_progress,
             int(min(started_ts) IS NOT NULL) AS has_video_started,
             int(max(completed_ts) IS NOT NULL) AS has_video_completed
-        FROM ({_sessions(events, rules)})
+        FROM ({_sessions(events, tier)})
         GROUP BY student_id, activity_id"""
+
+
+@per_student
+def from_logs(
+    model: Callable[..., DataFrame],
+    messages: DataFrame,
+    video: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    *,
+    tier: Tier,
+) -> DataFrame:
+    """Attribute the player events and apply a ``model`` of this module, in the same partitions."""
+    return model(attributed_video(messages, video, rules, tier=tier), tier=tier)

@@ -1,65 +1,48 @@
-"""Matching events to the time interval of their key that contains them."""
+"""Matching events to the time interval of their student that contains them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from studytrail.functions.sql import sql_transform
 from studytrail.functions.times import time_slice_sql
+from studytrail.operators.skew import LANES, Tier, per_student
 
 
+@per_student
 @sql_transform
 def join_intervals(
-    events: str,
-    intervals: str,
-    *,
-    key: str,
-    time: str,
-    start: str,
-    end: str,
-    columns: Sequence[str],
-    keep_unmatched: bool = False,
-    slice_minutes: int = 60,
+    events: str, intervals: str, *, time: str, start: str, end: str, how: str = "inner", tier: Tier
 ) -> str:
-    """Add ``columns`` of the interval with the event's ``key`` and ``start <= time < end``.
+    """Join each event to its student's interval with ``start <= time < end``.
 
-    The intervals of one key must not overlap. Null keys and times match nothing.
+    ``how`` is ``inner``, ``left`` to keep every event, or ``right`` to keep every interval; there,
+    an interval may also come with surplus rows that have no event.
 
-    A plain range join would compare every event of a key with every interval of it, all in one
-    task. Here the join key includes a time slice, and an event meets only the intervals that
-    begin in its slice plus the one that was open when the slice began. That one is found by
-    walking over the slices in which the key has events, so an interval that a wrong clock
-    stretches over a century costs no more than any other. At most one interval per slice outlasts
-    it, which bounds the walk by the calendar however busy the key is.
+    A range join compares every event of a student with every interval, all in one task. For a
+    busy account, time slices are dealt out in turn to a fixed number of lanes, the lane becomes
+    part of the join key, and an interval is copied to the lanes it touches. So an event meets only
+    a few intervals, and one that a wrong clock stretches over a century costs a copy per lane.
     """
-    fields = ", ".join(dict.fromkeys((start, end, *columns)))
-    added = ", ".join(f"piece._span.{column} AS {column}" for column in columns)
+    keys = ["student_id"]
+    if tier.is_busy:
+        keys.append("_lane")
+        events = f"(SELECT *, {tier.slice_sql(time)} % {LANES} AS _lane FROM {events})"
+        intervals = f"({_copied_to_lanes(intervals, start, end, tier)})"
+    others = f"* EXCEPT ({', '.join(keys)})"
+    return f"""
+        SELECT /*+ MERGE(span) */
+            {"span" if how == "right" else "event"}.student_id, event.{others}, span.{others}
+        FROM {events} AS event
+        {how} JOIN {intervals} AS span
+            ON {" AND ".join(f"event.{key} = span.{key}" for key in keys)}
+            AND event.{time} >= span.{start} AND event.{time} < span.{end}"""
 
-    def slice_of(moment: str) -> str:
-        return time_slice_sql(moment, slice_minutes)
 
+def _copied_to_lanes(intervals: str, start: str, end: str, tier: Tier) -> str:
+    last = f"least({time_slice_sql(end, tier.slice_minutes)}, _first + {LANES - 1})"
+    can_match = f"student_id IS NOT NULL AND {start} < {end}"
     return f"""
-        WITH stops AS (
-            SELECT {key}, {slice_of(start)} AS _slice, struct({fields}) AS _span,
-                {slice_of(start)} = {slice_of(end)} AS _stays_inside
-            FROM {intervals}
-            WHERE {start} < {end}
-            UNION ALL
-            SELECT DISTINCT {key}, {slice_of(time)}, NULL, false FROM {events}
-        ),
-        pieces AS (
-            SELECT {key}, _slice,
-                last(_span) IGNORE NULLS OVER (
-                    PARTITION BY {key}, if(_stays_inside, _slice, NULL)
-                    ORDER BY _slice, _span IS NOT NULL
-                    ROWS UNBOUNDED PRECEDING
-                ) AS _span
-            FROM stops
-        )
-        SELECT /*+ MERGE(piece) */ event.* EXCEPT (_slice), {added}
-        FROM (SELECT *, {slice_of(time)} AS _slice FROM {events}) AS event
-        {"LEFT" if keep_unmatched else "INNER"} JOIN pieces AS piece
-            ON event._slice = piece._slice
-            AND event.{key} = piece.{key}
-            AND event.{time} >= piece._span.{start}
-            AND event.{time} < piece._span.{end}"""
+        SELECT * EXCEPT (_first, _slice), _slice % {LANES} AS _lane
+        FROM (
+            SELECT *, explode(sequence(_first, if({can_match}, {last}, _first))) AS _slice
+            FROM (SELECT *, {tier.slice_sql(start)} AS _first FROM {intervals})
+        )"""

@@ -1,50 +1,80 @@
-"""``lead`` and ``lag`` for keys that may hold too many rows for one task."""
+"""Window functions over a student's rows that also hold for accounts too large for one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
 from studytrail.functions.sql import sql_transform
-from studytrail.functions.times import time_slice_sql
+from studytrail.operators.joins import join_by_key
+from studytrail.operators.ranking import with_running_total
+from studytrail.operators.skew import Tier, per_student
 
 
+@per_student
 @sql_transform
 def with_neighbour(
     rows: str,
     *,
-    keys: Sequence[str],
+    keys: Sequence[str] = ("student_id",),
     time: str,
     ties: Sequence[str] = (),
     value: str,
     alias: str,
     backwards: bool = False,
-    slice_minutes: int = 60,
+    tier: Tier,
 ) -> str:
-    """Add, as ``alias``, the ``value`` of the key's next row, or previous one if ``backwards``.
+    """Add, as ``alias``, the ``value`` of the group's next row, or previous one if ``backwards``.
+
+    Rows are ordered by ``time`` and then ``ties``, nulls last; together these must tell a group's
+    rows apart. Rows without a time come last in any order.
 
-    Rows are ordered by ``time`` and then ``ties``, nulls last; together these must tell a key's
-    rows apart. Most neighbours are found inside a time slice. Only the first and last row of each
-    slice go on to meet the key's other slices, so no task sorts more than one slice of a key or
-    two rows for each of its slices.
+    A busy account finds most neighbours inside a time slice. Only the first and last row of each
+    slice go on to meet the other slices, so no task sorts more than one slice of it or two rows
+    for each of its slices.
     """
-    direction = "DESC NULLS FIRST" if backwards else "ASC NULLS LAST"
-    order = ", ".join(f"{column} {direction}" for column in (time, *ties))
-    key = ", ".join(keys)
+    order = ", ".join(f"{column} NULLS LAST" for column in (time, *ties))
+    group = ", ".join(keys)
+    ahead, behind = ("lag", "lead") if backwards else ("lead", "lag")
+    if not tier.is_busy:
+        return f"""
+            SELECT *, {ahead}({value}) OVER (PARTITION BY {group} ORDER BY {order}) AS {alias}
+            FROM {rows}"""
     return f"""
-        WITH sliced AS (
-            SELECT *, coalesce({time_slice_sql(time, slice_minutes)}, -1) AS _slice FROM {rows}
-        ),
-        placed AS (
+        SELECT * EXCEPT (_slice, _near, _opens, _closes),
+            if(_closes, {ahead}({value}) OVER across_slices, _near) AS {alias}
+        FROM (
             SELECT *,
-                lead({value}) OVER in_slice AS _near,
-                lag(true) OVER in_slice IS NULL AS _opens,
-                lead(true) OVER in_slice IS NULL AS _closes
-            FROM sliced
-            WINDOW in_slice AS (PARTITION BY _slice, {key} ORDER BY {order})
+                {ahead}({value}) OVER in_slice AS _near,
+                {behind}(true) OVER in_slice IS NULL AS _opens,
+                {ahead}(true) OVER in_slice IS NULL AS _closes
+            FROM (SELECT *, {tier.slice_sql(time)} AS _slice FROM {rows})
+            WINDOW in_slice AS (PARTITION BY _slice, {group} ORDER BY {order})
         )
-        SELECT * EXCEPT (_slice, _near, _opens, _closes),
-            if(_closes, lead({value}) OVER across_slices, _near) AS {alias}
-        FROM placed
         WINDOW across_slices AS (
-            PARTITION BY {key}, if(_opens OR _closes, NULL, _slice) ORDER BY {order}
+            PARTITION BY {group}, if(_opens OR _closes, NULL, _slice) ORDER BY {order}
         )"""
+
+
+@per_student
+def with_row_number(rows: DataFrame, order: Sequence[str], alias: str, *, tier: Tier) -> DataFrame:
+    """Number each student's rows from 1 in an ``order`` that tells them apart."""
+    if not tier.is_busy:
+        in_order = Window.partitionBy("student_id").orderBy(*order)
+        return rows.withColumn(alias, F.row_number().over(in_order))
+    counted = with_running_total(rows, ["student_id"], order)
+    return counted.select(*rows.columns, F.col("running_total").cast("int").alias(alias))
+
+
+@per_student
+def with_aggregates(
+    rows: DataFrame, keys: Sequence[str], aggregates: dict[str, Column], *, tier: Tier
+) -> DataFrame:
+    """Add to each row the named ``aggregates`` over its group; ``keys`` include the student."""
+    if not tier.is_busy:
+        group = Window.partitionBy(*keys)
+        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+    groups = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return join_by_key(rows, groups, keys)

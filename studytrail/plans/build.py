@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
@@ -10,11 +11,19 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.plans.layers import Model, all_models, bronze_name, gold_models, silver_models
+from studytrail.operators.skew import Tier, find_tiers
+from studytrail.plans.layers import (
+    Model,
+    all_models,
+    bronze_name,
+    gold_models,
+    view_query,
+    with_upstream,
+)
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import run_together
 from studytrail.sources.csv_exports import CsvExports
-from studytrail.sources.schemas import SOURCES, TABLE_SCHEMAS
+from studytrail.sources.schemas import LOGS, SOURCES, TABLE_SCHEMAS
 from studytrail.sources.tables import table_path
 from studytrail.storage.warehouse import Warehouse
 
@@ -65,6 +74,12 @@ class Build:
             return self.warehouse.table(model.layer, name).read()
         return self.warehouse.spark.table(self.relation(name))
 
+    @functools.cached_property
+    def tiers(self) -> list[Tier]:
+        """The ordinary and the busy accounts in the bronze logs of this run."""
+        copies = filter(self.is_complete, map(bronze_name, LOGS))
+        return find_tiers(*map(self.read, copies))
+
     def inventory(self) -> DataFrame:
         """Each complete model with its layer, its form and the number of rows read back."""
         spark = self.warehouse.spark
@@ -117,7 +132,7 @@ def build(
 def _build_model(run: Build, model: Model, inputs: Mapping[str, DataFrame]) -> str:
     warehouse = run.warehouse
     if model.materialized == "view":
-        query = model.define(*map(run.relation, model.inputs))
+        query = view_query(model, run.models, run.relation, run.tiers if model.tiered else ())
         warehouse.publish_view(model.layer, model.name, query)
         return "built"
     if warehouse.table(model.layer, model.name).has(run.run_id):
@@ -155,15 +170,18 @@ def publish_live_view(
     warehouse: Warehouse, data_dir: str, name: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Publish one silver view, and those it reads, over the source files without copying them."""
-    views = {model.name: model for model in silver_models(rules)}
-    sources = {bronze_name(source): source for source in SOURCES}
-
-    def publish(wanted: str) -> str:
-        if wanted in views:
-            query = views[wanted].define(*map(publish, views[wanted].inputs))
-            return warehouse.publish_view("silver", wanted, query)
-        source = sources[wanted]
-        path = table_path(data_dir, source)
-        return warehouse.publish_folder("source", source, path, TABLE_SCHEMAS[source])
-
-    return warehouse.spark.table(publish(name))
+    models = {model.name: model for model in with_upstream([name], rules)}
+    sources = {copy.name: copy.inputs[0] for copy in models.values() if copy.layer == "bronze"}
+    relations = {
+        copy: warehouse.publish_folder(
+            "source", source, table_path(data_dir, source), TABLE_SCHEMAS[source]
+        )
+        for copy, source in sources.items()
+    }
+    views = [model for model in models.values() if model.materialized == "view"]
+    tables = map(warehouse.spark.table, relations.values())
+    tiers = find_tiers(*tables) if any(view.tiered for view in views) else ()
+    for view in views:
+        query = view_query(view, models, relations.get, tiers)
+        relations[view.name] = warehouse.publish_view(view.layer, view.name, query)
+    return warehouse.spark.table(relations[name])

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from studytrail.models import assessments, attribution, marts, pairs, viewing
+from studytrail.models import attribution, marts, pairs, viewing
+from studytrail.models.assessments import assessment_signals
+from studytrail.operators.skew import Tier
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import ASSESSMENTS, LOGS, MESSAGES, ROSTER, SOURCES, VIDEO
 from studytrail.sources.tables import Logs
@@ -30,7 +32,8 @@ class Model:
     """A table or view of the warehouse.
 
     ``define`` gets one argument per input. For a table these are DataFrames and it returns the
-    rows; for a view they are catalog names and it returns the query.
+    rows; for a view they are catalog names and it returns the query. A view that is ``tiered``
+    treats busy accounts apart from the others, so its ``define`` also takes a ``tier``.
     """
 
     name: str
@@ -38,6 +41,7 @@ class Model:
     materialized: str
     inputs: tuple[str, ...]
     define: Callable[..., DataFrame | str]
+    tiered: bool = False
 
 
 def bronze_name(source: str) -> str:
@@ -57,23 +61,42 @@ def silver_models(rules: Rules = DEFAULT_RULES) -> list[Model]:
     """Views over bronze: windows, attributed events and the signals of each pair."""
     messages, video, assessed = map(bronze_name, (MESSAGES, VIDEO, ASSESSMENTS))
 
-    def view(name: str, query: Callable[..., str], *inputs: str) -> Model:
-        return Model(name, "silver", "view", inputs, query)
-
-    def ruled(query: Callable[..., str]) -> Callable[..., str]:
-        return partial(query, rules=rules)
+    def view(name: str, query: Callable[..., str], *inputs: str, tiered: bool = True) -> Model:
+        return Model(name, "silver", "view", inputs, query, tiered)
 
     return [
-        view(WINDOWS, ruled(attribution.activity_windows.sql), messages),
-        view(SPINE, pairs.activity_spine.sql, messages, video, assessed),
-        view(MESSAGE_SIGNALS, pairs.message_signals.sql, messages),
-        view(VIDEO_EVENTS, ruled(attribution.video_events.sql), video, WINDOWS),
-        view(ASSESSMENT_EVENTS, ruled(attribution.assessment_events.sql), assessed, WINDOWS),
-        view(VIDEO_SIGNALS, ruled(viewing.video_signals.sql), VIDEO_EVENTS),
-        view(ASSESSMENT_SIGNALS, assessments.assessment_signals.sql, ASSESSMENT_EVENTS),
+        view(WINDOWS, partial(attribution.activity_windows.sql, rules=rules), messages),
+        view(SPINE, pairs.activity_spine.sql, messages, video, assessed, tiered=False),
+        view(MESSAGE_SIGNALS, pairs.message_signals.sql, messages, tiered=False),
+        view(VIDEO_EVENTS, attribution.video_events.sql, video, WINDOWS),
+        view(ASSESSMENT_EVENTS, attribution.assessment_events.sql, assessed, WINDOWS),
+        view(VIDEO_SIGNALS, viewing.video_signals.sql, VIDEO_EVENTS),
+        view(ASSESSMENT_SIGNALS, assessment_signals.sql, ASSESSMENT_EVENTS, tiered=False),
     ]
 
 
+def view_query(
+    view: Model, models: Mapping[str, Model], relation: Callable[[str], str], tiers: Sequence[Tier]
+) -> str:
+    """The query of a view, given the catalog name of each model through ``relation``.
+
+    With several tiers, each has the views that it reads written out for its own rows. Reading them
+    by name would mix the tiers in between, and cost ordinary accounts their single shuffle.
+    """
+    if not view.tiered:
+        return view.define(*map(relation, view.inputs))
+    if len(tiers) == 1:
+        return view.define(*map(relation, view.inputs), tier=tiers[0])
+
+    def written_out(name: str, tier: Tier) -> str:
+        model = models.get(name)
+        if not (model and model.tiered):
+            return f"(SELECT * FROM {relation(name)} WHERE {tier.condition})"
+        return f"({model.define(*(written_out(read, tier) for read in model.inputs), tier=tier)})"
+
+    return " UNION ALL ".join(written_out(view.name, tier) for tier in tiers)
+
+
 def gold_models(rules: Rules = DEFAULT_RULES) -> list[Model]:
     """The three marts."""
 
@@ -93,3 +116,14 @@ def gold_models(rules: Rules = DEFAULT_RULES) -> list[Model]:
 def all_models(rules: Rules = DEFAULT_RULES) -> list[Model]:
     """Every model, each after the ones it reads."""
     return [*bronze_models(), *silver_models(rules), *gold_models(rules)]
+
+
+def with_upstream(names: Iterable[str], rules: Rules = DEFAULT_RULES) -> list[Model]:
+    """The named models and all that they read, directly or not, each after the ones it reads."""
+    models, wanted = all_models(rules), set(names)
+    if unknown := wanted - {model.name for model in models}:
+        raise ValueError(f"there is no model named {min(unknown)}")
+    for model in reversed(models):
+        if model.name in wanted:
+            wanted.update(model.inputs)
+    return [model for model in models if model.name in wanted]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.functions.columns import first_match, present, stack
-from studytrail.functions.times import after_all_time, before_all_time, days
+from studytrail.functions.times import after_all_time, before_all_time, days, read_time
 from studytrail.models.attribution import (
     activity_windows,
     attribute,
@@ -18,6 +18,8 @@ from studytrail.models.attribution import (
     first_prompts,
     open_windows,
 )
+from studytrail.operators.neighbours import with_neighbour
+from studytrail.operators.skew import Tier, fold_copies, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import ASSESSMENTS, MESSAGES, PAIR, VIDEO
 from studytrail.sources.tables import Logs
@@ -25,52 +27,61 @@ from studytrail.sources.tables import Logs
 
 def event_outcomes(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each event log, how many rows keep their activity, move, or are dropped and why."""
-    prompts = first_prompts(logs.messages, rules)
-    inside = F.struct("window_start_ts", "window_end_ts", F.lit(None).cast("string"))
-    after = F.struct("window_end_ts", after_all_time(), F.lit("after_last"))
-    span = "struct<window_start_ts: timestamp_ntz, window_end_ts: timestamp_ntz, outside: string>"
-    spans = F.array(inside.cast(span), F.when(F.col("is_last"), after.cast(span)))
-    from_first = open_windows(prompts, rules).select(*PAIR, F.inline(spans))
-    before_first = prompts.groupBy("student_id").agg(
-        before_all_time().alias("window_start_ts"),
-        F.min("first_prompt_ts").alias("window_end_ts"),
-        F.lit("before_first").alias("outside"),
+    return _over_students(_outcomes_by_student(logs, rules))
+
+
+def event_moves(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Which activities lose event rows to which others."""
+    return _over_students(_moves_by_student(logs, rules))
+
+
+@per_student
+def _outcomes_by_student(logs: Logs, rules: Rules, *, tier: Tier) -> DataFrame:
+    windows = with_neighbour(
+        open_windows(first_prompts(logs.messages, rules, tier=tier), rules, tier=tier),
+        time="first_prompt_ts",
+        ties=["activity_id"],
+        value="true",
+        alias="has_earlier",
+        backwards=True,
+        tier=tier,
     )
-    placed = attribute(
-        _event_rows(logs),
-        stack([from_first, before_first]),
-        rules,
-        columns=["activity_id", "window_start_ts", "outside"],
-        keep_unmatched=True,
+    start, end = F.col("window_start_ts"), F.col("window_end_ts")
+
+    def span(first: Column, last: Column, outside: str | None) -> Column:
+        bounds = first.alias("window_start_ts"), last.alias("window_end_ts")
+        return F.struct(*bounds, F.lit(outside).cast("string").alias("outside"))
+
+    spans = F.array(
+        F.when(F.col("has_earlier").isNull(), span(before_all_time(), start, "before_first")),
+        span(start, end, None),
+        F.when(F.col("is_last"), span(end, after_all_time(), "after_last")),
     )
+    whole_time = windows.select(*PAIR, F.inline(spans))
+    placed = attribute(_event_rows(logs, tier), whole_time, "left", tier=tier)
     outcome = first_match(
         {
             "no_student": F.col("student_id").isNull(),
             "no_time": F.col("event_ts").isNull(),
-            "no_window": F.col("window_start_ts").isNull(),
+            "no_window": start.isNull(),
             "same_activity": _keeps_activity(),
         },
         otherwise="moved",
     )
-    return _count_rows(placed, "table_name", F.coalesce("outside", outcome).alias("outcome"))
+    return _count_rows(placed, F.coalesce("outside", outcome).alias("outcome"))
 
 
-def event_moves(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Which activities lose event rows to which others."""
-    placed = attribute(_event_rows(logs), activity_windows(logs.messages, rules), rules)
-    moved = placed.where(~_keeps_activity())
-    return _count_rows(moved, "table_name", "raw_activity_id", "activity_id")
+@per_student
+def _moves_by_student(logs: Logs, rules: Rules, *, tier: Tier) -> DataFrame:
+    windows = activity_windows(logs.messages, rules, tier=tier)
+    placed = attribute(_event_rows(logs, tier), windows, tier=tier)
+    return _count_rows(placed.where(~_keeps_activity()), "raw_activity_id", "activity_id")
 
 
-def _event_rows(logs: Logs) -> DataFrame:
-    return (
-        logs.with_times()
-        .stacked()
-        .where(F.col("table_name") != MESSAGES)
-        .selectExpr(
-            "table_name", "student_id", "activity_id AS raw_activity_id", "happened_at AS event_ts"
-        )
-    )
+def _event_rows(logs: Logs, tier: Tier) -> DataFrame:
+    events = logs.with_times().stacked().where(F.col("table_name") != MESSAGES)
+    renamed = ["activity_id AS raw_activity_id", "happened_at AS event_ts"]
+    return fold_copies(events.selectExpr("table_name", "student_id", *renamed), tier)
 
 
 def _keeps_activity() -> Column:
@@ -78,8 +89,12 @@ def _keeps_activity() -> Column:
 
 
 def _count_rows(rows: DataFrame, *by: Column | str) -> DataFrame:
-    return rows.groupBy(*by).agg(
-        F.count("*").alias("row_count"), F.count_distinct("student_id").alias("student_count")
+    return rows.groupBy("student_id", "table_name", *by).agg(F.sum("copies").alias("row_count"))
+
+
+def _over_students(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(counts.drop("student_id", "row_count").columns).agg(
+        F.sum("row_count").alias("row_count"), F.count("student_id").alias("student_count")
     )
 
 
@@ -91,28 +106,6 @@ def horizon_sweep(
     A shorter horizon never moves an event, it only drops it. So events are attributed once under
     the longest horizon, and each setting is a condition on how long after its prompt an event came.
     """
-    widest = dataclasses.replace(rules, horizon_days=max(horizons))
-    video = distinct_video_events(logs.video).selectExpr(
-        "student_id", "event_ts", "true AS is_video", "progress_percent > 0 AS is_goal"
-    )
-    assessed = distinct_assessment_events(logs.assessments).selectExpr(
-        "student_id",
-        "event_ts",
-        "false AS is_video",
-        "assessment_type = 'quiz' AND event_type = 'completed' AS is_goal",
-    )
-    placed = attribute(
-        video.unionByName(assessed),
-        open_windows(first_prompts(logs.messages, rules), widest),
-        rules,
-        columns=["activity_id", "window_start_ts", "is_last"],
-    ).withColumn("age", F.col("event_ts") - F.col("window_start_ts"))
-    age = F.col("age")
-    per_window = placed.groupBy(*PAIR, "is_last", "is_video").agg(
-        F.min(F.when(F.col("is_goal") & present("activity_id"), age)).alias("goal_age"),
-        F.count("*").alias("events"),
-        *(F.count_if(age < days(horizon)).alias(f"within_{horizon}") for horizon in horizons),
-    )
 
     def totals(horizon: int, scope: str) -> str:
         is_cut = "is_last" if scope == "last" else "true"
@@ -127,33 +120,66 @@ def horizon_sweep(
             count_if(NOT is_video AND {met_goal}) AS pairs_quiz_completed)"""
 
     settings = (F.expr(totals(horizon, scope)) for horizon in horizons for scope in ("last", "all"))
+    per_window = _ages_by_window(logs, horizons, rules)
     return per_window.agg(F.array(*settings).alias("settings")).select(F.inline("settings"))
 
 
-def reached_without_window(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
+@per_student
+def _ages_by_window(logs: Logs, horizons: Sequence[int], rules: Rules, *, tier: Tier) -> DataFrame:
+    """For each window and log, its events within each horizon and how soon it met its goal."""
+    video = distinct_video_events(logs.video, tier=tier).selectExpr(
+        "student_id",
+        "event_ts",
+        "true AS is_video",
+        f"progress_percent > {rules.watched_above} AS is_goal",
+    )
+    assessed = distinct_assessment_events(logs.assessments, tier=tier).selectExpr(
+        "student_id",
+        "event_ts",
+        "false AS is_video",
+        "assessment_type = 'quiz' AND event_type = 'completed' AS is_goal",
+    )
+    widest = dataclasses.replace(rules, horizon_days=max(horizons))
+    windows = open_windows(first_prompts(logs.messages, rules, tier=tier), widest, tier=tier)
+    age = F.col("age")
+    return stack(
+        attribute(events, windows, tier=tier)
+        .withColumn("age", F.col("event_ts") - F.col("window_start_ts"))
+        .groupBy(*PAIR, "is_last", "is_video")
+        .agg(
+            F.min(F.when(F.col("is_goal") & present("activity_id"), age)).alias("goal_age"),
+            F.count("*").alias("events"),
+            *(F.count_if(age < days(horizon)).alias(f"within_{horizon}") for horizon in horizons),
+        )
+        for events in (video, assessed)
+    )
+
+
+@per_student
+def reached_without_window(logs: Logs, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> DataFrame:
     """Pairs that were written to but can never be credited, and the events that name them."""
-    source = F.col("table_name")
-    reached = (
-        logs.stacked()
-        .where(present(*PAIR))
+    source, is_prompt = F.col("table_name"), F.expr(rules.is_prompt)
+    pairs = (
+        logs._replace(messages=logs.messages.withColumn("sent_ts", read_time("message_ts")))
+        .stacked()
         .groupBy(PAIR)
         .agg(
             F.bool_or(F.col("direction") == "outbound").alias("is_reached"),
+            F.count_if(is_prompt).alias("prompts"),
+            F.min(F.when(is_prompt, F.col("sent_ts"))).alias("first_prompt_ts"),
             F.count_if(source == VIDEO).alias("own_video_rows"),
             F.count_if(source == ASSESSMENTS).alias("own_assessment_rows"),
         )
-        .where("is_reached")
     )
-    windows = activity_windows(logs.messages, rules).withColumn("is_prompted", F.lit(True))
     reason = first_match(
         {
-            "no_prompt": F.col("is_prompted").isNull(),
+            "no_prompt": F.col("prompts") == 0,
             "no_time": F.col("window_start_ts").isNull(),
             "empty_window": F.col("window_start_ts") == F.col("window_end_ts"),
         }
     )
     return (
-        reached.join(windows, PAIR, "left")
+        open_windows(pairs.where("is_reached"), rules, tier=tier)
         .select(*PAIR, reason.alias("reason"), "own_video_rows", "own_assessment_rows")
-        .where(present("reason"))
+        .where(present(*PAIR, "reason"))
     )

@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.functions.columns import present, stack
+from studytrail.functions.columns import present
 from studytrail.functions.payloads import with_payload_text
 from studytrail.functions.times import after_all_time, before_all_time, seconds_between
-from studytrail.models.attribution import activity_windows, attribute, first_prompts
-from studytrail.models.marts import outcomes
-from studytrail.models.signals import learning_steps
+from studytrail.models.attribution import activity_windows, attribute
+from studytrail.models.marts import outcomes, prompted_engagement
+from studytrail.models.signals import STEPS, is_step, learning_steps
 from studytrail.operators.intervals import join_intervals
-from studytrail.operators.joins import join_by_key
+from studytrail.operators.neighbours import with_aggregates
 from studytrail.operators.ranking import describe_exactly
+from studytrail.operators.skew import Tier, fold_copies, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
-from studytrail.session import materialize
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
-from studytrail.students.roster import one_row_per_student
+from studytrail.students.roster import one_row_per_student, periods
 
 _ROSTER_LEVELS = ("city", "school_id", "grade", "gender")
 _FUNNEL = ("reached", "watched", "quiz_completed", "project_submitted")
@@ -98,72 +98,60 @@ def by_send_time(prompted: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 
 def by_school_at_prompt(
-    prompted: DataFrame, history: DataFrame, rules: Rules = DEFAULT_RULES
+    logs: Logs, roster: DataFrame, updates: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Prompted engagement under the school and grade that held when the prompt was sent."""
-    periods = history.withColumns(
-        {
-            "valid_from": F.coalesce("valid_from", before_all_time()),
-            "valid_to": F.coalesce("valid_to", after_all_time()),
-        }
+    placed = _with_roster_at_prompt(logs, roster, updates, rules)
+    return placed.groupBy(present("valid_from").alias("on_roster"), "school_id", "grade").agg(
+        F.count("*").alias("pairs_prompted"),
+        *_pairs_with(rules, "watched", "quiz_completed", "project_submitted"),
     )
-    placed = join_intervals(
-        materialize(prompted),
-        periods,
-        key="student_id",
+
+
+@per_student
+def _with_roster_at_prompt(
+    logs: Logs, roster: DataFrame, updates: DataFrame, rules: Rules, *, tier: Tier
+) -> DataFrame:
+    bounds = {
+        "valid_from": F.coalesce("valid_from", before_all_time()),
+        "valid_to": F.coalesce("valid_to", after_all_time()),
+    }
+    return join_intervals(
+        prompted_engagement(logs, rules, tier=tier),
+        periods(roster, updates, tier=tier).withColumns(bounds),
         time="window_start_ts",
         start="valid_from",
         end="valid_to",
-        columns=["version", "school_id", "grade"],
-        keep_unmatched=True,
-        slice_minutes=rules.slice_minutes,
-    )
-    return placed.groupBy(present("version").alias("on_roster"), "school_id", "grade").agg(
-        F.count("*").alias("pairs_prompted"),
-        *_pairs_with(rules, "watched", "quiz_completed", "project_submitted"),
+        how="left",
+        tier=tier,
     )
 
 
-def _milestones(logs: Logs, rules: Rules) -> DataFrame:
-    """The attributed events that mark a step of the funnel, with the start of their window."""
-    steps = learning_steps(logs).where(F.col("step").isin(*_MILESTONES)).drop("progress_percent")
-    windows = activity_windows(logs.messages, rules)
-    return attribute(steps, windows, rules, columns=["activity_id", "window_start_ts"])
+def _milestones(logs: Logs, rules: Rules, tier: Tier, how: str) -> DataFrame:
+    """The windows of known pairs, joined to the events in them that mark a step of the funnel."""
+    marking = learning_steps(logs).where(is_step(*_MILESTONES)).drop("progress_percent")
+    steps = fold_copies(marking, tier)
+    windows = activity_windows(logs.messages, rules, tier=tier)
+    return attribute(steps, windows.where(present(*PAIR, "window_start_ts")), how, tier=tier)
+
+
+def _time_of(step: str, condition: Column | bool = True) -> Column:
+    return F.when(is_step(step) & condition, F.col("event_ts"))
 
 
 def in_order(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each activity, the students who took the steps in order, none left out.
 
-    The chain is closed from both ends, so a pair's events are never sorted or gathered: it is
-    whole if the first completion after the first start is no later than the last quiz before the
-    last project.
+    The chain is closed from both ends, so a pair's events are never put in order: it is whole if
+    the first completion after the first start is no later than the last quiz before the last
+    project.
     """
-    time = F.col("event_ts")
-
-    def at(step: str, condition: Column | bool = True) -> Column:
-        return F.when((F.col("step") == step) & condition, time)
-
-    events = materialize(_milestones(logs, rules).drop("window_start_ts"))
-    ends = events.groupBy(PAIR).agg(
-        F.min(at("video_started")).alias("started"), F.max(at("project_completed")).alias("project")
-    )
-    chains = (
-        join_by_key(events, ends.where(present(*PAIR, "started")), PAIR)
-        .groupBy(PAIR)
-        .agg(
-            F.min("started").alias("started"),
-            F.min(at("video_completed", time >= F.col("started"))).alias("watched"),
-            F.max(at("quiz_completed")).alias("quiz"),
-            F.max(at("quiz_completed", time <= F.col("project"))).alias("quiz_before_project"),
-        )
-    )
-    prompts = first_prompts(logs.messages, rules).where(present(*PAIR, "first_prompt_ts"))
     watched = F.col("watched")
     return (
-        stack([prompts, chains])
+        _chain_links(logs, rules)
         .groupBy("activity_id")
         .agg(
-            F.count("first_prompt_ts").alias("prompted"),
+            F.count("*").alias("prompted"),
             F.count("started").alias("video_started"),
             F.count(watched).alias("video_completed"),
             F.count_if(F.col("quiz") >= watched).alias("quiz_completed"),
@@ -172,17 +160,39 @@ def in_order(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+@per_student
+def _chain_links(logs: Logs, rules: Rules, *, tier: Tier) -> DataFrame:
+    ends = {
+        "started": F.min(_time_of("video_started")),
+        "project": F.max(_time_of("project_completed")),
+    }
+    time, started, project = map(F.col, ("event_ts", *ends))
+    return (
+        with_aggregates(_milestones(logs, rules, tier, "right"), PAIR, ends, tier=tier)
+        .groupBy(PAIR)
+        .agg(
+            F.min(started).alias("started"),
+            F.min(_time_of("video_completed", time >= started)).alias("watched"),
+            F.max(_time_of("quiz_completed")).alias("quiz"),
+            F.max(_time_of("quiz_completed", time <= project)).alias("quiz_before_project"),
+        )
+    )
+
+
 def step_delays(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How long students take from an activity's first prompt to each step, exactly."""
-    delay = seconds_between(F.col("window_start_ts"), F.col("event_ts"))
-    counted = F.when(F.col("step") == "video_started", F.min(delay)).otherwise(F.max(delay))
-    delays = (
-        _milestones(logs, rules)
-        .where(present("activity_id"))
-        .groupBy(*PAIR, "step")
-        .agg(counted.alias("seconds"))
-    )
-    quantiles = {"median_seconds": 0.5, "p90_seconds": 0.9}
-    return describe_exactly(delays, ["activity_id", "step"], "seconds", quantiles).select(
-        "activity_id", "step", F.col("value_count").alias("pairs"), *quantiles
+    keys, quantiles = ["activity_id", "step"], {"median_seconds": 0.5, "p90_seconds": 0.9}
+    described = describe_exactly(_delays(logs, rules), keys, "seconds", quantiles)
+    return described.select(*keys, F.col("value_count").alias("pairs"), *quantiles)
+
+
+@per_student
+def _delays(logs: Logs, rules: Rules, *, tier: Tier) -> DataFrame:
+    return (
+        _milestones(logs, rules, tier, "inner")
+        .groupBy(*PAIR, "window_start_ts")
+        .agg(*(STEPS[step](_time_of(step)).alias(step) for step in _MILESTONES))
+        .unpivot(["activity_id", "window_start_ts"], _MILESTONES, "step", "step_ts")
+        .where(present("step_ts"))
+        .withColumn("seconds", seconds_between(F.col("window_start_ts"), F.col("step_ts")))
     )

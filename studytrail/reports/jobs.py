@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studytrail.models.attribution import attributed_assessments, attributed_video
+from studytrail.models import viewing
+from studytrail.models.attribution import attributed_assessments
 from studytrail.models.marts import activity_engagement, prompted_engagement
 from studytrail.models.signals import video_rollup
-from studytrail.models.viewing import progress_sessions
 from studytrail.reports import attribution, funnels, messages, scores, video
-from studytrail.sources.tables import read_logs, read_roster, read_roster_updates
-from studytrail.students.roster import history
+from studytrail.sources.schemas import ASSESSMENTS, MESSAGES, ROSTER, ROSTER_UPDATES, VIDEO
+from studytrail.sources.tables import read_logs, read_roster, read_table, read_tables
 
 
 def attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +52,8 @@ def funnel_by_send_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_by_school_at_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit engagement to the school and grade the student was in when it was prompted."""
-    periods = history(read_roster(spark, data_dir), read_roster_updates(spark, data_dir))
-    return funnels.by_school_at_prompt(prompted_engagement(read_logs(spark, data_dir)), periods)
+    roster, updates = read_tables(spark, data_dir, ROSTER, ROSTER_UPDATES)
+    return funnels.by_school_at_prompt(read_logs(spark, data_dir), roster, updates)
 
 
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,30 +68,31 @@ def funnel_step_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_dropoff_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what share of each video's viewers get to each tenth of it."""
-    return video.dropoff_curve(video_rollup(read_logs(spark, data_dir)))
+    return video.dropoff_curve(video_rollup(*read_tables(spark, data_dir, MESSAGES, VIDEO)))
 
 
 def video_rewind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the places that students rewind to, as a sign of difficult passages."""
-    return video.rewind_spots(progress_sessions(attributed_video(read_logs(spark, data_dir))))
+    logs = read_tables(spark, data_dir, MESSAGES, VIDEO)
+    return video.rewind_spots(viewing.from_logs(viewing.progress_sessions, *logs))
 
 
 def message_reply_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often and how fast students reply to each activity's messages."""
-    return messages.reply_delays(read_logs(spark, data_dir).messages)
+    return messages.reply_delays(read_table(spark, data_dir, MESSAGES))
 
 
 def unanswered_help_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the help requests without a written answer within a day, for staff to follow up."""
-    return messages.unanswered_help_requests(read_logs(spark, data_dir).messages)
+    return messages.unanswered_help_requests(read_table(spark, data_dir, MESSAGES))
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the spread of each activity's latest quiz and project scores."""
-    return scores.distribution(attributed_assessments(read_logs(spark, data_dir)))
+    logs = read_tables(spark, data_dir, MESSAGES, ASSESSMENTS)
+    return scores.distribution(attributed_assessments(*logs))
 
 
 def watch_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether students who watch more of a video score higher in its quiz."""
-    logs = read_logs(spark, data_dir)
-    return scores.watch_correlation(attributed_assessments(logs), video_rollup(logs))
+    return scores.watch_correlation(read_logs(spark, data_dir))

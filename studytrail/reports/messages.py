@@ -10,6 +10,7 @@ from studytrail.functions.times import before_all_time, hours, read_time, second
 from studytrail.operators.intervals import join_intervals
 from studytrail.operators.neighbours import with_neighbour
 from studytrail.operators.ranking import describe_exactly
+from studytrail.operators.skew import Tier, gather, per_student
 from studytrail.sources.schemas import PAIR
 
 
@@ -18,6 +19,20 @@ def reply_delays(messages: DataFrame) -> DataFrame:
 
     A message is answered if the very next message of its pair is inbound.
     """
+    answered = F.col("value_count")
+    outbound = answered + F.col("null_count")
+    return describe_exactly(_replies(messages), ["activity_id"], "seconds", {"median": 0.5}).select(
+        "activity_id",
+        outbound.alias("outbound_messages"),
+        answered.alias("answered_messages"),
+        (answered / outbound).alias("reply_rate"),
+        F.col("median").alias("median_delay_seconds"),
+    )
+
+
+@per_student
+def _replies(messages: DataFrame, *, tier: Tier) -> DataFrame:
+    """Each different outbound message with the ``seconds`` until its reply, null without one."""
     conversation = (
         messages.where(F.col("direction").isin("outbound", "inbound"))
         .select(
@@ -26,31 +41,22 @@ def reply_delays(messages: DataFrame) -> DataFrame:
             (F.col("direction") == "inbound").alias("is_inbound"),
         )
         .where(present(*PAIR, "sent_ts"))
-        .distinct()
     )
     followed = with_neighbour(
-        conversation,
+        gather(conversation, tier).distinct(),
         keys=PAIR,
         time="sent_ts",
         ties=["is_inbound"],
         value="if(is_inbound, sent_ts, NULL)",
         alias="reply_ts",
+        tier=tier,
     )
-    delays = followed.where(~F.col("is_inbound")).withColumn(
-        "seconds", seconds_between(F.col("sent_ts"), F.col("reply_ts"))
-    )
-    answered = F.col("value_count")
-    outbound = answered + F.col("null_count")
-    return describe_exactly(delays, ["activity_id"], "seconds", {"median": 0.5}).select(
-        "activity_id",
-        outbound.alias("outbound_messages"),
-        answered.alias("answered_messages"),
-        (answered / outbound).alias("reply_rate"),
-        F.col("median").alias("median_delay_seconds"),
-    )
+    seconds = seconds_between(F.col("sent_ts"), F.col("reply_ts"))
+    return followed.where(~F.col("is_inbound")).withColumn("seconds", seconds)
 
 
-def unanswered_help_requests(messages: DataFrame, within_hours: int = 24) -> DataFrame:
+@per_student
+def unanswered_help_requests(messages: DataFrame, within_hours: int = 24, *, tier: Tier) -> DataFrame:
     """Help requests that got no written answer in time, with the answer's time if one came.
 
     The answer is the next text sent to the student, under whichever activity.
@@ -59,25 +65,24 @@ def unanswered_help_requests(messages: DataFrame, within_hours: int = 24) -> Dat
     def distinct_times(direction: str, message_type: str, time: str, *ids: str) -> DataFrame:
         is_wanted = (F.col("direction") == direction) & (F.col("message_type") == message_type)
         timed = messages.where(is_wanted).select(*ids, read_time("message_ts").alias(time))
-        return timed.where(present("student_id", time)).distinct()
+        return gather(timed.where(present("student_id", time)), tier).distinct()
 
     answers = with_neighbour(
         distinct_times("outbound", "text", "answered_ts", "student_id"),
-        keys=["student_id"],
         time="answered_ts",
         value="answered_ts",
         alias="previous_ts",
         backwards=True,
+        tier=tier,
     )
     requests = join_intervals(
         distinct_times("inbound", "help", "asked_ts", *PAIR),
         answers.withColumn("previous_ts", F.coalesce("previous_ts", before_all_time())),
-        key="student_id",
         time="asked_ts",
         start="previous_ts",
         end="answered_ts",
-        columns=["answered_ts"],
-        keep_unmatched=True,
-    )
+        how="left",
+        tier=tier,
+    ).drop("previous_ts")
     answered = F.col("answered_ts")
     return requests.where(answered.isNull() | (answered > F.col("asked_ts") + hours(within_hours)))

@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.columns import present
 from studytrail.models.assessments import MART_KINDS, latest_percentages
+from studytrail.models.attribution import attributed_assessments
+from studytrail.models.signals import video_rollup
 from studytrail.operators.ranking import describe_exactly
+from studytrail.operators.skew import Tier, per_student
+from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import PAIR
+from studytrail.sources.tables import Logs
 
 
 def distribution(assessment_events: DataFrame) -> DataFrame:
@@ -25,18 +30,14 @@ def distribution(assessment_events: DataFrame) -> DataFrame:
     )
 
 
-def watch_correlation(
-    assessment_events: DataFrame, video_rollup: DataFrame, min_pairs: int = 5
-) -> DataFrame:
+def watch_correlation(logs: Logs, min_pairs: int = 5, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each activity, how quiz scores move with the share of the video that was watched."""
     watched = F.least(F.greatest("video_max_progress", F.lit(0.0)), F.lit(100.0))
     x, y = F.col("watched"), F.col("percent")
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     covariance = F.when(both_vary, F.covar_pop(x, y))
     return (
-        latest_percentages(assessment_events, "quiz")
-        .where(present("percent"))
-        .join(video_rollup, PAIR, "left")
+        _quiz_scores_with_viewing(logs, rules)
         .withColumn("watched", watched)
         .groupBy("activity_id")
         .agg(
@@ -48,3 +49,10 @@ def watch_correlation(
         )
         .where(F.col("pairs") >= min_pairs)
     )
+
+
+@per_student
+def _quiz_scores_with_viewing(logs: Logs, rules: Rules, *, tier: Tier) -> DataFrame:
+    assessed = attributed_assessments(logs.messages, logs.assessments, rules, tier=tier)
+    scores = latest_percentages(assessed, "quiz").where(present("percent"))
+    return scores.join(video_rollup(logs.messages, logs.video, rules, tier=tier), PAIR, "left")

@@ -18,9 +18,6 @@ class Rules:
         watched_above: A video counts as watched when its progress exceeds this.
         watched_through: A video counts as watched through from this progress on.
         report_grade: The grade that the cumulative mart reports on.
-        slice_minutes: Width of the time slices into which a student's events are cut, so that a
-            very busy account is spread over many tasks. It never changes a result; narrow it if
-            one account logs more in a slice than a task should sort.
     """
 
     prompt_direction: str = "outbound"
@@ -29,13 +26,12 @@ class Rules:
     watched_above: float = 0.0
     watched_through: float = 80.0
     report_grade: int = 7
-    slice_minutes: int = 60
 
     def __post_init__(self) -> None:
         if not self.prompt_types:
             raise ValueError("prompt_types must name at least one message type")
-        if self.horizon_days < 1 or self.slice_minutes < 1:
-            raise ValueError("horizon_days and slice_minutes must be at least 1")
+        if self.horizon_days < 1:
+            raise ValueError("horizon_days must be at least 1")
 
     @property
     def is_prompt(self) -> str:

@@ -43,7 +43,7 @@ class Logs(NamedTuple):
         """The logs under their source names."""
         return dict(zip(LOGS, self))
 
-    def where(self, condition: Column) -> Logs:
+    def where(self, condition: Column | str) -> Logs:
         """The rows of each log that meet ``condition``."""
         return Logs(*(log.where(condition) for log in self))
 
@@ -77,9 +77,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several source tables, in the order of their ``names``."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def read_logs(spark: SparkSession, data_dir: str) -> Logs:
     """Read the three event logs."""
-    return Logs(*(read_table(spark, data_dir, name) for name in LOGS))
+    return Logs(*read_tables(spark, data_dir, *LOGS))
 
 
 def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:

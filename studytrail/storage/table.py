@@ -61,6 +61,11 @@ class Table:
         """The current rows. Later writes don't disturb the returned DataFrame."""
         return self._rows(self._latest())
 
+    def all_versions(self) -> list[DataFrame]:
+        """The stored rows, superseded ones included, which is a plain scan; empty if unwritten."""
+        commit = self._commit()
+        return [self._scan(commit, *commit["folders"])] if commit else []
+
     def read_before(self, label: str) -> DataFrame | None:
         """The rows that the write ``label`` found or will find; None if it is the first write."""
         own = self._commit(label=label)

@@ -16,6 +16,7 @@ from studytrail.models.attribution import (
     open_windows,
 )
 from studytrail.operators.joins import having_keys_of
+from studytrail.operators.skew import Tier, find_tiers
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
@@ -43,25 +44,26 @@ class LiveVideoAttribution(LiveMerge):
         return attributed.select(*PAIR, "event_ts", "event_type", "progress_percent")
 
     def merge(self, delivery: Logs, label: str) -> None:
-        self._windows.upsert(self._moved_windows(delivery.messages), label)
+        stored = self._events.all_versions()
+        tiers = find_tiers(delivery.messages, delivery.video, *stored, *self._windows.all_versions())
+        self._windows.upsert(self._moved_windows(delivery.messages, tiers), label)
         events = distinct_video_events(delivery.video).withColumn(
             "position", F.coalesce("progress_percent", F.lit(_UNKNOWN_POSITION))
         )
-        if self._events.exists():
-            events = self._with_stored_events(events, self._windows.written_by(label))
+        if stored:
+            events = _with_stored_events(events, *stored, self._windows.written_by(label))
         windows = having_keys_of(self._windows.read(), delivery.stacked(), ["student_id"])
-        columns = ["activity_id", "window_start_ts"]
-        placed = attribute(events, windows, self._rules, columns=columns, keep_unmatched=True)
-        self._events.upsert(placed, label)
+        placed = attribute(events, windows, "left", tiers=tiers)
+        self._events.upsert(placed.drop("window_end_ts"), label)
 
-    def _moved_windows(self, messages: DataFrame) -> DataFrame:
+    def _moved_windows(self, messages: DataFrame, tiers: list[Tier]) -> DataFrame:
         """The windows that the new messages open, or whose start or end they change."""
         prompts = first_prompts(messages, self._rules).where(
             present("student_id", "first_prompt_ts")
         )
         bounds = ["window_start_ts", "window_end_ts"]
         if not self._windows.exists():
-            return open_windows(prompts, self._rules).select(*PAIR, *bounds)
+            return open_windows(prompts, self._rules, tiers=tiers).select(*PAIR, *bounds)
         stored = having_keys_of(self._windows.read(), prompts, ["student_id"])
         earliest = (
             stack([prompts, stored])
@@ -71,19 +73,19 @@ class LiveVideoAttribution(LiveMerge):
                 F.struct(*(F.max(bound).alias(bound) for bound in bounds)).alias("old"),
             )
         )
-        windows = open_windows(earliest, self._rules)
+        windows = open_windows(earliest, self._rules, tiers=tiers)
         return windows.where(F.struct(*bounds) != F.col("old")).select(*PAIR, *bounds)
 
-    def _with_stored_events(self, events: DataFrame, moved_windows: DataFrame) -> DataFrame:
-        """Add the stored events to attribute again, and those whose -1 outranks a new null."""
-        stored = self._events.read()
-        unknown = stored.where(F.col("position") == _UNKNOWN_POSITION)
-        twins = having_keys_of(unknown, events.where(~present("progress_percent")), _EVENT_KEY)
-        return (
-            stack([events, twins, events_affected_by(stored, moved_windows)])
-            .groupBy(_EVENT_KEY)
-            .agg(F.max("progress_percent").alias("progress_percent"))
-        )
+
+def _with_stored_events(events: DataFrame, stored: DataFrame, moved_windows: DataFrame) -> DataFrame:
+    """Add the stored events to attribute again, and those whose -1 outranks a new null."""
+    unknown = stored.where(F.col("progress_percent") == _UNKNOWN_POSITION)
+    twins = having_keys_of(unknown, events.where(~present("progress_percent")), _EVENT_KEY)
+    return (
+        stack([events, twins, events_affected_by(stored, moved_windows)])
+        .groupBy(_EVENT_KEY)
+        .agg(F.max("progress_percent").alias("progress_percent"))
+    )
 
 
 class LiveViewingProgress(LiveTable[Logs]):
@@ -93,9 +95,9 @@ class LiveViewingProgress(LiveTable[Logs]):
     sorted again; the pair's row then follows from the stored summaries of its slices.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
+    def __init__(self, spark: SparkSession, path: str, slice_minutes: int = 60) -> None:
         super().__init__(spark, path)
-        self._rules = rules
+        self._slice_minutes = slice_minutes
         self._events = Table(spark, f"{path}/events")
         self._slices = Table(spark, f"{path}/slices", key=["slice", "pair"])
         self._result = Table(spark, f"{path}/result", key=PAIR)
@@ -108,13 +110,13 @@ class LiveViewingProgress(LiveTable[Logs]):
         return (
             source.video.select(*PAIR, time, "event_type", "progress_percent")
             .where(present(*PAIR, "event_ts"))
-            .withColumn("slice", time_slice("event_ts", self._rules.slice_minutes))
+            .withColumn("slice", time_slice("event_ts", self._slice_minutes))
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self._events.append(batch, label)
         new_events = self._events.written_by(label)
         events = having_keys_of(self._events.read(), new_events, ["slice", *PAIR]).distinct()
-        self._slices.upsert(viewing.slice_summaries(events, self._rules), label)
+        self._slices.upsert(viewing.slice_summaries(events, self._slice_minutes), label)
         slices = having_keys_of(self._slices.read(), self._slices.written_by(label), ["pair"])
         self._result.upsert(viewing.viewing_state(slices), label)

@@ -9,8 +9,9 @@ from studytrail.functions.columns import present, stack
 from studytrail.functions.times import before_all_time
 from studytrail.operators.components import connected_components
 from studytrail.operators.joins import join_by_key
-from studytrail.operators.neighbours import with_neighbour
+from studytrail.operators.neighbours import with_neighbour, with_row_number
 from studytrail.operators.ranking import with_running_total
+from studytrail.operators.skew import Tier, per_student
 from studytrail.storage.table import Table
 
 ATTRIBUTES = ("school_id", "grade", "city", "parent_phone", "gender")
@@ -76,10 +77,11 @@ class CurrentRoster:
         return remaining.select("student_id", *ATTRIBUTES, "updated_at")
 
 
-def history(roster: DataFrame, updates: DataFrame) -> DataFrame:
-    """Every version of each student's row, valid from ``valid_from`` until before ``valid_to``.
+@per_student
+def periods(roster: DataFrame, updates: DataFrame, *, tier: Tier) -> DataFrame:
+    """Every state of each student's row, valid from ``valid_from`` until before ``valid_to``.
 
-    An update that changes nothing opens no version, and a deletion only closes one.
+    An update that changes nothing opens no period, and a deletion only closes one.
     """
     states = stack(
         [
@@ -93,18 +95,25 @@ def history(roster: DataFrame, updates: DataFrame) -> DataFrame:
         present("updated_at").alias("is_update"),
         F.when(~F.col("is_deleted"), F.struct(*ATTRIBUTES)).alias("state"),
     )
-    in_time = {"keys": ["student_id"], "time": "since", "ties": ["is_update"]}
+    in_time = {"time": "since", "ties": ["is_update"], "tier": tier}
     compared = with_neighbour(states, **in_time, value="state", alias="before", backwards=True)
     changes = compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
-    periods = with_neighbour(changes, **in_time, value="updated_at", alias="valid_to")
-    versions = with_running_total(
-        periods.where(present("state")), ["student_id"], ["since", "is_update"]
+    return (
+        with_neighbour(changes, **in_time, value="updated_at", alias="valid_to")
+        .where(present("state"))
+        .select("student_id", "state.*", F.col("updated_at").alias("valid_from"), "valid_to")
     )
-    return versions.select(
+
+
+@per_student
+def history(roster: DataFrame, updates: DataFrame, *, tier: Tier) -> DataFrame:
+    """The ``periods`` of each student, numbered as versions and with the current one marked."""
+    held = periods(roster, updates, tier=tier)
+    return with_row_number(held, ["valid_from"], "version", tier=tier).select(
         "student_id",
-        F.col("running_total").cast("int").alias("version"),
-        "state.*",
-        F.col("updated_at").alias("valid_from"),
+        "version",
+        *ATTRIBUTES,
+        "valid_from",
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )

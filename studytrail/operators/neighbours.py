@@ -59,7 +59,9 @@ def with_neighbour(
 
 
 @per_student
-def with_row_number(rows: DataFrame, order: Sequence[str], alias: str, *, tier: Tier) -> DataFrame:
+def with_row_number(
+    rows: DataFrame, order: Sequence[Column | str], alias: str, *, tier: Tier
+) -> DataFrame:
     """Number each student's rows from 1 in an ``order`` that tells them apart."""
     if not tier.is_busy:
         in_order = Window.partitionBy("student_id").orderBy(*order)

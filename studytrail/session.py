@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from studytrail.storage.folder import Folder
 
@@ -66,6 +66,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _through_parquet(spark, rows, scratch_folder(spark, "stage"))
 
 
+def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and also return the named aggregates of the written rows."""
+    written = materialize(rows)
+    measured = written.agg(*(value.alias(name) for name, value in measures.items()))
+    return written, measured.collect()[0].asDict()
+
+
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Lend a ``materialize`` whose files last for the block only, for work that runs per batch."""

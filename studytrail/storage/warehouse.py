@@ -73,15 +73,15 @@ class Warehouse:
         """Point an external catalog table at finished Parquet files, and return its name."""
         relation = self._prepare(layer, name)
         location = text_literal(Folder(self.spark, folder).location)
-        if self.spark.catalog.tableExists(relation) and self._columns(relation) == [
-            (field.name, field.dataType.simpleString()) for field in schema
-        ]:
+        exists = self.spark.catalog.tableExists(relation)
+        columns = [(field.name, field.dataType.simpleString()) for field in schema]
+        if exists and self._columns(relation) == columns:
             self.spark.sql(f"ALTER TABLE {relation} SET LOCATION {location}")
-        else:
+            return relation
+        if exists:
             self.spark.sql(f"DROP TABLE IF EXISTS {relation}")
-            self.spark.sql(
-                f"CREATE TABLE {relation} ({schema.toDDL()}) USING parquet LOCATION {location}"
-            )
+        definition = f"({schema.toDDL()}) USING parquet LOCATION {location}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {relation} {definition}")
         return relation
 
     def publish_view(self, layer: str, name: str, query: str) -> str:

@@ -31,7 +31,8 @@ class SqlTransform:
             if not isinstance(argument, DataFrame):
                 return argument
             views.append(f"input_{uuid.uuid4().hex}")
-            argument.createTempView(views[-1])
+            # Dropping a view of the very DataFrame would also evict it from the cache.
+            argument.where("true").createTempView(views[-1])
             return views[-1]
 
         try:

@@ -69,6 +69,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18, 6)").cast("double")
 
 
+def whole_days_between(start: Column, end: Column) -> Column:
+    """How many full spans of 24 hours lie between ``start`` and ``end``, rounded down."""
+    return F.floor(seconds_between(start, end) / 86_400)
+
+
 def before_all_time() -> Column:
     """A bound that no readable time lies before, for intervals without a start."""
     return F.expr(_ORIGIN)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from studytrail.functions.columns import first_match, present
 from studytrail.models.marts import activity_engagement
 from studytrail.operators.joins import having_keys_of, join_by_key
+from studytrail.operators.skew import find_tiers
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import materialize
 from studytrail.sources.schemas import PAIR
@@ -15,7 +16,7 @@ from studytrail.sources.tables import Logs
 
 
 def restatements(logs: Logs, published_at: Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The mart rows that are added or changed by rows dated up to ``published_at`` but loaded after.
+    """The mart rows added or changed by rows dated up to ``published_at`` but loaded after.
 
     A row affects only its own student, so only the students with late rows are recomputed.
     """
@@ -29,8 +30,9 @@ def restatements(logs: Logs, published_at: Column, rules: Rules = DEFAULT_RULES)
     )
     published = logs.where(was_loaded).stacked().drop("payload")
     known = materialize(having_keys_of(published, late, ["student_id"]))
-    old = activity_engagement(Logs.from_stacked(known), rules)
-    new = activity_engagement(Logs.from_stacked(known.unionByName(late)), rules)
+    tiers = find_tiers(known, late)
+    old = activity_engagement(Logs.from_stacked(known), rules, tiers=tiers)
+    new = activity_engagement(Logs.from_stacked(known.unionByName(late)), rules, tiers=tiers)
 
     compared = sorted(set(new.columns) - set(PAIR))
     both = join_by_key(new, old.select(*PAIR, F.struct(*compared).alias("old")), PAIR, "left")

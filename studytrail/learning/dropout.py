@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.functions.columns import flag, present, stack
-from studytrail.functions.times import days, read_time, seconds_between, time_literal
+from studytrail.functions.times import days, read_time, time_literal, whole_days_between
 from studytrail.learning.classifier import HELD_OUT_DAYS, Evaluated, as_features, learn_and_predict
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.tables import Logs
@@ -15,8 +15,6 @@ from studytrail.students.timeline import action_rows
 # The moments, in days before the cut, as of which the model practises; their outcome is known.
 _PRACTICE_MOMENTS = tuple(HELD_OUT_DAYS + 7 * weeks for weeks in range(4))
 
-_SECONDS_PER_DAY = 86_400
-
 
 def predict_dropout(logs: Logs, rules: Rules = DEFAULT_RULES) -> Evaluated:
     """Score, as of four weeks ago, the students who were active in the four weeks before that.
@@ -63,7 +61,7 @@ def _student_days(logs: Logs, cut: Column, rules: Rules) -> DataFrame:
     prompts = logs.messages.where(rules.is_prompt).select(
         "student_id", read_time("message_ts").alias("action_ts"), F.lit("prompt").alias("source")
     )
-    age = F.ceil(seconds_between(F.col("action_ts"), cut) / _SECONDS_PER_DAY)
+    age = -whole_days_between(cut, F.col("action_ts"))
     source = F.col("source")
     return (
         stack([action_rows(logs), prompts])

@@ -12,6 +12,7 @@ from studytrail.functions.times import days, read_time, time_literal
 from studytrail.learning.classifier import HELD_OUT_DAYS, Evaluated, learn_and_predict
 from studytrail.operators.joins import join_by_key
 from studytrail.session import materialize, materialize_and_measure
+from studytrail.sources.tables import latest_load
 
 _WORD = r"[\p{L}\p{M}\p{N}']+"
 _HASHED_PHRASES = 2**15
@@ -58,7 +59,7 @@ def _with_phrases(texts: DataFrame, lengths: range) -> DataFrame:
 
 def detect_help(messages: DataFrame) -> Evaluated:
     """Learn from the wording of messages over four weeks old, and score the later ones."""
-    cut = time_literal(messages.agg(F.max("loaded_at")).first()[0]) - days(HELD_OUT_DAYS)
+    cut = time_literal(latest_load(messages)) - days(HELD_OUT_DAYS)
     hashing = HashingTF(inputCol="phrases", outputCol="features", numFeatures=_HASHED_PHRASES)
     examples = hashing.transform(_with_phrases(written_messages(messages), range(1, 3)))
     is_past = F.col("message_ts") < cut

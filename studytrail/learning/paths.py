@@ -64,7 +64,7 @@ def recommend_with_hold_out(paths: DataFrame, places: int = 5) -> Evaluated:
     of all students. Activities that are no such habit come after those, the most popular first.
     The quality compares the hit rate with that of recommending by popularity alone.
     """
-    paths = materialize(paths)
+    paths, size = materialize_and_measure(paths, students=F.count_if(F.col("from_end") == 3))
     held_out = paths.where("from_end = 3").select(
         "student_id", F.col("ahead")[1].alias("held_out_activity_id")
     )
@@ -93,13 +93,11 @@ def recommend_with_hold_out(paths: DataFrame, places: int = 5) -> Evaluated:
         ranked = candidates.select("student_id", place.alias("place"), "activity_id", student[1])
         return ranked.where(F.col("place") <= places)
 
-    students = F.count_if(F.col("place") == 1)
-    hit_rate = F.try_divide(F.count_if(F.col("activity_id") == F.col(student[1])), students)
-    by_rank = F.asc_nulls_last("rank")
-    rows, quality = materialize_and_measure(
-        best(F.desc_nulls_last("score"), by_rank), students=students, hit_rate=hit_rate
-    )
-    return Evaluated(rows, {**quality, "popularity_hit_rate": best(by_rank).agg(hit_rate).first()[0]})
+    hits = F.count_if(F.col("activity_id") == F.col("held_out_activity_id"))
+    hit_rate, by_rank = F.try_divide(hits, F.lit(size["students"])), F.asc_nulls_last("rank")
+    rows, own = materialize_and_measure(best(F.desc("score"), by_rank), hit_rate=hit_rate)
+    popular = best(by_rank).agg(hit_rate.alias("popularity_hit_rate")).first().asDict()
+    return Evaluated(rows, size | own | popular)
 
 
 def _by_habit(known: DataFrame, tested: DataFrame) -> DataFrame:

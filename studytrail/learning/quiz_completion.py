@@ -74,9 +74,8 @@ def _activity_records(logs: Logs, rules: Rules) -> DataFrame:
     )
 
 
-def predict_quiz_completion(logs: Logs, rules: Rules = DEFAULT_RULES) -> Evaluated:
-    """Learn from the windows that opened over four weeks ago, and score the later ones."""
-    cut = time_literal(logs.latest_load()) - days(HELD_OUT_DAYS)
+def quiz_examples(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each prompted pair with its ``label`` and the ``features`` known when it was prompted."""
     start = F.col("first_prompt_ts")
     prompted = materialize(
         prompted_signals(logs, rules).select(*PAIR, start, "video_max_progress", "quiz_completed_ts")
@@ -96,12 +95,11 @@ def predict_quiz_completion(logs: Logs, rules: Rules = DEFAULT_RULES) -> Evaluat
     known = join_by_key(
         with_track_record(prompted, rules), _activity_records(logs, rules), ["activity_id", "day"]
     )
-    return learn_and_predict(
-        known.select(
-            *PAIR,
-            start.alias("window_start_ts"),
-            flag(present("quiz_completed_ts")).alias("label"),
-            (start < cut).alias("is_past"),
-            as_features(features),
-        )
-    )
+    label = flag(present("quiz_completed_ts")).alias("label")
+    return known.select(*PAIR, start.alias("window_start_ts"), label, as_features(features))
+
+
+def predict_quiz_completion(logs: Logs, rules: Rules = DEFAULT_RULES) -> Evaluated:
+    """Learn from the windows that opened over four weeks ago, and score the later ones."""
+    is_past = F.col("window_start_ts") < time_literal(logs.latest_load()) - days(HELD_OUT_DAYS)
+    return learn_and_predict(quiz_examples(logs, rules).withColumn("is_past", is_past))

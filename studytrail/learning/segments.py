@@ -10,7 +10,7 @@ from studytrail.functions.columns import flag
 from studytrail.learning.classifier import as_features
 from studytrail.models.marts import outcomes
 from studytrail.rules import DEFAULT_RULES, Rules
-from studytrail.session import checkpoint, materialize_and_measure, run_together
+from studytrail.session import checkpoint, materialize, materialize_and_measure, run_together
 
 # Each rate, and the outcome whose share among a student's activities it is.
 _RATES = {
@@ -20,7 +20,7 @@ _RATES = {
     "project_rate": "project_submitted",
 }
 
-_STUDENTS_PER_TASK = 1_000_000
+_POINTS_PER_TASK = 1_000_000
 
 
 def response_rates(engagement: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -37,28 +37,33 @@ def segment_students(rates: DataFrame, segments: int = 5, tries: int = 4) -> Dat
     """Add a ``segment`` by k-means, numbered from the least engaged to the most.
 
     Many students have the same rates, so each different point is clustered once, with a weight.
-    The points are laid out by their values alone, which makes a seeded start repeatable on any
-    cluster. The best of several starts is kept.
     """
-    students, size = materialize_and_measure(rates, students=F.count("*"))
-    if not size["students"]:
-        return students.withColumn("segment", F.lit(0))
-    features = as_features([F.col(rate) for rate in _RATES])
-    points = checkpoint(
-        students.groupBy(*_RATES)
-        .count()
-        .repartition(2 + size["students"] // _STUDENTS_PER_TASK, *_RATES)
-        .sortWithinPartitions(*_RATES)
-        .select(features, "count")
+    students = materialize(rates)
+    points, size = materialize_and_measure(students.groupBy(*_RATES).count(), points=F.count("*"))
+    if size["points"] <= segments:
+        centres = points.drop("count").collect()
+    else:
+        centres = _best_centres(points, 2 + size["points"] // _POINTS_PER_TASK, segments, tries)
+    distances = F.array(
+        *(
+            sum((F.col(rate) - float(value)) ** 2 for rate, value in zip(_RATES, centre))
+            for centre in sorted(centres, key=lambda centre: (sum(centre), *centre))
+        )
     )
+    nearest = F.array_position(distances, F.array_min(distances).cast("double")) - 1
+    return students.withColumn("segment", nearest.cast("int"))
+
+
+def _best_centres(points: DataFrame, tasks: int, segments: int, tries: int) -> list:
+    """The centres from the best of several seeded starts.
+
+    The points are laid out by their values alone, which makes a start repeatable on any cluster.
+    """
+    laid_out = points.repartition(tasks, *_RATES).sortWithinPartitions(*_RATES)
+    vectors = checkpoint(laid_out.select(as_features([F.col(rate) for rate in _RATES]), "count"))
 
     def cluster(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, initSteps=segments, weightCol="count").fit(points)
+        return KMeans(k=segments, seed=seed, initSteps=segments, weightCol="count").fit(vectors)
 
-    models = run_together(rates.sparkSession, cluster, range(tries))
-    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
-    engagement = [(centre.sum(), found) for found, centre in enumerate(best.clusterCenters())]
-    numbers = F.lit([sorted(engagement).index(cluster) for cluster in engagement])
-    return best.transform(students.select("*", features)).select(
-        *students.columns, numbers[F.col("prediction")].alias("segment")
-    )
+    models = run_together(points.sparkSession, cluster, range(tries))
+    return min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}")).clusterCenters()

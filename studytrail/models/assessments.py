@@ -42,18 +42,18 @@ def latest_scores(events: DataFrame) -> DataFrame:
     )
 
 
+def percent_of_full_marks() -> Column:
+    """A row's ``score`` in percent of its ``max_score``; null for impossible marks."""
+    score, full_marks = F.col("score"), F.col("max_score")
+    is_possible = (full_marks > 0) & (full_marks < float("inf")) & score.between(0, full_marks)
+    return F.when(is_possible, F.try_divide(100 * score, full_marks)).alias("percent")
+
+
 def latest_percentages(events: DataFrame, *kinds: str) -> DataFrame:
-    """Latest scores of known activities as ``percent`` of full marks; null for impossible marks."""
-    full_marks = F.col("max_score")
-    is_possible = (
-        (full_marks > 0) & (full_marks < float("inf")) & F.col("score").between(0, full_marks)
-    )
+    """The latest scores of known activities in these ``kinds`` of assessment, as ``percent``."""
     wanted = F.col("activity_id").isNotNull() & F.col("assessment_type").isin(*kinds)
-    return latest_scores(events.where(wanted)).select(
-        *PAIR,
-        "assessment_type",
-        F.when(is_possible, F.try_divide(100 * F.col("score"), full_marks)).alias("percent"),
-    )
+    latest = latest_scores(events.where(wanted))
+    return latest.select(*PAIR, "assessment_type", percent_of_full_marks())
 
 
 def _signals_of(kind: str) -> str:

@@ -50,16 +50,18 @@ def engagement_from_signals(signals: DataFrame, *more_columns: Column | str) ->
     )
 
 
-def activity_engagement(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
+@per_student
+def activity_engagement(logs: Logs, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> DataFrame:
     """One row per pair in the logs, with its message, video, quiz and project signals."""
-    return engagement_from_signals(pair_signals(logs, rules))
+    return engagement_from_signals(pair_signals(logs, rules, tier=tier))
 
 
 @per_student
 def prompted_engagement(logs: Logs, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> DataFrame:
-    """The engagement rows of known pairs whose window has a start, with ``window_start_ts``."""
+    """The engagement rows of known pairs whose window has a start, with that window's bounds."""
     prompted = prompted_signals(logs, rules, tier=tier)
-    return engagement_from_signals(prompted, F.col("first_prompt_ts").alias("window_start_ts"))
+    start = F.col("first_prompt_ts").alias("window_start_ts")
+    return engagement_from_signals(prompted, start, "window_end_ts")
 
 
 def outcomes(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:

@@ -60,7 +60,7 @@ def find_tiers(*tables: DataFrame) -> list[Tier]:
     """Split the students of ``tables`` into tiers, by one sampled scan of their id column."""
     settings = tables[0].sparkSession.conf
     busy_rows = int(settings.get(BUSY_ROWS, "100000"))
-    share = min(1.0, _SAMPLED_ROWS_OF_BUSY_ACCOUNT / busy_rows)
+    share = _SAMPLED_ROWS_OF_BUSY_ACCOUNT / max(busy_rows, _SAMPLED_ROWS_OF_BUSY_ACCOUNT)
     busiest = (
         stack(table.select("student_id").sample(share, seed=0) for table in tables)
         .groupBy("student_id")

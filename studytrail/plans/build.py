@@ -151,19 +151,24 @@ def build_marts(
     return build(warehouse, as_bronze, gold_models(rules))
 
 
-def build_from_csv(
-    warehouse: Warehouse, folder: str, rules: Rules = DEFAULT_RULES, run_id: str | None = None
-) -> Build:
-    """Run the whole chain from a folder of CSV exports to the marts.
+def load_sources(warehouse: Warehouse, folder: str, flat: bool = False) -> dict[str, DataFrame]:
+    """Load the four sources from a folder of CSV exports, and return them as written.
 
     Files that fail to load add nothing; ``quality.csv_load_report`` says which and why.
     """
-    exports = CsvExports.find(warehouse.spark, folder)
+    exports = CsvExports.find(warehouse.spark, folder, flat)
     sources = exports.load(warehouse, SOURCES)
     if failed := exports.report().where(F.col("status") == "failed").count():
         report = warehouse.relation("quality", "csv_load_report")
         _log.warning("%d files failed to load, see %s", failed, report)
-    return build(warehouse, sources, all_models(rules), run_id)
+    return sources
+
+
+def build_from_csv(
+    warehouse: Warehouse, folder: str, rules: Rules = DEFAULT_RULES, run_id: str | None = None
+) -> Build:
+    """Run the whole chain from a folder of CSV exports to the marts."""
+    return build(warehouse, load_sources(warehouse, folder), all_models(rules), run_id)
 
 
 def publish_live_view(

@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 from studytrail.functions.columns import all_of
 from studytrail.models.marts import activity_engagement, funnel_counts
 from studytrail.plans.build import build, build_from_csv, build_marts
-from studytrail.plans.layers import ENGAGEMENT, FUNNEL, Model, all_models, bronze_models, bronze_name
+from studytrail.plans.layers import (
+    ENGAGEMENT,
+    FUNNEL,
+    Model,
+    all_models,
+    bronze_models,
+    bronze_name,
+)
 from studytrail.quality.checks import column_profile, for_each_table
 from studytrail.quality.quarantine import split_logs
+from studytrail.quality.reconciliation import reconcile
 from studytrail.rules import DEFAULT_RULES
 from studytrail.session import scratch_folder
 from studytrail.sources.csv_exports import unpack_files
@@ -72,6 +80,11 @@ def build_all_models(spark: SparkSession, data_dir: str, output: str | None = No
     return build(Warehouse(spark, output), read_sources(spark, data_dir)).checked().inventory()
 
 
+def mart_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Refresh all models, and count the pairs on which the engagement mart and silver disagree."""
+    return reconcile(build(Warehouse(spark, output), read_sources(spark, data_dir)).checked().read)
+
+
 def build_resume_after_stop(
     spark: SparkSession, data_dir: str, output: str | None = None, stop_in: str = ENGAGEMENT
 ) -> DataFrame:

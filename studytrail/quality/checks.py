@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.columns import present, stack
 from studytrail.functions.sql import identifier
-from studytrail.functions.times import read_time
+from studytrail.functions.times import read_time, time_literal
 from studytrail.quality.expectations import (
     ACCEPTED_VALUES,
     RANGE_RULES,
@@ -75,6 +75,8 @@ def unknown_values(name: str, rows: DataFrame) -> DataFrame:
         )
         for column, accepted in ACCEPTED_VALUES[name].items()
     )
+    if "loaded_at" not in rows.columns:
+        rows = rows.withColumn("loaded_at", time_literal(None))
     return (
         rows.select(F.inline(F.array(*findings)), "loaded_at")
         .where(present("bad_value"))

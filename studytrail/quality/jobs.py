@@ -47,6 +47,11 @@ def dq_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.for_each_table(checks.out_of_range, tables)
 
 
+def dq_load_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the days on which a log brought far fewer or more rows than that weekday usually does."""
+    return timeliness.load_volume(read_logs(spark, data_dir))
+
+
 def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how late rows arrive, to judge how long daily figures keep changing."""
     return timeliness.load_delays(read_logs(spark, data_dir))

@@ -1,14 +1,15 @@
-"""Whether the logs arrive on time."""
+"""Whether the logs arrive on time and in full."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytrail.functions.columns import first_match
 from studytrail.functions.times import hours, seconds_between, time_literal
 from studytrail.quality.checks import for_each_table
 from studytrail.quality.expectations import ERROR_AFTER_HOURS, LATE_AFTER_HOURS, WARN_AFTER_HOURS
+from studytrail.session import materialize_and_measure
 from studytrail.sources.tables import Logs
 
 
@@ -54,3 +55,35 @@ def load_delays(logs: Logs) -> DataFrame:
             *(F.count_if(condition).alias(name) for name, condition in classes.items()),
         )
     )
+
+
+def load_volume(logs: Logs, factor: float = 2.0, weeks: int = 4) -> DataFrame:
+    """Each log's rows per day of loading, against the median of that weekday in the weeks before.
+
+    A day is ``low`` or ``high`` if it is off by more than ``factor``. Days on which a log brought
+    nothing are listed too, since an outage is the very thing to catch.
+    """
+    daily, latest = materialize_and_measure(
+        logs.stacked().groupBy("table_name", F.col("loaded_at").cast("date").alias("day")).count(),
+        day=F.max("day"),
+    )
+    next_day = F.lead("day").over(Window.partitionBy("table_name").orderBy("day"))
+    same_weekday = Window.partitionBy("table_name", F.weekday("load_date")).orderBy("load_date")
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    status = first_match(
+        {"unknown": usual.isNull(), "low": rows < usual / factor, "high": rows > usual * factor},
+        otherwise="normal",
+    )
+    return (
+        daily.withColumn("until", F.coalesce(next_day - 1, F.lit(latest["day"])))
+        .withColumn("load_date", F.explode(F.sequence("day", "until")))
+        .selectExpr("table_name", "load_date", "if(load_date = day, count, 0) AS row_count")
+        .withColumn("before", F.collect_list(rows).over(same_weekday.rowsBetween(-weeks, -1)))
+        .withColumn("usual_rows", _median(F.sort_array("before")))
+        .select("table_name", "load_date", rows, usual, status.alias("status"))
+    )
+
+
+def _median(in_order: Column) -> Column:
+    lower, upper = ((F.size(in_order) - shift) / 2 for shift in (1, 0))
+    return (F.get(in_order, lower.cast("int")) + F.get(in_order, upper.cast("int"))) / 2

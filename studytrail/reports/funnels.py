@@ -1,4 +1,4 @@
-"""The engagement funnel cut in other ways: by roster attribute, topic, send time and order."""
+"""The engagement funnel cut in other ways: by roster attribute, topic, timing and order."""
 
 from __future__ import annotations
 
@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.columns import present
 from studytrail.functions.payloads import with_payload_text
-from studytrail.functions.times import after_all_time, before_all_time, seconds_between
+from studytrail.functions.times import (
+    after_all_time,
+    before_all_time,
+    seconds_between,
+    whole_days_between,
+)
 from studytrail.models.attribution import activity_windows, attribute
 from studytrail.models.marts import outcomes, prompted_engagement
 from studytrail.models.signals import STEPS, is_step, learning_steps
@@ -97,6 +102,19 @@ def by_send_time(prompted: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
 
 
+def by_pacing(prompted: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Prompted engagement by the whole days, up to the horizon, for which the window stayed open."""
+    days_open = whole_days_between(F.col("window_start_ts"), F.col("window_end_ts"))
+    return (
+        prompted.groupBy(F.least(days_open.cast("int"), F.lit(rules.horizon_days)).alias("days_open"))
+        .agg(
+            F.count("*").alias("pairs_prompted"),
+            *_pairs_with(rules, "watched", "quiz_completed", "project_submitted"),
+        )
+        .withColumn("watch_rate", F.col("pairs_watched") / F.col("pairs_prompted"))
+    )
+
+
 def by_school_at_prompt(
     logs: Logs, roster: DataFrame, updates: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studytrail.functions.times import read_time, time_literal
 from studytrail.models import viewing
 from studytrail.models.attribution import attributed_assessments
 from studytrail.models.marts import activity_engagement, prompted_engagement
 from studytrail.models.signals import video_rollup
 from studytrail.reports import attribution, funnels, messages, scores, video
 from studytrail.sources.schemas import ASSESSMENTS, MESSAGES, ROSTER, ROSTER_UPDATES, VIDEO
-from studytrail.sources.tables import read_logs, read_roster, read_table, read_tables
+from studytrail.sources.tables import latest_load, read_logs, read_roster, read_table, read_tables
 
 
 def attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,11 @@ def funnel_by_send_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.by_send_time(prompted_engagement(read_logs(spark, data_dir)))
 
 
+def funnel_by_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare engagement by how many days students had before the next activity was sent."""
+    return funnels.by_pacing(prompted_engagement(read_logs(spark, data_dir)))
+
+
 def funnel_by_school_at_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit engagement to the school and grade the student was in when it was prompted."""
     roster, updates = read_tables(spark, data_dir, ROSTER, ROSTER_UPDATES)
@@ -93,6 +99,22 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.distribution(attributed_assessments(*logs))
 
 
+def retake_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much students gain when a quiz or project is taken or marked again."""
+    logs = read_tables(spark, data_dir, MESSAGES, ASSESSMENTS)
+    return scores.retake_gains(attributed_assessments(*logs))
+
+
+def marking_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the work handed in three or more days ago that still has no score, for teachers.
+
+    Marks often come after the next activity has begun, so events go by their own activity id here.
+    """
+    log = read_table(spark, data_dir, ASSESSMENTS)
+    events = log.withColumn("event_ts", read_time("event_ts"))
+    return scores.marking_backlog(events, now=time_literal(latest_load(log)))
+
+
 def watch_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether students who watch more of a video score higher in its quiz."""
     return scores.watch_correlation(read_logs(spark, data_dir))

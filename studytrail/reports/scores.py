@@ -1,12 +1,18 @@
-"""How students score, and whether watching helps."""
+"""How students score, whether watching or trying again helps, and what waits to be marked."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.functions.columns import present
-from studytrail.models.assessments import MART_KINDS, latest_percentages
+from studytrail.functions.times import whole_days_between
+from studytrail.models.assessments import (
+    MART_KINDS,
+    latest_percentages,
+    percent_of_full_marks,
+    state_by_type,
+)
 from studytrail.models.attribution import attributed_assessments
 from studytrail.models.signals import video_rollup
 from studytrail.operators.ranking import describe_exactly
@@ -30,6 +36,42 @@ def distribution(assessment_events: DataFrame) -> DataFrame:
     )
 
 
+def retake_gains(assessment_events: DataFrame) -> DataFrame:
+    """For each quiz and project, the percentage points that students gain when scored again.
+
+    A gain runs from a student's first possible score to their last; impossible ones don't count.
+    """
+    keys = ["activity_id", "assessment_type"]
+    is_marking = (F.col("event_type") == "scored") & F.col("assessment_type").isin(*MART_KINDS)
+    gain = F.max_by("percent", "event_ts") - F.min_by("percent", "event_ts")
+    return (
+        assessment_events.select("*", percent_of_full_marks())
+        .where(is_marking & present("activity_id", "percent"))
+        .groupBy("student_id", *keys)
+        .agg(F.when(F.count("*") > 1, gain).alias("gain"))
+        .groupBy(keys)
+        .agg(
+            F.count("*").alias("students_scored"),
+            F.count("gain").alias("students_rescored"),
+            F.count_if(F.col("gain") > 0).alias("students_improved"),
+            F.avg("gain").alias("mean_gain"),
+        )
+    )
+
+
+def marking_backlog(assessment_events: DataFrame, now: Column, due_days: int = 3) -> DataFrame:
+    """The quizzes and projects handed in at least ``due_days`` days ago and not scored since."""
+    handed_in, scored = F.col("completed_ts"), F.col("latest_scored_ts")
+    is_unmarked = scored.isNull() | (scored < handed_in)
+    return (
+        state_by_type(assessment_events.where(F.col("assessment_type").isin(*MART_KINDS)))
+        .withColumn("days_waiting", whole_days_between(handed_in, now))
+        .where(present(*PAIR) & is_unmarked & (F.col("days_waiting") >= due_days))
+        .withColumn("is_retake", scored.isNotNull())
+        .select(*PAIR, "assessment_type", handed_in, "days_waiting", "is_retake")
+    )
+
+
 def watch_correlation(logs: Logs, min_pairs: int = 5, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each activity, how quiz scores move with the share of the video that was watched."""
     watched = F.least(F.greatest("video_max_progress", F.lit(0.0)), F.lit(100.0))

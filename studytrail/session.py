@@ -28,6 +28,8 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **(settings or {}),
         }
@@ -50,8 +52,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a folder inside the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """Name an unused folder inside the shared one, which lasts until the application ends."""
+    return f"{Folder(spark, shared_folder(spark)).subfolder_until_exit()}/{purpose}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -44,7 +44,6 @@ NULL_MARKERS = (
     "-1.#QNAN",
 )
 
-_LOADABLE_PATH = r"^[^/]+/([^/]+)\.csv\z"
 _ESCAPING_PATH = r"(^|/)\.{0,2}(/|\z)"
 _WHOLE_NUMBER = r"^[+-]?\d+\z"
 _DECIMAL_NUMBER = r"^[+-]?(\d++\.?\d*+|\.\d+)([eE][+-]?\d+)?\z"
@@ -68,9 +67,10 @@ def unpack_files(files: DataFrame, folder: str) -> DataFrame:
     return files.where(escapes).select("path")
 
 
-def table_name_of(path: str) -> Column:
+def table_name_of(path: str, flat: bool = False) -> Column:
     """The table that a file is loaded into; null if it is not a file to load."""
-    return F.nullif(F.regexp_extract(path, _LOADABLE_PATH, 1), F.lit(""))
+    school = "" if flat else "[^/]+/"
+    return F.nullif(F.regexp_extract(path, rf"^{school}([^/]+)\.csv\z", 1), F.lit(""))
 
 
 class CsvExports:
@@ -79,28 +79,30 @@ class CsvExports:
     Args:
         files: The ``path`` within the folder and the ``size`` of each file.
         folder: The folder that holds one subfolder per school.
+        flat: Whether ``folder`` is instead a single export, with the files right inside it.
     """
 
-    def __init__(self, files: DataFrame, folder: str) -> None:
+    def __init__(self, files: DataFrame, folder: str, flat: bool = False) -> None:
         self._spark = files.sparkSession
         self._root = Folder(self._spark, folder).location
         spread = files.repartition(self._tasks(), "path")
-        is_loadable = table_name_of("path").isNotNull()
+        table_name = table_name_of("path", flat)
+        is_loadable = table_name.isNotNull()
         inspected = export_files.inspect_files(spread.where(is_loadable), self._root)
         status = first_match(
             {"skipped": ~is_loadable, "failed": F.col("problem").isNotNull()}, otherwise="loaded"
         )
         self._files = checkpoint(
             stack([inspected, spread.where(~is_loadable)]).withColumns(
-                {"table_name": table_name_of("path"), "status": status}
+                {"table_name": table_name, "status": status}
             )
         )
         self._loaded = self._files.where(F.col("status") == "loaded")
 
     @classmethod
-    def find(cls, spark: SparkSession, folder: str) -> CsvExports:
+    def find(cls, spark: SparkSession, folder: str, flat: bool = False) -> CsvExports:
         """All files in ``folder``."""
-        return cls(export_files.list_files(spark, Folder(spark, folder).location), folder)
+        return cls(export_files.list_files(spark, Folder(spark, folder).location), folder, flat)
 
     def report(self) -> DataFrame:
         """What becomes of each file: its table, status and number of records, or its problem."""

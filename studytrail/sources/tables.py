@@ -63,8 +63,13 @@ class Logs(NamedTuple):
         )
 
     def latest_load(self) -> datetime | None:
-        """When the last row arrived. Jobs take this as "now", so that a rerun agrees."""
-        return self.stacked().agg(F.max("loaded_at")).first()[0]
+        """When the last row of any log arrived."""
+        return latest_load(self.stacked())
+
+
+def latest_load(log: DataFrame) -> datetime | None:
+    """When a log's last row arrived. Jobs take this as "now", so that a rerun agrees."""
+    return log.agg(F.max("loaded_at")).first()[0]
 
 
 def table_path(data_dir: str, name: str) -> str:

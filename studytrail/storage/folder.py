@@ -60,17 +60,27 @@ class Folder:
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a subfolder under a new random name, and remove it again when the block ends."""
-        name = f"temporary-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._child(name))
+        name = self._new_subfolder()
         try:
             yield f"{self.location}/{name}"
         finally:
             self._files.delete(self._child(name), True)
 
+    def subfolder_until_exit(self) -> str:
+        """Make a subfolder under a new random name that is removed when the application ends."""
+        name = self._new_subfolder()
+        self._files.deleteOnExit(self._child(name))
+        return f"{self.location}/{name}"
+
     def size(self, name: str) -> int:
         """The number of bytes in a subfolder."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
+    def _new_subfolder(self) -> str:
+        name = f"temporary-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        return name
+
     def _move_into_place(self, draft: str, name: str) -> None:
         target = self._child(name)
         self._files.mkdirs(target.getParent())

@@ -54,9 +54,19 @@ class Table:
         return label is not None and self._commit(label=label) is not None
 
     def folders(self) -> list[str]:
-        """The folders that hold the current rows; any others under ``data`` are superseded."""
+        """The folders that hold the current rows."""
         return [self._location(name) for name in self._latest()["folders"]]
 
+    def unused_folders(self) -> list[str]:
+        """The folders that a retention job may expire while nothing reads or writes the table.
+
+        What the last write found is still in use, since a replayed batch reads it.
+        """
+        latest = self._latest()
+        before = self._commit(number=latest["number"] - 1) or latest
+        used = {*latest["folders"], *before["folders"]}
+        return [self._location(name) for name in self._root.names("data/*") if name not in used]
+
     def read(self) -> DataFrame:
         """The current rows. Later writes don't disturb the returned DataFrame."""
         return self._rows(self._latest())

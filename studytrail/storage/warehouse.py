@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from studytrail.functions.sql import identifier, text_literal
-from studytrail.session import scratch_folder
+from studytrail.session import shared_folder
 from studytrail.storage.folder import Folder
 from studytrail.storage.table import Table
 
@@ -34,7 +35,8 @@ class Warehouse:
         default_namespace: str = "default",
     ) -> None:
         self.spark = spark
-        self.location = Folder(spark, location or scratch_folder(spark, "warehouse")).location
+        location = location or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}"
+        self.location = Folder(spark, location).location
         self._namespaces = dict(namespaces or {})
         self._default_namespace = default_namespace
 
@@ -47,7 +49,7 @@ class Warehouse:
         return identifier(self.namespace(layer), name)
 
     def path(self, layer: str, name: str) -> str:
-        """The folder of a table. Names can come from data, so unusual characters are spelled out."""
+        """A table's folder. Names can come from data, so unusual characters are spelled out."""
         safe_name = re.sub(r"[^a-z0-9_]", lambda found: f"-{ord(found[0]):x}-", name)
         return f"{self.location}/{self.namespace(layer)}/{safe_name}"
 

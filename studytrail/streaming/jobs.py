@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +14,11 @@ from studytrail.sources.schemas import (
     MESSAGES,
     VIDEO,
 )
-from studytrail.sources.tables import Logs, read_table
+from studytrail.sources.tables import read_table
 from studytrail.storage.warehouse import Warehouse
-from studytrail.streaming import aggregates, engagement, video
 from studytrail.streaming.csv_ingest import LiveCsvIngest
-from studytrail.streaming.live_table import LiveTable
 from studytrail.streaming.replay import replay
+from studytrail.streaming.tables import open_live_table
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -39,55 +36,51 @@ def stream_dedupe_assessments(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Collapse repeated deliveries of assessment events as they arrive."""
-    return _replay(aggregates.LiveAssessmentEvents, spark, data_dir, output, ASSESSMENTS)
+    return _replay("assessment_events", spark, data_dir, output, ASSESSMENTS)
 
 
 def stream_message_signals(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep each pair's message counts, flags and times current as messages arrive."""
-    return _replay(aggregates.LiveMessageSignals, spark, data_dir, output, MESSAGES)
+    return _replay("message_signals", spark, data_dir, output, MESSAGES)
 
 
 def stream_hourly_traffic(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Count rows and students per log and hour as they arrive, to watch the service live."""
-    return _replay(aggregates.LiveHourlyTraffic, spark, data_dir, output, *LOGS)
+    return _replay("hourly_traffic", spark, data_dir, output, *LOGS)
 
 
 def stream_video_attribution(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Attribute player events to windows while both prompts and events still arrive."""
-    return _replay(video.LiveVideoAttribution, spark, data_dir, output, MESSAGES, VIDEO)
+    return _replay("video_events", spark, data_dir, output, MESSAGES, VIDEO)
 
 
 def stream_viewing_progress(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Track where each student is in each video and how many sessions they have had."""
-    return _replay(video.LiveViewingProgress, spark, data_dir, output, VIDEO)
+    return _replay("viewing_progress", spark, data_dir, output, VIDEO)
 
 
 def stream_activity_funnel(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep the engagement mart and the funnel current as the logs arrive; return the funnel."""
-    return _replay(engagement.LiveFunnel, spark, data_dir, output, *LOGS)
+    return _replay("activity_funnel", spark, data_dir, output, *LOGS)
 
 
 def stream_nudge_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert when a student does nothing for 48 hours after a first prompt."""
-    return _replay(engagement.LiveNudges, spark, data_dir, output, *LOGS)
+    return _replay("nudges", spark, data_dir, output, *LOGS)
 
 
 def _replay(
-    live_table: Callable[[SparkSession, str], LiveTable[Logs]],
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None,
-    *logs: str,
+    table: str, spark: SparkSession, data_dir: str, output: str | None, *logs: str
 ) -> DataFrame:
-    live = live_table(spark, Warehouse(spark, output).path("live", live_table.__name__.lower()))
+    live = open_live_table(Warehouse(spark, output), table)
     return replay(live, {name: read_table(spark, data_dir, name) for name in logs})

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studytrail.models.marts import activity_engagement, student_totals
+from studytrail.models.marts import activity_engagement, prompted_engagement, student_totals
 from studytrail.sources.tables import read_logs, read_roster, read_roster_updates
 from studytrail.storage.warehouse import Warehouse
-from studytrail.students import outreach, roster, timeline
+from studytrail.students import outreach, roster, timeline, trends
 
 
 def student_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +36,18 @@ def engagement_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.streaks(timeline.action_rows(read_logs(spark, data_dir)))
 
 
+def student_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate, for each grade, what share of students still take part after each week."""
+    actions = timeline.action_rows(read_logs(spark, data_dir))
+    return trends.survival(actions, read_roster(spark, data_dir))
+
+
+def school_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each school's weekly watch rate, and flag sudden falls that need a call."""
+    prompted = prompted_engagement(read_logs(spark, data_dir))
+    return trends.school_weeks(prompted, read_roster(spark, data_dir))
+
+
 def lapsed_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """List students silent for two weeks although activities were sent, for their school."""
     return outreach.lapsed_students(read_logs(spark, data_dir), read_roster(spark, data_dir))

@@ -11,19 +11,18 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 
-class SqlTransform:
-    """Wraps a function that takes names of relations and returns a query over them.
+def sql_transform(query: Callable[..., str]) -> Callable[..., DataFrame]:
+    """Turn a function from names of relations to a query into one from DataFrames to a DataFrame.
 
-    Called with DataFrames in place of the names, it returns the query's DataFrame. ``sql`` is the
-    function itself: a catalog view can only be defined by text, and this keeps a view and its
-    DataFrame from drifting apart.
+    The text stays available as ``.sql``, in brackets so that it can stand for a relation in turn.
+    A catalog view can only be defined by text, and this keeps it from drifting from the DataFrame.
     """
 
-    def __init__(self, sql: Callable[..., str]) -> None:
-        self.sql = sql
-        functools.update_wrapper(self, sql)
+    def as_text(*arguments: Any, **options: Any) -> str:
+        return f"({query(*arguments, **options)})"
 
-    def __call__(self, *arguments: Any, **options: Any) -> DataFrame:
+    @functools.wraps(query)
+    def transform(*arguments: Any, **options: Any) -> DataFrame:
         spark = arguments[0].sparkSession
         views: list[str] = []
 
@@ -36,15 +35,13 @@ class SqlTransform:
             return views[-1]
 
         try:
-            return spark.sql(self.sql(*map(by_name, arguments), **options))
+            return spark.sql(query(*map(by_name, arguments), **options))
         finally:
             for view in views:
                 spark.catalog.dropTempView(view)
 
-
-def sql_transform(sql: Callable[..., str]) -> SqlTransform:
-    """Decorator form of ``SqlTransform``."""
-    return SqlTransform(sql)
+    transform.sql = as_text
+    return transform
 
 
 def text_literal(text: str) -> str:

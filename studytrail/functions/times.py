@@ -5,7 +5,7 @@ Everything stays ``timestamp_ntz``, so no result depends on the session's time z
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,6 +84,6 @@ def after_all_time() -> Column:
     return F.expr("make_timestamp_ntz(99999, 1, 1, 0, 0, 0)")
 
 
-def time_literal(moment: datetime | None) -> Column:
+def time_literal(moment: date | None) -> Column:
     """A wall-clock time as a constant; ``lit`` would tie it to this machine's time zone."""
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")

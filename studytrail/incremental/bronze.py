@@ -7,10 +7,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from studytrail.functions.times import week_start
+from studytrail.functions.times import days, time_literal, week_start
 from studytrail.plans.layers import bronze_name
-from studytrail.session import shared_folder
-from studytrail.storage.folder import Folder
 from studytrail.storage.table import Table
 from studytrail.storage.warehouse import Warehouse
 
@@ -27,15 +25,12 @@ def appended_table(warehouse: Warehouse, log: str) -> Table:
 def weekly_deliveries(log: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     """Cut an archived log into one named delivery per week of loading, oldest first.
 
-    The log is scanned once, into a folder per week. Use each delivery before asking for the next.
+    A delivery is a plain range of ``loaded_at``, so its scan skips the other weeks' row groups.
     """
-    spark = log.sparkSession
-    weekly = log.withColumn("_week", week_start("loaded_at"))
-    with Folder(spark, shared_folder(spark)).temporary_subfolder() as folder:
-        weekly.write.partitionBy("_week").parquet(f"{folder}/weeks")
-        for name in Folder(spark, f"{folder}/weeks").names("_week=*"):
-            rows = spark.read.schema(log.schema).parquet(f"{folder}/weeks/{name}")
-            yield name.replace("_week=", "week-"), rows
+    loaded = F.col("loaded_at")
+    for (monday,) in sorted(log.select(week_start("loaded_at")).distinct().collect()):
+        start = time_literal(monday)
+        yield f"week-{monday}", log.where((loaded >= start) & (loaded < start + days(7)))
 
 
 def growth_by_week(bronze_rows: DataFrame) -> DataFrame:

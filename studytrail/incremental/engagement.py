@@ -27,11 +27,10 @@ _BOOKKEEPING = (
 )
 
 
-def events_affected_by(events: DataFrame, moved_windows: DataFrame) -> DataFrame:
-    """The ``events`` to attribute again: each student's, from their first moved window on."""
-    since = moved_windows.groupBy("student_id").agg(F.min("window_start_ts").alias("_since"))
-    affected = join_by_key(events, since, ["student_id"]).where("event_ts >= _since")
-    return affected.drop("_since")
+def events_since(events: DataFrame, changes: DataFrame, time: str) -> DataFrame:
+    """The ``events`` to look at again: each student's, from the ``time`` of their first change."""
+    since = changes.groupBy("student_id").agg(F.min(time).alias("_since"))
+    return join_by_key(events, since, ["student_id"]).where("event_ts >= _since").drop("_since")
 
 
 class EngagementMart:
@@ -76,7 +75,8 @@ class EngagementMart:
             has_moved = F.col("has_moved")
             steps = self._steps.written_by(label)
             if (earlier := self._steps.read_before(label)) is not None:
-                steps = steps.unionByName(events_affected_by(earlier, pairs.where(has_moved)))
+                moved = pairs.where(has_moved)
+                steps = steps.unionByName(events_since(earlier, moved, "window_start_ts"))
             still_valid = {
                 name: F.when(~has_moved, F.col(name))
                 for name in pairs.columns
@@ -87,8 +87,8 @@ class EngagementMart:
                 pairs.withColumns({**still_valid, "is_touched": F.col("is_touched") | has_moved}),
                 _touching(signals.event_signals(steps, windows, tiers=tiers)),
                 also=["window_end_ts", "is_touched"],
-            )
-            changed = marts.engagement_from_signals(merged.where("is_touched"), *_BOOKKEEPING)
+            ).where("is_touched")
+            changed = marts.engagement_from_signals(merged, self._rules, *_BOOKKEEPING)
             self._pairs.upsert(changed, label)
 
     def _with_current_windows(self, delivery: Logs, tiers: list[Tier]) -> DataFrame:

@@ -35,7 +35,8 @@ def ability_and_difficulty(assessment_events: DataFrame, penalty: float = 5.0) -
         return summed.withColumn(alias, F.col(value) - F.col("total") / (F.col("scores") + penalty))
 
     def multiply(vector: DataFrame) -> DataFrame:
-        spread = beyond_student(join_by_key(scores, vector, ["activity_id"]), "direction", "product")
+        directed = join_by_key(scores, vector, ["activity_id"])
+        spread = beyond_student(directed, "direction", "product")
         own = vector.withColumn("product", penalty * F.col("direction"))
         return stack([spread, own]).select("activity_id", "product")
 

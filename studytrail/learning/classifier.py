@@ -1,4 +1,4 @@
-"""Learning a probability from past examples, and judging it on later ones."""
+"""Learning a probability from past examples, and testing it on later ones."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from studytrail.session import materialize_and_measure
 
-# Models learn from what lies at least this many days back, and are judged on the rest.
+# Models learn from what lies at least this many days back, and are tested on the rest.
 HELD_OUT_DAYS = 28
 
 # Tasks finish in any order, which stirs the last digits of a sum; rounding makes reruns agree.

@@ -1,6 +1,6 @@
 """Jobs that learn a model from the tables of a data folder.
 
-Those that are judged on held-out examples write how they did to ``learning.NAME_quality``.
+Those that are tested on held-out examples write how they did to ``learning.NAME_quality``.
 """
 
 from __future__ import annotations

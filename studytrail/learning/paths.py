@@ -84,7 +84,11 @@ def recommend_with_hold_out(paths: DataFrame, places: int = 5) -> Evaluated:
     candidates = materialize(
         stack(offers)
         .groupBy(*student, "activity_id")
-        .agg(F.sum("score").alias("score"), F.min("rank").alias("rank"), F.count("is_taken").alias("taken"))
+        .agg(
+            F.sum("score").alias("score"),
+            F.min("rank").alias("rank"),
+            F.count("is_taken").alias("taken"),
+        )
         .where("taken = 0")
     )
 

@@ -69,7 +69,8 @@ def _activity_records(logs: Logs, rules: Rules) -> DataFrame:
         .select(
             "activity_id",
             "day",
-            *(F.sum(name).over(earlier).alias(f"activity_{name}") for name in ("prompts", "quizzes")),
+            F.sum("prompts").over(earlier).alias("activity_prompts"),
+            F.sum("quizzes").over(earlier).alias("activity_quizzes"),
         )
     )
 
@@ -77,17 +78,16 @@ def _activity_records(logs: Logs, rules: Rules) -> DataFrame:
 def quiz_examples(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each prompted pair with its ``label`` and the ``features`` known when it was prompted."""
     start = F.col("first_prompt_ts")
-    prompted = materialize(
-        prompted_signals(logs, rules).select(*PAIR, start, "video_max_progress", "quiz_completed_ts")
-    )
+    needed = [*PAIR, start, "video_max_progress", "quiz_completed_ts"]
+    prompted = materialize(prompted_signals(logs, rules).select(needed))
 
     def rate(record: str, count: str) -> Column:
         successes, tries = (F.ifnull(f"{record}_{name}", F.lit(0)) for name in (count, "prompts"))
         return F.log((successes + 0.5) / (tries + 2))
 
     features = [
-        *(rate(record, count) for record in ("earlier", "recent") for count in ("watched", "quizzes")),
-        rate("activity", "quizzes"),
+        *(rate(record, "watched") for record in ("earlier", "recent")),
+        *(rate(record, "quizzes") for record in ("earlier", "recent", "activity")),
         *map(F.log1p, ("earlier_prompts", "activity_prompts", "days_since_prompt")),
         F.weekday(start) >= 5,
         F.hour(start),

@@ -27,6 +27,7 @@ from studytrail.students.roster import one_row_per_student
 _REMINDER_TYPES = ("text", "video_link")
 
 _STRATUM = ["track_record", "grade", "window_days"]
+_OUTCOMES = ["watched", "quiz_completed"]
 
 # An uplift this many standard errors above nothing is taken to be real.
 _CONVINCING = 1.96
@@ -59,12 +60,13 @@ def silent_pairs(logs: Logs, roster: DataFrame, rules: Rules = DEFAULT_RULES) ->
     )
     is_reminder = (F.col("direction") == "outbound") & F.col("message_type").isin(*_REMINDER_TYPES)
     is_reply = F.col("direction") == "inbound"
+    on_second_day = (sent >= second_day) & (sent < third_day)
     messages = logs.messages.where(is_reminder | is_reply)
     chats = (
         join_by_key(messages.withColumn("sent_ts", read_time("message_ts")), prompted, PAIR)
         .groupBy(PAIR)
         .agg(
-            F.bool_or(is_reminder & (sent >= second_day) & (sent < third_day)).alias("was_reminded"),
+            F.bool_or(is_reminder & on_second_day).alias("was_reminded"),
             F.bool_or(is_reply & (sent < second_day)).alias("had_replied"),
         )
     )
@@ -93,7 +95,7 @@ def reminder_uplift(pairs: DataFrame) -> DataFrame:
     groups = "'total', NULL, 'track_record', track_record, 'grade', string(grade)"
     spread = F.sum(weight**2 * (variance("reminded") + variance("unreminded")))
     return (
-        pairs.unpivot([*_STRATUM, "was_reminded"], ["watched", "quiz_completed"], "outcome", "success")
+        pairs.unpivot([*_STRATUM, "was_reminded"], _OUTCOMES, "outcome", "success")
         .groupBy(*_STRATUM, "outcome")
         .agg(*arm("reminded", F.col("was_reminded")), *arm("unreminded", ~F.col("was_reminded")))
         .where("reminded > 0 AND unreminded > 0")

@@ -66,4 +66,5 @@ def _best_centres(points: DataFrame, tasks: int, segments: int, tries: int) -> l
         return KMeans(k=segments, seed=seed, initSteps=segments, weightCol="count").fit(vectors)
 
     models = run_together(points.sparkSession, cluster, range(tries))
-    return min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}")).clusterCenters()
+    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+    return best.clusterCenters()

@@ -18,23 +18,19 @@ from studytrail.operators.skew import Tier, gather, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
 
 
-def _timed(rows: str, time: str, tier: Tier | None, condition: str = "true") -> str:
-    """The rows that meet ``condition`` with their ``time`` read, gathered if within a tier."""
-    timed = f"(SELECT * EXCEPT ({time}), {read_time_sql(time)} AS {time} FROM {rows})"
-    wanted = f"(SELECT * FROM {timed} WHERE {condition})"
-    return f"({gather.sql(wanted, tier)})" if tier else wanted
-
-
-def _placeable(events: str, tier: Tier | None) -> str:
-    return _timed(events, "event_ts", tier, "student_id IS NOT NULL AND event_ts IS NOT NULL")
-
-
 @sql_transform
 def first_prompts(messages: str, rules: Rules = DEFAULT_RULES, *, tier: Tier | None = None) -> str:
-    """When each pair was first prompted; null if none of its prompts has a readable time."""
+    """When each pair was first prompted; null if none of its prompts has a readable time.
+
+    Within a ``tier``, the result is laid out for the steps that follow.
+    """
+    prompts = f"""(
+        SELECT student_id, activity_id, {read_time_sql("message_ts")} AS sent_ts
+        FROM {messages}
+        WHERE {rules.is_prompt})"""
     return f"""
-        SELECT student_id, activity_id, min(message_ts) AS first_prompt_ts
-        FROM {_timed(messages, "message_ts", tier, rules.is_prompt)}
+        SELECT student_id, activity_id, min(sent_ts) AS first_prompt_ts
+        FROM {gather.sql(prompts, tier) if tier else prompts}
         GROUP BY student_id, activity_id"""
 
 
@@ -60,17 +56,17 @@ def open_windows(prompts: str, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> s
             first_prompt_ts AS window_start_ts,
             coalesce(next_prompt_ts, {horizon}) AS window_end_ts,
             next_prompt_ts IS NULL AS is_last
-        FROM ({followed})"""
+        FROM {followed}"""
 
 
 @per_student
 @sql_transform
 def activity_windows(messages: str, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> str:
     """One window per prompted pair; a window includes its start and excludes its end."""
-    prompts = f"({first_prompts.sql(messages, rules, tier=tier)})"
+    prompts = first_prompts.sql(messages, rules, tier=tier)
     return f"""
         SELECT student_id, activity_id, window_start_ts, window_end_ts
-        FROM ({open_windows.sql(prompts, rules, tier=tier)})"""
+        FROM {open_windows.sql(prompts, rules, tier=tier)}"""
 
 
 @per_student
@@ -82,22 +78,30 @@ def attribute(events: str, windows: str, how: str = "inner", *, tier: Tier) -> s
 
 
 @sql_transform
-def distinct_video_events(video: str, *, tier: Tier | None = None) -> str:
-    """Player events without their repeats.
+def timed_events(log: str) -> str:
+    """The rows of an event log that have a student and a readable time, with that time as read."""
+    return f"""
+        SELECT *
+        FROM (SELECT * EXCEPT (event_ts), {read_time_sql("event_ts")} AS event_ts FROM {log})
+        WHERE student_id IS NOT NULL AND event_ts IS NOT NULL"""
+
+
+@sql_transform
+def distinct_video_events(events: str) -> str:
+    """Timed player events without their repeats.
 
     The player reports unknown progress both as null and as -1; where both occur, -1 is kept.
     """
     return f"""
-        SELECT student_id, event_ts, event_type, max(progress_percent) AS progress_percent
-        FROM {_placeable(video, tier)}
+        SELECT student_id, event_ts, event_type,
+            coalesce(progress_percent, -1) AS position, max(progress_percent) AS progress_percent
+        FROM {events}
         GROUP BY student_id, event_ts, event_type, coalesce(progress_percent, -1)"""
 
 
 @sql_transform
-def distinct_assessment_events(
-    assessments: str, *, measures: Sequence[str] = (), tier: Tier | None = None
-) -> str:
-    """Quiz and project events without their repeats; the copy with the best marks is kept.
+def distinct_assessment_events(events: str, *, measures: Sequence[str] = ()) -> str:
+    """Timed quiz and project events without their repeats; the copy with the best marks is kept.
 
     ``measures`` are further aggregates over the copies of an event.
     """
@@ -105,7 +109,7 @@ def distinct_assessment_events(
     kept = ", ".join((f"{best}.score AS score", f"{best}.max_score AS max_score", *measures))
     return f"""
         SELECT student_id, event_ts, assessment_type, event_type, {kept}
-        FROM {_placeable(assessments, tier)}
+        FROM {events}
         GROUP BY student_id, event_ts, assessment_type, event_type"""
 
 
@@ -113,20 +117,20 @@ def distinct_assessment_events(
 @sql_transform
 def video_events(video: str, windows: str, *, tier: Tier) -> str:
     """Distinct player events under the activity of their window; events outside any are dropped."""
-    events = f"({distinct_video_events.sql(video, tier=tier)})"
+    events = distinct_video_events.sql(gather.sql(timed_events.sql(video), tier))
     return f"""
         SELECT student_id, activity_id, event_ts, event_type, progress_percent
-        FROM ({attribute.sql(events, windows, tier=tier)})"""
+        FROM {attribute.sql(events, windows, tier=tier)}"""
 
 
 @per_student
 @sql_transform
 def assessment_events(assessments: str, windows: str, *, tier: Tier) -> str:
     """Distinct assessment events under the activity of their window; the others are dropped."""
-    events = f"({distinct_assessment_events.sql(assessments, tier=tier)})"
+    events = distinct_assessment_events.sql(gather.sql(timed_events.sql(assessments), tier))
     return f"""
         SELECT student_id, activity_id, event_ts, assessment_type, event_type, score, max_score
-        FROM ({attribute.sql(events, windows, tier=tier)})"""
+        FROM {attribute.sql(events, windows, tier=tier)}"""
 
 
 @per_student

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +13,6 @@ from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
 
-# Times up to this one come from unset clocks and don't count as engagement.
-_UNSET_CLOCK = datetime(1900, 1, 1)
-
 # Each conversion rate of the funnel: the step reached, and the step it is measured against.
 _RATES = {
     "cr_reached_to_video": ("students_watched_video", "students_reached"),
@@ -27,8 +22,8 @@ _RATES = {
 }
 
 
-def engagement_from_signals(signals: DataFrame, *more_columns: Column | str) -> DataFrame:
-    """Shape pair signals as rows of the engagement mart.
+def engagement_from_signals(signals: DataFrame, rules: Rules, *more: Column | str) -> DataFrame:
+    """Shape pair signals as rows of the engagement mart, followed by any ``more`` columns.
 
     A pair that lacks an id is listed, but nothing is credited to it.
     """
@@ -43,25 +38,25 @@ def engagement_from_signals(signals: DataFrame, *more_columns: Column | str) ->
         flag(present(*PAIR, "video_completed_ts")).alias("has_video_completed"),
         flag(present(*PAIR, "quiz_completed_ts")).alias("quiz_is_completed"),
         flag(present(*PAIR, "project_completed_ts")).alias("project_is_completed"),
-        F.when(is_known & (latest > time_literal(_UNSET_CLOCK)), latest).alias(
+        F.when(is_known & (latest > time_literal(rules.unset_clock)), latest).alias(
             "activity_last_engagement_ts"
         ),
-        *more_columns,
+        *more,
     )
 
 
 @per_student
 def activity_engagement(logs: Logs, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> DataFrame:
     """One row per pair in the logs, with its message, video, quiz and project signals."""
-    return engagement_from_signals(pair_signals(logs, rules, tier=tier))
+    return engagement_from_signals(pair_signals(logs, rules, tier=tier), rules)
 
 
 @per_student
 def prompted_engagement(logs: Logs, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> DataFrame:
-    """The engagement rows of known pairs whose window has a start, with that window's bounds."""
+    """The engagement rows of known pairs whose window has a start, with the window's bounds."""
     prompted = prompted_signals(logs, rules, tier=tier)
     start = F.col("first_prompt_ts").alias("window_start_ts")
-    return engagement_from_signals(prompted, start, "window_end_ts")
+    return engagement_from_signals(prompted, rules, start, "window_end_ts")
 
 
 def outcomes(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:

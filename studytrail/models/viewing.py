@@ -109,7 +109,7 @@ def progress_sessions(events: str, *, tier: Tier) -> str:
                     lag(progress_percent) OVER ({in_pair}) AS previous_progress
                 FROM {events}
             )"""
-    links = _linked(f"({slice_summaries.sql(events, tier.slice_minutes)})")
+    links = _linked(slice_summaries.sql(events, tier.slice_minutes))
     return f"""
         SELECT /*+ MERGE(link) */
             pair[0] AS student_id, pair[1] AS activity_id, event_ts, event_type, progress_percent,
@@ -128,7 +128,7 @@ def _sessions(events: str, tier: Tier) -> str:
             max(event_ts) AS session_end_ts,
             min(event_ts) FILTER (WHERE event_type = 'video_started') AS started_ts,
             max(event_ts) FILTER (WHERE event_type = 'video_completed') AS completed_ts
-        FROM ({progress_sessions.sql(events, tier=tier)})
+        FROM {progress_sessions.sql(events, tier=tier)}
         GROUP BY student_id, activity_id, session_number"""
 
 
@@ -144,8 +144,9 @@ def session_stats(events: str, *, tier: Tier) -> str:
 def session_counts(events: str, *, tier: Tier) -> str:
     """How many events and sessions each pair has."""
     return f"""
-        SELECT student_id, activity_id, count(*) AS event_count, max(session_number) AS session_count
-        FROM ({progress_sessions.sql(events, tier=tier)})
+        SELECT student_id, activity_id,
+            count(*) AS event_count, max(session_number) AS session_count
+        FROM {progress_sessions.sql(events, tier=tier)}
         GROUP BY student_id, activity_id"""
 
 

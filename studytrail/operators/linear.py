@@ -17,6 +17,8 @@ from studytrail.functions.columns import stack
 from studytrail.operators.joins import join_by_key
 from studytrail.session import materialize_and_measure
 
+_MOST_PASSES = 1000
+
 
 def fixed_point(
     terms: DataFrame, tolerance: float = 1e-10, terms_per_task: int = 500_000
@@ -39,16 +41,17 @@ def fixed_point(
         weights = np.where(others < 0, 0.0, block["weight"])
         constants = np.bincount(rows, block["constant"].fillna(0.0))
         start = values = np.bincount(rows, block["value"].fillna(0.0))
-        while True:
+        for _ in range(100 * _MOST_PASSES):
             values, before = constants + np.bincount(rows, weights * values[others]), values
-            if not np.abs(values - before).max() > tolerance / 100:
+            if np.allclose(values, before, rtol=1e-14, atol=tolerance / 100):
                 return pd.DataFrame({"node": nodes, "value": values, "move": abs(values - start)})
+        raise ArithmeticError("the values of a block do not settle")
 
     block, other_block = (F.pmod(F.xxhash64(end), blocks) for end in ("node", "other"))
     inside = terms.where(block == other_block).withColumn("value", F.lit(0.0))
     across = terms.where(block != other_block)
     values = inside.select("node", "value").limit(0)
-    while True:
+    for _ in range(_MOST_PASSES):
         inflow = F.col("constant") + F.col("weight") * F.coalesce("value", F.lit(0.0))
         inflows = (
             join_by_key(across, values.toDF("other", "value"), ["other"], "left")
@@ -62,15 +65,16 @@ def fixed_point(
         )
         solved, measured = materialize_and_measure(solved, move=F.max("move"))
         values = solved.drop("move")
-        if blocks == 1 or not measured["move"] > tolerance:
+        if blocks == 1 or measured["move"] <= tolerance:
             return values
+    raise ArithmeticError(f"the values did not settle in {_MOST_PASSES} passes")
 
 
 def conjugate_gradients(
     equations: DataFrame,
     key: str,
     multiply: Callable[[DataFrame], DataFrame],
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-8,
 ) -> DataFrame:
     """Solve a symmetric, positive definite system whose matrix is never written out.
 
@@ -83,7 +87,7 @@ def conjugate_gradients(
         tolerance: The solver stops when no equation, divided by its scale, is off by more.
 
     Returns:
-        ``key`` and ``value``. The vectors stay in tables; only five sums per step leave the cluster.
+        ``key`` and ``value``. The vectors stay in tables; a step collects only five numbers.
     """
     residual, direction, product, scale = map(F.col, ("residual", "direction", "product", "scale"))
     state = equations.select(
@@ -94,7 +98,7 @@ def conjugate_gradients(
         (F.col("target") / scale).alias("direction"),
     )
     totals = [F.sum(name).alias(name) for name in (*state.columns[1:], "product")]
-    while True:
+    for _ in range(_MOST_PASSES):
         state, sums = materialize_and_measure(
             stack([state, multiply(state.select(key, direction))]).groupBy(key).agg(*totals),
             error=F.max(F.abs(residual / scale)),
@@ -103,15 +107,12 @@ def conjugate_gradients(
             overlap=F.sum(residual * product / scale),
             growth=F.sum(product * product / scale),
         )
-        if not (sums["error"] or 0.0) > tolerance:
+        step = sums["norm"] / sums["curvature"] if sums["curvature"] else 0.0
+        state = state.withColumn("value", F.col("value") + step * direction)
+        if (sums["error"] or 0.0) <= tolerance:
             return state.select(key, "value")
-        step = sums["norm"] / sums["curvature"]
         next_norm = sums["norm"] - 2 * step * sums["overlap"] + step**2 * sums["growth"]
         remaining = residual - step * product
-        state = state.withColumns(
-            {
-                "value": F.col("value") + step * direction,
-                "residual": remaining,
-                "direction": remaining / scale + max(next_norm, 0.0) / sums["norm"] * direction,
-            }
-        ).drop("product")
+        onward = remaining / scale + max(next_norm, 0.0) / sums["norm"] * direction
+        state = state.withColumns({"residual": remaining, "direction": onward}).drop("product")
+    raise ArithmeticError(f"the equations were not solved in {_MOST_PASSES} passes")

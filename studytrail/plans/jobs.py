@@ -142,9 +142,10 @@ def _copy_to_bronze(spark: SparkSession, data_dir: str, output: str | None, name
 
 
 def _breaking(model: Model) -> Model:
-    """A stand-in for a table model whose tasks fail once its write has begun."""
+    """A stand-in for a table model whose write begins and then fails, whatever the input holds."""
 
     def define(first_input: DataFrame, *_: DataFrame) -> DataFrame:
-        return first_input.where(F.raise_error("stopped to rehearse recovery").isNull())
+        check = F.assert_true(F.col("id") == 0, "stopped to rehearse recovery")
+        return first_input.sparkSession.range(2, numPartitions=2).where(check.isNull())
 
     return dataclasses.replace(model, define=define)

@@ -92,7 +92,7 @@ def view_query(
         model = models.get(name)
         if not (model and model.tiered):
             return f"(SELECT * FROM {relation(name)} WHERE {tier.condition})"
-        return f"({model.define(*(written_out(read, tier) for read in model.inputs), tier=tier)})"
+        return model.define(*(written_out(read, tier) for read in model.inputs), tier=tier)
 
     return " UNION ALL ".join(written_out(view.name, tier) for tier in tiers)
 

@@ -14,6 +14,8 @@ FROM (
     UNPIVOT (counts FOR column_name IN (*))
     UNION ALL
     SELECT 'bronze_bq_assessment_events', *
-    FROM (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM bq_assessment_events)
+    FROM (
+        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM bq_assessment_events
+    )
     UNPIVOT (counts FOR column_name IN (*))
 )

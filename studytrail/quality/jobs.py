@@ -48,12 +48,12 @@ def dq_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_load_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a log brought far fewer or more rows than that weekday usually does."""
+    """Flag the days on which a log brought far fewer or more rows than usual for the weekday."""
     return timeliness.load_volume(read_logs(spark, data_dir))
 
 
 def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late rows arrive, to judge how long daily figures keep changing."""
+    """Show how late rows arrive, to tell how long daily figures keep changing."""
     return timeliness.load_delays(read_logs(spark, data_dir))
 
 
@@ -68,5 +68,5 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, output: str | None =
     clean, rejected = quarantine.split_logs(
         Warehouse(spark, output), Logs.from_tables(sources), sources[ROSTER]
     )
-    judged = stack([clean.stacked().withColumn("verdict", F.lit(quarantine.OK)), rejected.stacked()])
-    return judged.groupBy("table_name", "verdict").agg(F.count("*").alias("row_count"))
+    rows = stack([clean.stacked().withColumn("verdict", F.lit(quarantine.OK)), rejected.stacked()])
+    return rows.groupBy("table_name", "verdict").agg(F.count("*").alias("row_count"))

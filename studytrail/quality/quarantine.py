@@ -28,7 +28,7 @@ def with_verdicts(logs: Logs, roster: DataFrame) -> Logs:
         orphan_students(logs.stacked(), roster).select("student_id", F.lit(True).alias("_orphan"))
     )
 
-    def judge(name: str, rows: DataFrame) -> DataFrame:
+    def screen(name: str, rows: DataFrame) -> DataFrame:
         is_accepted = all_of(
             F.col(column).isin(*values) for column, values in ACCEPTED_VALUES[name].items()
         )
@@ -47,7 +47,7 @@ def with_verdicts(logs: Logs, roster: DataFrame) -> Logs:
             .drop("_time", "_orphan")
         )
 
-    return Logs(*(judge(name, rows) for name, rows in logs.by_name().items()))
+    return Logs(*(screen(name, rows) for name, rows in logs.by_name().items()))
 
 
 def split_logs(warehouse: Warehouse, logs: Logs, roster: DataFrame) -> tuple[Logs, Logs]:
@@ -55,12 +55,12 @@ def split_logs(warehouse: Warehouse, logs: Logs, roster: DataFrame) -> tuple[Log
 
     Returns both as written.
     """
-    judged = with_verdicts(logs, roster).by_name()
+    screened = with_verdicts(logs, roster).by_name()
     is_ok = F.col("verdict") == OK
 
     def write(target: tuple[str, str]) -> DataFrame:
         layer, name = target
-        rows = judged[name]
+        rows = screened[name]
         part = rows.where(is_ok).drop("verdict") if layer == "clean" else rows.where(~is_ok)
         return warehouse.replace_table(layer, name, part)
 

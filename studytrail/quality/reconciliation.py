@@ -37,9 +37,8 @@ def reconcile(read: Callable[[str], DataFrame]) -> DataFrame:
         silver.append(read(view).where(present(*PAIR)).select(*PAIR, *names))
     checked = ["row_count", *shared]
     both = stack([*silver, gold.toDF(*PAIR, *(f"gold_{name}" for name in checked))])
-    pairs = both.groupBy(PAIR).agg(
-        *((F.sum if name.endswith("row_count") else F.max)(name).alias(name) for name in both.columns[2:])
-    )
+    picks = {name: F.sum if "row_count" in name else F.max for name in both.drop(*PAIR).columns}
+    pairs = both.groupBy(PAIR).agg(*(pick(name).alias(name) for name, pick in picks.items()))
     # The mart writes 0 for a flag about which silver has nothing to say.
     flags = [name for name, kind in gold.dtypes if kind == "int"]
     findings = (

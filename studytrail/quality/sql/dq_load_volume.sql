@@ -1,5 +1,7 @@
 WITH daily AS (
-    SELECT table_name, loaded_at::DATE AS load_date, count(*) AS row_count FROM log_rows GROUP BY ALL
+    SELECT table_name, loaded_at::DATE AS load_date, count(*) AS row_count
+    FROM log_rows
+    GROUP BY ALL
 ),
 calendar AS (
     SELECT table_name,

@@ -3,6 +3,7 @@ SELECT 'bq_video_events' AS table_name, 'progress_range' AS rule, student_id, ac
 FROM bq_video_events
 WHERE progress_percent NOT BETWEEN 0 AND 100
 UNION ALL
-SELECT 'bq_assessment_events', 'score_above_max', student_id, activity_id, event_ts, score, max_score
+SELECT 'bq_assessment_events', 'score_above_max', student_id, activity_id, event_ts,
+    score, max_score
 FROM bq_assessment_events
 WHERE score > max_score

@@ -14,7 +14,8 @@ SELECT *,
             END
         ) THEN 'bad_value'
         WHEN progress_percent NOT BETWEEN 0 AND 100 OR score > max_score THEN 'out_of_range'
-        WHEN (student_id IN (SELECT student_id FROM crm_students)) IS NOT TRUE THEN 'unknown_student'
+        WHEN (student_id IN (SELECT student_id FROM crm_students)) IS NOT TRUE
+            THEN 'unknown_student'
         ELSE 'ok'
     END AS verdict
 FROM log_rows

@@ -17,9 +17,10 @@ from studytrail.models.attribution import (
     distinct_video_events,
     first_prompts,
     open_windows,
+    timed_events,
 )
 from studytrail.operators.neighbours import with_neighbour
-from studytrail.operators.skew import Tier, fold_copies, per_student
+from studytrail.operators.skew import Tier, fold_copies, gather, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import ASSESSMENTS, MESSAGES, PAIR, VIDEO
 from studytrail.sources.tables import Logs
@@ -127,13 +128,13 @@ def horizon_sweep(
 @per_student
 def _ages_by_window(logs: Logs, horizons: Sequence[int], rules: Rules, *, tier: Tier) -> DataFrame:
     """For each window and log, its events within each horizon and how soon it met its goal."""
-    video = distinct_video_events(logs.video, tier=tier).selectExpr(
+    video = distinct_video_events(gather(timed_events(logs.video), tier)).selectExpr(
         "student_id",
         "event_ts",
         "true AS is_video",
         f"progress_percent > {rules.watched_above} AS is_goal",
     )
-    assessed = distinct_assessment_events(logs.assessments, tier=tier).selectExpr(
+    assessed = distinct_assessment_events(gather(timed_events(logs.assessments), tier)).selectExpr(
         "student_id",
         "event_ts",
         "false AS is_video",

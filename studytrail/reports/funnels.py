@@ -48,9 +48,10 @@ def by_roster_levels(
 
     Students who are not on the roster count under null.
     """
+    levels = {**{name: F.col(name) for name in _ROSTER_LEVELS}, "total": F.lit(None)}
     groups = (
         F.struct(F.lit(level).alias("level"), value.cast("string").alias("group_value"))
-        for level, value in [*((name, F.col(name)) for name in _ROSTER_LEVELS), ("total", F.lit(None))]
+        for level, value in levels.items()
     )
     return (
         engagement.where(present(*PAIR))
@@ -103,10 +104,10 @@ def by_send_time(prompted: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 
 def by_pacing(prompted: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Prompted engagement by the whole days, up to the horizon, for which the window stayed open."""
-    days_open = whole_days_between(F.col("window_start_ts"), F.col("window_end_ts"))
+    """Prompted engagement by the whole days, up to the horizon, that the window stayed open."""
+    days_open = whole_days_between(F.col("window_start_ts"), F.col("window_end_ts")).cast("int")
     return (
-        prompted.groupBy(F.least(days_open.cast("int"), F.lit(rules.horizon_days)).alias("days_open"))
+        prompted.groupBy(F.least(days_open, F.lit(rules.horizon_days)).alias("days_open"))
         .agg(
             F.count("*").alias("pairs_prompted"),
             *_pairs_with(rules, "watched", "quiz_completed", "project_submitted"),

@@ -56,7 +56,9 @@ def _replies(messages: DataFrame, *, tier: Tier) -> DataFrame:
 
 
 @per_student
-def unanswered_help_requests(messages: DataFrame, within_hours: int = 24, *, tier: Tier) -> DataFrame:
+def unanswered_help_requests(
+    messages: DataFrame, within_hours: int = 24, *, tier: Tier
+) -> DataFrame:
     """Help requests that got no written answer in time, with the answer's time if one came.
 
     The answer is the next text sent to the student, under whichever activity.

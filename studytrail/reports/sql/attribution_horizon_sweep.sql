@@ -8,7 +8,10 @@ spans AS (
             PARTITION BY horizon_days, scope, student_id
             ORDER BY first_prompt_ts NULLS LAST, activity_id NULLS LAST
         ) AS next_start
-    FROM (SELECT *, unnest((SELECT list(settings) FROM settings), recursive := true) FROM first_prompts)
+    FROM (
+        SELECT *, unnest((SELECT list(settings) FROM settings), recursive := true)
+        FROM first_prompts
+    )
 ),
 placed AS (
     SELECT horizon_days, scope, spans.activity_id, log_rows.* EXCLUDE (activity_id)

@@ -4,8 +4,8 @@ SELECT activity_id, assessment_type, count(*) AS students_scored,
     avg(gain) AS mean_gain
 FROM (
     SELECT activity_id, assessment_type,
-        CASE WHEN count(*) > 1
-            THEN arg_max(100 * score / max_score, event_ts) - arg_min(100 * score / max_score, event_ts)
+        CASE WHEN count(*) > 1 THEN
+            arg_max(100 * score / max_score, event_ts) - arg_min(100 * score / max_score, event_ts)
         END AS gain
     FROM silver_assessment_events
     WHERE event_type = 'scored' AND assessment_type IN ('quiz', 'project')

@@ -5,6 +5,7 @@ FROM (
         avg(previous_progress - progress_percent) AS mean_jump
     FROM video_progress_sessions
     WHERE activity_id IS NOT NULL AND event_type = 'video_progress'
-        AND progress_percent >= 0 AND progress_percent < 100 AND progress_percent < previous_progress
+        AND progress_percent >= 0 AND progress_percent < 100
+        AND progress_percent < previous_progress
     GROUP BY ALL
 )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from studytrail.functions.sql import text_literal
 
@@ -18,6 +19,7 @@ class Rules:
         watched_above: A video counts as watched when its progress exceeds this.
         watched_through: A video counts as watched through from this progress on.
         report_grade: The grade that the cumulative mart reports on.
+        unset_clock: Times up to this one come from unset clocks and don't count as engagement.
     """
 
     prompt_direction: str = "outbound"
@@ -26,6 +28,7 @@ class Rules:
     watched_above: float = 0.0
     watched_through: float = 80.0
     report_grade: int = 7
+    unset_clock: datetime = datetime(1900, 1, 1)
 
     def __post_init__(self) -> None:
         if not self.prompt_types:

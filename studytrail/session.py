@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -20,8 +20,8 @@ Result = TypeVar("Result")
 _CONCURRENT_ACTIONS = 6
 
 
-def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session for the jobs; sizing is left to ``spark-submit`` or to ``settings``."""
+def start_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
+    """Start a session for the jobs; sizing is left to ``spark-submit`` or to ``config``."""
     builder = SparkSession.builder.appName("studytrail").config(
         map={
             "spark.ui.enabled": "false",
@@ -31,12 +31,28 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            **(settings or {}),
+            **(config or {}),
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, which outlives any executor.
 

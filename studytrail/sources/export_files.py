@@ -26,6 +26,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 _RECORDS_PER_BATCH = 10_000
 _LONGEST_FIELD = 2**31 - 1
+_TEXTS = pa.list_(pa.string())
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -55,7 +56,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         store, base = _open(root)
         for entry in _rows(batches):
             top = store.get_file_info(f"{base}/{entry['name']}")
-            below = [] if top.is_file else store.get_file_info(fs.FileSelector(top.path, False, True))
+            everything = fs.FileSelector(top.path, recursive=True)
+            below = [] if top.is_file else store.get_file_info(everything)
             found = [
                 {"path": info.path[len(base) + 1 :], "size": info.size}
                 for info in (top, *below)
@@ -76,7 +78,7 @@ def inspect_files(files: DataFrame, root: str) -> DataFrame:
         {
             "path": pa.string(),
             "size": pa.int64(),
-            "header": pa.list_(pa.string()),
+            "header": _TEXTS,
             "records": pa.int64(),
             "problem": pa.string(),
         }
@@ -109,7 +111,7 @@ def read_records(files: DataFrame, root: str, names: Sequence[str] | None = None
         records = (record for file in _rows(batches) for record in records_of(file["path"]))
         while chunk := list(itertools.islice(records, _RECORDS_PER_BATCH)):
             paths, fields = zip(*chunk)
-            yield pa.record_batch({"path": paths, "fields": pa.array(fields, pa.list_(pa.string()))})
+            yield pa.record_batch({"path": paths, "fields": pa.array(fields, _TEXTS)})
 
     return files.select("path").mapInArrow(read, "path string, fields array<string>")
 

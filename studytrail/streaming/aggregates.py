@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.functions.columns import present, stack
+from studytrail.functions.columns import present
 from studytrail.functions.times import hour_start, hours
-from studytrail.models.attribution import distinct_assessment_events
+from studytrail.models.attribution import distinct_assessment_events, timed_events
 from studytrail.models.pairs import message_signals
+from studytrail.operators.joins import join_by_key
 from studytrail.quality.expectations import LATE_AFTER_HOURS
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
@@ -31,29 +32,43 @@ class LiveAssessmentEvents(LiveAggregate):
 
     def prepare(self, source: Logs) -> DataFrame:
         measures = ["count(*) AS copies", "min(loaded_at) AS first_loaded_at"]
-        return distinct_assessment_events(source.assessments, measures=measures)
+        return distinct_assessment_events(timed_events(source.assessments), measures=measures)
 
 
 class LiveHourlyTraffic(LiveAggregate):
     """Rows, different students and late rows for each log and hour in which they happened.
 
-    A stream can't count distinct values, so each student's first sighting in an hour is counted.
-    The state holds one small entry per sighting, never an hour's whole set of students.
+    A stream can't count distinct values. So besides each hour's totals, the state holds one small
+    entry per student seen in it, and a student is counted in the batch that creates their entry.
     """
 
     key = ("table_name", "hour_start")
 
     def prepare(self, source: Logs) -> DataFrame:
-        rows = source.with_times().stacked().withColumn("hour_start", hour_start("happened_at"))
         is_late = F.col("loaded_at") > F.col("happened_at") + hours(LATE_AFTER_HOURS)
-        arrivals = rows.select(*self.key, is_late.eqNullSafe(True).alias("is_late"))
-        sightings = rows.select(*self.key, "student_id").where(present("student_id"))
         return (
-            stack([arrivals, sightings.dropDuplicates()])
-            .groupBy(*self.key)
+            source.with_times()
+            .stacked()
+            .withColumn("hour_start", hour_start("happened_at"))
+            .withColumn("batch_time", F.current_timestamp())
+            .selectExpr("*", "stack(2, true, NULL, false, student_id) AS (is_total, student)")
+            .groupBy(*self.key, "is_total", "student")
             .agg(
-                F.count("is_late").alias("row_count"),
-                F.count("student_id").alias("student_count"),
-                F.count_if("is_late").alias("late_rows"),
+                F.count("*").alias("row_count"),
+                F.count_if(is_late).alias("late_rows"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
             )
         )
+
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        touched = batch.groupBy(*self.key).agg(
+            F.max("row_count").alias("row_count"),
+            F.count_if(F.col("is_new") & present("student")).alias("student_count"),
+            F.max("late_rows").alias("late_rows"),
+        )
+        if not self._table.exists():
+            return touched
+        stored = self.read().select(*self.key, F.col("student_count").alias("earlier"))
+        students = F.expr("student_count + ifnull(earlier, 0)")
+        joined = join_by_key(touched, stored, self.key, "left")
+        return joined.withColumn("student_count", students).drop("earlier")

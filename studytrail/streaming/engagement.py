@@ -39,7 +39,7 @@ class LiveNudges(LiveMerge):
 
     Each prompted pair is ``waiting``, ``answered`` or an ``alert``. Time passes with the rows'
     ``loaded_at``, not by the clock. A late action withdraws an alert, and an earlier prompt that
-    arrives late has its pair judged anew.
+    arrives late has its pair looked at anew.
     """
 
     def __init__(
@@ -66,7 +66,8 @@ class LiveNudges(LiveMerge):
         actions = self._actions.written_by(label)
         if (earlier := self._actions.read_before(label)) is not None:
             actions = actions.unionByName(having_keys_of(earlier, prompts, ["student_id"]))
-        self._prompts.upsert(self._judge(self._open_pairs(prompts), actions, now), label)
+        changed = self._with_new_status(self._open_pairs(prompts), actions, now)
+        self._prompts.upsert(changed, label)
 
     def _advance_clock(self, delivery: Logs, label: str) -> Column:
         earlier = [self._clock.read()] if self._clock.exists() else []
@@ -103,7 +104,7 @@ class LiveNudges(LiveMerge):
             .where(is_open)
         )
 
-    def _judge(self, pairs: DataFrame, actions: DataFrame, now: Column) -> DataFrame:
+    def _with_new_status(self, pairs: DataFrame, actions: DataFrame, now: Column) -> DataFrame:
         """The pairs whose status changes, with the new one."""
         prompted, due = F.col("prompted_ts"), F.col("due_ts")
 

@@ -9,23 +9,24 @@ from typing import Generic, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from studytrail.session import staging
+from studytrail.session import settings, staging
 from studytrail.sources.schemas import LOGS, TABLE_SCHEMAS
 from studytrail.sources.tables import Logs
 from studytrail.storage.table import Table
 
 Source = TypeVar("Source")
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_logs(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> Logs:
     """Read the logs as streams of the Parquet files that appear in ``inbox/LOG/DELIVERY/``."""
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return Logs(
-        *(
-            spark.readStream.schema(TABLE_SCHEMAS[log]).options(**options).parquet(f"{inbox}/{log}/*")
-            for log in LOGS
-        )
-    )
+
+    def stream(log: str) -> DataFrame:
+        return spark.readStream.load(f"{inbox}/{log}/*", "parquet", TABLE_SCHEMAS[log], **options)
+
+    return Logs(*map(stream, LOGS))
 
 
 class LiveTable(ABC, Generic[Source]):
@@ -42,16 +43,33 @@ class LiveTable(ABC, Generic[Source]):
         self.path = path
 
     def start(self, source: Source, every: str | None = None) -> StreamingQuery:
-        """Start or resume the query: at intervals like ``"1 minute"``, or until it has caught up."""
+        """Start or resume the query: to run ``every`` so often or else until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(source)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, number: self.write_batch(batch, f"batch-{number}"))
-            .option("checkpointLocation", f"{self.path}/progress")
-            .trigger(**trigger)
-            .start()
-        )
+        # A query keeps the settings that it starts with.
+        with settings(self.spark, self._settings()):
+            return (
+                self.prepare(source)
+                .writeStream.outputMode(self.output_mode)
+                .foreachBatch(lambda batch, number: self.write_batch(batch, f"batch-{number}"))
+                .option("checkpointLocation", f"{self.path}/progress")
+                .trigger(**trigger)
+                .start()
+            )
+
+    def _settings(self) -> dict[str, object]:
+        """What the query runs with, unless the session says otherwise.
+
+        State never expires, so it is kept in RocksDB rather than on the heap. Arriving files are
+        listed with one task per core instead of one per folder.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        wanted = {
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        }
+        return {key: self.spark.conf.get(key, None) or value for key, value in wanted.items()}
 
     def catch_up(self, source: Source) -> None:
         """Process all that has arrived since the saved progress, then stop."""
@@ -71,7 +89,7 @@ class LiveTable(ABC, Generic[Source]):
 
 
 class LiveAggregate(LiveTable[Logs]):
-    """A streaming aggregation in Spark's state store, whose changed rows are upserted by ``key``."""
+    """An aggregation in Spark's state store, whose changed rows are upserted by ``key``."""
 
     output_mode = "update"
     key: Sequence[str]
@@ -85,7 +103,11 @@ class LiveAggregate(LiveTable[Logs]):
             # The state store only advances when the batch is computed, also on a replay.
             batch.write.format("noop").mode("append").save()
         else:
-            self._table.upsert(batch, label)
+            self._table.upsert(self.changed_rows(batch), label)
+
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        """The rows to upsert, given the groups of the aggregation that a batch has changed."""
+        return batch
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.functions.columns import stack
-from studytrail.functions.times import time_literal
+from studytrail.functions.times import after_all_time, time_literal
 from studytrail.session import run_together
 from studytrail.sources.tables import Logs
 from studytrail.storage.folder import Folder
@@ -25,15 +26,15 @@ def replay(live: LiveTable[Logs], logs: Mapping[str, DataFrame], deliveries: int
     home = Folder(spark, live.path)
     source = stream_logs(spark, f"{live.path}/inbox")
     first, last = stack(logs.values()).agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    cuts = [first and first + (last - first) * n / deliveries for n in range(1, deliveries)]
-    delivery_of = sum(((F.col("loaded_at") > time_literal(cut)).cast("int") for cut in cuts), F.lit(0))
+    cuts = [first and first + (last - first) * n / deliveries for n in range(deliveries)]
+    bounds = [*map(time_literal, cuts), after_all_time()]
+    loaded = F.col("loaded_at")
 
-    def deliver(delivery: tuple[str, int]) -> None:
-        name, number = delivery
-        rows = logs[name].where(delivery_of == number)
+    def deliver(number: int, name: str) -> None:
+        rows = logs[name].where((loaded >= bounds[number]) & (loaded < bounds[number + 1]))
         home.publish_folder(f"inbox/{name}/delivery-{number}", rows.write.parquet)
 
     for number in range(deliveries):
-        run_together(spark, deliver, [(name, number) for name in logs])
+        run_together(spark, functools.partial(deliver, number), logs)
         live.catch_up(source)
     return live.read()

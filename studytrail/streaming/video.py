@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.functions.columns import present, stack
-from studytrail.functions.times import read_time, time_slice
-from studytrail.incremental.engagement import events_affected_by
+from studytrail.functions.times import time_slice
+from studytrail.incremental.engagement import events_since
 from studytrail.models import viewing
 from studytrail.models.attribution import (
     attribute,
     distinct_video_events,
     first_prompts,
     open_windows,
+    timed_events,
 )
 from studytrail.operators.joins import having_keys_of
-from studytrail.operators.skew import Tier, find_tiers
+from studytrail.operators.skew import Tier, find_tiers, gather, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
@@ -24,7 +25,6 @@ from studytrail.storage.table import Table
 from studytrail.streaming.live_table import LiveMerge, LiveTable
 
 _EVENT_KEY = ["student_id", "event_ts", "event_type", "position"]
-_UNKNOWN_POSITION = -1.0
 
 
 class LiveVideoAttribution(LiveMerge):
@@ -45,16 +45,17 @@ class LiveVideoAttribution(LiveMerge):
 
     def merge(self, delivery: Logs, label: str) -> None:
         stored = self._events.all_versions()
-        tiers = find_tiers(delivery.messages, delivery.video, *stored, *self._windows.all_versions())
+        tiers = find_tiers(*delivery, *stored, *self._windows.all_versions())
         self._windows.upsert(self._moved_windows(delivery.messages, tiers), label)
-        events = distinct_video_events(delivery.video).withColumn(
-            "position", F.coalesce("progress_percent", F.lit(_UNKNOWN_POSITION))
-        )
-        if stored:
-            events = _with_stored_events(events, *stored, self._windows.written_by(label))
+        new = timed_events(delivery.video)
+        # A new event without progress must not replace a stored twin that says -1.
+        doubts = [
+            self._windows.written_by(label).withColumnRenamed("window_start_ts", "since"),
+            new.where(~present("progress_percent")).withColumnRenamed("event_ts", "since"),
+        ]
+        events = stack([new, *(events_since(rows, stack(doubts), "since") for rows in stored)])
         windows = having_keys_of(self._windows.read(), delivery.stacked(), ["student_id"])
-        placed = attribute(events, windows, "left", tiers=tiers)
-        self._events.upsert(placed.drop("window_end_ts"), label)
+        self._events.upsert(_placed(events, windows, tiers=tiers), label)
 
     def _moved_windows(self, messages: DataFrame, tiers: list[Tier]) -> DataFrame:
         """The windows that the new messages open, or whose start or end they change."""
@@ -77,15 +78,10 @@ class LiveVideoAttribution(LiveMerge):
         return windows.where(F.struct(*bounds) != F.col("old")).select(*PAIR, *bounds)
 
 
-def _with_stored_events(events: DataFrame, stored: DataFrame, moved_windows: DataFrame) -> DataFrame:
-    """Add the stored events to attribute again, and those whose -1 outranks a new null."""
-    unknown = stored.where(F.col("progress_percent") == _UNKNOWN_POSITION)
-    twins = having_keys_of(unknown, events.where(~present("progress_percent")), _EVENT_KEY)
-    return (
-        stack([events, twins, events_affected_by(stored, moved_windows)])
-        .groupBy(_EVENT_KEY)
-        .agg(F.max("progress_percent").alias("progress_percent"))
-    )
+@per_student
+def _placed(events: DataFrame, windows: DataFrame, *, tier: Tier) -> DataFrame:
+    distinct = distinct_video_events(gather(events, tier))
+    return attribute(distinct, windows, "left", tier=tier).drop("window_end_ts")
 
 
 class LiveViewingProgress(LiveTable[Logs]):
@@ -106,10 +102,9 @@ class LiveViewingProgress(LiveTable[Logs]):
         return self._result.read()
 
     def prepare(self, source: Logs) -> DataFrame:
-        time = read_time("event_ts").alias("event_ts")
         return (
-            source.video.select(*PAIR, time, "event_type", "progress_percent")
-            .where(present(*PAIR, "event_ts"))
+            timed_events(source.video.drop("loaded_at"))
+            .where(present("activity_id"))
             .withColumn("slice", time_slice("event_ts", self._slice_minutes))
         )
 

@@ -40,7 +40,7 @@ def _deciding_updates(updates: DataFrame, *by: str) -> DataFrame:
 
 
 class CurrentRoster:
-    """A stored roster into which batches of updates are merged, in any order and any number of times.
+    """A stored roster into which batches of updates are merged, in any order and repeatedly.
 
     A student who left stays in the table as a marker without personal data, so that an older
     update that arrives late can't bring them back.

@@ -18,5 +18,6 @@ compared AS (
 )
 SELECT * EXCLUDE (prompted, watched, pooled), watched / prompted AS usual_watch_rate,
     (usual_watch_rate - watch_rate
-        > 3 * sqrt(pooled * (1 - pooled) * (1 / prompted + 1 / pairs_prompted))) IS TRUE AS has_dropped
+        > 3 * sqrt(pooled * (1 - pooled) * (1 / prompted + 1 / pairs_prompted))
+    ) IS TRUE AS has_dropped
 FROM (SELECT *, (watched + pairs_watched) / (prompted + pairs_prompted) AS pooled FROM compared)

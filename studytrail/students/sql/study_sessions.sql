@@ -7,7 +7,8 @@ FROM (
         1 + count(*) FILTER (pause > INTERVAL 30 MINUTE)
             OVER (PARTITION BY student_id ORDER BY action_ts) AS session_number
     FROM (
-        SELECT *, action_ts - lag(action_ts) OVER (PARTITION BY student_id ORDER BY action_ts) AS pause
+        SELECT *,
+            action_ts - lag(action_ts) OVER (PARTITION BY student_id ORDER BY action_ts) AS pause
         FROM student_actions
     )
 )

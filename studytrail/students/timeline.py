@@ -6,12 +6,12 @@ window over a student then has at most one row per step of the calendar, however
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytrail.functions.columns import flag, present, stack
 from studytrail.functions.times import days, time_slice, week_start
-from studytrail.session import checkpoint
+from studytrail.session import materialize_and_measure
 from studytrail.sources.tables import Logs
 
 SOURCES = ("message", "video", "assessment")
@@ -115,13 +115,16 @@ def _active_weeks(actions: DataFrame) -> DataFrame:
     return actions.select("student_id", week_start("action_ts").alias("week")).distinct()
 
 
+def _with_last_week(rows: DataFrame) -> tuple[DataFrame, Column]:
+    written, latest = materialize_and_measure(rows, week=F.max("week"))
+    return written, F.lit(latest["week"]).cast("date")
+
+
 def cohort_retention(actions: DataFrame) -> DataFrame:
     """The share of each week's new students who are active in each later week."""
     cohort = F.min("week").over(Window.partitionBy("student_id"))
-    active = checkpoint(
-        _active_weeks(actions).withColumn("cohort_week", cohort).groupBy("cohort_week", "week").count()
-    )
-    last_week = F.lit(active.agg(F.max("week")).first()[0]).cast("date")
+    placed = _active_weeks(actions).withColumn("cohort_week", cohort)
+    active, last_week = _with_last_week(placed.groupBy("cohort_week", "week").count())
     weeks = F.sequence("cohort_week", last_week, days(7))
     students = F.coalesce("count", F.lit(0))
     return (
@@ -143,9 +146,8 @@ def cohort_retention(actions: DataFrame) -> DataFrame:
 
 
 def streaks(actions: DataFrame) -> DataFrame:
-    """Each student's longest run of active weeks, the earliest among equals, and their current one."""
-    weeks = checkpoint(_active_weeks(actions))
-    last_week = F.lit(weeks.agg(F.max("week")).first()[0]).cast("date")
+    """Each student's current run of active weeks and their longest, the earliest among equals."""
+    weeks, last_week = _with_last_week(_active_weeks(actions))
     nth = F.row_number().over(Window.partitionBy("student_id").orderBy("week"))
     length = F.col("length")
     return (

@@ -19,33 +19,34 @@ _ALARMING = 3
 
 
 def survival(actions: DataFrame, roster: DataFrame, silent_weeks: int = 4) -> DataFrame:
-    """For each grade, the Kaplan-Meier share of students who stay beyond each week since their first.
+    """For each grade, the Kaplan-Meier share of students who stay beyond their nth week.
 
     A student has left in their last active week if ``silent_weeks`` weeks have passed since. The
     others may still come back, so they count only for as long as they have been seen.
     """
     spans, latest = materialize_and_measure(
         actions.groupBy("student_id")
-        .agg(F.min("action_ts").alias("first_ts"), F.max("action_ts").alias("last_ts"))
+        .agg(F.min("action_ts").alias("first"), F.max("action_ts").alias("last"))
         .join(one_row_per_student(roster), "student_id", "left")
-        .groupBy("grade", week_start("first_ts").alias("first"), week_start("last_ts").alias("last"))
+        .groupBy("grade", week_start("first").alias("first"), week_start("last").alias("last"))
         .count(),
         week=F.max("last"),
     )
     weeks = (F.datediff("last", "first") / 7).cast("int")
     has_left = F.datediff(F.lit(latest["week"]), "last") >= 7 * silent_weeks
     leaving = F.when(has_left & (F.col("week_offset") == weeks), F.col("count")).otherwise(0)
+    so_far = Window.partitionBy("grade").orderBy("week_offset")
     staying = 1 - F.col("students_left") / F.col("students_at_risk")
     return (
         spans.withColumn("week_offset", F.explode(F.sequence(F.lit(0), weeks)))
         .groupBy("grade", "week_offset")
         .agg(F.sum("count").alias("students_at_risk"), F.sum(leaving).alias("students_left"))
-        .withColumn("survival", F.product(staying).over(Window.partitionBy("grade").orderBy("week_offset")))
+        .withColumn("survival", F.product(staying).over(so_far))
     )
 
 
 def school_weeks(prompted: DataFrame, roster: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each school's watch rate by week of prompt, flagged where it falls far below the four before."""
+    """Each school's watch rate by week of prompt, flagged if far below the four before."""
     schools = one_row_per_student(roster).where(present("school_id"))
     before = (
         Window.partitionBy("school_id")
@@ -67,6 +68,7 @@ def school_weeks(prompted: DataFrame, roster: DataFrame, rules: Rules = DEFAULT_
             F.sum("sent").alias("pairs_prompted"),
             F.sum("watched").alias("pairs_watched"),
         )
-        .withColumns({"watch_rate": watched / sent, "usual_watch_rate": watched_before / sent_before})
+        .withColumn("watch_rate", watched / sent)
+        .withColumn("usual_watch_rate", watched_before / sent_before)
         .withColumn("has_dropped", (fall > _ALARMING * error).eqNullSafe(True))
     )

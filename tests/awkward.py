@@ -17,7 +17,7 @@ BUSY_STUDENT = "it's ${shared}\\"
 _STUDENTS = [*(f"S{n}" for n in range(24)), "s1", " S2 ", "", "é", "\U0001f600", None]
 _ACTIVITIES = [*(f"A{n}" for n in range(7)), "a1", "", "Ａ", "\U0001f3ac", None]
 _SCHOOLS = ["north", "north", "south", "a/b=c", "", None]
-_PHONES = [None, "", "n/a", *(f"+999 {n:03d}" for n in range(25)), *(f"(999){n:03d}" for n in range(25))]
+_PHONES = [None, "", "n/a", *(f"{code}{n:03d}" for code in ("+999 ", "(999)") for n in range(25))]
 
 _ODD_TIMES = [
     None,
@@ -71,8 +71,8 @@ _EXPORTS = {
     "half,video_progress,2026-08-05 09:00:00,B,007\n"
     "90d,video_completed,2026-08-05 09:10:00,C,007\n",
     "two [1]/bq_video_events.csv": "student_id,event_ts\nS9,2026-08-03 09:00:00\nS9\n",
-    "two [1]/bq_assessment_events.csv": "student_id,activity_id,event_ts,assessment_type,event_type\n"
-    "007,A,2026-08-04 09:00:00,quiz,completed",
+    "two [1]/bq_assessment_events.csv": "student_id,activity_id,event_ts,assessment_type,"
+    "event_type\n007,A,2026-08-04 09:00:00,quiz,completed",
     "two [1]/Staff List.csv": "name,Name,hours\nAda,x,1.5\n",
     "three/bq_video_events.csv": "student_id,event_ts\nS1,2026-08-03 09:00:00\nS1,too,many\n",
     "three/bq_messages.csv": "student_id,activity_id\n",
@@ -101,7 +101,8 @@ def awkward_rows(seed: int) -> list[SourceRow]:
         day = first_day + chance.randrange(own.choice([3, 10, 10, 70 - first_day]))
         hours = 24 * day + pick([0, 0, 0.5, 0.5, 1, 1.75, 23.5])
         plain = str(at(hours))
-        spellings = [plain.replace(" ", "T") + "Z", f" {plain}+05:30 ", f"{plain}.000", f"{plain}.25"]
+        in_utc = plain.replace(" ", "T") + "Z"
+        spellings = [in_utc, f" {plain}+05:30 ", f"{plain}.000", f"{plain}.25"]
         return {
             "student": who,
             "activity": pick([_ACTIVITIES[day // 2 % 7]] * 20 + _ACTIVITIES),
@@ -111,9 +112,8 @@ def awkward_rows(seed: int) -> list[SourceRow]:
 
     def any_message() -> SourceRow:
         sent = ["video_link", "quiz_start_prompt", "project_prompt", "quiz_start", "text", None]
-        direction, kinds = pick(
-            [("outbound", sent)] * 6 + [("inbound", ["help", "text"])] * 4 + [(None, sent), ("In", sent)]
-        )
+        usual = [("outbound", sent)] * 6 + [("inbound", ["help", "text"])] * 4
+        direction, kinds = pick([*usual, (None, sent), ("In", sent)])
         return message(**common(), direction=direction, kind=pick(kinds), payload=pick(_PAYLOADS))
 
     def any_play() -> SourceRow:
@@ -141,15 +141,16 @@ def awkward_rows(seed: int) -> list[SourceRow]:
             "gender": pick(["other", None]),
         }
 
+    def any_update(number: int, recurring: list[dict]) -> SourceRow:
+        who, hours, deleted = student(), 168 * chance.randrange(10), chance.random() < 0.2
+        return update(number, who, hours, deleted, **pick([*recurring, attributes()]))
+
     logs = [make() for make in (any_message, any_play, any_assessment) for _ in range(1000)]
     logs += chance.sample(logs, 200) + chance.sample(logs, 9) * 30
     roster = [enrol(pick(_STUDENTS), **attributes()) for _ in range(45)]
     roster += map(enrol, [BUSY_STUDENT, BUSY_STUDENT, "silent", "quiet", "absent"])
     states = [attributes() for _ in range(3)]
-    updates = [
-        update(n, student(), 168 * chance.randrange(10), chance.random() < 0.2, **pick([*states, attributes()]))
-        for n in range(90)
-    ]
+    updates = [any_update(number, states) for number in range(90)]
     logs += _near_the_end(max(row["loaded_at"] for _, row in logs))
     chance.shuffle(logs)
     return [*logs, *roster, *updates, *(landed(*file) for file in _EXPORTS.items())]

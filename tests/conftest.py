@@ -6,9 +6,12 @@ from pathlib import Path
 import pytest
 
 from studytrail.operators import skew
-from studytrail.session import start_session
+from studytrail.session import settings, start_session
 from tests.awkward import awkward_rows
-from tests.support import settings, write_tables
+from tests.support import write_tables
+
+# The tests run many tiny queries, for which the optimising compiler never pays off.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +24,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _QUICK_START,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -135,23 +134,9 @@ def assert_rows(result: DataFrame | Iterable, expected: DataFrame | Iterable) ->
     )
     surplus = sorted((found - wanted).elements(), key=repr)
     missing = sorted((wanted - found).elements(), key=repr)
-    assert surplus == [
-        tuple(pytest.approx(value, abs=1e-9) if isinstance(value, float) else value for value in row)
-        for row in missing
-    ]
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict) -> Iterator[None]:
-    """Change settings of the session for a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    assert surplus == [tuple(map(_give_or_take, row)) for row in missing]
+
+
+def _give_or_take(value):
+    """Two nearly equal fractions can be rounded to either side of the last digit kept."""
+    return pytest.approx(value, rel=2e-9, abs=1e-9) if isinstance(value, float) else value

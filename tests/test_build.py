@@ -45,7 +45,7 @@ def test_a_failure_skips_what_depends_on_it_and_resuming_keeps_the_rest(spark, t
     assert set(tmp_path.rglob("*")) == files
 
 
-def test_a_new_run_replaces_bronze_under_the_views_and_carries_new_columns(spark, tmp_path, sources):
+def test_a_new_run_replaces_bronze_under_the_views_with_new_columns(spark, tmp_path, sources):
     warehouse = Warehouse(spark, str(tmp_path), {"bronze": "raw", "silver": " refined "})
     models = layers.with_upstream([layers.WINDOWS])
     assert [model.name for model in models] == ["bronze_bq_messages", layers.WINDOWS]
@@ -65,5 +65,7 @@ def test_an_unknown_model_is_refused():
 def test_reconciliation_finds_a_tampered_mart(spark, tmp_path, sources):
     run = build(Warehouse(spark, str(tmp_path)), sources).checked()
     mart = run.read(layers.ENGAGEMENT).withColumn("video_max_progress", F.lit(10.0))
-    found = reconcile(lambda name: mart.union(mart) if name == layers.ENGAGEMENT else run.read(name))
-    assert_rows(found.where("differing_pairs > 0"), [("row_count", 1, 1), ("video_max_progress", 1, 1)])
+    doubled = mart.union(mart)
+    found = reconcile(lambda name: doubled if name == layers.ENGAGEMENT else run.read(name))
+    faults = found.where("differing_pairs > 0")
+    assert_rows(faults, [("row_count", 1, 1), ("video_max_progress", 1, 1)])

@@ -58,7 +58,7 @@ def test_a_payload_counts_only_as_one_whole_object_with_a_string(spark):
 
 
 def test_any_text_survives_quoting(spark):
-    texts = ["it's", "back\\slash\\", "${spark.app.name}", "\\u0041 %_ {x} :y", "two\nlines -- ;", "é"]
+    texts = ["it's", "back\\slash\\", "${spark.app.name}", "\\u0041 %_ {x} :y", "é\n-- ;"]
     assert list(spark.sql(f"SELECT {', '.join(map(text_literal, texts))}").first()) == texts
 
 

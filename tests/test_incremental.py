@@ -40,7 +40,8 @@ def test_an_interrupted_merge_can_be_offered_again(spark, tmp_path, monkeypatch)
 
 
 def test_a_later_run_appends_only_the_new_weeks(spark, tmp_path):
-    output, weeks = str(tmp_path / "out"), [prompt("s", "a", 0)] * 2 + [prompt("s", "a", 0, loaded=168)]
+    output = str(tmp_path / "out")
+    weeks = [prompt("s", "a", 0)] * 2 + [prompt("s", "a", 0, loaded=168)]
     jobs.bronze_incremental_append(spark, write_tables(tmp_path / "then", weeks[:2]), output)
     grown = jobs.bronze_incremental_append(spark, write_tables(tmp_path / "now", weeks), output)
     assert_rows(grown.select("rows_appended", "total_rows"), [(2, 2), (1, 3)])

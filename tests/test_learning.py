@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from studytrail import Logs, read_logs
 from studytrail.functions.times import time_literal
 from studytrail.learning import dropout, help_messages, jobs, quiz_completion, segments
+from studytrail.sources.schemas import PAIR
 from tests.support import assert_rows, defined, logs_of, message, play, prompt, write_tables
 
 RATES = "reply_rate double, watch_rate double, quiz_rate double, project_rate double"
@@ -46,10 +47,10 @@ def _paths(folder: str) -> dict[str, list[str]]:
 
 
 def _disowned_from(logs: Logs, moment) -> Logs:
-    """The logs with all but the prompts from ``moment`` on given to another student and activity."""
+    """The logs with what students did from ``moment`` on put under other ids."""
     is_later = F.col("happened_at") >= time_literal(moment)
     changed = is_later & ~F.col("direction").eqNullSafe("outbound")
-    ids = {name: F.when(changed, "other").otherwise(F.col(name)) for name in ("student_id", "activity_id")}
+    ids = {name: F.when(changed, "other").otherwise(F.col(name)) for name in PAIR}
     return Logs.from_stacked(logs.with_times().stacked().withColumns(ids).drop("happened_at"))
 
 
@@ -105,10 +106,10 @@ def test_quiz_predictions_rank_well_and_never_look_ahead(spark, medium_tables):
 def test_dropout_predictions_rank_well_and_never_look_ahead(spark, medium_tables):
     cut = _cut(medium_tables)
     rows = jobs.predict_dropout(spark, medium_tables).collect()
-    recently_active = f"""
+    active = f"""
         SELECT student_id, (max(action_ts) < '{cut}')::INT FROM {{}} GROUP BY student_id
         HAVING bool_or(action_ts >= '{cut - timedelta(days=28)}' AND action_ts < '{cut}')"""
-    assert_rows([row[:2] for row in rows], defined(medium_tables, "student_actions", recently_active))
+    assert_rows([row[:2] for row in rows], defined(medium_tables, "student_actions", active))
     _assert_quality(spark, rows, "dropout", 0.75)
 
     rewritten = dropout.predict_dropout(_disowned_from(read_logs(spark, medium_tables), cut)).rows
@@ -124,7 +125,8 @@ def test_help_is_recognised_by_wording_alone(spark, medium_tables):
             FROM {} WHERE table_name = 'bq_messages'
         )
         WHERE direction = 'inbound' AND message_type IN ('help', 'text') AND student_id IS NOT NULL
-            AND json_type(document, 'text') = 'VARCHAR' AND happened_at >= latest - INTERVAL 28 DAY"""
+            AND json_type(document, 'text') = 'VARCHAR'
+            AND happened_at >= latest - INTERVAL 28 DAY"""
     assert_rows([row[:4] for row in rows], defined(medium_tables, "log_rows", later))
     assert len({row[3:] for row in rows}) == len({row.message_text for row in rows})
     _assert_quality(spark, rows, "help_detection", 0.85)
@@ -140,7 +142,8 @@ def test_the_end_of_a_long_message_counts(spark):
     rows += [_says(str(n), "a", 0, "text", "it is fun") for n in range(20)]
     rows += [_says(end, "a", 1000, "text", "so " * 6000 + end) for end in ("stuck", "fun")]
     found = help_messages.detect_help(logs_of(spark, rows).messages).rows
-    assert_rows(found.select("student_id", F.col("probability") > 0.5), [("stuck", True), ("fun", False)])
+    verdicts = found.select("student_id", F.col("probability") > 0.5)
+    assert_rows(verdicts, [("stuck", True), ("fun", False)])
 
 
 def test_without_both_labels_in_the_past_everyone_gets_the_smoothed_rate(spark):
@@ -151,7 +154,7 @@ def test_without_both_labels_in_the_past_everyone_gets_the_smoothed_rate(spark):
 
 
 def test_themes_are_the_complaints_and_not_the_greetings(spark):
-    openings = list(itertools.product(["hello", "dear teacher", ""], ["the clip", "my quiz", "page two"]))
+    openings = itertools.product(["hello", "dear teacher", ""], ["the clip", "my quiz", "page two"])
     said = [("video", "help", "will not open"), ("maths", "help", "makes no sense")]
     said += [("video", "text", "was good fun"), ("maths", "text", "is done")]
     rows = [

@@ -112,7 +112,10 @@ def test_video_signals_take_the_first_start_and_the_last_completion(spark):
     rows += [play(student, hour, *step) for student in "st" for hour, step in enumerate(steps, 1)]
     assert_rows(
         _viewing(spark, viewing.video_signals, rows),
-        [("s", "a", at(1), at(4), 100.0, 2, 100.0, 1, 1), ("t", None, at(1), at(4), 100.0, 0, None, 1, 1)],
+        [
+            ("s", "a", at(1), at(4), 100.0, 2, 100.0, 1, 1),
+            ("t", None, at(1), at(4), 100.0, 0, None, 1, 1),
+        ],
     )
 
 

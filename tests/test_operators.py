@@ -15,7 +15,8 @@ from studytrail.operators.joins import join_by_key
 from studytrail.operators.linear import conjugate_gradients, fixed_point
 from studytrail.operators.neighbours import with_neighbour, with_row_number
 from studytrail.operators.ranking import describe_exactly, with_running_total
-from tests.support import assert_rows, at, settings
+from studytrail.session import settings
+from tests.support import assert_rows, at
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -38,7 +39,8 @@ def test_events_meet_the_interval_that_holds_them(spark, either_tier, how):
     events = [("s", at(hour)) for hour in hours] + [("t", at(1)), ("s", None), (None, at(1))]
     expected = []
     for student, time in events:
-        found = [span[1:] for span in spans if time and span[0] == student and span[1] <= time < span[2]]
+        own = (span[1:] for span in spans if time and span[0] == student)
+        found = [(since, until) for since, until in own if since <= time < until]
         expected += [(student, time, *span) for span in found or [(None, None)] * (how == "left")]
     joined = join_intervals(
         spark.createDataFrame(events, "student_id string, moment timestamp_ntz"),
@@ -83,13 +85,14 @@ def test_running_totals_span_ranges(spark):
 
 def test_quantiles_are_exact(spark):
     chance = random.Random(5)
-    groups = {"one": [4.0], "two": [1.0, 2.0], "many": [chance.randrange(80) / 3 for _ in range(501)]}
+    many = [chance.randrange(80) / 3 for _ in range(501)]
+    groups, shares = {"one": [4.0], "two": [1.0, 2.0], "many": many}, [0.0, 0.5, 0.937]
     rows = [(key, value) for key, values in groups.items() for value in (*values, None)]
     table = spark.createDataFrame([*rows, ("none", None)], "key string, value double")
     with settings(spark, UNCOALESCED):
-        described = describe_exactly(table, ["key"], "value", {"low": 0.0, "mid": 0.5, "high": 0.937})
+        described = describe_exactly(table, ["key"], "value", dict(zip("abc", shares)))
     expected = [
-        (key, len(values), 1, float(np.mean(values)), *np.quantile(values, [0, 0.5, 0.937]).tolist())
+        (key, len(values), 1, float(np.mean(values)), *np.quantile(values, shares).tolist())
         for key, values in groups.items()
     ]
     assert_rows(described, [*expected, ("none", 0, 1, None, None, None, None)])
@@ -112,7 +115,8 @@ def test_a_fixed_point_is_the_same_in_one_block_or_several(spark, terms_per_task
             constants[node] += constant
             if isinstance(other, int):
                 matrix[node, other] -= weight
-    table = spark.createDataFrame(terms, "node string, other string, constant double, weight double")
+    schema = "node string, other string, constant double, weight double"
+    table = spark.createDataFrame(terms, schema)
     solved = fixed_point(table, terms_per_task=terms_per_task)
     assert_rows(solved, zip(map(str, range(12)), np.linalg.solve(matrix, constants).tolist()))
 

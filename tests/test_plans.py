@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from studytrail import Logs, read_logs
 from studytrail.models import attribution, marts, signals, viewing
-from tests.support import settings
+from studytrail.session import settings
 
 
 def _plan(rows, capsys) -> str:

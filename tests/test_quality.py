@@ -34,5 +34,6 @@ def test_every_row_lands_unchanged_in_the_clean_table_or_the_quarantine(
 def test_a_day_without_any_load_is_flagged(spark):
     counts = {day: 4 for day in range(17)} | {15: 0, 16: 9}
     rows = [prompt("s", "a", 24 * day) for day, count in counts.items() for _ in range(count)]
-    unusual = load_volume(logs_of(spark, rows)).where("status IN ('low', 'high')").drop("table_name")
-    assert_rows(unusual, [(at(24 * 15).date(), 0, 4.0, "low"), (at(24 * 16).date(), 9, 4.0, "high")])
+    unusual = load_volume(logs_of(spark, rows)).where("status IN ('low', 'high')")
+    expected = [(at(24 * 15).date(), 0, 4.0, "low"), (at(24 * 16).date(), 9, 4.0, "high")]
+    assert_rows(unusual.drop("table_name"), expected)

@@ -35,7 +35,8 @@ def test_reach_of_large_groups_is_close_and_blind_to_repeats(spark):
     once = counts.reach(counts.reach_summaries(Logs(rows, rows.limit(0), rows.limit(0))))
     thrice = counts.reach(counts.reach_summaries(Logs(rows.repartition(3), rows, rows)))
     for row in once.collect():
-        assert row.students_estimate == pytest.approx(40_000 if row.activity_id else 50_000, rel=0.05)
+        exact = 40_000 if row.activity_id else 50_000
+        assert row.students_estimate == pytest.approx(exact, rel=0.05)
     assert_rows(thrice.drop("row_count"), once.drop("row_count"))
 
 
@@ -77,7 +78,8 @@ def test_heavy_accounts_keep_their_bounds(spark, request, folder):
 
 def test_heavy_accounts_stand_out_among_more_students_than_counters(spark):
     student = "CASE WHEN id < 4000 THEN 'heavy' WHEN id >= 198100 THEN 'light' ELSE string(id) END"
-    log = spark.range(200_000).selectExpr(f"{student} AS student_id", "DATE '2026-08-03' AS loaded_at")
+    columns = f"{student} AS student_id", "DATE '2026-08-03' AS loaded_at"
+    log = spark.range(200_000).selectExpr(*columns)
     (found,) = counts.heavy_accounts(log).collect()
     assert (found.student_id, found.rows_estimate) == ("heavy", pytest.approx(4000, abs=400))
 
@@ -110,6 +112,6 @@ def test_overlap_with_large_audiences_and_accounts_that_get_everything(spark):
     audiences = {"wide": range(6000), "shifted": range(3000, 9000), "inner": range(1600)}
     audiences |= {f"own-{n}": range(10_000 + 9 * n, 10_009 + 9 * n) for n in range(80)}
     audiences |= {f"staff-{n}": [-1, -2, 20_000 + 2 * n, 20_001 + 2 * n] for n in range(70)}
-    spine = [(str(n), name) for name, members in audiences.items() for n in (*members, "everywhere")]
+    spine = [(str(n), name) for name, own in audiences.items() for n in (*own, "everywhere")]
     table = spark.createDataFrame(spine, "student_id string, activity_id string")
     _assert_overlap(overlap.similar_audiences(table.orderBy(F.rand(1))), spine)

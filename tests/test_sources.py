@@ -53,5 +53,6 @@ def test_archived_paths_cannot_leave_the_export_folder(spark, tmp_path):
     outside = tmp_path / "outside.csv"
     paths = ["../t.csv", f"{'../' * 12}{outside}", str(outside)]
     folder = write_tables(tmp_path / "tables", [landed(path, "a\n1\n") for path in paths])
-    assert_rows(jobs.load_csv_folders(spark, folder), [(path, None, "skipped", 0) for path in paths])
+    report = jobs.load_csv_folders(spark, folder)
+    assert_rows(report, [(path, None, "skipped", 0) for path in paths])
     assert not outside.exists()

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from studytrail import Warehouse
-from studytrail.session import scratch_folder, staging
+from studytrail.session import scratch_folder, settings, staging
 from studytrail.storage.table import Table
-from tests.support import assert_rows, settings
+from tests.support import assert_rows
 
 
 def _rows(spark, *pairs: str):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -90,9 +89,9 @@ def test_alerts_are_raised_as_time_passes_and_corrected_by_late_rows(deliver):
     assert_rows(alerts(*late), [("s", at(58)), ("u", at(48))])
 
 
-def test_each_landed_file_is_taken_once_and_failures_are_reported(spark, tmp_path: Path):
-    waves = [{"a": "student_id\ns\ns\n", "b": "student_id\ntoo,long\n"}, {"c": "student_id\nt\n"}, {}]
-    for wave in waves:
+def test_each_landed_file_is_taken_once_and_failures_are_reported(spark, tmp_path):
+    first = {"a": "student_id\ns\ns\n", "b": "student_id\ntoo,long\n"}
+    for wave in (first, {"c": "student_id\nt\n"}, {}):
         files = {f"{school}/{VIDEO}.csv": content for school, content in wave.items()}
         live = LiveCsvIngest(spark, str(tmp_path / "live"), VIDEO)
         live.catch_up(lay_out(tmp_path / "exports", files))

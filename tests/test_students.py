@@ -57,7 +57,8 @@ def test_a_sample_takes_a_tenth_of_every_stratum_in_any_row_order(spark, medium_
         [(row[0], *(key := strata[row[0]]), sizes[key], sizes[key] / drawn[key]) for row in sample],
     )
     assert_rows(roster.stratified_sample(rows.union(rows).repartition(5), seed=1), sample)
-    assert len(set(roster.stratified_sample(rows, seed=2).collect()) & set(sample)) < len(sample) / 2
+    another = roster.stratified_sample(rows, seed=2).collect()
+    assert len(set(another) & set(sample)) < len(sample) / 2
 
 
 def test_reports_lie_in_a_folder_per_school_without_phones(spark, tmp_path, awkward_tables):

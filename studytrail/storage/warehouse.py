@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +16,8 @@ from studytrail.session import shared_folder
 from studytrail.storage.folder import Folder
 from studytrail.storage.table import Table
 
+_CATALOG_CHANGE = threading.Lock()
+
 
 class Warehouse:
     """Keeps each table under ``location/NAMESPACE/NAME`` and lists it as ``NAMESPACE.NAME``.
@@ -73,31 +77,38 @@ class Warehouse:
 
     def publish_folder(self, layer: str, name: str, folder: str, schema: StructType) -> str:
         """Point an external catalog table at finished Parquet files, and return its name."""
-        relation = self._prepare(layer, name)
         location = text_literal(Folder(self.spark, folder).location)
-        exists = self.spark.catalog.tableExists(relation)
         columns = [(field.name, field.dataType.simpleString()) for field in schema]
-        if exists and self._columns(relation) == columns:
-            self.spark.sql(f"ALTER TABLE {relation} SET LOCATION {location}")
+        with self._changing(layer, name) as relation:
+            exists = self.spark.catalog.tableExists(relation)
+            if exists and self._columns(relation) == columns:
+                self.spark.sql(f"ALTER TABLE {relation} SET LOCATION {location}")
+                return relation
+            if exists:
+                self.spark.sql(f"DROP TABLE {relation}")
+            definition = f"({schema.toDDL()}) USING parquet LOCATION {location}"
+            self.spark.sql(f"CREATE TABLE {relation} {definition}")
             return relation
-        if exists:
-            self.spark.sql(f"DROP TABLE IF EXISTS {relation}")
-        definition = f"({schema.toDDL()}) USING parquet LOCATION {location}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {relation} {definition}")
-        return relation
 
     def publish_view(self, layer: str, name: str, query: str) -> str:
         """Create or replace a catalog view, and return its name."""
-        relation = self._prepare(layer, name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {relation} AS {query}")
-        return relation
+        with self._changing(layer, name) as relation:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {relation} AS {query}")
+            return relation
 
-    def _prepare(self, layer: str, name: str) -> str:
-        namespace = self.namespace(layer)
-        location = text_literal(f"{self.location}/{namespace}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(namespace)} LOCATION {location}")
-        return self.relation(layer, name)
+    @contextmanager
+    def _changing(self, layer: str, name: str) -> Iterator[str]:
+        """Give a relation's name, with its namespace in place and other threads kept out."""
+        namespace = identifier(self.namespace(layer))
+        location = text_literal(f"{self.location}/{self.namespace(layer)}")
+        with _CATALOG_CHANGE:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
+            yield self.relation(layer, name)
 
     def _columns(self, relation: str) -> list[tuple[str, str]]:
-        described = self.spark.sql(f"DESCRIBE TABLE {relation}").collect()
-        return [(column.col_name, column.data_type) for column in described]
+        """The columns of an external table. Replacing any other would cost someone their files."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {relation}").collect()
+        described = [(row.col_name, row.data_type) for row in rows]
+        if ("Type", "EXTERNAL") not in described:
+            raise ValueError(f"{relation} is taken by a view or a managed table")
+        return described[: described.index(("", ""))]

@@ -60,6 +60,14 @@ def test_a_replaced_table_is_published_while_earlier_readers_go_on(spark, tmp_pa
     assert_rows(earlier, [(0,)])
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
+    spark.range(3).write.saveAsTable("precious")
+    warehouse = Warehouse(spark, str(tmp_path), {"gold": None})
+    with pytest.raises(ValueError, match="managed"):
+        warehouse.replace_table("gold", "precious", _rows(spark, "('other', 1)"))
+    assert spark.table("precious").count() == 3
+
+
 def test_a_namespace_is_used_trimmed_and_unprefixed_or_else_the_default(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), {"gold": " marts ", "silver": None}, "analytics")
     layers = ("bronze", "silver", "gold")

@@ -14,7 +14,7 @@ from studytrail.plans.build import build, load_sources
 from studytrail.plans.layers import all_models, with_upstream
 from studytrail.quality.suite import run_source_tests
 from studytrail.rules import DEFAULT_RULES, Rules
-from studytrail.session import start_session
+from studytrail.session import size_shuffles, start_session
 from studytrail.sources.csv_exports import CsvExports
 from studytrail.sources.tables import read_sources
 from studytrail.storage.warehouse import Warehouse
@@ -89,7 +89,10 @@ def _stream(options: argparse.Namespace) -> bool:
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(start_session(), options.output, dict(options.namespace))
+    spark = start_session()
+    if folder := options.tables or options.exports:
+        size_shuffles(spark, folder)
+    return Warehouse(spark, options.output, dict(options.namespace))
 
 
 def _sources(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, DataFrame]:
@@ -115,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, command: Callable[[argparse.Namespace], bool]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        added.set_defaults(command=command, namespace=[])
+        added.set_defaults(command=command, namespace=[], tables=None, exports=None)
         if command is not _list:
             added.add_argument("--output", required=True, help="where the tables are kept")
         return added

@@ -9,13 +9,17 @@ from studytrail.functions.columns import stack
 from studytrail.models import marts, signals
 from studytrail.models.attribution import open_windows
 from studytrail.operators.joins import having_keys_of, join_by_key
-from studytrail.operators.skew import Tier, find_tiers
+from studytrail.operators.skew import EVERYONE, Tier, find_tiers
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import staging
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
 from studytrail.storage.table import Table
 
+# The columns that the funnel counts, and the names under which a row keeps what they were before.
+_OUTCOMES = ("is_reached", "video_max_progress", "quiz_is_completed", "project_is_completed")
+_OLD_OUTCOMES = tuple(f"old_{name}" for name in _OUTCOMES)
+
 # Stored beside the mart's own columns, so that new rows can be combined with what is known.
 _BOOKKEEPING = (
     "first_prompt_ts",
@@ -24,6 +28,7 @@ _BOOKKEEPING = (
     "was_reached",
     "has_replied",
     *(f"{step}_ts" for step in signals.STEPS),
+    *_OLD_OUTCOMES,
 )
 
 
@@ -57,12 +62,10 @@ class EngagementMart:
         return self._pairs.read().drop(*_BOOKKEEPING)
 
     def changes(self, label: str) -> DataFrame:
-        """The rows that a merged delivery wrote, with ``weight`` 1, and replaced, with -1."""
+        """The outcomes that a merged delivery wrote, with ``weight`` 1, and replaced, with -1."""
         written = self._pairs.written_by(label)
-        versions = [written.withColumn("weight", F.lit(1))]
-        if (before := self._pairs.read_before(label)) is not None:
-            versions.append(having_keys_of(before, written, PAIR).withColumn("weight", F.lit(-1)))
-        return stack(versions).drop(*_BOOKKEEPING)
+        new = written.select(*PAIR, *_OUTCOMES, F.lit(1).alias("weight"))
+        return new.union(written.select(*PAIR, *_OLD_OUTCOMES, F.lit(-1)))
 
     def merge(self, delivery: Logs, label: str) -> None:
         """Merge a delivery in. After a stop, or by mistake, it may safely be offered again."""
@@ -72,37 +75,44 @@ class EngagementMart:
         tiers = find_tiers(delivery.messages, self._steps.read(), *self._pairs.all_versions())
         with staging(self._spark) as stage:
             pairs = stage(self._with_current_windows(delivery, tiers))
-            has_moved = F.col("has_moved")
-            steps = self._steps.written_by(label)
-            if (earlier := self._steps.read_before(label)) is not None:
-                moved = pairs.where(has_moved)
-                steps = steps.unionByName(events_since(earlier, moved, "window_start_ts"))
-            still_valid = {
-                name: F.when(~has_moved, F.col(name))
-                for name in pairs.columns
-                if name in signals.EVENT_SIGNALS
-            }
-            windows = pairs.select(*PAIR, "window_start_ts", "window_end_ts")
-            merged = signals.combine(
-                pairs.withColumns({**still_valid, "is_touched": F.col("is_touched") | has_moved}),
-                _touching(signals.event_signals(steps, windows, tiers=tiers)),
-                also=["window_end_ts", "is_touched"],
-            ).where("is_touched")
+            merged = self._with_current_events(pairs, label, tiers).where("is_touched")
             changed = marts.engagement_from_signals(merged, self._rules, *_BOOKKEEPING)
             self._pairs.upsert(changed, label)
 
     def _with_current_windows(self, delivery: Logs, tiers: list[Tier]) -> DataFrame:
         """All pairs of the delivery's students with its messages counted, and their windows."""
-        no_window = {"old_start": F.lit(None), "old_end": F.lit(None)}
-        rows = [_touching(signals.own_signals(delivery, self._rules)).withColumns(no_window)]
+        old = {f"old_{name}": name for name in ("first_prompt_ts", "window_end_ts", *_OUTCOMES)}
+        stored = having_keys_of(self._stored(delivery), delivery.stacked(), ["student_id"])
+        pairs = signals.combine(
+            _touching(signals.own_signals(delivery, self._rules)),
+            stored.withColumns({copy: F.col(name) for copy, name in old.items()}),
+            also=["is_touched", *old],
+        )
+        is_same = "window_start_ts <=> old_first_prompt_ts AND window_end_ts <=> old_window_end_ts"
+        windows = open_windows(pairs, self._rules, tiers=tiers)
+        return windows.withColumn("has_moved", ~F.expr(is_same))
+
+    def _with_current_events(self, pairs: DataFrame, label: str, tiers: list[Tier]) -> DataFrame:
+        """Count the delivery's events in; a pair whose window has moved counts all of them anew."""
+        has_moved = F.col("has_moved")
+        steps = self._steps.written_by(label)
+        if (earlier := self._steps.read_before(label)) is not None:
+            steps = steps.union(events_since(earlier, pairs.where(has_moved), "window_start_ts"))
+        still_valid = {name: F.when(~has_moved, F.col(name)) for name in signals.EVENT_SIGNALS}
+        windows = pairs.select(*PAIR, "window_start_ts", "window_end_ts")
+        return signals.combine(
+            pairs.withColumns({**still_valid, "is_touched": F.col("is_touched") | has_moved}),
+            _touching(signals.event_signals(steps, windows, tiers=tiers)),
+            also=["window_end_ts", "is_touched", *_OLD_OUTCOMES],
+        )
+
+    def _stored(self, delivery: Logs) -> DataFrame:
+        """The stored rows, or before the first delivery no rows in their shape."""
         if self._pairs.exists():
-            stored = having_keys_of(self._pairs.read(), delivery.stacked(), ["student_id"])
-            old_window = {"old_start": F.col("first_prompt_ts"), "old_end": F.col("window_end_ts")}
-            rows.append(stored.withColumns(old_window))
-        pairs = signals.combine(*rows, also=["is_touched", "old_start", "old_end"])
-        has_moved = F.expr("NOT (window_start_ts <=> old_start AND window_end_ts <=> old_end)")
-        windows = open_windows(pairs, self._rules, tiers=tiers).withColumn("has_moved", has_moved)
-        return windows.drop("old_start", "old_end")
+            return self._pairs.read()
+        shaped = signals.pair_signals(delivery, self._rules, tier=EVERYONE).limit(0)
+        kept = (name for name in _BOOKKEEPING if name not in _OLD_OUTCOMES)
+        return marts.engagement_from_signals(shaped, self._rules, *kept)
 
 
 def _touching(rows: DataFrame) -> DataFrame:
@@ -114,7 +124,7 @@ class FunnelMart:
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
         self._rules = rules
-        self._table = Table(spark, path, key=["activity_id"])
+        self._table = Table(spark, path)
 
     def read(self) -> DataFrame:
         """The funnel over all deliveries so far."""
@@ -124,7 +134,6 @@ class FunnelMart:
         """Count in the ``EngagementMart.changes`` of a delivery, unless they are in already."""
         counts = marts.funnel_counts(changes, self._rules, weight=F.col("weight"))
         if self._table.exists():
-            stored = having_keys_of(self._table.read(), changes, ["activity_id"])
             sums = (F.sum(name).alias(name) for name in counts.columns if name != "activity_id")
-            counts = stack([counts, stored]).groupBy("activity_id").agg(*sums)
-        self._table.upsert(marts.with_conversion_rates(counts), label)
+            counts = stack([counts, self.read()]).groupBy("activity_id").agg(*sums)
+        self._table.replace(marts.with_conversion_rates(counts), label)

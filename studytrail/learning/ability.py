@@ -10,7 +10,7 @@ from studytrail.models.assessments import latest_percentages
 from studytrail.operators.joins import join_by_key
 from studytrail.operators.linear import conjugate_gradients
 from studytrail.operators.neighbours import with_aggregates
-from studytrail.operators.skew import find_tiers
+from studytrail.operators.skew import Tier, find_tiers, gather
 from studytrail.session import materialize, materialize_and_measure
 from studytrail.sources.schemas import PAIR
 
@@ -26,41 +26,52 @@ def ability_and_difficulty(assessment_events: DataFrame, penalty: float = 5.0) -
     percent = F.col("percent")
     valid = latest_percentages(assessment_events, "quiz").where(present("percent"))
     scores, overall = materialize_and_measure(valid.select(*PAIR, percent), mean=F.avg(percent))
-    mean, tiers = overall["mean"] or 0.0, find_tiers(scores)
+    mean = overall["mean"] or 0.0
+    effects = _activity_effects(scores.withColumn("excess", percent - mean), penalty)
+    counts = [F.count("*").alias("score_count"), F.avg(percent).alias("raw_percent")]
+    effect_of = {
+        "student": F.sum(percent - mean - F.col("value")) / (F.count("*") + penalty),
+        "activity": F.max("value"),
+    }
+    fitted = join_by_key(scores, effects, ["activity_id"])
+    return stack(
+        fitted.groupBy(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("entity_id")).agg(
+            *counts, (mean + effect).alias("adjusted_percent")
+        )
+        for kind, effect in effect_of.items()
+    )
+
+
+def _activity_effects(scores: DataFrame, penalty: float) -> DataFrame:
+    """Solve for the activities, with the scores cached by student so that no step shuffles them."""
+    by_tier = {
+        tier: gather(scores.where(tier.condition), tier).sortWithinPartitions("student_id").cache()
+        for tier in find_tiers(scores)
+    }
 
-    def beyond_student(rows: DataFrame, value: str, alias: str) -> DataFrame:
+    def beyond_student(rows: DataFrame, value: str, alias: str, tier: Tier) -> DataFrame:
         """What remains of ``value`` after each student's effect has taken up its share."""
         sums = {"total": F.sum(value), "scores": F.count("*")}
-        summed = with_aggregates(rows, ["student_id"], sums, tiers=tiers)
-        return summed.withColumn(alias, F.col(value) - F.col("total") / (F.col("scores") + penalty))
+        rest = F.col(value) - F.col("total") / (F.col("scores") + penalty)
+        summed = with_aggregates(rows, ["student_id"], sums, tier=tier)
+        return summed.select("activity_id", rest.alias(alias))
 
     def multiply(vector: DataFrame) -> DataFrame:
-        directed = join_by_key(scores, vector, ["activity_id"])
-        spread = beyond_student(directed, "direction", "product")
-        own = vector.withColumn("product", penalty * F.col("direction"))
-        return stack([spread, own]).select("activity_id", "product")
+        through_students = (
+            beyond_student(join_by_key(rows, vector, ["activity_id"]), "direction", "product", tier)
+            for tier, rows in by_tier.items()
+        )
+        own = vector.select("activity_id", (penalty * F.col("direction")).alias("product"))
+        return stack([own, *through_students])
 
-    counts = [F.count("*").alias("score_count"), F.avg(percent).alias("raw_percent")]
-    activities = materialize(
-        beyond_student(scores.withColumn("excess", percent - mean), "excess", "target")
-        .groupBy("activity_id")
-        .agg(*counts, F.sum("target").alias("target"), (F.count("*") + penalty).alias("scale"))
-    )
-    effects = conjugate_gradients(activities, "activity_id", multiply)
-    student_effect = F.sum(percent - mean - F.col("value")) / (F.count("*") + penalty)
-    fitted = {
-        "student": join_by_key(scores, effects, ["activity_id"])
-        .groupBy("student_id")
-        .agg(*counts, student_effect.alias("value")),
-        "activity": activities.join(effects, "activity_id"),
-    }
-    return stack(
-        rows.select(
-            F.lit(kind).alias("kind"),
-            F.col(f"{kind}_id").alias("entity_id"),
-            "score_count",
-            "raw_percent",
-            (mean + F.col("value")).alias("adjusted_percent"),
+    try:
+        targets = (beyond_student(rows, "excess", "target", tier) for tier, rows in by_tier.items())
+        equations = materialize(
+            stack(targets)
+            .groupBy("activity_id")
+            .agg(F.sum("target").alias("target"), (F.count("*") + penalty).alias("scale"))
         )
-        for kind, rows in fitted.items()
-    )
+        return conjugate_gradients(equations, "activity_id", multiply)
+    finally:
+        for rows in by_tier.values():
+            rows.unpersist()

@@ -67,10 +67,11 @@ def detect_help(messages: DataFrame) -> Evaluated:
 
 
 def help_themes(messages: DataFrame, places: int = 10) -> DataFrame:
-    """The themes of the help messages, each with the activities in which it troubles most students.
+    """The themes of the help messages, each with the activities that it troubles most.
 
-    ``share_of_activity`` is the theme's part of all help messages about the activity. Messages
-    that use no recurring phrase go under a null theme.
+    A large activity gets the most messages on every theme. So activities rank by their
+    ``excess_messages``: those beyond what the theme's share of all help messages would give them.
+    Messages that use no recurring phrase go under a null theme.
     """
     is_help = F.col("label") == 1
     written, totals = materialize_and_measure(
@@ -89,16 +90,16 @@ def help_themes(messages: DataFrame, places: int = 10) -> DataFrame:
         counts.groupBy(key).agg(F.sum("messages").alias(total))
         for key, total in (("theme", "theme_messages"), ("activity_id", "activity_messages"))
     )
-    worst_first = Window.partitionBy("theme").orderBy(F.desc("students"), "activity_id")
-    worst = (
-        counts.where(present("activity_id"))
+    known = join_by_key(counts.where(present("activity_id")), by_activity, ["activity_id"])
+    expected = F.col("theme_messages") / totals["help"] * F.col("activity_messages")
+    worst_first = Window.partitionBy("theme").orderBy(F.desc("excess_messages"), "activity_id")
+    return (
+        join_by_key(known, by_theme, ["theme"])
+        .withColumn("excess_messages", F.col("messages") - expected)
+        .select("theme", "theme_messages", "activity_id", "students", "messages", "excess_messages")
         .withColumn("place", F.row_number().over(worst_first))
         .where(F.col("place") <= places)
     )
-    share = (F.col("messages") / F.col("activity_messages")).alias("share_of_activity")
-    return join_by_key(worst.join(by_activity, "activity_id"), by_theme, ["theme"]).select(
-        "theme", "theme_messages", "place", "activity_id", "students", "messages", share
-    )
 
 
 def _theme_of_each_text(written: DataFrame, help_total: int, other_total: int) -> DataFrame:

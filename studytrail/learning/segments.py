@@ -33,7 +33,7 @@ def response_rates(engagement: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
 
 
-def segment_students(rates: DataFrame, segments: int = 5, tries: int = 4) -> DataFrame:
+def segment_students(rates: DataFrame, segments: int = 5, tries: int = 3) -> DataFrame:
     """Add a ``segment`` by k-means, numbered from the least engaged to the most.
 
     Many students have the same rates, so each different point is clustered once, with a weight.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from studytrail.functions.columns import flag, present
 from studytrail.functions.times import time_literal
 from studytrail.models.signals import STEPS, pair_signals, prompted_signals
+from studytrail.operators.joins import join_by_key
 from studytrail.operators.skew import Tier, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import PAIR
@@ -119,4 +120,5 @@ def cumulative_engagement(
 ) -> DataFrame:
     """The totals for each roster row of the reported grade; null for students not in the logs."""
     in_grade = roster.where(F.col("grade") == rules.report_grade).select("student_id")
-    return in_grade.join(student_totals(engagement, rules), "student_id", "left")
+    totals = student_totals(engagement, rules).where(present("student_id"))
+    return join_by_key(in_grade, totals, ["student_id"], "left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from studytrail.functions.sql import sql_transform
 from studytrail.functions.times import time_slice_sql
-from studytrail.operators.skew import LANES, Tier, per_student
+from studytrail.operators.skew import Tier, per_student
 
 
 @per_student
@@ -25,7 +25,7 @@ def join_intervals(
     keys = ["student_id"]
     if tier.is_busy:
         keys.append("_lane")
-        events = f"(SELECT *, {tier.slice_sql(time)} % {LANES} AS _lane FROM {events})"
+        events = f"(SELECT *, {tier.slice_sql(time)} % {tier.lanes} AS _lane FROM {events})"
         intervals = f"({_copied_to_lanes(intervals, start, end, tier)})"
     others = f"* EXCEPT ({', '.join(keys)})"
     return f"""
@@ -38,10 +38,10 @@ def join_intervals(
 
 
 def _copied_to_lanes(intervals: str, start: str, end: str, tier: Tier) -> str:
-    last = f"least({time_slice_sql(end, tier.slice_minutes)}, _first + {LANES - 1})"
+    last = f"least({time_slice_sql(end, tier.slice_minutes)}, _first + {tier.lanes - 1})"
     can_match = f"student_id IS NOT NULL AND {start} < {end}"
     return f"""
-        SELECT * EXCEPT (_first, _slice), _slice % {LANES} AS _lane
+        SELECT * EXCEPT (_first, _slice), _slice % {tier.lanes} AS _lane
         FROM (
             SELECT *, explode(sequence(_first, if({can_match}, {last}, _first))) AS _slice
             FROM (SELECT *, {tier.slice_sql(start)} AS _first FROM {intervals})

@@ -26,8 +26,7 @@ from studytrail.sources.tables import Logs
 BUSY_ROWS = "spark.studytrail.busyAccountRows"
 SLICE_MINUTES = "spark.studytrail.sliceMinutes"
 
-# The number of groups over which a busy account's rows are spread in a join.
-LANES = 4096
+_LEAST_LANES = 4096
 
 # Any account beyond this many busier ones holds at most a thousandth of the rows.
 _MOST_BUSY_ACCOUNTS = 1000
@@ -41,10 +40,12 @@ class Tier:
     Attributes:
         condition: SQL that picks the tier's rows.
         slice_minutes: Width of a busy account's time slices; None where accounts stay whole.
+        lanes: The number of groups over which a busy account's rows are spread in a join.
     """
 
     condition: str
     slice_minutes: int | None = None
+    lanes: int = 1
 
     @property
     def is_busy(self) -> bool:
@@ -53,7 +54,12 @@ class Tier:
 
     def slice_sql(self, time: str) -> str:
         """The slice of a busy account's row. Rows without a time scatter over negative ones."""
-        return f"coalesce({time_slice_sql(time, self.slice_minutes)}, -1 - pmod(hash(*), {LANES}))"
+        scattered = f"-1 - pmod(hash(*), {self.lanes})"
+        return f"coalesce({time_slice_sql(time, self.slice_minutes)}, {scattered})"
+
+
+# The only tier where no account is busy.
+EVERYONE = Tier("true")
 
 
 def find_tiers(*tables: DataFrame) -> list[Tier]:
@@ -70,10 +76,11 @@ def find_tiers(*tables: DataFrame) -> list[Tier]:
         .take(_MOST_BUSY_ACCOUNTS)
     )
     if not busiest:
-        return [Tier("true")]
+        return [EVERYONE]
     ids = ", ".join(text_literal(row.student_id or "") for row in busiest)
     is_busy = f"(student_id IS NULL OR student_id IN ({ids}))"
-    return [Tier(f"NOT {is_busy}"), Tier(is_busy, int(settings.get(SLICE_MINUTES, "15")))]
+    lanes = max(_LEAST_LANES, int(settings.get("spark.sql.shuffle.partitions")))
+    return [Tier(f"NOT {is_busy}"), Tier(is_busy, int(settings.get(SLICE_MINUTES, "15")), lanes)]
 
 
 def per_student(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -19,6 +19,12 @@ Result = TypeVar("Result")
 
 _CONCURRENT_ACTIONS = 6
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MOST_PARTITIONS = 100_000
+
+# Compressed logs grow about tenfold as rows in memory.
+_INPUT_BYTES_PER_PARTITION = 32 * 2**20
+
 
 def start_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs; sizing is left to ``spark-submit`` or to ``config``."""
@@ -37,6 +43,14 @@ def start_session(master: str | None = None, config: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_folder: str) -> None:
+    """Fit the number of shuffle partitions to the size of the input, unless it is configured."""
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        needed = Folder(spark, input_folder).size(".") // _INPUT_BYTES_PER_PARTITION
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(_SHUFFLE_PARTITIONS, max(cores, min(needed, _MOST_PARTITIONS)))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change settings of the session for a block."""

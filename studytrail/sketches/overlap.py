@@ -71,7 +71,9 @@ def _probes(sketches: DataFrame, similarity: float) -> DataFrame:
     spread = probes.groupBy("ticket").agg((F.count("*") > _WIDESPREAD_ABOVE).alias("is_widespread"))
     activity = Window.partitionBy("activity_id")
     widespread = F.count_if("is_widespread").over(activity)
-    can_decide = (widespread > 1) & (widespread >= F.count("*").over(activity) * similarity / 2)
+    # Probes that are only a sample of the audience may understate them, so half the share will do.
+    counted = F.when(F.col("students") <= _PROBES, F.col("students")).otherwise(_PROBES / 2)
+    can_decide = (widespread > 1) & (widespread >= similarity * counted)
     return (
         join_by_key(probes, spread, ["ticket"])
         .withColumn("is_needed", ~F.col("is_widespread") | can_decide)

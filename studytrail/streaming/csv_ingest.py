@@ -10,7 +10,7 @@ from studytrail.sources.csv_exports import CsvExports
 from studytrail.sources.schemas import EXPORT_SCHEMAS
 from studytrail.storage.folder import Folder
 from studytrail.storage.table import Table
-from studytrail.streaming.live_table import LiveTable
+from studytrail.streaming.live_table import ANY_AGE, LiveTable
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -42,7 +42,7 @@ class LiveCsvIngest(LiveTable[str]):
     def prepare(self, source: str) -> DataFrame:
         self._folder = Folder(self.spark, source).location
         files = self.spark.readStream.load(
-            f"{self._folder}/*/{self._table_name}.csv", "binaryFile", _FILE_SCHEMA
+            f"{self._folder}/*/{self._table_name}.csv", "binaryFile", _FILE_SCHEMA, **ANY_AGE
         )
         within_folder = F.substr("path", F.lit(len(self._folder) + 2))
         return files.select(within_folder.alias("path"), F.col("length").alias("size"))

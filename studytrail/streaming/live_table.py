@@ -16,12 +16,15 @@ from studytrail.storage.table import Table
 
 Source = TypeVar("Source")
 
+# By default, Spark passes over a new file whose date is a week behind the newest it has seen.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_logs(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> Logs:
     """Read the logs as streams of the Parquet files that appear in ``inbox/LOG/DELIVERY/``."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    options = ANY_AGE | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
 
     def stream(log: str) -> DataFrame:
         return spark.readStream.load(f"{inbox}/{log}/*", "parquet", TABLE_SCHEMAS[log], **options)

@@ -55,7 +55,7 @@ def lapsed_students(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def school_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the three most engaged students of every school and grade."""
-    totals = student_totals(activity_engagement(read_logs(spark, data_dir)))
+    totals = student_totals(prompted_engagement(read_logs(spark, data_dir)))
     return outreach.leaderboard(totals, read_roster(spark, data_dir))
 
 

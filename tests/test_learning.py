@@ -86,16 +86,16 @@ def test_ability_and_difficulty_are_the_ridge_solution(spark, awkward_tables):
     )
 
 
-def test_quiz_predictions_rank_well_and_never_look_ahead(spark, medium_tables):
-    cut = _cut(medium_tables)
-    rows = jobs.predict_quiz_completion(spark, medium_tables).collect()
+def test_quiz_predictions_cover_the_late_windows_and_never_look_ahead(spark, awkward_tables):
+    cut = _cut(awkward_tables)
+    rows = jobs.predict_quiz_completion(spark, awkward_tables).collect()
     later = f"""
         SELECT student_id, activity_id, window_start_ts, quiz_is_completed FROM {{}}
         WHERE window_start_ts >= '{cut}'"""
-    assert_rows([row[:4] for row in rows], defined(medium_tables, "prompted_engagement", later))
-    _assert_quality(spark, rows, "quiz_completion", 0.65)
+    assert_rows([row[:4] for row in rows], defined(awkward_tables, "prompted_engagement", later))
+    assert all(0 <= row.probability <= 1 for row in rows)
 
-    logs = read_logs(spark, medium_tables)
+    logs = read_logs(spark, awkward_tables)
     original, rewritten = (
         quiz_completion.quiz_examples(version).where(F.col("window_start_ts") <= time_literal(cut))
         for version in (logs, _disowned_from(logs, cut))
@@ -103,19 +103,25 @@ def test_quiz_predictions_rank_well_and_never_look_ahead(spark, medium_tables):
     assert original.drop("label").exceptAll(rewritten.drop("label")).isEmpty()
 
 
-def test_dropout_predictions_rank_well_and_never_look_ahead(spark, medium_tables):
-    cut = _cut(medium_tables)
-    rows = jobs.predict_dropout(spark, medium_tables).collect()
+def test_dropout_predictions_cover_the_active_students_and_never_look_ahead(spark, awkward_tables):
+    cut = _cut(awkward_tables)
+    rows = jobs.predict_dropout(spark, awkward_tables).collect()
     active = f"""
         SELECT student_id, (max(action_ts) < '{cut}')::INT FROM {{}} GROUP BY student_id
         HAVING bool_or(action_ts >= '{cut - timedelta(days=28)}' AND action_ts < '{cut}')"""
-    assert_rows([row[:2] for row in rows], defined(medium_tables, "student_actions", active))
-    _assert_quality(spark, rows, "dropout", 0.75)
+    assert_rows([row[:2] for row in rows], defined(awkward_tables, "student_actions", active))
+    assert all(0 <= row.probability <= 1 for row in rows)
 
-    rewritten = dropout.predict_dropout(_disowned_from(read_logs(spark, medium_tables), cut)).rows
+    rewritten = dropout.predict_dropout(_disowned_from(read_logs(spark, awkward_tables), cut)).rows
     assert_rows(rewritten, [(row.student_id, 1, row.probability) for row in rows])
 
 
+@pytest.mark.parametrize(("name", "at_least"), [("quiz_completion", 0.65), ("dropout", 0.75)])
+def test_predictions_rank_held_out_examples_well(spark, medium_tables, name, at_least):
+    rows = getattr(jobs, f"predict_{name}")(spark, medium_tables).collect()
+    _assert_quality(spark, rows, name, at_least)
+
+
 def test_help_is_recognised_by_wording_alone(spark, medium_tables):
     rows = jobs.detect_help_messages(spark, medium_tables).collect()
     later = """
@@ -166,10 +172,10 @@ def test_themes_are_the_complaints_and_not_the_greetings(spark):
     assert_rows(
         help_messages.help_themes(logs_of(spark, rows).messages),
         [
-            ("will not open", 10, 1, "video", 9, 9, 1.0),
-            ("will not open", 10, 2, "maths", 1, 1, 0.1),
-            ("makes no sense", 9, 1, "maths", 9, 9, 0.9),
-            (None, 1, 1, "art", 1, 1, 1.0),
+            ("will not open", 10, "video", 9, 9, 9 - 9 * 10 / 20, 1),
+            ("will not open", 10, "maths", 1, 1, 1 - 10 * 10 / 20, 2),
+            ("makes no sense", 9, "maths", 9, 9, 9 - 10 * 9 / 20, 1),
+            (None, 1, "art", 1, 1, 1 - 1 * 1 / 20, 1),
         ],
     )
 

@@ -27,7 +27,7 @@ def test_a_sample_finds_the_busy_accounts_and_tiers_cover_every_row(spark):
     ordinary, busy = skew.find_tiers(rows)
     assert_rows(rows.where(busy.condition).distinct(), [("shared",), (None,)])
     assert rows.where(ordinary.condition).count() + rows.where(busy.condition).count() == 600_000
-    assert skew.find_tiers(rows.where(ordinary.condition)) == [skew.Tier("true")]
+    assert skew.find_tiers(rows.where(ordinary.condition)) == [skew.EVERYONE]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -35,7 +35,7 @@ def test_events_meet_the_interval_that_holds_them(spark, either_tier, how):
     chance = random.Random(3)
     bounds = sorted({-1e6, 6e5, *(chance.randrange(400) / 4 for _ in range(40))})
     spans = [("s", at(start), at(end)) for start, end in zip(bounds, bounds[1:])][::2]
-    hours = [*bounds, -5e5, *(chance.randrange(400) / 4 + n * skew.LANES for n in [0, 0, -1] * 30)]
+    hours = [*bounds, -5e5, *(chance.randrange(400) / 4 + n * 4096 for n in [0, 0, -1] * 30)]
     events = [("s", at(hour)) for hour in hours] + [("t", at(1)), ("s", None), (None, at(1))]
     expected = []
     for student, time in events:

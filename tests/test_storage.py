@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from studytrail import Warehouse
-from studytrail.session import scratch_folder, settings, staging
+from studytrail.session import scratch_folder, settings, size_shuffles, staging
 from studytrail.storage.table import Table
 from tests.support import assert_rows
 
@@ -74,6 +74,17 @@ def test_a_namespace_is_used_trimmed_and_unprefixed_or_else_the_default(spark, t
     assert list(map(warehouse.namespace, layers)) == ["bronze", "analytics", "marts"]
 
 
+def test_shuffles_grow_with_the_input_unless_they_are_configured(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("studytrail.session._INPUT_BYTES_PER_PARTITION", 10)
+    (tmp_path / "log").write_bytes(bytes(5000))
+    session = spark.newSession()
+    size_shuffles(session, str(tmp_path))
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+    session.conf.unset("spark.sql.shuffle.partitions")
+    size_shuffles(session, str(tmp_path))
+    assert session.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_intermediate_results_go_to_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
     (tmp_path / "other").write_text("someone else's")
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -89,11 +90,14 @@ def test_alerts_are_raised_as_time_passes_and_corrected_by_late_rows(deliver):
     assert_rows(alerts(*late), [("s", at(58)), ("u", at(48))])
 
 
-def test_each_landed_file_is_taken_once_and_failures_are_reported(spark, tmp_path):
+def test_each_landed_file_is_taken_once_however_old_and_failures_are_reported(spark, tmp_path):
     first = {"a": "student_id\ns\ns\n", "b": "student_id\ntoo,long\n"}
     for wave in (first, {"c": "student_id\nt\n"}, {}):
         files = {f"{school}/{VIDEO}.csv": content for school, content in wave.items()}
+        folder = lay_out(tmp_path / "exports", files)
+        if "c" in wave:
+            os.utime(f"{folder}/c/{VIDEO}.csv", (1e9, 1e9))
         live = LiveCsvIngest(spark, str(tmp_path / "live"), VIDEO)
-        live.catch_up(lay_out(tmp_path / "exports", files))
+        live.catch_up(folder)
     assert_rows(live.read().select("student_id"), [("s",), ("s",), ("t",)])
     assert_rows(live.report().select("status"), [("loaded",), ("failed",), ("loaded",)])

@@ -8,6 +8,8 @@ from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+
 from studytrail import read_logs, read_roster
 from studytrail.models.marts import activity_engagement
 from studytrail.sources.schemas import ROSTER, ROSTER_UPDATES
@@ -45,9 +47,11 @@ def test_history_skips_idle_updates_and_leaves_a_gap_for_an_absence(spark, eithe
     )
 
 
-def test_a_sample_takes_a_tenth_of_every_stratum_in_any_row_order(spark, medium_tables):
-    rows = read_roster(spark, medium_tables)
-    strata = {row[0]: row[1:3] for row in defined(medium_tables, "roster_rows")}
+@pytest.mark.parametrize("folder", ["awkward_tables", "medium_tables"])
+def test_a_sample_takes_a_tenth_of_every_stratum_in_any_row_order(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    rows = read_roster(spark, folder)
+    strata = {row[0]: row[1:3] for row in defined(folder, "roster_rows")}
     sizes = Counter(strata.values())
     sample = roster.stratified_sample(rows, seed=1).collect()
     drawn = Counter(strata[student] for student in {row.student_id for row in sample})
@@ -58,7 +62,9 @@ def test_a_sample_takes_a_tenth_of_every_stratum_in_any_row_order(spark, medium_
     )
     assert_rows(roster.stratified_sample(rows.union(rows).repartition(5), seed=1), sample)
     another = roster.stratified_sample(rows, seed=2).collect()
-    assert len(set(another) & set(sample)) < len(sample) / 2
+    chances = [1 / row.weight for row in sample]
+    spread = math.sqrt(sum(chance * (1 - chance) for chance in chances))
+    assert len(set(another) & set(sample)) == pytest.approx(sum(chances), abs=3 * spread)
 
 
 def test_reports_lie_in_a_folder_per_school_without_phones(spark, tmp_path, awkward_tables):

@@ -25,6 +25,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def once(costly: Column) -> Column:
+    """``costly`` as a generator, which the optimizer can't copy into the filters that use it."""
+    return F.explode(F.array(costly))
+
+
 def first_match(cases: dict[str, Column], otherwise: str | None = None) -> Column:
     """The name of the first of ``cases`` whose condition holds."""
     names = (F.when(condition, name) for name, condition in cases.items())

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studytrail.functions.columns import once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -25,7 +27,7 @@ def with_payload_text(messages: DataFrame, alias: str, *keys: str) -> DataFrame:
     body = F.get("_envelope.body", 0)
     text = F.coalesce(*(_if_string(body[key]) for key in keys))
     return (
-        messages.withColumn("_envelope", envelope)
+        messages.withColumn("_envelope", once(envelope))
         .withColumn(alias, F.when(is_whole, text))
         .drop("_envelope")
     )

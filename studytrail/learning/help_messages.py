@@ -47,6 +47,8 @@ def _with_phrases(texts: DataFrame, lengths: range) -> DataFrame:
     words = F.col("_words")
 
     def runs(length: int) -> Column:
+        if length == 1:
+            return words
         starts = F.slice(words, 1, F.greatest(F.size(words) - length + 1, F.lit(0)))
         return F.transform(starts, lambda _, at: F.array_join(F.slice(words, at + 1, length), " "))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studytrail.functions.columns import present
+from studytrail.functions.columns import once, present
 from studytrail.operators.joins import join_by_key
 from studytrail.session import materialize
 from studytrail.sources.schemas import PAIR
@@ -52,8 +52,7 @@ def similar_audiences(spine: DataFrame, similarity: float = 0.25) -> DataFrame:
     for side in "ab":
         tickets = sketches.select("activity_id", "tickets").toDF(f"activity_{side}", side)
         pairs = join_by_key(pairs, tickets, [f"activity_{side}"])
-    # As a generator, the estimate is worked out once instead of again in the filter.
-    estimate = F.explode(F.array(_jaccard(F.col("a"), F.col("b")))).alias("similarity_estimate")
+    estimate = once(_jaccard(F.col("a"), F.col("b"))).alias("similarity_estimate")
     return pairs.select("activity_a", "activity_b", "students_a", "students_b", estimate).where(
         F.col("similarity_estimate") >= 0.75 * similarity
     )

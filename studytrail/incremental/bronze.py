@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from studytrail.functions.times import days, time_literal, week_start
+from studytrail.functions.times import week_start
+from studytrail.incremental import marks
 from studytrail.plans.layers import bronze_name
 from studytrail.storage.table import Table
 from studytrail.storage.warehouse import Warehouse
@@ -22,15 +23,19 @@ def appended_table(warehouse: Warehouse, log: str) -> Table:
     return warehouse.table("bronze", f"{bronze_name(log)}_appended")
 
 
-def weekly_deliveries(log: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """Cut an archived log into one named delivery per week of loading, oldest first.
+def week_ends(log: DataFrame) -> list[datetime]:
+    """The last load time in each calendar week of a log, oldest first."""
+    weeks = log.groupBy(week_start("loaded_at")).agg(F.max("loaded_at").alias("end"))
+    return sorted(week.end for week in weeks.collect())
 
-    A delivery is a plain range of ``loaded_at``, so its scan skips the other weeks' row groups.
+
+def append_until(table: Table, log: DataFrame, until: datetime) -> None:
+    """Append the rows loaded up to ``until`` that the table doesn't have yet, as one delivery.
+
+    A delivery is a plain range of ``loaded_at``, so its scan skips the log's other row groups.
     """
-    loaded = F.col("loaded_at")
-    for (monday,) in sorted(log.select(week_start("loaded_at")).distinct().collect()):
-        start = time_literal(monday)
-        yield f"week-{monday}", log.where((loaded >= start) & (loaded < start + days(7)))
+    if (is_due := marks.still_due(table.last_label(), until)) is not None:
+        table.append(log.where(is_due), marks.mark(until))
 
 
 def growth_by_week(bronze_rows: DataFrame) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.functions.columns import stack
+from studytrail.incremental import marks
 from studytrail.models import marts, signals
 from studytrail.models.attribution import open_windows
 from studytrail.operators.joins import having_keys_of, join_by_key
@@ -67,6 +70,11 @@ class EngagementMart:
         new = written.select(*PAIR, *_OUTCOMES, F.lit(1).alias("weight"))
         return new.union(written.select(*PAIR, *_OLD_OUTCOMES, F.lit(-1)))
 
+    def merge_until(self, logs: Logs, until: datetime) -> None:
+        """Merge the rows of the whole ``logs`` from where the last call ended up to ``until``."""
+        if (is_due := marks.still_due(self._pairs.last_label(), until)) is not None:
+            self.merge(logs.where(is_due), marks.mark(until))
+
     def merge(self, delivery: Logs, label: str) -> None:
         """Merge a delivery in. After a stop, or by mistake, it may safely be offered again."""
         if self.has(label):

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from studytrail.functions.times import days, time_literal
 from studytrail.incremental import bronze
@@ -22,17 +21,17 @@ def bronze_incremental_append(
 ) -> DataFrame:
     """Append each week's delivery of each log to bronze once, and show how the tables grew.
 
-    Senders repeat a delivery when they miss its receipt, so each one is offered a second time,
-    which must add nothing.
+    The last delivery is offered once more, as a sender does who missed its receipt; that adds
+    nothing. A later run on the same ``output`` goes on where this one ended.
     """
     warehouse = Warehouse(spark, output)
 
     def take_in(name: str) -> DataFrame:
         log = read_with_all_columns(spark, data_dir, name)
         table = bronze.appended_table(warehouse, name)
-        for label, rows in bronze.weekly_deliveries(log):
-            table.append(rows, label)
-            table.append(rows, label)
+        ends = bronze.week_ends(log)
+        for until in ends + ends[-1:]:
+            bronze.append_until(table, log, until)
         return table.read() if table.exists() else log
 
     return bronze.growth_by_week(Logs(*run_together(spark, take_in, LOGS)).stacked())
@@ -41,16 +40,15 @@ def bronze_incremental_append(
 def engagement_incremental_merge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Build the engagement mart as of two weeks ago, then merge in each later week's rows."""
+    """Build the engagement mart as of two weeks ago, then merge in each later week's rows.
+
+    A later run on the same ``output`` merges only what was loaded since.
+    """
     logs = read_logs(spark, data_dir)
     mart = EngagementMart(spark, Warehouse(spark, output).path("gold", "merged_engagement"))
-    now = logs.latest_load() or datetime.max
-    pending = logs
+    now = logs.latest_load()
     for days_ago in (14, 7, 0):
-        cut = now - timedelta(days=days_ago)
-        is_due = F.col("loaded_at") <= time_literal(cut)
-        mart.merge(pending.where(is_due), label=f"loaded-until-{cut:%Y%m%dT%H%M%S.%f}")
-        pending = logs.where(~is_due)
+        mart.merge_until(logs, now - timedelta(days=days_ago) if now else datetime.min)
     return mart.read()
 
 

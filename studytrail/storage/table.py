@@ -53,6 +53,10 @@ class Table:
         """Whether a write with this label has been committed."""
         return label is not None and self._commit(label=label) is not None
 
+    def last_label(self) -> str | None:
+        """The label of the newest write, if it had one."""
+        return (self._commit() or {}).get("label")
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
         return [self._location(name) for name in self._latest()["folders"]]
@@ -162,6 +166,7 @@ class Table:
         number = (self._commit() or {"number": 0})["number"] + 1
         commit = {
             "number": number,
+            "label": label,
             "folders": folders,
             "written": written,
             "schema": schema.jsonValue(),

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.functions.columns import stack
-from studytrail.functions.times import after_all_time, time_literal
+from studytrail.incremental import marks
 from studytrail.session import run_together
 from studytrail.sources.tables import Logs
 from studytrail.storage.folder import Folder
@@ -20,21 +21,22 @@ def replay(live: LiveTable[Logs], logs: Mapping[str, DataFrame], deliveries: int
     """Deliver ``logs``, keyed by source name, in equal spans of load time, and return the result.
 
     The stream stops after each delivery and resumes from its saved progress for the next. A
-    delivery enters the inbox whole and only once, so a replay can itself be started again.
+    delivery enters the inbox whole, and a later replay delivers only what was loaded since.
     """
     spark = live.spark
     home = Folder(spark, live.path)
     source = stream_logs(spark, f"{live.path}/inbox")
-    first, last = stack(logs.values()).agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    cuts = [first and first + (last - first) * n / deliveries for n in range(deliveries)]
-    bounds = [*map(time_literal, cuts), after_all_time()]
-    loaded = F.col("loaded_at")
-
-    def deliver(number: int, name: str) -> None:
-        rows = logs[name].where((loaded >= bounds[number]) & (loaded < bounds[number + 1]))
-        home.publish_folder(f"inbox/{name}/delivery-{number}", rows.write.parquet)
-
-    for number in range(deliveries):
-        run_together(spark, functools.partial(deliver, number), logs)
+    span = stack(logs.values()).agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    first, last = (bound or datetime.min for bound in span)
+
+    def deliver(until: datetime, name: str) -> None:
+        is_due = marks.still_due(home.last_name(f"inbox/{name}/{marks.PREFIX}*"), until)
+        if is_due is not None:
+            rows = logs[name].where(is_due)
+            home.publish_folder(f"inbox/{name}/{marks.mark(until)}", rows.write.parquet)
+
+    for number in range(1, deliveries + 1):
+        until = first + (last - first) * number / deliveries
+        run_together(spark, functools.partial(deliver, until), logs)
         live.catch_up(source)
     return live.read()

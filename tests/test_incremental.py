@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from studytrail.incremental import jobs
+from studytrail import catalog
 from studytrail.incremental.engagement import EngagementMart
 from studytrail.models.marts import activity_engagement
 from studytrail.storage.table import Table
-from tests.support import assert_rows, logs_of, play, prompt, write_tables
+from tests.support import assert_rows, defined, logs_of, play, prompt, write_tables
 
 FIRST = [prompt("s", "a", 0), play("s", 5, 90.0), play("s", 300, 40.0), prompt("other", "a", 0)]
 LATE = [prompt("s", "b", 3), prompt("s", "c", 400), play(None, 1, 1.0, activity=None)]
@@ -39,9 +39,13 @@ def test_an_interrupted_merge_can_be_offered_again(spark, tmp_path, monkeypatch)
     assert_rows(mart.read(), activity_engagement(logs_of(spark, FIRST + LATE)))
 
 
-def test_a_later_run_appends_only_the_new_weeks(spark, tmp_path):
-    output = str(tmp_path / "out")
-    weeks = [prompt("s", "a", 0)] * 2 + [prompt("s", "a", 0, loaded=168)]
-    jobs.bronze_incremental_append(spark, write_tables(tmp_path / "then", weeks[:2]), output)
-    grown = jobs.bronze_incremental_append(spark, write_tables(tmp_path / "now", weeks), output)
-    assert_rows(grown.select("rows_appended", "total_rows"), [(2, 2), (1, 3)])
+@pytest.mark.parametrize(
+    "name", ["bronze_incremental_append", "engagement_incremental_merge", "stream_message_signals"]
+)
+def test_a_later_run_goes_on_from_the_middle_of_a_week(spark, tmp_path, name):
+    job, output = catalog.all_jobs()[name], str(tmp_path / "out")
+    earlier = [prompt("s", "a", 0), prompt("s", "a", 0), play("s", 1, 50.0, loaded=0)]
+    later = [prompt("s", "b", 1, loaded=5), prompt("t", "a", 0, loaded=168)]
+    job(spark, write_tables(tmp_path / "then", earlier), output)
+    grown = write_tables(tmp_path / "now", earlier + later)
+    assert_rows(job(spark, grown, output), defined(grown, name))

@@ -1,16 +1,15 @@
-"""The command line: load exports, test the sources, build the warehouse, run a job or a stream."""
+"""The command line: load and test sources, build and query the warehouse, run a job or stream."""
 
 from __future__ import annotations
 
 import argparse
-import dataclasses
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from studytrail import catalog
-from studytrail.plans.build import build, load_sources
+from studytrail.plans.build import attach, build, load_sources
 from studytrail.plans.layers import all_models, with_upstream
 from studytrail.quality.suite import run_source_tests
 from studytrail.rules import DEFAULT_RULES, Rules
@@ -23,6 +22,22 @@ from studytrail.streaming.tables import LIVE_TABLES, open_live_table
 
 _SHOWN_ROWS = 20
 
+_TABLES = {"metavar": "FOLDER", "help": "holds one NAME.parquet per source table"}
+_EXPORTS = {"metavar": "FOLDER", "help": "holds one subfolder of CSV files per school"}
+_SHARED_OPTIONS = {
+    "--output": {"required": True, "help": "where the tables are kept"},
+    "--namespace": {
+        "nargs": 2,
+        "action": "append",
+        "metavar": ("LAYER", "NAME"),
+        "help": "publish a layer under another name",
+    },
+    "--flat": {"action": "store_true", "help": "the CSV files lie right in the exports folder"},
+    "--prompt-types": {"nargs": "+", "default": DEFAULT_RULES.prompt_types},
+    "--horizon-days": {"type": int, "default": DEFAULT_RULES.horizon_days},
+    "--grade": {"type": int, "default": DEFAULT_RULES.report_grade},
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return 0 if all of it went well."""
@@ -71,6 +86,14 @@ def _build(options: argparse.Namespace) -> bool:
     return all(map(run.is_complete, run.models))
 
 
+def _sql(options: argparse.Namespace) -> bool:
+    """Query the bronze, silver and gold models of an earlier build."""
+    warehouse = _warehouse(options)
+    attach(warehouse, _rules(options))
+    warehouse.spark.sql(options.query).show(options.rows, truncate=False)
+    return True
+
+
 def _run(options: argparse.Namespace) -> bool:
     """Run one job, and keep its result as a table in the results namespace."""
     warehouse, job = _warehouse(options), catalog.all_jobs()[options.job]
@@ -102,8 +125,7 @@ def _sources(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, Dat
 
 
 def _rules(options: argparse.Namespace) -> Rules:
-    return dataclasses.replace(
-        DEFAULT_RULES,
+    return Rules(
         prompt_types=tuple(options.prompt_types),
         horizon_days=options.horizon_days,
         report_grade=options.grade,
@@ -113,47 +135,39 @@ def _rules(options: argparse.Namespace) -> Rules:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="studytrail", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    tables = {"metavar": "FOLDER", "help": "holds one NAME.parquet per source table"}
-    exports = {"metavar": "FOLDER", "help": "holds one subfolder of CSV files per school"}
 
-    def add(name: str, command: Callable[[argparse.Namespace], bool]) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[argparse.Namespace], bool], *shared: str):
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command, namespace=[], tables=None, exports=None)
-        if command is not _list:
-            added.add_argument("--output", required=True, help="where the tables are kept")
+        for option in shared:
+            added.add_argument(option, **_SHARED_OPTIONS[option])
         return added
 
+    warehouse, rules = ("--output", "--namespace"), ("--prompt-types", "--horizon-days", "--grade")
     add("list", _list)
-    load, test, refresh = add("load", _load), add("test", _test), add("build", _build)
-    load.add_argument("--exports", required=True, **exports)
+    add("load", _load, *warehouse, "--flat").add_argument("--exports", required=True, **_EXPORTS)
+
+    test = add("test", _test, *warehouse, "--flat")
+    refresh = add("build", _build, *warehouse, "--flat", *rules)
     for command in (test, refresh):
         source = command.add_mutually_exclusive_group(required=True)
-        source.add_argument("--tables", **tables)
-        source.add_argument("--exports", **exports)
-    for command in (load, test, refresh):
-        command.add_argument("--flat", action="store_true", help="the CSV files have no subfolders")
-        command.add_argument(
-            "--namespace",
-            nargs=2,
-            action="append",
-            metavar=("LAYER", "NAME"),
-            help="publish a layer under another name",
-        )
-
+        source.add_argument("--tables", **_TABLES)
+        source.add_argument("--exports", **_EXPORTS)
     models = [model.name for model in all_models()]
     refresh.add_argument(
         "--select", nargs="+", choices=models, metavar="MODEL", help="only these and what they read"
     )
     refresh.add_argument("--run-id", help="names the run; give it again to resume the run")
-    refresh.add_argument("--prompt-types", nargs="+", default=DEFAULT_RULES.prompt_types)
-    refresh.add_argument("--horizon-days", type=int, default=DEFAULT_RULES.horizon_days)
-    refresh.add_argument("--grade", type=int, default=DEFAULT_RULES.report_grade)
 
-    run = add("run", _run)
+    sql = add("sql", _sql, *warehouse, *rules)
+    sql.add_argument("query")
+    sql.add_argument("--rows", type=int, default=_SHOWN_ROWS, help="how many rows to show")
+
+    run = add("run", _run, "--output")
     run.add_argument("job", choices=catalog.all_jobs(), metavar="JOB")
-    run.add_argument("--tables", required=True, **tables)
+    run.add_argument("--tables", required=True, **_TABLES)
 
-    stream = add("stream", _stream)
+    stream = add("stream", _stream, "--output")
     stream.add_argument("table", choices=LIVE_TABLES)
     stream.add_argument("--inbox", required=True, help="Parquet files arrive in LOG/DELIVERY/ here")
     stream.add_argument("--every", help='like "1 minute"; without it, stop once caught up')

@@ -12,7 +12,7 @@ from studytrail.incremental import marks
 from studytrail.models import marts, signals
 from studytrail.models.attribution import open_windows
 from studytrail.operators.joins import having_keys_of, join_by_key
-from studytrail.operators.skew import EVERYONE, Tier, find_tiers
+from studytrail.operators.skew import Tier, find_tiers
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import staging
 from studytrail.sources.schemas import PAIR
@@ -20,7 +20,12 @@ from studytrail.sources.tables import Logs
 from studytrail.storage.table import Table
 
 # The columns that the funnel counts, and the names under which a row keeps what they were before.
-_OUTCOMES = ("is_reached", "video_max_progress", "quiz_is_completed", "project_is_completed")
+_OUTCOMES = {
+    "is_reached": "int",
+    "video_max_progress": "double",
+    "quiz_is_completed": "int",
+    "project_is_completed": "int",
+}
 _OLD_OUTCOMES = tuple(f"old_{name}" for name in _OUTCOMES)
 
 # Stored beside the mart's own columns, so that new rows can be combined with what is known.
@@ -82,15 +87,25 @@ class EngagementMart:
         self._steps.append(signals.learning_steps(delivery), label)
         tiers = find_tiers(delivery.messages, self._steps.read(), *self._pairs.all_versions())
         with staging(self._spark) as stage:
-            pairs = stage(self._with_current_windows(delivery, tiers))
-            merged = self._with_current_events(pairs, label, tiers).where("is_touched")
+            if self._pairs.exists():
+                pairs = stage(self._with_current_windows(delivery, tiers))
+                merged = self._with_current_events(pairs, label, tiers).where("is_touched")
+            else:
+                merged = self._first_pairs(delivery, tiers)
             changed = marts.engagement_from_signals(merged, self._rules, *_BOOKKEEPING)
             self._pairs.upsert(changed, label)
 
+    def _first_pairs(self, delivery: Logs, tiers: list[Tier]) -> DataFrame:
+        """With nothing stored yet, the pairs are those of a full refresh."""
+        own = signals.own_signals(delivery, self._rules)
+        pairs = signals.all_signals(own, self._steps.read(), self._rules, tiers=tiers)
+        nothing = (F.lit(None).cast(kind) for kind in _OUTCOMES.values())
+        return pairs.withColumns(dict(zip(_OLD_OUTCOMES, nothing)))
+
     def _with_current_windows(self, delivery: Logs, tiers: list[Tier]) -> DataFrame:
         """All pairs of the delivery's students with its messages counted, and their windows."""
         old = {f"old_{name}": name for name in ("first_prompt_ts", "window_end_ts", *_OUTCOMES)}
-        stored = having_keys_of(self._stored(delivery), delivery.stacked(), ["student_id"])
+        stored = having_keys_of(self._pairs.read(), delivery.stacked(), ["student_id"])
         pairs = signals.combine(
             _touching(signals.own_signals(delivery, self._rules)),
             stored.withColumns({copy: F.col(name) for copy, name in old.items()}),
@@ -114,14 +129,6 @@ class EngagementMart:
             also=["window_end_ts", "is_touched", *_OLD_OUTCOMES],
         )
 
-    def _stored(self, delivery: Logs) -> DataFrame:
-        """The stored rows, or before the first delivery no rows in their shape."""
-        if self._pairs.exists():
-            return self._pairs.read()
-        shaped = signals.pair_signals(delivery, self._rules, tier=EVERYONE).limit(0)
-        kept = (name for name in _BOOKKEEPING if name not in _OLD_OUTCOMES)
-        return marts.engagement_from_signals(shaped, self._rules, *kept)
-
 
 def _touching(rows: DataFrame) -> DataFrame:
     return rows.withColumn("is_touched", F.lit(True))

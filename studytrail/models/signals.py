@@ -124,23 +124,27 @@ def combine(*signals: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     )
 
 
+@per_student
+def all_signals(
+    own: DataFrame, steps: DataFrame, rules: Rules = DEFAULT_RULES, *, tier: Tier
+) -> DataFrame:
+    """One row per pair in ``own``, with its own signals and those of the steps in its window."""
+    windows = open_windows(combine(own), rules, tier=tier)
+    return combine(event_signals(steps, windows, "right", tier=tier), also=["window_end_ts"])
+
+
 @per_student
 def pair_signals(logs: Logs, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> DataFrame:
     """All signals of every pair in the logs."""
-    return _with_event_signals(own_signals(logs, rules), logs, rules, tier)
+    return all_signals(own_signals(logs, rules), learning_steps(logs), rules, tier=tier)
 
 
 @per_student
 def prompted_signals(logs: Logs, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> DataFrame:
     """All signals of the known pairs whose window has a start."""
     facts = gather(message_facts(logs.messages, rules), tier)
-    return _with_event_signals(facts, logs, rules, tier).where(present(*PAIR, "first_prompt_ts"))
-
-
-def _with_event_signals(own: DataFrame, logs: Logs, rules: Rules, tier: Tier) -> DataFrame:
-    windows = open_windows(combine(own), rules, tier=tier)
-    placed = event_signals(learning_steps(logs), windows, "right", tier=tier)
-    return combine(placed, also=["window_end_ts"])
+    messaged = all_signals(facts, learning_steps(logs), rules, tier=tier)
+    return messaged.where(present(*PAIR, "first_prompt_ts"))
 
 
 @per_student

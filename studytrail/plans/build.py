@@ -143,6 +143,21 @@ def _build_model(run: Build, model: Model, inputs: Mapping[str, DataFrame]) -> s
     return "built"
 
 
+def attach(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
+    """List the models of a warehouse that was built earlier in the catalog, for SQL to find.
+
+    This is for sessions without a metastore. Give the ``rules`` that the build had.
+    """
+    run = Build(warehouse, {model.name: model for model in all_models(rules)}, run_id="")
+    for name, model in run.models.items():
+        if model.materialized == "view":
+            if all(map(run.is_complete, model.inputs)):
+                run.status[name] = _build_model(run, model, inputs={})
+        elif warehouse.table(model.layer, name).exists():
+            warehouse.publish_table(model.layer, name)
+            run.status[name] = "kept"
+
+
 def build_marts(
     warehouse: Warehouse, sources: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES
 ) -> Build:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.functions.columns import present
-from studytrail.functions.payloads import with_payload_text
 from studytrail.functions.times import (
     after_all_time,
     before_all_time,
@@ -64,18 +63,6 @@ def by_roster_levels(
     )
 
 
-def activity_topics(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The topic that most of an activity's prompts name; each different payload is read once."""
-    payloads = messages.where(rules.is_prompt).groupBy("activity_id", "payload").count()
-    return (
-        with_payload_text(payloads, "topic", "topic", "subject")
-        .groupBy("activity_id", "topic")
-        .agg(F.sum("count").alias("prompts"))
-        .groupBy("activity_id")
-        .agg(F.expr("min_by(topic, struct(topic IS NULL, -prompts, topic))").alias("topic"))
-    )
-
-
 def by_topic(engagement: DataFrame, topics: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The funnel summed over the activities of each topic; null stands for no known topic."""
     return (

@@ -43,7 +43,7 @@ def funnel_by_roster_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def funnel_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each activity's topic from its prompts, and sum the funnel by topic."""
     logs = read_logs(spark, data_dir)
-    return funnels.by_topic(activity_engagement(logs), funnels.activity_topics(logs.messages))
+    return funnels.by_topic(activity_engagement(logs), messages.activity_topics(logs.messages))
 
 
 def funnel_by_send_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +83,11 @@ def video_rewind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     return video.rewind_spots(viewing.from_logs(viewing.progress_sessions, *logs))
 
 
+def prompt_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each activity's prompts whose payload is missing, broken or about another topic."""
+    return messages.activity_topics(read_table(spark, data_dir, MESSAGES))
+
+
 def message_reply_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often and how fast students reply to each activity's messages."""
     return messages.reply_delays(read_table(spark, data_dir, MESSAGES))

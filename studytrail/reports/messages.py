@@ -1,18 +1,50 @@
-"""Who answers whom, and how fast."""
+"""What the prompts are about, who answers whom, and how fast."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.functions.columns import present
+from studytrail.functions.columns import flag, present
+from studytrail.functions.payloads import with_payload_text
 from studytrail.functions.times import before_all_time, hours, read_time, seconds_between
 from studytrail.operators.intervals import join_intervals
 from studytrail.operators.neighbours import with_neighbour
 from studytrail.operators.ranking import describe_exactly
 from studytrail.operators.skew import Tier, gather, per_student
+from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import PAIR
 
+# Where a payload names its topic: video prompts under the first key, the others under the second.
+_TOPIC_KEYS = ("topic", "subject")
+
+
+def activity_topics(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The topic that most of an activity's prompts name, and how many of them fail to name it.
+
+    A prompt is ``without_topic`` if its payload is broken or names none, and ``off_topic`` if it
+    names another, which suggests a link to the wrong activity. Each different payload is read once.
+    """
+    prompts = messages.where(rules.is_prompt).where(present("activity_id"))
+    rows, is_named = F.col("count"), present("topic")
+
+    def rows_if(condition: Column) -> Column:
+        return flag(condition) * rows
+
+    return (
+        with_payload_text(prompts.groupBy("activity_id", "payload").count(), "topic", *_TOPIC_KEYS)
+        .groupBy("activity_id", "topic", present("payload").alias("has_payload"))
+        .agg(F.sum(rows).alias("count"))
+        .groupBy("activity_id")
+        .agg(
+            F.min_by("topic", F.struct(~is_named, -rows, "topic")).alias("topic"),
+            F.sum(rows).alias("prompts"),
+            F.sum(rows_if(~F.col("has_payload"))).alias("without_payload"),
+            F.sum(rows_if(F.col("has_payload") & ~is_named)).alias("without_topic"),
+            (F.sum(rows_if(is_named)) - F.max(rows_if(is_named))).alias("off_topic"),
+        )
+    )
+
 
 def reply_delays(messages: DataFrame) -> DataFrame:
     """How often and how fast each activity's outbound messages are answered.

@@ -1,16 +1,3 @@
-WITH named AS (
-    SELECT activity_id,
-        CASE
-            WHEN json_type(document, 'topic') = 'VARCHAR' THEN document ->> 'topic'
-            WHEN json_type(document, 'subject') = 'VARCHAR' THEN document ->> 'subject'
-        END AS topic
-    FROM (SELECT activity_id, try_cast(payload AS JSON) AS document FROM prompt_rows)
-),
-topics AS (
-    SELECT DISTINCT ON (activity_id) activity_id, topic
-    FROM (SELECT *, count(*) AS prompts FROM named WHERE topic IS NOT NULL GROUP BY ALL)
-    ORDER BY prompts DESC, topic
-)
 SELECT topic, count(*) AS activities,
     sum(students_reached)::BIGINT AS pairs_reached,
     sum(students_watched_video)::BIGINT AS pairs_watched,
@@ -18,6 +5,6 @@ SELECT topic, count(*) AS activities,
     sum(students_project_submitted)::BIGINT AS pairs_project_submitted,
     pairs_watched / nullif(pairs_reached, 0) AS cr_reached_to_video
 FROM funnel_counts
-LEFT JOIN topics USING (activity_id)
+LEFT JOIN activity_topics USING (activity_id)
 WHERE activity_id IS NOT NULL
 GROUP BY topic

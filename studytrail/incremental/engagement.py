@@ -11,7 +11,7 @@ from studytrail.functions.columns import stack
 from studytrail.incremental import marks
 from studytrail.models import marts, signals
 from studytrail.models.attribution import open_windows
-from studytrail.operators.joins import having_keys_of, join_by_key
+from studytrail.operators.narrowing import narrow_to_changes, narrow_to_keys
 from studytrail.operators.skew import Tier, find_tiers
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import staging
@@ -40,12 +40,6 @@ _BOOKKEEPING = (
 )
 
 
-def events_since(events: DataFrame, changes: DataFrame, time: str) -> DataFrame:
-    """The ``events`` to look at again: each student's, from the ``time`` of their first change."""
-    since = changes.groupBy("student_id").agg(F.min(time).alias("_since"))
-    return join_by_key(events, since, ["student_id"]).where("event_ts >= _since").drop("_since")
-
-
 class EngagementMart:
     """The engagement mart as a table into which deliveries of the logs are merged.
 
@@ -105,7 +99,7 @@ class EngagementMart:
     def _with_current_windows(self, delivery: Logs, tiers: list[Tier]) -> DataFrame:
         """All pairs of the delivery's students with its messages counted, and their windows."""
         old = {f"old_{name}": name for name in ("first_prompt_ts", "window_end_ts", *_OUTCOMES)}
-        stored = having_keys_of(self._pairs.read(), delivery.stacked(), ["student_id"])
+        stored = narrow_to_keys(self._pairs.read(), delivery.stacked(), ["student_id"])
         pairs = signals.combine(
             _touching(signals.own_signals(delivery, self._rules)),
             stored.withColumns({copy: F.col(name) for copy, name in old.items()}),
@@ -118,14 +112,15 @@ class EngagementMart:
     def _with_current_events(self, pairs: DataFrame, label: str, tiers: list[Tier]) -> DataFrame:
         """Count the delivery's events in; a pair whose window has moved counts all of them anew."""
         has_moved = F.col("has_moved")
-        steps = self._steps.written_by(label)
+        steps = _touching(self._steps.written_by(label))
         if (earlier := self._steps.read_before(label)) is not None:
-            steps = steps.union(events_since(earlier, pairs.where(has_moved), "window_start_ts"))
+            again = narrow_to_changes(earlier, pairs.where(has_moved), "window_start_ts")
+            steps = stack([steps, again])
         still_valid = {name: F.when(~has_moved, F.col(name)) for name in signals.EVENT_SIGNALS}
         windows = pairs.select(*PAIR, "window_start_ts", "window_end_ts")
         return signals.combine(
             pairs.withColumns({**still_valid, "is_touched": F.col("is_touched") | has_moved}),
-            _touching(signals.event_signals(steps, windows, tiers=tiers)),
+            signals.event_signals(steps, windows, tiers=tiers),
             also=["window_end_ts", "is_touched", *_OLD_OUTCOMES],
         )
 

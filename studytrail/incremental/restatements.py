@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.columns import first_match, present
 from studytrail.models.marts import activity_engagement
-from studytrail.operators.joins import having_keys_of, join_by_key
+from studytrail.operators.joins import join_by_key
+from studytrail.operators.narrowing import narrow_to_keys
 from studytrail.operators.skew import find_tiers
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import materialize
@@ -29,7 +30,7 @@ def restatements(logs: Logs, published_at: Column, rules: Rules = DEFAULT_RULES)
         .drop("happened_at", "payload")
     )
     published = logs.where(was_loaded).stacked().drop("payload")
-    known = materialize(having_keys_of(published, late, ["student_id"]))
+    known = materialize(narrow_to_keys(published, late, ["student_id"]))
     tiers = find_tiers(known, late)
     old = activity_engagement(Logs.from_stacked(known), rules, tiers=tiers)
     new = activity_engagement(Logs.from_stacked(known.unionByName(late)), rules, tiers=tiers)

@@ -38,7 +38,7 @@ def silent_pairs(logs: Logs, roster: DataFrame, rules: Rules = DEFAULT_RULES) ->
 
     Each comes with its stratum, whether it ``was_reminded`` on the second day, and its outcomes.
     """
-    start, sent = F.col("first_prompt_ts"), F.col("sent_ts")
+    start = F.col("first_prompt_ts")
     second_day, third_day = start + days(1), start + days(2)
     prompted = materialize(prompted_signals(logs, rules))
     first_step = F.least(*(f"{step}_ts" for step in STEPS), third_day)
@@ -58,16 +58,14 @@ def silent_pairs(logs: Logs, roster: DataFrame, rules: Rules = DEFAULT_RULES) ->
             flag(present("quiz_completed_ts")).alias("quiz_completed"),
         )
     )
-    is_reminder = (F.col("direction") == "outbound") & F.col("message_type").isin(*_REMINDER_TYPES)
-    is_reply = F.col("direction") == "inbound"
-    on_second_day = (sent >= second_day) & (sent < third_day)
-    messages = logs.messages.where(is_reminder | is_reply)
+    reminders = map(F.col, ("first_reminder_ts", "last_reminder_ts"))
+    on_second_day = F.greatest(*((sent >= second_day) & (sent < third_day) for sent in reminders))
     chats = (
-        join_by_key(messages.withColumn("sent_ts", read_time("message_ts")), prompted, PAIR)
+        join_by_key(_daily_chats(logs.messages), prompted, PAIR)
         .groupBy(PAIR)
         .agg(
-            F.bool_or(is_reminder & on_second_day).alias("was_reminded"),
-            F.bool_or(is_reply & (sent < second_day)).alias("had_replied"),
+            F.bool_or(on_second_day).alias("was_reminded"),
+            F.bool_or(F.col("first_reply_ts") < second_day).alias("had_replied"),
         )
     )
     silent = waiting.join(chats, PAIR, "left").fillna(False).where("NOT had_replied")
@@ -75,6 +73,26 @@ def silent_pairs(logs: Logs, roster: DataFrame, rules: Rules = DEFAULT_RULES) ->
     return join_by_key(silent.drop("had_replied"), grades, ["student_id"], "left")
 
 
+def _daily_chats(messages: DataFrame) -> DataFrame:
+    """Each pair's first reply and first and last reminder of each date.
+
+    Any 24 hours are the end of one date and the beginning of the next, so if a reminder falls
+    into them, one of these does.
+    """
+    is_reminder = (F.col("direction") == "outbound") & F.col("message_type").isin(*_REMINDER_TYPES)
+    is_reply, sent = F.col("direction") == "inbound", F.col("sent_ts")
+    return (
+        messages.where(is_reminder | is_reply)
+        .withColumn("sent_ts", read_time("message_ts"))
+        .groupBy(*PAIR, sent.cast("date").alias("date"))
+        .agg(
+            F.min(F.when(is_reply, sent)).alias("first_reply_ts"),
+            F.min(F.when(is_reminder, sent)).alias("first_reminder_ts"),
+            F.max(F.when(is_reminder, sent)).alias("last_reminder_ts"),
+        )
+    )
+
+
 def reminder_uplift(pairs: DataFrame) -> DataFrame:
     """By how much a reminder raises each outcome of ``silent_pairs``: in all, and by group."""
 

@@ -23,8 +23,3 @@ def join_by_key(
     renamed = {key: f"_lookup_{key}" for key in keys}
     same = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return rows.join(lookup.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
-
-
-def having_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose ``keys`` occur in ``other``."""
-    return join_by_key(rows, other.select(*keys).distinct(), keys, "left_semi")

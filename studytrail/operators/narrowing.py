@@ -1,0 +1,49 @@
+"""Narrowing a large table down to the keys of a smaller one, without shuffling the large one.
+
+The keys are hashed into a summary with a fixed greatest number of rows, which can be broadcast
+however many keys there are. Keys that hash alike let a few surplus rows through; no wanted row is
+ever lost, and all rows of a key are treated the same.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A summary has at most this many rows of two numbers each: 32 MB of values.
+_SUMMARY_ROWS = 2**21
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), _SUMMARY_ROWS)
+
+
+def _with_summary(rows: DataFrame, other: DataFrame, keys: Sequence[str], of: Column) -> DataFrame:
+    """Add, as ``_summary``, an aggregate ``of`` the ``other`` rows whose keys hash alike."""
+    summary = other.groupBy(_bucket(keys).alias("_bucket")).agg(of.alias("_summary"))
+    joined = rows.join(F.broadcast(summary), _bucket(keys) == F.col("_bucket"), "left")
+    return joined.drop("_bucket")
+
+
+def with_may_occur(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``may_occur``, which is false only where a row's ``keys`` are surely not in ``other``.
+
+    The summary is a Bloom filter. Null is a key value like any other.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(*keys), 64))
+    is_set = F.ifnull("_summary", F.lit(0)).bitwiseAND(bit) != 0
+    marked = _with_summary(rows, other, keys, F.bit_or(bit)).withColumn("may_occur", is_set)
+    return marked.drop("_summary")
+
+
+def narrow_to_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the ``rows`` whose ``keys`` occur in ``other``."""
+    return with_may_occur(rows, other, keys).where("may_occur").drop("may_occur")
+
+
+def narrow_to_changes(events: DataFrame, changes: DataFrame, time: str) -> DataFrame:
+    """At least each student's ``events`` from the ``time`` of their earliest change on."""
+    dated = _with_summary(events, changes, ["student_id"], F.min(time))
+    return dated.where("event_ts >= _summary").drop("_summary")

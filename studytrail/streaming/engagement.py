@@ -9,7 +9,8 @@ from studytrail.functions.columns import first_match, present, stack
 from studytrail.functions.times import hours, time_literal, time_slice
 from studytrail.incremental.engagement import EngagementMart, FunnelMart
 from studytrail.models.attribution import first_prompts
-from studytrail.operators.joins import having_keys_of, join_by_key
+from studytrail.operators.joins import join_by_key
+from studytrail.operators.narrowing import narrow_to_keys
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
@@ -65,7 +66,7 @@ class LiveNudges(LiveMerge):
         )
         actions = self._actions.written_by(label)
         if (earlier := self._actions.read_before(label)) is not None:
-            actions = actions.unionByName(having_keys_of(earlier, prompts, ["student_id"]))
+            actions = actions.unionByName(narrow_to_keys(earlier, prompts, ["student_id"]))
         changed = self._with_new_status(self._open_pairs(prompts), actions, now)
         self._prompts.upsert(changed, label)
 
@@ -98,7 +99,7 @@ class LiveNudges(LiveMerge):
         is_open = ~F.col("status").eqNullSafe("answered")
         earliest = F.min(F.struct("prompted_ts", F.col("status").isNull(), "status"))
         return (
-            stack([prompts, having_keys_of(stored, prompts, PAIR), stored.where(is_open)])
+            stack([prompts, narrow_to_keys(stored, prompts, PAIR), stored.where(is_open)])
             .groupBy(PAIR)
             .agg(earliest["prompted_ts"].alias("prompted_ts"), earliest["status"].alias("status"))
             .where(is_open)

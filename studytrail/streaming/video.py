@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.columns import present, stack
 from studytrail.functions.times import time_slice
-from studytrail.incremental.engagement import events_since
 from studytrail.models import viewing
 from studytrail.models.attribution import (
     attribute,
@@ -16,7 +15,7 @@ from studytrail.models.attribution import (
     open_windows,
     timed_events,
 )
-from studytrail.operators.joins import having_keys_of
+from studytrail.operators.narrowing import narrow_to_changes, narrow_to_keys
 from studytrail.operators.skew import Tier, find_tiers, gather, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import PAIR
@@ -47,14 +46,17 @@ class LiveVideoAttribution(LiveMerge):
         stored = self._events.all_versions()
         tiers = find_tiers(*delivery, *stored, *self._windows.all_versions())
         self._windows.upsert(self._moved_windows(delivery.messages, tiers), label)
+
+        def of_its_students(rows: DataFrame) -> DataFrame:
+            return narrow_to_keys(rows, delivery.stacked(), ["student_id"])
+
         new = timed_events(delivery.video)
         # A new event without progress must not replace a stored twin that says -1.
-        doubts = [
-            self._windows.written_by(label).withColumnRenamed("window_start_ts", "since"),
-            new.where(~present("progress_percent")).withColumnRenamed("event_ts", "since"),
-        ]
-        events = stack([new, *(events_since(rows, stack(doubts), "since") for rows in stored)])
-        windows = having_keys_of(self._windows.read(), delivery.stacked(), ["student_id"])
+        twins = new.where(~present("progress_percent")).withColumnRenamed("event_ts", "since")
+        moved = self._windows.written_by(label).withColumnRenamed("window_start_ts", "since")
+        again = (narrow_to_changes(rows, stack([twins, moved]), "since") for rows in stored)
+        events = stack([new, *map(of_its_students, again)])
+        windows = of_its_students(self._windows.read())
         self._events.upsert(_placed(events, windows, tiers=tiers), label)
 
     def _moved_windows(self, messages: DataFrame, tiers: list[Tier]) -> DataFrame:
@@ -65,7 +67,7 @@ class LiveVideoAttribution(LiveMerge):
         bounds = ["window_start_ts", "window_end_ts"]
         if not self._windows.exists():
             return open_windows(prompts, self._rules, tiers=tiers).select(*PAIR, *bounds)
-        stored = having_keys_of(self._windows.read(), prompts, ["student_id"])
+        stored = narrow_to_keys(self._windows.read(), prompts, ["student_id"])
         earliest = (
             stack([prompts, stored])
             .groupBy(PAIR)
@@ -111,7 +113,7 @@ class LiveViewingProgress(LiveTable[Logs]):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self._events.append(batch, label)
         new_events = self._events.written_by(label)
-        events = having_keys_of(self._events.read(), new_events, ["slice", *PAIR]).distinct()
+        events = narrow_to_keys(self._events.read(), new_events, ["slice", *PAIR]).distinct()
         self._slices.upsert(viewing.slice_summaries(events, self._slice_minutes), label)
-        slices = having_keys_of(self._slices.read(), self._slices.written_by(label), ["pair"])
+        slices = narrow_to_keys(self._slices.read(), self._slices.written_by(label), ["pair"])
         self._result.upsert(viewing.viewing_state(slices), label)

@@ -13,6 +13,7 @@ from studytrail.operators.components import connected_components
 from studytrail.operators.intervals import join_intervals
 from studytrail.operators.joins import join_by_key
 from studytrail.operators.linear import conjugate_gradients, fixed_point
+from studytrail.operators.narrowing import narrow_to_keys
 from studytrail.operators.neighbours import with_neighbour, with_row_number
 from studytrail.operators.ranking import describe_exactly, with_running_total
 from studytrail.session import settings
@@ -74,6 +75,15 @@ def test_null_is_a_key_like_any_other(spark):
     assert_rows(join_by_key(rows, lookup, ["key"], "left"), expected)
 
 
+def test_narrowing_loses_no_key_and_lets_few_others_through(spark, monkeypatch):
+    monkeypatch.setattr("studytrail.operators.narrowing._SUMMARY_ROWS", 256)
+    rows = spark.range(50_000).selectExpr("string(nullif(id, 0)) AS key", "id % 100 = 0 AS wanted")
+    narrowed = narrow_to_keys(rows, rows.where("wanted"), ["key"])
+    found = dict(narrowed.groupBy("wanted").count().collect())
+    assert found[True] == 500
+    assert found[False] == pytest.approx(49_500 * 500 / (256 * 64), rel=0.2)
+
+
 def test_running_totals_span_ranges(spark):
     rows = spark.range(300).selectExpr("if(id < 200, NULL, id % 2) AS key", "id")
     with settings(spark, UNCOALESCED):

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from studytrail import Warehouse, read_logs, read_roster
-from studytrail.quality.quarantine import split_logs
+from studytrail.quality.quarantine import split_logs, with_verdicts
 from studytrail.quality.suite import run_source_tests
 from studytrail.quality.timeliness import load_volume
 from studytrail.sources.schemas import SOURCES, VIDEO
-from tests.support import assert_rows, at, enrol, logs_of, play, prompt, table_of
+from tests.support import assert_rows, at, defined, enrol, logs_of, play, prompt, table_of
 
 
 def test_the_suite_passes_clean_sources_and_outlives_a_test_that_cannot_run(spark, tmp_path):
@@ -31,6 +31,16 @@ def test_every_row_lands_unchanged_in_the_clean_table_or_the_quarantine(
         assert_rows(good.union(bad.drop("verdict")), log)
 
 
+def test_verdicts_are_the_same_when_unknown_students_are_too_many_to_broadcast(
+    spark, awkward_tables, monkeypatch
+):
+    monkeypatch.setattr("studytrail.operators.narrowing._SUMMARY_ROWS", 1)
+    logs, roster = read_logs(spark, awkward_tables), read_roster(spark, awkward_tables)
+    rows = with_verdicts(logs, roster, broadcast_bytes=0).stacked()
+    expected = defined(awkward_tables, "quarantine_bad_rows")
+    assert_rows(rows.groupBy("table_name", "verdict").count(), expected)
+
+
 def test_a_day_without_any_load_is_flagged(spark):
     counts = {day: 4 for day in range(17)} | {15: 0, 16: 9}
     rows = [prompt("s", "a", 24 * day) for day, count in counts.items() for _ in range(count)]

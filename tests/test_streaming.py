@@ -62,6 +62,13 @@ def test_late_prompts_bring_events_in_move_them_and_drop_them(deliver):
     assert_rows(attributed(prompt("s", "a", 0), prompt("s", "b", 1)), [])
 
 
+def test_a_student_whose_id_hashes_like_a_changed_one_keeps_their_events(deliver, monkeypatch):
+    monkeypatch.setattr("studytrail.operators.narrowing._SUMMARY_ROWS", 1)
+    deliver(LiveVideoAttribution, prompt("s", "a", 0), play("s", 5, 50.0))
+    events = deliver(LiveVideoAttribution, prompt("t", "b", 1))
+    assert_rows(events.select("student_id", "activity_id"), [("s", "a")])
+
+
 def test_a_late_event_takes_its_place_in_the_order(deliver):
     def progress(*rows):
         return deliver(LiveViewingProgress, *rows).drop("student_id", "activity_id")

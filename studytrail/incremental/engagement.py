@@ -11,7 +11,7 @@ from studytrail.functions.columns import stack
 from studytrail.incremental import marks
 from studytrail.models import marts, signals
 from studytrail.models.attribution import open_windows
-from studytrail.operators.narrowing import narrow_to_changes, narrow_to_keys
+from studytrail.operators.narrowing import narrow_to_changes
 from studytrail.operators.skew import Tier, find_tiers
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import staging
@@ -99,7 +99,7 @@ class EngagementMart:
     def _with_current_windows(self, delivery: Logs, tiers: list[Tier]) -> DataFrame:
         """All pairs of the delivery's students with its messages counted, and their windows."""
         old = {f"old_{name}": name for name in ("first_prompt_ts", "window_end_ts", *_OUTCOMES)}
-        stored = narrow_to_keys(self._pairs.read(), delivery.stacked(), ["student_id"])
+        stored = self._pairs.read_keys_of(delivery.stacked(), ["student_id"])
         pairs = signals.combine(
             _touching(signals.own_signals(delivery, self._rules)),
             stored.withColumns({copy: F.col(name) for copy, name in old.items()}),
@@ -114,8 +114,8 @@ class EngagementMart:
         has_moved = F.col("has_moved")
         steps = _touching(self._steps.written_by(label))
         if (earlier := self._steps.read_before(label)) is not None:
-            again = narrow_to_changes(earlier, pairs.where(has_moved), "window_start_ts")
-            steps = stack([steps, again])
+            moved = pairs.where(has_moved)
+            steps = stack([steps, narrow_to_changes(earlier, "event_ts", moved, "window_start_ts")])
         still_valid = {name: F.when(~has_moved, F.col(name)) for name in signals.EVENT_SIGNALS}
         windows = pairs.select(*PAIR, "window_start_ts", "window_end_ts")
         return signals.combine(

@@ -43,7 +43,7 @@ def narrow_to_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Da
     return with_may_occur(rows, other, keys).where("may_occur").drop("may_occur")
 
 
-def narrow_to_changes(events: DataFrame, changes: DataFrame, time: str) -> DataFrame:
-    """At least each student's ``events`` from the ``time`` of their earliest change on."""
-    dated = _with_summary(events, changes, ["student_id"], F.min(time))
-    return dated.where("event_ts >= _summary").drop("_summary")
+def narrow_to_changes(rows: DataFrame, time: str, changes: DataFrame, since: str) -> DataFrame:
+    """At least the ``rows`` whose ``time`` is at or after the ``since`` of a student's change."""
+    dated = _with_summary(rows, changes, ["student_id"], F.min(since))
+    return dated.where(F.col(time) >= F.col("_summary")).drop("_summary")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from studytrail.functions.columns import stack
 from studytrail.operators.joins import join_by_key
+from studytrail.operators.narrowing import narrow_to_keys
 from studytrail.storage.folder import Folder
 
 _MAX_UPSERT_FOLDERS = 8
@@ -75,6 +76,15 @@ class Table:
         """The current rows. Later writes don't disturb the returned DataFrame."""
         return self._rows(self._latest())
 
+    def read_keys_of(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least the current rows whose ``keys``, a part of the table's key, occur in ``other``.
+
+        Unlike filtering ``read``, this leaves the other rows out before versions are compared.
+        """
+        commit = self._latest()
+        versions = narrow_to_keys(self._versions(commit, commit["folders"]), other, keys)
+        return self._newest(versions, len(commit["folders"]))
+
     def all_versions(self) -> list[DataFrame]:
         """The stored rows, superseded ones included, which is a plain scan; empty if unwritten."""
         commit = self._commit()
@@ -127,7 +137,7 @@ class Table:
             return commit["folders"]
         sizes = [self._root.size(f"data/{name}") for name in commit["folders"]]
         if 4 * sum(sizes[1:]) < sizes[0]:
-            return [base, self._write(self._newest(commit, upserts))]
+            return [base, self._write(self._newest(self._versions(commit, upserts), len(upserts)))]
         return [self._write(self._rows(commit))]
 
     def _rows(self, commit: dict) -> DataFrame:
@@ -136,15 +146,17 @@ class Table:
             return self._scan(commit, base, *later)
         superseded = self._scan(commit, *later).select(self.key)
         kept = join_by_key(self._scan(commit, base), superseded, self.key, "left_anti")
-        return kept.unionByName(self._newest(commit, later))
+        return kept.unionByName(self._newest(self._versions(commit, later), len(later)))
 
-    def _newest(self, commit: dict, names: list[str]) -> DataFrame:
-        if len(names) == 1:
-            return self._scan(commit, *names)
-        versions = stack(
+    def _versions(self, commit: dict, names: list[str]) -> DataFrame:
+        return stack(
             self._scan(commit, name).withColumn("_age", F.lit(age))
             for age, name in enumerate(reversed(names))
         )
+
+    def _newest(self, versions: DataFrame, folders: int) -> DataFrame:
+        if folders == 1:
+            return versions.drop("_age")
         place = F.row_number().over(Window.partitionBy(self.key).orderBy("_age"))
         return versions.withColumn("_age", place).where("_age = 1").drop("_age")
 

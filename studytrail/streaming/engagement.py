@@ -10,7 +10,7 @@ from studytrail.functions.times import hours, time_literal, time_slice
 from studytrail.incremental.engagement import EngagementMart, FunnelMart
 from studytrail.models.attribution import first_prompts
 from studytrail.operators.joins import join_by_key
-from studytrail.operators.narrowing import narrow_to_keys
+from studytrail.operators.narrowing import narrow_to_changes, narrow_to_keys
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
@@ -64,17 +64,17 @@ class LiveNudges(LiveMerge):
             .where(present(*PAIR, "first_prompt_ts"))
             .selectExpr(*PAIR, "first_prompt_ts AS prompted_ts", "string(NULL) AS status")
         )
-        actions = self._actions.written_by(label)
+        pairs, actions = prompts, self._actions.written_by(label)
         if (earlier := self._actions.read_before(label)) is not None:
+            pairs = self._open_pairs(prompts, actions, _time_on(self._clock.read_before(label)))
             actions = actions.unionByName(narrow_to_keys(earlier, prompts, ["student_id"]))
-        changed = self._with_new_status(self._open_pairs(prompts), actions, now)
-        self._prompts.upsert(changed, label)
+        self._prompts.upsert(self._with_new_status(pairs, actions, now), label)
 
     def _advance_clock(self, delivery: Logs, label: str) -> Column:
         earlier = [self._clock.read()] if self._clock.exists() else []
         loads = stack([delivery.stacked(), *earlier])
         self._clock.replace(loads.agg(F.max("loaded_at").alias("loaded_at")), label)
-        return time_literal(self._clock.read().first().loaded_at)
+        return _time_on(self._clock.read())
 
     def _slice(self, time: str) -> Column:
         return time_slice(time, 60 * self._wait_hours)
@@ -91,15 +91,24 @@ class LiveNudges(LiveMerge):
             .agg(F.min("action_ts").alias("first_ts"), F.max("action_ts").alias("last_ts"))
         )
 
-    def _open_pairs(self, prompts: DataFrame) -> DataFrame:
-        """The pairs that are not known to be answered; new and moved ones have no status yet."""
-        if not self._prompts.exists():
-            return prompts
-        stored = self._prompts.read()
+    def _open_pairs(self, prompts: DataFrame, new_actions: DataFrame, before: Column) -> DataFrame:
+        """The pairs whose status may change; new and moved ones have none yet.
+
+        Those are the newly prompted, those not yet due ``before`` this batch, and those whose wait
+        a new action may fall into.
+        """
+        (versions,) = self._prompts.all_versions()
+        in_doubt = stack(
+            [
+                prompts,
+                versions.where(F.col("due_ts") > before),
+                narrow_to_changes(versions, "due_ts", new_actions, "first_ts"),
+            ]
+        )
         is_open = ~F.col("status").eqNullSafe("answered")
         earliest = F.min(F.struct("prompted_ts", F.col("status").isNull(), "status"))
         return (
-            stack([prompts, narrow_to_keys(stored, prompts, PAIR), stored.where(is_open)])
+            stack([prompts, self._prompts.read_keys_of(in_doubt, PAIR)])
             .groupBy(PAIR)
             .agg(earliest["prompted_ts"].alias("prompted_ts"), earliest["status"].alias("status"))
             .where(is_open)
@@ -124,3 +133,7 @@ class LiveNudges(LiveMerge):
             .where(~F.col("status").eqNullSafe(F.col("old_status")))
             .drop("old_status")
         )
+
+
+def _time_on(clock: DataFrame) -> Column:
+    return time_literal(clock.first().loaded_at)

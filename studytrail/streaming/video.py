@@ -46,18 +46,22 @@ class LiveVideoAttribution(LiveMerge):
         stored = self._events.all_versions()
         tiers = find_tiers(*delivery, *stored, *self._windows.all_versions())
         self._windows.upsert(self._moved_windows(delivery.messages, tiers), label)
+        students, events = delivery.stacked(), timed_events(delivery.video)
+        for rows in stored:
+            again = narrow_to_changes(rows, "event_ts", self._changes(events, label), "since")
+            events = stack([events, narrow_to_keys(again, students, ["student_id"])])
+        windows = self._windows.read_keys_of(students, ["student_id"])
+        self._events.upsert(_placed(events, windows, tiers=tiers), label)
 
-        def of_its_students(rows: DataFrame) -> DataFrame:
-            return narrow_to_keys(rows, delivery.stacked(), ["student_id"])
+    def _changes(self, new_events: DataFrame, label: str) -> DataFrame:
+        """From when on stored events are in doubt.
 
-        new = timed_events(delivery.video)
-        # A new event without progress must not replace a stored twin that says -1.
-        twins = new.where(~present("progress_percent")).withColumnRenamed("event_ts", "since")
+        That is where a window moved, and where a new event lacks its progress, since it must not
+        replace a stored twin that says -1.
+        """
         moved = self._windows.written_by(label).withColumnRenamed("window_start_ts", "since")
-        again = (narrow_to_changes(rows, stack([twins, moved]), "since") for rows in stored)
-        events = stack([new, *map(of_its_students, again)])
-        windows = of_its_students(self._windows.read())
-        self._events.upsert(_placed(events, windows, tiers=tiers), label)
+        lacking = new_events.where(~present("progress_percent"))
+        return stack([moved, lacking.withColumnRenamed("event_ts", "since")])
 
     def _moved_windows(self, messages: DataFrame, tiers: list[Tier]) -> DataFrame:
         """The windows that the new messages open, or whose start or end they change."""
@@ -67,7 +71,7 @@ class LiveVideoAttribution(LiveMerge):
         bounds = ["window_start_ts", "window_end_ts"]
         if not self._windows.exists():
             return open_windows(prompts, self._rules, tiers=tiers).select(*PAIR, *bounds)
-        stored = narrow_to_keys(self._windows.read(), prompts, ["student_id"])
+        stored = self._windows.read_keys_of(prompts, ["student_id"])
         earliest = (
             stack([prompts, stored])
             .groupBy(PAIR)
@@ -115,5 +119,5 @@ class LiveViewingProgress(LiveTable[Logs]):
         new_events = self._events.written_by(label)
         events = narrow_to_keys(self._events.read(), new_events, ["slice", *PAIR]).distinct()
         self._slices.upsert(viewing.slice_summaries(events, self._slice_minutes), label)
-        slices = narrow_to_keys(self._slices.read(), self._slices.written_by(label), ["pair"])
+        slices = self._slices.read_keys_of(self._slices.written_by(label), ["pair"])
         self._result.upsert(viewing.viewing_state(slices), label)

@@ -61,7 +61,7 @@ _PAYLOADS = [
 ]
 
 _EXPORTS = {
-    "one/crm_students.csv": "﻿student_id,grade,parent_phone,note\r\n007,7,+9990001,x\r\n"
+    "one/crm_students.csv": "\ufeffstudent_id,grade,parent_phone,note\r\n007,7,+9990001,x\r\n"
     "\r\nS2,seven,NA\r\nS3,99999999999999999999\r\n S4 ,+8,,\r\n",
     "one/bq_messages.csv": "student_id,activity_id,message_ts,direction,message_type,payload\n"
     '007,A,2026-08-03 08:00:00,outbound,video_link,"{""text"": ""a, b\\n\r\n\nc""}"\n'

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import random
+
 from studytrail import Warehouse
 from studytrail.sources import jobs
 from studytrail.sources.csv_exports import CsvExports
@@ -11,7 +15,7 @@ from tests.support import assert_rows, landed, lay_out, write_tables
 
 def test_fields_are_matched_by_name_and_arrive_undamaged(spark, tmp_path):
     files = {
-        "a/crm_students.csv": '﻿grade,student_id,parent_phone\r\n+7,007,+9990001\r\n7.0,"NA"\r\n',
+        "a/crm_students.csv": '\ufeffgrade,student_id,parent_phone\r\n+7,007,+9990001\r\n7.0,"NA"\r\n',
         "b/crm_students.csv": "student_id,house\n\n s1 ,Red\n",
         "b/bq_messages.csv": 'payload,student_id\n"{""text"": ""a,b\\\\""\n}",s1\n',
     }
@@ -24,6 +28,26 @@ def test_fields_are_matched_by_name_and_arrive_undamaged(spark, tmp_path):
     assert dict(exports.read(VIDEO).dtypes)["progress_percent"] == "double"
 
 
+def test_any_text_survives_any_way_of_writing_the_file(spark, tmp_path):
+    chance, files, expected = random.Random(9), {}, []
+    pieces = [",", '"', "\n", "\r", "\r\n", "\\", " ", "\0", "\ufeff", "\u2028", "#", "é", "NA"]
+    names = ["payload", "a.b `c`", "path", "two\nlines"]
+    for school in range(30):
+        header, text = chance.sample(names, len(names)), io.StringIO()
+        quoting = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        writer = csv.DictWriter(text, header, quoting=quoting)
+        writer.writeheader()
+        for _ in range(chance.randrange(20)):
+            row = {name: "".join(chance.choices(pieces, k=chance.randrange(5))) for name in names}
+            writer.writerow(row)
+            values = (None if row[name] in ("", "NA") else row[name] for name in sorted(names))
+            expected.append((f"_{school}/notes.csv", *values))
+        files[f"_{school}/notes.csv"] = chance.choice(["", "\ufeff"]) + text.getvalue()
+    exports = CsvExports.find(spark, lay_out(tmp_path / "in", files))
+    exports.load(Warehouse(spark, str(tmp_path / "out")), ["notes"])
+    assert_rows(spark.table("source.notes"), expected)
+
+
 def test_a_bad_file_loads_nothing_and_stops_no_other(spark, tmp_path):
     # Each of these but the first is corrupted on purpose.
     files = {

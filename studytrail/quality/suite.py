@@ -6,6 +6,7 @@ import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def run_source_tests(warehouse: Warehouse, sources: Mapping[str, DataFrame]) ->
         try:
             findings = test.check(table, sources[table])
             failures = findings.agg(F.sum(F.expr(test.failures_per_finding))).first()[0] or 0
-        except PySparkException:
+        except (PySparkException, Py4JJavaError):
             _log.exception("test %s could not run on %s", *case)
             return (*case, None, "error")
         return (*case, failures, "fail" if failures else "pass")

@@ -7,7 +7,6 @@ files of other kinds are skipped. A file loads completely or not at all, and nev
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,7 +18,7 @@ from studytrail.session import checkpoint, run_together
 from studytrail.sources import export_files
 from studytrail.sources.schemas import EXPORT_SCHEMAS, SOURCES
 from studytrail.storage.folder import Folder
-from studytrail.storage.warehouse import Warehouse
+from studytrail.storage.warehouse import Warehouse, is_plain_name
 
 # What spreadsheets and export tools write for a missing value.
 NULL_MARKERS = (
@@ -135,7 +134,7 @@ class CsvExports:
         """Replace the source tables and the load report, and return the tables as written."""
 
         def load_table(name: str) -> DataFrame:
-            if re.fullmatch(r"[a-z0-9_]+", name):
+            if is_plain_name(name):
                 return warehouse.replace_table("source", name, self.read(name))
             # The catalog can't hold this name, so the table is only stored.
             table = warehouse.table("source", name)
@@ -143,9 +142,8 @@ class CsvExports:
             return table.read()
 
         names = table_names or self.table_names()
-        tables = dict(zip(names, run_together(self._spark, load_table, names)))
         warehouse.replace_table("quality", "csv_load_report", self.report())
-        return tables
+        return dict(zip(names, run_together(self._spark, load_table, names)))
 
     def column_types(self) -> DataFrame:
         """How many of a table's files give each column each type, to show where exports drift."""

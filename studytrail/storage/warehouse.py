@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import threading
 import uuid
@@ -19,6 +20,11 @@ from studytrail.storage.table import Table
 _CATALOG_CHANGE = threading.Lock()
 
 
+def is_plain_name(name: str) -> bool:
+    """Whether any catalog and file system can hold a table of this name."""
+    return re.fullmatch(r"[a-z0-9][a-z0-9_]{0,127}", name) is not None
+
+
 class Warehouse:
     """Keeps each table under ``location/NAMESPACE/NAME`` and lists it as ``NAMESPACE.NAME``.
 
@@ -53,9 +59,10 @@ class Warehouse:
         return identifier(self.namespace(layer), name)
 
     def path(self, layer: str, name: str) -> str:
-        """A table's folder. Names can come from data, so unusual characters are spelled out."""
-        safe_name = re.sub(r"[^a-z0-9_]", lambda found: f"-{ord(found[0]):x}-", name)
-        return f"{self.location}/{self.namespace(layer)}/{safe_name}"
+        """A table's folder. Names can come from data, so an unusual one is replaced by a digest."""
+        if not is_plain_name(name):
+            name = f"table-{hashlib.sha256(name.encode()).hexdigest()}"
+        return f"{self.location}/{self.namespace(layer)}/{name}"
 
     def table(self, layer: str, name: str) -> Table:
         """The stored table, whether or not it has been written yet."""

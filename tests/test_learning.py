@@ -54,7 +54,7 @@ def _disowned_from(logs: Logs, moment) -> Logs:
     return Logs.from_stacked(logs.with_times().stacked().withColumns(ids).drop("happened_at"))
 
 
-def test_follow_on_values_solve_their_equations(spark, awkward_tables):
+def test_follow_on_values_solve_their_equations(spark, awkward_tables, either_tier):
     paths = _paths(awkward_tables).values()
     students = Counter(activity for path in paths for activity in path)
     ends, index = Counter(path[-1] for path in paths), list(students).index
@@ -68,7 +68,7 @@ def test_follow_on_values_solve_their_equations(spark, awkward_tables):
     )
 
 
-def test_ability_and_difficulty_are_the_ridge_solution(spark, awkward_tables):
+def test_ability_and_difficulty_are_the_ridge_solution(spark, awkward_tables, either_tier):
     quizzes = "FROM {} WHERE assessment_type = 'quiz' AND percentage IS NOT NULL"
     scores = defined(awkward_tables, "score_percentages", quizzes)
     sides = [{("student", row[0]), ("activity", row[1])} for row in scores]

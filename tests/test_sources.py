@@ -15,7 +15,8 @@ from tests.support import assert_rows, landed, lay_out, write_tables
 
 def test_fields_are_matched_by_name_and_arrive_undamaged(spark, tmp_path):
     files = {
-        "a/crm_students.csv": '\ufeffgrade,student_id,parent_phone\r\n+7,007,+9990001\r\n7.0,"NA"\r\n',
+        "a/crm_students.csv": "\ufeffgrade,student_id,parent_phone\r\n"
+        '+7,007,+9990001\r\n7.0,"NA"\r\n',
         "b/crm_students.csv": "student_id,house\n\n s1 ,Red\n",
         "b/bq_messages.csv": 'payload,student_id\n"{""text"": ""a,b\\\\""\n}",s1\n',
     }

@@ -157,8 +157,8 @@ class Table:
     def _newest(self, versions: DataFrame, folders: int) -> DataFrame:
         if folders == 1:
             return versions.drop("_age")
-        place = F.row_number().over(Window.partitionBy(self.key).orderBy("_age"))
-        return versions.withColumn("_age", place).where("_age = 1").drop("_age")
+        newer = F.lag("_age").over(Window.partitionBy(self.key).orderBy("_age"))
+        return versions.withColumn("_newer", newer).where("_newer IS NULL").drop("_age", "_newer")
 
     def _scan(self, commit: dict, *names: str) -> DataFrame:
         schema = StructType.fromJson(commit["schema"])

@@ -68,7 +68,6 @@ class LiveTable(ABC, Generic[Source]):
         cores = self.spark.sparkContext.defaultParallelism
         wanted = {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         }

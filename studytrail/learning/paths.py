@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytrail.functions.columns import present, stack
@@ -92,10 +92,10 @@ def recommend_with_hold_out(paths: DataFrame, places: int = 5) -> Evaluated:
         .where("taken = 0")
     )
 
-    def best(*order) -> DataFrame:
+    def best(*order: Column) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("student_id").orderBy(*order, "activity_id"))
-        ranked = candidates.select("student_id", place.alias("place"), "activity_id", student[1])
-        return ranked.where(F.col("place") <= places)
+        ranked = candidates.withColumn("place", place).where(F.col("place") <= places)
+        return ranked.select("student_id", "place", "activity_id", "held_out_activity_id")
 
     hits = F.count_if(F.col("activity_id") == F.col("held_out_activity_id"))
     hit_rate, by_rank = F.try_divide(hits, F.lit(size["students"])), F.asc_nulls_last("rank")

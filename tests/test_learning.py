@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from studytrail import Logs, read_logs
 from studytrail.functions.times import time_literal
 from studytrail.learning import dropout, help_messages, jobs, quiz_completion, segments
+from studytrail.learning.paths import recommend_with_hold_out, student_paths
 from studytrail.sources.schemas import PAIR
 from tests.support import assert_rows, defined, logs_of, message, play, prompt, write_tables
 
@@ -225,6 +226,18 @@ def test_recommendations_are_new_to_the_student_and_honestly_scored(spark, reque
     assert folder == "awkward_tables" or hits >= 2 * popular_hits
 
 
+def test_recommendations_learn_nothing_from_the_held_out_stops(spark):
+    def recommended(last: str):
+        routes = {**{f"s{n}": f"ab{last}" for n in range(4)}, "t": "bx", "u": "yz", "v": "y"}
+        stops = [(s, name, 10 * n) for s in routes for n, name in enumerate(routes[s])]
+        rows = [row for s, a, hour in stops for row in (prompt(s, a, hour), play(s, hour, 5.0))]
+        found = recommend_with_hold_out(student_paths(logs_of(spark, rows))).rows
+        return found.select("place", "activity_id").distinct()
+
+    for last in "yz":
+        assert_rows(recommended(last), [(1, "x"), (2, "y"), (3, "z")])
+
+
 def test_uplift_recovers_a_planted_effect_that_a_plain_comparison_gets_backwards(spark, tmp_path):
     chance, rows = random.Random(8), []
     for student in map(str, range(6000)):

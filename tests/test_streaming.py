@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from studytrail.sources.schemas import LOGS, VIDEO
+from studytrail.sources.schemas import LOGS, MESSAGES, VIDEO
 from studytrail.streaming.aggregates import LiveMessageSignals
 from studytrail.streaming.csv_ingest import LiveCsvIngest
 from studytrail.streaming.engagement import LiveFunnel, LiveNudges
@@ -52,6 +52,21 @@ def test_a_replayed_batch_is_not_counted_twice(deliver):
     assert_rows(signals.select("total_messages", "first_message_ts"), [(3, at(2))])
 
 
+def test_a_running_stream_takes_in_what_arrives(spark, tmp_path):
+    live = LiveMessageSignals(spark, f"{tmp_path}/live")
+    query = live.start(stream_logs(spark, f"{tmp_path}/inbox"), every="200 milliseconds")
+    try:
+        for number in (1, 2):
+            rows = table_of(spark, MESSAGES, [prompt("s", "a", number)])
+            rows.write.parquet(f"{tmp_path}/inbox/{MESSAGES}/{number}")
+            # The first wait can end with a look into the inbox that began before the write.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_rows(live.read().select("total_messages"), [(number,)])
+    finally:
+        query.stop()
+
+
 def test_late_prompts_bring_events_in_move_them_and_drop_them(deliver):
     def attributed(*rows):
         return deliver(LiveVideoAttribution, *rows).select("activity_id", "progress_percent")

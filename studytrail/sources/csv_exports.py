@@ -6,6 +6,7 @@ files of other kinds are skipped. A file loads completely or not at all, and nev
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Iterable, Sequence
 
@@ -15,7 +16,7 @@ from pyspark.sql.types import DataType, DoubleType, LongType
 
 from studytrail.functions.columns import first_match, stack
 from studytrail.session import checkpoint, run_together
-from studytrail.sources import export_files
+from studytrail.sources import csv_pieces, csv_records, export_files
 from studytrail.sources.schemas import EXPORT_SCHEMAS, SOURCES
 from studytrail.storage.folder import Folder
 from studytrail.storage.warehouse import Warehouse, is_plain_name
@@ -50,7 +51,9 @@ _DECIMAL_NUMBER = r"^[+-]?(\d++\.?\d*+|\.\d+)([eE][+-]?\d+)?\z"
 # From narrowest to widest: a column takes the widest type that any of its fields needs.
 _INFERRED_TYPES = ("empty", "bigint", "double", "string")
 
-_BYTES_PER_TASK = 128 * 2**20
+_BYTES_PER_PIECE = 32 * 2**20
+_BYTES_PER_TASK = 8 * _BYTES_PER_PIECE
+_MOST_TASKS = 100_000
 
 
 def unpack_files(files: DataFrame, folder: str) -> DataFrame:
@@ -79,52 +82,67 @@ class CsvExports:
         files: The ``path`` within the folder and the ``size`` of each file.
         folder: The folder that holds one subfolder per school.
         flat: Whether ``folder`` is instead a single export, with the files right inside it.
+        piece_bytes: Larger files are cut into pieces of about this size, which tasks share out.
     """
 
-    def __init__(self, files: DataFrame, folder: str, flat: bool = False) -> None:
+    def __init__(
+        self, files: DataFrame, folder: str, flat: bool = False, piece_bytes: int = _BYTES_PER_PIECE
+    ) -> None:
         self._spark = files.sparkSession
         self._root = Folder(self._spark, folder).location
-        spread = files.repartition(self._tasks(), "path")
         table_name = table_name_of("path", flat)
-        is_loadable = table_name.isNotNull()
-        inspected = export_files.inspect_files(spread.where(is_loadable), self._root)
-        status = first_match(
-            {"skipped": ~is_loadable, "failed": F.col("problem").isNotNull()}, otherwise="loaded"
-        )
-        self._files = checkpoint(
-            stack([inspected, spread.where(~is_loadable)]).withColumns(
-                {"table_name": table_name, "status": status}
+        files = checkpoint(files)
+        pieces = self._pieces_of(files.where(table_name.isNotNull()), piece_bytes)
+        problem = F.min("problem").over(Window.partitionBy("path"))
+        self._pieces = checkpoint(
+            csv_records.inspect_pieces(pieces, self._root).withColumns(
+                {"table_name": table_name, "problem": problem}
             )
         )
-        self._loaded = self._files.where(F.col("status") == "loaded")
+        self._loaded = self._pieces.where(F.col("problem").isNull())
+        self._skipped = files.where(table_name.isNull())
 
     @classmethod
-    def find(cls, spark: SparkSession, folder: str, flat: bool = False) -> CsvExports:
+    def find(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        flat: bool = False,
+        piece_bytes: int = _BYTES_PER_PIECE,
+    ) -> CsvExports:
         """All files in ``folder``."""
-        return cls(export_files.list_files(spark, Folder(spark, folder).location), folder, flat)
+        files = export_files.list_files(spark, Folder(spark, folder).location)
+        return cls(files, folder, flat, piece_bytes)
 
     def report(self) -> DataFrame:
         """What becomes of each file: its table, status and number of records, or its problem."""
+        inspected = self._pieces.groupBy("path", "table_name", "problem").agg(
+            F.sum(F.when(F.col("problem").isNull(), F.col("records"))).alias("records")
+        )
+        status = first_match(
+            {"skipped": F.col("table_name").isNull(), "failed": F.col("problem").isNotNull()},
+            otherwise="loaded",
+        )
         rows_loaded = F.coalesce("records", F.lit(0)).alias("rows_loaded")
-        return self._files.select("path", "table_name", "status", rows_loaded, "problem")
+        return stack([inspected, self._skipped]).select(
+            "path", "table_name", status.alias("status"), rows_loaded, "problem"
+        )
 
     def table_names(self) -> list[str]:
         """The four sources, which always exist, and every other table that a file gives."""
-        found = self._loaded.select("table_name").distinct().collect()
-        return sorted({*SOURCES, *(row.table_name for row in found)})
+        return sorted({*SOURCES, *self._column_bytes})
 
     def read(self, table_name: str) -> DataFrame:
         """All records for a table: ``path``, the declared columns, then any others as text."""
-        files = self._loaded.where(F.col("table_name") == table_name)
-        columns = files.select(F.explode("header").alias("name"), "size").groupBy("name").sum()
-        bytes_by_header = dict(columns.collect())
+        found = self._column_bytes.get(table_name, {})
         declared = {field.name: field.dataType for field in EXPORT_SCHEMAS.get(table_name, ())}
-        headers = [*declared, *sorted(bytes_by_header.keys() - declared.keys())]
-        tasks = self._tasks(max(bytes_by_header.values(), default=0))
-        records = export_files.read_records(files.repartition(tasks, "path"), self._root, headers)
+        headers = [*declared, *sorted(found.keys() - declared.keys())]
+        pieces = self._loaded.where(F.col("table_name") == table_name)
+        spread = self._spread(pieces, max(found.values(), default=0))
+        records = csv_records.read_records(spread, self._root, headers)
         values = (
-            _typed(F.col("fields")[place], declared.get(header))
-            for place, header in enumerate(headers)
+            _typed(F.col(field), declared.get(header))
+            for field, header in zip(records.columns[1:], headers)
         )
         return records.select("path", *values).toDF(*_distinct_names(["path", *headers]))
 
@@ -132,40 +150,40 @@ class CsvExports:
         self, warehouse: Warehouse, table_names: Sequence[str] | None = None
     ) -> dict[str, DataFrame]:
         """Replace the source tables and the load report, and return the tables as written."""
+        tables = {name: self.read(name) for name in table_names or self.table_names()}
 
         def load_table(name: str) -> DataFrame:
             if is_plain_name(name):
-                return warehouse.replace_table("source", name, self.read(name))
+                return warehouse.replace_table("source", name, tables[name])
             # The catalog can't hold this name, so the table is only stored.
             table = warehouse.table("source", name)
-            table.replace(self.read(name))
+            table.replace(tables[name])
             return table.read()
 
-        names = table_names or self.table_names()
         warehouse.replace_table("quality", "csv_load_report", self.report())
-        return dict(zip(names, run_together(self._spark, load_table, names)))
+        return dict(zip(tables, run_together(self._spark, load_table, tables)))
 
     def column_types(self) -> DataFrame:
         """How many of a table's files give each column each type, to show where exports drift."""
         field = F.col("field")
         needed = (
-            F.when(field.isNull() | field.isin(*NULL_MARKERS), _INFERRED_TYPES.index("empty"))
+            F.when(field.isin(*NULL_MARKERS), _INFERRED_TYPES.index("empty"))
             .when(_typed(field, LongType()).isNotNull(), _INFERRED_TYPES.index("bigint"))
             .when(field.rlike(_DECIMAL_NUMBER), _INFERRED_TYPES.index("double"))
             .otherwise(_INFERRED_TYPES.index("string"))
         )
+        total_bytes = sum(max(columns.values()) for columns in self._column_bytes.values())
         widest = (
-            export_files.read_records(self._loaded.repartition(self._tasks(), "path"), self._root)
-            .select("path", F.posexplode("fields").alias("place", "field"))
+            csv_records.distinct_fields(self._spread(self._loaded, total_bytes), self._root)
             .groupBy("path", "place")
             .agg(F.max(needed).alias("widest"))
         )
         inferred_type = F.lit(list(_INFERRED_TYPES))[F.coalesce("widest", F.lit(0))]
         table_files = F.sum("first_columns").over(Window.partitionBy("table_name"))
         return (
-            self._loaded.select(
-                "path", "table_name", F.posexplode("header").alias("place", "column_name")
-            )
+            self._loaded.select("path", "table_name", "header")
+            .distinct()
+            .select("path", "table_name", F.posexplode("header").alias("place", "column_name"))
             .join(widest, ["path", "place"], "left")
             .groupBy("table_name", "column_name", inferred_type.alias("inferred_type"))
             .agg(
@@ -176,8 +194,32 @@ class CsvExports:
             .drop("first_columns")
         )
 
-    def _tasks(self, total_bytes: int = 0) -> int:
-        return max(self._spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
+    @functools.cached_property
+    def _column_bytes(self) -> dict[str, dict[str, int]]:
+        """By table and header name, the size of the loaded files that have that column."""
+        columns = self._loaded.withColumn("name", F.explode("header")).groupBy("table_name", "name")
+        found: dict[str, dict[str, int]] = {}
+        for table_name, name, size in columns.agg(F.expr("sum(end - start)")).collect():
+            found.setdefault(table_name, {})[name] = size
+        return found
+
+    def _pieces_of(self, files: DataFrame, piece_bytes: int) -> DataFrame:
+        is_large = F.col("size") > piece_bytes
+        total_bytes, large_files = files.agg(F.sum("size"), F.count_if(is_large)).first()
+        pieces = csv_pieces.whole_files(files.where(~is_large))
+        if large_files:
+            tasks = self._tasks(total_bytes)
+            cut = csv_pieces.cut_files(files.where(is_large), self._root, piece_bytes, tasks)
+            pieces = pieces.unionByName(cut)
+        return self._spread(pieces, total_bytes or 0)
+
+    def _spread(self, pieces: DataFrame, total_bytes: int) -> DataFrame:
+        return pieces.repartition(self._tasks(total_bytes), "path", "start")
+
+    def _tasks(self, total_bytes: int) -> int:
+        """Enough tasks to keep each one short, and one per core unless there is little to read."""
+        busy_cores = min(self._spark.sparkContext.defaultParallelism, 1 + total_bytes // 2**20)
+        return max(busy_cores, min(total_bytes // _BYTES_PER_TASK, _MOST_TASKS))
 
 
 def _typed(field: Column, kind: DataType | None) -> Column:

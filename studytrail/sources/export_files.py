@@ -1,32 +1,25 @@
-"""Listing, checking and reading the files of export folders inside Spark tasks.
+"""Reaching the files of export folders from inside Spark tasks.
 
-Spark's CSV source can't load these exports: it binds columns by position although each school
-orders them its own way, can't reject a single file, and passes over empty files in silence. So
-Spark spreads the paths over tasks, and each task streams its files through Python's ``csv``.
 All paths are relative to ``root``, a fully qualified location.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import itertools
 import posixpath
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 # Hadoop's names for file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-_RECORDS_PER_BATCH = 10_000
-_LONGEST_FIELD = 2**31 - 1
-_TEXTS = pa.list_(pa.string())
+_ROWS_PER_BATCH = 10_000
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -72,48 +65,18 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return entries.mapInArrow(walk, "path string, size bigint")
 
 
-def inspect_files(files: DataFrame, root: str) -> DataFrame:
-    """Read each file through: its ``header``, its number of ``records``, or its ``problem``."""
-    findings = pa.schema(
-        {
-            "path": pa.string(),
-            "size": pa.int64(),
-            "header": _TEXTS,
-            "records": pa.int64(),
-            "problem": pa.string(),
-        }
-    )
+def read_each(
+    rows: DataFrame, root: str, read: Callable[[pa.NativeFile, dict], pa.Table], schema: pa.Schema
+) -> DataFrame:
+    """Open the file at each row's ``path``, and stack what ``read`` makes of file and row."""
 
-    def inspect(batches: Batches) -> Batches:
+    def read_all(batches: Batches) -> Batches:
         store, base = _open(root)
-        for batch in batches:
-            found = [file | _inspect(store, f"{base}/{file['path']}") for file in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(found, findings)
+        for row in _rows(batches):
+            with store.open_input_file(f"{base}/{row['path']}") as file:
+                yield from read(file, row).to_batches(_ROWS_PER_BATCH)
 
-    return files.select("path", "size").mapInArrow(
-        inspect, "path string, size bigint, header array<string>, records bigint, problem string"
-    )
-
-
-def read_records(files: DataFrame, root: str, names: Sequence[str] | None = None) -> DataFrame:
-    """Each data record's ``path`` and ``fields``: those under ``names``, or all in file order."""
-
-    def read(batches: Batches) -> Batches:
-        store, base = _open(root)
-
-        def records_of(path: str) -> Iterator[tuple[str, list[str | None]]]:
-            records = _records(store, f"{base}/{path}")
-            header = next(records)
-            places = [header.index(n) if n in header else len(header) for n in names or header]
-            for record in records:
-                yield path, [record[place] if place < len(record) else None for place in places]
-
-        records = (record for file in _rows(batches) for record in records_of(file["path"]))
-        while chunk := list(itertools.islice(records, _RECORDS_PER_BATCH)):
-            paths, fields = zip(*chunk)
-            yield pa.record_batch({"path": paths, "fields": pa.array(fields, _TEXTS)})
-
-    return files.select("path").mapInArrow(read, "path string, fields array<string>")
+    return rows.mapInArrow(read_all, from_arrow_schema(schema))
 
 
 def _open(root: str) -> tuple[fs.FileSystem, str]:
@@ -125,28 +88,3 @@ def _open(root: str) -> tuple[fs.FileSystem, str]:
 
 def _rows(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
-
-
-def _records(store: fs.FileSystem, path: str) -> Iterator[list[str]]:
-    """A file's records, header first, without a byte-order mark or empty lines."""
-    csv.field_size_limit(_LONGEST_FIELD)
-    stream = store.open_input_stream(path, compression=None)
-    with io.TextIOWrapper(stream, encoding="utf-8-sig", newline="") as text:
-        yield from filter(None, csv.reader(text, strict=True))
-
-
-def _inspect(store: fs.FileSystem, path: str) -> dict:
-    records = _records(store, path)
-    try:
-        header = next(records, None)
-        if header is None:
-            return {"problem": "the file has no header"}
-        if len(set(header)) < len(header):
-            return {"problem": "the header repeats a name"}
-        count = 0
-        for count, record in enumerate(records, 1):
-            if len(record) > len(header):
-                return {"problem": f"record {count} has more fields than the header"}
-    except (csv.Error, UnicodeDecodeError) as error:
-        return {"problem": f"the file is not valid CSV in UTF-8: {error}"}
-    return {"header": header, "records": count}

@@ -5,6 +5,10 @@ from __future__ import annotations
 import csv
 import io
 import random
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
 
 from studytrail import Warehouse
 from studytrail.sources import jobs
@@ -29,7 +33,8 @@ def test_fields_are_matched_by_name_and_arrive_undamaged(spark, tmp_path):
     assert dict(exports.read(VIDEO).dtypes)["progress_percent"] == "double"
 
 
-def test_any_text_survives_any_way_of_writing_the_file(spark, tmp_path):
+@pytest.mark.parametrize("piece_bytes", [1, 23, 2**20])
+def test_any_text_survives_any_way_of_writing_and_cutting_the_file(spark, tmp_path, piece_bytes):
     chance, files, expected = random.Random(9), {}, []
     pieces = [",", '"', "\n", "\r", "\r\n", "\\", " ", "\0", "\ufeff", "\u2028", "#", "é", "NA"]
     names = ["payload", "a.b `c`", "path", "two\nlines"]
@@ -44,22 +49,41 @@ def test_any_text_survives_any_way_of_writing_the_file(spark, tmp_path):
             values = (None if row[name] in ("", "NA") else row[name] for name in sorted(names))
             expected.append((f"_{school}/notes.csv", *values))
         files[f"_{school}/notes.csv"] = chance.choice(["", "\ufeff"]) + text.getvalue()
-    exports = CsvExports.find(spark, lay_out(tmp_path / "in", files))
+    exports = CsvExports.find(spark, lay_out(tmp_path / "in", files), piece_bytes=piece_bytes)
     exports.load(Warehouse(spark, str(tmp_path / "out")), ["notes"])
     assert_rows(spark.table("source.notes"), expected)
 
 
-def test_a_bad_file_loads_nothing_and_stops_no_other(spark, tmp_path):
+def test_one_large_file_is_shared_out_and_read_as_if_whole(spark, tmp_path):
+    # Stray quotes, quoted text that looks like records, and NULs are planted to mislead the cuts.
+    fields = ['5" tall', '"a,b\nc,d"', '"\n"', '",""\n"",x"', '"\0,\x01\x03"', "\ufeff", "w" * 80]
+    chance = random.Random(4)
+    widths = chance.choices([1, 2, 2, 2], k=250_000)
+    text = "a,b\n" + "\n".join(",".join(chance.choices(fields, k=width)) for width in widths)
+    expected = Counter(tuple([*record, None][:2]) for record in csv.reader(io.StringIO(text[4:])))
+    folder = lay_out(tmp_path, {"t.csv": text})
+    for piece_bytes in (2**25, 2**16):
+        records = CsvExports.find(spark, folder, flat=True, piece_bytes=piece_bytes).read("t")
+        assert_rows(records.groupBy("a", "b").count(), [(*key, n) for key, n in expected.items()])
+    per_task = records.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 250_000 * 0.7
+
+
+@pytest.mark.parametrize("piece_bytes", [3, 2**20])
+def test_a_bad_file_loads_nothing_and_stops_no_other(spark, tmp_path, piece_bytes):
     # Each of these but the first is corrupted on purpose.
     files = {
         "good/t.csv": "a,b\n1,2\n",
         "long/t.csv": "a,b\n3,4\n5,6,\n",
         "empty/t.csv": "",
         "unclosed/t.csv": 'a,b\n"7,8\n',
+        "unclosed-last/t.csv": 'a,b\n1,2\n7,"8\n9,0\n',
+        "blank/t.csv": "\ufeff\r\n\n",
         "twice/t.csv": "a,a\n1,2\n",
         "binary/t.csv": b"a,b\n\xff\xfe,1\n",
+        "binary-later/t.csv": b"a,b\n" + b"1,2\n" * 3000 + b"\xff,1\n",
     }
-    exports = CsvExports.find(spark, lay_out(tmp_path, files))
+    exports = CsvExports.find(spark, lay_out(tmp_path, files), piece_bytes=piece_bytes)
     assert_rows(exports.read("t"), [("good/t.csv", "1", "2")])
     explained = exports.report().where("status = 'failed' AND problem IS NOT NULL")
     assert_rows(explained.select("path", "rows_loaded"), [(path, 0) for path in list(files)[1:]])

@@ -48,7 +48,7 @@ def similar_audiences(spine: DataFrame, similarity: float = 0.25) -> DataFrame:
     Pairs are reported from three quarters of it on, so that a low estimate loses next to none.
     """
     sketches = materialize(audience_sketches(spine))
-    pairs = _candidates(_probes(sketches, similarity), similarity)
+    pairs = candidate_pairs(sketches, similarity)
     for side in "ab":
         tickets = sketches.select("activity_id", "tickets").toDF(f"activity_{side}", side)
         pairs = join_by_key(pairs, tickets, [f"activity_{side}"])
@@ -58,42 +58,42 @@ def similar_audiences(spine: DataFrame, similarity: float = 0.25) -> DataFrame:
     )
 
 
+def candidate_pairs(sketches: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of activities that share a probe and are close enough in size to be similar."""
+    probes = _probes(sketches, similarity)
+    first, second = (probes.toDF("ticket", f"activity_{side}", f"students_{side}") for side in "ab")
+    sizes = "students_a", "students_b"
+    return (
+        first.join(second.hint("merge"), "ticket")
+        .where(F.col("activity_a") < F.col("activity_b"))
+        .where(F.least(*sizes) >= similarity * F.greatest(*sizes))
+        .drop("ticket")
+        .distinct()
+    )
+
+
 def _probes(sketches: DataFrame, similarity: float) -> DataFrame:
     """The tickets by which each activity looks for partners.
 
-    An account that gets every activity would bring all of them together. Widespread students are
-    therefore left out where they are too few to make two audiences similar by themselves; a
-    similar audience then shares one of the remaining probes.
+    An account that gets every activity would bring all of them together. So each activity leaves
+    out its most widespread students, as many as are too few to make two audiences similar by
+    themselves. Similar audiences still meet through the rarest student whom they share.
     """
     lowest = F.explode(F.slice("tickets", 1, _PROBES)).alias("ticket")
     probes = sketches.select("activity_id", "students", lowest)
-    spread = probes.groupBy("ticket").agg((F.count("*") > _WIDESPREAD_ABOVE).alias("is_widespread"))
-    activity = Window.partitionBy("activity_id")
-    widespread = F.count_if("is_widespread").over(activity)
+    spread = F.col("count")
+    shared = probes.groupBy("ticket").count().where(spread > 1)
+    place = F.row_number().over(Window.partitionBy("activity_id").orderBy(spread.desc(), "ticket"))
     # Probes that are only a sample of the audience may understate them, so half the share will do.
     counted = F.when(F.col("students") <= _PROBES, F.col("students")).otherwise(_PROBES / 2)
-    can_decide = (widespread > 1) & (widespread >= similarity * counted)
     return (
-        join_by_key(probes, spread, ["ticket"])
-        .withColumn("is_needed", ~F.col("is_widespread") | can_decide)
+        join_by_key(probes, shared, ["ticket"])
+        .withColumn("is_needed", (spread <= _WIDESPREAD_ABOVE) | (place >= similarity * counted))
         .where("is_needed")
         .select("ticket", "activity_id", "students")
     )
 
 
-def _candidates(probes: DataFrame, similarity: float) -> DataFrame:
-    """The pairs that share a probe and are close enough in size to be similar."""
-    first, second = (probes.toDF("ticket", f"activity_{side}", f"students_{side}") for side in "ab")
-    sizes = "students_a", "students_b"
-    return (
-        first.join(second.hint("merge"), "ticket")
-        .where(F.col("activity_a") < F.col("activity_b"))
-        .where(F.least(*sizes) >= similarity * F.greatest(*sizes))
-        .drop("ticket")
-        .distinct()
-    )
-
-
 def _jaccard(a: Column, b: Column) -> Column:
     """The shared part of the tickets, up to where the first of two full sketches ends."""
     either = F.array_union(a, b)

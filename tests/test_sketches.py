@@ -115,3 +115,14 @@ def test_overlap_with_large_audiences_and_accounts_that_get_everything(spark):
     spine = [(str(n), name) for name, own in audiences.items() for n in (*own, "everywhere")]
     table = spark.createDataFrame(spine, "student_id string, activity_id string")
     _assert_overlap(overlap.similar_audiences(table.orderBy(F.rand(1))), spine)
+
+
+def test_an_account_in_every_activity_does_not_bring_all_schools_together(spark):
+    spine = [
+        (student, f"{school}-{n}")
+        for school, n in itertools.product("abcdef", range(70))
+        for student in ("everywhere", f"office-{school}", *(f"{school}-{n}-{k}" for k in range(3)))
+    ]
+    table = spark.createDataFrame(spine, "student_id string, activity_id string")
+    pairs = overlap.candidate_pairs(overlap.audience_sketches(table), similarity=0.25)
+    assert pairs.where("left(activity_a, 1) <> left(activity_b, 1)").isEmpty()

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from studytrail import catalog
-from studytrail.plans.build import attach, build, load_sources
+from studytrail.plans.build import attach, bronze_folders, build, load_sources
 from studytrail.plans.layers import all_models, with_upstream
 from studytrail.quality.suite import run_source_tests
 from studytrail.rules import DEFAULT_RULES, Rules
@@ -80,7 +80,8 @@ def _build(options: argparse.Namespace) -> bool:
     """Refresh the bronze, silver and gold models."""
     warehouse, rules = _warehouse(options), _rules(options)
     models = with_upstream(options.select, rules) if options.select else all_models(rules)
-    run = build(warehouse, _sources(warehouse, options), models, options.run_id)
+    sources = {} if options.from_bronze else _sources(warehouse, options)
+    run = build(warehouse, sources, models, options.run_id)
     for name in run.models:
         print(f"{run.status[name]:8}{run.relation(name)}")
     return all(map(run.is_complete, run.models))
@@ -113,9 +114,12 @@ def _stream(options: argparse.Namespace) -> bool:
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     spark = start_session()
+    warehouse = Warehouse(spark, options.output, dict(options.namespace))
     if folder := options.tables or options.exports:
         size_shuffles(spark, folder)
-    return Warehouse(spark, options.output, dict(options.namespace))
+    elif options.from_bronze:
+        size_shuffles(spark, *bronze_folders(warehouse))
+    return warehouse
 
 
 def _sources(warehouse: Warehouse, options: argparse.Namespace) -> dict[str, DataFrame]:
@@ -138,7 +142,9 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, command: Callable[[argparse.Namespace], bool], *shared: str):
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        added.set_defaults(command=command, namespace=[], tables=None, exports=None)
+        added.set_defaults(
+            command=command, namespace=[], tables=None, exports=None, from_bronze=False
+        )
         for option in shared:
             added.add_argument(option, **_SHARED_OPTIONS[option])
         return added
@@ -147,12 +153,18 @@ def _parser() -> argparse.ArgumentParser:
     add("list", _list)
     add("load", _load, *warehouse, "--flat").add_argument("--exports", required=True, **_EXPORTS)
 
-    test = add("test", _test, *warehouse, "--flat")
+    def add_sources(command: argparse.ArgumentParser):
+        sources = command.add_mutually_exclusive_group(required=True)
+        sources.add_argument("--tables", **_TABLES)
+        sources.add_argument("--exports", **_EXPORTS)
+        return sources
+
+    add_sources(add("test", _test, *warehouse, "--flat"))
+
     refresh = add("build", _build, *warehouse, "--flat", *rules)
-    for command in (test, refresh):
-        source = command.add_mutually_exclusive_group(required=True)
-        source.add_argument("--tables", **_TABLES)
-        source.add_argument("--exports", **_EXPORTS)
+    add_sources(refresh).add_argument(
+        "--from-bronze", action="store_true", help="start from the copies of an earlier build"
+    )
     models = [model.name for model in all_models()]
     refresh.add_argument(
         "--select", nargs="+", choices=models, metavar="MODEL", help="only these and what they read"
@@ -160,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--run-id", help="names the run; give it again to resume the run")
 
     sql = add("sql", _sql, *warehouse, *rules)
+    sql.set_defaults(from_bronze=True)
     sql.add_argument("query")
     sql.add_argument("--rows", type=int, default=_SHOWN_ROWS, help="how many rows to show")
 

@@ -40,8 +40,8 @@ class Build:
 
     Attributes:
         run_id: Pass this to ``build`` again to resume the run.
-        status: For each model ``built``, ``kept`` from an earlier start of the same run,
-            ``failed``, or ``skipped`` because something it reads is not complete.
+        status: For each model ``built``, ``kept`` as it was written earlier, ``failed``, or
+            ``skipped`` because something it reads is not complete.
         errors: Why each failed model failed.
     """
 
@@ -104,11 +104,16 @@ def build(
 
     A model that fails is reported, the models that read it are skipped, and the others go on.
     Each table records the ``run_id`` that wrote it. A new run replaces everything; starting a run
-    again keeps the tables that it finished and builds the rest.
+    again keeps the tables that it finished and builds the rest. A source that is left out of the
+    ``inputs`` keeps its earlier bronze copy, so that other rules can be applied without copying.
     """
-    waiting = list(all_models() if models is None else models)
-    run = Build(warehouse, {model.name: model for model in waiting}, run_id or uuid.uuid4().hex)
+    models = all_models() if models is None else models
+    run = Build(warehouse, {model.name: model for model in models}, run_id or uuid.uuid4().hex)
     _log.info("starting run %s", run.run_id)
+    for model in models:
+        if model.layer == "bronze" and model.inputs[0] not in inputs:
+            _keep_if_written(run, model)
+    waiting = [model for model in models if model.name not in run.status]
 
     def is_ready(model: Model) -> bool:
         return all(name in inputs or run.is_complete(name) for name in model.inputs)
@@ -143,6 +148,12 @@ def _build_model(run: Build, model: Model, inputs: Mapping[str, DataFrame]) -> s
     return "built"
 
 
+def _keep_if_written(run: Build, model: Model) -> None:
+    if run.warehouse.table(model.layer, model.name).exists():
+        run.warehouse.publish_table(model.layer, model.name)
+        run.status[model.name] = "kept"
+
+
 def attach(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
     """List the models of a warehouse that was built earlier in the catalog, for SQL to find.
 
@@ -153,9 +164,14 @@ def attach(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
         if model.materialized == "view":
             if all(map(run.is_complete, model.inputs)):
                 run.status[name] = _build_model(run, model, inputs={})
-        elif warehouse.table(model.layer, name).exists():
-            warehouse.publish_table(model.layer, name)
-            run.status[name] = "kept"
+        else:
+            _keep_if_written(run, model)
+
+
+def bronze_folders(warehouse: Warehouse) -> list[str]:
+    """The folders that hold the current bronze copies."""
+    copies = (warehouse.table("bronze", bronze_name(source)) for source in SOURCES)
+    return [folder for copy in copies if copy.exists() for folder in copy.folders()]
 
 
 def build_marts(

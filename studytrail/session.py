@@ -43,10 +43,11 @@ def start_session(master: str | None = None, config: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def size_shuffles(spark: SparkSession, input_folder: str) -> None:
+def size_shuffles(spark: SparkSession, *input_folders: str) -> None:
     """Fit the number of shuffle partitions to the size of the input, unless it is configured."""
     if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        needed = Folder(spark, input_folder).size(".") // _INPUT_BYTES_PER_PARTITION
+        size = sum(Folder(spark, folder).size(".") for folder in input_folders)
+        needed = size // _INPUT_BYTES_PER_PARTITION
         cores = spark.sparkContext.defaultParallelism
         spark.conf.set(_SHUFFLE_PARTITIONS, max(cores, min(needed, _MOST_PARTITIONS)))
 

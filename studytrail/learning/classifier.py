@@ -33,7 +33,7 @@ def as_features(numbers: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*filled)).alias("features")
 
 
-def learn_and_predict(examples: DataFrame, penalty: float = 0.01) -> Evaluated:
+def learn_and_predict(examples: DataFrame, penalty: float = 0.01) -> DataFrame:
     """Fit a logistic regression to the ``is_past`` examples, and add ``probability`` to the others.
 
     The examples also need ``features`` and a ``label`` of 0 or 1. Unless the past holds both
@@ -50,9 +50,14 @@ def learn_and_predict(examples: DataFrame, penalty: float = 0.01) -> Evaluated:
         learner = LogisticRegression(regParam=penalty, maxIter=25, tol=1e-4)
         held_out = learner.fit(examples.where(is_past)).transform(held_out)
         probability = vector_to_array("probability")[1]
-    scored = held_out.select(*kept, F.round(probability, _DECIMALS).alias("probability"))
+    return held_out.select(*kept, F.round(probability, _DECIMALS).alias("probability"))
+
+
+def evaluate(predictions: DataFrame) -> Evaluated:
+    """Measure how well ``probability`` foretold ``label``."""
+    label = F.col("label")
     rows, quality = materialize_and_measure(
-        scored,
+        predictions,
         examples=F.count("*"),
         positive_share=F.avg(label),
         brier_score=F.avg((F.col("probability") - label) ** 2),
@@ -60,4 +65,4 @@ def learn_and_predict(examples: DataFrame, penalty: float = 0.01) -> Evaluated:
     has_both_labels = 0 < (quality["positive_share"] or 0) < 1
     ranking = BinaryClassificationEvaluator(rawPredictionCol="probability")
     area = ranking.evaluate(rows) if has_both_labels else None
-    return Evaluated(rows, {"past_examples": past["examples"], **quality, "area_under_roc": area})
+    return Evaluated(rows, {**quality, "area_under_roc": area})

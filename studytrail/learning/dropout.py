@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.columns import flag, present, stack
 from studytrail.functions.times import days, read_time, time_literal, whole_days_between
-from studytrail.learning.classifier import HELD_OUT_DAYS, Evaluated, as_features, learn_and_predict
+from studytrail.learning.classifier import (
+    HELD_OUT_DAYS,
+    Evaluated,
+    as_features,
+    evaluate,
+    learn_and_predict,
+)
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.tables import Logs
+from studytrail.students.roster import one_row_per_student
 from studytrail.students.timeline import action_rows
 
 # The moments, in days before the cut, as of which the model practises; their outcome is known.
@@ -17,12 +24,24 @@ _PRACTICE_MOMENTS = tuple(HELD_OUT_DAYS + 7 * weeks for weeks in range(4))
 
 
 def predict_dropout(logs: Logs, rules: Rules = DEFAULT_RULES) -> Evaluated:
-    """Score, as of four weeks ago, the students who were active in the four weeks before that.
+    """Score the students as of four weeks ago, and test the scores on what has happened since."""
+    cut = time_literal(logs.latest_load()) - days(HELD_OUT_DAYS)
+    return evaluate(learn_and_predict(_examples(logs, cut, rules)))
+
+
+def dropout_watchlist(logs: Logs, roster: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Score the students as of now, while their school can still do something about it."""
+    risks = learn_and_predict(_examples(logs, time_literal(logs.latest_load()), rules))
+    placed = risks.join(one_row_per_student(roster), "student_id", "left")
+    return placed.select("student_id", "school_id", "grade", "probability")
+
 
-    The model learns from the same question asked at earlier moments, so neither its features nor
-    its training labels reach past the cut.
+def _examples(logs: Logs, cut: Column, rules: Rules) -> DataFrame:
+    """The students who were active in the four weeks before ``cut``, and examples to learn from.
+
+    Those are the same question asked at earlier moments, so neither the features nor the training
+    labels reach past the cut.
     """
-    cut = time_literal(logs.latest_load()) - days(HELD_OUT_DAYS)
     age, acted, prompted = F.col("age"), F.col("acted"), F.col("prompted")
 
     def days_with(happened: Column, within: int) -> Column:
@@ -40,7 +59,7 @@ def predict_dropout(logs: Logs, rules: Rules = DEFAULT_RULES) -> Evaluated:
         F.log1p(days_with(F.col("was_assessed"), 28)),
     ]
     comes_back = F.bool_or(acted & age.between(1 - HELD_OUT_DAYS, 0))
-    examples = (
+    return (
         _student_days(logs, cut, rules)
         .withColumn("moment", F.explode(F.lit([0, *_PRACTICE_MOMENTS])))
         .withColumn("age", age - F.col("moment"))
@@ -53,7 +72,6 @@ def predict_dropout(logs: Logs, rules: Rules = DEFAULT_RULES) -> Evaluated:
         .where(F.col("active_days") > 0)
         .select("student_id", "label", "features", (F.col("moment") > 0).alias("is_past"))
     )
-    return learn_and_predict(examples)
 
 
 def _student_days(logs: Logs, cut: Column, rules: Rules) -> DataFrame:

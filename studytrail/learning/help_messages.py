@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from studytrail.functions.columns import flag, present
 from studytrail.functions.payloads import with_payload_text
 from studytrail.functions.times import days, read_time, time_literal
-from studytrail.learning.classifier import HELD_OUT_DAYS, Evaluated, learn_and_predict
+from studytrail.learning.classifier import HELD_OUT_DAYS, Evaluated, evaluate, learn_and_predict
 from studytrail.operators.joins import join_by_key
 from studytrail.session import materialize, materialize_and_measure
 from studytrail.sources.tables import latest_load
@@ -64,8 +64,8 @@ def detect_help(messages: DataFrame) -> Evaluated:
     cut = time_literal(latest_load(messages)) - days(HELD_OUT_DAYS)
     hashing = HashingTF(inputCol="phrases", outputCol="features", numFeatures=_HASHED_PHRASES)
     examples = hashing.transform(_with_phrases(written_messages(messages), range(1, 3)))
-    is_past = F.col("message_ts") < cut
-    return learn_and_predict(examples.drop("phrases").withColumn("is_past", is_past), penalty=0.2)
+    examples = examples.drop("phrases").withColumn("is_past", F.col("message_ts") < cut)
+    return evaluate(learn_and_predict(examples, penalty=0.2))
 
 
 def help_themes(messages: DataFrame, places: int = 10) -> DataFrame:

@@ -54,6 +54,11 @@ def predict_dropout(spark: SparkSession, data_dir: str, output: str | None = Non
     return _reported(Warehouse(spark, output), "dropout", result)
 
 
+def dropout_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give schools each currently active student's chance of falling silent for four weeks."""
+    return dropout.dropout_watchlist(read_logs(spark, data_dir), read_roster(spark, data_dir))
+
+
 def student_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort students into five segments by how they reply, watch, take quizzes and submit."""
     engagement = activity_engagement(read_logs(spark, data_dir))

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.columns import flag, present
 from studytrail.functions.times import days, time_literal
-from studytrail.learning.classifier import HELD_OUT_DAYS, Evaluated, as_features, learn_and_predict
+from studytrail.learning.classifier import (
+    HELD_OUT_DAYS,
+    Evaluated,
+    as_features,
+    evaluate,
+    learn_and_predict,
+)
 from studytrail.models.signals import prompted_signals
 from studytrail.operators.joins import join_by_key
 from studytrail.rules import DEFAULT_RULES, Rules
@@ -102,4 +108,4 @@ def quiz_examples(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def predict_quiz_completion(logs: Logs, rules: Rules = DEFAULT_RULES) -> Evaluated:
     """Learn from the windows that opened over four weeks ago, and score the later ones."""
     is_past = F.col("window_start_ts") < time_literal(logs.latest_load()) - days(HELD_OUT_DAYS)
-    return learn_and_predict(quiz_examples(logs, rules).withColumn("is_past", is_past))
+    return evaluate(learn_and_predict(quiz_examples(logs, rules).withColumn("is_past", is_past)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.functions.columns import flag, present
+from studytrail.functions.columns import all_of, flag, present
 from studytrail.functions.times import time_literal
 from studytrail.models.signals import STEPS, pair_signals, prompted_signals
 from studytrail.operators.joins import join_by_key
@@ -105,6 +105,20 @@ def activity_funnel(engagement: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     return with_conversion_rates(funnel_counts(engagement, rules))
 
 
+def funnel_changes(old: DataFrame, new: DataFrame, counts: dict[str, str]) -> DataFrame:
+    """The activities on which two funnels over the same activities differ in any of the ``counts``.
+
+    Those map a funnel column to the name under which it is shown, as ``old_NAME`` and ``new_NAME``.
+    """
+    compared = (
+        funnel[count].alias(f"{version}_{name}")
+        for count, name in counts.items()
+        for version, funnel in (("old", old), ("new", new))
+    )
+    is_same = all_of(old[count] == new[count] for count in counts)
+    return old.join(new, "activity_id").where(~is_same).select("activity_id", *compared)
+
+
 def student_totals(engagement: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How many activities each student in the logs watched through, quizzed and submitted."""
     outcome = outcomes(rules)

@@ -7,8 +7,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studytrail.functions.columns import all_of
-from studytrail.models.marts import activity_engagement, funnel_counts
+from studytrail.models.marts import activity_engagement, funnel_changes, funnel_counts
 from studytrail.plans.build import build, build_from_csv, build_marts
 from studytrail.plans.layers import (
     ENGAGEMENT,
@@ -21,11 +20,13 @@ from studytrail.plans.layers import (
 from studytrail.quality.checks import column_profile, for_each_table
 from studytrail.quality.quarantine import split_logs
 from studytrail.quality.reconciliation import reconcile
-from studytrail.rules import DEFAULT_RULES
+from studytrail.quality.repairs import repair_student_ids
+from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import scratch_folder
 from studytrail.sources.csv_exports import unpack_files
 from studytrail.sources.schemas import ASSESSMENTS, LANDING_FILES, MESSAGES, ROSTER, VIDEO
 from studytrail.sources.tables import (
+    Logs,
     read_logs,
     read_roster,
     read_sources,
@@ -109,7 +110,7 @@ def validated_marts(spark: SparkSession, data_dir: str, output: str | None = Non
     """Quarantine bad log rows, build the marts from the rest, and return the funnel."""
     warehouse, roster = Warehouse(spark, output), read_roster(spark, data_dir)
     clean, _ = split_logs(warehouse, read_logs(spark, data_dir), roster)
-    return build_marts(warehouse, {ROSTER: roster, **clean.by_name()}).checked().read(FUNNEL)
+    return _built_funnel(warehouse, clean, roster)
 
 
 def legacy_prompt_backfill(
@@ -124,16 +125,26 @@ def legacy_prompt_backfill(
         DEFAULT_RULES, prompt_types=(*DEFAULT_RULES.prompt_types, _LEGACY_PROMPT_TYPE)
     )
     warehouse = Warehouse(spark, output, {"gold": "gold_backfill"})
-    sources = {ROSTER: read_roster(spark, data_dir), **logs.by_name()}
-    new = build_marts(warehouse, sources, rules).checked().read(FUNNEL)
-    old = funnel_counts(activity_engagement(logs))
-    compared = (
-        funnel[count].alias(f"{version}_{name}")
-        for count, name in _WINDOW_DEPENDENT_COUNTS.items()
-        for version, funnel in (("old", old), ("new", new))
-    )
-    is_same = all_of(old[count] == new[count] for count in _WINDOW_DEPENDENT_COUNTS)
-    return old.join(new, "activity_id").where(~is_same).select("activity_id", *compared)
+    new = _built_funnel(warehouse, logs, read_roster(spark, data_dir), rules)
+    return funnel_changes(funnel_counts(activity_engagement(logs)), new, _WINDOW_DEPENDENT_COUNTS)
+
+
+def student_id_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rebuild the marts in ``gold_repaired`` with misspelled student ids put right.
+
+    Returns the activities whose funnel would change, with the counts before and after.
+    """
+    logs, roster = read_logs(spark, data_dir), read_roster(spark, data_dir)
+    warehouse = Warehouse(spark, output, {"gold": "gold_repaired"})
+    new = _built_funnel(warehouse, repair_student_ids(logs, roster), roster)
+    counts = {"students_reached": "reached", **_WINDOW_DEPENDENT_COUNTS}
+    return funnel_changes(funnel_counts(activity_engagement(logs)), new, counts)
+
+
+def _built_funnel(
+    warehouse: Warehouse, logs: Logs, roster: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    return build_marts(warehouse, {ROSTER: roster, **logs.by_name()}, rules).checked().read(FUNNEL)
 
 
 def _copy_to_bronze(spark: SparkSession, data_dir: str, output: str | None, name: str) -> DataFrame:

@@ -112,10 +112,16 @@ def orphan_students(rows: DataFrame, roster: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def with_near_match(orphans: DataFrame, roster: DataFrame) -> DataFrame:
-    """Flag the ids that are on the roster but for padding or the case of the letters a to z."""
+def with_roster_spellings(orphans: DataFrame, roster: DataFrame) -> DataFrame:
+    """Flag the ids that are on the roster but for padding or the case of the letters a to z.
+
+    Such a ``near_match`` also gets the ``roster_id`` that is meant, unless several could be.
+    """
     tidy_id = F.translate(F.trim("student_id"), ascii_lowercase, ascii_uppercase).alias("tidy_id")
-    known = roster.select(tidy_id).distinct().withColumn("near_match", F.lit(True))
+    first, last = F.min("student_id"), F.max("student_id")
+    known = roster.groupBy(tidy_id).agg(
+        F.lit(True).alias("near_match"), F.when(first == last, first).alias("roster_id")
+    )
     matched = orphans.select("*", tidy_id).join(known, "tidy_id", "left")
     return matched.drop("tidy_id").fillna(False, "near_match")
 

@@ -38,7 +38,7 @@ def dq_orphan_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find students in the logs who are not on the roster, and flag mere misspellings."""
     roster = read_roster(spark, data_dir)
     orphans = checks.orphan_students(read_logs(spark, data_dir).stacked(), roster, "table_name")
-    return checks.with_near_match(orphans, roster)
+    return checks.with_roster_spellings(orphans, roster).drop("roster_id")
 
 
 def dq_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

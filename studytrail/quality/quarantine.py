@@ -5,39 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.functions.columns import all_of, first_match, present, stack
+from studytrail.functions.columns import all_of, first_match, present
 from studytrail.functions.times import read_time
-from studytrail.operators.narrowing import with_may_occur
+from studytrail.operators.lookups import BROADCAST_BYTES, sparse_lookup
 from studytrail.quality.checks import orphan_students
 from studytrail.quality.expectations import ACCEPTED_VALUES, RANGE_RULES
-from studytrail.session import materialize_and_measure, run_together
+from studytrail.session import run_together
 from studytrail.sources.schemas import LOGS, PAIR, TIME_COLUMN
 from studytrail.sources.tables import Logs
 from studytrail.storage.warehouse import Warehouse
 
 OK = "ok"
 
-# What a broadcast row takes in memory besides its text.
-_BYTES_PER_ROW = 64
 
-
-def with_verdicts(logs: Logs, roster: DataFrame, broadcast_bytes: int = 64 * 2**20) -> Logs:
+def with_verdicts(logs: Logs, roster: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Logs:
     """Add ``verdict`` to every log row: its first fault, or ``ok``.
 
-    Rows are matched against the few unknown students rather than the whole roster. If that list is
-    too large to broadcast, a Bloom filter clears most rows and only the others are shuffled.
+    Rows are matched against the few unknown students rather than the whole roster.
     """
-    orphans, size = materialize_and_measure(
-        orphan_students(logs.stacked(), roster).select("student_id", F.lit(True).alias("_orphan")),
-        bytes=F.sum(F.octet_length("student_id") + _BYTES_PER_ROW),
-    )
-
-    def mark_orphans(rows: DataFrame) -> DataFrame:
-        if (size["bytes"] or 0) <= broadcast_bytes:
-            return rows.join(F.broadcast(orphans), "student_id", "left")
-        rows = with_may_occur(rows, orphans, ["student_id"])
-        doubtful = rows.where("may_occur").join(orphans, "student_id", "left")
-        return stack([rows.where("NOT may_occur"), doubtful]).drop("may_occur")
+    orphans = orphan_students(logs.stacked(), roster).selectExpr("student_id", "true AS _orphan")
+    mark_orphans = sparse_lookup(orphans, "student_id", broadcast_bytes)
 
     def screen(name: str, rows: DataFrame) -> DataFrame:
         is_accepted = all_of(

@@ -83,6 +83,12 @@ def video_rewind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     return video.rewind_spots(viewing.from_logs(viewing.progress_sessions, *logs))
 
 
+def video_watched_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of each video a student really played, so that skipping doesn't count."""
+    logs = read_tables(spark, data_dir, MESSAGES, VIDEO)
+    return video.watched_coverage(viewing.from_logs(viewing.progress_sessions, *logs))
+
+
 def prompt_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each activity's prompts whose payload is missing, broken or about another topic."""
     return messages.activity_topics(read_table(spark, data_dir, MESSAGES))

@@ -1,14 +1,19 @@
-"""Where in a video students give up, and where they go back."""
+"""Where in a video students give up, where they go back, and how much of it they skip."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytrail.functions.columns import present
+from studytrail.rules import DEFAULT_RULES, Rules
+from studytrail.sources.schemas import PAIR
 
 _BAND = 10
 
+# Half of a video, in percent: as many bits fit into one number.
+_HALF = 50
+
 
 def dropoff_curve(rollup: DataFrame) -> DataFrame:
     """The share of each video's viewers who get to each tenth of it."""
@@ -53,3 +58,38 @@ def rewind_spots(sessions: DataFrame) -> DataFrame:
         )
         .withColumn("band_rank", F.row_number().over(by_students))
     )
+
+
+def watched_coverage(
+    sessions: DataFrame, longest_step: float = 35.0, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """How many hundredths of its video each pair really played, over all of its sessions.
+
+    What lies between two events was played, unless progress leapt by over ``longest_step`` points.
+    A pair ``is_skimmed`` if it counts as watched through only thanks to such skips or gaps. Each
+    hundredth is a bit, so the stretches of a pair are united by an ordinary aggregate.
+    """
+    progress, previous = F.col("progress_percent"), F.col("previous_progress")
+    is_forward = (previous >= 0) & (previous < progress) & (progress <= 100)
+    is_skip = progress - previous > longest_step
+
+    def played_in_half(start: int) -> Column:
+        def bits_below(position: Column) -> Column:
+            count = F.least(F.greatest(F.ceil(position - 0.5) - start, F.lit(0)), F.lit(_HALF))
+            return F.call_function("shiftleft", F.lit(1).cast("bigint"), count.cast("int")) - 1
+
+        stretch = F.when(is_forward & ~is_skip, bits_below(progress) - bits_below(previous))
+        return F.bit_count(F.bit_or(stretch.otherwise(0)))
+
+    played = played_in_half(0) + played_in_half(_HALF)
+    enough = rules.watched_through
+    return (
+        sessions.where(present("activity_id", "progress_percent"))
+        .groupBy(PAIR)
+        .agg(
+            F.max(progress).alias("video_max_progress"),
+            played.alias("percent_played"),
+            F.count_if(is_forward & is_skip).alias("skips"),
+            ((F.max(progress) >= enough) & (played < enough)).alias("is_skimmed"),
+        )
+    )

@@ -11,9 +11,10 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from studytrail import Logs, read_logs
+from studytrail import Logs, read_logs, read_roster
 from studytrail.functions.times import time_literal
 from studytrail.learning import dropout, help_messages, jobs, quiz_completion, segments
 from studytrail.learning.paths import recommend_with_hold_out, student_paths
@@ -123,6 +124,21 @@ def test_predictions_rank_held_out_examples_well(spark, medium_tables, name, at_
     _assert_quality(spark, rows, name, at_least)
 
 
+def test_an_earlier_watchlist_foretold_who_fell_silent(spark, medium_tables):
+    known = read_logs(spark, medium_tables).where(
+        F.col("loaded_at") <= time_literal(_cut(medium_tables))
+    )
+    watchlist = dropout.dropout_watchlist(known, read_roster(spark, medium_tables)).collect()
+    since = f"SELECT student_id FROM {{}} WHERE action_ts >= '{known.latest_load()}'"
+    stayed = {student for (student,) in defined(medium_tables, "student_actions", since)}
+    outcomes = {
+        row.student_id: Row(label=int(row.student_id not in stayed), probability=row.probability)
+        for row in watchlist
+    }
+    assert len(outcomes) == len(watchlist)
+    assert _area_under_roc(outcomes.values()) >= 0.75
+
+
 def test_help_is_recognised_by_wording_alone(spark, medium_tables):
     rows = jobs.detect_help_messages(spark, medium_tables).collect()
     later = """

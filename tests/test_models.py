@@ -8,6 +8,7 @@ import pytest
 
 from studytrail import Rules
 from studytrail.models import assessments, attribution, marts, pairs, viewing
+from studytrail.reports.video import watched_coverage
 from studytrail.sources.schemas import ROSTER
 from tests.support import assert_rows, assess, at, enrol, logs_of, message, play, prompt, table_of
 
@@ -194,3 +195,20 @@ def test_cumulative_engagement_follows_the_roster_row_by_row(spark):
         marts.cumulative_engagement(table_of(spark, ROSTER, rows), engagement),
         [("keen", 1, 0, 0)] * 2 + [("almost", 0, 0, 0), ("idle", *unknown), (None, *unknown)],
     )
+
+
+def test_replayed_stretches_count_once_and_skipped_ones_not_at_all(spark, either_tier):
+    paths = {"rewinds": [0, 30, 60, 40, 70, 100], "skips": [0, 10, 90, 100], "lost": [-1, 20, 250]}
+    rows = [prompt(student, "a", 0) for student in paths] + [
+        play(student, hour, float(progress))
+        for student, path in paths.items()
+        for hour, progress in enumerate(path)
+    ]
+    assert_rows(
+        watched_coverage(_viewing(spark, viewing.progress_sessions, rows)),
+        [
+            ("rewinds", "a", 100.0, 100, 0, False),
+            ("skips", "a", 100.0, 20, 1, True),
+            ("lost", "a", 250.0, 0, 0, True),
+        ],
+    )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+
 from studytrail import Warehouse, read_logs, read_roster
 from studytrail.quality.quarantine import split_logs, with_verdicts
+from studytrail.quality.repairs import repair_student_ids
 from studytrail.quality.suite import run_source_tests
 from studytrail.quality.timeliness import load_volume
-from studytrail.sources.schemas import SOURCES, VIDEO
+from studytrail.sources.schemas import ROSTER, SOURCES, VIDEO
 from tests.support import assert_rows, at, defined, enrol, logs_of, play, prompt, table_of
 
 
@@ -41,6 +44,16 @@ def test_verdicts_are_the_same_when_unknown_students_are_too_many_to_broadcast(
     assert_rows(rows.groupBy("table_name", "verdict").count(), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_an_id_is_repaired_only_if_one_roster_student_can_be_meant(spark, broadcast_bytes):
+    roster = table_of(spark, ROSTER, list(map(enrol, ["S1", "S1", "AB", "ab", None])))
+    repairs = {" s1 ": "S1", "S1": "S1", "ab": "ab", "Ab": "Ab", "s2": "s2", None: None}
+    logs = logs_of(spark, [play(student, 0, 1.0, activity=student) for student in repairs])
+    repaired = repair_student_ids(logs, roster, broadcast_bytes).video
+    assert repaired.columns == logs.video.columns
+    assert_rows(repaired.select("activity_id", "student_id"), repairs.items())
+
+
 def test_a_day_without_any_load_is_flagged(spark):
     counts = {day: 4 for day in range(17)} | {15: 0, 16: 9}
     rows = [prompt("s", "a", 24 * day) for day, count in counts.items() for _ in range(count)]

@@ -78,7 +78,7 @@ class EngagementMart:
         """Merge a delivery in. After a stop, or by mistake, it may safely be offered again."""
         if self.has(label):
             return
-        self._steps.append(signals.learning_steps(delivery), label)
+        self._steps.append(signals.learning_steps(delivery), label, compact=True)
         tiers = find_tiers(delivery.messages, self._steps.read(), *self._pairs.all_versions())
         with staging(self._spark) as stage:
             if self._pairs.exists():

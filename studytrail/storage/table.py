@@ -16,7 +16,7 @@ from studytrail.operators.joins import join_by_key
 from studytrail.operators.narrowing import narrow_to_keys
 from studytrail.storage.folder import Folder
 
-_MAX_UPSERT_FOLDERS = 8
+_COMPACT_ABOVE_FOLDERS = 8
 
 
 class Table:
@@ -107,8 +107,11 @@ class Table:
             written = self._write(rows)
             self._record(rows.schema, [written], written, label)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add ``rows``, and any new columns they have, without rewriting what is there."""
+    def append(self, rows: DataFrame, label: str | None = None, compact: bool = False) -> None:
+        """Add ``rows``, and any new columns they have.
+
+        Nothing is rewritten, unless a table that takes many small appends asks to be ``compact``.
+        """
         if self.has(label):
             return
         before = self._commit()
@@ -117,7 +120,8 @@ class Table:
         written = self._write(rows)
         known = StructType.fromJson(before["schema"])
         schema = StructType([*known, *(new for new in rows.schema if new.name not in known.names)])
-        self._record(schema, [*before["folders"], written], written, label)
+        earlier = self._compacted(before) if compact else before["folders"]
+        self._record(schema, [*earlier, written], written, label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or update ``rows``, which have different keys; only these rows are written."""
@@ -131,14 +135,19 @@ class Table:
         self._record(rows.schema, [*earlier, written], written, label)
 
     def _compacted(self, commit: dict) -> list[str]:
-        """Keep reads cheap by folding upserts together, and into the base once they rival it."""
-        base, *upserts = commit["folders"]
-        if len(upserts) < _MAX_UPSERT_FOLDERS:
-            return commit["folders"]
-        sizes = [self._root.size(f"data/{name}") for name in commit["folders"]]
-        if 4 * sum(sizes[1:]) < sizes[0]:
-            return [base, self._write(self._newest(self._versions(commit, upserts), len(upserts)))]
-        return [self._write(self._rows(commit))]
+        """Keep reads cheap by folding the newest folders into the oldest one that they outweigh.
+
+        That at least doubles its size, so both the number of folders and the number of times that
+        a row is rewritten grow only with the logarithm of the table's size.
+        """
+        folders = commit["folders"]
+        if len(folders) > _COMPACT_ABOVE_FOLDERS:
+            sizes = [self._root.size(f"data/{name}") for name in folders]
+            for first in range(len(folders) - 1):
+                if sizes[first] <= sum(sizes[first + 1 :]):
+                    folded = self._rows(commit | {"folders": folders[first:]})
+                    return [*folders[:first], self._write(folded)]
+        return folders
 
     def _rows(self, commit: dict) -> DataFrame:
         base, *later = commit["folders"]

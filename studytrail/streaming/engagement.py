@@ -58,7 +58,7 @@ class LiveNudges(LiveMerge):
 
     def merge(self, delivery: Logs, label: str) -> None:
         now = self._advance_clock(delivery, label)
-        self._actions.append(self._action_spans(delivery), label)
+        self._actions.append(self._action_spans(delivery), label, compact=True)
         prompts = (
             first_prompts(delivery.messages, self._rules)
             .where(present(*PAIR, "first_prompt_ts"))

@@ -115,7 +115,7 @@ class LiveViewingProgress(LiveTable[Logs]):
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        self._events.append(batch, label)
+        self._events.append(batch, label, compact=True)
         new_events = self._events.written_by(label)
         events = narrow_to_keys(self._events.read(), new_events, ["slice", *PAIR]).distinct()
         self._slices.upsert(viewing.slice_summaries(events, self._slice_minutes), label)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -50,6 +51,20 @@ def test_upserts_supersede_by_key_and_are_folded_together(spark, tmp_path):
     assert len(table.folders()) < 5
 
 
+@pytest.mark.parametrize("key", [[], ["id"]])
+def test_small_writes_are_folded_without_rewriting_a_large_one(spark, tmp_path, key):
+    table = Table(spark, str(tmp_path), key=key)
+    write = table.upsert if key else functools.partial(table.append, compact=True)
+    write(spark.range(100, 100_000))
+    (large,) = table.folders()
+    for n in range(10):
+        write(spark.range(n, n + 1, numPartitions=1), f"batch-{n}")
+    assert table.folders()[0] == large and len(table.folders()) < 5
+    assert_rows(table.read().where("id <= 100"), [(n,) for n in (*range(10), 100)])
+    assert_rows(table.read_before("batch-8").where("id < 100"), [(n,) for n in range(8)])
+    assert_rows(table.written_by("batch-8"), [(8,)])
+
+
 def test_a_replaced_table_is_published_while_earlier_readers_go_on(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "with space"), {"gold": "replaced"})
     earlier = warehouse.replace_table("gold", "numbers", spark.range(1))

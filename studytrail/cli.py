@@ -9,14 +9,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from studytrail import catalog
-from studytrail.plans.build import attach, bronze_folders, build, load_sources
+from studytrail.plans.build import attach, bronze_folders, build, build_from_csv, load_sources
 from studytrail.plans.layers import all_models, with_upstream
 from studytrail.quality.suite import run_source_tests
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import size_shuffles, start_session
 from studytrail.sources.csv_exports import CsvExports
+from studytrail.sources.schemas import SOURCES
 from studytrail.sources.tables import read_sources
 from studytrail.storage.warehouse import Warehouse
+from studytrail.streaming.csv_ingest import open_csv_ingest
 from studytrail.streaming.live_table import stream_logs
 from studytrail.streaming.tables import LIVE_TABLES, open_live_table
 
@@ -35,6 +37,7 @@ _SHARED_OPTIONS = {
     "--flat": {"action": "store_true", "help": "the CSV files lie right in the exports folder"},
     "--prompt-types": {"nargs": "+", "default": DEFAULT_RULES.prompt_types},
     "--horizon-days": {"type": int, "default": DEFAULT_RULES.horizon_days},
+    "--every": {"help": 'like "1 minute"; without it, stop once caught up'},
     "--grade": {"type": int, "default": DEFAULT_RULES.report_grade},
 }
 
@@ -80,15 +83,18 @@ def _build(options: argparse.Namespace) -> bool:
     """Refresh the bronze, silver and gold models."""
     warehouse, rules = _warehouse(options), _rules(options)
     models = with_upstream(options.select, rules) if options.select else all_models(rules)
-    sources = {} if options.from_bronze else _sources(warehouse, options)
-    run = build(warehouse, sources, models, options.run_id)
+    if options.exports:
+        run = build_from_csv(warehouse, options.exports, models, options.run_id, options.flat)
+    else:
+        sources = {} if options.from_bronze else _sources(warehouse, options)
+        run = build(warehouse, sources, models, options.run_id)
     for name in run.models:
         print(f"{run.status[name]:8}{run.relation(name)}")
     return all(map(run.is_complete, run.models))
 
 
 def _sql(options: argparse.Namespace) -> bool:
-    """Query the bronze, silver and gold models of an earlier build."""
+    """Query the models, loaded tables and job results that earlier commands have left."""
     warehouse = _warehouse(options)
     attach(warehouse, _rules(options))
     warehouse.spark.sql(options.query).show(options.rows, truncate=False)
@@ -112,6 +118,13 @@ def _stream(options: argparse.Namespace) -> bool:
     return True
 
 
+def _watch(options: argparse.Namespace) -> bool:
+    """Append a source's CSV files to bronze as they land, each file once."""
+    live = open_csv_ingest(_warehouse(options), options.source)
+    live.start(options.exports, options.every).awaitTermination()
+    return True
+
+
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     spark = start_session()
     warehouse = Warehouse(spark, options.output, dict(options.namespace))
@@ -180,9 +193,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=catalog.all_jobs(), metavar="JOB")
     run.add_argument("--tables", required=True, **_TABLES)
 
-    stream = add("stream", _stream, "--output")
+    stream = add("stream", _stream, "--output", "--every")
     stream.add_argument("table", choices=LIVE_TABLES)
     stream.add_argument("--inbox", required=True, help="Parquet files arrive in LOG/DELIVERY/ here")
-    stream.add_argument("--every", help='like "1 minute"; without it, stop once caught up')
     stream.add_argument("--files-per-batch", type=int)
+
+    watch = add("watch", _watch, "--output", "--every")
+    watch.add_argument("source", choices=SOURCES)
+    watch.add_argument("--exports", required=True, **_EXPORTS)
     return parser

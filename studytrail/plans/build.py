@@ -29,6 +29,9 @@ from studytrail.storage.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
+# The layers in which loads, checks and other jobs leave plain tables beside the models.
+_SIDE_LAYERS = ("source", "quality", "clean", "quarantine", "learning", "results")
+
 
 class BuildError(RuntimeError):
     """Some models of a build are not complete."""
@@ -155,10 +158,13 @@ def _keep_if_written(run: Build, model: Model) -> None:
 
 
 def attach(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
-    """List the models of a warehouse that was built earlier in the catalog, for SQL to find.
+    """List a warehouse's models, loaded tables and job results in the catalog, for SQL to find.
 
     This is for sessions without a metastore. Give the ``rules`` that the build had.
     """
+    for layer in _SIDE_LAYERS:
+        for name in warehouse.table_names(layer):
+            warehouse.publish_table(layer, name)
     run = Build(warehouse, {model.name: model for model in all_models(rules)}, run_id="")
     for name, model in run.models.items():
         if model.materialized == "view":
@@ -182,13 +188,15 @@ def build_marts(
     return build(warehouse, as_bronze, gold_models(rules))
 
 
-def load_sources(warehouse: Warehouse, folder: str, flat: bool = False) -> dict[str, DataFrame]:
-    """Load the four sources from a folder of CSV exports, and return them as written.
+def load_sources(
+    warehouse: Warehouse, folder: str, flat: bool = False, names: Sequence[str] = SOURCES
+) -> dict[str, DataFrame]:
+    """Load the named sources from a folder of CSV exports, and return them as written.
 
     Files that fail to load add nothing; ``quality.csv_load_report`` says which and why.
     """
     exports = CsvExports.find(warehouse.spark, folder, flat)
-    sources = exports.load(warehouse, SOURCES)
+    sources = exports.load(warehouse, names)
     if failed := exports.report().where(F.col("status") == "failed").count():
         report = warehouse.relation("quality", "csv_load_report")
         _log.warning("%d files failed to load, see %s", failed, report)
@@ -196,10 +204,24 @@ def load_sources(warehouse: Warehouse, folder: str, flat: bool = False) -> dict[
 
 
 def build_from_csv(
-    warehouse: Warehouse, folder: str, rules: Rules = DEFAULT_RULES, run_id: str | None = None
+    warehouse: Warehouse,
+    folder: str,
+    models: Sequence[Model] | None = None,
+    run_id: str | None = None,
+    flat: bool = False,
 ) -> Build:
-    """Run the whole chain from a folder of CSV exports to the marts."""
-    return build(warehouse, load_sources(warehouse, folder), all_models(rules), run_id)
+    """Run the whole chain from a folder of CSV exports to the marts, or to the given ``models``.
+
+    Only the sources that the run has yet to copy to bronze are loaded.
+    """
+    models = all_models() if models is None else models
+    needed = [
+        model.inputs[0]
+        for model in models
+        if model.layer == "bronze" and not warehouse.table("bronze", model.name).has(run_id)
+    ]
+    sources = load_sources(warehouse, folder, flat, needed) if needed else {}
+    return build(warehouse, sources, models, run_id)
 
 
 def publish_live_view(

@@ -68,6 +68,11 @@ class Warehouse:
         """The stored table, whether or not it has been written yet."""
         return Table(self.spark, self.path(layer, name))
 
+    def table_names(self, layer: str) -> list[str]:
+        """The tables that have been written to a layer under a name that the catalog can hold."""
+        names = Folder(self.spark, f"{self.location}/{self.namespace(layer)}").names("*")
+        return [name for name in filter(is_plain_name, names) if self.table(layer, name).exists()]
+
     def replace_table(
         self, layer: str, name: str, rows: DataFrame, label: str | None = None
     ) -> DataFrame:

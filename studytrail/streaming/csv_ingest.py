@@ -10,6 +10,7 @@ from studytrail.sources.csv_exports import CsvExports
 from studytrail.sources.schemas import EXPORT_SCHEMAS
 from studytrail.storage.folder import Folder
 from studytrail.storage.table import Table
+from studytrail.storage.warehouse import Warehouse
 from studytrail.streaming.live_table import ANY_AGE, LiveTable
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -50,4 +51,9 @@ class LiveCsvIngest(LiveTable[str]):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         exports = CsvExports(batch, self._folder)
         self._records.append(exports.read(self._table_name), label)
-        self._report.append(exports.report(), label)
+        self._report.append(exports.report(), label, compact=True)
+
+
+def open_csv_ingest(warehouse: Warehouse, source: str) -> LiveCsvIngest:
+    """The bronze table of a source's landed files, to read or to go on with."""
+    return LiveCsvIngest(warehouse.spark, warehouse.path("bronze", f"landed_{source}"), source)

@@ -16,14 +16,14 @@ from studytrail.sources.schemas import (
 )
 from studytrail.sources.tables import read_table
 from studytrail.storage.warehouse import Warehouse
-from studytrail.streaming.csv_ingest import LiveCsvIngest
+from studytrail.streaming.csv_ingest import open_csv_ingest
 from studytrail.streaming.replay import replay
 from studytrail.streaming.tables import open_live_table
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append exported video files to bronze as they land in two waves, each file once."""
-    live = LiveCsvIngest(spark, Warehouse(spark, output).path("bronze", "landed_video"), VIDEO)
+    live = open_csv_ingest(Warehouse(spark, output), VIDEO)
     files, folder = read_table(spark, data_dir, LANDING_FILES), f"{live.path}/inbox"
     is_early = F.xxhash64("path") < 0
     for wave in (is_early, ~is_early):

@@ -110,6 +110,11 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.distribution(attributed_assessments(*logs))
 
 
+def assessment_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many attempts at each quiz and project are given up, and how long the rest take."""
+    return scores.attempts(read_logs(spark, data_dir))
+
+
 def retake_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much students gain when a quiz or project is taken or marked again."""
     logs = read_tables(spark, data_dir, MESSAGES, ASSESSMENTS)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.functions.columns import present
-from studytrail.functions.times import whole_days_between
+from studytrail.functions.times import seconds_between, whole_days_between
 from studytrail.models.assessments import (
     MART_KINDS,
     latest_percentages,
@@ -15,6 +15,7 @@ from studytrail.models.assessments import (
 )
 from studytrail.models.attribution import attributed_assessments
 from studytrail.models.signals import video_rollup
+from studytrail.operators.neighbours import with_neighbour
 from studytrail.operators.ranking import describe_exactly
 from studytrail.operators.skew import Tier, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
@@ -36,6 +37,45 @@ def distribution(assessment_events: DataFrame) -> DataFrame:
     )
 
 
+def attempts(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For each quiz and project, how many attempts are given up and how long the others take.
+
+    The funnel knows of an attempt only by its completion. Here every start is one, and it is
+    finished if a completion comes before the next start.
+    """
+    keys = ["activity_id", "assessment_type"]
+    quantiles = {"p10_seconds": 0.1, "median_seconds": 0.5}
+    begun = F.col("value_count") + F.col("null_count")
+    durations = _attempt_durations(logs.messages, logs.assessments, rules)
+    return describe_exactly(durations, keys, "seconds", quantiles).select(
+        *keys,
+        begun.alias("attempts"),
+        F.col("null_count").alias("unfinished_attempts"),
+        (F.col("value_count") / begun).alias("completion_rate"),
+        *quantiles,
+    )
+
+
+@per_student
+def _attempt_durations(
+    messages: DataFrame, assessments: DataFrame, rules: Rules, *, tier: Tier
+) -> DataFrame:
+    """Each start with the ``seconds`` until its completion, null without one."""
+    step, kind = F.col("event_type"), F.col("assessment_type")
+    steps = assessments.where(step.isin("started", "completed") & kind.isin(*MART_KINDS))
+    followed = with_neighbour(
+        attributed_assessments(messages, steps, rules, tier=tier).where(present("activity_id")),
+        keys=[*PAIR, "assessment_type"],
+        time="event_ts",
+        ties=["event_type = 'completed'"],
+        value="if(event_type = 'completed', event_ts, NULL)",
+        alias="completed_ts",
+        tier=tier,
+    )
+    seconds = seconds_between(F.col("event_ts"), F.col("completed_ts"))
+    return followed.where(step == "started").withColumn("seconds", seconds)
+
+
 def retake_gains(assessment_events: DataFrame) -> DataFrame:
     """For each quiz and project, the percentage points that students gain when scored again.
 

@@ -21,6 +21,11 @@ def study_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.study_sessions(student_actions(spark, data_dir))
 
 
+def peak_study_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each day's greatest number of students studying at once, to plan staff and capacity."""
+    return timeline.peak_load(study_sessions(spark, data_dir))
+
+
 def active_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the students active on each day, in the trailing 7 and 28 days, and newly."""
     return timeline.active_students(timeline.action_rows(read_logs(spark, data_dir)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.columns import flag, present, stack
 from studytrail.functions.times import days, time_slice, week_start
+from studytrail.operators.ranking import with_running_total
 from studytrail.session import materialize_and_measure
 from studytrail.sources.tables import Logs
 
@@ -80,6 +81,29 @@ def study_sessions(actions: DataFrame, pause_minutes: int = 30) -> DataFrame:
     )
 
 
+def peak_load(sessions: DataFrame) -> DataFrame:
+    """The most students in a study session at once, on each day on which one begins or ends.
+
+    A session includes its start and its end. Starts count up and ends count down along the time
+    line, so no session is compared with another. ``peak_ts`` is the first start or end at the peak.
+    """
+    changes = (
+        sessions.selectExpr("stack(2, start_ts, 1, 0, end_ts, 0, 1) AS (moment, starts, ends)")
+        .groupBy("moment")
+        .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    )
+    students = F.col("running_total") + F.col("ends")
+    return (
+        with_running_total(changes, [], ["moment"], F.col("starts") - F.col("ends"))
+        .groupBy(F.col("moment").cast("date").alias("action_date"))
+        .agg(
+            F.sum("starts").alias("sessions_begun"),
+            F.max(students).alias("peak_students"),
+            F.min_by("moment", F.struct(-students, "moment")).alias("peak_ts"),
+        )
+    )
+
+
 def active_students(actions: DataFrame) -> DataFrame:
     """Exact numbers of students active on each day and in its trailing 7 and 28 days.
 

@@ -214,7 +214,7 @@ class CsvExports:
         return self._spread(pieces, total_bytes or 0)
 
     def _spread(self, pieces: DataFrame, total_bytes: int) -> DataFrame:
-        return pieces.repartition(self._tasks(total_bytes), "path", "start")
+        return pieces.repartition(self._tasks(total_bytes))
 
     def _tasks(self, total_bytes: int) -> int:
         """Enough tasks to keep each one short, and one per core unless there is little to read."""

@@ -69,6 +69,24 @@ def test_one_large_file_is_shared_out_and_read_as_if_whole(spark, tmp_path):
     assert per_task.agg(F.max("count")).first()[0] < 250_000 * 0.7
 
 
+def test_cutting_changes_nothing_even_where_the_quoting_is_broken(spark, tmp_path):
+    # Random junk, made up for the test.
+    chance, junk = random.Random(2), ['"', '"', ",", "\n", "\r\n", "\r", "x", "é"]
+    headers = ["a,b,c\n", '\ufeff"a\n",b,c\r\n', '\n\na,b",c\n']
+    files = {
+        f"{n}/t.csv": chance.choice(headers) + "".join(chance.choices(junk, k=n % 40))
+        for n in range(400)
+    }
+    folder = lay_out(tmp_path, files)
+    whole = CsvExports.find(spark, folder)
+    assert whole.report().select("status").distinct().count() == 2
+    for piece_bytes in (2, 7):
+        cut = CsvExports.find(spark, folder, piece_bytes=piece_bytes)
+        assert_rows(cut.report().drop("problem"), whole.report().drop("problem"))
+        assert_rows(cut.read("t"), whole.read("t"))
+    assert_rows(cut.column_types(), whole.column_types())
+
+
 @pytest.mark.parametrize("piece_bytes", [3, 2**20])
 def test_a_bad_file_loads_nothing_and_stops_no_other(spark, tmp_path, piece_bytes):
     # Each of these but the first is corrupted on purpose.

@@ -27,9 +27,11 @@ from studytrail.llm.batches import bounded
 from studytrail.llm.frames import document_id, join_side, whole_text
 from studytrail.llm.shingles import DIGIT_BITS, LABEL_DIGITS, Labeller, shingle_sets, similarities
 from studytrail.operators.components import connected_components
+from studytrail.operators.ranking import with_running_total
 from studytrail.session import materialize, materialize_and_measure
 
 _SHINGLES_PER_PLACE = 1000
+_STEPS_PER_REGION = 3
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class Forest:
     """The chance with which the weakest link is to be found."""
     trees: int = 32
     cell_places: int = 400
-    """How many texts a cell holds on average; a long text takes several places."""
+    """How many texts a cell holds; a long text takes several places."""
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.chance(self.threshold, 1) < self.recall:
@@ -56,9 +58,10 @@ class Forest:
 
     def depths(self) -> list[int]:
         """The prefix lengths from the longest to the first that is enough for any link."""
-        descending = range(LABEL_DIGITS, 0, -1)
-        enough = next(each for each in descending if self.chance(self.threshold, each) >= self.recall)
-        return [each for each in descending if each >= enough]
+        depths = [LABEL_DIGITS]
+        while self.chance(self.threshold, depths[-1]) < self.recall:
+            depths.append(depths[-1] - 1)
+        return depths
 
 
 def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -82,9 +85,7 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One row of each class of ``jaccard_join``, that of the least id, with all its columns."""
     classes = _classes(docs, _sign(docs, forest), forest)
-    verdicts = join_side(
-        classes.select("digest", "class_id", (F.col("digest") == F.col("class_digest")).alias("stays"))
-    )
+    verdicts = join_side(classes.selectExpr("digest", "class_id", "digest = class_digest AS stays"))
     rows = docs.select(_digest(), document_id(), F.struct("*").alias("row"))
     single = rows.join(verdicts, "digest", "left_anti")
     first = _rows_with_id(rows, verdicts.where("stays"), "class_id")
@@ -118,7 +119,8 @@ def _sign(docs: DataFrame, forest: Forest) -> DataFrame:
             )
 
     texts = docs.select(document_id(), _digest(), whole_text())
-    return materialize(texts.mapInArrow(sign, "doc_id long, digest binary, size long, labels array<long>"))
+    columns = "doc_id long, digest binary, size long, labels array<long>"
+    return materialize(texts.mapInArrow(sign, columns))
 
 
 def _classes(docs: DataFrame, signed: DataFrame, forest: Forest) -> DataFrame:
@@ -149,10 +151,8 @@ def _search(docs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     depths = forest.depths()
     leaves = _leaves_with_company(texts, depths[-1])
     members = join_side(_cells(leaves, texts, forest))
-    tries = materialize(
-        leaves.join(members, "digest").select("tree", "label", "cell").distinct()
-        .sortWithinPartitions("tree", "label")
-    )
+    paths = leaves.join(members, "digest").select("tree", "label", "cell").distinct()
+    tries = materialize(paths.orderBy("tree", "label"))
     rows = docs.select(_digest(), document_id(), whole_text())
     contents = materialize(
         _rows_with_id(rows, members, "first_id").select("cell", "digest", "copies", "text")
@@ -176,37 +176,38 @@ def _prefix(depth: int) -> Column:
 
 
 def _leaves_with_company(texts: DataFrame, depth: int) -> DataFrame:
-    """The leaves that share their node at ``depth``, with a name for that node's least text."""
+    """The leaves that share their ``node`` at ``depth`` with another."""
     leaves = texts.select("digest", F.posexplode("labels").alias("tree", "label"))
-    leaves = leaves.withColumn("prefix", _prefix(depth))
-    nodes = (
-        leaves.groupBy("tree", "prefix")
-        .agg(F.count("*").alias("texts"), F.min(F.xxhash64("digest")).alias("least"))
-        .where(F.col("texts") > 1)
-        .drop("texts")
-    )
-    return materialize(leaves.join(join_side(nodes), ["tree", "prefix"]).drop("prefix"))
+    leaves = leaves.withColumn("node", F.xxhash64("tree", _prefix(depth)))
+    shared = leaves.groupBy("node").count().where(F.col("count") > 1).drop("count")
+    return materialize(leaves.join(join_side(shared), "node"))
 
 
 def _cells(leaves: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """Send each text to the least one that it meets, and cut crowded homes into several cells."""
-    homes = leaves.groupBy("digest").agg(F.min("least").alias("home"))
-    members = materialize(homes.join(texts.drop("labels"), "digest"))
-    places = F.greatest(F.col("size") / _SHINGLES_PER_PLACE, F.lit(1))
-    crowded = (
-        members.groupBy("home")
-        .agg(F.ceil(F.sum(places) / forest.cell_places).alias("cells"))
-        .where(F.col("cells") > 1)
-    )
-    part = F.pmod(F.xxhash64("digest"), F.coalesce("cells", F.lit(1)))
-    return members.join(join_side(crowded), "home", "left").select(
-        "digest", "first_id", "copies", F.xxhash64("home", part).alias("cell")
+    """Line the texts up so that those that meet stand together, and cut the line into cells.
+
+    A text's ``home`` is the least text that it meets, and its ``region`` the least within a few such
+    steps. Texts at the edge of a crowd so fill cells together, instead of each meeting it alone.
+    """
+    reached = [leaves.select("digest").distinct().withColumn("least", F.xxhash64("digest"))]
+    for _ in range(_STEPS_PER_REGION):
+        nodes = leaves.join(reached[-1], "digest").groupBy("node").agg(F.min("least").alias("least"))
+        met = leaves.join(join_side(nodes), "node")
+        reached.append(materialize(met.groupBy("digest").agg(F.min("least").alias("least"))))
+    members = (
+        texts.drop("labels")
+        .join(reached[1].toDF("digest", "home"), "digest")
+        .join(reached[-1].toDF("digest", "region"), "digest")
     )
+    places = F.ceil(F.col("size") / _SHINGLES_PER_PLACE)
+    lined_up = with_running_total(members, ["region"], ["home", "digest"], places)
+    cell = F.xxhash64("region", F.ceil(F.col("running_total") / forest.cell_places))
+    return lined_up.select("digest", "first_id", "copies", cell.alias("cell"))
 
 
 def _meetings(tries: DataFrame, depths: list[int]) -> DataFrame:
     """The pairs of cells that share a node, with the ``depth`` of the deepest such node."""
-    levels = (F.struct(F.lit(each).alias("depth"), _prefix(each).alias("prefix")) for each in depths)
+    levels = (F.struct(F.lit(n).alias("depth"), _prefix(n).alias("prefix")) for n in depths)
     nodes = materialize(tries.select("tree", "cell", F.inline(F.array(*levels))).distinct())
     return (
         nodes.withColumnRenamed("cell", "left")

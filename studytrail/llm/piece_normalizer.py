@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -23,6 +23,9 @@ NO_NORMALIZATION = bytes(
 
 _SPACE = ord(" ")
 
+# Where some bytes of a text start and end, and what replaces them.
+Rewrite = tuple[int, int, bytes]
+
 
 class CharacterMap:
     """Compiled rewrite rules: a double-array trie over bytes, followed by the replacements."""
@@ -36,8 +39,8 @@ class CharacterMap:
         self._value = units & 0x7FFFFFFF
         self._replacements = compiled[4 + size :]
 
-    def rewrites(self, text: bytes) -> Iterator[tuple[int, int, bytes]]:
-        """The rules that apply from left to right, longest first: start, end and replacement."""
+    def rewrites(self, text: bytes) -> Iterator[Rewrite]:
+        """The rules that apply from left to right, each time the longest that matches."""
         ends, values = self._longest_rules(np.frombuffer(text, np.uint8))
         consumed = 0
         for start in np.flatnonzero(ends).tolist():
@@ -93,12 +96,14 @@ class Normalizer:
         places = np.arange(len(text) + 1, dtype=np.int32)
         places[:-1] *= _begins_character(np.frombuffer(text, np.uint8))
         origins = np.maximum.accumulate(places)
-        if self._map:
-            text, origins = _apply(self._map.rewrites(text), text, origins)
+        rewrites = list(self._map.rewrites(text)) if self._map else []
+        begin = _after_leading_spaces(text, rewrites) if self._squeeze_spaces else 0
+        if rewrites:
+            text, origins = _apply(rewrites, text, origins)
         if self._squeeze_spaces:
             text, origins = _squeeze(text, origins)
         if self._add_prefix and origins[-1]:
-            text, origins = b" " + text, np.concatenate([origins[:1], origins])
+            text, origins = b" " + text, np.concatenate([np.int32([begin]), origins])
         if SPACE_SYMBOL.encode() in text:
             text, origins = _apply(_space_symbols(text), text, origins)
         if self._squeeze_spaces:
@@ -115,8 +120,18 @@ def _begins_character(raw: np.ndarray) -> np.ndarray:
     return raw & 0xC0 != 0x80
 
 
+def _after_leading_spaces(text: bytes, rewrites: list[Rewrite]) -> int:
+    """Where the first character stands that neither is a space nor becomes one."""
+    rules, at = {start: (end, replacement) for start, end, replacement in rewrites}, 0
+    while True:
+        end, normalized = rules.get(at, (at + 1, text[at : at + 1]))
+        if normalized != b" ":
+            return at
+        at = end
+
+
 def _apply(
-    rewrites: Iterator[tuple[int, int, bytes]], text: bytes, origins: np.ndarray
+    rewrites: Iterable[Rewrite], text: bytes, origins: np.ndarray
 ) -> tuple[bytes, np.ndarray]:
     """Splice the replacements in. All bytes of one stem from where the replaced text began."""
     parts, sources, consumed = [], [], 0
@@ -134,7 +149,7 @@ def _squeeze(text: bytes, origins: np.ndarray) -> tuple[bytes, np.ndarray]:
     return raw[1:][stays].tobytes(), origins[np.append(stays, True)]
 
 
-def _space_symbols(text: bytes) -> Iterator[tuple[int, int, bytes]]:
+def _space_symbols(text: bytes) -> Iterator[Rewrite]:
     """A model can't tell its symbol for a space from a space, so the two are made one."""
     symbol, end = SPACE_SYMBOL.encode(), 0
     while (start := text.find(symbol, end)) >= 0:

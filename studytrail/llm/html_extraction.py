@@ -10,7 +10,7 @@ Links, and whatever the markup itself calls a menu, advert or comment, count as
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -115,11 +115,10 @@ def _region(lines: list[Line], dense: np.ndarray, eligible: np.ndarray) -> tuple
     """The lines of the smallest element around the containers that hold most dense text."""
     holders = {at: lines[at].element for at in np.flatnonzero(dense)}
     containers = {at: holder.container or holder for at, holder in holders.items()}
-    weights: Counter[int] = Counter()
+    alike = defaultdict(list)
     for at, container in containers.items():
-        weights[container.kind] += dense[at]
-    best = weights.most_common(1)[0][0]
-    core = [at for at, container in containers.items() if container.kind == best]
+        alike[container.kind, container is holders[at]].append(at)
+    core = max(alike.values(), key=lambda group: dense[group].sum())
     root = containers[core[0]]
     while root.end <= core[-1] or (root.in_article and not root.is_article):
         root = root.parent

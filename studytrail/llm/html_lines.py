@@ -27,18 +27,27 @@ _UNSEEN = frozenset(
     "template textarea title video".split()
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav search".split())
+_ARTICLES = frozenset(["article", "main"])
+_ROOTS = frozenset(["html", "body", "main"])
 
 # The elements that a start tag ends, if they are the innermost ones open.
-_ENDS_OPEN = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS_OPEN = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words by which a class, id or role marks an element as no part of the article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert alertdialog aside banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog "
-    "disclaimer discussion foot footer gdpr header legal login masthead menu menubar modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "search share sharing side sidebar signup social sponsor sponsored subscribe teaser toolbar "
-    "topbar widget".split()
+    """ad ads advert advertisement advertising adverts alert alertdialog aside banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
+    disclaimer discussion foot footer gdpr header legal login masthead menu menubar modal nav navbar
+    navigation newsletter notice pager pagination popup promo recommended related replies reply
+    search share sharing side sidebar signup social sponsor sponsored subscribe teaser toolbar
+    topbar widget""".split()
 )
 # A name such as has-sidebar or tag-social describes the page, not the element.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
@@ -140,26 +149,36 @@ class _LineReader(HTMLParser):
         return self._innermost.is_unseen and self._innermost.tag not in _BLOCKS
 
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
-        parent = self._innermost
-        is_article = tag in ("article", "main") or attributes.get("role") in ("article", "main")
-        is_furniture = tag in _FURNITURE or (tag not in ("html", "body", "main") and _is_named_furniture(attributes))
-        is_unseen = tag in _UNSEEN or _is_hidden(attributes) or (is_furniture and tag not in _BLOCKS and not self._open["pre"])
-        if tag not in _BLOCKS and not is_unseen and not self._open[tag]:
+        parent, is_inline = self._innermost, tag not in _BLOCKS
+        is_article = bool(_ARTICLES & {tag, attributes.get("role")})
+        is_furniture = tag in _FURNITURE or (tag not in _ROOTS and _is_named_furniture(attributes))
+        # Inside a listing, a class such as "comment" only colours the code.
+        is_inline_furniture = is_inline and is_furniture and not self._open["pre"]
+        is_unseen = tag in _UNSEEN or is_inline_furniture or _is_hidden(attributes)
+        if is_inline and not is_unseen and not self._open[tag]:
             return
         self._innermost = Element(
             tag,
             parent,
             first=len(self.lines),
-            kind=hash((parent.kind, tag, attributes.get("class"), None if tag == "section" else attributes.get("id"))),
+            kind=hash((parent.kind, tag, self._name_of(tag, attributes))),
             is_unseen=is_unseen or parent.is_unseen,
             is_furniture=is_furniture,
             is_article=is_article,
             in_article=is_article or parent.in_article,
-            container=None if tag in _BLOCKS and tag not in PROSE else parent.container or parent,
+            container=(parent.container or parent) if is_inline or tag in PROSE else None,
         )
         self.elements.append(self._innermost)
         self._open[tag] += 1
 
+    def _name_of(self, tag: str, attributes: dict[str, str | None]) -> object:
+        """What sets an element apart from its siblings. A page's main divisions all differ."""
+        if tag == "section":
+            return attributes.get("class")
+        if self._innermost.tag in ("", "body"):
+            return len(self.elements)
+        return attributes.get("class"), attributes.get("id")
+
     def _leave(self) -> Element:
         left = self._innermost
         if left.tag in _BLOCKS and not left.is_unseen:

@@ -20,16 +20,26 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.columns import stack
 from studytrail.llm.frames import document_id, whole_text
-from studytrail.llm.ngram_blocks import DELETED, RETAINED, UNSEEN, Block, count_grams, write_blocks
+from studytrail.llm.ngram_blocks import (
+    DELETED,
+    PARTS,
+    RETAINED,
+    UNSEEN,
+    Block,
+    count_grams,
+    write_blocks,
+)
 
 BASE_SMOOTHING = 0.1
 
 _FREQUENCY_BUCKETS = 64
 
-# Held-out events are counted by their estimates, rounded to a grid on which each takes one byte.
-# However large the corpus is, a bucket then has a bounded number of different events.
-_STEPS_PER_HALVING = 4
-_NEVER = 255
+# Held-out events with nearly the same estimates are counted together, under their mean. However
+# large the corpus is, a bucket then has a bounded number of them. Estimates are measured in
+# halvings of 1, and summed as whole numbers so that the order of the tasks doesn't matter.
+_CELLS_PER_HALVING = 2
+_NEVER = 127
+_FIXED_POINT = 1024
 
 _EM_TOLERANCE = 1e-5
 
@@ -80,17 +90,18 @@ def score_documents(
     """
     is_deleted = F.pmod(F.xxhash64(document_id()), model.deleted_one_in) == 0
     part = F.when(is_training, F.when(is_deleted, DELETED).otherwise(RETAINED)).otherwise(UNSEEN)
-    blocks = write_blocks(docs.select(document_id(), whole_text(), part.alias("part")), model.block_bytes)
-    amounts = np.zeros((3, 2), np.int64)
-    for part, *amount in blocks.groupBy("part").agg(F.sum("n_tokens"), F.sum(F.size("doc_ids"))).collect():
-        amounts[part] = amount
+    texts = docs.select(document_id(), whole_text(), part.alias("part"))
+    blocks = write_blocks(texts, model.block_bytes)
+    amounts = np.zeros((len(PARTS), 2), np.int64)
+    for row in blocks.groupBy("part").agg(F.sum("n_tokens"), F.sum(F.size("doc_ids"))).collect():
+        amounts[row.part] = row[1:]
     cores = docs.sparkSession.sparkContext.defaultParallelism
     shards = max(4 * cores, int(amounts[:, 0].sum()) // model.shard_tokens)
     by_order = [count_grams(blocks, order, shards) for order in range(1, model.order + 1)]
-    words, retained_words = by_order[0].agg(F.sum("n_different"), F.sum("n_different_retained")).first()
+    words = by_order[0].agg(F.sum("n_different_retained"), F.sum("n_different")).fillna(0).first()
     answers = stack(by_order)
-    retained = _Sizes(*amounts[RETAINED].tolist(), retained_words or 0)
-    training = _Sizes(*(amounts[RETAINED] + amounts[DELETED]).tolist(), words or 0)
+    retained = _Sizes(*amounts[RETAINED].tolist(), words[0])
+    training = _Sizes(*(amounts[RETAINED] + amounts[DELETED]).tolist(), words[1])
     weights = _learn_weights(blocks, answers, retained, model.order)
     return ScoredCorpus(_score(blocks, answers, training, weights), weights)
 
@@ -116,40 +127,43 @@ def _even_weights(order: int) -> np.ndarray:
     return usable / usable.sum(axis=1, keepdims=True)
 
 
-def _learn_weights(blocks: DataFrame, answers: DataFrame, retained: _Sizes, order: int) -> np.ndarray:
+def _learn_weights(
+    blocks: DataFrame, answers: DataFrame, retained: _Sizes, order: int
+) -> np.ndarray:
     """Count the events of the deleted part, and fit each bucket's weights to its counts."""
-    weights = _even_weights(order)
-    uniform = 1 / (retained.vocabulary + 1)
+    sums = [f"halvings_{each}" for each in range(order)]
 
     def count_events(rows: pa.Table, answered: pa.Table) -> pa.Table:
         block = Block(rows.to_pylist()[0])
         counts = [block.counts(each, answered, "retained") for each in range(1, order + 1)]
         events, estimates = _estimates(block, counts, retained)
-        for estimate in estimates[1:]:
-            steps = -_STEPS_PER_HALVING * np.log2(np.maximum(estimate, np.finfo(float).tiny))
-            events = events << 8 | np.minimum(np.rint(steps), _NEVER).astype(np.int64)
-        events, times = np.unique(events, return_counts=True)
-        return pa.table({"event": events, "times": times})
+        halvings = [-np.log2(np.maximum(each, 2.0**-_NEVER)) for each in estimates[1:]]
+        for each in halvings:
+            events = events << 8 | (each * _CELLS_PER_HALVING).astype(np.int64)
+        events, cells, times = np.unique(events, return_inverse=True, return_counts=True)
+        exact = (np.rint(np.bincount(cells, each) * _FIXED_POINT) for each in halvings)
+        totals = {name: total.astype(np.int64) for name, total in zip(sums, exact)}
+        return pa.table({"event": events, "times": times, **totals})
 
     def fit(key: tuple, counted: pa.Table) -> pa.Table:
         bucket, counted = key[0].as_py(), counted.sort_by("event")
-        steps = counted["event"].to_numpy()[:, None] >> 8 * np.arange(order)[::-1] & 0xFF
-        estimates = np.where(steps == _NEVER, 0, 2.0 ** (-steps / _STEPS_PER_HALVING))
-        fitted = maximize_likelihood(
-            np.insert(estimates, 0, uniform, axis=1), counted["times"].to_numpy(), _even_weights(order)[bucket]
-        )
+        times = counted["times"].to_numpy()
+        means = (2.0 ** -(counted[name].to_numpy() / _FIXED_POINT / times) for name in sums)
+        estimates = np.column_stack([np.full(len(times), 1 / (retained.vocabulary + 1)), *means])
+        fitted = maximize_likelihood(estimates, times, _even_weights(order)[bucket])
         return pa.table({"bucket": [bucket], "weights": [fitted]})
 
     is_deleted = F.col("part") == DELETED
     fitted = (
         _with_answers(blocks.where(is_deleted), answers.where(is_deleted).drop("totals"))
-        .applyInArrow(count_events, "event long, times long")
+        .applyInArrow(count_events, ", ".join(f"{name} long" for name in ("event", "times", *sums)))
         .groupBy("event")
-        .agg(F.sum("times").alias("times"))
+        .agg(*(F.sum(name).alias(name) for name in ("times", *sums)))
         .withColumn("bucket", F.shiftright("event", 8 * order))
         .groupBy("bucket")
         .applyInArrow(fit, "bucket long, weights array<double>")
     )
+    weights = _even_weights(order)
     # A bucket that the deleted part never met takes the weights of the next rarer one that it did.
     for bucket, learned in sorted(fitted.collect()):
         weights[bucket : (bucket // _FREQUENCY_BUCKETS + 1) * _FREQUENCY_BUCKETS] = learned
@@ -170,8 +184,11 @@ def maximize_likelihood(estimates: np.ndarray, times: np.ndarray, start: np.ndar
             return weights
 
 
-def _score(blocks: DataFrame, answers: DataFrame, training: _Sizes, weights: np.ndarray) -> DataFrame:
+def _score(
+    blocks: DataFrame, answers: DataFrame, training: _Sizes, weights: np.ndarray
+) -> DataFrame:
     order = weights.shape[1] - 1
+    smoothed_total = training.tokens + BASE_SMOOTHING * (training.vocabulary + 1)
     if not training.tokens:
         weights = np.eye(1, order + 1)
 
@@ -180,7 +197,7 @@ def _score(blocks: DataFrame, answers: DataFrame, training: _Sizes, weights: np.
         counts = [block.counts(each, answered, "totals") for each in range(1, order + 1)]
         buckets, estimates = _estimates(block, counts, training)
         mixed = sum(weights[:, at][buckets] * estimate for at, estimate in enumerate(estimates))
-        base = (counts[0] + BASE_SMOOTHING) / (training.tokens + BASE_SMOOTHING * (training.vocabulary + 1))
+        base = (counts[0] + BASE_SMOOTHING) / smoothed_total
         return pa.table(
             {
                 "doc_id": rows["doc_ids"][0].values,

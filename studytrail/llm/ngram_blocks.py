@@ -24,7 +24,7 @@ from studytrail.session import materialize, settings
 
 # The parts of a corpus. Counts come from the first two. The second is also set against the counts
 # of the first alone, as text that those have not seen.
-RETAINED, DELETED, UNSEEN = range(3)
+RETAINED, DELETED, UNSEEN = PARTS = range(3)
 
 _BEGIN, _END = np.uint64(1), np.uint64(2)
 
@@ -90,7 +90,7 @@ def write_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, part in ((batch, part) for batch in batches for part in (RETAINED, DELETED, UNSEEN)):
+        for batch, part in ((batch, part) for batch in batches for part in PARTS):
             chosen = batch.filter(pc.equal(batch["part"], part))
             for rows in bounded([chosen], "text", block_bytes):
                 words = split_words(pc.ascii_lower(rows["text"]))
@@ -158,7 +158,8 @@ def _answer(requests: pa.Table) -> pa.Table:
             **{name: requests[name] for name in ("shard", "block", "part")},
             "totals": [pack(totals[each]) for each in by_request],
             "retained": [
-                pack(retained[each]) if part == DELETED else b"" for each, part in zip(by_request, parts)
+                pack(retained[each]) if part == DELETED else b""
+                for each, part in zip(by_request, parts)
             ],
             "n_different": is_first * np.count_nonzero(totals),
             "n_different_retained": is_first * np.count_nonzero(retained),

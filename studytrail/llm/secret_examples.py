@@ -7,10 +7,12 @@ of something that scanners mistake for one.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from studytrail.functions.columns import stack
+from studytrail.functions.sql import text_literal
 from studytrail.llm.secret_features import DICTIONARY
 
 _SECRET_NAMES = (
@@ -23,13 +25,11 @@ _HARMLESS_NAMES = (
 ).split()
 _NEUTRAL_NAMES = "name title url path class file type note date id value".split()
 _ASSIGNMENTS = (' = "', " = '", "=", ": ", '": "', " = ", '="', ' := "')
-_PROSE = ("", "it was given as ", "and then the ", "see also ", "und die ", "de la ", "so far.\\n")
-_ENDINGS = ("", '"', "'", '",\\n', "\\n", " and the rest", '" in the end.')
+_PROSE = ("", "it was given as ", "and then the ", "see also ", "und die ", "de la ", "so far.\n")
+_ENDINGS = ("", '"', "'", '",\n', "\n", " and the rest", '" in the end.')
 _DISCLAIMERS = ('"  # example only', "  // dummy value", '" (fake)')
-_PATHS = (
-    "", "web", "src/main.py", "app/client.js", ".env", "config/app.yml", "tests/test_login.py",
-    "docs/setup.md", "package-lock.json",
-)
+_PATHS = ("", "web", "src/main.py", "app/client.js", ".env", "config/app.yml", "package-lock.json")
+_SAMPLE_PATHS = ("tests/test_login.py", "docs/setup.md")
 _SYLLABLES = "an ber con de ein er for ge heit in ion lich ment on que re sch st ter th un".split()
 
 
@@ -61,8 +61,9 @@ class _Draws:
     def either(self, *expressions: str) -> str:
         return f"elt({self.number(1, len(expressions))}, {', '.join(expressions)})"
 
-    def text(self, options) -> str:
-        return self.either(*("'" + option.replace("'", "\\'") + "'" for option in options))
+    def text(self, options: Sequence[str]) -> str:
+        literals = ", ".join(map(text_literal, options))
+        return f"element_at(array({literals}), {self.number(1, len(options))})"
 
     def hex(self, length: int | str) -> str:
         return f"left(sha2(concat_ws('/', id, {next(self._salts)}), 512), {length})"
@@ -70,71 +71,85 @@ class _Draws:
     def base64(self, length: int | str) -> str:
         return f"left(base64(unhex({self.hex(108)})), {length})"
 
-    def alphanumeric(self, length: int | str) -> str:
-        return f"translate({self.base64(length)}, '+/', 'a7')"
+    def letters(self, shortest: int, longest: int = 0) -> str:
+        """Letters and digits."""
+        return f"translate({self.base64(self.number(shortest, longest or shortest))}, '+/', 'a7')"
 
     def digits(self, length: int | str) -> str:
         return f"translate({self.hex(length)}, 'abcdef', '024579')"
 
-    def joined(self, options, separators, low: int, high: int) -> str:
-        parts = ", ".join(self.text(options) for _ in range(high))
-        return f"concat_ws({self.text(separators)}, slice(array({parts}), 1, {self.number(low, high)}))"
+    def joined(self, options: Sequence[str], separators: Sequence[str], low: int, high: int) -> str:
+        parts = f"array({', '.join(self.text(options) for _ in range(high))})"
+        return f"concat_ws({self.text(separators)}, slice({parts}, 1, {self.number(low, high)}))"
 
     def any_case(self, text: str) -> str:
         cased = self.either("text", "upper(text)", "initcap(text)")
         return f"transform(array({text}), text -> {cased})[0]"
 
+    def key_block(self, *kinds: str) -> str:
+        body = f"repeat({self.base64(64)} || '\\n', {self.number(1, 25)})"
+        frame = "'-----BEGIN %1$s-----\\n%2$s-----END %1$s-----'"
+        return f"format_string({frame}, {self.text(kinds)}, {body})"
+
+
+def _random_string(draw: _Draws) -> str:
+    """What may be a credential as well as a checksum or an id."""
+    digest = draw.hex(draw.either("24", "32", "40", "64"))
+    uuid = f"concat_ws('-', {', '.join(map(draw.hex, (8, 4, 4, 4, 12)))})"
+    return draw.either(digest, digest, uuid, draw.letters(16, 64), draw.base64(44))
+
+
+def _issued_key(draw: _Draws) -> str:
+    """A credential that gives itself away by its form."""
+    prefix = draw.text(["ghp_", "glpat-", "sk_live_", "sk-", "AIza", "hf_"])
+    return draw.either(
+        f"{draw.text(['AKIA', 'ASIA'])} || upper({draw.letters(16)})",
+        f"{prefix} || {draw.letters(20, 48)}",
+        f"concat_ws('-', 'xoxb', {draw.digits(12)}, {draw.digits(12)}, {draw.letters(24)})",
+        f"concat('eyJ', {draw.letters(33)}, '.eyJ', {draw.letters(60)}, '.', {draw.letters(43)})",
+        draw.key_block("PRIVATE KEY", "RSA PRIVATE KEY", "OPENSSH PRIVATE KEY"),
+    )
+
+
+def _placeholder(draw: _Draws) -> str:
+    """What stands where a credential would."""
+    name = draw.any_case(draw.joined(DICTIONARY, ["", "_", "-", ".", "/"], 2, 5))
+    filler = f"repeat({draw.text('xX*0')}, {draw.number(8, 40)})"
+    templates = ["${%s}", "<%s>", "{{%s}}", "os.environ[%s", "%s()", "%s_123", "ghp_%s", "sk-%s"]
+    return f"format_string({draw.text(['%s'] * 6 + templates)}, {draw.either(name, name, filler)})"
+
 
 def _kinds(draw: _Draws) -> list[tuple[bool, str, str, str, str]]:
     """Each kind of finding: whether it is a secret, and SQL for value, before, after and path."""
 
-    def assigned(names) -> str:
+    def assigned(names: Sequence[str]) -> str:
         return f"{draw.text(_PROSE)} || {draw.text(names)} || {draw.text(_ASSIGNMENTS)}"
 
-    def key_block(*kinds: str) -> str:
-        body = f"repeat({draw.base64(64)} || '\\n', {draw.number(1, 25)})"
-        return f"format_string('-----BEGIN %1$s-----\\n%2$s-----END %1$s-----', {draw.text(kinds)}, {body})"
-
-    prose, after, path = draw.text(_PROSE), draw.text(_ENDINGS), draw.text(_PATHS)
+    prose, after, path = draw.text(_PROSE), draw.text(_ENDINGS), draw.text(_PATHS + _SAMPLE_PATHS)
     as_secret, as_harmless = assigned(_SECRET_NAMES), assigned(_HARMLESS_NAMES)
     as_other = draw.either(prose, prose, assigned(_NEUTRAL_NAMES))
-    anywhere = draw.either(as_other, as_secret)
     in_address = draw.text(["postgres://app:", "url = mysql://root:", "at https://deploy:"])
+    told = draw.text(["Authorization: Bearer ", "the token is ", "my password is ", "api key "])
 
-    digest = draw.hex(draw.either("24", "32", "40", "64"))
-    uuid = f"concat_ws('-', {', '.join(draw.hex(length) for length in (8, 4, 4, 4, 12))})"
-    random = draw.either(digest, digest, uuid, draw.alphanumeric(draw.number(16, 64)), draw.base64(44))
-    password = f"{draw.alphanumeric(draw.number(6, 14))} || {draw.text('!#*-7')} || {draw.digits(2)}"
-    issued = draw.either(
-        f"{draw.text(['AKIA', 'ASIA'])} || upper({draw.alphanumeric(16)})",
-        f"{draw.text(['ghp_', 'glpat-', 'sk_live_', 'sk-', 'AIza', 'hf_'])} || {draw.alphanumeric(draw.number(20, 48))}",
-        f"concat_ws('-', 'xoxb', {draw.digits(12)}, {draw.digits(12)}, {draw.alphanumeric(24)})",
-        f"concat('eyJ', {draw.alphanumeric(33)}, '.eyJ', {draw.alphanumeric(60)}, '.', {draw.alphanumeric(43)})",
-        key_block("PRIVATE KEY", "RSA PRIVATE KEY", "OPENSSH PRIVATE KEY"),
-    )
-    name = draw.any_case(draw.joined(DICTIONARY, ["", "_", "-", ".", "/"], 2, 5))
-    template = draw.text(["${%s}", "<%s>", "{{%s}}", "os.environ[%s", "%s()", "%s_123"])
-    filler = f"repeat({draw.text('xX*0')}, {draw.number(8, 40)})"
-    placeholder = draw.either(name, f"format_string({template}, {name})", filler)
+    password = f"concat({draw.letters(6, 14)}, {draw.text('!#*-7')}, {draw.digits(2)})"
+    public = draw.key_block("PUBLIC KEY", "CERTIFICATE")
     long_word = draw.any_case(draw.joined(_SYLLABLES, [""], 4, 14))
-    number = draw.either(
-        draw.digits(draw.number(8, 32)),
-        f"concat_ws({draw.text('.-:')}, {draw.digits(4)}, {draw.digits(2)}, {draw.digits(2)})",
-    )
-    bearer = draw.text(["Authorization: Bearer ", "the token is ", "my password is ", "api key "])
+    date = f"concat_ws({draw.text('.-:')}, {', '.join(map(draw.digits, (4, 2, 2)))})"
+    number = draw.either(draw.digits(draw.number(8, 32)), date)
     return [
-        (True, random, as_secret, after, path),
-        (True, digest, as_secret, after, path),
-        (True, random, bearer, after, path),
+        (True, _random_string(draw), as_secret, after, path),
+        (True, _random_string(draw), as_secret, after, path),
+        (True, _random_string(draw), told, after, path),
         (True, password, as_secret, after, path),
         (True, password, in_address, "'@db.example.com/app'", path),
-        (True, issued, anywhere, after, path),
-        (True, issued, prose, after, path),
-        (False, random, as_harmless, after, path),
-        (False, draw.either(random, key_block("PUBLIC KEY", "CERTIFICATE")), as_other, after, path),
-        (False, random, as_secret, draw.text(_DISCLAIMERS), draw.text(_PATHS[-3:-1])),
-        (False, placeholder, draw.either(anywhere, as_secret, in_address), after, path),
-        (False, f"{draw.text(['ghp_', 'sk-', 'xoxb-'])} || {draw.either(filler, name)}", anywhere, after, path),
-        (False, long_word, draw.either(as_other, as_other, bearer), after, path),
+        (True, _issued_key(draw), draw.either(as_other, as_secret, as_harmless), after, path),
+        (True, _issued_key(draw), prose, after, path),
+        (True, _random_string(draw), as_secret, draw.text(_DISCLAIMERS), draw.text(_PATHS)),
+        (False, _random_string(draw), as_harmless, after, path),
+        (False, draw.either(_random_string(draw), public), as_other, after, path),
+        (False, _random_string(draw), as_secret, draw.text(_DISCLAIMERS), draw.text(_SAMPLE_PATHS)),
+        (False, _placeholder(draw), as_secret, after, path),
+        (False, _placeholder(draw), draw.either(as_other, as_secret, in_address), after, path),
+        (False, long_word, draw.either(as_other, as_other, told), after, path),
         (False, number, draw.either(as_other, as_harmless), after, path),
     ]

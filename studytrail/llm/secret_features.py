@@ -27,8 +27,8 @@ DICTIONARY = """
     client cloud code config connection content context control create current data default delete
     demo development document dummy element enable enter environ error event example export factory
     fake field file format from function get goes handler header here host http image import index
-    information input insert internal key length list local login manager message method model module
-    name network none null number object option output pass path placeholder private process
+    information input insert internal key length list local login manager message method model
+    module name network none null number object option output pass path placeholder private process
     production project property provider public query random read redacted remove replace request
     required resource response result sample secret server service session setting source state
     storage string student system table template test text the this time token type undefined update
@@ -56,12 +56,17 @@ def _share(pattern: str) -> str:
     return f"regexp_count(candidate.value, r'{pattern}') / length(candidate.value)"
 
 
+def _coverage(pattern: str) -> str:
+    rest = f"regexp_replace(candidate.value, r'{pattern}', '')"
+    return f"1 - length({rest}) / length(candidate.value)"
+
+
 def _has(field: str, pattern: str) -> str:
     return f"coalesce(candidate.{field} RLIKE r'{pattern}', false)"
 
 
-def _among_last_words(words: str) -> str:
-    return _has("before", rf"(?i)(?:{words})\w*\W*(?:\w+\W+)?$")
+def _among_last_words(words: str, count: int) -> str:
+    return _has("before", rf"(?i)(?:{words})\w*\W*(?:\w+\W+){{0,{count - 1}}}$")
 
 
 # Each feature as an expression over ``candidate``, a struct of its ``value``, the text ``before``
@@ -74,18 +79,16 @@ FEATURES = {
     "digits": _share("[0-9]"),
     "capitals": _share("[A-Z]"),
     "separators": _share("[-_./:]"),
-    "dictionary_coverage": (
-        "1 - length(regexp_replace(candidate.value, "
-        f"r'(?i){'|'.join(sorted(DICTIONARY, key=len, reverse=True))}', '')) / length(candidate.value)"
-    ),
+    "dictionary_coverage": _coverage("(?i)" + "|".join(sorted(DICTIONARY, key=len, reverse=True))),
     "issuer_prefix": _has("value", f"^(?:{_ISSUER_PREFIXES})"),
     "template_syntax": _has("value", r"^(?:\$\{|\$[A-Z_]+$|\{\{|<|%\()|\w[(\[]"),
     "assigned": _has("before", r"[:=]\W*$"),
     "user_before": _has("before", r"://[^\s:/]+:$"),
-    "secret_word_before": _among_last_words(_SECRET_WORDS),
-    "harmless_word_before": _among_last_words(_HARMLESS_WORDS),
-    "disclaimer_after": _has("after", r"(?i)^[^\n]*(?:example|dummy|fake|placeholder)"),
-    "sample_path": _has("path", r"(?i)(?:^|[/_.])(?:tests?|examples?|samples?|docs?|md)(?:$|[/_.])"),
+    "secret_name": _among_last_words(_SECRET_WORDS, 1),
+    "secret_word_near": _among_last_words(_SECRET_WORDS, 2),
+    "harmless_name": _among_last_words(_HARMLESS_WORDS, 1),
+    "disclaimer_after": _has("after", r"(?i)^\W*(?:example|dummy|fake|placeholder)"),
+    "sample_path": _has("path", r"(?i)(^|[/_.])(tests?|examples?|samples?|docs?|md)($|[/_.])"),
     "settings_path": _has("path", r"(?i)\.(?:env|ini|ya?ml|properties|pem)$|config|settings"),
     "lock_path": _has("path", r"(?i)lock|\.sum$"),
 }

@@ -48,7 +48,7 @@ def train_forest(
     """
     examples, counted = materialize_and_measure(
         findings.where((F.col("value") != "") & F.col("is_secret").isNotNull())
-        .select(F.struct(*_FINDING).alias("candidate"), F.col("is_secret").cast("double").alias("label"))
+        .select(F.struct(*_FINDING).alias("candidate"), F.expr("double(is_secret) AS label"))
         .orderBy(F.xxhash64("candidate", "label"))
         .limit(max_findings)
         .select(F.expr(FEATURE_ARRAY).alias("features"), "label"),
@@ -56,9 +56,12 @@ def train_forest(
     )
     if counted["labels"] < 2:
         raise ValueError("the findings must include both secrets and false alarms")
-    learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=1)
+    learner = RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=1
+    )
     model = learner.fit(examples.withColumn("features", array_to_vector("features")))
-    return SecretForest(tuple(_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees))
+    printed = (iter(tree.toDebugString.splitlines()[1:]) for tree in model.trees)
+    return SecretForest(tuple(map(_tree_sql, printed)))
 
 
 def _tree_sql(lines: Iterator[str]) -> str:
@@ -120,12 +123,17 @@ def _scanned(
 
     def span(end: Column, at: Column) -> Column:
         length = F.length(values[at])
-        return F.struct((end - length).alias("start"), length.alias("length"), scores[at].alias("score"))
+        return F.struct(
+            (end - length).alias("start"), length.alias("length"), scores[at].alias("score")
+        )
 
     def masked(value: Column, at: Column) -> Column:
         return F.concat(F.when(scores[at] > threshold, MASK).otherwise(value), gaps[at + 1])
 
-    ends = _running_sums(F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value)))
+    ends = _running_sums(
+        F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
+    )
+    secrets = F.filter(F.transform(ends, span), lambda each: each["score"] > threshold)
     redacted = F.concat(gaps[0], F.concat_ws("", F.transform(values, masked)))
     return (
         docs.select(
@@ -139,7 +147,7 @@ def _scanned(
         .select(
             "row",
             F.size(values).cast("long").alias("n_candidates"),
-            F.filter(F.transform(ends, span), lambda each: each["score"] > threshold).alias("secrets"),
+            secrets.alias("secrets"),
             F.coalesce(redacted, "text").alias("redacted"),
         )
     )
@@ -150,7 +158,9 @@ def _running_sums(numbers: Column) -> Column:
 
     def add_stride(sums: Column, power: Column) -> Column:
         stride = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda total, at: total + F.coalesce(F.get(sums, at - stride), F.lit(0)))
+        return F.transform(
+            sums, lambda total, at: total + F.coalesce(F.get(sums, at - stride), F.lit(0))
+        )
 
     def all_strides(start: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int"))

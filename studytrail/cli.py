@@ -9,8 +9,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from studytrail import catalog
+from studytrail.functions.sql import text_literal
 from studytrail.plans.build import attach, bronze_folders, build, build_from_csv, load_sources
-from studytrail.plans.layers import all_models, with_upstream
+from studytrail.plans.layers import all_models, select
+from studytrail.plans.runs import new_run_id
+from studytrail.privacy.erasure import erase_students
 from studytrail.quality.suite import run_source_tests
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import size_shuffles, start_session
@@ -82,19 +85,31 @@ def _test(options: argparse.Namespace) -> bool:
 def _build(options: argparse.Namespace) -> bool:
     """Refresh the bronze, silver and gold models."""
     warehouse, rules = _warehouse(options), _rules(options)
-    models = with_upstream(options.select, rules) if options.select else all_models(rules)
+    models, selected = all_models(rules), None
+    if options.select:
+        selected = select(models, options.select, not options.downstream, options.downstream)
+    run_id = new_run_id() if options.fresh else options.run_id
     if options.exports:
-        run = build_from_csv(warehouse, options.exports, models, options.run_id, options.flat)
+        run = build_from_csv(warehouse, options.exports, models, run_id, selected, options.flat)
     else:
         sources = {} if options.from_bronze else _sources(warehouse, options)
-        run = build(warehouse, sources, models, options.run_id)
-    for name in run.models:
+        run = build(warehouse, sources, models, run_id, selected)
+    for name in selected or run.models:
         print(f"{run.status[name]:8}{run.relation(name)}")
-    return all(map(run.is_complete, run.models))
+    return not run.lacking()
+
+
+def _erase(options: argparse.Namespace) -> bool:
+    """Take the students who ask to be forgotten out of the stored sources and all models."""
+    warehouse = _warehouse(options)
+    requests = warehouse.spark.read.parquet(options.requests)
+    account, left_over = erase_students(warehouse, requests, _rules(options))
+    account.show(_SHOWN_ROWS, truncate=False)
+    return not left_over
 
 
 def _sql(options: argparse.Namespace) -> bool:
-    """Query the models, loaded tables and job results that earlier commands have left."""
+    """Query the models, live and loaded tables and job results that earlier commands have left."""
     warehouse = _warehouse(options)
     attach(warehouse, _rules(options))
     warehouse.spark.sql(options.query).show(options.rows, truncate=False)
@@ -121,7 +136,12 @@ def _stream(options: argparse.Namespace) -> bool:
 def _watch(options: argparse.Namespace) -> bool:
     """Append a source's CSV files to bronze as they land, each file once."""
     live = open_csv_ingest(_warehouse(options), options.source)
-    live.start(options.exports, options.every).awaitTermination()
+    query = live.start(options.exports, options.every)
+    if options.every:
+        pause = live.spark.sql(f"SELECT INTERVAL {text_literal(options.every)}").first()[0]
+        while not query.awaitTermination(pause.total_seconds()):
+            live.announce()
+    query.awaitTermination()
     return True
 
 
@@ -182,7 +202,16 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument(
         "--select", nargs="+", choices=models, metavar="MODEL", help="only these and what they read"
     )
-    refresh.add_argument("--run-id", help="names the run; give it again to resume the run")
+    refresh.add_argument(
+        "--downstream", action="store_true", help="with what they feed instead of what they read"
+    )
+    start = refresh.add_mutually_exclusive_group()
+    start.add_argument("--fresh", action="store_true", help="don't resume an unfinished run")
+    start.add_argument("--run-id", help="names the run; give it again to go on with the run")
+
+    erase = add("erase", _erase, *warehouse, *rules)
+    erase.set_defaults(from_bronze=True)
+    erase.add_argument("--requests", required=True, help="a Parquet table with a student_id column")
 
     sql = add("sql", _sql, *warehouse, *rules)
     sql.set_defaults(from_bronze=True)

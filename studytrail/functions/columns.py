@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import operator
 from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def tidy_student_id() -> Column:
+    """``student_id`` without spaces around it, and with a to z in upper case."""
+    return F.translate(F.trim("student_id"), ascii_lowercase, ascii_uppercase)
+
+
 def once(costly: Column) -> Column:
     """``costly`` as a generator, which the optimizer can't copy into the filters that use it."""
     return F.explode(F.array(costly))

@@ -10,17 +10,24 @@ from pyspark.sql import functions as F
 from studytrail.functions.times import week_start
 from studytrail.incremental import marks
 from studytrail.plans.layers import bronze_name
-from studytrail.storage.table import Table
+from studytrail.storage.table import Result, Table
 from studytrail.storage.warehouse import Warehouse
 
 
 def appended_table(warehouse: Warehouse, log: str) -> Table:
-    """A log's bronze table that grows by deliveries.
+    """A log's bronze table that grows by deliveries, and is listed under ``appended_name``.
 
     It lies apart from the copy that a full refresh replaces, since a delivery appended to that
     copy would be in it twice.
     """
-    return warehouse.table("bronze", f"{bronze_name(log)}_appended")
+    table = warehouse.table("bronze", appended_name(log))
+    warehouse.keep_published("bronze", appended_name(log), Result(table))
+    return table
+
+
+def appended_name(log: str) -> str:
+    """The name of a log's ``appended_table`` in the bronze layer."""
+    return f"{bronze_name(log)}_appended"
 
 
 def week_ends(log: DataFrame) -> list[datetime]:
@@ -34,8 +41,8 @@ def append_until(table: Table, log: DataFrame, until: datetime) -> None:
 
     A delivery is a plain range of ``loaded_at``, so its scan skips the log's other row groups.
     """
-    if (is_due := marks.still_due(table.last_label(), until)) is not None:
-        table.append(log.where(is_due), marks.mark(until))
+    if due := marks.next_delivery(log, table.last_label(), until):
+        table.append(due.rows(log, table.read), due.mark)
 
 
 def growth_by_week(bronze_rows: DataFrame) -> DataFrame:

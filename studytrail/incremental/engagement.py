@@ -11,13 +11,15 @@ from studytrail.functions.columns import stack
 from studytrail.incremental import marks
 from studytrail.models import marts, signals
 from studytrail.models.attribution import open_windows
-from studytrail.operators.narrowing import narrow_to_changes
-from studytrail.operators.skew import Tier, find_tiers
+from studytrail.operators.skew import find_slicing
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import staging
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
-from studytrail.storage.table import Table
+from studytrail.storage.table import Result, Table
+from studytrail.storage.warehouse import Warehouse
+
+MERGED_ENGAGEMENT = "merged_engagement"
 
 # The columns that the funnel counts, and the names under which a row keeps what they were before.
 _OUTCOMES = {
@@ -44,8 +46,8 @@ class EngagementMart:
     """The engagement mart as a table into which deliveries of the logs are merged.
 
     Signals are minima and maxima, so new rows are simply combined with the stored ones, and only
-    the pairs they touch are written. Old events are looked at again only where a prompt has moved
-    a window, and only from that window on. The result does not depend on how the rows are cut
+    the buckets of their students are read. Old events are looked at again only where a prompt has
+    moved a window, and only from that window on. The result does not depend on how the rows are cut
     into deliveries.
     """
 
@@ -53,7 +55,8 @@ class EngagementMart:
         self._spark = spark
         self._rules = rules
         self._pairs = Table(spark, f"{path}/pairs", key=PAIR)
-        self._steps = Table(spark, f"{path}/steps")
+        self._steps = Table(spark, f"{path}/steps", bucket_by="student_id")
+        self.result = Result(self._pairs, _BOOKKEEPING)
 
     def has(self, label: str) -> bool:
         """Whether the delivery ``label`` has been merged."""
@@ -61,7 +64,7 @@ class EngagementMart:
 
     def read(self) -> DataFrame:
         """The mart over all deliveries so far."""
-        return self._pairs.read().drop(*_BOOKKEEPING)
+        return self.result.read()
 
     def changes(self, label: str) -> DataFrame:
         """The outcomes that a merged delivery wrote, with ``weight`` 1, and replaced, with -1."""
@@ -71,32 +74,32 @@ class EngagementMart:
 
     def merge_until(self, logs: Logs, until: datetime) -> None:
         """Merge the rows of the whole ``logs`` from where the last call ended up to ``until``."""
-        if (is_due := marks.still_due(self._pairs.last_label(), until)) is not None:
-            self.merge(logs.where(is_due), marks.mark(until))
+        due = marks.next_delivery(logs.stacked(), self._pairs.last_label(), until)
+        if due:
+            # A row that is merged twice changes nothing, so none need be told from the stragglers.
+            self.merge(logs.where(due.is_new | due.may_be_new), due.mark)
 
     def merge(self, delivery: Logs, label: str) -> None:
         """Merge a delivery in. After a stop, or by mistake, it may safely be offered again."""
         if self.has(label):
             return
-        self._steps.append(signals.learning_steps(delivery), label, compact=True)
-        tiers = find_tiers(delivery.messages, self._steps.read(), *self._pairs.all_versions())
+        self._steps.append(signals.learning_steps(delivery), label)
         with staging(self._spark) as stage:
             if self._pairs.exists():
-                pairs = stage(self._with_current_windows(delivery, tiers))
-                merged = self._with_current_events(pairs, label, tiers).where("is_touched")
+                pairs = stage(self._with_current_windows(delivery))
+                merged = self._with_current_events(pairs, label).where("is_touched")
             else:
-                merged = self._first_pairs(delivery, tiers)
+                merged = self._first_pairs(delivery)
             changed = marts.engagement_from_signals(merged, self._rules, *_BOOKKEEPING)
             self._pairs.upsert(changed, label)
 
-    def _first_pairs(self, delivery: Logs, tiers: list[Tier]) -> DataFrame:
+    def _first_pairs(self, delivery: Logs) -> DataFrame:
         """With nothing stored yet, the pairs are those of a full refresh."""
-        own = signals.own_signals(delivery, self._rules)
-        pairs = signals.all_signals(own, self._steps.read(), self._rules, tiers=tiers)
+        pairs = signals.pair_signals(delivery, self._rules)
         nothing = (F.lit(None).cast(kind) for kind in _OUTCOMES.values())
         return pairs.withColumns(dict(zip(_OLD_OUTCOMES, nothing)))
 
-    def _with_current_windows(self, delivery: Logs, tiers: list[Tier]) -> DataFrame:
+    def _with_current_windows(self, delivery: Logs) -> DataFrame:
         """All pairs of the delivery's students with its messages counted, and their windows."""
         old = {f"old_{name}": name for name in ("first_prompt_ts", "window_end_ts", *_OUTCOMES)}
         stored = self._pairs.read_keys_of(delivery.stacked(), ["student_id"])
@@ -106,25 +109,30 @@ class EngagementMart:
             also=["is_touched", *old],
         )
         is_same = "window_start_ts <=> old_first_prompt_ts AND window_end_ts <=> old_window_end_ts"
-        windows = open_windows(pairs, self._rules, tiers=tiers)
+        windows = open_windows(pairs, self._rules, slicing=find_slicing(*delivery, stored))
         return windows.withColumn("has_moved", ~F.expr(is_same))
 
-    def _with_current_events(self, pairs: DataFrame, label: str, tiers: list[Tier]) -> DataFrame:
+    def _with_current_events(self, pairs: DataFrame, label: str) -> DataFrame:
         """Count the delivery's events in; a pair whose window has moved counts all of them anew."""
         has_moved = F.col("has_moved")
-        steps = _touching(self._steps.written_by(label))
-        if (earlier := self._steps.read_before(label)) is not None:
-            moved = pairs.where(has_moved)
-            steps = stack([steps, narrow_to_changes(earlier, "event_ts", moved, "window_start_ts")])
+        again = self._steps.read_since(pairs.where(has_moved), "window_start_ts", "event_ts")
+        steps = stack([_touching(self._steps.written_by(label)), again])
         still_valid = {name: F.when(~has_moved, F.col(name)) for name in signals.EVENT_SIGNALS}
         windows = pairs.select(*PAIR, "window_start_ts", "window_end_ts")
         return signals.combine(
             pairs.withColumns({**still_valid, "is_touched": F.col("is_touched") | has_moved}),
-            signals.event_signals(steps, windows, tiers=tiers),
+            signals.event_signals(steps, windows),
             also=["window_end_ts", "is_touched", *_OLD_OUTCOMES],
         )
 
 
+def open_merged_mart(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> EngagementMart:
+    """A warehouse's merged mart, which SQL finds as ``gold.merged_engagement``."""
+    mart = EngagementMart(warehouse.spark, warehouse.path("gold", MERGED_ENGAGEMENT), rules)
+    warehouse.keep_published("gold", MERGED_ENGAGEMENT, mart.result)
+    return mart
+
+
 def _touching(rows: DataFrame) -> DataFrame:
     return rows.withColumn("is_touched", F.lit(True))
 
@@ -135,6 +143,7 @@ class FunnelMart:
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
         self._rules = rules
         self._table = Table(spark, path)
+        self.result = Result(self._table)
 
     def read(self) -> DataFrame:
         """The funnel over all deliveries so far."""

@@ -7,8 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from studytrail.functions.times import days, time_literal
-from studytrail.incremental import bronze
-from studytrail.incremental.engagement import EngagementMart
+from studytrail.incremental import bronze, history
+from studytrail.incremental.engagement import open_merged_mart
 from studytrail.incremental.restatements import restatements
 from studytrail.session import run_together
 from studytrail.sources.schemas import LOGS
@@ -29,10 +29,10 @@ def bronze_incremental_append(
     def take_in(name: str) -> DataFrame:
         log = read_with_all_columns(spark, data_dir, name)
         table = bronze.appended_table(warehouse, name)
-        ends = bronze.week_ends(log)
+        ends = bronze.week_ends(log) or [datetime.min]
         for until in ends + ends[-1:]:
             bronze.append_until(table, log, until)
-        return table.read() if table.exists() else log
+        return table.read()
 
     return bronze.growth_by_week(Logs(*run_together(spark, take_in, LOGS)).stacked())
 
@@ -45,13 +45,19 @@ def engagement_incremental_merge(
     A later run on the same ``output`` merges only what was loaded since.
     """
     logs = read_logs(spark, data_dir)
-    mart = EngagementMart(spark, Warehouse(spark, output).path("gold", "merged_engagement"))
+    mart = open_merged_mart(Warehouse(spark, output))
     now = logs.latest_load()
     for days_ago in (14, 7, 0):
         mart.merge_until(logs, now - timedelta(days=days_ago) if now else datetime.min)
     return mart.read()
 
 
+def engagement_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every weekly version of the engagement mart's rows, to reproduce any past report."""
+    versions = history.engagement_history(read_logs(spark, data_dir))
+    return Warehouse(spark, output).replace_table("history", "engagement", versions)
+
+
 def late_row_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which engagement rows published a week ago turned out wrong through late rows."""
     logs = read_logs(spark, data_dir)

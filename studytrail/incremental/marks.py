@@ -1,32 +1,66 @@
 """Remembering how far a log has been taken in.
 
-A delivery is named after the last load time that it covers. The name is stored in the same step as
-the rows, so the newest name always says where to go on.
+A delivery is named after the last load time that it covers, and after how many rows had that time.
+The name is stored in the same step as the rows, so the newest name always says where to go on. All
+rows of a load share one time; if that load was still running, its count has grown by the next
+delivery, which then picks up the stragglers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studytrail.functions.columns import stack
 from studytrail.functions.times import time_literal
 
 PREFIX = "loaded-until-"
 
 
-def mark(until: datetime) -> str:
-    """The name of a delivery that ends at ``until``; names sort by time and suit a folder."""
-    return PREFIX + until.isoformat(timespec="microseconds").replace(":", "")
+class Delivery(NamedTuple):
+    """The part of a log that is due next."""
 
+    mark: str
+    """Its name. Names sort by time and suit a folder."""
+    is_new: Column
+    """Picks the rows loaded after the last delivery."""
+    unfinished_load: datetime | None
+    """The load time at which the last delivery ended, if more rows have it by now."""
 
-def still_due(last_mark: str | None, until: datetime) -> Column | None:
-    """What picks the rows loaded after ``last_mark`` and up to ``until``; None if that is past."""
-    loaded = F.col("loaded_at")
-    if last_mark is None:
-        return loaded <= time_literal(until)
-    reached = datetime.fromisoformat(last_mark.removeprefix(PREFIX))
-    if reached >= until:
+    @property
+    def may_be_new(self) -> Column:
+        """Picks the stragglers, together with the rows of their load that were taken before."""
+        return F.col("loaded_at") == time_literal(self.unfinished_load)
+
+    def rows(self, log: DataFrame, read_taken: Callable[[], DataFrame]) -> DataFrame:
+        """Exactly the rows not taken yet; a row that the log repeats comes as often as is due."""
+        new = log.where(self.is_new)
+        if self.unfinished_load is None:
+            return new
+        taken = stack([log.limit(0), read_taken()]).where(self.may_be_new)
+        stragglers = log.where(self.may_be_new).exceptAll(taken.select(log.columns))
+        return new.union(stragglers)
+
+
+def next_delivery(log: DataFrame, last_mark: str | None, until: datetime) -> Delivery | None:
+    """What is due after ``last_mark`` and loaded up to ``until``; None if all of that is in."""
+    loaded, reached, counted = F.col("loaded_at"), None, 0
+    if last_mark is not None:
+        time, _, count = last_mark.removeprefix(PREFIX).rpartition("-")
+        reached, counted = datetime.fromisoformat(time), int(count)
+        if reached > until:
+            return None
+    bounds = [loaded == time_literal(bound) for bound in (reached, until)]
+    at_start, at_end = log.where(bounds[0] | bounds[1]).agg(*map(F.count_if, bounds)).first()
+    if reached == until and at_start <= counted:
         return None
-    return (loaded > time_literal(reached)) & (loaded <= time_literal(until))
+    is_new = loaded <= time_literal(until)
+    return Delivery(
+        f"{PREFIX}{until.isoformat(timespec='microseconds').replace(':', '')}-{at_end:015d}",
+        is_new & (loaded > time_literal(reached)) if reached else is_new,
+        reached if at_start > counted else None,
+    )

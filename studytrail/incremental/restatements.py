@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from studytrail.functions.columns import first_match, present
 from studytrail.models.marts import activity_engagement
 from studytrail.operators.joins import join_by_key
-from studytrail.operators.narrowing import narrow_to_keys
-from studytrail.operators.skew import find_tiers
+from studytrail.operators.lookups import lookup_table
+from studytrail.operators.skew import find_slicing
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import materialize
 from studytrail.sources.schemas import PAIR
@@ -30,10 +30,11 @@ def restatements(logs: Logs, published_at: Column, rules: Rules = DEFAULT_RULES)
         .drop("happened_at", "payload")
     )
     published = logs.where(was_loaded).stacked().drop("payload")
-    known = materialize(narrow_to_keys(published, late, ["student_id"]))
-    tiers = find_tiers(known, late)
-    old = activity_engagement(Logs.from_stacked(known), rules, tiers=tiers)
-    new = activity_engagement(Logs.from_stacked(known.unionByName(late)), rules, tiers=tiers)
+    students = lookup_table(late.select("student_id").distinct())
+    known = materialize(join_by_key(published, students, ["student_id"], "left_semi"))
+    slicing = find_slicing(known, late)
+    old = activity_engagement(Logs.from_stacked(known), rules, slicing=slicing)
+    new = activity_engagement(Logs.from_stacked(known.unionByName(late)), rules, slicing=slicing)
 
     compared = sorted(set(new.columns) - set(PAIR))
     both = join_by_key(new, old.select(*PAIR, F.struct(*compared).alias("old")), PAIR, "left")

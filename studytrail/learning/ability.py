@@ -10,7 +10,7 @@ from studytrail.models.assessments import latest_percentages
 from studytrail.operators.joins import join_by_key
 from studytrail.operators.linear import conjugate_gradients
 from studytrail.operators.neighbours import with_aggregates
-from studytrail.operators.skew import Tier, find_tiers, gather
+from studytrail.operators.skew import find_slicing, gather
 from studytrail.session import materialize, materialize_and_measure
 from studytrail.sources.schemas import PAIR
 
@@ -44,34 +44,27 @@ def ability_and_difficulty(assessment_events: DataFrame, penalty: float = 5.0) -
 
 def _activity_effects(scores: DataFrame, penalty: float) -> DataFrame:
     """Solve for the activities, with the scores cached by student so that no step shuffles them."""
-    by_tier = {
-        tier: gather(scores.where(tier.condition), tier).sortWithinPartitions("student_id").cache()
-        for tier in find_tiers(scores)
-    }
+    slicing = find_slicing(scores)
+    cached = gather(scores, slicing).sortWithinPartitions("student_id").cache()
 
-    def beyond_student(rows: DataFrame, value: str, alias: str, tier: Tier) -> DataFrame:
+    def beyond_student(rows: DataFrame, value: str, alias: str) -> DataFrame:
         """What remains of ``value`` after each student's effect has taken up its share."""
         sums = {"total": F.sum(value), "scores": F.count("*")}
         rest = F.col(value) - F.col("total") / (F.col("scores") + penalty)
-        summed = with_aggregates(rows, ["student_id"], sums, tier=tier)
+        summed = with_aggregates(rows, ["student_id"], sums, slicing=slicing)
         return summed.select("activity_id", rest.alias(alias))
 
     def multiply(vector: DataFrame) -> DataFrame:
-        through_students = (
-            beyond_student(join_by_key(rows, vector, ["activity_id"]), "direction", "product", tier)
-            for tier, rows in by_tier.items()
-        )
+        directed = join_by_key(cached, vector, ["activity_id"])
         own = vector.select("activity_id", (penalty * F.col("direction")).alias("product"))
-        return stack([own, *through_students])
+        return stack([own, beyond_student(directed, "direction", "product")])
 
     try:
-        targets = (beyond_student(rows, "excess", "target", tier) for tier, rows in by_tier.items())
         equations = materialize(
-            stack(targets)
+            beyond_student(cached, "excess", "target")
             .groupBy("activity_id")
             .agg(F.sum("target").alias("target"), (F.count("*") + penalty).alias("scale"))
         )
         return conjugate_gradients(equations, "activity_id", multiply)
     finally:
-        for rows in by_tier.values():
-            rows.unpersist()
+        cached.unpersist()

@@ -14,15 +14,17 @@ from studytrail.functions.sql import sql_transform
 from studytrail.functions.times import read_time_sql
 from studytrail.operators.intervals import join_intervals
 from studytrail.operators.neighbours import with_neighbour
-from studytrail.operators.skew import Tier, gather, per_student
+from studytrail.operators.skew import Slicing, gather, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
 
 
 @sql_transform
-def first_prompts(messages: str, rules: Rules = DEFAULT_RULES, *, tier: Tier | None = None) -> str:
+def first_prompts(
+    messages: str, rules: Rules = DEFAULT_RULES, *, slicing: Slicing | None = None
+) -> str:
     """When each pair was first prompted; null if none of its prompts has a readable time.
 
-    Within a ``tier``, the result is laid out for the steps that follow.
+    Given a ``slicing``, the result is laid out for the steps that follow.
     """
     prompts = f"""(
         SELECT student_id, activity_id, {read_time_sql("message_ts")} AS sent_ts
@@ -30,13 +32,13 @@ def first_prompts(messages: str, rules: Rules = DEFAULT_RULES, *, tier: Tier | N
         WHERE {rules.is_prompt})"""
     return f"""
         SELECT student_id, activity_id, min(sent_ts) AS first_prompt_ts
-        FROM {gather.sql(prompts, tier) if tier else prompts}
+        FROM {gather.sql(prompts, slicing) if slicing else prompts}
         GROUP BY student_id, activity_id"""
 
 
 @per_student
 @sql_transform
-def open_windows(prompts: str, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> str:
+def open_windows(prompts: str, rules: Rules = DEFAULT_RULES, *, slicing: Slicing) -> str:
     """Add to each first prompt a window that lasts until the student's next one begins.
 
     The student's last window, marked ``is_last``, ends at the horizon. Of two activities that
@@ -48,7 +50,7 @@ def open_windows(prompts: str, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> s
         ties=["activity_id"],
         value="first_prompt_ts",
         alias="next_prompt_ts",
-        tier=tier,
+        slicing=slicing,
     )
     horizon = f"first_prompt_ts + INTERVAL '{rules.horizon_days:d}' DAY"
     return f"""
@@ -61,20 +63,20 @@ def open_windows(prompts: str, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> s
 
 @per_student
 @sql_transform
-def activity_windows(messages: str, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> str:
+def activity_windows(messages: str, rules: Rules = DEFAULT_RULES, *, slicing: Slicing) -> str:
     """One window per prompted pair; a window includes its start and excludes its end."""
-    prompts = first_prompts.sql(messages, rules, tier=tier)
+    prompts = first_prompts.sql(messages, rules, slicing=slicing)
     return f"""
         SELECT student_id, activity_id, window_start_ts, window_end_ts
-        FROM {open_windows.sql(prompts, rules, tier=tier)}"""
+        FROM {open_windows.sql(prompts, rules, slicing=slicing)}"""
 
 
 @per_student
 @sql_transform
-def attribute(events: str, windows: str, how: str = "inner", *, tier: Tier) -> str:
+def attribute(events: str, windows: str, how: str = "inner", *, slicing: Slicing) -> str:
     """Join each event to its student's window that contains its ``event_ts``."""
     bounds = {"start": "window_start_ts", "end": "window_end_ts"}
-    return join_intervals.sql(events, windows, time="event_ts", **bounds, how=how, tier=tier)
+    return join_intervals.sql(events, windows, time="event_ts", **bounds, how=how, slicing=slicing)
 
 
 @sql_transform
@@ -115,35 +117,37 @@ def distinct_assessment_events(events: str, *, measures: Sequence[str] = ()) ->
 
 @per_student
 @sql_transform
-def video_events(video: str, windows: str, *, tier: Tier) -> str:
+def video_events(video: str, windows: str, *, slicing: Slicing) -> str:
     """Distinct player events under the activity of their window; events outside any are dropped."""
-    events = distinct_video_events.sql(gather.sql(timed_events.sql(video), tier))
+    events = distinct_video_events.sql(gather.sql(timed_events.sql(video), slicing))
     return f"""
         SELECT student_id, activity_id, event_ts, event_type, progress_percent
-        FROM {attribute.sql(events, windows, tier=tier)}"""
+        FROM {attribute.sql(events, windows, slicing=slicing)}"""
 
 
 @per_student
 @sql_transform
-def assessment_events(assessments: str, windows: str, *, tier: Tier) -> str:
+def assessment_events(assessments: str, windows: str, *, slicing: Slicing) -> str:
     """Distinct assessment events under the activity of their window; the others are dropped."""
-    events = distinct_assessment_events.sql(gather.sql(timed_events.sql(assessments), tier))
+    events = distinct_assessment_events.sql(gather.sql(timed_events.sql(assessments), slicing))
     return f"""
         SELECT student_id, activity_id, event_ts, assessment_type, event_type, score, max_score
-        FROM {attribute.sql(events, windows, tier=tier)}"""
+        FROM {attribute.sql(events, windows, slicing=slicing)}"""
 
 
 @per_student
 def attributed_video(
-    messages: DataFrame, video: DataFrame, rules: Rules = DEFAULT_RULES, *, tier: Tier
+    messages: DataFrame, video: DataFrame, rules: Rules = DEFAULT_RULES, *, slicing: Slicing
 ) -> DataFrame:
     """``video_events`` straight from the logs."""
-    return video_events(video, activity_windows(messages, rules, tier=tier), tier=tier)
+    return video_events(video, activity_windows(messages, rules, slicing=slicing), slicing=slicing)
 
 
 @per_student
 def attributed_assessments(
-    messages: DataFrame, assessments: DataFrame, rules: Rules = DEFAULT_RULES, *, tier: Tier
+    messages: DataFrame, assessments: DataFrame, rules: Rules = DEFAULT_RULES, *, slicing: Slicing
 ) -> DataFrame:
     """``assessment_events`` straight from the logs."""
-    return assessment_events(assessments, activity_windows(messages, rules, tier=tier), tier=tier)
+    return assessment_events(
+        assessments, activity_windows(messages, rules, slicing=slicing), slicing=slicing
+    )

@@ -9,7 +9,7 @@ from studytrail.functions.columns import all_of, flag, present
 from studytrail.functions.times import time_literal
 from studytrail.models.signals import STEPS, pair_signals, prompted_signals
 from studytrail.operators.joins import join_by_key
-from studytrail.operators.skew import Tier, per_student
+from studytrail.operators.skew import Slicing, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
@@ -46,16 +46,45 @@ def engagement_from_signals(signals: DataFrame, rules: Rules, *more: Column | st
     )
 
 
+def engagement_from_silver(
+    spine: DataFrame,
+    messages: DataFrame,
+    video: DataFrame,
+    assessments: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The engagement mart as the spine with the three silver tables of signals beside it."""
+    rows = spine.join(messages, PAIR, "left").join(video, PAIR, "left").join(
+        assessments, PAIR, "left"
+    )
+    latest = F.greatest("last_message_ts", *(f"{step}_ts" for step in STEPS))
+
+    def or_zero(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)).alias(name)
+
+    return rows.select(
+        *PAIR,
+        or_zero("is_reached"),
+        "first_outbound_ts",
+        or_zero("has_any_inbound"),
+        "video_max_progress",
+        *map(or_zero, ("has_video_completed", "quiz_is_completed", "project_is_completed")),
+        F.when(latest > time_literal(rules.unset_clock), latest).alias(
+            "activity_last_engagement_ts"
+        ),
+    )
+
+
 @per_student
-def activity_engagement(logs: Logs, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> DataFrame:
+def activity_engagement(logs: Logs, rules: Rules = DEFAULT_RULES, *, slicing: Slicing) -> DataFrame:
     """One row per pair in the logs, with its message, video, quiz and project signals."""
-    return engagement_from_signals(pair_signals(logs, rules, tier=tier), rules)
+    return engagement_from_signals(pair_signals(logs, rules, slicing=slicing), rules)
 
 
 @per_student
-def prompted_engagement(logs: Logs, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> DataFrame:
+def prompted_engagement(logs: Logs, rules: Rules = DEFAULT_RULES, *, slicing: Slicing) -> DataFrame:
     """The engagement rows of known pairs whose window has a start, with the window's bounds."""
-    prompted = prompted_signals(logs, rules, tier=tier)
+    prompted = prompted_signals(logs, rules, slicing=slicing)
     start = F.col("first_prompt_ts").alias("window_start_ts")
     return engagement_from_signals(prompted, rules, start, "window_end_ts")
 

@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.functions.columns import present, stack
+from studytrail.functions.columns import flag, present, stack
 from studytrail.functions.times import read_time
 from studytrail.models.attribution import activity_windows, attribute, open_windows
-from studytrail.operators.skew import Tier, fold_copies, gather, per_student
+from studytrail.operators.skew import Slicing, fold_copies, gather, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
@@ -30,6 +30,14 @@ STEPS = {
     "project_completed": F.max,
 }
 
+# The events that mark each step.
+_VIDEO_MARKS = {step: f"event_type = '{step}'" for step in ("video_started", "video_completed")}
+_ASSESSMENT_MARKS = {
+    f"{kind}_{event}": f"(assessment_type = '{kind}' AND event_type = '{event}')"
+    for kind in ("quiz", "project")
+    for event in ("started", "completed")
+}
+
 # How each signal combines over rows.
 MESSAGE_SIGNALS = {
     "first_prompt_ts": F.min,
@@ -71,43 +79,47 @@ def is_step(*names: str) -> Column:
 
 def video_steps(video: DataFrame) -> DataFrame:
     """Player events reduced to what the signals need: student, time, step and progress."""
-    marks = {step: f"event_type = '{step}'" for step in ("video_started", "video_completed")}
-    return _steps(video, marks, F.col("progress_percent"))
-
-
-def assessment_steps(assessments: DataFrame) -> DataFrame:
-    """Starts and completions of quizzes and projects, in the shape of ``video_steps``."""
-    marks = {
-        f"{kind}_{event}": f"(assessment_type = '{kind}' AND event_type = '{event}')"
-        for kind in ("quiz", "project")
-        for event in ("started", "completed")
-    }
-    return _steps(assessments.where(" OR ".join(marks.values())), marks, F.lit(None).cast("double"))
+    return _placeable(_video_rows(video))
 
 
 def learning_steps(logs: Logs) -> DataFrame:
     """The steps of both event logs, so that one interval join attributes them all."""
-    return video_steps(logs.video).unionByName(assessment_steps(logs.assessments))
+    marked = logs.assessments.where(" OR ".join(_ASSESSMENT_MARKS.values()))
+    return _placeable(_event_rows(logs._replace(assessments=marked)))
+
+
+def _placeable(rows: DataFrame) -> DataFrame:
+    return rows.where(present("student_id", "event_ts")).drop("named_activity_id")
+
+
+def _video_rows(video: DataFrame) -> DataFrame:
+    return _as_steps(video, _VIDEO_MARKS, F.col("progress_percent"))
 
 
-def _steps(events: DataFrame, marks: dict[str, str], progress: Column) -> DataFrame:
+def _event_rows(logs: Logs) -> DataFrame:
+    assessed = _as_steps(logs.assessments, _ASSESSMENT_MARKS, F.lit(None).cast("double"))
+    return _video_rows(logs.video).unionByName(assessed)
+
+
+def _as_steps(events: DataFrame, marks: dict[str, str], progress: Column) -> DataFrame:
     """The events with their step as its place in ``STEPS``, which is cheap to shuffle."""
     cases = " ".join(f"WHEN {mark} THEN {list(STEPS).index(step)}Y" for step, mark in marks.items())
     return events.select(
         "student_id",
+        F.col("activity_id").alias("named_activity_id"),
         read_time("event_ts").alias("event_ts"),
         F.expr(f"CASE {cases} END").alias("step"),
         progress.alias("progress_percent"),
-    ).where(present("student_id", "event_ts"))
+    )
 
 
 @per_student
 def event_signals(
-    steps: DataFrame, windows: DataFrame, how: str = "inner", *, tier: Tier
+    steps: DataFrame, windows: DataFrame, how: str = "inner", *, slicing: Slicing
 ) -> DataFrame:
     """The ``windows`` with what each step inside them says about their pair."""
     times = {f"{step}_ts": F.when(is_step(step), F.col("event_ts")) for step in STEPS}
-    placed = attribute(fold_copies(steps, tier), windows, how, tier=tier)
+    placed = attribute(fold_copies(steps, slicing), windows, how, slicing=slicing)
     return placed.withColumns({"video_max_progress": F.col("progress_percent"), **times})
 
 
@@ -126,33 +138,53 @@ def combine(*signals: DataFrame, also: Sequence[str] = ()) -> DataFrame:
 
 @per_student
 def all_signals(
-    own: DataFrame, steps: DataFrame, rules: Rules = DEFAULT_RULES, *, tier: Tier
+    own: DataFrame, steps: DataFrame, rules: Rules = DEFAULT_RULES, *, slicing: Slicing
 ) -> DataFrame:
     """One row per pair in ``own``, with its own signals and those of the steps in its window."""
-    windows = open_windows(combine(own), rules, tier=tier)
-    return combine(event_signals(steps, windows, "right", tier=tier), also=["window_end_ts"])
+    windows = open_windows(combine(own), rules, slicing=slicing)
+    return combine(event_signals(steps, windows, "right", slicing=slicing), also=["window_end_ts"])
 
 
 @per_student
-def pair_signals(logs: Logs, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> DataFrame:
-    """All signals of every pair in the logs."""
-    return all_signals(own_signals(logs, rules), learning_steps(logs), rules, tier=tier)
+def pair_signals(logs: Logs, rules: Rules = DEFAULT_RULES, *, slicing: Slicing) -> DataFrame:
+    """All signals of every pair in the logs, from one scan of each.
+
+    An event counts for the pair of its window. If it names another, it also shows that this exists.
+    """
+    windows = open_windows(combine(message_facts(logs.messages, rules)), rules, slicing=slicing)
+    placed = event_signals(_event_rows(logs), windows, "full", slicing=slicing)
+    uses = F.expr("""CASE
+        WHEN is_last IS NULL THEN array(false)
+        WHEN copies IS NULL OR named_activity_id <=> activity_id THEN array(true)
+        ELSE array(true, false) END""")
+    counts, names = F.col("counts"), [*MESSAGE_SIGNALS, *EVENT_SIGNALS, "window_end_ts"]
+    rows = placed.withColumn("counts", F.explode(uses)).select(
+        "student_id",
+        F.expr("if(counts, activity_id, named_activity_id) AS activity_id"),
+        *(F.when(counts, F.col(name)).alias(name) for name in names),
+    )
+    return combine(rows, also=["window_end_ts"])
 
 
 @per_student
-def prompted_signals(logs: Logs, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> DataFrame:
+def prompted_signals(logs: Logs, rules: Rules = DEFAULT_RULES, *, slicing: Slicing) -> DataFrame:
     """All signals of the known pairs whose window has a start."""
-    facts = gather(message_facts(logs.messages, rules), tier)
-    messaged = all_signals(facts, learning_steps(logs), rules, tier=tier)
+    facts = gather(message_facts(logs.messages, rules), slicing)
+    messaged = all_signals(facts, learning_steps(logs), rules, slicing=slicing)
     return messaged.where(present(*PAIR, "first_prompt_ts"))
 
 
 @per_student
 def video_rollup(
-    messages: DataFrame, video: DataFrame, rules: Rules = DEFAULT_RULES, *, tier: Tier
+    messages: DataFrame, video: DataFrame, rules: Rules = DEFAULT_RULES, *, slicing: Slicing
 ) -> DataFrame:
     """Start, completion and furthest progress of each pair with attributed viewing."""
-    windows = activity_windows(messages, rules, tier=tier)
-    return combine(event_signals(video_steps(video), windows, tier=tier)).select(
-        *PAIR, "video_started_ts", "video_completed_ts", "video_max_progress"
+    windows = activity_windows(messages, rules, slicing=slicing)
+    return combine(event_signals(video_steps(video), windows, slicing=slicing)).select(
+        *PAIR,
+        "video_started_ts",
+        "video_completed_ts",
+        "video_max_progress",
+        flag(present("video_started_ts")).alias("has_video_started"),
+        flag(present("video_completed_ts")).alias("has_video_completed"),
     )

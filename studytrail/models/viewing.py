@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from studytrail.functions.sql import sql_transform
 from studytrail.functions.times import time_slice_sql
 from studytrail.models.attribution import attributed_video
-from studytrail.operators.skew import Tier, per_student
+from studytrail.operators.skew import Slicing, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
 
 _IN_ORDER = "ORDER BY event_ts, progress_percent NULLS LAST, event_type NULLS LAST"
@@ -96,9 +96,9 @@ def viewing_state(summaries: str) -> str:
 
 @per_student
 @sql_transform
-def progress_sessions(events: str, *, tier: Tier) -> str:
+def progress_sessions(events: str, *, slicing: Slicing) -> str:
     """Each attributed event with the progress before it and its session's number, from 1."""
-    if not tier.is_busy:
+    if not slicing.is_needed:
         in_pair = f"PARTITION BY student_id, activity_id {_IN_ORDER}"
         return f"""
             SELECT *,
@@ -109,17 +109,17 @@ def progress_sessions(events: str, *, tier: Tier) -> str:
                     lag(progress_percent) OVER ({in_pair}) AS previous_progress
                 FROM {events}
             )"""
-    links = _linked(slice_summaries.sql(events, tier.slice_minutes))
+    links = _linked(slice_summaries.sql(events, slicing.slice_minutes))
     return f"""
         SELECT /*+ MERGE(link) */
             pair[0] AS student_id, pair[1] AS activity_id, event_ts, event_type, progress_percent,
             if(opens_slice, link.progress_before, step.progress_before) AS previous_progress,
             link.first_session + step.breaks AS session_number
-        FROM ({_steps(events, tier.slice_minutes)}) AS step
+        FROM ({_steps(events, slicing.slice_minutes)}) AS step
         JOIN ({links}) AS link USING (slice, pair)"""
 
 
-def _sessions(events: str, tier: Tier) -> str:
+def _sessions(events: str, slicing: Slicing) -> str:
     return f"""
         SELECT student_id, activity_id, session_number,
             count(*) AS session_event_count,
@@ -128,45 +128,45 @@ def _sessions(events: str, tier: Tier) -> str:
             max(event_ts) AS session_end_ts,
             min(event_ts) FILTER (WHERE event_type = 'video_started') AS started_ts,
             max(event_ts) FILTER (WHERE event_type = 'video_completed') AS completed_ts
-        FROM {progress_sessions.sql(events, tier=tier)}
+        FROM {progress_sessions.sql(events, slicing=slicing)}
         GROUP BY student_id, activity_id, session_number"""
 
 
 @per_student
 @sql_transform
-def session_stats(events: str, *, tier: Tier) -> str:
+def session_stats(events: str, *, slicing: Slicing) -> str:
     """Each session's number of events, furthest progress and time span."""
-    return f"SELECT * EXCEPT (started_ts, completed_ts) FROM ({_sessions(events, tier)})"
+    return f"SELECT * EXCEPT (started_ts, completed_ts) FROM ({_sessions(events, slicing)})"
 
 
 @per_student
 @sql_transform
-def session_counts(events: str, *, tier: Tier) -> str:
+def session_counts(events: str, *, slicing: Slicing) -> str:
     """How many events and sessions each pair has."""
     return f"""
         SELECT student_id, activity_id,
             count(*) AS event_count, max(session_number) AS session_count
-        FROM {progress_sessions.sql(events, tier=tier)}
+        FROM {progress_sessions.sql(events, slicing=slicing)}
         GROUP BY student_id, activity_id"""
 
 
 @per_student
 @sql_transform
-def best_sessions(events: str, *, tier: Tier) -> str:
+def best_sessions(events: str, *, slicing: Slicing) -> str:
     """Each pair's best session, the earliest among equals, and how many sessions it has."""
     return f"""
         SELECT student_id, activity_id,
             best.session_number, best.session_event_count, best.session_max_progress, session_count
         FROM (
             SELECT student_id, activity_id, {_BEST_SESSION} AS best, count(*) AS session_count
-            FROM ({_sessions(events, tier)})
+            FROM ({_sessions(events, slicing)})
             GROUP BY student_id, activity_id
         )"""
 
 
 @per_student
 @sql_transform
-def video_signals(events: str, *, tier: Tier) -> str:
+def video_signals(events: str, *, slicing: Slicing) -> str:
     """Each pair's first start, last completion, furthest progress and sessions.
 
     Viewing that can't be tied to an activity reports no sessions.
@@ -181,7 +181,7 @@ def video_signals(events: str, *, tier: Tier) -> str:
                 AS best_session_max_progress,
             int(min(started_ts) IS NOT NULL) AS has_video_started,
             int(max(completed_ts) IS NOT NULL) AS has_video_completed
-        FROM ({_sessions(events, tier)})
+        FROM ({_sessions(events, slicing)})
         GROUP BY student_id, activity_id"""
 
 
@@ -192,7 +192,7 @@ def from_logs(
     video: DataFrame,
     rules: Rules = DEFAULT_RULES,
     *,
-    tier: Tier,
+    slicing: Slicing,
 ) -> DataFrame:
     """Attribute the player events and apply a ``model`` of this module, in the same partitions."""
-    return model(attributed_video(messages, video, rules, tier=tier), tier=tier)
+    return model(attributed_video(messages, video, rules, slicing=slicing), slicing=slicing)

@@ -3,46 +3,76 @@
 from __future__ import annotations
 
 from studytrail.functions.sql import sql_transform
-from studytrail.functions.times import time_slice_sql
-from studytrail.operators.skew import Tier, per_student
+from studytrail.operators.skew import Slicing, per_student
+
+# The rows that each kind of join keeps.
+_KEPT = {
+    "inner": "_event IS NOT NULL AND _span IS NOT NULL",
+    "left": "_event IS NOT NULL",
+    "right": "_span IS NOT NULL",
+    "full": "true",
+}
 
 
 @per_student
 @sql_transform
 def join_intervals(
-    events: str, intervals: str, *, time: str, start: str, end: str, how: str = "inner", tier: Tier
+    events: str,
+    intervals: str,
+    *,
+    time: str,
+    start: str,
+    end: str,
+    how: str = "inner",
+    slicing: Slicing,
 ) -> str:
     """Join each event to its student's interval with ``start <= time < end``.
 
-    ``how`` is ``inner``, ``left`` to keep every event, or ``right`` to keep every interval; there,
-    an interval may also come with surplus rows that have no event.
+    A student's intervals must not overlap. ``how`` is ``inner``, ``left`` to keep every event,
+    ``right`` to add at least one row without an event for every interval, or ``full`` for both.
 
-    A range join compares every event of a student with every interval, all in one task. For a
-    busy account, time slices are dealt out in turn to a fixed number of lanes, the lane becomes
-    part of the join key, and an interval is copied to the lanes it touches. So an event meets only
-    a few intervals, and one that a wrong clock stretches over a century costs a copy per lane.
+    This is an as-of join: events and intervals are sorted together, and the latest interval is
+    carried forward, so the work grows with their sum and not their product. A busy account's time
+    slices are dealt out in turn to a fixed number of lanes, and an interval is copied to the lanes
+    it touches; one that a wrong clock stretches over a century costs a copy per lane.
     """
-    keys = ["student_id"]
-    if tier.is_busy:
-        keys.append("_lane")
-        events = f"(SELECT *, {tier.slice_sql(time)} % {tier.lanes} AS _lane FROM {events})"
-        intervals = f"({_copied_to_lanes(intervals, start, end, tier)})"
-    others = f"* EXCEPT ({', '.join(keys)})"
+    keys = "student_id"
+    if slicing.is_needed:
+        keys += ", _lane"
+        events = f"(SELECT *, {slicing.slice_sql(time)} % {slicing.lanes} AS _lane FROM {events})"
+        intervals = f"({_copied_to_lanes(intervals, start, end, slicing)})"
+    others = f"struct(* EXCEPT ({keys}))"
     return f"""
-        SELECT /*+ MERGE(span) */
-            {"span" if how == "right" else "event"}.student_id, event.{others}, span.{others}
-        FROM {events} AS event
-        {how} JOIN {intervals} AS span
-            ON {" AND ".join(f"event.{key} = span.{key}" for key in keys)}
-            AND event.{time} >= span.{start} AND event.{time} < span.{end}"""
+        SELECT student_id, _event.*, _span.*
+        FROM (
+            SELECT student_id, _event,
+                CASE
+                    WHEN _event IS NULL THEN _span
+                    WHEN student_id IS NOT NULL AND _time < _latest.{end} THEN _latest
+                END AS _span
+            FROM (
+                SELECT *, last(if(_time < _span.{end}, _span, NULL)) IGNORE NULLS OVER (
+                    PARTITION BY {keys} ORDER BY _time, _span IS NULL ROWS UNBOUNDED PRECEDING
+                ) AS _latest
+                FROM (
+                    SELECT {keys}, {time} AS _time, {others} AS _event, NULL AS _span FROM {events}
+                    UNION ALL
+                    SELECT {keys}, {start}, NULL, {others} FROM {intervals}
+                )
+            )
+        )
+        WHERE {_KEPT[how]}"""
 
 
-def _copied_to_lanes(intervals: str, start: str, end: str, tier: Tier) -> str:
-    last = f"least({time_slice_sql(end, tier.slice_minutes)}, _first + {tier.lanes - 1})"
+def _copied_to_lanes(intervals: str, start: str, end: str, slicing: Slicing) -> str:
+    last = f"least({slicing.slice_sql(end)}, _first + {slicing.lanes - 1})"
     can_match = f"student_id IS NOT NULL AND {start} < {end}"
     return f"""
-        SELECT * EXCEPT (_first, _slice), _slice % {tier.lanes} AS _lane
+        SELECT * EXCEPT (_first, _last, _slice), _slice % {slicing.lanes} AS _lane
         FROM (
-            SELECT *, explode(sequence(_first, if({can_match}, {last}, _first))) AS _slice
-            FROM (SELECT *, {tier.slice_sql(start)} AS _first FROM {intervals})
+            SELECT *, explode(sequence(_first, _last)) AS _slice
+            FROM (
+                SELECT *, if({can_match}, {last}, _first) AS _last
+                FROM (SELECT *, {slicing.slice_sql(start)} AS _first FROM {intervals})
+            )
         )"""

@@ -1,14 +1,10 @@
-"""Looking the rows of large tables up in a list that only few of them are on."""
+"""Joining a large table with a list that is usually, but not surely, short."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.functions.columns import stack
-from studytrail.operators.narrowing import with_may_occur
 from studytrail.session import materialize_and_measure
 
 BROADCAST_BYTES = 64 * 2**20
@@ -17,24 +13,17 @@ BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ROW = 64
 
 
-def sparse_lookup(
-    entries: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES
-) -> Callable[[DataFrame], DataFrame]:
-    """Compute ``entries`` once, and return a function that left-joins them to rows by ``key``.
+def broadcast_size(rows: DataFrame) -> Column:
+    """An aggregate of about how many bytes ``rows`` would take as a broadcast."""
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    return F.coalesce(F.sum(F.octet_length(text) + _BYTES_PER_ROW), F.lit(0))
+
+
+def lookup_table(entries: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute ``entries`` once, and mark them for broadcast if they fit into ``broadcast_bytes``.
 
-    The entries are measured, and broadcast if they fit into ``broadcast_bytes``. Otherwise a Bloom
-    filter clears most rows, and only the others are shuffled.
+    Otherwise a join shuffles both sides. Since this one then comes straight from files, adaptive
+    execution is free to split a hot key.
     """
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in entries.columns))
-    entries, size = materialize_and_measure(
-        entries, bytes=F.sum(F.octet_length(text) + _BYTES_PER_ROW)
-    )
-
-    def look_up(rows: DataFrame) -> DataFrame:
-        if (size["bytes"] or 0) <= broadcast_bytes:
-            return rows.join(F.broadcast(entries), key, "left")
-        rows = with_may_occur(rows, entries, [key])
-        doubtful = rows.where("may_occur").join(entries, key, "left")
-        return stack([rows.where("NOT may_occur"), doubtful]).drop("may_occur")
-
-    return look_up
+    written, size = materialize_and_measure(entries, bytes=broadcast_size(entries))
+    return F.broadcast(written) if size["bytes"] <= broadcast_bytes else written

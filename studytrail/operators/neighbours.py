@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from studytrail.functions.sql import sql_transform
 from studytrail.operators.joins import join_by_key
 from studytrail.operators.ranking import with_running_total
-from studytrail.operators.skew import Tier, per_student
+from studytrail.operators.skew import Slicing, per_student
 
 
 @per_student
@@ -24,7 +24,7 @@ def with_neighbour(
     value: str,
     alias: str,
     backwards: bool = False,
-    tier: Tier,
+    slicing: Slicing,
 ) -> str:
     """Add, as ``alias``, the ``value`` of the group's next row, or previous one if ``backwards``.
 
@@ -38,7 +38,7 @@ def with_neighbour(
     order = ", ".join(f"{column} NULLS LAST" for column in (time, *ties))
     group = ", ".join(keys)
     ahead, behind = ("lag", "lead") if backwards else ("lead", "lag")
-    if not tier.is_busy:
+    if not slicing.is_needed:
         return f"""
             SELECT *, {ahead}({value}) OVER (PARTITION BY {group} ORDER BY {order}) AS {alias}
             FROM {rows}"""
@@ -50,7 +50,7 @@ def with_neighbour(
                 {ahead}({value}) OVER in_slice AS _near,
                 {behind}(true) OVER in_slice IS NULL AS _opens,
                 {ahead}(true) OVER in_slice IS NULL AS _closes
-            FROM (SELECT *, {tier.slice_sql(time)} AS _slice FROM {rows})
+            FROM (SELECT *, {slicing.slice_sql(time)} AS _slice FROM {rows})
             WINDOW in_slice AS (PARTITION BY _slice, {group} ORDER BY {order})
         )
         WINDOW across_slices AS (
@@ -60,10 +60,10 @@ def with_neighbour(
 
 @per_student
 def with_row_number(
-    rows: DataFrame, order: Sequence[Column | str], alias: str, *, tier: Tier
+    rows: DataFrame, order: Sequence[Column | str], alias: str, *, slicing: Slicing
 ) -> DataFrame:
     """Number each student's rows from 1 in an ``order`` that tells them apart."""
-    if not tier.is_busy:
+    if not slicing.is_needed:
         in_order = Window.partitionBy("student_id").orderBy(*order)
         return rows.withColumn(alias, F.row_number().over(in_order))
     counted = with_running_total(rows, ["student_id"], order)
@@ -72,10 +72,10 @@ def with_row_number(
 
 @per_student
 def with_aggregates(
-    rows: DataFrame, keys: Sequence[str], aggregates: dict[str, Column], *, tier: Tier
+    rows: DataFrame, keys: Sequence[str], aggregates: dict[str, Column], *, slicing: Slicing
 ) -> DataFrame:
     """Add to each row the named ``aggregates`` over its group; ``keys`` include the student."""
-    if not tier.is_busy:
+    if not slicing.is_needed:
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
     groups = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))

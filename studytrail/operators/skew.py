@@ -1,16 +1,16 @@
-"""Keeping busy accounts out of single tasks without slowing down everyone else.
+"""Keeping busy accounts out of single tasks.
 
-Most of the work is done student by student. Nearly all students have few rows, and for them one
-shuffle by ``student_id`` serves every join, window and aggregation that follows. An account shared
-by classroom screens can hold a third of a log, though, and must be cut into slices of time. That
-takes several more shuffles, so it is done only for the accounts that a sample shows to need it.
-Both tiers give the same results; which one an account falls into affects nothing but speed.
+Most of the work is done student by student. Where all students have few rows, one shuffle by
+``student_id`` serves every window and aggregation that follows. An account shared by classroom
+screens can hold a third of a log, though. If a sample shows such accounts, rows are dealt out by
+student and slice of time instead, the slice being constant for everyone else, so that one plan and
+one scan serve both. Slicing affects nothing but speed.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.functions.columns import stack
-from studytrail.functions.sql import sql_transform, text_literal
+from studytrail.functions.sql import sql_transform
 from studytrail.functions.times import time_slice_sql
 from studytrail.sources.tables import Logs
 
@@ -27,83 +27,74 @@ BUSY_ROWS = "spark.studytrail.busyAccountRows"
 SLICE_MINUTES = "spark.studytrail.sliceMinutes"
 
 _LEAST_LANES = 4096
-
-# Any account beyond this many busier ones holds at most a thousandth of the rows.
-_MOST_BUSY_ACCOUNTS = 1000
 _SAMPLED_ROWS_OF_BUSY_ACCOUNT = 200
 
+# Accounts are known by 20 bits of their hash. However many are busy, the list of these marks is
+# bounded and names nobody; an ordinary account that shares a mark is merely sliced as well.
+_MARK = "int(pmod(xxhash64(student_id), 1048576))"
+
 
 @dataclass(frozen=True)
-class Tier:
-    """The ordinary accounts or the busy ones.
+class Slicing:
+    """Which accounts are cut into slices of time, and how.
 
     Attributes:
-        condition: SQL that picks the tier's rows.
-        slice_minutes: Width of a busy account's time slices; None where accounts stay whole.
+        busy_marks: The marks of the accounts that are too large for one task.
+        slice_minutes: Width of a busy account's time slices.
         lanes: The number of groups over which a busy account's rows are spread in a join.
     """
 
-    condition: str
-    slice_minutes: int | None = None
-    lanes: int = 1
+    busy_marks: tuple[int, ...] = ()
+    slice_minutes: int = 15
+    lanes: int = _LEAST_LANES
 
     @property
-    def is_busy(self) -> bool:
-        """Whether an account of this tier may be too large for one task."""
-        return self.slice_minutes is not None
+    def is_needed(self) -> bool:
+        """Whether any account is busy."""
+        return bool(self.busy_marks)
 
     def slice_sql(self, time: str) -> str:
-        """The slice of a busy account's row. Rows without a time scatter over negative ones."""
+        """A row's slice. A busy account's rows without a time scatter over negative ones."""
         scattered = f"-1 - pmod(hash(*), {self.lanes})"
-        return f"coalesce({time_slice_sql(time, self.slice_minutes)}, {scattered})"
+        by_time = f"coalesce({time_slice_sql(time, self.slice_minutes)}, {scattered})"
+        return f"if({_MARK} IN ({', '.join(map(str, self.busy_marks))}), {by_time}, 0)"
 
 
-# The only tier where no account is busy.
-EVERYONE = Tier("true")
+UNSLICED = Slicing()
 
 
-def find_tiers(*tables: DataFrame) -> list[Tier]:
-    """Split the students of ``tables`` into tiers, by one sampled scan of their id column."""
+def find_slicing(*tables: DataFrame) -> Slicing:
+    """Find the busy accounts of ``tables`` by one sampled scan of their id column."""
     settings = tables[0].sparkSession.conf
     busy_rows = int(settings.get(BUSY_ROWS, "100000"))
     share = _SAMPLED_ROWS_OF_BUSY_ACCOUNT / max(busy_rows, _SAMPLED_ROWS_OF_BUSY_ACCOUNT)
-    busiest = (
+    marks = (
         stack(table.select("student_id").sample(share, seed=0) for table in tables)
         .groupBy("student_id")
         .count()
         .where(F.col("count") > busy_rows * share)
-        .orderBy(F.desc("count"))
-        .take(_MOST_BUSY_ACCOUNTS)
+        .agg(F.sort_array(F.collect_set(F.expr(_MARK))))
+        .first()[0]
     )
-    if not busiest:
-        return [EVERYONE]
-    ids = ", ".join(text_literal(row.student_id or "") for row in busiest)
-    is_busy = f"(student_id IS NULL OR student_id IN ({ids}))"
+    if not marks:
+        return UNSLICED
+    minutes = int(settings.get(SLICE_MINUTES, str(UNSLICED.slice_minutes)))
     lanes = max(_LEAST_LANES, int(settings.get("spark.sql.shuffle.partitions")))
-    return [Tier(f"NOT {is_busy}"), Tier(is_busy, int(settings.get(SLICE_MINUTES, "15")), lanes)]
+    return Slicing(tuple(marks), minutes, lanes)
 
 
 def per_student(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Supply the ``tier`` argument of a function that treats each student by themselves.
+    """Supply the ``slicing`` argument of a function that treats each student by themselves.
 
-    The function runs once per tier, on that tier's rows of its positional tables and logs, and
-    the results are stacked. A caller that has found the ``tiers`` already may pass them, and one
-    that works within a ``tier`` passes that on.
+    Unless the caller passes one on, it is found from the function's positional tables and logs.
     """
 
     @functools.wraps(compute)
-    def by_tier(*arguments: Any, tiers: Sequence[Tier] = (), **options: Any) -> DataFrame:
-        if "tier" in options:
-            return compute(*arguments, **options)
-
-        def within(tier: Tier) -> DataFrame:
-            picked = (each.where(tier.condition) if _tables(each) else each for each in arguments)
-            return compute(*picked, tier=tier, **options)
-
+    def with_slicing(*arguments: Any, slicing: Slicing | None = None, **options: Any) -> DataFrame:
         tables = (table for argument in arguments for table in _tables(argument))
-        return stack(map(within, tiers or find_tiers(*tables)))
+        return compute(*arguments, slicing=slicing or find_slicing(*tables), **options)
 
-    return by_tier
+    return with_slicing
 
 
 def _tables(argument: Any) -> tuple[DataFrame, ...]:
@@ -113,16 +104,17 @@ def _tables(argument: Any) -> tuple[DataFrame, ...]:
 
 
 @sql_transform
-def gather(rows: str, tier: Tier) -> str:
-    """Shuffle ordinary accounts by student once, ahead of steps that group by finer keys."""
-    return f"SELECT {'' if tier.is_busy else '/*+ REPARTITION(student_id) */'} * FROM {rows}"
+def gather(rows: str, slicing: Slicing) -> str:
+    """Unless an account is busy, shuffle by student once, ahead of steps with finer keys."""
+    return f"SELECT {'' if slicing.is_needed else '/*+ REPARTITION(student_id) */'} * FROM {rows}"
 
 
-def fold_copies(rows: DataFrame, tier: Tier) -> DataFrame:
+def fold_copies(rows: DataFrame, slicing: Slicing) -> DataFrame:
     """Add how many ``copies`` each row stands for.
 
-    No slice of time can part the copies of one row, so a busy account's are counted up front.
+    No slice of time can part the copies of one row, so beside a busy account they are counted
+    first.
     """
-    if tier.is_busy:
+    if slicing.is_needed:
         return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     return rows.withColumn("copies", F.lit(1).cast("bigint"))

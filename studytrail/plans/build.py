@@ -1,25 +1,27 @@
-"""Building models into a warehouse, as a full refresh that can be resumed."""
+"""Building models into a warehouse, as a refresh that can be resumed."""
 
 from __future__ import annotations
 
 import functools
+import hashlib
 import logging
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.operators.skew import Tier, find_tiers
+from studytrail.operators.skew import UNSLICED, Slicing, find_slicing
+from studytrail.plans import runs
 from studytrail.plans.layers import (
     Model,
     all_models,
     bronze_name,
     gold_models,
-    view_query,
+    select,
     with_upstream,
 )
+from studytrail.privacy.erased import without_erased
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import run_together
 from studytrail.sources.csv_exports import CsvExports
@@ -30,7 +32,7 @@ from studytrail.storage.warehouse import Warehouse
 _log = logging.getLogger(__name__)
 
 # The layers in which loads, checks and other jobs leave plain tables beside the models.
-_SIDE_LAYERS = ("source", "quality", "clean", "quarantine", "learning", "results")
+_SIDE_LAYERS = ("source", "quality", "clean", "quarantine", "history", "learning", "results")
 
 
 class BuildError(RuntimeError):
@@ -42,10 +44,12 @@ class Build:
     """The outcome of a build.
 
     Attributes:
-        run_id: Pass this to ``build`` again to resume the run.
-        status: For each model ``built``, ``kept`` as it was written earlier, ``failed``, or
-            ``skipped`` because something it reads is not complete.
+        run_id: The name of the run, which its tables record.
+        status: For each model ``built``, ``kept`` as it was written earlier, ``failed``,
+            ``skipped`` because something it reads is not complete, or ``unselected``.
         errors: Why each failed model failed.
+        usable: The models that others may be built on: the complete ones, and the unselected
+            ones that exist.
     """
 
     warehouse: Warehouse
@@ -53,23 +57,31 @@ class Build:
     run_id: str
     status: dict[str, str] = field(default_factory=dict)
     errors: dict[str, Exception] = field(default_factory=dict)
+    usable: set[str] = field(default_factory=set)
 
-    def is_complete(self, name: str) -> bool:
-        """Whether a model holds the result of this run."""
-        return self.status.get(name) in ("built", "kept")
+    def lacking(self) -> dict[str, str]:
+        """The status of each selected model that is not complete."""
+        return {name: why for name, why in self.status.items() if why in ("failed", "skipped")}
 
     def checked(self) -> Build:
-        """Return the build if all its models are complete, and raise ``BuildError`` if not."""
-        lacking = {name: self.status[name] for name in self.models if not self.is_complete(name)}
-        if lacking:
+        """Return the build if no model is ``lacking``, and raise ``BuildError`` otherwise."""
+        if self.lacking():
             cause = next(iter(self.errors.values()), None)
-            raise BuildError(f"run {self.run_id} is not complete: {lacking}") from cause
+            raise BuildError(f"run {self.run_id} is not complete: {self.lacking()}") from cause
         return self
 
     def relation(self, name: str) -> str:
         """The catalog name of a model."""
         return self.warehouse.relation(self.models[name].layer, name)
 
+    def exists(self, name: str) -> bool:
+        """Whether a model can be read, from this run or an earlier one."""
+        model = self.models[name]
+        if model.materialized == "table":
+            return self.warehouse.table(model.layer, name).exists()
+        is_listed = self.warehouse.spark.catalog.tableExists(self.relation(name))
+        return is_listed and all(map(self.exists, model.inputs))
+
     def read(self, name: str) -> DataFrame:
         """A model's rows, from the written table or the published view."""
         model = self.models[name]
@@ -78,22 +90,22 @@ class Build:
         return self.warehouse.spark.table(self.relation(name))
 
     @functools.cached_property
-    def tiers(self) -> list[Tier]:
-        """The ordinary and the busy accounts in the bronze logs of this run."""
-        copies = filter(self.is_complete, map(bronze_name, LOGS))
-        return find_tiers(*map(self.read, copies))
+    def slicing(self) -> Slicing:
+        """How the accounts in the bronze logs of this run are sliced."""
+        copies = (name for name in map(bronze_name, LOGS) if name in self.usable)
+        return find_slicing(*map(self.read, copies))
 
     def inventory(self) -> DataFrame:
-        """Each complete model with its layer, its form and the number of rows read back."""
+        """Each model with its layer, form, status and the rows read back; null if it is missing."""
         spark = self.warehouse.spark
 
-        def describe(model: Model) -> tuple[str, str, str, int]:
-            return model.name, model.layer, model.materialized, self.read(model.name).count()
+        def describe(model: Model) -> tuple:
+            rows = self.read(model.name).count() if self.exists(model.name) else None
+            return model.name, model.layer, model.materialized, self.status[model.name], rows
 
-        complete = [model for model in self.models.values() if self.is_complete(model.name)]
         return spark.createDataFrame(
-            run_together(spark, describe, complete),
-            "model string, layer string, materialized string, row_count bigint",
+            run_together(spark, describe, self.models.values()),
+            "model string, layer string, materialized string, status string, row_count bigint",
         )
 
 
@@ -102,76 +114,129 @@ def build(
     inputs: Mapping[str, DataFrame],
     models: Sequence[Model] | None = None,
     run_id: str | None = None,
+    selected: Collection[str] | None = None,
 ) -> Build:
-    """Build ``models``, by default all, from the ``inputs`` that they name.
+    """Build the ``selected`` ones of ``models``, by default all, from the ``inputs`` they name.
 
     A model that fails is reported, the models that read it are skipped, and the others go on.
-    Each table records the ``run_id`` that wrote it. A new run replaces everything; starting a run
-    again keeps the tables that it finished and builds the rest. A source that is left out of the
-    ``inputs`` keeps its earlier bronze copy, so that other rules can be applied without copying.
+    Unselected models are used as they are. So is the bronze copy of a source that is left out of
+    the ``inputs``. Students who were erased from the warehouse are kept out of new copies.
+
+    If the last run at this location didn't finish, it is resumed: a table that it wrote is kept,
+    unless something that the table stems from has changed. Give a new ``run_id`` to start afresh.
     """
     models = all_models() if models is None else models
-    run = Build(warehouse, {model.name: model for model in models}, run_id or uuid.uuid4().hex)
+    run = Build(warehouse, {each.name: each for each in models}, runs.begin_run(warehouse, run_id))
     _log.info("starting run %s", run.run_id)
     for model in models:
-        if model.layer == "bronze" and model.inputs[0] not in inputs:
-            _keep_if_written(run, model)
-    waiting = [model for model in models if model.name not in run.status]
+        if selected is not None and model.name not in selected:
+            run.status[model.name] = "unselected"
+            _use_as_it_is(run, model)
+        elif model.layer == "bronze" and model.inputs[0] not in inputs:
+            run.status[model.name] = "kept" if _use_as_it_is(run, model) else "skipped"
 
     def is_ready(model: Model) -> bool:
-        return all(name in inputs or run.is_complete(name) for name in model.inputs)
+        is_due = model.name not in run.status
+        return is_due and all(name in inputs or name in run.usable for name in model.inputs)
 
     def attempt(model: Model) -> None:
         try:
             run.status[model.name] = _build_model(run, model, inputs)
+            run.usable.add(model.name)
         except Exception as error:
             _log.error("%s failed: %s", model.name, str(error).partition("\n")[0])
             run.status[model.name], run.errors[model.name] = "failed", error
 
-    while ready := [model for model in waiting if is_ready(model)]:
-        run_together(warehouse.spark, attempt, ready)
-        waiting = [model for model in waiting if model.name not in run.status]
-    for model in waiting:
-        _log.warning("%s was skipped", model.name)
-        run.status[model.name] = "skipped"
+    while ready := list(filter(is_ready, models)):
+        # A model waits for all that it stems from, also where unselected ones lie in between.
+        later = {
+            name for each in ready for name in select(models, [each.name], downstream=True)[1:]
+        }
+        run_together(warehouse.spark, attempt, [each for each in ready if each.name not in later])
+        run.usable -= set(select(models, run.errors, downstream=True))
+    for name in run.models.keys() - run.status.keys():
+        _log.warning("%s was skipped", name)
+        run.status[name] = "skipped"
+    if not run.lacking():
+        runs.finish_run(warehouse)
     return run
 
 
 def _build_model(run: Build, model: Model, inputs: Mapping[str, DataFrame]) -> str:
     warehouse = run.warehouse
     if model.materialized == "view":
-        query = view_query(model, run.models, run.relation, run.tiers if model.tiered else ())
-        warehouse.publish_view(model.layer, model.name, query)
+        _publish_view(run, model)
         return "built"
-    if warehouse.table(model.layer, model.name).has(run.run_id):
+    label = _label(run, model)
+    if warehouse.table(model.layer, model.name).has(label):
         warehouse.publish_table(model.layer, model.name)
         return "kept"
-    frames = (inputs[name] if name in inputs else run.read(name) for name in model.inputs)
-    warehouse.replace_table(model.layer, model.name, model.define(*frames), run.run_id)
+    way = model.shortcut.model if _may_take_shortcut(run, model) else model
+    rows = way.define(*(inputs[name] if name in inputs else run.read(name) for name in way.inputs))
+    if model.layer == "bronze":
+        rows = without_erased(warehouse, rows)
+    warehouse.replace_table(model.layer, model.name, rows, label)
     return "built"
 
 
-def _keep_if_written(run: Build, model: Model) -> None:
-    if run.warehouse.table(model.layer, model.name).exists():
+def _publish_view(run: Build, view: Model) -> None:
+    query = view.query(run.relation, run.slicing if view.sliced else UNSLICED)
+    run.warehouse.publish_view(view.layer, view.name, query)
+
+
+def _may_take_shortcut(run: Build, model: Model) -> bool:
+    """Whether this run has built all the views that a shortcut stands for, just as it assumes."""
+    return model.shortcut is not None and all(
+        run.status.get(view.name) == "built" and run.models[view.name].query() == view.query()
+        for view in model.shortcut.stands_for
+    )
+
+
+def _label(run: Build, model: Model) -> str:
+    """What a table records of its write: the run, and a digest of all that the table stems from."""
+    if model.layer == "bronze":
+        return run.run_id
+
+    def version(name: str) -> object:
+        read = run.models[name]
+        is_view = read.materialized == "view"
+        return read.query() if is_view else run.warehouse.table(read.layer, name).folders()
+
+    upstream = select(list(run.models.values()), [model.name], upstream=True)[:-1]
+    origins = repr([model.rules, *map(version, upstream)])
+    return f"{run.run_id}-{hashlib.sha256(origins.encode()).hexdigest()[:16]}"
+
+
+def _use_as_it_is(run: Build, model: Model) -> bool:
+    """Make a model from an earlier run usable, if it can be; a new session must list it again."""
+    if model.materialized == "table":
+        if not run.exists(model.name):
+            return False
         run.warehouse.publish_table(model.layer, model.name)
-        run.status[model.name] = "kept"
+    elif not run.exists(model.name):
+        if not run.usable.issuperset(model.inputs):
+            return False
+        _publish_view(run, model)
+    run.usable.add(model.name)
+    return True
 
 
 def attach(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
-    """List a warehouse's models, loaded tables and job results in the catalog, for SQL to find.
+    """List all models, loaded tables, job results and growing tables of a warehouse for SQL.
 
     This is for sessions without a metastore. Give the ``rules`` that the build had.
     """
     for layer in _SIDE_LAYERS:
         for name in warehouse.table_names(layer):
             warehouse.publish_table(layer, name)
+    warehouse.publish_kept()
     run = Build(warehouse, {model.name: model for model in all_models(rules)}, run_id="")
-    for name, model in run.models.items():
-        if model.materialized == "view":
-            if all(map(run.is_complete, model.inputs)):
-                run.status[name] = _build_model(run, model, inputs={})
-        else:
-            _keep_if_written(run, model)
+    for model in run.models.values():
+        if model.materialized == "table":
+            _use_as_it_is(run, model)
+        elif run.usable.issuperset(model.inputs):
+            _publish_view(run, model)
+            run.usable.add(model.name)
 
 
 def bronze_folders(warehouse: Warehouse) -> list[str]:
@@ -184,8 +249,11 @@ def build_marts(
     warehouse: Warehouse, sources: Mapping[str, DataFrame], rules: Rules = DEFAULT_RULES
 ) -> Build:
     """Build only the gold marts, from sources that hold still and need no bronze copy."""
-    as_bronze = {bronze_name(name): rows for name, rows in sources.items()}
-    return build(warehouse, as_bronze, gold_models(rules))
+    as_bronze = {
+        bronze_name(name): without_erased(warehouse, rows) for name, rows in sources.items()
+    }
+    direct = [model.shortcut.model if model.shortcut else model for model in gold_models(rules)]
+    return build(warehouse, as_bronze, direct, runs.new_run_id())
 
 
 def load_sources(
@@ -208,38 +276,46 @@ def build_from_csv(
     folder: str,
     models: Sequence[Model] | None = None,
     run_id: str | None = None,
+    selected: Collection[str] | None = None,
     flat: bool = False,
 ) -> Build:
-    """Run the whole chain from a folder of CSV exports to the marts, or to the given ``models``.
+    """Run the whole chain from a folder of CSV exports to the marts, or to the ``selected`` models.
 
     Only the sources that the run has yet to copy to bronze are loaded.
     """
     models = all_models() if models is None else models
+    run_id = runs.begin_run(warehouse, run_id)
     needed = [
         model.inputs[0]
         for model in models
-        if model.layer == "bronze" and not warehouse.table("bronze", model.name).has(run_id)
+        if model.layer == "bronze"
+        and (selected is None or model.name in selected)
+        and not warehouse.table("bronze", model.name).has(run_id)
     ]
     sources = load_sources(warehouse, folder, flat, needed) if needed else {}
-    return build(warehouse, sources, models, run_id)
+    return build(warehouse, sources, models, run_id, selected)
 
 
 def publish_live_view(
     warehouse: Warehouse, data_dir: str, name: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Publish one silver view, and those it reads, over the source files without copying them."""
-    models = {model.name: model for model in with_upstream([name], rules)}
-    sources = {copy.name: copy.inputs[0] for copy in models.values() if copy.layer == "bronze"}
+    """Publish one silver view, and those it reads, over the source files without copying them.
+
+    The files are listed in a layer of their own, ``files``, so that no load repoints the views.
+    """
+    models = with_upstream([name], rules)
     relations = {
-        copy: warehouse.publish_folder(
-            "source", source, table_path(data_dir, source), TABLE_SCHEMAS[source]
+        copy.name: warehouse.publish_folder(
+            "files", source, table_path(data_dir, source), TABLE_SCHEMAS[source]
         )
-        for copy, source in sources.items()
+        for copy in models
+        if copy.layer == "bronze"
+        for source in copy.inputs
     }
-    views = [model for model in models.values() if model.materialized == "view"]
+    views = [model for model in models if model.materialized == "view"]
     tables = map(warehouse.spark.table, relations.values())
-    tiers = find_tiers(*tables) if any(view.tiered for view in views) else ()
+    slicing = find_slicing(*tables) if any(view.sliced for view in views) else UNSLICED
     for view in views:
-        query = view_query(view, models, relations.get, tiers)
+        query = view.query(relations.get, slicing)
         relations[view.name] = warehouse.publish_view(view.layer, view.name, query)
     return warehouse.spark.table(relations[name])

@@ -7,16 +7,12 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studytrail.functions.columns import stack
 from studytrail.models.marts import activity_engagement, funnel_changes, funnel_counts
+from studytrail.models.pairs import activity_spine
+from studytrail.plans import layers
 from studytrail.plans.build import build, build_from_csv, build_marts
-from studytrail.plans.layers import (
-    ENGAGEMENT,
-    FUNNEL,
-    Model,
-    all_models,
-    bronze_models,
-    bronze_name,
-)
+from studytrail.plans.layers import ENGAGEMENT, FUNNEL, all_models, bronze_models, bronze_name
 from studytrail.quality.checks import column_profile, for_each_table
 from studytrail.quality.quarantine import split_logs
 from studytrail.quality.reconciliation import reconcile
@@ -78,7 +74,42 @@ def bronze_refresh(spark: SparkSession, data_dir: str, output: str | None = None
 
 def build_all_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh all bronze, silver and gold models, and list them with their numbers of rows."""
-    return build(Warehouse(spark, output), read_sources(spark, data_dir)).checked().inventory()
+    run = build(Warehouse(spark, output), read_sources(spark, data_dir)).checked()
+    return run.inventory().drop("status")
+
+
+def build_selected_models(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Rehearse partial builds, and list each model's status and rows after each of three runs.
+
+    The first builds one mart and all that it needs. The second leaves pairs that lack an id out of
+    the spine, and rebuilds what that feeds. In the third a silver view fails, which must stop gold.
+    """
+    warehouse, sources = Warehouse(spark, output), read_sources(spark, data_dir)
+
+    def known_pairs(*logs: str) -> str:
+        has_ids = "student_id IS NOT NULL AND activity_id IS NOT NULL"
+        return f"SELECT * FROM {activity_spine.sql(*logs)} WHERE {has_ids}"
+
+    def misspelled(video: str, *_: str, **__: object) -> str:
+        return f"SELECT no_such_column FROM {video}"
+
+    def run(number: int, models: list[layers.Model], name: str, **reach: bool) -> DataFrame:
+        done = build(warehouse, sources, models, selected=layers.select(models, [name], **reach))
+        return done.inventory().selectExpr(
+            f"{number} AS run_number", "model", "status", "row_count"
+        )
+
+    changed = layers.redefine(all_models(), layers.SPINE, known_pairs)
+    broken = layers.redefine(changed, layers.VIDEO_EVENTS, misspelled)
+    return stack(
+        [
+            run(1, all_models(), layers.CUMULATIVE, upstream=True),
+            run(2, changed, layers.SPINE, downstream=True),
+            run(3, broken, layers.WINDOWS, downstream=True),
+        ]
+    )
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -94,9 +125,8 @@ def build_resume_after_stop(
     Returns the funnel, which must be that of an unbroken run.
     """
     warehouse, sources = Warehouse(spark, output), read_sources(spark, data_dir)
-    models = [_breaking(model) if model.name == stop_in else model for model in all_models()]
-    stopped = build(warehouse, sources, models)
-    return build(warehouse, sources, run_id=stopped.run_id).checked().read(FUNNEL)
+    build(warehouse, sources, layers.redefine(all_models(), stop_in, _breaking))
+    return build(Warehouse(spark, warehouse.location), sources).checked().read(FUNNEL)
 
 
 def csv_to_marts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -152,11 +182,7 @@ def _copy_to_bronze(spark: SparkSession, data_dir: str, output: str | None, name
     return Warehouse(spark, output).replace_table("bronze", bronze_name(name), rows)
 
 
-def _breaking(model: Model) -> Model:
-    """A stand-in for a table model whose write begins and then fails, whatever the input holds."""
-
-    def define(first_input: DataFrame, *_: DataFrame) -> DataFrame:
-        check = F.assert_true(F.col("id") == 0, "stopped to rehearse recovery")
-        return first_input.sparkSession.range(2, numPartitions=2).where(check.isNull())
-
-    return dataclasses.replace(model, define=define)
+def _breaking(first_input: DataFrame, *_: DataFrame) -> DataFrame:
+    """Rows whose write begins and then fails, whatever the inputs hold."""
+    check = F.assert_true(F.col("id") == 0, "stopped to rehearse recovery")
+    return first_input.sparkSession.range(2, numPartitions=2).where(check.isNull())

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from studytrail.models import attribution, marts, pairs, viewing
 from studytrail.models.assessments import assessment_signals
-from studytrail.operators.skew import Tier
+from studytrail.operators.skew import UNSLICED, Slicing
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import ASSESSMENTS, LOGS, MESSAGES, ROSTER, SOURCES, VIDEO
 from studytrail.sources.tables import Logs
@@ -32,8 +33,8 @@ class Model:
     """A table or view of the warehouse.
 
     ``define`` gets one argument per input. For a table these are DataFrames and it returns the
-    rows; for a view they are catalog names and it returns the query. A view that is ``tiered``
-    treats busy accounts apart from the others, so its ``define`` also takes a ``tier``.
+    rows; for a view they are catalog names and it returns the query. A view that is ``sliced``
+    splits busy accounts, so its ``define`` also takes a ``slicing``.
     """
 
     name: str
@@ -41,7 +42,21 @@ class Model:
     materialized: str
     inputs: tuple[str, ...]
     define: Callable[..., DataFrame | str]
-    tiered: bool = False
+    sliced: bool = False
+    rules: Rules | None = None
+    shortcut: Shortcut | None = None
+
+    def query(self, relation: Callable[[str], str] = str, slicing: Slicing = UNSLICED) -> str:
+        """The query of a view, given the catalog name of each model through ``relation``."""
+        options = {"slicing": slicing} if self.sliced else {}
+        return self.define(*map(relation, self.inputs), **options)
+
+
+class Shortcut(NamedTuple):
+    """A cheaper way to a table's rows, which holds while the views it stands for are unchanged."""
+
+    model: Model
+    stands_for: Sequence[Model]
 
 
 def bronze_name(source: str) -> str:
@@ -61,53 +76,39 @@ def silver_models(rules: Rules = DEFAULT_RULES) -> list[Model]:
     """Views over bronze: windows, attributed events and the signals of each pair."""
     messages, video, assessed = map(bronze_name, (MESSAGES, VIDEO, ASSESSMENTS))
 
-    def view(name: str, query: Callable[..., str], *inputs: str, tiered: bool = True) -> Model:
-        return Model(name, "silver", "view", inputs, query, tiered)
+    def view(name: str, query: Callable[..., str], *inputs: str, sliced: bool = True) -> Model:
+        return Model(name, "silver", "view", inputs, query, sliced)
 
     return [
         view(WINDOWS, partial(attribution.activity_windows.sql, rules=rules), messages),
-        view(SPINE, pairs.activity_spine.sql, messages, video, assessed, tiered=False),
-        view(MESSAGE_SIGNALS, pairs.message_signals.sql, messages, tiered=False),
+        view(SPINE, pairs.activity_spine.sql, messages, video, assessed, sliced=False),
+        view(MESSAGE_SIGNALS, pairs.message_signals.sql, messages, sliced=False),
         view(VIDEO_EVENTS, attribution.video_events.sql, video, WINDOWS),
         view(ASSESSMENT_EVENTS, attribution.assessment_events.sql, assessed, WINDOWS),
         view(VIDEO_SIGNALS, viewing.video_signals.sql, VIDEO_EVENTS),
-        view(ASSESSMENT_SIGNALS, assessment_signals.sql, ASSESSMENT_EVENTS, tiered=False),
+        view(ASSESSMENT_SIGNALS, assessment_signals.sql, ASSESSMENT_EVENTS, sliced=False),
     ]
 
 
-def view_query(
-    view: Model, models: Mapping[str, Model], relation: Callable[[str], str], tiers: Sequence[Tier]
-) -> str:
-    """The query of a view, given the catalog name of each model through ``relation``.
+def gold_models(rules: Rules = DEFAULT_RULES) -> list[Model]:
+    """The three marts.
 
-    With several tiers, each has the views that it reads written out for its own rows. Reading them
-    by name would mix the tiers in between, and cost ordinary accounts their single shuffle.
+    The engagement mart joins the silver views. While those are as defined here, it can be had from
+    bronze in one pass instead, without removing repeats or numbering sessions.
     """
-    if not view.tiered:
-        return view.define(*map(relation, view.inputs))
-    if len(tiers) == 1:
-        return view.define(*map(relation, view.inputs), tier=tiers[0])
-
-    def written_out(name: str, tier: Tier) -> str:
-        model = models.get(name)
-        if not (model and model.tiered):
-            return f"(SELECT * FROM {relation(name)} WHERE {tier.condition})"
-        return model.define(*(written_out(read, tier) for read in model.inputs), tier=tier)
-
-    return " UNION ALL ".join(written_out(view.name, tier) for tier in tiers)
-
-
-def gold_models(rules: Rules = DEFAULT_RULES) -> list[Model]:
-    """The three marts."""
 
-    def table(name: str, rows: Callable[..., DataFrame], *inputs: str) -> Model:
-        return Model(name, "gold", "table", inputs, partial(rows, rules=rules))
+    def table(name: str, rows: Callable[..., DataFrame], *inputs: str, **options) -> Model:
+        return Model(
+            name, "gold", "table", inputs, partial(rows, rules=rules), rules=rules, **options
+        )
 
-    def engagement(*logs: DataFrame, rules: Rules) -> DataFrame:
+    def from_bronze(*logs: DataFrame, rules: Rules) -> DataFrame:
         return marts.activity_engagement(Logs(*logs), rules)
 
+    direct = Shortcut(table(ENGAGEMENT, from_bronze, *map(bronze_name, LOGS)), silver_models(rules))
+    signals = (MESSAGE_SIGNALS, VIDEO_SIGNALS, ASSESSMENT_SIGNALS)
     return [
-        table(ENGAGEMENT, engagement, *map(bronze_name, LOGS)),
+        table(ENGAGEMENT, marts.engagement_from_silver, SPINE, *signals, shortcut=direct),
         table(FUNNEL, marts.activity_funnel, ENGAGEMENT),
         table(CUMULATIVE, marts.cumulative_engagement, bronze_name(ROSTER), ENGAGEMENT),
     ]
@@ -118,12 +119,32 @@ def all_models(rules: Rules = DEFAULT_RULES) -> list[Model]:
     return [*bronze_models(), *silver_models(rules), *gold_models(rules)]
 
 
-def with_upstream(names: Iterable[str], rules: Rules = DEFAULT_RULES) -> list[Model]:
-    """The named models and all that they read, directly or not, each after the ones it reads."""
-    models, wanted = all_models(rules), set(names)
-    if unknown := wanted - {model.name for model in models}:
+def select(
+    models: Sequence[Model], names: Iterable[str], upstream: bool = False, downstream: bool = False
+) -> list[str]:
+    """The named models, with all that they read or feed if asked, in the order of ``models``."""
+    read, fed = set(names := list(names)), set(names)
+    if unknown := read - {model.name for model in models}:
         raise ValueError(f"there is no model named {min(unknown)}")
     for model in reversed(models):
-        if model.name in wanted:
-            wanted.update(model.inputs)
+        if upstream and model.name in read:
+            read.update(model.inputs)
+    for model in models:
+        if downstream and fed.intersection(model.inputs):
+            fed.add(model.name)
+    return [model.name for model in models if model.name in read | fed]
+
+
+def with_upstream(names: Iterable[str], rules: Rules = DEFAULT_RULES) -> list[Model]:
+    """The named models and all that they read, directly or not, each after the ones it reads."""
+    models = all_models(rules)
+    wanted = select(models, names, upstream=True)
     return [model for model in models if model.name in wanted]
+
+
+def redefine(models: Sequence[Model], name: str, define: Callable) -> list[Model]:
+    """``models`` with another ``define`` for one of them."""
+    return [
+        replace(each, define=define, shortcut=None) if each.name == name else each
+        for each in models
+    ]

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.functions.columns import present, stack
+from studytrail.functions.columns import present, stack, tidy_student_id
 from studytrail.functions.sql import identifier
 from studytrail.functions.times import read_time, time_literal
 from studytrail.quality.expectations import (
@@ -117,7 +116,7 @@ def with_roster_spellings(orphans: DataFrame, roster: DataFrame) -> DataFrame:
 
     Such a ``near_match`` also gets the ``roster_id`` that is meant, unless several could be.
     """
-    tidy_id = F.translate(F.trim("student_id"), ascii_lowercase, ascii_uppercase).alias("tidy_id")
+    tidy_id = tidy_student_id().alias("tidy_id")
     first, last = F.min("student_id"), F.max("student_id")
     known = roster.groupBy(tidy_id).agg(
         F.lit(True).alias("near_match"), F.when(first == last, first).alias("roster_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.columns import all_of, first_match, present
 from studytrail.functions.times import read_time
-from studytrail.operators.lookups import BROADCAST_BYTES, sparse_lookup
+from studytrail.operators.lookups import BROADCAST_BYTES, lookup_table
 from studytrail.quality.checks import orphan_students
 from studytrail.quality.expectations import ACCEPTED_VALUES, RANGE_RULES
 from studytrail.session import run_together
@@ -24,7 +24,7 @@ def with_verdicts(logs: Logs, roster: DataFrame, broadcast_bytes: int = BROADCAS
     Rows are matched against the few unknown students rather than the whole roster.
     """
     orphans = orphan_students(logs.stacked(), roster).selectExpr("student_id", "true AS _orphan")
-    mark_orphans = sparse_lookup(orphans, "student_id", broadcast_bytes)
+    orphans = lookup_table(orphans, broadcast_bytes)
 
     def screen(name: str, rows: DataFrame) -> DataFrame:
         is_accepted = all_of(
@@ -39,7 +39,7 @@ def with_verdicts(logs: Logs, roster: DataFrame, broadcast_bytes: int = BROADCAS
             "unknown_student": F.col("_orphan"),
         }
         return (
-            mark_orphans(rows)
+            rows.join(orphans, "student_id", "left")
             .withColumn("_time", read_time(TIME_COLUMN[name]))
             .withColumn("verdict", first_match(faults, otherwise=OK))
             .drop("_time", "_orphan")

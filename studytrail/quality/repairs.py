@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.functions.columns import present
-from studytrail.operators.lookups import BROADCAST_BYTES, sparse_lookup
+from studytrail.operators.lookups import BROADCAST_BYTES, lookup_table
 from studytrail.quality.checks import orphan_students, with_roster_spellings
 from studytrail.sources.tables import Logs
 
@@ -21,8 +21,7 @@ def repair_student_ids(
     """The logs with each unknown id replaced by the roster's spelling, if there is exactly one."""
     spellings = with_roster_spellings(orphan_students(logs.stacked(), roster), roster)
     repairs = spellings.where(present("roster_id")).select("student_id", "roster_id")
-    with_repair = sparse_lookup(repairs, "student_id", broadcast_bytes)
+    repairs = lookup_table(repairs, broadcast_bytes)
     repaired = F.coalesce("roster_id", "student_id")
-    return Logs(
-        *(with_repair(log).withColumn("student_id", repaired).drop("roster_id") for log in logs)
-    )
+    joined = (log.join(repairs, "student_id", "left") for log in logs)
+    return Logs(*(log.withColumn("student_id", repaired).drop("roster_id") for log in joined))

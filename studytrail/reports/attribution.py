@@ -20,7 +20,7 @@ from studytrail.models.attribution import (
     timed_events,
 )
 from studytrail.operators.neighbours import with_neighbour
-from studytrail.operators.skew import Tier, fold_copies, gather, per_student
+from studytrail.operators.skew import Slicing, fold_copies, gather, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import ASSESSMENTS, MESSAGES, PAIR, VIDEO
 from studytrail.sources.tables import Logs
@@ -37,15 +37,15 @@ def event_moves(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 @per_student
-def _outcomes_by_student(logs: Logs, rules: Rules, *, tier: Tier) -> DataFrame:
+def _outcomes_by_student(logs: Logs, rules: Rules, *, slicing: Slicing) -> DataFrame:
     windows = with_neighbour(
-        open_windows(first_prompts(logs.messages, rules, tier=tier), rules, tier=tier),
+        open_windows(first_prompts(logs.messages, rules, slicing=slicing), rules, slicing=slicing),
         time="first_prompt_ts",
         ties=["activity_id"],
         value="true",
         alias="has_earlier",
         backwards=True,
-        tier=tier,
+        slicing=slicing,
     )
     start, end = F.col("window_start_ts"), F.col("window_end_ts")
 
@@ -59,7 +59,7 @@ def _outcomes_by_student(logs: Logs, rules: Rules, *, tier: Tier) -> DataFrame:
         F.when(F.col("is_last"), span(end, after_all_time(), "after_last")),
     )
     whole_time = windows.select(*PAIR, F.inline(spans))
-    placed = attribute(_event_rows(logs, tier), whole_time, "left", tier=tier)
+    placed = attribute(_event_rows(logs, slicing), whole_time, "left", slicing=slicing)
     outcome = first_match(
         {
             "no_student": F.col("student_id").isNull(),
@@ -73,16 +73,16 @@ def _outcomes_by_student(logs: Logs, rules: Rules, *, tier: Tier) -> DataFrame:
 
 
 @per_student
-def _moves_by_student(logs: Logs, rules: Rules, *, tier: Tier) -> DataFrame:
-    windows = activity_windows(logs.messages, rules, tier=tier)
-    placed = attribute(_event_rows(logs, tier), windows, tier=tier)
+def _moves_by_student(logs: Logs, rules: Rules, *, slicing: Slicing) -> DataFrame:
+    windows = activity_windows(logs.messages, rules, slicing=slicing)
+    placed = attribute(_event_rows(logs, slicing), windows, slicing=slicing)
     return _count_rows(placed.where(~_keeps_activity()), "raw_activity_id", "activity_id")
 
 
-def _event_rows(logs: Logs, tier: Tier) -> DataFrame:
+def _event_rows(logs: Logs, slicing: Slicing) -> DataFrame:
     events = logs.with_times().stacked().where(F.col("table_name") != MESSAGES)
     renamed = ["activity_id AS raw_activity_id", "happened_at AS event_ts"]
-    return fold_copies(events.selectExpr("table_name", "student_id", *renamed), tier)
+    return fold_copies(events.selectExpr("table_name", "student_id", *renamed), slicing)
 
 
 def _keeps_activity() -> Column:
@@ -126,25 +126,31 @@ def horizon_sweep(
 
 
 @per_student
-def _ages_by_window(logs: Logs, horizons: Sequence[int], rules: Rules, *, tier: Tier) -> DataFrame:
+def _ages_by_window(
+    logs: Logs, horizons: Sequence[int], rules: Rules, *, slicing: Slicing
+) -> DataFrame:
     """For each window and log, its events within each horizon and how soon it met its goal."""
-    video = distinct_video_events(gather(timed_events(logs.video), tier)).selectExpr(
+    video = distinct_video_events(gather(timed_events(logs.video), slicing)).selectExpr(
         "student_id",
         "event_ts",
         "true AS is_video",
         f"progress_percent > {rules.watched_above} AS is_goal",
     )
-    assessed = distinct_assessment_events(gather(timed_events(logs.assessments), tier)).selectExpr(
+    assessed = distinct_assessment_events(
+        gather(timed_events(logs.assessments), slicing)
+    ).selectExpr(
         "student_id",
         "event_ts",
         "false AS is_video",
         "assessment_type = 'quiz' AND event_type = 'completed' AS is_goal",
     )
     widest = dataclasses.replace(rules, horizon_days=max(horizons))
-    windows = open_windows(first_prompts(logs.messages, rules, tier=tier), widest, tier=tier)
+    windows = open_windows(
+        first_prompts(logs.messages, rules, slicing=slicing), widest, slicing=slicing
+    )
     age = F.col("age")
     return stack(
-        attribute(events, windows, tier=tier)
+        attribute(events, windows, slicing=slicing)
         .withColumn("age", F.col("event_ts") - F.col("window_start_ts"))
         .groupBy(*PAIR, "is_last", "is_video")
         .agg(
@@ -157,7 +163,9 @@ def _ages_by_window(logs: Logs, horizons: Sequence[int], rules: Rules, *, tier:
 
 
 @per_student
-def reached_without_window(logs: Logs, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> DataFrame:
+def reached_without_window(
+    logs: Logs, rules: Rules = DEFAULT_RULES, *, slicing: Slicing
+) -> DataFrame:
     """Pairs that were written to but can never be credited, and the events that name them."""
     source, is_prompt = F.col("table_name"), F.expr(rules.is_prompt)
     pairs = (
@@ -180,7 +188,7 @@ def reached_without_window(logs: Logs, rules: Rules = DEFAULT_RULES, *, tier: Ti
         }
     )
     return (
-        open_windows(pairs.where("is_reached"), rules, tier=tier)
+        open_windows(pairs.where("is_reached"), rules, slicing=slicing)
         .select(*PAIR, reason.alias("reason"), "own_video_rows", "own_assessment_rows")
         .where(present(*PAIR, "reason"))
     )

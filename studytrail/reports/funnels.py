@@ -18,7 +18,7 @@ from studytrail.models.signals import STEPS, is_step, learning_steps
 from studytrail.operators.intervals import join_intervals
 from studytrail.operators.neighbours import with_aggregates
 from studytrail.operators.ranking import describe_exactly
-from studytrail.operators.skew import Tier, fold_copies, per_student
+from studytrail.operators.skew import Slicing, fold_copies, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
@@ -116,29 +116,29 @@ def by_school_at_prompt(
 
 @per_student
 def _with_roster_at_prompt(
-    logs: Logs, roster: DataFrame, updates: DataFrame, rules: Rules, *, tier: Tier
+    logs: Logs, roster: DataFrame, updates: DataFrame, rules: Rules, *, slicing: Slicing
 ) -> DataFrame:
     bounds = {
         "valid_from": F.coalesce("valid_from", before_all_time()),
         "valid_to": F.coalesce("valid_to", after_all_time()),
     }
     return join_intervals(
-        prompted_engagement(logs, rules, tier=tier),
-        periods(roster, updates, tier=tier).withColumns(bounds),
+        prompted_engagement(logs, rules, slicing=slicing),
+        periods(roster, updates, slicing=slicing).withColumns(bounds),
         time="window_start_ts",
         start="valid_from",
         end="valid_to",
         how="left",
-        tier=tier,
+        slicing=slicing,
     )
 
 
-def _milestones(logs: Logs, rules: Rules, tier: Tier, how: str) -> DataFrame:
+def _milestones(logs: Logs, rules: Rules, slicing: Slicing, how: str) -> DataFrame:
     """The windows of known pairs, joined to the events in them that mark a step of the funnel."""
     marking = learning_steps(logs).where(is_step(*_MILESTONES)).drop("progress_percent")
-    steps = fold_copies(marking, tier)
-    windows = activity_windows(logs.messages, rules, tier=tier)
-    return attribute(steps, windows.where(present(*PAIR, "window_start_ts")), how, tier=tier)
+    steps = fold_copies(marking, slicing)
+    windows = activity_windows(logs.messages, rules, slicing=slicing)
+    return attribute(steps, windows.where(present(*PAIR, "window_start_ts")), how, slicing=slicing)
 
 
 def _time_of(step: str, condition: Column | bool = True) -> Column:
@@ -167,14 +167,14 @@ def in_order(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 @per_student
-def _chain_links(logs: Logs, rules: Rules, *, tier: Tier) -> DataFrame:
+def _chain_links(logs: Logs, rules: Rules, *, slicing: Slicing) -> DataFrame:
     ends = {
         "started": F.min(_time_of("video_started")),
         "project": F.max(_time_of("project_completed")),
     }
     time, started, project = map(F.col, ("event_ts", *ends))
     return (
-        with_aggregates(_milestones(logs, rules, tier, "right"), PAIR, ends, tier=tier)
+        with_aggregates(_milestones(logs, rules, slicing, "right"), PAIR, ends, slicing=slicing)
         .groupBy(PAIR)
         .agg(
             F.min(started).alias("started"),
@@ -193,9 +193,9 @@ def step_delays(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 @per_student
-def _delays(logs: Logs, rules: Rules, *, tier: Tier) -> DataFrame:
+def _delays(logs: Logs, rules: Rules, *, slicing: Slicing) -> DataFrame:
     return (
-        _milestones(logs, rules, tier, "inner")
+        _milestones(logs, rules, slicing, "inner")
         .groupBy(*PAIR, "window_start_ts")
         .agg(*(STEPS[step](_time_of(step)).alias(step) for step in _MILESTONES))
         .unpivot(["activity_id", "window_start_ts"], _MILESTONES, "step", "step_ts")

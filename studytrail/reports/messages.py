@@ -11,7 +11,7 @@ from studytrail.functions.times import before_all_time, hours, read_time, second
 from studytrail.operators.intervals import join_intervals
 from studytrail.operators.neighbours import with_neighbour
 from studytrail.operators.ranking import describe_exactly
-from studytrail.operators.skew import Tier, gather, per_student
+from studytrail.operators.skew import Slicing, gather, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import PAIR
 
@@ -63,7 +63,7 @@ def reply_delays(messages: DataFrame) -> DataFrame:
 
 
 @per_student
-def _replies(messages: DataFrame, *, tier: Tier) -> DataFrame:
+def _replies(messages: DataFrame, *, slicing: Slicing) -> DataFrame:
     """Each different outbound message with the ``seconds`` until its reply, null without one."""
     conversation = (
         messages.where(F.col("direction").isin("outbound", "inbound"))
@@ -75,13 +75,13 @@ def _replies(messages: DataFrame, *, tier: Tier) -> DataFrame:
         .where(present(*PAIR, "sent_ts"))
     )
     followed = with_neighbour(
-        gather(conversation, tier).distinct(),
+        gather(conversation, slicing).distinct(),
         keys=PAIR,
         time="sent_ts",
         ties=["is_inbound"],
         value="if(is_inbound, sent_ts, NULL)",
         alias="reply_ts",
-        tier=tier,
+        slicing=slicing,
     )
     seconds = seconds_between(F.col("sent_ts"), F.col("reply_ts"))
     return followed.where(~F.col("is_inbound")).withColumn("seconds", seconds)
@@ -89,7 +89,7 @@ def _replies(messages: DataFrame, *, tier: Tier) -> DataFrame:
 
 @per_student
 def unanswered_help_requests(
-    messages: DataFrame, within_hours: int = 24, *, tier: Tier
+    messages: DataFrame, within_hours: int = 24, *, slicing: Slicing
 ) -> DataFrame:
     """Help requests that got no written answer in time, with the answer's time if one came.
 
@@ -99,7 +99,7 @@ def unanswered_help_requests(
     def distinct_times(direction: str, message_type: str, time: str, *ids: str) -> DataFrame:
         is_wanted = (F.col("direction") == direction) & (F.col("message_type") == message_type)
         timed = messages.where(is_wanted).select(*ids, read_time("message_ts").alias(time))
-        return gather(timed.where(present("student_id", time)), tier).distinct()
+        return gather(timed.where(present("student_id", time)), slicing).distinct()
 
     answers = with_neighbour(
         distinct_times("outbound", "text", "answered_ts", "student_id"),
@@ -107,7 +107,7 @@ def unanswered_help_requests(
         value="answered_ts",
         alias="previous_ts",
         backwards=True,
-        tier=tier,
+        slicing=slicing,
     )
     requests = join_intervals(
         distinct_times("inbound", "help", "asked_ts", *PAIR),
@@ -116,7 +116,7 @@ def unanswered_help_requests(
         start="previous_ts",
         end="answered_ts",
         how="left",
-        tier=tier,
+        slicing=slicing,
     ).drop("previous_ts")
     answered = F.col("answered_ts")
     return requests.where(answered.isNull() | (answered > F.col("asked_ts") + hours(within_hours)))

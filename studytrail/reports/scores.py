@@ -17,7 +17,7 @@ from studytrail.models.attribution import attributed_assessments
 from studytrail.models.signals import video_rollup
 from studytrail.operators.neighbours import with_neighbour
 from studytrail.operators.ranking import describe_exactly
-from studytrail.operators.skew import Tier, per_student
+from studytrail.operators.skew import Slicing, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
@@ -58,19 +58,21 @@ def attempts(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 @per_student
 def _attempt_durations(
-    messages: DataFrame, assessments: DataFrame, rules: Rules, *, tier: Tier
+    messages: DataFrame, assessments: DataFrame, rules: Rules, *, slicing: Slicing
 ) -> DataFrame:
     """Each start with the ``seconds`` until its completion, null without one."""
     step, kind = F.col("event_type"), F.col("assessment_type")
     steps = assessments.where(step.isin("started", "completed") & kind.isin(*MART_KINDS))
     followed = with_neighbour(
-        attributed_assessments(messages, steps, rules, tier=tier).where(present("activity_id")),
+        attributed_assessments(messages, steps, rules, slicing=slicing).where(
+            present("activity_id")
+        ),
         keys=[*PAIR, "assessment_type"],
         time="event_ts",
         ties=["event_type = 'completed'"],
         value="if(event_type = 'completed', event_ts, NULL)",
         alias="completed_ts",
-        tier=tier,
+        slicing=slicing,
     )
     seconds = seconds_between(F.col("event_ts"), F.col("completed_ts"))
     return followed.where(step == "started").withColumn("seconds", seconds)
@@ -134,7 +136,9 @@ def watch_correlation(logs: Logs, min_pairs: int = 5, rules: Rules = DEFAULT_RUL
 
 
 @per_student
-def _quiz_scores_with_viewing(logs: Logs, rules: Rules, *, tier: Tier) -> DataFrame:
-    assessed = attributed_assessments(logs.messages, logs.assessments, rules, tier=tier)
+def _quiz_scores_with_viewing(logs: Logs, rules: Rules, *, slicing: Slicing) -> DataFrame:
+    assessed = attributed_assessments(logs.messages, logs.assessments, rules, slicing=slicing)
     scores = latest_percentages(assessed, "quiz").where(present("percent"))
-    return scores.join(video_rollup(logs.messages, logs.video, rules, tier=tier), PAIR, "left")
+    return scores.join(
+        video_rollup(logs.messages, logs.video, rules, slicing=slicing), PAIR, "left"
+    )

@@ -17,6 +17,10 @@ from studytrail.storage.folder import Folder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# A session setting: into how many buckets a new table with a key or a history is partitioned.
+TABLE_BUCKETS = "spark.studytrail.tableBuckets"
+_PARTITIONS_PER_BUCKET = 16
+
 _CONCURRENT_ACTIONS = 6
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -44,12 +48,15 @@ def start_session(master: str | None = None, config: dict[str, str] | None = Non
 
 
 def size_shuffles(spark: SparkSession, *input_folders: str) -> None:
-    """Fit the number of shuffle partitions to the size of the input, unless it is configured."""
+    """Fit shuffle partitions and table buckets to the input's size, unless they are configured."""
     if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         size = sum(Folder(spark, folder).size(".") for folder in input_folders)
         needed = size // _INPUT_BYTES_PER_PARTITION
         cores = spark.sparkContext.defaultParallelism
-        spark.conf.set(_SHUFFLE_PARTITIONS, max(cores, min(needed, _MOST_PARTITIONS)))
+        partitions = max(cores, min(needed, _MOST_PARTITIONS))
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+        if spark.conf.get(TABLE_BUCKETS, None) is None:
+            spark.conf.set(TABLE_BUCKETS, max(cores, partitions // _PARTITIONS_PER_BUCKET))
 
 
 @contextmanager

@@ -6,20 +6,20 @@ files of other kinds are skipped. A file loads completely or not at all, and nev
 
 from __future__ import annotations
 
-import functools
+import hashlib
 import itertools
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType
 
 from studytrail.functions.columns import first_match, stack
-from studytrail.session import checkpoint, run_together
+from studytrail.privacy.erased import without_erased
+from studytrail.session import checkpoint, materialize, run_together, scratch_folder
 from studytrail.sources import csv_pieces, csv_records, export_files
 from studytrail.sources.schemas import EXPORT_SCHEMAS, SOURCES
 from studytrail.storage.folder import Folder
-from studytrail.storage.warehouse import Warehouse, is_plain_name
+from studytrail.storage.warehouse import Warehouse, plain_name, plain_name_of
 
 # What spreadsheets and export tools write for a missing value.
 NULL_MARKERS = (
@@ -49,11 +49,15 @@ _WHOLE_NUMBER = r"^[+-]?\d+\z"
 _DECIMAL_NUMBER = r"^[+-]?(\d++\.?\d*+|\.\d+)([eE][+-]?\d+)?\z"
 
 # From narrowest to widest: a column takes the widest type that any of its fields needs.
-_INFERRED_TYPES = ("empty", "bigint", "double", "string")
+_INFERRED_TYPES = ("bigint", "double", "string")
 
 _BYTES_PER_PIECE = 32 * 2**20
 _BYTES_PER_TASK = 8 * _BYTES_PER_PIECE
 _MOST_TASKS = 100_000
+_TABLES_AT_ONCE = 64
+
+# Staged rows are shelved by a digest of their table's name, and the pieces' summaries under this.
+_SUMMARIES = "summaries"
 
 
 def unpack_files(files: DataFrame, folder: str) -> DataFrame:
@@ -76,31 +80,45 @@ def table_name_of(path: str, flat: bool = False) -> Column:
 
 
 class CsvExports:
-    """Files of an export folder, each checked once, from which tables can be read.
+    """Files of an export folder, each parsed once, from which tables can be read.
 
     Args:
         files: The ``path`` within the folder and the ``size`` of each file.
         folder: The folder that holds one subfolder per school.
         flat: Whether ``folder`` is instead a single export, with the files right inside it.
         piece_bytes: Larger files are cut into pieces of about this size, which tasks share out.
+        scratch: Where the parsed records are staged; by default, until the application ends.
     """
 
     def __init__(
-        self, files: DataFrame, folder: str, flat: bool = False, piece_bytes: int = _BYTES_PER_PIECE
+        self,
+        files: DataFrame,
+        folder: str,
+        flat: bool = False,
+        piece_bytes: int = _BYTES_PER_PIECE,
+        scratch: str | None = None,
     ) -> None:
         self._spark = files.sparkSession
         self._root = Folder(self._spark, folder).location
-        table_name = table_name_of("path", flat)
+        self._table_name = table_name = table_name_of("path", flat).alias("table_name")
         files = checkpoint(files)
+        self._skipped = files.where(table_name.isNull())
         pieces = self._pieces_of(files.where(table_name.isNotNull()), piece_bytes)
-        problem = F.min("problem").over(Window.partitionBy("path"))
-        self._pieces = checkpoint(
-            csv_records.inspect_pieces(pieces, self._root).withColumns(
-                {"table_name": table_name, "problem": problem}
+        shelf = F.when(F.col("record").isNull(), _SUMMARIES).otherwise(F.md5(table_name))
+        parsed = csv_records.parse_pieces(pieces, self._root).withColumn("shelf", shelf)
+        scratch = f"{scratch}/records" if scratch else scratch_folder(self._spark, "records")
+        parsed.write.partitionBy("shelf").parquet(scratch)
+        self._staged = self._spark.read.schema(parsed.schema).parquet(scratch)
+        self._files = (
+            self._staged.where(F.col("shelf") == _SUMMARIES)
+            .groupBy("path", table_name)
+            .agg(
+                F.min("header").alias("header"),
+                F.min("problem").alias("problem"),
+                F.sum("records").alias("records"),
             )
         )
-        self._loaded = self._pieces.where(F.col("problem").isNull())
-        self._skipped = files.where(table_name.isNull())
+        self._loaded = self._files.where(F.col("problem").isNull())
 
     @classmethod
     def find(
@@ -116,76 +134,66 @@ class CsvExports:
 
     def report(self) -> DataFrame:
         """What becomes of each file: its table, status and number of records, or its problem."""
-        inspected = self._pieces.groupBy("path", "table_name", "problem").agg(
-            F.sum(F.when(F.col("problem").isNull(), F.col("records"))).alias("records")
-        )
-        status = first_match(
-            {"skipped": F.col("table_name").isNull(), "failed": F.col("problem").isNotNull()},
-            otherwise="loaded",
-        )
-        rows_loaded = F.coalesce("records", F.lit(0)).alias("rows_loaded")
-        return stack([inspected, self._skipped]).select(
-            "path", "table_name", status.alias("status"), rows_loaded, "problem"
+        has_failed = F.col("problem").isNotNull()
+        cases = {"skipped": F.col("table_name").isNull(), "failed": has_failed}
+        status = first_match(cases, otherwise="loaded").alias("status")
+        rows_loaded = F.coalesce(F.when(~has_failed, F.col("records")), F.lit(0))
+        return stack([self._files, self._skipped]).select(
+            "path", "table_name", status, rows_loaded.alias("rows_loaded"), "problem"
         )
 
-    def table_names(self) -> list[str]:
-        """The four sources, which always exist, and every other table that a file gives."""
-        return sorted({*SOURCES, *self._column_bytes})
-
     def read(self, table_name: str) -> DataFrame:
-        """All records for a table: ``path``, the declared columns, then any others as text."""
-        found = self._column_bytes.get(table_name, {})
-        declared = {field.name: field.dataType for field in EXPORT_SCHEMAS.get(table_name, ())}
-        headers = [*declared, *sorted(found.keys() - declared.keys())]
-        pieces = self._loaded.where(F.col("table_name") == table_name)
-        spread = self._spread(pieces, max(found.values(), default=0))
-        records = csv_records.read_records(spread, self._root, headers)
-        values = (
-            _typed(F.col(field), declared.get(header))
-            for field, header in zip(records.columns[1:], headers)
-        )
-        return records.select("path", *values).toDF(*_distinct_names(["path", *headers]))
+        """All records for a table, after their ``path``.
+
+        A source has its declared columns, and then any others as text. In any other table, each
+        column has the narrowest type that holds all its fields.
+        """
+        layout = self._layouts(table_name).first()
+        return self._typed_records(table_name, dict(layout.columns) if layout else {})
 
     def load(
         self, warehouse: Warehouse, table_names: Sequence[str] | None = None
     ) -> dict[str, DataFrame]:
-        """Replace the source tables and the load report, and return the tables as written."""
-        tables = {name: self.read(name) for name in table_names or self.table_names()}
+        """Replace the named tables and the load report, and return the tables as written.
+
+        Without names these are the four sources, and ``load_others`` takes care of the rest.
+        """
 
         def load_table(name: str) -> DataFrame:
-            if is_plain_name(name):
-                return warehouse.replace_table("source", name, tables[name])
-            # The catalog can't hold this name, so the table is only stored.
-            table = warehouse.table("source", name)
-            table.replace(tables[name])
-            return table.read()
+            return _store(warehouse, name, self.read(name))
 
         warehouse.replace_table("quality", "csv_load_report", self.report())
-        return dict(zip(tables, run_together(self._spark, load_table, tables)))
+        if table_names is None:
+            self.load_others(warehouse)
+        names = table_names or SOURCES
+        return dict(zip(names, run_together(self._spark, load_table, names)))
+
+    def load_others(self, warehouse: Warehouse) -> DataFrame:
+        """Replace a table for each file name that is not a source's.
+
+        Returns the list of them, ``quality.csv_tables``: ``table_name``, its ``sql_name``, and its
+        ``columns`` by header name and type.
+        """
+
+        def load_table(layout: Row) -> None:
+            rows = self._typed_records(layout.table_name, dict(layout.columns))
+            _store(warehouse, layout.table_name, rows)
+
+        prefix = F.lit(f"{warehouse.namespace('source')}.")
+        sql_name = F.concat(prefix, plain_name_of(F.col("table_name"))).alias("sql_name")
+        layouts = materialize(self._layouts().select("table_name", sql_name, "columns"))
+        for some in in_batches(layouts):
+            run_together(self._spark, load_table, some)
+        return warehouse.replace_table("quality", "csv_tables", layouts)
 
     def column_types(self) -> DataFrame:
         """How many of a table's files give each column each type, to show where exports drift."""
-        field = F.col("field")
-        needed = (
-            F.when(field.isin(*NULL_MARKERS), _INFERRED_TYPES.index("empty"))
-            .when(_typed(field, LongType()).isNotNull(), _INFERRED_TYPES.index("bigint"))
-            .when(field.rlike(_DECIMAL_NUMBER), _INFERRED_TYPES.index("double"))
-            .otherwise(_INFERRED_TYPES.index("string"))
-        )
-        total_bytes = sum(max(columns.values()) for columns in self._column_bytes.values())
-        widest = (
-            csv_records.distinct_fields(self._spread(self._loaded, total_bytes), self._root)
-            .groupBy("path", "place")
-            .agg(F.max(needed).alias("widest"))
-        )
-        inferred_type = F.lit(list(_INFERRED_TYPES))[F.coalesce("widest", F.lit(0))]
         table_files = F.sum("first_columns").over(Window.partitionBy("table_name"))
+        inferred_type = F.ifnull("widest", F.lit("empty")).alias("inferred_type")
         return (
-            self._loaded.select("path", "table_name", "header")
-            .distinct()
-            .select("path", "table_name", F.posexplode("header").alias("place", "column_name"))
-            .join(widest, ["path", "place"], "left")
-            .groupBy("table_name", "column_name", inferred_type.alias("inferred_type"))
+            self._loaded.select("*", F.posexplode("header").alias("place", "column_name"))
+            .join(_widest_types(self._records(), F.col("path")), ["path", "column_name"], "left")
+            .groupBy("table_name", "column_name", inferred_type)
             .agg(
                 F.count("*").alias("file_count"),
                 F.count_if(F.col("place") == 0).alias("first_columns"),
@@ -194,14 +202,46 @@ class CsvExports:
             .drop("first_columns")
         )
 
-    @functools.cached_property
-    def _column_bytes(self) -> dict[str, dict[str, int]]:
-        """By table and header name, the size of the loaded files that have that column."""
-        columns = self._loaded.withColumn("name", F.explode("header")).groupBy("table_name", "name")
-        found: dict[str, dict[str, int]] = {}
-        for table_name, name, size in columns.agg(F.expr("sum(end - start)")).collect():
-            found.setdefault(table_name, {})[name] = size
-        return found
+    def _records(self) -> DataFrame:
+        """The staged records, but for those of files of which any piece has failed."""
+        is_summary = F.col("shelf") == _SUMMARIES
+        failed = self._staged.where(is_summary & F.col("problem").isNotNull()).select("path")
+        return self._staged.where(~is_summary).join(failed, "path", "left_anti")
+
+    def _layouts(self, table_name: str | None = None) -> DataFrame:
+        """The ``columns`` of one table, or of all but the sources, in the order of their names."""
+        names = SOURCES if table_name is None else [table_name]
+        is_wanted = F.col("table_name").isin(*names) == F.lit(table_name is not None)
+        columns = (
+            self._loaded.where(is_wanted)
+            .withColumn("column_name", F.explode("header"))
+            .groupBy("table_name", "column_name")
+            .agg(F.sum("records").alias("records"))
+        )
+        kind = F.lit("string")
+        if table_name not in SOURCES:
+            is_shelved = F.col("shelf").isin(*map(_shelf, names)) == F.lit(table_name is not None)
+            widest = _widest_types(self._records().where(is_shelved), self._table_name)
+            columns = columns.join(widest, ["table_name", "column_name"], "left")
+            has_rows = F.max("records").over(Window.partitionBy("table_name")) > 0
+            kind = F.coalesce("widest", F.when(has_rows, "double"), kind)
+        return (
+            columns.withColumn("column_type", kind)
+            .groupBy("table_name")
+            .agg(
+                F.sort_array(
+                    F.collect_list(F.struct("column_name", "column_type"))
+                ).alias("columns")
+            )
+        )
+
+    def _typed_records(self, table_name: str, found: Mapping[str, str]) -> DataFrame:
+        schema = EXPORT_SCHEMAS.get(table_name, ())
+        declared = {field.name: field.dataType.simpleString() for field in schema}
+        kinds = {**declared, **found, **declared}
+        values = (_typed(F.col("record")[header], kind) for header, kind in kinds.items())
+        records = self._records().where(F.col("shelf") == _shelf(table_name))
+        return records.select("path", *values).toDF(*_distinct_names(["path", *kinds]))
 
     def _pieces_of(self, files: DataFrame, piece_bytes: int) -> DataFrame:
         is_large = F.col("size") > piece_bytes
@@ -211,10 +251,7 @@ class CsvExports:
             tasks = self._tasks(total_bytes)
             cut = csv_pieces.cut_files(files.where(is_large), self._root, piece_bytes, tasks)
             pieces = pieces.unionByName(cut)
-        return self._spread(pieces, total_bytes or 0)
-
-    def _spread(self, pieces: DataFrame, total_bytes: int) -> DataFrame:
-        return pieces.repartition(self._tasks(total_bytes))
+        return pieces.repartition(self._tasks(total_bytes or 0))
 
     def _tasks(self, total_bytes: int) -> int:
         """Enough tasks to keep each one short, and one per core unless there is little to read."""
@@ -222,13 +259,42 @@ class CsvExports:
         return max(busy_cores, min(total_bytes // _BYTES_PER_TASK, _MOST_TASKS))
 
 
-def _typed(field: Column, kind: DataType | None) -> Column:
-    """A field as a value of its declared type; anything else in it is null."""
-    if isinstance(kind, LongType):
-        return F.when(field.rlike(_WHOLE_NUMBER), field.try_cast(kind))
-    if isinstance(kind, DoubleType):
-        return F.when(field.rlike(_DECIMAL_NUMBER), field.try_cast(kind))
-    return F.when(~field.isin(*NULL_MARKERS), field)
+def in_batches(tables: DataFrame) -> Iterator[tuple[Row, ...]]:
+    """Go through a list of tables a few at a time, never holding all of it."""
+    return itertools.batched(tables.toLocalIterator(), _TABLES_AT_ONCE)
+
+
+def _store(warehouse: Warehouse, table_name: str, rows: DataFrame) -> DataFrame:
+    kept = without_erased(warehouse, rows) if table_name in SOURCES else rows
+    return warehouse.replace_table("source", plain_name(table_name), kept)
+
+
+def _shelf(table_name: str) -> str:
+    return hashlib.md5(table_name.encode()).hexdigest()
+
+
+def _widest_types(records: DataFrame, by: Column) -> DataFrame:
+    """For each column that has a value in a group of records, the type that holds them all."""
+    field = F.col("field")
+    needed = (
+        F.when(_typed(field, "bigint").isNotNull(), _INFERRED_TYPES.index("bigint"))
+        .when(field.rlike(_DECIMAL_NUMBER), _INFERRED_TYPES.index("double"))
+        .otherwise(_INFERRED_TYPES.index("string"))
+    )
+    return (
+        records.select("path", F.explode("record").alias("column_name", "field"))
+        .where(~field.isin(*NULL_MARKERS))
+        .groupBy(by, "column_name")
+        .agg(F.lit(list(_INFERRED_TYPES))[F.max(needed)].alias("widest"))
+    )
+
+
+def _typed(field: Column, kind: str) -> Column:
+    """A field as a value of its type; anything else in it is null."""
+    if kind == "string":
+        return F.when(~field.isin(*NULL_MARKERS), field)
+    spelling = _WHOLE_NUMBER if kind == "bigint" else _DECIMAL_NUMBER
+    return F.when(field.rlike(spelling), field.try_cast(kind))
 
 
 def _distinct_names(headers: Iterable[str]) -> list[str]:

@@ -25,7 +25,7 @@ from studytrail.sources.export_files import read_each
 LONGEST_PIECE = 2**30
 
 # A quote opens a quoted field at the field's start; anywhere else it is ordinary text.
-_QUOTES = rb'(?<=[^,\r\n])"|"[^"]*+(?:""[^"]*+)*+"'
+_QUOTES = rb'(?<=[^,\n])"|"[^"]*+(?:""[^"]*+)*+"'
 _CLOSED_TEXT = re.compile(rb'(?:[^"]++|%b)*+' % _QUOTES)
 _RECORD = re.compile(rb'(?:[^"\n]++|%b)*+\n' % _QUOTES)
 
@@ -55,7 +55,7 @@ def whole_files(files: DataFrame) -> DataFrame:
 def cut_files(files: DataFrame, root: str, piece_bytes: int, tasks: int) -> DataFrame:
     """Each file, which must not be empty, as pieces of whole records of about ``piece_bytes``."""
 
-    def look_at(file: pa.NativeFile, stretch: dict) -> pa.Table:
+    def look_at(file: pa.NativeFile, stretch: dict) -> list[pa.RecordBatch]:
         first_line, lines = _lines_starting_in(file, stretch["offset"], piece_bytes)
         quoted = b'"' + lines
         rest_of_record = _RECORD.match(quoted)
@@ -66,7 +66,7 @@ def cut_files(files: DataFrame, root: str, piece_bytes: int, tasks: int) -> Data
             "first_record_if_quoted": rest_of_record and first_line + rest_of_record.end() - 1,
             "ends_quoted_if_quoted": ends_quoted(quoted),
         }
-        return pa.Table.from_pylist([] if first_line is None else [found], _FINDINGS)
+        return [] if first_line is None else [pa.RecordBatch.from_pylist([found], _FINDINGS)]
 
     offsets = F.sequence(F.lit(0), F.col("size") - 1, F.lit(piece_bytes))
     stretches = files.select("path", F.explode(offsets).alias("offset"))

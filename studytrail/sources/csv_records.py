@@ -1,9 +1,9 @@
-"""Checking and reading pieces of CSV files inside Spark tasks.
+"""Reading pieces of CSV files inside Spark tasks.
 
 Spark's CSV source can't load the schools' exports: it binds columns by position although each
 school orders them its own way, can't reject a single file, passes over empty files in silence, and
 can't split a file whose fields hold line breaks. So Spark spreads the pieces over tasks, and each
-task hands its pieces to Arrow's CSV reader, whose columns go to Spark as they are.
+task hands its pieces to Arrow's CSV reader.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ import codecs
 import csv
 import io
 import itertools
+import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import compute
 from pyarrow import csv as arrow_csv
@@ -24,102 +26,92 @@ from pyspark.sql import DataFrame
 from studytrail.sources.csv_pieces import LONGEST_PIECE, ends_quoted
 from studytrail.sources.export_files import read_each
 
-_INSPECTED = pa.schema(
+_PARSED = pa.schema(
     {
         "path": pa.string(),
-        "start": pa.int64(),
-        "end": pa.int64(),
+        "record": pa.map_(pa.string(), pa.string()),
         "header": pa.list_(pa.string()),
         "records": pa.int64(),
         "problem": pa.string(),
     }
 )
-_FIELDS = pa.schema({"path": pa.string(), "place": pa.int64(), "field": pa.string()})
 
-# Arrow's reader overlooks commas and quotes just after a NUL, so that is escaped while it reads.
-_ESCAPES = {b"\x01": b"\x01\x02", b"\0": b"\x01\x03"}
+# Arrow's reader overlooks commas and quotes just after a NUL, and ends a record at a carriage
+# return by itself, where only LF and CRLF should. So both are escaped while it reads.
+_BARE_RETURN = r"\r(?!\n)"
+_MISREAD = re.compile(rf"\0|{_BARE_RETURN}".encode())
+_ESCAPES = {b"\x01": b"\x01\x02", b"\0": b"\x01\x03", b"\r": b"\x01\x04"}
+
+# Stands in for a carriage return in a header; no text in UTF-8 can hold it.
+_SURROGATE = "\ud800"
+
+_RECORDS_AT_ONCE = 10_000
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def inspect_pieces(pieces: DataFrame, root: str) -> DataFrame:
-    """Read each piece through: its file's ``header`` and its ``records``, or its ``problem``.
+def parse_pieces(pieces: DataFrame, root: str) -> DataFrame:
+    """Read each piece once, into rows with its ``path``.
 
-    The pieces that come back have an ``end``, and no longer include the header.
+    Each ``record`` is a map from header name to field. One more row, with no record, sums the piece
+    up: its file's ``header`` and its number of ``records``, or else its ``problem``.
     """
 
-    def inspect(file: pa.NativeFile, piece: dict) -> pa.Table:
+    def parse(file: pa.NativeFile, piece: dict) -> Iterator[pa.RecordBatch]:
         try:
             header, first_record = _header(file)
             bounds = piece["start"], piece["end"] or file.size()
             start, end = (max(bound, first_record) for bound in bounds)
-            piece |= {"header": header, "start": start, "end": end}
-            piece["records"] = _records(file, piece).num_rows
+            records = _records(file, start, end, len(header))
         except (ValueError, csv.Error) as error:
-            piece["problem"] = str(error)
-        return pa.Table.from_pylist([piece], _INSPECTED)
-
-    return read_each(pieces, root, inspect, _INSPECTED)
-
-
-def read_records(pieces: DataFrame, root: str, names: Sequence[str]) -> DataFrame:
-    """The records of inspected pieces: ``path``, then a text column for each of the ``names``."""
-    columns = ["path", *(f"field_{place}" for place in range(len(names)))]
-    schema = pa.schema(dict.fromkeys(columns, pa.string()))
-
-    def read(file: pa.NativeFile, piece: dict) -> pa.Table:
-        records = _records(file, piece)
-        by_name = dict(zip(piece["header"], records.columns))
-        absent = pa.nulls(len(records), pa.string())
-        paths = pa.repeat(piece["path"], len(records))
-        return pa.table([paths, *(by_name.get(name, absent) for name in names)], schema=schema)
-
-    return read_each(pieces, root, read, schema)
-
-
-def distinct_fields(pieces: DataFrame, root: str) -> DataFrame:
-    """Each different ``field`` of an inspected piece, with its column's ``place`` in the file."""
+            summary = {"problem": str(error)}
+        else:
+            summary = {"header": header, "records": len(records)}
+            for batch in records.to_batches(_RECORDS_AT_ONCE):
+                yield _as_maps(piece["path"], header, batch)
+        yield pa.RecordBatch.from_pylist([{"path": piece["path"], **summary}], _PARSED)
 
-    def read(file: pa.NativeFile, piece: dict) -> pa.Table:
-        def described(place: int, fields: pa.Array) -> pa.Table:
-            constants = (pa.repeat(value, len(fields)) for value in (piece["path"], place))
-            return pa.table([*constants, fields], schema=_FIELDS)
+    return read_each(pieces, root, parse, _PARSED)
 
-        columns = enumerate(_records(file, piece).columns)
-        return pa.concat_tables(described(place, column.unique()) for place, column in columns)
 
-    return read_each(pieces, root, read, _FIELDS)
+def _as_maps(path: str, header: list[str], records: pa.RecordBatch) -> pa.RecordBatch:
+    count, width = len(records), len(header)
+    rows, places = np.divmod(np.arange(count * width), width)
+    fields = pa.concat_arrays(records.columns).take(places * count + rows)
+    offsets = np.arange(count + 1, dtype=np.int32) * width
+    maps = pa.MapArray.from_arrays(offsets, pa.array(header).take(places), fields)
+    no_summary = (pa.nulls(count, kind) for kind in _PARSED.types[2:])
+    return pa.record_batch([pa.repeat(path, count), maps, *no_summary], _PARSED)
 
 
 def _header(file: pa.NativeFile) -> tuple[list[str], int]:
     """The names in a file's first record, and the byte at which the other records begin."""
     mark = codecs.BOM_UTF8 if file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8 else b""
     file.seek(len(mark))
-    text = io.TextIOWrapper(file, encoding="utf-8", newline="")
+    text = io.TextIOWrapper(file, encoding="utf-8", newline="\n")
     lines, same_lines = itertools.tee(text)
     csv.field_size_limit(LONGEST_PIECE)
-    records = csv.reader(lines, strict=True)
+    records = csv.reader((re.sub(_BARE_RETURN, _SURROGATE, line) for line in lines), strict=True)
     names = next(filter(None, records), None)
     text.detach()
     if names is None:
         raise ValueError("the file has no header")
     if len(set(names)) < len(names):
         raise ValueError("the header repeats a name")
-    return names, len(mark + "".join(itertools.islice(same_lines, records.line_num)).encode())
+    length = len(mark + "".join(itertools.islice(same_lines, records.line_num)).encode())
+    return [name.replace(_SURROGATE, "\r") for name in names], length
 
 
-def _records(file: pa.NativeFile, piece: dict) -> pa.Table:
+def _records(file: pa.NativeFile, start: int, end: int, width: int) -> pa.Table:
     """A piece as one text column per header name; short records are padded with empty fields."""
-    start, width = piece["start"], len(piece["header"])
-    if piece["end"] - start > LONGEST_PIECE:
+    if end - start > LONGEST_PIECE:
         raise ValueError(f"a record after byte {start} is too long to read")
-    text = file.read_at(piece["end"] - start, start)
+    text = file.read_at(end - start, start)
     if ends_quoted(text):
         raise ValueError(f"a quote after byte {start} is never closed")
-    if b"\0" not in text:
+    if b"\0" not in text and text.count(b"\r") == text.count(b"\r\n"):
         return _padded_records(text, width)
-    for character, escaped in _ESCAPES.items():
-        text = text.replace(character, escaped)
+    text = _MISREAD.sub(lambda found: _ESCAPES[found[0]], text.replace(b"\x01", _ESCAPES[b"\x01"]))
     records = _padded_records(text, width)
     return pa.table(list(map(_unescaped, records.columns)), schema=records.schema)
 

@@ -19,8 +19,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 # Hadoop's names for file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-_ROWS_PER_BATCH = 10_000
-
 Batches = Iterable[pa.RecordBatch]
 
 # The tasks get this module's code with them, so executors need no copy of the package.
@@ -66,7 +64,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_each(
-    rows: DataFrame, root: str, read: Callable[[pa.NativeFile, dict], pa.Table], schema: pa.Schema
+    rows: DataFrame, root: str, read: Callable[[pa.NativeFile, dict], Batches], schema: pa.Schema
 ) -> DataFrame:
     """Open the file at each row's ``path``, and stack what ``read`` makes of file and row."""
 
@@ -74,7 +72,7 @@ def read_each(
         store, base = _open(root)
         for row in _rows(batches):
             with store.open_input_file(f"{base}/{row['path']}") as file:
-                yield from read(file, row).to_batches(_ROWS_PER_BATCH)
+                yield from read(file, row)
 
     return rows.mapInArrow(read_all, from_arrow_schema(schema))
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from studytrail.functions.columns import stack
 from studytrail.session import scratch_folder
 from studytrail.sources.csv_exports import CsvExports, table_name_of, unpack_files
-from studytrail.sources.schemas import EXPORT_SCHEMAS, LANDING_FILES, MESSAGES, ROSTER
+from studytrail.sources.csv_profiles import profile_tables
+from studytrail.sources.schemas import EXPORT_SCHEMAS, LANDING_FILES, MESSAGES, ROSTER, SOURCES
 from studytrail.sources.tables import read_table
 from studytrail.storage.warehouse import Warehouse
 
@@ -33,6 +34,15 @@ def load_csv_roster(spark: SparkSession, data_dir: str, output: str | None = Non
     return _load_source(spark, data_dir, output, ROSTER)
 
 
+def load_csv_other_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the files beyond the four sources into typed tables, and profile their columns."""
+    folder, files = scratch_folder(spark, "exports"), read_table(spark, data_dir, LANDING_FILES)
+    unpack_files(files.where(~table_name_of("path").isin(*SOURCES)), folder)
+    return profile_tables(CsvExports.find(spark, folder).load_others(Warehouse(spark, output)))
+
+
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each loaded file's column types, to show where exports have drifted apart."""
     folder = scratch_folder(spark, "exports")

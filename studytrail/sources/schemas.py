@@ -19,6 +19,7 @@ VIDEO = "bq_video_events"
 ASSESSMENTS = "bq_assessment_events"
 ROSTER_UPDATES = "crm_student_updates"
 LANDING_FILES = "landing_files"
+ERASURE_REQUESTS = "erasure_requests"
 
 LOGS = (MESSAGES, VIDEO, ASSESSMENTS)
 SOURCES = (ROSTER, *LOGS)
@@ -88,4 +89,7 @@ TABLE_SCHEMAS = {
         ]
     ),
     LANDING_FILES: _schema(path=_TEXT, content=_TEXT),
+    ERASURE_REQUESTS: _schema(
+        request_id=LongType(), student_id=_TEXT, requested_at=TimestampNTZType()
+    ),
 }

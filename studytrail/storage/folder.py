@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made. Nothing else is ever removed.
+_OWN_FOLDERS: set[str] = set()
+
 
 class Folder:
     """A folder reached through Hadoop's file system layer, with the session's credentials."""
@@ -18,9 +22,19 @@ class Folder:
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location: str = self._files.makeQualified(given).toString()
 
-    def create(self) -> None:
-        """Make the folder if it is missing."""
-        self._files.mkdirs(self._new_path(self.location))
+    def subfolder(self, name: str) -> Folder:
+        """A folder inside this one, whether or not it exists."""
+        inner = copy.copy(self)
+        inner.location = f"{self.location}/{name}"
+        return inner
+
+    def create(self, name: str = ".") -> None:
+        """Make the folder, or a subfolder, if it is missing."""
+        self._files.mkdirs(self._child(name))
+
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or subfolder of this name."""
+        return self._files.exists(self._child(name))
 
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
@@ -52,23 +66,47 @@ class Folder:
 
     def publish_folder(self, name: str, fill: Callable[[str], None]) -> None:
         """Unless it exists, create a subfolder that appears only once ``fill`` has written it."""
-        if not self._files.exists(self._child(name)):
-            draft = f"draft-{uuid.uuid4().hex}"
-            fill(f"{self.location}/{draft}")
-            self._move_into_place(draft, name)
+        if not self.exists(name):
+            self.replace_folder(name, fill)
+
+    def replace_folder(self, name: str, fill: Callable[[str], None]) -> None:
+        """Have ``fill`` write a subfolder, and only then put it in the place of any earlier one.
+
+        That one is removed if this process made it, and is otherwise kept under ``superseded``.
+        """
+        draft = f"draft-{uuid.uuid4().hex}"
+        fill(f"{self.location}/{draft}")
+        self.remove_own(name)
+        if self.exists(name):
+            self._move_into_place(name, f"superseded/{uuid.uuid4().hex}")
+        self._move_into_place(draft, name)
+        _OWN_FOLDERS.add(f"{self.location}/{name}")
+
+    def new_subfolder(self, prefix: str = "") -> str:
+        """Make a subfolder under a new random name, and return the name."""
+        name = prefix + uuid.uuid4().hex
+        self.create(name)
+        _OWN_FOLDERS.add(f"{self.location}/{name}")
+        return name
+
+    def remove_own(self, name: str) -> None:
+        """Remove a subfolder that this process made, or a part of one; leave any other alone."""
+        if f"{self.location}/{name.partition('/')[0]}" in _OWN_FOLDERS:
+            self._files.delete(self._child(name), True)
+            _OWN_FOLDERS.discard(f"{self.location}/{name}")
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a subfolder under a new random name, and remove it again when the block ends."""
-        name = self._new_subfolder()
+        name = self.new_subfolder("temporary-")
         try:
             yield f"{self.location}/{name}"
         finally:
-            self._files.delete(self._child(name), True)
+            self.remove_own(name)
 
     def subfolder_until_exit(self) -> str:
         """Make a subfolder under a new random name that is removed when the application ends."""
-        name = self._new_subfolder()
+        name = self.new_subfolder("temporary-")
         self._files.deleteOnExit(self._child(name))
         return f"{self.location}/{name}"
 
@@ -76,11 +114,6 @@ class Folder:
         """The number of bytes in a subfolder."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
-    def _new_subfolder(self) -> str:
-        name = f"temporary-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._child(name))
-        return name
-
     def _move_into_place(self, draft: str, name: str) -> None:
         target = self._child(name)
         self._files.mkdirs(target.getParent())

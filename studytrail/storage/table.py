@@ -2,211 +2,231 @@
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Sequence
-from urllib.parse import quote
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from studytrail.functions.columns import stack
 from studytrail.operators.joins import join_by_key
-from studytrail.operators.narrowing import narrow_to_keys
+from studytrail.operators.lookups import BROADCAST_BYTES, broadcast_size
+from studytrail.session import TABLE_BUCKETS
+from studytrail.storage.commits import Commit, Commits
 from studytrail.storage.folder import Folder
 
-_COMPACT_ABOVE_FOLDERS = 8
+_DEFAULT_BUCKETS = 8
+
+# An append to a bucket that has this many folders already writes it anew as one.
+_MOST_FOLDERS_PER_BUCKET = 32
 
 
 class Table:
-    """A table made of Parquet folders that are written once and never touched again.
+    """A table made of Parquet folders that are written once and never changed.
+
+    Each write fills a new folder and then adds a commit, which lists the folders that make up the
+    table. A write that stops midway leaves no commit, so readers never see it. A write may carry a
+    ``label``, such as a batch number; if that label is committed already the write does nothing,
+    which makes retries and replays safe. A table has one writer at a time.
 
-    Each write fills a new folder and then adds a small numbered commit file, which lists the
-    folders that make up the table. A write that stops midway leaves no commit, so readers never
-    see it. A write may carry a ``label``, such as a batch number; if that label is committed
-    already the write does nothing, which makes retries and replays safe. A table has one writer
-    at a time.
+    A table with a ``key``, or with an expression to ``bucket_by``, is partitioned by a hash of that
+    expression or of the key's first column. Lookups read, and upserts rewrite, only the buckets
+    that they touch.
 
-    A table with a ``key`` takes upserts: a row in a later folder supersedes the earlier row with
-    the same key, nulls being equal.
+    The rows as they were before the last write stay readable. Older folders are removed if this
+    run made them; those of earlier runs are listed by ``unused_folders``.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), bucket_by: str | None = None
     ) -> None:
         self.spark = spark
         self.key = list(key)
-        self._format = file_format
-        self._partition_by = list(partition_by)
+        self.after_commit: Callable[[], object] = lambda: None
+        self._bucket_by = bucket_by or next(iter(key), None)
         self._root = Folder(spark, path)
+        self._commits = Commits(self._root)
+        self._data = self._root.subfolder("data")
+
+    @property
+    def location(self) -> str:
+        """The table's own folder."""
+        return self._root.location
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return self._commit() is not None
+        return self._commits.latest() is not None
 
     def has(self, label: str | None) -> bool:
         """Whether a write with this label has been committed."""
-        return label is not None and self._commit(label=label) is not None
+        return label is not None and self._commits.labelled(label) is not None
 
     def last_label(self) -> str | None:
         """The label of the newest write, if it had one."""
-        return (self._commit() or {}).get("label")
+        latest = self._commits.latest()
+        return latest and latest.label
 
     def folders(self) -> list[str]:
-        """The folders that hold the current rows."""
-        return [self._location(name) for name in self._latest()["folders"]]
+        """The folders that hold the current rows, as plain Parquet."""
+        return self._locations(self._latest().folders)
 
-    def unused_folders(self) -> list[str]:
-        """The folders that a retention job may expire while nothing reads or writes the table.
-
-        What the last write found is still in use, since a replayed batch reads it.
-        """
+    def pattern(self) -> str:
+        """All ``folders`` as one path."""
         latest = self._latest()
-        before = self._commit(number=latest["number"] - 1) or latest
-        used = {*latest["folders"], *before["folders"]}
-        return [self._location(name) for name in self._root.names("data/*") if name not in used]
+        names = latest.folders or latest.written
+        return f"{self._data.location}/" + (f"{{{','.join(names)}}}" if names[1:] else names[0])
 
     def read(self) -> DataFrame:
-        """The current rows. Later writes don't disturb the returned DataFrame."""
-        return self._rows(self._latest())
-
-    def read_keys_of(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """At least the current rows whose ``keys``, a part of the table's key, occur in ``other``.
-
-        Unlike filtering ``read``, this leaves the other rows out before versions are compared.
-        """
-        commit = self._latest()
-        versions = narrow_to_keys(self._versions(commit, commit["folders"]), other, keys)
-        return self._newest(versions, len(commit["folders"]))
+        """The current rows. The next write doesn't disturb the returned DataFrame."""
+        latest = self._latest()
+        return self._scan(latest.schema, latest.folders)
 
-    def all_versions(self) -> list[DataFrame]:
-        """The stored rows, superseded ones included, which is a plain scan; empty if unwritten."""
-        commit = self._commit()
-        return [self._scan(commit, *commit["folders"])] if commit else []
+    def written_by(self, label: str) -> DataFrame:
+        """Only the rows that the write ``label``, one of the last two, brought."""
+        commit = self._commits.labelled(label)
+        return self._scan(commit.schema, commit.written)
 
-    def read_before(self, label: str) -> DataFrame | None:
-        """The rows that the write ``label`` found or will find; None if it is the first write."""
-        own = self._commit(label=label)
-        before = self._commit(number=own["number"] - 1) if own else self._commit()
-        return before and self._rows(before)
+    def read_keys_of(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current rows whose ``keys``, which must fix the bucket, occur in ``other``."""
+        return self._look_up(other.select(*keys).distinct(), keys)
 
-    def written_by(self, label: str) -> DataFrame:
-        """Only the rows that the write ``label`` brought."""
-        commit = self._commit(label=label)
-        return self._scan(commit, commit["written"])
+    def read_since(self, changes: DataFrame, since: str, time: str) -> DataFrame:
+        """The current rows whose ``time`` is at or after the ``since`` of a student's change."""
+        earliest = changes.groupBy("student_id").agg(F.min(since).alias("_since"))
+        found = self._look_up(earliest, ["student_id"])
+        return found.where(F.col(time) >= F.col("_since")).drop("_since")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        if not self.has(label):
-            written = self._write(rows)
-            self._record(rows.schema, [written], written, label)
-
-    def append(self, rows: DataFrame, label: str | None = None, compact: bool = False) -> None:
-        """Add ``rows``, and any new columns they have.
-
-        Nothing is rewritten, unless a table that takes many small appends asks to be ``compact``.
-        """
         if self.has(label):
             return
-        before = self._commit()
-        if before is None:
-            return self.replace(rows, label)
-        written = self._write(rows)
-        known = StructType.fromJson(before["schema"])
-        schema = StructType([*known, *(new for new in rows.schema if new.name not in known.names)])
-        earlier = self._compacted(before) if compact else before["folders"]
-        self._record(schema, [*earlier, written], written, label)
+        before = self._commits.latest()
+        buckets = int(self.spark.conf.get(TABLE_BUCKETS, str(_DEFAULT_BUCKETS)))
+        written = self._write(rows, buckets)
+        number = before.number + 1 if before else 1
+        self._commit(Commit(number, label, rows.schema, buckets, self._filled(written), written))
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add ``rows``, and any new columns they have."""
+        if self.key:
+            raise ValueError("a table with a key takes upserts, not appends")
+        self._add(rows, label)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Insert or update ``rows``, which have different keys; only these rows are written."""
+        """Insert or update ``rows``, which have different keys; nulls in a key are equal."""
         if not self.key:
             raise ValueError("only a table with a key takes upserts")
-        if self.has(label):
-            return
-        before = self._commit()
-        written = self._write(rows)
-        earlier = self._compacted(before) if before else []
-        self._record(rows.schema, [*earlier, written], written, label)
+        self._add(rows, label)
+
+    def unused_folders(self, keep_previous: bool = True) -> list[str]:
+        """The folders that a retention job may expire while nothing reads or writes the table."""
+        return self._locations(self._unused(self._stored(), keep_previous))
 
-    def _compacted(self, commit: dict) -> list[str]:
-        """Keep reads cheap by folding the newest folders into the oldest one that they outweigh.
+    def forget_history(self) -> list[str]:
+        """Remove all but the current rows, as far as this run wrote them.
 
-        That at least doubles its size, so both the number of folders and the number of times that
-        a row is rewritten grow only with the logarithm of the table's size.
+        Returns the folders of earlier runs that still hold other rows.
         """
-        folders = commit["folders"]
-        if len(folders) > _COMPACT_ABOVE_FOLDERS:
-            sizes = [self._root.size(f"data/{name}") for name in folders]
-            for first in range(len(folders) - 1):
-                if sizes[first] <= sum(sizes[first + 1 :]):
-                    folded = self._rows(commit | {"folders": folders[first:]})
-                    return [*folders[:first], self._write(folded)]
-        return folders
-
-    def _rows(self, commit: dict) -> DataFrame:
-        base, *later = commit["folders"]
-        if not (self.key and later):
-            return self._scan(commit, base, *later)
-        superseded = self._scan(commit, *later).select(self.key)
-        kept = join_by_key(self._scan(commit, base), superseded, self.key, "left_anti")
-        return kept.unionByName(self._newest(self._versions(commit, later), len(later)))
-
-    def _versions(self, commit: dict, names: list[str]) -> DataFrame:
-        return stack(
-            self._scan(commit, name).withColumn("_age", F.lit(age))
-            for age, name in enumerate(reversed(names))
-        )
-
-    def _newest(self, versions: DataFrame, folders: int) -> DataFrame:
-        if folders == 1:
-            return versions.drop("_age")
-        newer = F.lag("_age").over(Window.partitionBy(self.key).orderBy("_age"))
-        return versions.withColumn("_newer", newer).where("_newer IS NULL").drop("_age", "_newer")
-
-    def _scan(self, commit: dict, *names: str) -> DataFrame:
-        schema = StructType.fromJson(commit["schema"])
-        return self.spark.read.load([self._location(name) for name in names], self._format, schema)
-
-    def _write(self, rows: DataFrame) -> str:
-        name = uuid.uuid4().hex
-        rows.write.save(self._location(name), self._format, partitionBy=self._partition_by or None)
-        return name
-
-    def _location(self, name: str) -> str:
-        return f"{self._root.location}/data/{name}"
-
-    def _record(
-        self, schema: StructType, folders: list[str], written: str, label: str | None
-    ) -> None:
-        number = (self._commit() or {"number": 0})["number"] + 1
-        commit = {
-            "number": number,
-            "label": label,
-            "folders": folders,
-            "written": written,
-            "schema": schema.jsonValue(),
-        }
-        self._root.publish_text(_commit_file(number, label or written), json.dumps(commit))
-
-    def _commit(self, number: int | None = None, label: str | None = None) -> dict | None:
-        name = self._root.last_name(_commit_file(number, label))
-        return name and json.loads(self._root.read_text(f"commits/{name}"))
-
-    def _latest(self) -> dict:
-        commit = self._commit()
+        for name in self._unused(self._stored(), keep_previous=False):
+            self._data.remove_own(name)
+        return self.unused_folders(keep_previous=False)
+
+    def _add(self, rows: DataFrame, label: str | None) -> None:
+        if (before := self._commits.latest()) is None or self.has(label):
+            return self.replace(rows, label)
+        written = self._write(rows, before.buckets)
+        known = before.schema
+        schema = StructType([*known, *(new for new in rows.schema if new.name not in known.names)])
+        crowding = Counter(map(_bucket_of, before.folders))
+        limit = 1 if self.key else _MOST_FOLDERS_PER_BUCKET
+        redone = {each for each in map(_bucket_of, written) if each and crowding[each] >= limit}
+        folders = [name for name in before.folders + written if _bucket_of(name) not in redone]
+        if redone:
+            kept, added = (
+                self._scan(schema, (name for name in names if _bucket_of(name) in redone))
+                for names in (before.folders, written)
+            )
+            if self.key:
+                kept = join_by_key(kept, added.select(self.key), self.key, "left_anti")
+            folders += self._write(kept.union(added), before.buckets)
+        filled = self._filled(folders)
+        self._commit(Commit(before.number + 1, label, schema, before.buckets, filled, written))
+
+    def _look_up(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Join the buckets that ``wanted`` touches to it, by broadcast if it is measured small."""
+        latest = self._latest()
+        bucket = self._bucket(latest.buckets).cast("string")
+        sizes = dict(wanted.groupBy(bucket).agg(broadcast_size(wanted)).collect())
+        rows = self._scan(latest.schema, (n for n in latest.folders if _bucket_of(n) in sizes))
+        is_small = sum(sizes.values()) <= BROADCAST_BYTES
+        return join_by_key(rows, F.broadcast(wanted) if is_small else wanted, keys)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.expr(self._bucket_by)), buckets)
+
+    def _scan(self, schema: StructType, names: Iterable[str]) -> DataFrame:
+        return self.spark.read.load(self._locations(names), "parquet", schema)
+
+    def _write(self, rows: DataFrame, buckets: int) -> list[str]:
+        """Fill a new folder. Returns its name, or those of its buckets if it has any."""
+        name = self._data.new_subfolder()
+        writer = rows.write
+        if self._bucket_by:
+            bucketed = rows.withColumn("bucket", self._bucket(buckets))
+            writer = bucketed.hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.parquet(f"{self._data.location}/{name}", mode="append")
+        return self._parts_of(name)
+
+    def _parts_of(self, name: str) -> list[str]:
+        return [f"{name}/{bucket}" for bucket in self._data.names(f"{name}/bucket=*")] or [name]
+
+    def _filled(self, names: list[str]) -> list[str]:
+        return [name for name in names if _bucket_of(name) or not self._bucket_by]
+
+    def _commit(self, commit: Commit) -> None:
+        self._commits.add(commit)
+        self.after_commit()
+        if expired := self._commits.numbered(commit.number - 2):
+            for name in self._unused(expired.folders + expired.written, keep_previous=True):
+                self._data.remove_own(name)
+
+    def _stored(self) -> list[str]:
+        return [part for name in self._data.names("*") for part in self._parts_of(name)]
+
+    def _unused(self, names: list[str], keep_previous: bool) -> list[str]:
+        """Those of ``names`` that are not in use; a write's whole folder if none of it is."""
+        latest = self._latest()
+        before = (keep_previous and self._commits.numbered(latest.number - 1)) or latest
+        used = {name for commit in (latest, before) for name in commit.folders + commit.written}
+        writes = set(map(_write_of, used))
+        return sorted({n if _write_of(n) in writes else _write_of(n) for n in set(names) - used})
+
+    def _locations(self, names: Iterable[str]) -> list[str]:
+        return [f"{self._data.location}/{name}" for name in names]
+
+    def _latest(self) -> Commit:
+        commit = self._commits.latest()
         if commit is None:
-            raise FileNotFoundError(f"no table has been written to {self._root.location}")
+            raise FileNotFoundError(f"no table has been written to {self.location}")
         return commit
 
 
-def _commit_file(number: int | None, label: str | None) -> str:
-    """The name of a commit file, with a wildcard for each part that is not given."""
-    number_part = "[0-9]" * 10 if number is None else f"{number:010d}"
-    label_part = "*" if label is None else quote(label, safe="")
-    return f"commits/{number_part}-{label_part}.json"
+class Result(NamedTuple):
+    """What the users of a table see: the rows that meet ``condition``, without bookkeeping."""
+
+    table: Table
+    hidden: Sequence[str] = ()
+    condition: str = "true"
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.table.read().where(self.condition).drop(*self.hidden)
+
+
+def _write_of(name: str) -> str:
+    return name.partition("/")[0]
+
+
+def _bucket_of(name: str) -> str:
+    return name.partition("=")[2]

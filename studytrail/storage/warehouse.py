@@ -3,26 +3,45 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from studytrail.functions.sql import identifier, text_literal
 from studytrail.session import shared_folder
 from studytrail.storage.folder import Folder
-from studytrail.storage.table import Table
+from studytrail.storage.table import Result, Table
 
 _CATALOG_CHANGE = threading.Lock()
+_PLAIN_NAME = "[a-z0-9][a-z0-9_]{0,127}"
 
 
 def is_plain_name(name: str) -> bool:
     """Whether any catalog and file system can hold a table of this name."""
-    return re.fullmatch(r"[a-z0-9][a-z0-9_]{0,127}", name) is not None
+    return re.fullmatch(_PLAIN_NAME, name) is not None
+
+
+def plain_name(name: str) -> str:
+    """``name`` if it is plain, and otherwise a plain one like it that no other name gets."""
+    if is_plain_name(name):
+        return name
+    words = "_".join(re.findall("[A-Za-z0-9]+", name)).lower()[:100] or "table"
+    return f"{words}_{hashlib.sha256(name.encode()).hexdigest()[:12]}"
+
+
+def plain_name_of(name: Column) -> Column:
+    """``plain_name`` for a column of names."""
+    words = F.lower(F.array_join(F.regexp_extract_all(name, F.lit("[A-Za-z0-9]+"), 0), "_"))
+    stem = F.when(words == "", "table").otherwise(words.substr(1, 100))
+    made_plain = F.concat_ws("_", stem, F.sha2(name, 256).substr(1, 12))
+    return F.when(name.rlike(rf"^{_PLAIN_NAME}\z"), name).otherwise(made_plain)
 
 
 class Warehouse:
@@ -59,10 +78,8 @@ class Warehouse:
         return identifier(self.namespace(layer), name)
 
     def path(self, layer: str, name: str) -> str:
-        """A table's folder. Names can come from data, so an unusual one is replaced by a digest."""
-        if not is_plain_name(name):
-            name = f"table-{hashlib.sha256(name.encode()).hexdigest()}"
-        return f"{self.location}/{self.namespace(layer)}/{name}"
+        """A table's folder. Names can come from data, so an unusual one is made plain."""
+        return f"{self.location}/{self.namespace(layer)}/{plain_name(name)}"
 
     def table(self, layer: str, name: str) -> Table:
         """The stored table, whether or not it has been written yet."""
@@ -80,13 +97,55 @@ class Warehouse:
         self.table(layer, name).replace(rows, label)
         return self.publish_table(layer, name)
 
+    def export(
+        self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Replace the plain files that others pick up from ``exports/NAME``, and read them back."""
+        exports = Folder(self.spark, f"{self.location}/{self.namespace('exports')}")
+        exports.replace_folder(name, rows.write.format(file_format).partitionBy(*partition_by).save)
+        return self.spark.read.load(f"{exports.location}/{name}", file_format, rows.schema)
+
     def publish_table(self, layer: str, name: str) -> DataFrame:
-        """List what a table was last replaced by in the catalog, and return it."""
+        """List a table's current rows in the catalog, and return them."""
         table = self.table(layer, name)
         written = table.read()
-        self.publish_folder(layer, name, table.folders()[0], written.schema)
+        self.publish_folder(layer, name, table.pattern(), written.schema)
         return written
 
+    def keep_published(self, layer: str, name: str, result: Result) -> str:
+        """List a growing table in the catalog, now and after each write, and return its name.
+
+        The name is also noted at the location, where ``publish_kept`` finds it in a later session.
+        """
+        notes, note = Folder(self.spark, self.location), f"published/{layer}.{name}.json"
+        if not notes.exists(note):
+            path = result.table.location.removeprefix(f"{self.location}/")
+            notes.publish_text(note, json.dumps([layer, name, path, *result[1:]]))
+        result.table.after_commit = lambda: self._publish_result(layer, name, result)
+        if result.table.exists():
+            result.table.after_commit()
+        return self.relation(layer, name)
+
+    def publish_kept(self) -> list[str]:
+        """List all tables that were ever given to ``keep_published``, and return their names."""
+        notes, names = Folder(self.spark, f"{self.location}/published"), []
+        for note in notes.names("*.json"):
+            layer, name, path, *shown = json.loads(notes.read_text(note))
+            table = Table(self.spark, f"{self.location}/{path}")
+            if table.exists():
+                names.append(self._publish_result(layer, name, Result(table, *shown)))
+        return names
+
+    def _publish_result(self, layer: str, name: str, result: Result) -> str:
+        files = result.table.pattern()
+        shown = result.read().schema
+        if result.condition == "true":
+            return self.publish_folder(layer, name, files, shown)
+        stored = self.publish_folder(layer, f"{name}_stored", files, result.table.read().schema)
+        columns = ", ".join(map(identifier, shown.names))
+        query = f"SELECT {columns} FROM {stored} WHERE {result.condition}"
+        return self.publish_view(layer, name, query)
+
     def publish_folder(self, layer: str, name: str, folder: str, schema: StructType) -> str:
         """Point an external catalog table at finished Parquet files, and return its name."""
         location = text_literal(Folder(self.spark, folder).location)

@@ -43,6 +43,7 @@ class LiveHourlyTraffic(LiveAggregate):
     """
 
     key = ("table_name", "hour_start")
+    bucket_by = "date(hour_start)"
 
     def prepare(self, source: Logs) -> DataFrame:
         is_late = F.col("loaded_at") > F.col("happened_at") + hours(LATE_AFTER_HOURS)

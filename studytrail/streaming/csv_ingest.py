@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from studytrail.sources.csv_exports import CsvExports
+from studytrail.session import shared_folder, staging
+from studytrail.sources.csv_exports import CsvExports, table_name_of
+from studytrail.sources.export_files import list_files
 from studytrail.sources.schemas import EXPORT_SCHEMAS
 from studytrail.storage.folder import Folder
-from studytrail.storage.table import Table
+from studytrail.storage.table import Result, Table
 from studytrail.storage.warehouse import Warehouse
 from studytrail.streaming.live_table import ANY_AGE, LiveTable
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_MANIFEST = "path string, size bigint"
 
 
 class LiveCsvIngest(LiveTable[str]):
@@ -21,6 +24,10 @@ class LiveCsvIngest(LiveTable[str]):
 
     The source given to ``start`` or ``catch_up`` is the export folder. Files must appear there
     whole, for example by being renamed into place.
+
+    Spark's file source reads brackets and colons in a folder's name as patterns, and passes over
+    empty files. So what is streamed is a manifest of the paths that have landed. It is brought up
+    to date at each start; while the query runs, ``announce`` does that.
     """
 
     def __init__(self, spark: SparkSession, path: str, table_name: str) -> None:
@@ -29,6 +36,7 @@ class LiveCsvIngest(LiveTable[str]):
         self._folder = ""
         self._records = Table(spark, f"{path}/records")
         self._report = Table(spark, f"{path}/report")
+        self.result = Result(self._records)
 
     def read(self) -> DataFrame:
         if self._records.exists():
@@ -36,24 +44,44 @@ class LiveCsvIngest(LiveTable[str]):
         columns = [StructField("path", StringType()), *EXPORT_SCHEMAS.get(self._table_name, ())]
         return self.spark.createDataFrame([], StructType(columns))
 
+    def results(self, name: str) -> dict[str, Result]:
+        return {name: self.result, f"{name}_report": Result(self._report)}
+
     def report(self) -> DataFrame:
         """What became of each file so far, and why those that failed did."""
         return self._report.read()
 
+    def announce(self) -> None:
+        """Add the files that have landed since the last look to the manifest."""
+        home = Folder(self.spark, self.path)
+        files = list_files(self.spark, self._folder).where(
+            table_name_of("path") == self._table_name
+        )
+        if home.exists("manifest"):
+            known = self.spark.read.schema(_MANIFEST).parquet(f"{self.path}/manifest/*")
+            files = files.join(known, "path", "left_anti")
+        with staging(self.spark) as stage:
+            if not (landed := stage(files)).isEmpty():
+                home.publish_folder(f"manifest/{uuid.uuid4().hex}", landed.write.parquet)
+
     def prepare(self, source: str) -> DataFrame:
         self._folder = Folder(self.spark, source).location
-        files = self.spark.readStream.load(
-            f"{self._folder}/*/{self._table_name}.csv", "binaryFile", _FILE_SCHEMA, **ANY_AGE
+        self.announce()
+        return self.spark.readStream.load(
+            f"{self.path}/manifest/*", "parquet", _MANIFEST, **ANY_AGE
         )
-        within_folder = F.substr("path", F.lit(len(self._folder) + 2))
-        return files.select(within_folder.alias("path"), F.col("length").alias("size"))
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        exports = CsvExports(batch, self._folder)
-        self._records.append(exports.read(self._table_name), label)
-        self._report.append(exports.report(), label, compact=True)
+        with Folder(self.spark, shared_folder(self.spark)).temporary_subfolder() as scratch:
+            exports = CsvExports(batch, self._folder, scratch=scratch)
+            self._records.append(exports.read(self._table_name), label)
+            self._report.append(exports.report(), label)
 
 
 def open_csv_ingest(warehouse: Warehouse, source: str) -> LiveCsvIngest:
-    """The bronze table of a source's landed files, to read or to go on with."""
-    return LiveCsvIngest(warehouse.spark, warehouse.path("bronze", f"landed_{source}"), source)
+    """The table of a source's landed files, which SQL finds as ``bronze.landed_SOURCE``."""
+    name = f"landed_{source}"
+    live = LiveCsvIngest(warehouse.spark, warehouse.path("bronze", name), source)
+    for shown, result in live.results(name).items():
+        warehouse.keep_published("bronze", shown, result)
+    return live

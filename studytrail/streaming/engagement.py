@@ -10,11 +10,10 @@ from studytrail.functions.times import hours, time_literal, time_slice
 from studytrail.incremental.engagement import EngagementMart, FunnelMart
 from studytrail.models.attribution import first_prompts
 from studytrail.operators.joins import join_by_key
-from studytrail.operators.narrowing import narrow_to_changes, narrow_to_keys
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
-from studytrail.storage.table import Table
+from studytrail.storage.table import Result, Table
 from studytrail.streaming.live_table import LiveMerge
 from studytrail.students.timeline import action_rows
 
@@ -26,9 +25,10 @@ class LiveFunnel(LiveMerge):
         super().__init__(spark, path)
         self.engagement = EngagementMart(spark, f"{path}/engagement", rules)
         self._funnel = FunnelMart(spark, f"{path}/funnel", rules)
+        self.result = self._funnel.result
 
-    def read(self) -> DataFrame:
-        return self._funnel.read()
+    def results(self, name: str) -> dict[str, Result]:
+        return {name: self.result, f"{name}_engagement": self.engagement.result}
 
     def merge(self, delivery: Logs, label: str) -> None:
         self.engagement.merge(delivery, label)
@@ -50,31 +50,29 @@ class LiveNudges(LiveMerge):
         self._wait_hours = wait_hours
         self._rules = rules
         self._clock = Table(spark, f"{path}/clock")
-        self._actions = Table(spark, f"{path}/actions")
+        self._actions = Table(spark, f"{path}/actions", bucket_by="student_id")
         self._prompts = Table(spark, f"{path}/prompts", key=PAIR)
-
-    def read(self) -> DataFrame:
-        return self._prompts.read().where(F.col("status") == "alert").drop("status")
+        self.result = Result(self._prompts, ["status"], "status = 'alert'")
 
     def merge(self, delivery: Logs, label: str) -> None:
         now = self._advance_clock(delivery, label)
-        self._actions.append(self._action_spans(delivery), label, compact=True)
+        self._actions.append(self._action_spans(delivery), label)
         prompts = (
             first_prompts(delivery.messages, self._rules)
             .where(present(*PAIR, "first_prompt_ts"))
             .selectExpr(*PAIR, "first_prompt_ts AS prompted_ts", "string(NULL) AS status")
         )
         pairs, actions = prompts, self._actions.written_by(label)
-        if (earlier := self._actions.read_before(label)) is not None:
-            pairs = self._open_pairs(prompts, actions, _time_on(self._clock.read_before(label)))
-            actions = actions.unionByName(narrow_to_keys(earlier, prompts, ["student_id"]))
+        if self._prompts.exists():
+            pairs = self._open_pairs(prompts, actions, now)
+            actions = actions.unionByName(self._actions.read_keys_of(prompts, ["student_id"]))
         self._prompts.upsert(self._with_new_status(pairs, actions, now), label)
 
     def _advance_clock(self, delivery: Logs, label: str) -> Column:
         earlier = [self._clock.read()] if self._clock.exists() else []
         loads = stack([delivery.stacked(), *earlier])
         self._clock.replace(loads.agg(F.max("loaded_at").alias("loaded_at")), label)
-        return _time_on(self._clock.read())
+        return time_literal(self._clock.read().first().loaded_at)
 
     def _slice(self, time: str) -> Column:
         return time_slice(time, 60 * self._wait_hours)
@@ -91,24 +89,21 @@ class LiveNudges(LiveMerge):
             .agg(F.min("action_ts").alias("first_ts"), F.max("action_ts").alias("last_ts"))
         )
 
-    def _open_pairs(self, prompts: DataFrame, new_actions: DataFrame, before: Column) -> DataFrame:
+    def _open_pairs(self, prompts: DataFrame, new_actions: DataFrame, now: Column) -> DataFrame:
         """The pairs whose status may change; new and moved ones have none yet.
 
-        Those are the newly prompted, those not yet due ``before`` this batch, and those whose wait
-        a new action may fall into.
+        Those are the newly prompted, those that have come due by ``now``, and those whose wait a
+        new action may fall into.
         """
-        (versions,) = self._prompts.all_versions()
-        in_doubt = stack(
-            [
-                prompts,
-                versions.where(F.col("due_ts") > before),
-                narrow_to_changes(versions, "due_ts", new_actions, "first_ts"),
-            ]
-        )
+        in_doubt = [
+            self._prompts.read_keys_of(prompts, PAIR),
+            self._prompts.read().where((F.col("status") == "waiting") & (F.col("due_ts") <= now)),
+            self._prompts.read_since(new_actions, "first_ts", "due_ts"),
+        ]
         is_open = ~F.col("status").eqNullSafe("answered")
         earliest = F.min(F.struct("prompted_ts", F.col("status").isNull(), "status"))
         return (
-            stack([prompts, self._prompts.read_keys_of(in_doubt, PAIR)])
+            stack([prompts, *in_doubt])
             .groupBy(PAIR)
             .agg(earliest["prompted_ts"].alias("prompted_ts"), earliest["status"].alias("status"))
             .where(is_open)
@@ -133,7 +128,3 @@ class LiveNudges(LiveMerge):
             .where(~F.col("status").eqNullSafe(F.col("old_status")))
             .drop("old_status")
         )
-
-
-def _time_on(clock: DataFrame) -> Column:
-    return time_literal(clock.first().loaded_at)

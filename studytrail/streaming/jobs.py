@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studytrail.incremental.bronze import appended_name
+from studytrail.incremental.engagement import MERGED_ENGAGEMENT
+from studytrail.incremental.jobs import bronze_incremental_append, engagement_incremental_merge
+from studytrail.plans.layers import bronze_name
+from studytrail.quality.checks import column_profile, for_each_table
+from studytrail.session import run_together
 from studytrail.sources.csv_exports import unpack_files
 from studytrail.sources.schemas import (
     ASSESSMENTS,
@@ -19,6 +25,8 @@ from studytrail.storage.warehouse import Warehouse
 from studytrail.streaming.csv_ingest import open_csv_ingest
 from studytrail.streaming.replay import replay
 from studytrail.streaming.tables import open_live_table
+from studytrail.students.jobs import roster_upsert
+from studytrail.students.roster import CURRENT_ROSTER
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -79,6 +87,28 @@ def stream_nudge_list(spark: SparkSession, data_dir: str, output: str | None = N
     return _replay("nudges", spark, data_dir, output, *LOGS)
 
 
+def publish_sql_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring appended, merged and live tables up to date, and profile each through its SQL name."""
+    warehouse = Warehouse(spark, output)
+    jobs = bronze_incremental_append, engagement_incremental_merge, roster_upsert
+    run_together(spark, lambda job: job(spark, data_dir, warehouse.location), jobs)
+    stream_message_signals(spark, data_dir, warehouse.location)
+    places = {
+        **{bronze_name(log): ("bronze", appended_name(log)) for log in LOGS},
+        MERGED_ENGAGEMENT: ("gold", MERGED_ENGAGEMENT),
+        CURRENT_ROSTER: ("roster", CURRENT_ROSTER),
+        "live_message_signals": ("live", "message_signals"),
+    }
+    sql_names = {name: warehouse.relation(*place) for name, place in places.items()}
+
+    def profile(name: str, rows: DataFrame) -> DataFrame:
+        columns = column_profile(name, rows)
+        sql_name = F.lit(sql_names[name]).alias("sql_name")
+        return columns.select("column_name", sql_name, *columns.columns[1:])
+
+    return for_each_table(profile, {name: spark.table(sql_names[name]) for name in places})
+
+
 def _replay(
     table: str, spark: SparkSession, data_dir: str, output: str | None, *logs: str
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from studytrail.session import settings, staging
 from studytrail.sources.schemas import LOGS, TABLE_SCHEMAS
 from studytrail.sources.tables import Logs
-from studytrail.storage.table import Table
+from studytrail.storage.table import Result, Table
 
 Source = TypeVar("Source")
 
@@ -40,6 +40,7 @@ class LiveTable(ABC, Generic[Source]):
     """
 
     output_mode = "append"
+    result: Result
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -85,9 +86,13 @@ class LiveTable(ABC, Generic[Source]):
     def write_batch(self, batch: DataFrame, label: str) -> None:
         """Bring the stored result up to date with one batch."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The result over all batches so far."""
+        return self.result.read()
+
+    def results(self, name: str) -> dict[str, Result]:
+        """All that is worth querying, by name, if the main result is called ``name``."""
+        return {name: self.result}
 
 
 class LiveAggregate(LiveTable[Logs]):
@@ -95,10 +100,12 @@ class LiveAggregate(LiveTable[Logs]):
 
     output_mode = "update"
     key: Sequence[str]
+    bucket_by = "student_id"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._table = Table(spark, f"{path}/result", key=self.key)
+        self._table = Table(spark, f"{path}/result", self.key, self.bucket_by)
+        self.result = Result(self._table)
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         if self._table.has(label):
@@ -111,9 +118,6 @@ class LiveAggregate(LiveTable[Logs]):
         """The rows to upsert, given the groups of the aggregation that a batch has changed."""
         return batch
 
-    def read(self) -> DataFrame:
-        return self._table.read()
-
 
 class LiveMerge(LiveTable[Logs]):
     """A result that late rows can overturn, so each batch is merged into tables by batch code.

@@ -30,10 +30,11 @@ def replay(live: LiveTable[Logs], logs: Mapping[str, DataFrame], deliveries: int
     first, last = (bound or datetime.min for bound in span)
 
     def deliver(until: datetime, name: str) -> None:
-        is_due = marks.still_due(home.last_name(f"inbox/{name}/{marks.PREFIX}*"), until)
-        if is_due is not None:
-            rows = logs[name].where(is_due)
-            home.publish_folder(f"inbox/{name}/{marks.mark(until)}", rows.write.parquet)
+        log, delivered = logs[name], f"inbox/{name}/{marks.PREFIX}*"
+        if due := marks.next_delivery(log, home.last_name(delivered), until):
+            reader = spark.read.schema(log.schema)
+            rows = due.rows(log, lambda: reader.parquet(f"{home.location}/{delivered}"))
+            home.publish_folder(f"inbox/{name}/{due.mark}", rows.write.parquet)
 
     for number in range(1, deliveries + 1):
         until = first + (last - first) * number / deliveries

@@ -19,5 +19,11 @@ LIVE_TABLES = {
 
 
 def open_live_table(warehouse: Warehouse, name: str) -> LiveTable[Logs]:
-    """The live table ``name`` with whatever it has taken in so far, to read or to go on with."""
-    return LIVE_TABLES[name](warehouse.spark, warehouse.path("live", name))
+    """The live table ``name`` with whatever it has taken in so far, to read or to go on with.
+
+    SQL finds it as ``live.NAME``, current after each batch.
+    """
+    live = LIVE_TABLES[name](warehouse.spark, warehouse.path("live", name))
+    for shown, result in live.results(name).items():
+        warehouse.keep_published("live", shown, result)
+    return live

@@ -15,12 +15,11 @@ from studytrail.models.attribution import (
     open_windows,
     timed_events,
 )
-from studytrail.operators.narrowing import narrow_to_changes, narrow_to_keys
-from studytrail.operators.skew import Tier, find_tiers, gather, per_student
+from studytrail.operators.skew import Slicing, find_slicing, gather, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
-from studytrail.storage.table import Table
+from studytrail.storage.table import Result, Table
 from studytrail.streaming.live_table import LiveMerge, LiveTable
 
 _EVENT_KEY = ["student_id", "event_ts", "event_type", "position"]
@@ -37,21 +36,19 @@ class LiveVideoAttribution(LiveMerge):
         self._rules = rules
         self._windows = Table(spark, f"{path}/windows", key=PAIR)
         self._events = Table(spark, f"{path}/events", key=_EVENT_KEY)
-
-    def read(self) -> DataFrame:
-        attributed = self._events.read().where(present("window_start_ts"))
-        return attributed.select(*PAIR, "event_ts", "event_type", "progress_percent")
+        hidden = ["position", "window_start_ts"]
+        self.result = Result(self._events, hidden, "window_start_ts IS NOT NULL")
 
     def merge(self, delivery: Logs, label: str) -> None:
-        stored = self._events.all_versions()
-        tiers = find_tiers(*delivery, *stored, *self._windows.all_versions())
-        self._windows.upsert(self._moved_windows(delivery.messages, tiers), label)
-        students, events = delivery.stacked(), timed_events(delivery.video)
-        for rows in stored:
-            again = narrow_to_changes(rows, "event_ts", self._changes(events, label), "since")
-            events = stack([events, narrow_to_keys(again, students, ["student_id"])])
-        windows = self._windows.read_keys_of(students, ["student_id"])
-        self._events.upsert(_placed(events, windows, tiers=tiers), label)
+        self._windows.upsert(self._moved_windows(delivery.messages), label)
+        events = timed_events(delivery.video)
+        windows = self._windows.read_keys_of(delivery.stacked(), ["student_id"])
+        if self._events.exists():
+            stored = self._events.read_since(self._changes(events, label), "since", "event_ts")
+            changed = _placed(stack([events, stored]), windows).subtract(stored)
+        else:
+            changed = _placed(events, windows)
+        self._events.upsert(changed, label)
 
     def _changes(self, new_events: DataFrame, label: str) -> DataFrame:
         """From when on stored events are in doubt.
@@ -63,14 +60,15 @@ class LiveVideoAttribution(LiveMerge):
         lacking = new_events.where(~present("progress_percent"))
         return stack([moved, lacking.withColumnRenamed("event_ts", "since")])
 
-    def _moved_windows(self, messages: DataFrame, tiers: list[Tier]) -> DataFrame:
+    def _moved_windows(self, messages: DataFrame) -> DataFrame:
         """The windows that the new messages open, or whose start or end they change."""
         prompts = first_prompts(messages, self._rules).where(
             present("student_id", "first_prompt_ts")
         )
         bounds = ["window_start_ts", "window_end_ts"]
         if not self._windows.exists():
-            return open_windows(prompts, self._rules, tiers=tiers).select(*PAIR, *bounds)
+            windows = open_windows(prompts, self._rules, slicing=find_slicing(messages))
+            return windows.select(*PAIR, *bounds)
         stored = self._windows.read_keys_of(prompts, ["student_id"])
         earliest = (
             stack([prompts, stored])
@@ -80,14 +78,16 @@ class LiveVideoAttribution(LiveMerge):
                 F.struct(*(F.max(bound).alias(bound) for bound in bounds)).alias("old"),
             )
         )
-        windows = open_windows(earliest, self._rules, tiers=tiers)
+        windows = open_windows(earliest, self._rules, slicing=find_slicing(messages, stored))
         return windows.where(F.struct(*bounds) != F.col("old")).select(*PAIR, *bounds)
 
 
 @per_student
-def _placed(events: DataFrame, windows: DataFrame, *, tier: Tier) -> DataFrame:
-    distinct = distinct_video_events(gather(events, tier))
-    return attribute(distinct, windows, "left", tier=tier).drop("window_end_ts")
+def _placed(events: DataFrame, windows: DataFrame, *, slicing: Slicing) -> DataFrame:
+    distinct = distinct_video_events(gather(events, slicing))
+    return attribute(distinct, windows, "left", slicing=slicing).select(
+        *PAIR, "event_ts", "event_type", "progress_percent", "position", "window_start_ts"
+    )
 
 
 class LiveViewingProgress(LiveTable[Logs]):
@@ -100,12 +100,10 @@ class LiveViewingProgress(LiveTable[Logs]):
     def __init__(self, spark: SparkSession, path: str, slice_minutes: int = 60) -> None:
         super().__init__(spark, path)
         self._slice_minutes = slice_minutes
-        self._events = Table(spark, f"{path}/events")
-        self._slices = Table(spark, f"{path}/slices", key=["slice", "pair"])
-        self._result = Table(spark, f"{path}/result", key=PAIR)
-
-    def read(self) -> DataFrame:
-        return self._result.read()
+        self._events = Table(spark, f"{path}/events", bucket_by="student_id")
+        self._slices = Table(spark, f"{path}/slices", ["slice", "pair"], bucket_by="pair[0]")
+        self._pairs = Table(spark, f"{path}/result", key=PAIR)
+        self.result = Result(self._pairs)
 
     def prepare(self, source: Logs) -> DataFrame:
         return (
@@ -115,9 +113,9 @@ class LiveViewingProgress(LiveTable[Logs]):
         )
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
-        self._events.append(batch, label, compact=True)
+        self._events.append(batch, label)
         new_events = self._events.written_by(label)
-        events = narrow_to_keys(self._events.read(), new_events, ["slice", *PAIR]).distinct()
+        events = self._events.read_keys_of(new_events, ["slice", *PAIR]).distinct()
         self._slices.upsert(viewing.slice_summaries(events, self._slice_minutes), label)
         slices = self._slices.read_keys_of(self._slices.written_by(label), ["pair"])
-        self._result.upsert(viewing.viewing_state(slices), label)
+        self._pairs.upsert(viewing.viewing_state(slices), label)

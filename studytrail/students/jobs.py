@@ -70,13 +70,12 @@ def student_report_export(
     """Export a progress report per student as JSON in folders by school, and read it back."""
     engagement = activity_engagement(read_logs(spark, data_dir))
     reports = outreach.progress_reports(engagement, read_roster(spark, data_dir))
-    path = Warehouse(spark, output).path("exports", "student_reports")
-    return outreach.export_reports(reports, path).read().drop("school")
+    return outreach.export_reports(Warehouse(spark, output), reports)
 
 
 def roster_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the roster, merge in the earlier and then the later deliveries, and return it."""
-    current = roster.CurrentRoster(spark, Warehouse(spark, output).path("roster", "current"))
+    current = roster.open_current_roster(Warehouse(spark, output))
     current.reset(read_roster(spark, data_dir))
     updates = read_roster_updates(spark, data_dir)
     middle = updates.agg(F.percentile_approx("update_id", 0.5)).first()[0]
@@ -89,7 +88,7 @@ def roster_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
 def roster_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every version of each student's roster row with the period in which it held."""
     versions = roster.history(read_roster(spark, data_dir), read_roster_updates(spark, data_dir))
-    return Warehouse(spark, output).replace_table("roster", "history", versions)
+    return Warehouse(spark, output).replace_table("history", "roster", versions)
 
 
 def household_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import checkpoint
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
-from studytrail.storage.table import Table
+from studytrail.storage.warehouse import Warehouse
 from studytrail.students.roster import one_row_per_student
 from studytrail.students.timeline import action_rows
 
@@ -98,11 +98,13 @@ def progress_reports(engagement: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def export_reports(reports: DataFrame, path: str) -> Table:
-    """Replace the export under ``path``: JSON documents, one to a line, in a folder per school."""
-    export = Table(reports.sparkSession, path, file_format="json", partition_by=["school"])
-    export.replace(reports.withColumn("school", _folder_name()).hint("rebalance", "school"))
-    return export
+def export_reports(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
+    """Replace the export ``student_reports``, and read it back.
+
+    It holds JSON documents, one to a line, in a folder per school.
+    """
+    placed = reports.withColumn("school", _folder_name()).hint("rebalance", "school")
+    return warehouse.export("student_reports", placed, "json", ["school"]).drop("school")
 
 
 def _folder_name() -> Column:

@@ -11,9 +11,11 @@ from studytrail.operators.components import connected_components
 from studytrail.operators.joins import join_by_key
 from studytrail.operators.neighbours import with_neighbour, with_row_number
 from studytrail.operators.ranking import with_running_total
-from studytrail.operators.skew import Tier, per_student
-from studytrail.storage.table import Table
+from studytrail.operators.skew import Slicing, per_student
+from studytrail.storage.table import Result, Table
+from studytrail.storage.warehouse import Warehouse
 
+CURRENT_ROSTER = "current_roster"
 ATTRIBUTES = ("school_id", "grade", "city", "parent_phone", "gender")
 
 
@@ -48,6 +50,7 @@ class CurrentRoster:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = Table(spark, path, key=["student_id"])
+        self.result = Result(self._table, ["update_id", "is_deleted"], "NOT is_deleted")
 
     def reset(self, roster: DataFrame) -> None:
         """Start over from a base roster."""
@@ -61,7 +64,8 @@ class CurrentRoster:
     def merge(self, updates: DataFrame) -> None:
         """Insert, update and delete the students for whom ``updates`` holds something newer."""
         version = F.struct("updated_at", "update_id")
-        stored = self._table.read().select("student_id", version.alias("stored_version"))
+        stored = self._table.read_keys_of(updates, ["student_id"])
+        stored = stored.select("student_id", version.alias("stored_version"))
         newer = (
             _deciding_updates(updates, "student_id")
             .join(stored, "student_id", "left")
@@ -73,12 +77,18 @@ class CurrentRoster:
 
     def read(self) -> DataFrame:
         """The students on the roster now; ``updated_at`` is null for those who never changed."""
-        remaining = self._table.read().where(~F.col("is_deleted"))
-        return remaining.select("student_id", *ATTRIBUTES, "updated_at")
+        return self.result.read()
+
+
+def open_current_roster(warehouse: Warehouse) -> CurrentRoster:
+    """A warehouse's current roster, which SQL finds as ``roster.current_roster``."""
+    current = CurrentRoster(warehouse.spark, warehouse.path("roster", CURRENT_ROSTER))
+    warehouse.keep_published("roster", CURRENT_ROSTER, current.result)
+    return current
 
 
 @per_student
-def periods(roster: DataFrame, updates: DataFrame, *, tier: Tier) -> DataFrame:
+def periods(roster: DataFrame, updates: DataFrame, *, slicing: Slicing) -> DataFrame:
     """Every state of each student's row, valid from ``valid_from`` until before ``valid_to``.
 
     An update that changes nothing opens no period, and a deletion only closes one.
@@ -95,7 +105,7 @@ def periods(roster: DataFrame, updates: DataFrame, *, tier: Tier) -> DataFrame:
         present("updated_at").alias("is_update"),
         F.when(~F.col("is_deleted"), F.struct(*ATTRIBUTES)).alias("state"),
     )
-    in_time = {"time": "since", "ties": ["is_update"], "tier": tier}
+    in_time = {"time": "since", "ties": ["is_update"], "slicing": slicing}
     compared = with_neighbour(states, **in_time, value="state", alias="before", backwards=True)
     changes = compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
     return (
@@ -106,10 +116,10 @@ def periods(roster: DataFrame, updates: DataFrame, *, tier: Tier) -> DataFrame:
 
 
 @per_student
-def history(roster: DataFrame, updates: DataFrame, *, tier: Tier) -> DataFrame:
+def history(roster: DataFrame, updates: DataFrame, *, slicing: Slicing) -> DataFrame:
     """The ``periods`` of each student, numbered as versions and with the current one marked."""
-    held = periods(roster, updates, tier=tier)
-    return with_row_number(held, ["valid_from"], "version", tier=tier).select(
+    held = periods(roster, updates, slicing=slicing)
+    return with_row_number(held, ["valid_from"], "version", slicing=slicing).select(
         "student_id",
         "version",
         *ATTRIBUTES,

@@ -82,13 +82,21 @@ def study_sessions(actions: DataFrame, pause_minutes: int = 30) -> DataFrame:
 
 
 def peak_load(sessions: DataFrame) -> DataFrame:
-    """The most students in a study session at once, on each day on which one begins or ends.
+    """The most students in a study session at once, on each day that a session touches.
 
     A session includes its start and its end. Starts count up and ends count down along the time
-    line, so no session is compared with another. ``peak_ts`` is the first start or end at the peak.
+    line, so no session is compared with another. ``peak_ts`` is when the peak was first reached,
+    which is midnight if it carries over from the day before.
     """
+
+    def change(moment: str, starts: int, ends: int) -> str:
+        return f"named_struct('moment', {moment}, 'starts', {starts}, 'ends', {ends})"
+
+    later_days = "array_remove(sequence(date(start_ts), date(end_ts)), date(start_ts))"
+    midnights = f"transform({later_days}, day -> {change('day::TIMESTAMP_NTZ', 0, 0)})"
+    moments = f"inline(array({change('start_ts', 1, 0)}, {change('end_ts', 0, 1)}) || {midnights})"
     changes = (
-        sessions.selectExpr("stack(2, start_ts, 1, 0, end_ts, 0, 1) AS (moment, starts, ends)")
+        sessions.selectExpr(moments)
         .groupBy("moment")
         .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
     )

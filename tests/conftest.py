@@ -31,14 +31,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -47,7 +53,7 @@ def awkward_tables(tmp_path_factory) -> str:
 
 
 @pytest.fixture(params=["ordinary", "busy"])
-def either_tier(request, spark):
+def either_slicing(request, spark):
     """Runs a test once as usual, and once with every account treated as a busy one."""
     as_busy = {skew.BUSY_ROWS: 0, skew.SLICE_MINUTES: 60}
     with settings(spark, as_busy if request.param == "busy" else {}):

@@ -75,6 +75,10 @@ def landed(path: str, content: str) -> SourceRow:
     return schemas.LANDING_FILES, {"path": path, "content": content}
 
 
+def erasure(student: str | None) -> SourceRow:
+    return schemas.ERASURE_REQUESTS, {"request_id": 0, "student_id": student, "requested_at": START}
+
+
 def _arrow(name: str, rows: Iterable[SourceRow]) -> pa.Table:
     schema = to_arrow_schema(schemas.TABLE_SCHEMAS[name])
     return pa.Table.from_pylist([row for table, row in rows if table == name], schema)

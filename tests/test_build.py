@@ -5,12 +5,15 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from studytrail import Warehouse
-from studytrail.plans import layers
+from studytrail import Rules, Warehouse
+from studytrail.models.jobs import silver_activity_windows
+from studytrail.plans import jobs, layers
 from studytrail.plans.build import BuildError, build
 from studytrail.quality.reconciliation import reconcile
+from studytrail.sources.jobs import load_csv_messages
 from studytrail.sources.schemas import MESSAGES, ROSTER, SOURCES, VIDEO
-from tests.support import assert_rows, assess, enrol, play, prompt, table_of
+from studytrail.sources.tables import read_sources
+from tests.support import assert_rows, assess, defined, enrol, play, prompt, table_of
 
 ROWS = [
     enrol("s"),
@@ -36,7 +39,7 @@ def test_a_failure_skips_what_depends_on_it_and_resuming_keeps_the_rest(spark, t
         stopped.checked()
 
     finished = stopped.read("bronze_bq_messages").inputFiles()
-    resumed = build(Warehouse(spark, str(tmp_path)), sources, run_id=stopped.run_id).checked()
+    resumed = build(Warehouse(spark, str(tmp_path)), sources).checked()
     assert resumed.read("bronze_bq_messages").inputFiles() == finished
     assert_rows(spark.table(f"gold.{layers.CUMULATIVE}"), [("s", 1, 1, 0)])
 
@@ -69,3 +72,49 @@ def test_reconciliation_finds_a_tampered_mart(spark, tmp_path, sources):
     found = reconcile(lambda name: doubled if name == layers.ENGAGEMENT else run.read(name))
     faults = found.where("differing_pairs > 0")
     assert_rows(faults, [("row_count", 1, 1), ("video_max_progress", 1, 1)])
+
+
+def test_gold_from_the_silver_views_equals_gold_by_the_shortcut(spark, tmp_path, awkward_tables):
+    warehouse = Warehouse(spark, str(tmp_path))
+    below_gold = [model.name for model in layers.all_models() if model.layer != "gold"]
+    build(warehouse, read_sources(spark, awkward_tables), selected=below_gold).checked()
+    mart = build(warehouse, {}, selected=[layers.ENGAGEMENT]).checked().read(layers.ENGAGEMENT)
+    assert_rows(mart, defined(awkward_tables, layers.ENGAGEMENT))
+
+
+def test_a_resumed_run_rebuilds_what_other_rules_would_change(spark, tmp_path, sources):
+    warehouse = Warehouse(spark, str(tmp_path))
+    build(warehouse, sources, layers.redefine(layers.all_models(), layers.FUNNEL, None))
+    resumed = build(warehouse, sources, layers.all_models(Rules(report_grade=8))).checked()
+    assert resumed.status["bronze_crm_students"] == "kept"
+    assert resumed.read(layers.CUMULATIVE).isEmpty()
+
+
+def test_a_changed_view_reaches_gold_and_a_failed_one_stops_it(spark, awkward_tables):
+    found = {
+        row[:2]: row[2:] for row in jobs.build_selected_models(spark, awkward_tables).collect()
+    }
+    rows = {name: count for name, _, _, count in defined(awkward_tables, "build_all_models")}
+    gold = {layers.ENGAGEMENT, layers.FUNNEL, layers.CUMULATIVE}
+    expected = {(1, name): ("built", count) for name, count in rows.items()}
+    expected[1, layers.FUNNEL] = "unselected", None
+    known = [pair for pair in defined(awkward_tables, layers.SPINE) if None not in pair]
+    rows |= dict.fromkeys([layers.SPINE, layers.ENGAGEMENT], len(known))
+    rows[layers.FUNNEL] = len({activity for _, activity in known})
+    second = dict.fromkeys({layers.SPINE, *gold}, "built")
+    third = {
+        **dict.fromkeys(
+            [layers.WINDOWS, layers.ASSESSMENT_EVENTS, layers.ASSESSMENT_SIGNALS], "built"
+        ),
+        **dict.fromkeys({layers.VIDEO_SIGNALS, *gold}, "skipped"),
+        layers.VIDEO_EVENTS: "failed",
+    }
+    for number, status in ((2, second), (3, third)):
+        expected |= {(number, name): (status.get(name, "unselected"), rows[name]) for name in rows}
+    assert found == expected
+
+
+def test_loading_csv_files_leaves_the_views_of_another_job_alone(spark, awkward_tables):
+    before = silver_activity_windows(spark, awkward_tables).count()
+    load_csv_messages(spark, awkward_tables)
+    assert spark.table(f"silver.{layers.WINDOWS}").count() == before

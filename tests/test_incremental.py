@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from studytrail import catalog
+from studytrail import Warehouse, catalog
 from studytrail.incremental.engagement import EngagementMart
 from studytrail.models.marts import activity_engagement
+from studytrail.plans.build import attach
+from studytrail.sources.schemas import LOGS
 from studytrail.storage.table import Table
-from tests.support import assert_rows, defined, logs_of, play, prompt, write_tables
+from tests.support import assert_rows, database, defined, logs_of, play, prompt, write_tables
 
 FIRST = [prompt("s", "a", 0), play("s", 5, 90.0), play("s", 300, 40.0), prompt("other", "a", 0)]
 LATE = [prompt("s", "b", 3), prompt("s", "c", 400), play(None, 1, 1.0, activity=None)]
@@ -49,3 +51,52 @@ def test_a_later_run_goes_on_from_the_middle_of_a_week(spark, tmp_path, name):
     job(spark, write_tables(tmp_path / "then", earlier), output)
     grown = write_tables(tmp_path / "now", earlier + later)
     assert_rows(job(spark, grown, output), defined(grown, name))
+
+
+@pytest.mark.parametrize(
+    "name", ["bronze_incremental_append", "engagement_incremental_merge", "stream_message_signals"]
+)
+def test_the_rest_of_a_load_that_was_still_running_is_taken_once(spark, tmp_path, name):
+    job, output = catalog.all_jobs()[name], str(tmp_path / "out")
+    load = [prompt(student, "a", 0) for student in "sssts"] + [play("s", 1, 50.0, loaded=0)]
+    for number, rows in enumerate([load[:2], load[:4], [*load, prompt("u", "a", 9)]]):
+        tables = write_tables(tmp_path / str(number), rows)
+        assert_rows(job(spark, tables, output), defined(tables, name))
+
+
+def test_a_delivery_for_one_student_reads_one_bucket_of_the_history(spark, tmp_path):
+    everyone = [row for s in map(str, range(100)) for row in (prompt(s, "a", 0), play(s, 5, 9.0))]
+    mart = EngagementMart(spark, str(tmp_path))
+    mart.merge(logs_of(spark, everyone), "first")
+    own = spark.sql("SELECT pmod(xxhash64('7'), 8)").first()[0]
+    others = [file for file in tmp_path.rglob("*.parquet") if file.parent.name != f"bucket={own}"]
+    assert len(others) >= 14
+    # These files are corrupted on purpose, so that reading any of them would fail.
+    for file in others:
+        file.write_text("not Parquet")
+    mart.merge(logs_of(spark, [prompt("7", "b", 3)]), "late")
+    written = mart.changes("late").where("weight = 1")
+    assert_rows(written.select("activity_id", "video_max_progress"), [("a", None), ("b", 9.0)])
+
+
+def test_sql_finds_every_growing_table_also_in_a_later_session(spark, tmp_path, awkward_tables):
+    profile = catalog.all_jobs()["publish_sql_catalog"](
+        spark, awkward_tables, str(tmp_path)
+    ).collect()
+    tables = database(awkward_tables)
+    expected = {f"bronze_{log}": tables.execute(f"FROM {log}").fetchall() for log in LOGS}
+    expected["merged_engagement"] = defined(tables, "gold_activity_engagement")
+    expected["current_roster"] = defined(tables, "roster_upsert")
+    expected["live_message_signals"] = defined(tables, "stream_message_signals")
+    assert {row.table_name: row.row_count for row in profile} == {
+        name: len(rows) for name, rows in expected.items()
+    }
+    assert len(profile) == sum(len(rows[0]) for rows in expected.values())
+    names = {row.table_name: row.sql_name for row in profile}
+    for name in names.values():
+        is_view = spark.catalog.getTable(name).tableType == "VIEW"
+        spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {name}")
+    later = spark.newSession()
+    attach(Warehouse(later, str(tmp_path)))
+    for name, rows in expected.items():
+        assert_rows(later.table(names[name]), rows)

@@ -25,7 +25,7 @@ def _assessed(spark, rows):
     return attribution.attributed_assessments(logs.messages, logs.assessments)
 
 
-def test_a_window_lasts_until_the_next_and_only_the_last_has_a_horizon(spark, either_tier):
+def test_a_window_lasts_until_the_next_and_only_the_last_has_a_horizon(spark, either_slicing):
     rows = [
         prompt("s", "a", 0),
         prompt("s", "a", 30),
@@ -61,7 +61,7 @@ def test_impossible_rules_are_refused(impossible):
         Rules(**impossible)
 
 
-def test_events_take_the_activity_of_their_window_or_are_dropped(spark, either_tier):
+def test_events_take_the_activity_of_their_window_or_are_dropped(spark, either_slicing):
     times = [-1, 0, 216, 240, 240 + WEEK - 1, 240 + WEEK, None]
     rows = [prompt("s", "a", 0), prompt("s", "b", 240), *(play("s", time, 35.2) for time in times)]
     rows += [play("unprompted", 1, 5.0), prompt(None, "a", 0), play(None, 1, 5.0)]
@@ -88,7 +88,7 @@ def test_of_repeated_marks_the_best_whole_copy_is_kept(spark):
     assert_rows(_assessed(spark, rows).select("score", "max_score"), [(8.0, 10.0)])
 
 
-def test_sessions_begin_where_progress_falls_or_was_unknown(spark, either_tier):
+def test_sessions_begin_where_progress_falls_or_was_unknown(spark, either_slicing):
     timeline = [(1, 10.0), (1.5, None), (2, 5.0), (90, 5.0), (91, 3.0), (91, 40.0), (91.5, 20.0)]
     rows = [prompt("s", "a", 0), *(play("s", *event) for event in reversed(timeline))]
     sessions = _viewing(spark, viewing.progress_sessions, rows)
@@ -149,7 +149,7 @@ def test_message_signals_count_repeats_and_rows_without_a_time(spark):
     )
 
 
-def test_engagement_lists_own_ids_but_credits_windows(spark, either_tier):
+def test_engagement_lists_own_ids_but_credits_windows(spark, either_slicing):
     rows = [
         prompt("s", "a", 0),
         play("s", 1, 0.0, "video_started", activity="stale"),
@@ -197,7 +197,7 @@ def test_cumulative_engagement_follows_the_roster_row_by_row(spark):
     )
 
 
-def test_replayed_stretches_count_once_and_skipped_ones_not_at_all(spark, either_tier):
+def test_replayed_stretches_count_once_and_skipped_ones_not_at_all(spark, either_slicing):
     paths = {"rewinds": [0, 30, 60, 40, 70, 100], "skips": [0, 10, 90, 100], "lost": [-1, 20, 250]}
     rows = [prompt(student, "a", 0) for student in paths] + [
         play(student, hour, float(progress))

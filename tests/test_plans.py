@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from studytrail import Logs, read_logs
 from studytrail.models import attribution, marts, signals, viewing
+from studytrail.operators import skew
 from studytrail.session import settings
 
 
@@ -34,6 +36,28 @@ def test_the_mart_reads_only_what_it_needs_and_stays_in_the_jvm(spark, small_tab
     assert not re.search("payload|loaded_at|score|Python|Cartesian|Broadcast", plan)
 
 
+@pytest.mark.parametrize(
+    ("slicing", "mart_shuffles", "event_shuffles"), [
+        (skew.UNSLICED, 3, 2), (skew.Slicing((7,)), 6, 5)
+    ]
+)
+def test_attribution_scans_each_log_once_and_joins_nothing(
+    spark, small_tables, capsys, slicing, mart_shuffles, event_shuffles
+):
+    logs = read_logs(spark, small_tables)
+    mart = _plan(marts.activity_engagement(logs, slicing=slicing), capsys)
+    events = _plan(attribution.attributed_video(logs.messages, logs.video, slicing=slicing), capsys)
+    assert [plan.count("Location: ") for plan in (mart, events)] == [3, 2]
+    assert [len(_shuffle_keys(plan)) for plan in (mart, events)] == [mart_shuffles, event_shuffles]
+    assert "Join" not in mart + events
+
+
+def test_a_view_names_no_busy_student(spark):
+    slicing = skew.find_slicing(_logs_with_one_account(spark, "id").video)
+    assert slicing.is_needed
+    assert "shared" not in attribution.video_events.sql("video", "windows", slicing=slicing)
+
+
 def _logs_with_one_account(spark, second: str) -> Logs:
     """150,000 player events of one account in one window, at the given ``second`` of each row."""
     time = f"string(TIMESTAMP_NTZ '2026-08-03 00:00:00' + make_dt_interval(0, 0, 0, {second}))"

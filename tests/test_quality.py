@@ -34,10 +34,7 @@ def test_every_row_lands_unchanged_in_the_clean_table_or_the_quarantine(
         assert_rows(good.union(bad.drop("verdict")), log)
 
 
-def test_verdicts_are_the_same_when_unknown_students_are_too_many_to_broadcast(
-    spark, awkward_tables, monkeypatch
-):
-    monkeypatch.setattr("studytrail.operators.narrowing._SUMMARY_ROWS", 1)
+def test_verdicts_are_the_same_with_too_many_unknown_students_to_broadcast(spark, awkward_tables):
     logs, roster = read_logs(spark, awkward_tables), read_roster(spark, awkward_tables)
     rows = with_verdicts(logs, roster, broadcast_bytes=0).stacked()
     expected = defined(awkward_tables, "quarantine_bad_rows")

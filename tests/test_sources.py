@@ -102,7 +102,7 @@ def test_a_bad_file_loads_nothing_and_stops_no_other(spark, tmp_path, piece_byte
         "binary-later/t.csv": b"a,b\n" + b"1,2\n" * 3000 + b"\xff,1\n",
     }
     exports = CsvExports.find(spark, lay_out(tmp_path, files), piece_bytes=piece_bytes)
-    assert_rows(exports.read("t"), [("good/t.csv", "1", "2")])
+    assert_rows(exports.read("t"), [("good/t.csv", 1, 2)])
     explained = exports.report().where("status = 'failed' AND problem IS NOT NULL")
     assert_rows(explained.select("path", "rows_loaded"), [(path, 0) for path in list(files)[1:]])
 
@@ -123,3 +123,27 @@ def test_archived_paths_cannot_leave_the_export_folder(spark, tmp_path):
     report = jobs.load_csv_folders(spark, folder)
     assert_rows(report, [(path, None, "skipped", 0) for path in paths])
     assert not outside.exists()
+
+
+def test_a_carriage_return_by_itself_is_text(spark, tmp_path):
+    folder = lay_out(tmp_path, {"t.csv": 'a,b\rc\r\ns1,ab\rcd\r\ns2,\r"e\n'})
+    records = CsvExports.find(spark, folder, flat=True).read("t")
+    assert records.columns == ["path", "a", "b\rc"]
+    assert_rows(records.drop("path"), [("s1", "ab\rcd"), ("s2", '\r"e')])
+
+
+def test_a_file_of_any_name_becomes_a_typed_table_that_sql_finds(spark, tmp_path):
+    files = {
+        "a/Attendance.csv": "days,share,note,unused\n+3,1,7,\n",
+        "b/Attendance.csv": "days,share,note\nNA,0.5,late\n",
+        "c/Attendance.csv": "days\ntoo,long\n",
+        **{f"a/{stem}.csv": "name\n" for stem in ("attendance", "term 1", "term-1", "出席")},
+    }
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    CsvExports.find(spark, lay_out(tmp_path / "in", files)).load(warehouse)
+    names = dict(spark.table("quality.csv_tables").select("table_name", "sql_name").collect())
+    assert len(set(names.values())) == 5
+    attendance = spark.sql(f"SELECT days, share, note, unused FROM {names.pop('Attendance')}")
+    assert [kind for _, kind in attendance.dtypes] == ["bigint", "double", "string", "double"]
+    assert_rows(attendance, [(3, 1.0, "7", None), (None, 0.5, "late", None)])
+    assert all(spark.table(name).dtypes[1] == ("name", "string") for name in names.values())

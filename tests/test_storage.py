@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from studytrail import Warehouse
 from studytrail.session import scratch_folder, settings, size_shuffles, staging
 from studytrail.storage.table import Table
-from tests.support import assert_rows
+from tests.support import assert_rows, lay_out
 
 
 def _rows(spark, *pairs: str):
@@ -38,41 +37,69 @@ def test_a_labelled_write_happens_once_and_may_bring_new_columns(spark, tmp_path
         table.append(spark.range(1, 2).withColumn("note", F.lit("new")), label)
     assert_rows(table.read(), [(0, None), (1, "new")])
     assert_rows(table.written_by("week/*"), [(1, "new")])
-    assert_rows(table.read_before("week/*"), [(0,)])
     assert table.folders()[:1] == first_folder
 
 
-def test_upserts_supersede_by_key_and_are_folded_together(spark, tmp_path):
+def test_upserts_supersede_by_key_and_leave_plain_parquet(spark, tmp_path):
     table = Table(spark, str(tmp_path), key=["key"])
     table.upsert(_rows(spark, "('kept', 0)", "(NULL, 0)"))
     for n in range(1, 11):
         table.upsert(_rows(spark, f"(NULL, {n})", f"('{n % 2}', {n})"))
-    assert_rows(table.read(), [("kept", 0), (None, 10), ("0", 10), ("1", 9)])
-    assert len(table.folders()) < 5
+    expected = [("kept", 0), (None, 10), ("0", 10), ("1", 9)]
+    assert_rows(table.read(), expected)
+    assert_rows(spark.read.parquet(table.pattern()), expected)
+    assert len(table.folders()) < 5 and not table.unused_folders()
 
 
 @pytest.mark.parametrize("key", [[], ["id"]])
-def test_small_writes_are_folded_without_rewriting_a_large_one(spark, tmp_path, key):
-    table = Table(spark, str(tmp_path), key=key)
-    write = table.upsert if key else functools.partial(table.append, compact=True)
-    write(spark.range(100, 100_000))
-    (large,) = table.folders()
-    for n in range(10):
-        write(spark.range(n, n + 1, numPartitions=1), f"batch-{n}")
-    assert table.folders()[0] == large and len(table.folders()) < 5
-    assert_rows(table.read().where("id <= 100"), [(n,) for n in (*range(10), 100)])
-    assert_rows(table.read_before("batch-8").where("id < 100"), [(n,) for n in range(8)])
-    assert_rows(table.written_by("batch-8"), [(8,)])
+def test_a_small_write_or_lookup_touches_only_its_bucket(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr("studytrail.storage.table._MOST_FOLDERS_PER_BUCKET", 2)
+    table = Table(spark, str(tmp_path), key, bucket_by="id div 100")
+    write = table.upsert if key else table.append
+    write(spark.range(50, 100_000))
+    at_first = set(table.folders())
+    for n in range(5):
+        write(spark.range(n, n + 1), f"batch-{n}")
+    assert len(at_first - set(table.folders())) == 1 and len(table.folders()) <= 9
+    assert_rows(table.read().where("id <= 50"), [(n,) for n in (*range(5), 50)])
+    assert_rows(table.written_by("batch-3"), [(3,)])
+    found = table.read_keys_of(spark.range(4, 6), ["id"])
+    assert_rows(found, [(4,)])
+    assert len(found.inputFiles()) <= 2 < len(table.read().inputFiles())
 
 
 def test_a_replaced_table_is_published_while_earlier_readers_go_on(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "with space"), {"gold": "replaced"})
-    earlier = warehouse.replace_table("gold", "numbers", spark.range(1))
-    warehouse.replace_table("gold", "numbers", spark.range(5, 6))
+    warehouse.replace_table("gold", "numbers", spark.range(1))
+    earlier = warehouse.replace_table("gold", "numbers", spark.range(5, 6))
     assert_rows(spark.table("replaced.numbers"), [(5,)])
     warehouse.replace_table("gold", "numbers", _rows(spark, "('wider', 1)"))
     assert_rows(spark.table("replaced.numbers"), [("wider", 1)])
-    assert_rows(earlier, [(0,)])
+    assert_rows(earlier, [(5,)])
+
+
+def test_refreshes_keep_two_copies_and_remove_nothing_that_another_run_wrote(
+    spark, tmp_path, monkeypatch
+):
+    def refresh_five_times() -> list[Path]:
+        for n in range(5):
+            Table(spark, str(tmp_path)).replace(spark.range(n))
+        return list(tmp_path.glob("data/*"))
+
+    earlier = refresh_five_times()
+    assert len(earlier) == 2
+    monkeypatch.setattr("studytrail.storage.folder._OWN_FOLDERS", set())
+    assert len(refresh_five_times()) == 4
+    assert Table(spark, str(tmp_path)).forget_history() == sorted(
+        f"file:{each}" for each in earlier
+    )
+    assert len(list(tmp_path.glob("data/*"))) == 3
+
+
+def test_an_export_of_another_run_is_set_aside(spark, tmp_path):
+    lay_out(tmp_path, {"exports/numbers/old.json": '{"id": 7}'})
+    assert_rows(Warehouse(spark, str(tmp_path)).export("numbers", spark.range(1), "json"), [(0,)])
+    assert len(list(tmp_path.glob("exports/superseded/*/old.json"))) == 1
 
 
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):

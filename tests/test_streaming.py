@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from studytrail.sources.csv_exports import CsvExports
 from studytrail.sources.schemas import LOGS, MESSAGES, VIDEO
 from studytrail.streaming.aggregates import LiveMessageSignals
 from studytrail.streaming.csv_ingest import LiveCsvIngest
@@ -78,7 +79,7 @@ def test_late_prompts_bring_events_in_move_them_and_drop_them(deliver):
 
 
 def test_a_student_whose_id_hashes_like_a_changed_one_keeps_their_events(deliver, monkeypatch):
-    monkeypatch.setattr("studytrail.operators.narrowing._SUMMARY_ROWS", 1)
+    monkeypatch.setattr("studytrail.storage.table._DEFAULT_BUCKETS", 1)
     deliver(LiveVideoAttribution, prompt("s", "a", 0), play("s", 5, 50.0))
     events = deliver(LiveVideoAttribution, prompt("t", "b", 1))
     assert_rows(events.select("student_id", "activity_id"), [("s", "a")])
@@ -123,3 +124,16 @@ def test_each_landed_file_is_taken_once_however_old_and_failures_are_reported(sp
         live.catch_up(folder)
     assert_rows(live.read().select("student_id"), [("s",), ("s",), ("t",)])
     assert_rows(live.report().select("status"), [("loaded",), ("failed",), ("loaded",)])
+
+
+def test_odd_folder_names_and_empty_files_stream_as_they_load(spark, tmp_path):
+    waves = [["a", "b", "br[1]", "{a,b}", "empty"], ["*", "?", "drop-2026-07-06T10:00", "_hidden"]]
+    for wave in waves:
+        files = {f"{name}/{VIDEO}.csv": "student_id\ns\n" * (name != "empty") for name in wave}
+        folder = lay_out(tmp_path / "exports", files)
+        live = LiveCsvIngest(spark, str(tmp_path / "live"), VIDEO)
+        live.catch_up(folder)
+    at_once = CsvExports.find(spark, folder)
+    assert live.read().count() == 8
+    assert_rows(live.read(), at_once.read(VIDEO))
+    assert_rows(live.report(), at_once.report())

@@ -5,15 +5,13 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
-from studytrail import read_logs, read_roster
+from studytrail import Warehouse, read_logs, read_roster
 from studytrail.models.marts import activity_engagement
 from studytrail.sources.schemas import ROSTER, ROSTER_UPDATES
-from studytrail.students import outreach, roster
+from studytrail.students import outreach, roster, timeline
 from tests.support import assert_rows, at, defined, enrol, table_of, update
 
 
@@ -30,7 +28,7 @@ def test_a_late_older_update_never_revives_a_student(spark, tmp_path):
     )
 
 
-def test_history_skips_idle_updates_and_leaves_a_gap_for_an_absence(spark, either_tier):
+def test_history_skips_idle_updates_and_leaves_a_gap_for_an_absence(spark, either_slicing):
     rows = [
         enrol("s"),
         update(1, "s", 1),
@@ -70,14 +68,24 @@ def test_a_sample_takes_a_tenth_of_every_stratum_in_any_row_order(spark, request
 def test_reports_lie_in_a_folder_per_school_without_phones(spark, tmp_path, awkward_tables):
     engagement = activity_engagement(read_logs(spark, awkward_tables))
     reports = outreach.progress_reports(engagement, read_roster(spark, awkward_tables))
-    (export,) = outreach.export_reports(reports, str(tmp_path)).folders()
+    for _ in range(2):
+        outreach.export_reports(Warehouse(spark, str(tmp_path)), reports)
     documents = [
         (file.parent, json.loads(line))
-        for file in Path(urlparse(export).path).glob("*/*.json")
+        for file in tmp_path.rglob("*.json")
         for line in file.read_text(encoding="utf-8").splitlines()
     ]
     students = defined(awkward_tables, "roster_rows")
     placed = {(folder, document.get("school_id")) for folder, document in documents}
     assert len(documents) == len(students)
+    assert {folder.parent for folder, _ in documents} == {tmp_path / "exports/student_reports"}
     assert len(placed) == len(dict(placed)) == len({row[1] for row in students})
     assert not any("parent_phone" in document for _, document in documents)
+
+
+def test_a_day_that_a_session_spans_has_its_peak_at_midnight(spark):
+    sessions = spark.createDataFrame(
+        [(at(23), at(49))], "start_ts timestamp_ntz, end_ts timestamp_ntz"
+    )
+    expected = [(at(hour).date(), int(hour == 23), 1, at(hour)) for hour in (23, 24, 48)]
+    assert_rows(timeline.peak_load(sessions), expected)

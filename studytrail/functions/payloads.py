@@ -15,15 +15,17 @@ def with_payload_text(messages: DataFrame, alias: str, *keys: str) -> DataFrame:
 
     The result is null unless ``payload`` is exactly one valid JSON object. Spark stops reading at
     the end of the first value, so the payload is put into an envelope whose closing field is only
-    reached if nothing trails the object.
+    reached if nothing trails the object. It goes in twice, in a list and as a field, since no text
+    can break out of both; and the closing field holds its digest, which it can't supply itself.
     """
     fields = ", ".join(f"{key}: variant" for key in keys)
+    digest = F.md5("payload")
     envelope = F.from_json(
-        F.concat(F.lit('{"body":['), F.col("payload"), F.lit('],"closed":true}')),
-        f"body array<struct<{fields}>>, closed boolean",
+        F.format_string('{"body":[%1$s],"again":%1$s,"closed":"%2$s"}', "payload", digest),
+        f"body array<struct<{fields}>>, closed string",
         _STRICT,
     )
-    is_whole = F.col("_envelope.closed") & (F.size("_envelope.body") == 1)
+    is_whole = (F.col("_envelope.closed") == digest) & (F.size("_envelope.body") == 1)
     body = F.get("_envelope.body", 0)
     text = F.coalesce(*(_if_string(body[key]) for key in keys))
     return (

@@ -49,6 +49,8 @@ def test_a_payload_counts_only_as_one_whole_object_with_a_string(spark):
         '{"topic": "first"} {"topic": "second"}': None,
         '{"topic": "first"}, {"topic": "second"}': None,
         "{'topic': 'single quotes'}": None,
+        '{"topic":"a"}],"x":[1': None,
+        '{"topic":"a"}],"closed":true}': None,
         "null": None,
         "": None,
         None: None,

@@ -1,8 +1,8 @@
 """Finding activities that go to largely the same students, without comparing all with all.
 
 Every student draws a ticket, a hash of their id, and an activity is summed up by the lowest
-tickets in its audience (a bottom-k MinHash). Audiences that overlap much almost surely share one
-of their very lowest tickets, so only activities that do are compared.
+tickets in its audience (a bottom-k MinHash), from which similarities are estimated. Audiences that
+overlap much must share one of their rarer students, so only activities that do are compared.
 """
 
 from __future__ import annotations
@@ -18,12 +18,6 @@ from studytrail.sources.schemas import PAIR
 # With this many tickets a similarity has a standard error of at most 0.018.
 _TICKETS = 768
 
-# Audiences with a similarity of 0.25 share none of this many lowest tickets once in a million.
-_PROBES = 48
-
-# A student who is a probe of more activities than this is in too many to say much about any.
-_WIDESPREAD_ABOVE = 64
-
 
 def audience_sketches(spine: DataFrame, min_students: int = 5) -> DataFrame:
     """Each activity's exact number of ``students`` and its lowest ``tickets``, in order.
@@ -47,8 +41,9 @@ def similar_audiences(spine: DataFrame, similarity: float = 0.25) -> DataFrame:
 
     Pairs are reported from three quarters of it on, so that a low estimate loses next to none.
     """
+    spine = materialize(spine.where(present(*PAIR)))
     sketches = materialize(audience_sketches(spine))
-    pairs = candidate_pairs(sketches, similarity)
+    pairs = candidate_pairs(spine, sketches, similarity)
     for side in "ab":
         tickets = sketches.select("activity_id", "tickets").toDF(f"activity_{side}", side)
         pairs = join_by_key(pairs, tickets, [f"activity_{side}"])
@@ -58,40 +53,41 @@ def similar_audiences(spine: DataFrame, similarity: float = 0.25) -> DataFrame:
     )
 
 
-def candidate_pairs(sketches: DataFrame, similarity: float) -> DataFrame:
+def candidate_pairs(spine: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """The pairs of activities that share a probe and are close enough in size to be similar."""
-    probes = _probes(sketches, similarity)
-    first, second = (probes.toDF("ticket", f"activity_{side}", f"students_{side}") for side in "ab")
+    probes = _probes(spine, sketches.select("activity_id", "students"), similarity)
+    first, second = (
+        probes.toDF("student_id", f"activity_{side}", f"students_{side}") for side in "ab"
+    )
     sizes = "students_a", "students_b"
     return (
-        first.join(second.hint("merge"), "ticket")
+        first.join(second.hint("merge"), "student_id")
         .where(F.col("activity_a") < F.col("activity_b"))
         .where(F.least(*sizes) >= similarity * F.greatest(*sizes))
-        .drop("ticket")
+        .drop("student_id")
         .distinct()
     )
 
 
-def _probes(sketches: DataFrame, similarity: float) -> DataFrame:
-    """The tickets by which each activity looks for partners.
+def _probes(spine: DataFrame, sizes: DataFrame, similarity: float) -> DataFrame:
+    """The students by whom each activity looks for partners.
 
     An account that gets every activity would bring all of them together. So each activity leaves
     out its most widespread students, as many as are too few to make two audiences similar by
-    themselves. Similar audiences still meet through the rarest student whom they share.
+    themselves. No similar pair is lost: it still meets through the rarest student whom it shares.
     """
-    lowest = F.explode(F.slice("tickets", 1, _PROBES)).alias("ticket")
-    probes = sketches.select("activity_id", "students", lowest)
-    spread = F.col("count")
-    shared = probes.groupBy("ticket").count().where(spread > 1)
-    place = F.row_number().over(Window.partitionBy("activity_id").orderBy(spread.desc(), "ticket"))
-    # Probes that are only a sample of the audience may understate them, so half the share will do.
-    counted = F.when(F.col("students") <= _PROBES, F.col("students")).otherwise(_PROBES / 2)
-    return (
-        join_by_key(probes, shared, ["ticket"])
-        .withColumn("is_needed", (spread <= _WIDESPREAD_ABOVE) | (place >= similarity * counted))
-        .where("is_needed")
-        .select("ticket", "activity_id", "students")
+    spreads = spine.groupBy("student_id").agg(F.count("*").alias("spread")).where("spread > 1")
+    members = materialize(join_by_key(spine, spreads, ["student_id"]))
+    widest_first = Window.partitionBy("activity_id").orderBy(F.desc("spread"))
+    limits = (
+        join_by_key(members.groupBy("activity_id", "spread").count(), sizes, ["activity_id"])
+        .withColumn("as_widespread", F.sum("count").over(widest_first))
+        .where(F.col("as_widespread") >= similarity * F.col("students"))
+        .groupBy("activity_id", "students")
+        .agg(F.max("spread").alias("widest"))
     )
+    probes = join_by_key(members, limits, ["activity_id"]).where("spread <= widest")
+    return probes.select("student_id", "activity_id", "students")
 
 
 def _jaccard(a: Column, b: Column) -> Column:

@@ -46,7 +46,7 @@ def test_each_quantile_is_a_value_of_about_the_right_rank(spark, request, folder
         return math.inf if math.isnan(value) else value
 
     folder, groups = request.getfixturevalue(folder), defaultdict(list)
-    for _, activity, _, _, progress in defined(folder, "video_rollup"):
+    for _, activity, _, _, progress, *_ in defined(folder, "video_rollup"):
         if activity is not None and progress is not None:
             bisect.insort(groups[activity], rank_of(progress))
             bisect.insort(groups[None], rank_of(progress))
@@ -124,5 +124,17 @@ def test_an_account_in_every_activity_does_not_bring_all_schools_together(spark)
         for student in ("everywhere", f"office-{school}", *(f"{school}-{n}-{k}" for k in range(3)))
     ]
     table = spark.createDataFrame(spine, "student_id string, activity_id string")
-    pairs = overlap.candidate_pairs(overlap.audience_sketches(table), similarity=0.25)
+    pairs = overlap.candidate_pairs(table, overlap.audience_sketches(table), similarity=0.25)
     assert pairs.where("left(activity_a, 1) <> left(activity_b, 1)").isEmpty()
+
+
+@pytest.mark.parametrize("size", [8, 48, 49, 200])
+def test_no_similar_pair_is_lost_whose_shared_students_are_all_widespread(spark, size):
+    shared = math.ceil(0.4 * size)
+    spine = [
+        (f"staff-{k}" if k < shared else f"{activity}-{k}", activity)
+        for activity, k in itertools.product(map(str, range(66)), range(size))
+    ]
+    table = spark.createDataFrame(spine, "student_id string, activity_id string")
+    pairs = overlap.candidate_pairs(table, overlap.audience_sketches(table), similarity=0.25)
+    assert pairs.count() == math.comb(66, 2)

@@ -19,6 +19,8 @@ HELD_OUT_DAYS = 28
 # Tasks finish in any order, which stirs the last digits of a sum; rounding makes reruns agree.
 _DECIMALS = 6
 
+_MOST_STEPS = 1000
+
 
 class Evaluated(NamedTuple):
     """What a model says about held-out examples, and measures of how right it is."""
@@ -47,8 +49,11 @@ def learn_and_predict(examples: DataFrame, penalty: float = 0.01) -> DataFrame:
     kept = held_out.drop("features").columns
     probability = F.lit((past["positives"] + 1) / (past["examples"] + 2))
     if 0 < past["positives"] < past["examples"]:
-        learner = LogisticRegression(regParam=penalty, maxIter=25, tol=1e-4)
-        held_out = learner.fit(examples.where(is_past)).transform(held_out)
+        learner = LogisticRegression(regParam=penalty, maxIter=_MOST_STEPS, tol=1e-4)
+        model = learner.fit(examples.where(is_past))
+        if model.summary.totalIterations >= _MOST_STEPS:
+            raise ArithmeticError(f"the fit did not converge in {_MOST_STEPS} steps")
+        held_out = model.transform(held_out)
         probability = vector_to_array("probability")[1]
     return held_out.select(*kept, F.round(probability, _DECIMALS).alias("probability"))
 

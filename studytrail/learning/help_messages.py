@@ -20,7 +20,6 @@ _HASHED_PHRASES = 2**15
 # A theme is a phrase of this many words that enough help messages use, and other messages rarely.
 _THEME_WORDS = range(2, 7)
 _LEAST_THEME_MESSAGES = 3
-_LEAST_THEME_SHARE = 0.005
 _LEAST_THEME_LIFT = 2.0
 
 
@@ -120,14 +119,15 @@ def _theme_of_each_text(written: DataFrame, help_total: int, other_total: int) -
         phrase = F.explode_outer("phrases").alias("theme")
         return _with_phrases(texts, _THEME_WORDS).select(text_id, phrase, in_help, in_other)
 
-    lift = ((in_help + 1) / (help_total + 1)) / ((in_other + 1) / (other_total + 1))
-    least_messages = max(_LEAST_THEME_MESSAGES, _LEAST_THEME_SHARE * help_total)
+    # Both rates are smoothed alike, so that unrelated messages of either kind can't drown a phrase.
+    floor = 1 / (help_total + other_total + 1)
+    lift = (in_help / max(help_total, 1) + floor) / (in_other / max(other_total, 1) + floor)
     weight = in_help * F.size(F.split("theme", " ")) * F.log(lift)
     telling = (
         uses(texts)
         .groupBy("theme")
         .agg(F.sum(in_help).alias("in_help"), F.sum(in_other).alias("in_other"))
-        .where((in_help >= least_messages) & (lift >= _LEAST_THEME_LIFT))
+        .where((in_help >= _LEAST_THEME_MESSAGES) & (lift >= _LEAST_THEME_LIFT))
         .select("theme", weight.alias("weight"))
     )
     return (

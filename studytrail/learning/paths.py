@@ -12,30 +12,31 @@ from studytrail.operators.joins import join_by_key
 from studytrail.operators.linear import fixed_point
 from studytrail.operators.neighbours import with_neighbour, with_row_number
 from studytrail.operators.ranking import with_running_total
-from studytrail.operators.skew import Tier, per_student
+from studytrail.operators.skew import Slicing, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import materialize, materialize_and_measure
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
 
-# A successor counts as a habit from this share of the paths on, so an activity has 50 at most.
-_LEAST_HABIT_SHARE = 0.02
+# A student's last two stops, and each stop with its distance from the next one to come.
+_CONTEXT = ["last_id", "previous_id"]
+_START = ["activity_id", "distance"]
 
 
 @per_student
-def student_paths(logs: Logs, rules: Rules = DEFAULT_RULES, *, tier: Tier) -> DataFrame:
+def student_paths(logs: Logs, rules: Rules = DEFAULT_RULES, *, slicing: Slicing) -> DataFrame:
     """Each activity that a student watched, quizzed or submitted, as a stop on their path.
 
     ``from_end`` is 1 at the last stop. ``ahead`` holds the next two activities, null past the end.
     """
     outcome = outcomes(rules)
     is_engaged = outcome["watched"] | outcome["quiz_completed"] | outcome["project_submitted"]
-    stops = prompted_engagement(logs, rules, tier=tier).where(is_engaged)
-    in_time = {"time": "window_start_ts", "tier": tier}
+    stops = prompted_engagement(logs, rules, slicing=slicing).where(is_engaged)
+    in_time = {"time": "window_start_ts", "slicing": slicing}
     stops = stops.select(*PAIR, "window_start_ts")
     stops = with_neighbour(stops, **in_time, value="activity_id", alias="next_id")
     stops = with_neighbour(stops, **in_time, value="next_id", alias="next_but_one_id")
-    return with_row_number(stops, [F.desc("window_start_ts")], "from_end", tier=tier).select(
+    return with_row_number(stops, [F.desc("window_start_ts")], "from_end", slicing=slicing).select(
         *PAIR, "from_end", F.array("next_id", "next_but_one_id").alias("ahead")
     )
 
@@ -76,16 +77,29 @@ def recommend_with_hold_out(paths: DataFrame, places: int = 5) -> Evaluated:
     )
     tested = known.where(is_tested)
     student = ["student_id", "held_out_activity_id"]
+    wishes = materialize(
+        tested.groupBy(student).agg(
+            F.expr("max(if(from_end = 1, activity_id, NULL)) AS last_id"),
+            F.expr("max(if(from_end = 2, activity_id, NULL)) AS previous_id"),
+            # However many of the best offers a student has taken, ``places`` remain among so many.
+            (F.count("*") + places).alias("wanted"),
+        )
+    )
+    stops = with_running_total(
+        known.groupBy("activity_id").count(), [], [F.desc("count"), "activity_id"]
+    )
+    popular = materialize(stops.select("activity_id", F.col("running_total").alias("rank")))
+    choices = wishes.withColumn("choice", F.explode(F.sequence(F.lit(1), "wanted")))
     offers = [
-        _by_habit(known, tested),
-        _by_popularity(known, tested.groupBy(student).count(), places),
+        join_by_key(choices, _by_habit(known, wishes, popular), [*_CONTEXT, "choice"]),
+        join_by_key(choices, popular.withColumn("choice", F.col("rank")), ["choice"]),
         tested.withColumn("is_taken", F.lit(True)),
     ]
     candidates = materialize(
         stack(offers)
         .groupBy(*student, "activity_id")
         .agg(
-            F.sum("score").alias("score"),
+            F.max("score").alias("score"),
             F.min("rank").alias("rank"),
             F.count("is_taken").alias("taken"),
         )
@@ -104,35 +118,50 @@ def recommend_with_hold_out(paths: DataFrame, places: int = 5) -> Evaluated:
     return Evaluated(rows, size | own | popular)
 
 
-def _by_habit(known: DataFrame, tested: DataFrame) -> DataFrame:
-    """Offer what usually comes one stop after a student's last, and two after the one before."""
-    start = ["activity_id", "distance"]
+def _habits(known: DataFrame, popular: DataFrame) -> DataFrame:
+    """Every ``offer`` that ever came one or two stops after an activity, scored and numbered."""
     moves = (
         known.select("activity_id", "from_end", F.posexplode("ahead").alias("offset", "offer"))
         .withColumn("distance", F.col("offset") + 1)
         .where("distance < from_end")
-        .groupBy(*start, "offer")
+        .groupBy(*_START, "offer")
         .count()
     )
-    totals = moves.groupBy(start).agg(F.sum("count").alias("total"))
-    share = F.col("count") / F.col("total")
-    habits = (
-        join_by_key(moves, totals, start)
-        .where(share >= _LEAST_HABIT_SHARE)
-        # A share from few paths, or from further back, is trusted less.
-        .select(*start, "offer", F.expr("count / (total + 10) / distance").alias("score"))
+    totals = moves.groupBy(_START).agg(F.sum("count").alias("total"))
+    # A share from few paths, or from further back, is trusted less.
+    score = F.expr("count / (total + 10) / distance").alias("score")
+    scored = join_by_key(moves, totals, _START).select(*_START, "offer", score)
+    ranked = join_by_key(scored, popular.toDF("offer", "rank"), ["offer"])
+    return materialize(with_running_total(ranked, _START, [F.desc("score"), "rank"]))
+
+
+def _by_habit(known: DataFrame, wishes: DataFrame, popular: DataFrame) -> DataFrame:
+    """The best offers after each different pair of last stops, numbered as ``choice``.
+
+    An offer's score is the sum of its scores after the two stops. So one of the best is either
+    among the best after the stop with more successors, or it follows the other stop too. No long
+    list of successors need therefore be copied to every context.
+    """
+    habits = _habits(known, popular)
+    contexts = wishes.groupBy(_CONTEXT).agg(F.max("wanted").alias("wanted"))
+    starts = contexts.selectExpr(
+        "*", "stack(2, last_id, 1, previous_id, 2) AS (activity_id, distance)"
+    )
+    lengths = habits.where("running_total = 1").select(*_START, "group_total")
+    longer_first = Window.partitionBy(_CONTEXT).orderBy(F.desc("group_total"), "distance")
+    is_shorter = F.row_number().over(longer_first) == 2
+    depth = F.when(is_shorter, F.col("group_total")).otherwise(F.least("group_total", "wanted"))
+    looked_at = (
+        join_by_key(starts, lengths, _START)
+        .withColumn("depth", depth)
+        .select(*_CONTEXT, *_START, F.explode(F.sequence(F.lit(1), "depth")).alias("running_total"))
     )
-    latest = tested.withColumnRenamed("from_end", "distance").where("distance <= 2")
-    return join_by_key(latest, habits, start).withColumn("activity_id", F.col("offer"))
-
-
-def _by_popularity(known: DataFrame, path_lengths: DataFrame, places: int) -> DataFrame:
-    """Offer each student enough popular activities that ``places`` remain besides their own."""
-    stops = known.groupBy("activity_id").count()
-    ranks = with_running_total(stops, [], [F.desc("count"), "activity_id"])
-    wanted = F.explode(F.sequence(F.lit(1), F.col("count") + places))
-    return join_by_key(
-        path_lengths.withColumn("rank", wanted),
-        ranks.select("activity_id", F.col("running_total").alias("rank")),
-        ["rank"],
+    found = join_by_key(looked_at, habits, [*_START, "running_total"])
+    candidates = join_by_key(found.select(*_CONTEXT, "offer").distinct(), starts, _CONTEXT)
+    scored = (
+        join_by_key(candidates, habits, [*_START, "offer"])
+        .groupBy(*_CONTEXT, F.col("offer").alias("activity_id"), "rank")
+        .agg(F.sum("score").alias("score"))
     )
+    best_first = with_running_total(scored, _CONTEXT, [F.desc("score"), "rank"])
+    return best_first.withColumnRenamed("running_total", "choice")

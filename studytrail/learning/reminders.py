@@ -1,22 +1,25 @@
 """Estimating what a reminder achieves, and for whom.
 
 Reminders go to students who have not reacted, so comparing everyone who got one with everyone who
-didn't would make them look harmful. Here only pairs that are still silent a day after their prompt
-are compared: those reminded on the second day with those who were not. The comparison is made
+didn't would make them look harmful. Here a pair that is reminded on the second day after its prompt
+is set against the pairs that were still silent and unreminded at that same moment. Those of them
+who are reminded later count only until then, as in a Kaplan-Meier estimate. The comparison is made
 among students alike in track record, grade and length of window, and then pooled with
 Mantel-Haenszel weights. It is still observational: it can't see why a reminder was sent.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytrail.functions.columns import first_match, flag, present
-from studytrail.functions.times import days, read_time
+from studytrail.functions.times import days, read_time, seconds_between
 from studytrail.learning.quiz_completion import with_track_record
-from studytrail.models.signals import STEPS, prompted_signals
+from studytrail.models.attribution import attribute
+from studytrail.models.signals import learning_steps, prompted_signals
 from studytrail.operators.joins import join_by_key
+from studytrail.operators.skew import find_slicing
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import materialize
 from studytrail.sources.schemas import PAIR
@@ -34,61 +37,103 @@ _CONVINCING = 1.96
 
 
 def silent_pairs(logs: Logs, roster: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The pairs without a step or reply on their first day, whose window lasts through the second.
+    """The pairs with no event or reply on their first day, whose window lasts through the second.
 
-    Each comes with its stratum, whether it ``was_reminded`` on the second day, and its outcomes.
+    Each comes with its stratum and outcomes, and with how its wait ``ended`` and after how many
+    ``seconds``: it ``acted``, was ``reminded``, or stayed ``silent`` until the second day was over.
     """
     start = F.col("first_prompt_ts")
     second_day, third_day = start + days(1), start + days(2)
     prompted = materialize(prompted_signals(logs, rules))
-    first_step = F.least(*(f"{step}_ts" for step in STEPS), third_day)
+    acted, reminded = F.least("event_ts", "reply_ts", third_day), F.col("reminder_ts")
+    ended = first_match({"reminded": reminded < acted, "acted": acted < third_day}, "silent")
     watch_rate = F.try_divide("earlier_watched", "earlier_prompts")
     track_record = first_match(
-        {"watches often": watch_rate >= 0.6, "watches sometimes": watch_rate >= 0.25},
+        {
+            "new": watch_rate.isNull(),
+            "watches often": watch_rate >= 0.6,
+            "watches sometimes": watch_rate >= 0.25,
+        },
         otherwise="watches rarely",
     )
     waiting = (
         with_track_record(prompted, rules)
-        .where((first_step >= second_day) & (F.col("window_end_ts") >= third_day))
+        .join(_first_events(logs, prompted), PAIR, "left")
+        .join(_first_chats(logs.messages, prompted), PAIR, "left")
+        .where((acted >= second_day) & (F.col("window_end_ts") >= third_day))
         .select(
             *PAIR,
-            F.when(watch_rate.isNull(), "new").otherwise(track_record).alias("track_record"),
+            track_record.alias("track_record"),
             F.least(F.datediff("window_end_ts", start), F.lit(7)).alias("window_days"),
+            ended.alias("ended"),
+            F.floor(seconds_between(start, F.least(acted, reminded))).alias("seconds"),
             flag(F.col("video_max_progress") > rules.watched_above).alias("watched"),
             flag(present("quiz_completed_ts")).alias("quiz_completed"),
         )
     )
-    reminders = map(F.col, ("first_reminder_ts", "last_reminder_ts"))
-    on_second_day = F.greatest(*((sent >= second_day) & (sent < third_day) for sent in reminders))
-    chats = (
-        join_by_key(_daily_chats(logs.messages), prompted, PAIR)
-        .groupBy(PAIR)
-        .agg(
-            F.bool_or(on_second_day).alias("was_reminded"),
-            F.bool_or(F.col("first_reply_ts") < second_day).alias("had_replied"),
-        )
-    )
-    silent = waiting.join(chats, PAIR, "left").fillna(False).where("NOT had_replied")
     grades = one_row_per_student(roster).select("student_id", "grade")
-    return join_by_key(silent.drop("had_replied"), grades, ["student_id"], "left")
+    return join_by_key(waiting, grades, ["student_id"], "left")
 
 
-def _daily_chats(messages: DataFrame) -> DataFrame:
-    """Each pair's first reply and first and last reminder of each date.
+def _first_events(logs: Logs, prompted: DataFrame) -> DataFrame:
+    """When each window saw its first player, quiz or project event."""
+    windows = prompted.selectExpr(*PAIR, "first_prompt_ts AS window_start_ts", "window_end_ts")
+    events = learning_steps(logs).select("student_id", "event_ts").distinct()
+    placed = attribute(events, windows, slicing=find_slicing(*logs))
+    return placed.groupBy(PAIR).agg(F.min("event_ts").alias("event_ts"))
 
-    Any 24 hours are the end of one date and the beginning of the next, so if a reminder falls
-    into them, one of these does.
-    """
+
+def _first_chats(messages: DataFrame, prompted: DataFrame) -> DataFrame:
+    """Each pair's first reply, and its first reminder from the second day on."""
     is_reminder = (F.col("direction") == "outbound") & F.col("message_type").isin(*_REMINDER_TYPES)
     is_reply, sent = F.col("direction") == "inbound", F.col("sent_ts")
+    chats = messages.where(is_reminder | is_reply).withColumn("sent_ts", read_time("message_ts"))
+    is_due = sent >= F.col("first_prompt_ts") + days(1)
+    return (
+        join_by_key(chats, prompted, PAIR)
+        .groupBy(PAIR)
+        .agg(
+            F.min(F.when(is_reply, sent)).alias("reply_ts"),
+            F.min(F.when(is_reminder & is_due, sent)).alias("reminder_ts"),
+        )
+    )
+
+
+def _compare_in_strata(pairs: DataFrame) -> DataFrame:
+    """Per stratum and outcome, the rate of the reminded and what theirs would have been without."""
+
+    def tally(way: str) -> list[Column]:
+        is_so = F.col("ended") == way
+        successes = F.count_if(is_so & (F.col("success") == 1))
+        return [F.count_if(is_so).alias(way), successes.alias(f"{way}_successes")]
+
+    group = [*_STRATUM, "outcome"]
+    before = Window.partitionBy(group).orderBy("seconds").rowsBetween(Window.unboundedPreceding, -1)
+    from_now = Window.partitionBy(group).orderBy(F.desc("seconds"))
+    left_alone, successes = F.expr("acted + silent"), F.expr("acted_successes + silent_successes")
+    reminded, waiting = F.col("reminded"), F.col("waiting")
+    # A moment's reminders come before its other pairs act, so those count as comparisons.
+    still_silent = F.coalesce(F.product(1 - F.try_divide("acted", waiting)).over(before), F.lit(1))
+    stands_for = F.try_divide("still_silent", waiting)
+    later_successes = F.sum(stands_for * successes).over(from_now)
+    later_ends = F.sum(stands_for * left_alone).over(from_now)
     return (
-        messages.where(is_reminder | is_reply)
-        .withColumn("sent_ts", read_time("message_ts"))
-        .groupBy(*PAIR, sent.cast("date").alias("date"))
+        pairs.unpivot([*_STRATUM, "ended", "seconds"], _OUTCOMES, "outcome", "success")
+        .groupBy(*group, "seconds")
+        .agg(*tally("reminded"), *tally("acted"), *tally("silent"))
+        .withColumn("waiting", F.sum(left_alone + reminded).over(from_now) - reminded)
+        .withColumn("still_silent", still_silent)
+        .withColumn("rate_without", F.try_divide(later_successes, later_ends))
+        .withColumn("comparisons", F.sum(left_alone).over(from_now))
+        # Unless some pairs stay unreminded to the end, only those who act early would be compared.
+        .withColumn("stayers", F.sum("silent").over(from_now))
+        .where("reminded > 0 AND stayers > 0")
+        .groupBy(group)
         .agg(
-            F.min(F.when(is_reply, sent)).alias("first_reply_ts"),
-            F.min(F.when(is_reminder, sent)).alias("first_reminder_ts"),
-            F.max(F.when(is_reminder, sent)).alias("last_reminder_ts"),
+            F.expr("sum(reminded) AS reminded"),
+            F.expr("sum(reminded_successes) / sum(reminded) AS reminded_rate"),
+            F.expr("bigint(round(sum(reminded * comparisons) / sum(reminded))) AS unreminded"),
+            F.expr("sum(reminded * rate_without) / sum(reminded) AS unreminded_rate"),
         )
     )
 
@@ -96,10 +141,6 @@ def _daily_chats(messages: DataFrame) -> DataFrame:
 def reminder_uplift(pairs: DataFrame) -> DataFrame:
     """By how much a reminder raises each outcome of ``silent_pairs``: in all, and by group."""
 
-    def arm(name: str, is_in_arm: Column) -> list[Column]:
-        rate = F.avg(F.when(is_in_arm, F.col("success")))
-        return [F.count_if(is_in_arm).alias(name), rate.alias(f"{name}_rate")]
-
     def variance(name: str) -> Column:
         # Smoothed, so that a handful of pairs that all did the same doesn't pass for certainty.
         rate = (F.col(name) * F.col(f"{name}_rate") + 1) / (F.col(name) + 2)
@@ -113,10 +154,7 @@ def reminder_uplift(pairs: DataFrame) -> DataFrame:
     groups = "'total', NULL, 'track_record', track_record, 'grade', string(grade)"
     spread = F.sum(weight**2 * (variance("reminded") + variance("unreminded")))
     return (
-        pairs.unpivot([*_STRATUM, "was_reminded"], _OUTCOMES, "outcome", "success")
-        .groupBy(*_STRATUM, "outcome")
-        .agg(*arm("reminded", F.col("was_reminded")), *arm("unreminded", ~F.col("was_reminded")))
-        .where("reminded > 0 AND unreminded > 0")
+        _compare_in_strata(pairs)
         .selectExpr("*", f"stack(3, {groups}) AS (level, group_value)")
         .groupBy("level", "group_value", "outcome")
         .agg(

@@ -5,67 +5,41 @@ Each pass is written to the shared folder, so a lost executor costs one pass at
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.functions.columns import stack
 from studytrail.operators.joins import join_by_key
-from studytrail.session import materialize_and_measure
+from studytrail.session import materialize, materialize_and_measure
 
 _MOST_PASSES = 1000
 
 
-def fixed_point(
-    terms: DataFrame, tolerance: float = 1e-10, terms_per_task: int = 500_000
-) -> DataFrame:
+def fixed_point(terms: DataFrame, tolerance: float = 1e-10, sweeps_per_pass: int = 8) -> DataFrame:
     """Solve ``value(node) = sum of (constant + weight * value(other))`` over each node's ``terms``.
 
-    Nodes are text. The absolute weights of a node must add up to less than 1. A term whose
-    ``other`` is null, or has no terms itself, adds only its constant.
+    The absolute weights of a node must add up to less than 1. A term whose ``other`` is null, or
+    has no terms itself, adds only its constant.
 
-    The nodes are dealt into blocks of about ``terms_per_task`` terms. In a pass, Spark sums up what
-    other blocks contribute to each node, and a task then solves each block for itself. Passes go
-    on until no value moves by more than ``tolerance``.
+    A sweep joins the terms to the current values and sums them by node. Passes of several sweeps
+    go on until no value moves by more than ``tolerance``.
     """
-    terms, size = materialize_and_measure(terms, terms=F.count("*"))
-    blocks = max(1, math.ceil(size["terms"] / terms_per_task))
-
-    def solve_block(block: pd.DataFrame) -> pd.DataFrame:
-        rows, nodes = pd.factorize(block["node"])
-        others = nodes.get_indexer(block["other"])
-        weights = np.where(others < 0, 0.0, block["weight"])
-        constants = np.bincount(rows, block["constant"].fillna(0.0))
-        start = values = np.bincount(rows, block["value"].fillna(0.0))
-        for _ in range(100 * _MOST_PASSES):
-            values, before = constants + np.bincount(rows, weights * values[others]), values
-            if np.allclose(values, before, rtol=1e-14, atol=tolerance / 100):
-                return pd.DataFrame({"node": nodes, "value": values, "move": abs(values - start)})
-        raise ArithmeticError("the values of a block do not settle")
-
-    block, other_block = (F.pmod(F.xxhash64(end), blocks) for end in ("node", "other"))
-    inside = terms.where(block == other_block).withColumn("value", F.lit(0.0))
-    across = terms.where(block != other_block)
-    values = inside.select("node", "value").limit(0)
+    terms = materialize(terms)
+    values = terms.select("node", F.lit(0.0).alias("value")).limit(0)
+    inflow = F.col("constant") + F.col("weight") * F.coalesce("value", F.lit(0.0))
     for _ in range(_MOST_PASSES):
-        inflow = F.col("constant") + F.col("weight") * F.coalesce("value", F.lit(0.0))
-        inflows = (
-            join_by_key(across, values.toDF("other", "value"), ["other"], "left")
-            .groupBy("node")
-            .agg(F.sum(inflow).alias("constant"))
-        )
-        solved = (
-            stack([inside, inflows, values])
-            .groupBy(block)
-            .applyInPandas(solve_block, "node string, value double, move double")
+        before = values.toDF("node", "before")
+        for _ in range(sweeps_per_pass):
+            fed = join_by_key(terms, values.toDF("other", "value"), ["other"], "left")
+            values = fed.groupBy("node").agg(F.sum(inflow).alias("value"))
+        move = F.abs(F.col("value") - F.coalesce("before", F.lit(0.0)))
+        values, measured = materialize_and_measure(
+            values.join(before, "node", "left"), move=F.max(move)
         )
-        solved, measured = materialize_and_measure(solved, move=F.max("move"))
-        values = solved.drop("move")
-        if blocks == 1 or measured["move"] <= tolerance:
+        values = values.drop("before")
+        if (measured["move"] or 0.0) <= tolerance:
             return values
     raise ArithmeticError(f"the values did not settle in {_MOST_PASSES} passes")
 

@@ -56,7 +56,7 @@ def _disowned_from(logs: Logs, moment) -> Logs:
     return Logs.from_stacked(logs.with_times().stacked().withColumns(ids).drop("happened_at"))
 
 
-def test_follow_on_values_solve_their_equations(spark, awkward_tables, either_tier):
+def test_follow_on_values_solve_their_equations(spark, awkward_tables, either_slicing):
     paths = _paths(awkward_tables).values()
     students = Counter(activity for path in paths for activity in path)
     ends, index = Counter(path[-1] for path in paths), list(students).index
@@ -70,7 +70,7 @@ def test_follow_on_values_solve_their_equations(spark, awkward_tables, either_ti
     )
 
 
-def test_ability_and_difficulty_are_the_ridge_solution(spark, awkward_tables, either_tier):
+def test_ability_and_difficulty_are_the_ridge_solution(spark, awkward_tables, either_slicing):
     quizzes = "FROM {} WHERE assessment_type = 'quiz' AND percentage IS NOT NULL"
     scores = defined(awkward_tables, "score_percentages", quizzes)
     sides = [{("student", row[0]), ("activity", row[1])} for row in scores]
@@ -230,11 +230,21 @@ def test_recommendations_are_new_to_the_student_and_honestly_scored(spark, reque
     for student, place, activity, truth in jobs.recommend_activities(spark, tables).collect():
         assert truth == held_out[student]
         offered[student][activity] = place
+    follows = defaultdict(Counter)
+    for path, distance in itertools.product(paths.values(), (1, 2)):
+        for start, offer in zip(path, path[distance:]):
+            follows[start, distance][offer] += 1
+
+    def score(student: str, offer: str) -> float:
+        after = ((follows[paths[student][-back], back], back) for back in (1, 2))
+        return sum(counts[offer] / (counts.total() + 10) / back for counts, back in after)
+
     hits = popular_hits = 0
     for student, truth in held_out.items():
         candidates = [activity for activity in popular if activity not in paths[student]]
         assert sorted(offered[student].values()) == list(range(1, len(candidates[:5]) + 1))
-        assert offered[student].keys() <= set(candidates)
+        best = sorted(candidates, key=lambda offer: -score(student, offer))[:5]
+        assert sorted(offered[student], key=offered[student].get) == best
         hits += truth in offered[student]
         popular_hits += truth in candidates[:5]
     quality = [(float(len(held_out)), hits / len(held_out), popular_hits / len(held_out))]
@@ -269,3 +279,44 @@ def test_uplift_recovers_a_planted_effect_that_a_plain_comparison_gets_backwards
         "watches rarely": (pytest.approx(0.2, abs=0.05), True),
         "watches often": (pytest.approx(0.0, abs=0.05), False),
     }
+
+
+@pytest.mark.parametrize("effect", [0.0, 0.2])
+def test_uplift_is_not_misled_by_students_who_act_before_their_reminder(spark, tmp_path, effect):
+    chance, rows = random.Random(5), []
+    for student in map(str, range(8000)):
+        acts = chance.uniform(25, 70) if chance.random() < 0.5 else None
+        due = chance.choice([30, 44, None, None])
+        if due and not (acts and acts < due):
+            rows.append(prompt(student, "a", due))
+            # Of those still silent then, ``idle`` would never act by themselves.
+            idle = 1 / (1 + (70 - due) / 45)
+            acts = acts or (due + 1 if chance.random() < effect / idle else None)
+        rows += [prompt(student, "a", 0), *([play(student, acts, 50.0)] if acts else [])]
+    found = jobs.reminder_uplift(spark, write_tables(tmp_path, rows))
+    total = found.where("level = 'total' AND outcome = 'watched'").first()
+    assert total.uplift == pytest.approx(effect, abs=2 * total.standard_error)
+    assert total.standard_error < 0.02
+
+
+def test_a_theme_of_one_activity_survives_a_hundred_times_more_messages(spark):
+    rows = [_says(str(n), "maths", 0, "help", "fractions confuse me") for n in range(4)]
+    rows += [_says(str(n), "video", 0, "help", "will not open") for n in range(2000)]
+    themes = help_messages.help_themes(logs_of(spark, rows).messages)
+    assert_rows(
+        themes.select("theme", "activity_id"),
+        [("fractions confuse me", "maths"), ("will not open", "video")],
+    )
+
+
+def test_a_successor_on_one_path_in_a_hundred_is_recommended(spark):
+    routes = [("a", "usual")] * 99 + [("a", "rare"), ("first", "a", "held out")]
+    routes += [(f"popular {n % 6}",) for n in range(60)]
+    stops = [
+        (str(n), name, 10 * k) for n, route in enumerate(routes) for k, name in enumerate(route)
+    ]
+    rows = [row for s, a, hour in stops for row in (prompt(s, a, hour), play(s, hour, 5.0))]
+    found = recommend_with_hold_out(student_paths(logs_of(spark, rows))).rows
+    assert_rows(
+        found.where("place < 3").select("place", "activity_id"), [(1, "usual"), (2, "rare")]
+    )

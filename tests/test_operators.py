@@ -13,7 +13,7 @@ from studytrail.operators.components import connected_components
 from studytrail.operators.intervals import join_intervals
 from studytrail.operators.joins import join_by_key
 from studytrail.operators.linear import conjugate_gradients, fixed_point
-from studytrail.operators.narrowing import narrow_to_keys
+from studytrail.operators.lookups import lookup_table
 from studytrail.operators.neighbours import with_neighbour, with_row_number
 from studytrail.operators.ranking import describe_exactly, with_running_total
 from studytrail.session import settings
@@ -22,17 +22,26 @@ from tests.support import assert_rows, at
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def test_a_sample_finds_the_busy_accounts_and_tiers_cover_every_row(spark):
+def _sliced_accounts(rows) -> set:
+    slices = F.expr(skew.find_slicing(rows).slice_sql("TIMESTAMP_NTZ '2026-08-03 00:00:00'"))
+    return {row.student_id for row in rows.where(slices > 0).distinct().collect()}
+
+
+def test_a_sample_finds_the_busy_accounts_and_only_they_are_sliced(spark):
     student = "CASE WHEN id % 3 = 0 THEN 'shared' WHEN id % 100 > 1 THEN string(id % 5000) END"
     rows = spark.range(600_000).selectExpr(f"{student} AS student_id")
-    ordinary, busy = skew.find_tiers(rows)
-    assert_rows(rows.where(busy.condition).distinct(), [("shared",), (None,)])
-    assert rows.where(ordinary.condition).count() + rows.where(busy.condition).count() == 600_000
-    assert skew.find_tiers(rows.where(ordinary.condition)) == [skew.EVERYONE]
+    assert _sliced_accounts(rows) == {"shared"}
+    assert skew.find_slicing(rows.where("student_id <> 'shared'")) == skew.UNSLICED
+
+
+def test_any_number_of_busy_accounts_are_sliced(spark):
+    rows = spark.range(15_000).selectExpr("string(nullif(id % 1500, 0)) AS student_id")
+    with settings(spark, {skew.BUSY_ROWS: 9}):
+        assert len(_sliced_accounts(rows)) == 1500
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_events_meet_the_interval_that_holds_them(spark, either_tier, how):
+def test_events_meet_the_interval_that_holds_them(spark, either_slicing, how):
     chance = random.Random(3)
     bounds = sorted({-1e6, 6e5, *(chance.randrange(400) / 4 for _ in range(40))})
     spans = [("s", at(start), at(end)) for start, end in zip(bounds, bounds[1:])][::2]
@@ -54,7 +63,7 @@ def test_events_meet_the_interval_that_holds_them(spark, either_tier, how):
     assert_rows(joined, expected)
 
 
-def test_neighbours_and_numbers_carry_across_slices(spark, either_tier):
+def test_neighbours_and_numbers_carry_across_slices(spark, either_slicing):
     chance = random.Random(4)
     rows = sorted((chance.choice("st"), at(chance.randrange(60) / 4), n) for n in range(90))
     expected = []
@@ -75,13 +84,13 @@ def test_null_is_a_key_like_any_other(spark):
     assert_rows(join_by_key(rows, lookup, ["key"], "left"), expected)
 
 
-def test_narrowing_loses_no_key_and_lets_few_others_through(spark, monkeypatch):
-    monkeypatch.setattr("studytrail.operators.narrowing._SUMMARY_ROWS", 256)
-    rows = spark.range(50_000).selectExpr("string(nullif(id, 0)) AS key", "id % 100 = 0 AS wanted")
-    narrowed = narrow_to_keys(rows, rows.where("wanted"), ["key"])
-    found = dict(narrowed.groupBy("wanted").count().collect())
-    assert found[True] == 500
-    assert found[False] == pytest.approx(49_500 * 500 / (256 * 64), rel=0.2)
+@pytest.mark.parametrize(("allowed_bytes", "is_broadcast"), [(10_000, True), (1000, False)])
+def test_a_lookup_is_broadcast_only_if_it_is_measured_small(
+    spark, capsys, allowed_bytes, is_broadcast
+):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        spark.range(500).join(lookup_table(spark.range(100), allowed_bytes), "id").explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
 
 
 def test_running_totals_span_ranges(spark):
@@ -115,8 +124,8 @@ def test_components_follow_chains_of_any_length(spark):
     assert_rows(found, [(node, 100) for node in chain] + [(node, 3) for node in range(3, 10)])
 
 
-@pytest.mark.parametrize("terms_per_task", [1000, 25])
-def test_a_fixed_point_is_the_same_in_one_block_or_several(spark, terms_per_task):
+@pytest.mark.parametrize("sweeps_per_pass", [1, 8])
+def test_a_fixed_point_is_the_same_in_short_passes_or_long(spark, sweeps_per_pass):
     chance, matrix, constants, terms = random.Random(7), np.eye(12), np.zeros(12), []
     for node in range(12):
         for other in [*chance.sample(range(12), 3), None, "absent"]:
@@ -127,7 +136,7 @@ def test_a_fixed_point_is_the_same_in_one_block_or_several(spark, terms_per_task
                 matrix[node, other] -= weight
     schema = "node string, other string, constant double, weight double"
     table = spark.createDataFrame(terms, schema)
-    solved = fixed_point(table, terms_per_task=terms_per_task)
+    solved = fixed_point(table, sweeps_per_pass=sweeps_per_pass)
     assert_rows(solved, zip(map(str, range(12)), np.linalg.solve(matrix, constants).tolist()))
 
 

@@ -1,9 +1,9 @@
 """Extracting the article of a web page by its density of text.
 
-The method follows Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010). Each line
-gets a ratio of text to tags, the ratios are smoothed with a Gaussian, and two-means clustering finds
-the threshold above which a line is dense. The dense lines then choose a region of the page, which is
-taken whole, so that headings and one-word paragraphs stay with the text around them.
+The method follows Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010). Each
+line gets a ratio of text to tags, the ratios are smoothed with a Gaussian, and two-means clustering
+finds the threshold above which a line is dense. The dense lines then choose a region of the page,
+which is taken whole, so that headings and one-word paragraphs stay with the text around them.
 
 Links, and whatever the markup itself calls a menu, advert or comment, count as no text at all.
 """
@@ -25,15 +25,16 @@ _MOST_LINK_SHARE = 0.7
 
 # A title may stand so many lines before the dense region, with a byline or lead between them.
 _TITLE_REACH = 3
+_TITLE_BONUS = 5
 
 
 def extract_articles(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """Turn ``page_id``, ``url`` and ``html`` into ``page_id``, ``url`` and ``text``, row by row.
 
     ``text`` has one line per block, with character references decoded and white space collapsed.
-    It is empty if the page is null, empty or all furniture. Broken markup is read as far as it goes.
-    ``sigma`` is the width of the smoothing, in lines. Null ids and addresses and repeated rows are
-    handed on as they are, other columns are ignored, and there is no shuffle.
+    It is empty if the page is null, empty or all furniture. Broken markup is read as far as it
+    goes. ``sigma`` is the width of the smoothing, in lines. Null ids and addresses and repeated
+    rows are handed on as they are, other columns are ignored, and there is no shuffle.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,12 +56,9 @@ def article_text(html: str, sigma: float = 1.0) -> str:
     ratios = plain / np.array([max(1, line.tags) for line in lines])
     density = smooth(np.log1p(ratios), sigma)
     dense = plain * (density >= min(threshold(density), density[plain > 0].max()))
-    first, end = _region(lines, dense, eligible)
-    return "\n".join(
-        line.text
-        for line, stays in zip(lines[first:end], eligible[first:end])
-        if stays and not _is_link(line)
-    )
+    region = _region(lines, _core(lines, dense, eligible))
+    kept = [at for at in region if eligible[at] and not _is_navigation(lines, at)]
+    return "\n".join(lines[at].text for at in _with_title(lines, kept, region, eligible))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -87,7 +85,7 @@ def threshold(values: np.ndarray) -> float:
 def _outside_furniture(lines: list[Line], elements: list[Element]) -> np.ndarray:
     """Which lines the markup doesn't rule out."""
     characters = np.cumsum([0, *(len(line.text) for line in lines)])
-    titles = np.cumsum([0, *(line.element.tag == "h1" for line in lines)])
+    titles = np.cumsum([0, *map(_is_title, lines)])
     paragraphs = np.cumsum([0, *(line.element.tag == "p" for line in lines)])
 
     def wraps_page(element: Element) -> bool:
@@ -111,27 +109,54 @@ def _outside_furniture(lines: list[Line], elements: list[Element]) -> np.ndarray
     return outside & declared if (outside & declared & has_text).any() else outside
 
 
-def _region(lines: list[Line], dense: np.ndarray, eligible: np.ndarray) -> tuple[int, int]:
-    """The lines of the smallest element around the containers that hold most dense text."""
-    holders = {at: lines[at].element for at in np.flatnonzero(dense)}
-    containers = {at: holder.container or holder for at, holder in holders.items()}
+def _container(line: Line) -> Element:
+    return line.element.container or line.element
+
+
+def _core(lines: list[Line], dense: np.ndarray, eligible: np.ndarray) -> list[int]:
+    """Of the groups of dense lines that are marked up alike, the one that is most like an article.
+
+    Text counts for more if it follows the title, and for less if it is scattered over many
+    containers, as comments and teasers are.
+    """
     alike = defaultdict(list)
-    for at, container in containers.items():
-        alike[container.kind, container is holders[at]].append(at)
-    core = max(alike.values(), key=lambda group: dense[group].sum())
-    root = containers[core[0]]
+    for at in np.flatnonzero(dense):
+        container = _container(lines[at])
+        alike[container.kind, container is lines[at].element].append(at)
+    titles = [at for at in np.flatnonzero(eligible) if _is_title(lines[at])]
+
+    def weight(group: list[int]) -> float:
+        follows_title = bool(titles) and any(0 < at - titles[-1] <= _TITLE_REACH for at in group)
+        containers = {_container(lines[at]) for at in group}
+        return dense[group].sum() * (_TITLE_BONUS if follows_title else 1) / len(containers) ** 0.5
+
+    return max(alike.values(), key=weight)
+
+
+def _region(lines: list[Line], core: list[int]) -> range:
+    """The lines of the smallest element around ``core``, or of the article that this lies in."""
+    root = _container(lines[core[0]])
     while root.end <= core[-1] or (root.in_article and not root.is_article):
         root = root.parent
-    first, end = root.first, root.end
     if root.tag in ("", "html", "body"):
-        first, end = _prose_around(lines, core[0], core[-1] + 1)
-    before = range(first - 1, max(first - _TITLE_REACH, 0) - 1, -1)
-    titles = (at for at in before if eligible[at] and lines[at].element.tag == "h1")
-    has_title = any(line.element.tag == "h1" for line in lines[first:end])
-    return first if has_title else next(titles, first), end
+        return _prose_around(lines, core[0], core[-1] + 1)
+    return range(root.first, root.end)
+
 
+def _with_title(
+    lines: list[Line], kept: list[int], region: range, eligible: np.ndarray
+) -> list[int]:
+    """Add a title that stands just before the region, or in a header of its own inside it."""
+    if not kept or any(_is_title(lines[at]) for at in kept):
+        return kept
+    for at in range(kept[0] - 1, max(kept[0] - _TITLE_REACH, 0) - 1, -1):
+        if _is_title(lines[at]) and (eligible[at] or at in region):
+            lead = (n for n in range(at + 1, kept[0]) if eligible[n] and not _is_link(lines[n]))
+            return [at, *lead, *kept]
+    return kept
 
-def _prose_around(lines: list[Line], first: int, end: int) -> tuple[int, int]:
+
+def _prose_around(lines: list[Line], first: int, end: int) -> range:
     """Where no element holds the article, it reaches as far as its paragraphs and headings do."""
 
     def goes_on(line: Line, neighbour: Line) -> bool:
@@ -142,7 +167,18 @@ def _prose_around(lines: list[Line], first: int, end: int) -> tuple[int, int]:
         first -= 1
     while end < len(lines) and goes_on(lines[end], lines[end - 1]):
         end += 1
-    return first, end
+    return range(first, end)
+
+
+def _is_title(line: Line) -> bool:
+    return line.element.tag == "h1"
+
+
+def _is_navigation(lines: list[Line], at: int) -> bool:
+    """Links are navigation, but for a single one that is a paragraph or an item among text."""
+    neighbours = lines[max(at - 1, 0) : at] + lines[at + 1 : at + 2]
+    is_alone = lines[at].element.tag in PROSE and not any(map(_is_link, neighbours))
+    return _is_link(lines[at]) and not is_alone
 
 
 def _is_link(line: Line) -> bool:

@@ -34,6 +34,9 @@ LAYOUTS = {
     f'<div class="c">{TITLE}{BODY}</div><div class="d">{REMARKS}</div><div class="e">{LINKS}</div>',
     "no classes": f"<div>{LINKS}</div><div>We use cookies here.</div><div>{TITLE}{BODY}</div>"
     f"<div>{REMARKS}</div><div>All rights are reserved by us.</div>",
+    "much chatter": f'<div>{LINKS}</div><div><div class="k">{CHATTER}</div><div class="l">{TITLE}'
+    f'{BODY}</div><div class="m">{f"<div><b>Reader</b>{CHATTER}</div>" * 6}</div></div>',
+    "own header": f"<header><h1>Site</h1></header><div><header>{TITLE}</header>{BODY}</div>",
     "title outside": f'<div>{LINKS}</div><div>{TITLE}<div class="text">{BODY}</div></div>',
     "bare": f"{LINKS}{TITLE}{BODY}<div>{LINKS}</div><div>All rights reserved.</div>",
     "table": f'<table><tr><td class="l">{LINKS}<td>{TITLE}{BODY}</table><div>Imprint</div>',
@@ -59,6 +62,7 @@ def test_just_the_article_is_kept(layout):
         ("<p>un<b>bro</b>ken <a href=x>link</a> in text<p>next", "unbroken link in text\nnext"),
         ("<p>seen<span hidden>not</span><!-- nor this --><noscript><p>nor</p></noscript>", "seen"),
         ("<p>text</p></div></b><![odd]><p>cut <a hre", "text\ncut"),
+        ("<p>Read<p><a href=x>the report</a><p>first.", "Read\nthe report\nfirst."),
         ("just text", "just text"),
         (f"<nav>{CHATTER}</nav>{LINKS}", ""),
         ("<div>" * 5000 + "deep", "deep"),

@@ -73,9 +73,9 @@ def format_chats(
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per window.
 
     ``section`` and ``window`` order a conversation's windows. In ``text``, ``n_repeated`` turns of
-    context come before ``n_new`` turns. ``loss_spans`` are the character ranges of the new assistant
-    texts. ``n_tokens`` counts each marker as one token. A turn that doesn't fit beside the system
-    turn is kept whole, in a window that is marked ``over_budget``.
+    context come before ``n_new`` turns. ``loss_spans`` are the character ranges of the new
+    assistant texts. ``n_tokens`` counts each marker as one token. A turn that doesn't fit beside
+    the system turn is kept whole, in a window that is marked ``over_budget``.
 
     Turns are numbered in sequence, and a new window begins with each section. A null role or text
     is empty, a null ``turn`` comes last, and a null ``conv_id`` is a conversation like any other.
@@ -103,7 +103,7 @@ def format_chats(
 
 
 def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Each turn in its section, plus copies of the context that a section needs from earlier ones."""
+    """Each turn in its section, plus the context that sections need from earlier ones."""
     turn, size = F.col("turn"), budget.section_turns
     own = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),
@@ -128,7 +128,9 @@ def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
         .select("conv_id", "section", "system.turn", "system.role", "system.text")
     )
     context = stack([history, reminders]).distinct()
-    return stack([own.withColumn("is_context", F.lit(False)), context.withColumn("is_context", F.lit(True))])
+    return stack(
+        [own.withColumn("is_context", F.lit(False)), context.withColumn("is_context", F.lit(True))]
+    )
 
 
 def _measure(batches: Iterable[pa.RecordBatch], encoder: TextEncoder) -> Iterator[_Turn]:
@@ -136,11 +138,15 @@ def _measure(batches: Iterable[pa.RecordBatch], encoder: TextEncoder) -> Iterato
         rows = batch.to_pylist()
         openings = [chat_template.opening(row["role"]) for row in rows]
         bodies = [chat_template.escape(row["text"]) for row in rows]
-        inner = (head.removeprefix(chat_template.START) + body for head, body in zip(openings, bodies))
+        inner = (
+            head.removeprefix(chat_template.START) + body for head, body in zip(openings, bodies)
+        )
         encoded = encoder.encode(pa.array(inner, pa.string()))
         for row, opening, body, ids in zip(rows, openings, bodies, encoded):
             place = row["conv_id"], row["section"]
-            yield _Turn(place, row["is_context"], row["role"], opening, body, len(ids) + _MARKER_TOKENS)
+            yield _Turn(
+                place, row["is_context"], row["role"], opening, body, len(ids) + _MARKER_TOKENS
+            )
 
 
 def _windows(turns: Iterator[_Turn], budget: WindowBudget) -> Iterator[dict]:

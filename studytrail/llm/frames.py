@@ -7,16 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.session import materialize_and_measure
+from studytrail.operators.lookups import lookup_table
 
 ROW_KEY = ["key_id", "key_content"]
 
 BROADCAST_BYTES = "spark.studytrail.llm.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
-# What a broadcast row takes in memory besides its values.
-_BYTES_PER_ROW = 48
-
 
 def document_id() -> Column:
     """``doc_id`` as a long."""
@@ -47,14 +44,9 @@ def array_sum(numbers: Column) -> Column:
 
 
 def join_side(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` once, measure them, and mark them for broadcast only if they are small.
+    """Write ``rows`` once, and mark them for broadcast only if they are measured to be small.
 
-    The bound is the setting ``BROADCAST_BYTES``. Beyond it a join shuffles both sides, and since
-    this one comes straight from files, adaptive execution is free to split a hot key.
+    The bound is the setting ``BROADCAST_BYTES``. Beyond it a join shuffles, and splits hot keys.
     """
-    values = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
-    written, size = materialize_and_measure(
-        rows, bytes=F.sum(F.octet_length(values) + _BYTES_PER_ROW)
-    )
-    bound = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(written) if (size["bytes"] or 0) <= bound else written
+    bound = rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES))
+    return lookup_table(rows, int(bound))

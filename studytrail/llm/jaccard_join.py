@@ -186,12 +186,15 @@ def _leaves_with_company(texts: DataFrame, depth: int) -> DataFrame:
 def _cells(leaves: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     """Line the texts up so that those that meet stand together, and cut the line into cells.
 
-    A text's ``home`` is the least text that it meets, and its ``region`` the least within a few such
-    steps. Texts at the edge of a crowd so fill cells together, instead of each meeting it alone.
+    A text's ``home`` is the least text that it meets, and its ``region`` the least within a few
+    such steps. Texts at the edge of a crowd so fill cells together, instead of each meeting it
+    alone.
     """
     reached = [leaves.select("digest").distinct().withColumn("least", F.xxhash64("digest"))]
     for _ in range(_STEPS_PER_REGION):
-        nodes = leaves.join(reached[-1], "digest").groupBy("node").agg(F.min("least").alias("least"))
+        nodes = leaves.join(reached[-1], "digest").groupBy("node").agg(
+            F.min("least").alias("least")
+        )
         met = leaves.join(join_side(nodes), "node")
         reached.append(materialize(met.groupBy("digest").agg(F.min("least").alias("least"))))
     members = (

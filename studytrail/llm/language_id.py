@@ -94,7 +94,10 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, label: str = "lang", grams: CharacterGrams = CharacterGrams(), smoothing: float = 0.1
+    docs: DataFrame,
+    label: str = "lang",
+    grams: CharacterGrams = CharacterGrams(),
+    smoothing: float = 0.1,
 ) -> LanguageModel:
     """Learn from the whole text of every row that has a ``label`` and a letter.
 
@@ -138,7 +141,9 @@ def train_language_model(
     documents, smoothed = matrix[:, _DOCUMENTS], matrix[:, :-1] + smoothing
     log_probabilities = np.zeros(matrix.shape, np.float32)
     log_probabilities[:, :-1] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    return LanguageModel(grams, tuple(languages), np.log(documents / documents.sum()), log_probabilities)
+    return LanguageModel(
+        grams, tuple(languages), np.log(documents / documents.sum()), log_probabilities
+    )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

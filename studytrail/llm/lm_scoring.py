@@ -81,9 +81,10 @@ def score_documents(
 ) -> ScoredCorpus:
     """Learn from the rows for which ``is_training`` is true, and score all rows.
 
-    A text's tokens are its words, with A to Z in lower case, and one end. The scores are ``doc_id``,
-    ``n_tokens``, ``n_known`` (tokens that occur in training), ``train_tokens``, ``score`` (the log10
-    probability of the text) and ``base_score`` (the same under unigrams with additive smoothing).
+    A text's tokens are its words, with A to Z in lower case, and one end. The scores are
+    ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in training), ``train_tokens``,
+    ``score`` (the log10 probability of the text) and ``base_score`` (the same under unigrams with
+    additive smoothing).
 
     A null or empty text is the end alone. Repeated rows count as often as they occur. All unknown
     words share the probability of one more word; with no training text that is 1, and scores are 0.
@@ -211,7 +212,8 @@ def _score(
 
     return _with_answers(blocks, answers.drop("retained")).applyInArrow(
         score,
-        "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+        "doc_id long, n_tokens long, n_known long, train_tokens long, "
+        "base_score double, score double",
     )
 
 

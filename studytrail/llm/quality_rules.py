@@ -206,11 +206,15 @@ def _repeated_words(words: Column, width: int) -> Column:
 
     def covered(starts: Column) -> Column:
         return array_sum(
-            F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(width)))
+            F.transform(
+                starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(width))
+            )
         )
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda each, at: F.struct(each.alias("window"), at.alias("start")))
+        placed = F.transform(
+            windows, lambda each, at: F.struct(each.alias("window"), at.alias("start"))
+        )
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(
             let(let(F.sort_array(placed), starts_of_twins), covered)

@@ -60,7 +60,9 @@ class Labeller:
         return digits.astype(np.uint8).view(">i8").astype(np.int64)
 
 
-def similarities(left: Sequence[np.ndarray], right: Sequence[np.ndarray] | None = None) -> np.ndarray:
+def similarities(
+    left: Sequence[np.ndarray], right: Sequence[np.ndarray] | None = None
+) -> np.ndarray:
     """The exact Jaccard similarity of each set on the left to each on the right.
 
     Without ``right`` the sets are compared with each other, and the diagonal is 0. Only shingles

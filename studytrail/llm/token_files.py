@@ -175,7 +175,8 @@ def _numbers(file: pa.NativeFile, dtype: str, first: int, end: int) -> np.ndarra
 def _open_mapped(location: str) -> pa.NativeFile:
     """Map a file into memory. An object store can't do that, and is read range by range."""
     files, path = _locate(location)
-    return pa.memory_map(path) if isinstance(files, LocalFileSystem) else files.open_input_file(path)
+    is_mounted = isinstance(files, LocalFileSystem)
+    return pa.memory_map(path) if is_mounted else files.open_input_file(path)
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:

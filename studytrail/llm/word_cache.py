@@ -30,7 +30,8 @@ class WordCache:
     """Remembers the bytes that ``encode`` gave for up to ``capacity`` words, then starts afresh.
 
     A corpus has millions of different words, too many for a dictionary of Python objects in every
-    worker. Here a word's 128-bit hash picks a slot and proves the match, and all lies in flat arrays.
+    worker. Here a word's 128-bit hash picks a slot and proves the match, and all lies in flat
+    arrays.
     """
 
     def __init__(self, encode: Callable[[list[str]], pa.Array], capacity: int = 2**21) -> None:

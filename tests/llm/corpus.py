@@ -47,7 +47,9 @@ ODD_TEXTS = (
 def prose(seed: int, words: int, per_line: int = 12) -> str:
     """Random words, which two seeds have next to none of in common."""
     chance = random.Random(seed)
-    drawn = ["".join(chance.choices("abdeiklmnorstu", k=chance.randint(4, 9))) for _ in range(words)]
+    drawn = [
+        "".join(chance.choices("abdeiklmnorstu", k=chance.randint(4, 9))) for _ in range(words)
+    ]
     return "\n".join(" ".join(drawn[at : at + per_line]) for at in range(0, words, per_line))
 
 

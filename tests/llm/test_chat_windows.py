@@ -16,7 +16,9 @@ from studytrail.llm.chat_windows import WindowBudget, format_chats
 from studytrail.llm.jobs import CHAT_TOKENIZER
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 
-TURN = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
+TURN = pa.schema(
+    {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
+)
 
 
 def _windows(spark, turns: list[tuple], budget: WindowBudget) -> dict:

@@ -30,7 +30,9 @@ def test_odd_documents_and_items(spark, tmp_path, either_join):
     chance, words = random.Random(3), ITEM.split()
     coin_tosses = [" ".join(chance.choices("hhht", k=k)) for k in (16, 13, 5, 400, 900)]
     items = [(9, ITEM), (10, ITEM), (10, "ÉCOLE"), (None, "two spaces"), (3, None), (4, "?!")]
-    items += [(5, "so " * 13), (6, prose(1, 40)), (7, "not in any text"), *enumerate(coin_tosses[:3])]
+    items += [
+        (5, "so " * 13), (6, prose(1, 40)), (7, "not in any text"), *enumerate(coin_tosses[:3])
+    ]
     texts = [
         ITEM.upper().replace(" ", ",\n_"),
         " ".join(words[:12]),

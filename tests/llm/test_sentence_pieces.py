@@ -72,5 +72,7 @@ def test_the_digests_of_the_sample_documents(spark, small_tables):
     for doc_id, text in sample_documents(small_tables):
         ids = library.encode(text, add_bos=True, add_eos=True)
         contents = np.array(ids, "<u4"), library.decode(ids).encode()
-        expected.append((doc_id, len(ids), *(hashlib.sha256(each).hexdigest() for each in contents)))
+        expected.append(
+            (doc_id, len(ids), *(hashlib.sha256(each).hexdigest() for each in contents))
+        )
     assert_rows(jobs.piece_round_trip(spark, small_tables).drop("offsets_sha256"), expected)

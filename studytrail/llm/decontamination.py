@@ -7,7 +7,7 @@ that remain are the long lists of the common terms consulted. No step groups pos
 so a frequent word is no hot key. Everything here is built from Spark's own functions.
 
 Words are runs of ASCII letters and digits and of characters beyond ASCII. Only A to Z are put in
-lower case.
+lower case. A term is a word's 64-bit hash, which is much cheaper to store, scan and join.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ CONTAMINATED_PERCENT = 5
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# Each document ends with a posting of this term, whose position is so its number of words.
+# Each document ends with a posting of this word, whose position is so its number of words.
 _END = ""
-_POSTING_COLUMNS = "term string, doc_id long, content_hash long, position int"
+_POSTING_COLUMNS = "term long, doc_id long, content_hash long, position int"
 
 # Lists are intersected within stretches of so many words, which bounds the work for one key.
 _STRETCH = 64
@@ -65,9 +65,9 @@ def find_matches(
     ``benchmark`` has ``item_id`` and ``text``. Its windows are all runs of ``window`` words; an
     item with fewer is one window, and one with none has no windows.
 
-    Returns ``doc_id``, ``item_id``, ``start`` and ``length`` in words, and ``displacement``. That is
-    0 for the exact phrase. In a proximity match it is how far the furthest word lies from its place,
-    as seen from the rarest one, and at most ``slop``. Repeated rows give their matches once.
+    Returns ``doc_id``, ``item_id``, ``start`` and ``length`` in words, and ``displacement``. That
+    is 0 for the exact phrase. In a proximity match it is how far the furthest word lies from its
+    place, as seen from the rarest one, and at most ``slop``. Repeated rows give their matches once.
     """
     windows = _windows(benchmark, window)
     return (
@@ -105,7 +105,7 @@ def measure_contamination(
     found = items.join(_hit_words(matches.where(is_exact)), ROW_KEY, "left")
     n_words, n_hit = F.col("position").cast("long"), F.coalesce("hit_words", F.lit(0))
     return (
-        index.where(F.col("term") == _END)
+        index.where(F.col("term") == _term(F.lit(_END)))
         .join(join_side(found), ROW_KEY, "left")
         .select(
             "doc_id",
@@ -141,14 +141,14 @@ def _words() -> Column:
 
 
 def _term(word: Column) -> Column:
-    """A to Z in lower case. ``lower`` is the faster way, but would change other letters too."""
-    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(
-        F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
-    )
+    """A word's hash. ``lower`` is faster than ``translate``, but changes more than A to Z."""
+    translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    is_ascii = F.octet_length(word) == F.length(word)
+    return F.xxhash64(F.when(is_ascii, F.lower(word)).otherwise(translated))
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each item's windows: ``item_id``, ``terms``, and ``phrase``, a digest of the terms."""
+    """Each item's windows: ``item_id``, ``terms``, and ``phrase``, a hash of the terms."""
 
     def cut(terms: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(terms) - window + 1, F.lit(1)))
@@ -158,7 +158,7 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     return materialize(
         benchmark.select("item_id", windows.alias("terms"))
         .where(F.size("terms") > 0)
-        .withColumn("phrase", F.unhex(F.md5(F.concat_ws(" ", "terms"))))
+        .withColumn("phrase", F.xxhash64("terms"))
     )
 
 
@@ -177,6 +177,7 @@ def _search(index: DataFrame, windows: DataFrame, slop: int) -> DataFrame:
         .withColumn("start", F.col("anchor") - F.col("ranked")[0]["offset"])
         .select(*ROW_KEY, "phrase", "start", F.size("ranked").alias("length"), F.inline("ranked"))
         .withColumn("expected", F.col("start") + F.col("offset"))
+        .drop("frequency")
     )
     suspects = join_side(anchors.select(*ROW_KEY).distinct())
     in_suspects = index.join(suspects, ROW_KEY, "left_semi").join(terms, "term", "left_semi")
@@ -252,6 +253,7 @@ def _look_up(wanted: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
 def _hit_words(matches: DataFrame) -> DataFrame:
     """How many words of each document lie in at least one of its ``matches``."""
     end = F.col("start") + F.col("length")
-    earlier = Window.partitionBy(*ROW_KEY).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    added = F.greatest(end - F.greatest("start", F.max(end).over(earlier)), F.lit(0))
-    return matches.withColumn("added", added).groupBy(*ROW_KEY).agg(F.sum("added").alias("hit_words"))
+    in_order = Window.partitionBy(*ROW_KEY).orderBy("start")
+    covered = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    added = matches.withColumn("added", F.greatest(end - F.greatest("start", covered), F.lit(0)))
+    return added.groupBy(*ROW_KEY).agg(F.sum("added").alias("hit_words"))

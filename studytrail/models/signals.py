@@ -136,13 +136,13 @@ def combine(*signals: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     )
 
 
-@per_student
-def all_signals(
-    own: DataFrame, steps: DataFrame, rules: Rules = DEFAULT_RULES, *, slicing: Slicing
+def _in_windows(
+    messages: DataFrame, events: DataFrame, how: str, rules: Rules, slicing: Slicing
 ) -> DataFrame:
-    """One row per pair in ``own``, with its own signals and those of the steps in its window."""
-    windows = open_windows(combine(own), rules, slicing=slicing)
-    return combine(event_signals(steps, windows, "right", slicing=slicing), also=["window_end_ts"])
+    """The messaged pairs with their signals, joined to the events in their windows."""
+    pairs = combine(gather(message_facts(messages, rules), slicing))
+    windows = open_windows(pairs, rules, slicing=slicing)
+    return event_signals(gather(events, slicing), windows, how, slicing=slicing)
 
 
 @per_student
@@ -151,8 +151,7 @@ def pair_signals(logs: Logs, rules: Rules = DEFAULT_RULES, *, slicing: Slicing)
 
     An event counts for the pair of its window. If it names another, it also shows that this exists.
     """
-    windows = open_windows(combine(message_facts(logs.messages, rules)), rules, slicing=slicing)
-    placed = event_signals(_event_rows(logs), windows, "full", slicing=slicing)
+    placed = _in_windows(logs.messages, _event_rows(logs), "full", rules, slicing)
     uses = F.expr("""CASE
         WHEN is_last IS NULL THEN array(false)
         WHEN copies IS NULL OR named_activity_id <=> activity_id THEN array(true)
@@ -169,9 +168,8 @@ def pair_signals(logs: Logs, rules: Rules = DEFAULT_RULES, *, slicing: Slicing)
 @per_student
 def prompted_signals(logs: Logs, rules: Rules = DEFAULT_RULES, *, slicing: Slicing) -> DataFrame:
     """All signals of the known pairs whose window has a start."""
-    facts = gather(message_facts(logs.messages, rules), slicing)
-    messaged = all_signals(facts, learning_steps(logs), rules, slicing=slicing)
-    return messaged.where(present(*PAIR, "first_prompt_ts"))
+    placed = _in_windows(logs.messages, learning_steps(logs), "right", rules, slicing)
+    return combine(placed, also=["window_end_ts"]).where(present(*PAIR, "first_prompt_ts"))
 
 
 @per_student

@@ -36,28 +36,32 @@ def join_intervals(
     slices are dealt out in turn to a fixed number of lanes, and an interval is copied to the lanes
     it touches; one that a wrong clock stretches over a century costs a copy per lane.
     """
-    keys = "student_id"
+    lane = ""
     if slicing.is_needed:
-        keys += ", _lane"
+        lane = ", _lane"
         events = f"(SELECT *, {slicing.slice_sql(time)} % {slicing.lanes} AS _lane FROM {events})"
         intervals = f"({_copied_to_lanes(intervals, start, end, slicing)})"
-    others = f"struct(* EXCEPT ({keys}))"
+    others = f"struct(* EXCEPT (student_id{lane}))"
+    # Only under a new name does the union see that both sides are partitioned by student already.
     return f"""
-        SELECT student_id, _event.*, _span.*
+        SELECT _student AS student_id, _event.*, _span.*
         FROM (
-            SELECT student_id, _event,
+            SELECT _student, _event,
                 CASE
                     WHEN _event IS NULL THEN _span
-                    WHEN student_id IS NOT NULL AND _time < _latest.{end} THEN _latest
+                    WHEN _student IS NOT NULL AND _time < _latest.{end} THEN _latest
                 END AS _span
             FROM (
                 SELECT *, last(if(_time < _span.{end}, _span, NULL)) IGNORE NULLS OVER (
-                    PARTITION BY {keys} ORDER BY _time, _span IS NULL ROWS UNBOUNDED PRECEDING
+                    PARTITION BY _student{lane}
+                    ORDER BY _time, _span IS NULL ROWS UNBOUNDED PRECEDING
                 ) AS _latest
                 FROM (
-                    SELECT {keys}, {time} AS _time, {others} AS _event, NULL AS _span FROM {events}
+                    SELECT student_id AS _student{lane},
+                        {time} AS _time, {others} AS _event, NULL AS _span
+                    FROM {events}
                     UNION ALL
-                    SELECT {keys}, {start}, NULL, {others} FROM {intervals}
+                    SELECT student_id{lane}, {start}, NULL, {others} FROM {intervals}
                 )
             )
         )

@@ -100,6 +100,18 @@ def out_of_range(name: str, rows: DataFrame) -> DataFrame:
     ).where(present("limit_value"))
 
 
+def row_faults(name: str) -> dict[str, Column]:
+    """Aggregates that count a source's nulls, unknown values and broken bounds, by test."""
+    accepted = ACCEPTED_VALUES.get(name, {})
+    limits = [RANGE_RULES[name].broken_limit] if name in RANGE_RULES else []
+    faults = {
+        "not_null": [F.col(column).isNull() for column in REQUIRED_COLUMNS[name]],
+        "accepted_values": [~F.col(column).isin(*values) for column, values in accepted.items()],
+        "range": [F.expr(limit).isNotNull() for limit in limits],
+    }
+    return {test: sum(map(F.count_if, found)) for test, found in faults.items() if found}
+
+
 def orphan_students(rows: DataFrame, roster: DataFrame, *by: str) -> DataFrame:
     """The students in ``rows`` who are not on the roster, with their numbers of rows."""
     return (

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from studytrail.quality import checks, expectations
 from studytrail.session import run_together
-from studytrail.sources.schemas import LOGS, ROSTER
+from studytrail.sources.schemas import LOGS, ROSTER, SOURCES
 from studytrail.storage.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -26,43 +27,38 @@ class SuiteResult(NamedTuple):
     passed: bool
 
 
-class _Test(NamedTuple):
-    check: checks.Check
-    tables: tuple[str, ...]
-    failures_per_finding: str
-
-
 def run_source_tests(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> SuiteResult:
     """Test the four sources and write the verdicts to ``quality.source_test_results``.
 
-    A test that can't even run, say because a column is gone, gets the status ``error`` and does
-    not stop the others.
+    The tests that judge each row by itself share one scan of their table. A test that can't even
+    run, say because a column is gone, gets the status ``error`` and does not stop the others.
     """
 
-    def orphans(_name: str, rows: DataFrame) -> DataFrame:
-        return checks.orphan_students(rows, sources[ROSTER])
-
-    tests = {
-        "not_null": _Test(checks.missing_values, (*expectations.REQUIRED_COLUMNS,), "null_rows"),
-        "unique": _Test(checks.repeated_keys, (*expectations.UNIQUE_KEYS,), "repeated_keys"),
-        "accepted_values": _Test(checks.unknown_values, LOGS, "row_count"),
-        "relationships": _Test(orphans, LOGS, "row_count"),
-        "range": _Test(checks.out_of_range, (*expectations.RANGE_RULES,), "1"),
-    }
+    def count_failures(table: str, tests: Sequence[str]) -> Sequence[int | None]:
+        rows = sources[table]
+        if tests == ["unique"]:
+            return checks.repeated_keys(table, rows).agg(F.sum("repeated_keys")).first()
+        if tests == ["relationships"]:
+            return checks.orphan_students(rows, sources[ROSTER]).agg(F.sum("row_count")).first()
+        return rows.agg(*map(checks.row_faults(table).get, tests)).first()
 
-    def verdict(case: tuple[str, str]) -> tuple[str, str, int | None, str]:
-        test, table = tests[case[0]], case[1]
+    def run(table: str, tests: Sequence[str]) -> list[tuple[str, str, int | None, str]]:
         try:
-            findings = test.check(table, sources[table])
-            failures = findings.agg(F.sum(F.expr(test.failures_per_finding))).first()[0] or 0
+            counts = zip(tests, count_failures(table, tests))
         except (PySparkException, Py4JJavaError):
-            _log.exception("test %s could not run on %s", *case)
-            return (*case, None, "error")
-        return (*case, failures, "fail" if failures else "pass")
+            if len(tests) > 1:
+                return [verdict for test in tests for verdict in run(table, [test])]
+            _log.exception("test %s could not run on %s", tests[0], table)
+            return [(tests[0], table, None, "error")]
+        return [(test, table, count or 0, "fail" if count else "pass") for test, count in counts]
 
     spark = warehouse.spark
-    cases = [(name, table) for name, test in tests.items() for table in test.tables]
-    verdicts = run_together(spark, verdict, cases)
+    cases = [
+        *((table, ["unique"]) for table in expectations.UNIQUE_KEYS),
+        *((table, ["relationships"]) for table in LOGS),
+        *((table, list(checks.row_faults(table))) for table in SOURCES),
+    ]
+    verdicts = list(chain.from_iterable(run_together(spark, lambda case: run(*case), cases)))
     rows = spark.createDataFrame(
         verdicts, "test_name string, table_name string, failures bigint, status string"
     )

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import operator
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -162,11 +164,12 @@ class CsvExports:
         def load_table(name: str) -> DataFrame:
             return _store(warehouse, name, self.read(name))
 
-        warehouse.replace_table("quality", "csv_load_report", self.report())
-        if table_names is None:
-            self.load_others(warehouse)
         names = table_names or SOURCES
-        return dict(zip(names, run_together(self._spark, load_table, names)))
+        writes = [partial(load_table, name) for name in names]
+        writes.append(partial(warehouse.replace_table, "quality", "csv_load_report", self.report()))
+        if table_names is None:
+            writes.append(partial(self.load_others, warehouse))
+        return dict(zip(names, run_together(self._spark, operator.call, writes)))
 
     def load_others(self, warehouse: Warehouse) -> DataFrame:
         """Replace a table for each file name that is not a source's.

@@ -31,14 +31,14 @@ def test_video_signals_shuffle_each_log_once_by_student(spark, small_tables, cap
 
 def test_the_mart_reads_only_what_it_needs_and_stays_in_the_jvm(spark, small_tables, capsys):
     plan = _plan(marts.activity_engagement(read_logs(spark, small_tables)), capsys)
-    assert len(_shuffle_keys(plan)) == 3
+    assert _shuffle_keys(plan) == ["student_id", "student_id"]
     assert plan.count("regexp_extract(") == 3
     assert not re.search("payload|loaded_at|score|Python|Cartesian|Broadcast", plan)
 
 
 @pytest.mark.parametrize(
     ("slicing", "mart_shuffles", "event_shuffles"), [
-        (skew.UNSLICED, 3, 2), (skew.Slicing((7,)), 6, 5)
+        (skew.UNSLICED, 2, 2), (skew.Slicing((7,)), 6, 5)
     ]
 )
 def test_attribution_scans_each_log_once_and_joins_nothing(

@@ -53,10 +53,7 @@ _CLASS_CHANGE = "|".join(f"[{each}](?=[^{each}])" for each in _CLASSES)
 
 
 def _share(pattern: str) -> str:
-    return f"regexp_count(candidate.value, r'{pattern}') / length(candidate.value)"
-
-
-def _coverage(pattern: str) -> str:
+    """The share of the value's characters that matches of ``pattern`` cover."""
     rest = f"regexp_replace(candidate.value, r'{pattern}', '')"
     return f"1 - length({rest}) / length(candidate.value)"
 
@@ -79,7 +76,7 @@ FEATURES = {
     "digits": _share("[0-9]"),
     "capitals": _share("[A-Z]"),
     "separators": _share("[-_./:]"),
-    "dictionary_coverage": _coverage("(?i)" + "|".join(sorted(DICTIONARY, key=len, reverse=True))),
+    "dictionary_coverage": _share("(?i)" + "|".join(sorted(DICTIONARY, key=len, reverse=True))),
     "issuer_prefix": _has("value", f"^(?:{_ISSUER_PREFIXES})"),
     "template_syntax": _has("value", r"^(?:\$\{|\$[A-Z_]+$|\{\{|<|%\()|\w[(\[]"),
     "assigned": _has("before", r"[:=]\W*$"),

@@ -121,20 +121,21 @@ def _scanned(
         around = F.when(F.size(found) > 0, F.split(whole_text(), CANDIDATE))
         return F.array(F.struct(found.alias("values"), around.alias("gaps")))
 
-    def span(end: Column, at: Column) -> Column:
-        length = F.length(values[at])
-        return F.struct(
-            (end - length).alias("start"), length.alias("length"), scores[at].alias("score")
-        )
-
-    def masked(value: Column, at: Column) -> Column:
-        return F.concat(F.when(scores[at] > threshold, MASK).otherwise(value), gaps[at + 1])
-
-    ends = _running_sums(
-        F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
+    def span(score: Column, at: Column, ends: Column) -> Column:
+        length = F.length(values[at]).alias("length")
+        return F.struct((ends[at] - length).alias("start"), length, score.alias("score"))
+
+    def masked(score: Column, at: Column) -> Column:
+        return F.concat(F.when(score > threshold, MASK).otherwise(values[at]), gaps[at + 1])
+
+    # The scores are walked, never indexed, or the optimizer would compute them anew for each one.
+    lengths = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
+    spans = let(
+        _running_sums(lengths),
+        lambda ends: F.transform(scores, lambda score, at: span(score, at, ends)),
     )
-    secrets = F.filter(F.transform(ends, span), lambda each: each["score"] > threshold)
-    redacted = F.concat(gaps[0], F.concat_ws("", F.transform(values, masked)))
+    secrets = F.filter(spans, lambda each: each["score"] > threshold)
+    redacted = F.concat(gaps[0], F.concat_ws("", F.transform(scores, masked)))
     return (
         docs.select(
             row.alias("row"),

@@ -4,7 +4,7 @@ The operators take documents, a DataFrame with an integer ``doc_id`` and a ``tex
 docstring says otherwise, each one
 
 - gives one result row per input row, also where the id is null or repeated,
-- reads a null text as an empty one, and every text whole, however long it is,
+- reads a null text as an empty one, broken UTF-8 as U+FFFD, and every text whole, however long,
 - ignores columns that it doesn't name, or hands them on unchanged, whatever they are called, and
 - gives an empty result with the usual columns for an empty table.
 """

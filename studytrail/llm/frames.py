@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.operators.lookups import lookup_table
+from studytrail.sources.tables import table_path
 
 ROW_KEY = ["key_id", "key_content"]
 
@@ -15,14 +16,19 @@ BROADCAST_BYTES = "spark.studytrail.llm.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
 
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """Read a table of a data folder with all its columns."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def document_id() -> Column:
     """``doc_id`` as a long."""
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
 def whole_text() -> Column:
-    """``text``, with null read as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """``text``, with null read as empty and any bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
 def row_key(content_hash: Column) -> list[Column]:

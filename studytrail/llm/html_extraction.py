@@ -42,7 +42,8 @@ def extract_articles(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
             texts = (article_text(html or "", sigma) for html in batch["html"].to_pylist())
             yield batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
-    typed = pages.selectExpr("bigint(page_id) page_id", "string(url) url", "string(html) html")
+    html = "make_valid_utf8(string(html)) AS html"
+    typed = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", html)
     return typed.mapInArrow(extract, "page_id long, url string, text string")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.llm.decontamination import build_index, measure_contamination
+from studytrail.llm.frames import read_corpus_table
 from studytrail.llm.html_extraction import extract_articles
 from studytrail.llm.jaccard_join import jaccard_join
 from studytrail.llm.language_id import identify_languages, train_language_model
@@ -16,7 +17,6 @@ from studytrail.llm.secret_scan import scan_secrets, train_forest
 from studytrail.llm.sentence_pieces import encode_pieces
 from studytrail.llm.token_files import read_token_files, write_token_files
 from studytrail.session import scratch_folder
-from studytrail.sources.tables import table_path
 
 # Tokenizer files in the folder that TOKENIZER_DIR names.
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -27,11 +27,6 @@ END_OF_DOCUMENT = 1
 PROXIMITY_WORDS = 2
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read a table of the corpus with all its columns."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def token_file_listing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the documents as token files, and list each one's place and checksum from the files."""
     folder = output or scratch_folder(spark, "tokens")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from studytrail.llm.jobs import read_corpus_table
 from studytrail.llm.secret_scan import MASK
 from studytrail.session import materialize
 from tests.llm.corpus import documents, odd_rows, prose, write_corpus
@@ -33,6 +32,4 @@ def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path):
 
 
 def test_no_documents_give_no_tokens(spark, tmp_path):
-    folder = write_corpus(tmp_path, [])
-    assert read_corpus_table(spark, folder).isEmpty()
-    assert corpus_pipeline.run(spark, folder).isEmpty()
+    assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()

@@ -76,3 +76,9 @@ def test_the_digests_of_the_sample_documents(spark, small_tables):
             (doc_id, len(ids), *(hashlib.sha256(each).hexdigest() for each in contents))
         )
     assert_rows(jobs.piece_round_trip(spark, small_tables).drop("offsets_sha256"), expected)
+
+
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert encode_pieces(docs, jobs.PIECE_MODEL, round_trip=True).first().decoded == "a\ufffdb"

@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from studytrail.llm import jobs
+from studytrail.llm.__main__ import main
 from studytrail.llm.batches import bounded, read_tokenizer
 from studytrail.llm.token_files import read_manifest, read_token_files, write_token_files
 from studytrail.llm.word_cache import WordCache
@@ -68,6 +69,13 @@ def test_the_listing_of_the_sample_documents(spark, small_tables):
     assert_rows(jobs.token_file_listing(spark, small_tables), expected)
 
 
+def test_the_command_keeps_the_files_and_their_listing(spark, tmp_path, small_tables):
+    main(["token_file_listing", "--tables", small_tables, "--output", str(tmp_path)])
+    listed = spark.read.parquet(f"{tmp_path}/result").drop("ids_crc32")
+    assert_rows(read_token_files(spark, f"{tmp_path}/files").drop("ids"), listed)
+    assert listed.count() == len(sample_documents(small_tables))
+
+
 def test_a_full_word_cache_starts_afresh_and_stays_right():
     cache = WordCache(lambda words: pa.array([word.encode() * 2 for word in words]), capacity=16)
     for seed in range(30):

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.llm.decontamination import drop_contaminated
+from studytrail.llm.frames import read_corpus_table
 from studytrail.llm.jaccard_join import drop_near_duplicates
-from studytrail.llm.jobs import PIECE_MODEL, read_corpus_table
+from studytrail.llm.jobs import PIECE_MODEL
 from studytrail.llm.quality_rules import clean_documents
 from studytrail.llm.secret_examples import starter_findings
 from studytrail.llm.secret_scan import redact_secrets, train_forest

@@ -130,8 +130,12 @@ def _theme_of_each_text(written: DataFrame, help_total: int, other_total: int) -
         .where((in_help >= _LEAST_THEME_MESSAGES) & (lift >= _LEAST_THEME_LIFT))
         .select("theme", weight.alias("weight"))
     )
-    return (
+    best = materialize(
         join_by_key(uses(texts.where(in_help > 0)), telling, ["theme"])
-        .groupBy("text_id")
+        .groupBy("text_id", in_help)
         .agg(F.max(F.struct("weight", "theme"))["theme"].alias("theme"))
     )
+    # Among many phrases some look telling by chance, but most of their texts have a better one.
+    chosen = best.groupBy("theme").agg(F.sum(in_help).alias("in_help"))
+    recurring = chosen.where(in_help >= _LEAST_THEME_MESSAGES).select("theme")
+    return join_by_key(best.drop("in_help"), recurring, ["theme"])

@@ -71,6 +71,10 @@ class Table:
         """The folders that hold the current rows, as plain Parquet."""
         return self._locations(self._latest().folders)
 
+    def schema(self) -> StructType:
+        """The current columns."""
+        return self._latest().schema
+
     def pattern(self) -> str:
         """All ``folders`` as one path."""
         latest = self._latest()

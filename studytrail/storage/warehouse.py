@@ -137,11 +137,11 @@ class Warehouse:
         return names
 
     def _publish_result(self, layer: str, name: str, result: Result) -> str:
-        files = result.table.pattern()
-        shown = result.read().schema
+        files, schema = result.table.pattern(), result.table.schema()
+        shown = StructType([field for field in schema if field.name not in result.hidden])
         if result.condition == "true":
             return self.publish_folder(layer, name, files, shown)
-        stored = self.publish_folder(layer, f"{name}_stored", files, result.table.read().schema)
+        stored = self.publish_folder(layer, f"{name}_stored", files, schema)
         columns = ", ".join(map(identifier, shown.names))
         query = f"SELECT {columns} FROM {stored} WHERE {result.condition}"
         return self.publish_view(layer, name, query)

@@ -32,6 +32,8 @@ def bounded(
         firsts = np.flatnonzero(np.diff(parts, prepend=-1))
         for first, end in itertools.pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+    # A worker outlives its task, and would otherwise sit on this memory while it is idle.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8_values(texts: pa.Array) -> list[bytes]:

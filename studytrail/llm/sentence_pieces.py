@@ -48,7 +48,7 @@ class PieceCodec:
             [1 if self._model.is_byte(each) else _width(pieces[each]) for each in ids], np.int32
         )
         self._by_word = not any(SPACE_SYMBOL in piece.lstrip(SPACE_SYMBOL) for piece in pieces)
-        self._words = WordCache(self._cut)
+        self._words = WordCache(self._cut, capacity=2**20)
         self._begin, self._end = _mark(self._model.bos_id()), _mark(self._model.eos_id())
 
     def encode(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -57,7 +57,8 @@ def article_text(html: str, sigma: float = 1.0) -> str:
     ratios = plain / np.array([max(1, line.tags) for line in lines])
     density = smooth(np.log1p(ratios), sigma)
     dense = plain * (density >= min(threshold(density), density[plain > 0].max()))
-    region = _region(lines, _core(lines, dense, eligible))
+    title = max((at for at in np.flatnonzero(eligible) if _is_title(lines[at])), default=None)
+    region = _region(lines, _core(lines, dense, title), title)
     kept = [at for at in region if eligible[at] and not _is_navigation(lines, at)]
     return "\n".join(lines[at].text for at in _with_title(lines, kept, region, eligible))
 
@@ -114,7 +115,7 @@ def _container(line: Line) -> Element:
     return line.element.container or line.element
 
 
-def _core(lines: list[Line], dense: np.ndarray, eligible: np.ndarray) -> list[int]:
+def _core(lines: list[Line], dense: np.ndarray, title: int | None) -> list[int]:
     """Of the groups of dense lines that are marked up alike, the one that is most like an article.
 
     Text counts for more if it follows the title, and for less if it is scattered over many
@@ -124,26 +125,42 @@ def _core(lines: list[Line], dense: np.ndarray, eligible: np.ndarray) -> list[in
     for at in np.flatnonzero(dense):
         container = _container(lines[at])
         alike[container.kind, container is lines[at].element].append(at)
-    titles = [at for at in np.flatnonzero(eligible) if _is_title(lines[at])]
 
     def weight(group: list[int]) -> float:
-        follows_title = bool(titles) and any(0 < at - titles[-1] <= _TITLE_REACH for at in group)
+        follows_title = title is not None and any(0 < at - title <= _TITLE_REACH for at in group)
         containers = {_container(lines[at]) for at in group}
         return dense[group].sum() * (_TITLE_BONUS if follows_title else 1) / len(containers) ** 0.5
 
     return max(alike.values(), key=weight)
 
 
-def _region(lines: list[Line], core: list[int]) -> range:
-    """The lines of the smallest element around ``core``, or of the article that this lies in."""
+def _region(lines: list[Line], core: list[int], title: int | None) -> range:
+    """The lines of the smallest element around ``core`` that can be the whole article."""
     root = _container(lines[core[0]])
-    while root.end <= core[-1] or (root.in_article and not root.is_article):
+    while root.end <= core[-1]:
         root = root.parent
+    if title is not None and _leads_into(lines, title, root):
+        root = _container(lines[title])
+    # The main part of a page may hold more than the article, which is then known by its title.
+    has_title = title is not None and root.first <= title < root.end and root.tag == "div"
+    declared = root
+    while declared.in_article and not declared.is_article:
+        declared = declared.parent
+    if declared.tag == "article" or not has_title:
+        root = declared
     if root.tag in ("", "html", "body"):
         return _prose_around(lines, core[0], core[-1] + 1)
     return range(root.first, root.end)
 
 
+def _leads_into(lines: list[Line], title: int, part: Element) -> bool:
+    """Whether ``part``, say a table, lies among paragraphs that stand beside the title."""
+    outer = _container(lines[title])
+    beside = (line for line in lines[title : outer.end] if _container(line) is outer)
+    is_around = outer.first <= part.first and part.end <= outer.end
+    return is_around and sum(line.element.tag == "p" for line in beside) > 1
+
+
 def _with_title(
     lines: list[Line], kept: list[int], region: range, eligible: np.ndarray
 ) -> list[int]:

@@ -151,7 +151,8 @@ class _LineReader(HTMLParser):
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent, is_inline = self._innermost, tag not in _BLOCKS
         is_article = bool(_ARTICLES & {tag, attributes.get("role")})
-        is_furniture = tag in _FURNITURE or (tag not in _ROOTS and _is_named_furniture(attributes))
+        is_reply = tag == "article" and self._open[tag] > 0
+        is_furniture = tag in _FURNITURE or is_reply or _is_named_furniture(tag, attributes)
         # Inside a listing, a class such as "comment" only colours the code.
         is_inline_furniture = is_inline and is_furniture and not self._open["pre"]
         is_unseen = tag in _UNSEEN or is_inline_furniture or _is_hidden(attributes)
@@ -205,8 +206,12 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     )
 
 
-def _is_named_furniture(attributes: dict[str, str | None]) -> bool:
-    for attribute in attributes.keys() & {"class", "id", "role"}:
+def _is_named_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
+    if tag in _ROOTS:
+        return False
+    # A heading's id is just its text, such as related-work.
+    telling = {"class"} if tag in HEADINGS else {"class", "id", "role"}
+    for attribute in attributes.keys() & telling:
         for name in (attributes[attribute] or "").split():
             words = {word.lower() for word in _NAME_WORD.findall(name)}
             if words & _FURNITURE_WORDS and not words & _DESCRIBING_WORDS:

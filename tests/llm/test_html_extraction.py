@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from studytrail.llm import jobs
 from studytrail.llm.html_extraction import article_text, extract_articles, smooth, threshold
@@ -37,6 +39,10 @@ LAYOUTS = {
     "much chatter": f'<div>{LINKS}</div><div><div class="k">{CHATTER}</div><div class="l">{TITLE}'
     f'{BODY}</div><div class="m">{f"<div><b>Reader</b>{CHATTER}</div>" * 6}</div></div>',
     "own header": f"<header><h1>Site</h1></header><div><header>{TITLE}</header>{BODY}</div>",
+    "in main": f'<main><div class="a">{TITLE}{BODY}</div><div class="b">{REMARKS}</div></main>',
+    "replies": f"<article>{TITLE}{BODY}<article>{CHATTER}</article></article>",
+    "around a table": f"<div>{TITLE}<table><tr><td>{BLOCKS[1]}</table><p>{BLOCKS[2]}</p><table>"
+    f"<tr><td>{BLOCKS[3]}<td>{BLOCKS[4]}</table><p>{BLOCKS[5]}</p></div><div>Imprint</div>",
     "title outside": f'<div>{LINKS}</div><div>{TITLE}<div class="text">{BODY}</div></div>',
     "bare": f"{LINKS}{TITLE}{BODY}<div>{LINKS}</div><div>All rights reserved.</div>",
     "table": f'<table><tr><td class="l">{LINKS}<td>{TITLE}{BODY}</table><div>Imprint</div>',
@@ -72,6 +78,16 @@ def test_small_and_broken_pages(page, text):
     assert article_text(page) == text
 
 
+TAGS = "p h1 a li td div span main article header nav form script svg body br".split()
+SOUP = [f"<{form % tag}>" for tag in TAGS for form in ("%s", "/%s", "%s/", "%s class=ad href")]
+
+
+@given(st.lists(st.sampled_from([*SOUP, "<!--", "<", "&#x110000;", " ", *["some words"] * 20])))
+def test_any_soup_of_tags_gives_tidy_lines(parts):
+    text = article_text("".join(parts))
+    assert not text or all(line == " ".join(line.split()) != "" for line in text.split("\n"))
+
+
 def test_smoothing_lifts_a_short_line_among_long_ones_over_the_threshold():
     density = smooth(np.array([0, 0, 0, 0, 6, 6, 1, 6, 6, 0, 0, 0, 3, 0, 0.0]), sigma=1)
     assert np.flatnonzero(density >= threshold(density)).tolist() == [4, 5, 6, 7, 8]

@@ -180,7 +180,7 @@ def _search(index: DataFrame, windows: DataFrame, slop: int) -> DataFrame:
         .drop("frequency")
     )
     suspects = join_side(anchors.select(*ROW_KEY).distinct())
-    in_suspects = index.join(suspects, ROW_KEY, "left_semi").join(terms, "term", "left_semi")
+    in_suspects = postings.join(suspects, ROW_KEY, "left_semi")
     place = [*ROW_KEY, "doc_id", "phrase", "start", "length"]
     return (
         _look_up(wanted, in_suspects, slop)

@@ -84,22 +84,35 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One row of each class of ``jaccard_join``, that of the least id, with all its columns."""
-    classes = _classes(docs, _sign(docs, forest), forest)
-    verdicts = join_side(classes.selectExpr("digest", "class_id", "digest = class_digest AS stays"))
+    signed = _sign(docs, forest)
+    is_first = F.expr("digest = class_digest AND doc_id <=> class_id")
+    members = materialize(
+        signed.groupBy("digest", "doc_id")
+        .count()
+        .join(join_side(_classes(docs, signed, forest)), "digest")
+        .where(~is_first | (F.col("count") > 1))
+        .select(_identity("doc_id"), is_first.alias("is_repeated_first"))
+    )
     rows = docs.select(_digest(), document_id(), F.struct("*").alias("row"))
-    single = rows.join(verdicts, "digest", "left_anti")
-    first = _rows_with_id(rows, verdicts.where("stays"), "class_id")
-    return single.select("row.*").union(first.select("row.*"))
+    rows = rows.select(_identity("doc_id"), "row")
+    others = rows.join(join_side(members.select("identity")), "identity", "left_anti")
+    once = _one_row_each(rows, join_side(members.where("is_repeated_first")))
+    return others.select("row.*").union(once.select("row.*"))
 
 
 def _digest() -> Column:
     return F.unhex(F.md5(whole_text())).alias("digest")
 
 
-def _rows_with_id(rows: DataFrame, texts: DataFrame, wanted_id: str) -> DataFrame:
-    """One row for each of ``texts``. Joining on the id too spreads a large group of copies."""
-    same = (F.col("digest") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col(wanted_id))
-    return rows.join(texts.withColumnRenamed("digest", "wanted"), same).dropDuplicates(["digest"])
+def _identity(doc_id: str) -> Column:
+    """A row's text and id as one key. With the id in it, a large group of copies is no hot key."""
+    return F.struct("digest", F.col(doc_id).alias("id")).alias("identity")
+
+
+def _one_row_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Repeats are folded by another key than the join's, so that Spark may split a hot one."""
+    found = rows.join(wanted, "identity").withColumn("text_digest", F.col("identity.digest"))
+    return found.dropDuplicates(["text_digest"]).drop("text_digest")
 
 
 def _sign(docs: DataFrame, forest: Forest) -> DataFrame:
@@ -153,10 +166,9 @@ def _search(docs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     members = join_side(_cells(leaves, texts, forest))
     paths = leaves.join(members, "digest").select("tree", "label", "cell").distinct()
     tries = materialize(paths.orderBy("tree", "label"))
-    rows = docs.select(_digest(), document_id(), whole_text())
-    contents = materialize(
-        _rows_with_id(rows, members, "first_id").select("cell", "digest", "copies", "text")
-    )
+    rows = docs.select(_digest(), document_id(), whole_text()).select(_identity("doc_id"), "text")
+    firsts = members.select(_identity("first_id"), "cell", "digest", "copies")
+    contents = materialize(_one_row_each(rows, firsts).drop("identity"))
     meetings = materialize(_meetings(tries, depths))
     found, weakest = [], None
     for depth in depths:

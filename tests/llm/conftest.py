@@ -1,10 +1,20 @@
 from __future__ import annotations
 
+import hypothesis
 import pytest
 
 from studytrail.llm.frames import BROADCAST_BYTES
 from studytrail.session import settings
 
+# The same examples each time, however busy Spark keeps the machine.
+hypothesis.settings.register_profile(
+    "repeatable",
+    derandomize=True,
+    deadline=None,
+    suppress_health_check=[hypothesis.HealthCheck.too_slow],
+)
+hypothesis.settings.load_profile("repeatable")
+
 
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_join(request, spark):

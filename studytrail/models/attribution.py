@@ -148,6 +148,5 @@ def attributed_assessments(
     messages: DataFrame, assessments: DataFrame, rules: Rules = DEFAULT_RULES, *, slicing: Slicing
 ) -> DataFrame:
     """``assessment_events`` straight from the logs."""
-    return assessment_events(
-        assessments, activity_windows(messages, rules, slicing=slicing), slicing=slicing
-    )
+    windows = activity_windows(messages, rules, slicing=slicing)
+    return assessment_events(assessments, windows, slicing=slicing)

@@ -79,7 +79,8 @@ class Build:
         model = self.models[name]
         if model.materialized == "table":
             return self.warehouse.table(model.layer, name).exists()
-        is_listed = self.warehouse.spark.catalog.tableExists(self.relation(name))
+        # A view of this name that reads something else was published by another job.
+        is_listed = self.relation(model.inputs[0]) in self.warehouse.view_query(model.layer, name)
         return is_listed and all(map(self.exists, model.inputs))
 
     def read(self, name: str) -> DataFrame:
@@ -221,10 +222,11 @@ def _use_as_it_is(run: Build, model: Model) -> bool:
     return True
 
 
-def attach(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
+def attach(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> set[str]:
     """List all models, loaded tables, job results and growing tables of a warehouse for SQL.
 
-    This is for sessions without a metastore. Give the ``rules`` that the build had.
+    This is for sessions without a metastore. Give the ``rules`` that the build had. Returns the
+    names of the models that were found.
     """
     for layer in _SIDE_LAYERS:
         for name in warehouse.table_names(layer):
@@ -237,6 +239,7 @@ def attach(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
         elif run.usable.issuperset(model.inputs):
             _publish_view(run, model)
             run.usable.add(model.name)
+    return run.usable
 
 
 def bronze_folders(warehouse: Warehouse) -> list[str]:

@@ -97,10 +97,8 @@ def gold_models(rules: Rules = DEFAULT_RULES) -> list[Model]:
     bronze in one pass instead, without removing repeats or numbering sessions.
     """
 
-    def table(name: str, rows: Callable[..., DataFrame], *inputs: str, **options) -> Model:
-        return Model(
-            name, "gold", "table", inputs, partial(rows, rules=rules), rules=rules, **options
-        )
+    def table(name: str, rows: Callable[..., DataFrame], *inputs: str) -> Model:
+        return Model(name, "gold", "table", inputs, partial(rows, rules=rules), rules=rules)
 
     def from_bronze(*logs: DataFrame, rules: Rules) -> DataFrame:
         return marts.activity_engagement(Logs(*logs), rules)
@@ -108,7 +106,7 @@ def gold_models(rules: Rules = DEFAULT_RULES) -> list[Model]:
     direct = Shortcut(table(ENGAGEMENT, from_bronze, *map(bronze_name, LOGS)), silver_models(rules))
     signals = (MESSAGE_SIGNALS, VIDEO_SIGNALS, ASSESSMENT_SIGNALS)
     return [
-        table(ENGAGEMENT, marts.engagement_from_silver, SPINE, *signals, shortcut=direct),
+        replace(table(ENGAGEMENT, marts.engagement_from_silver, SPINE, *signals), shortcut=direct),
         table(FUNNEL, marts.activity_funnel, ENGAGEMENT),
         table(CUMULATIVE, marts.cumulative_engagement, bronze_name(ROSTER), ENGAGEMENT),
     ]
@@ -123,7 +121,8 @@ def select(
     models: Sequence[Model], names: Iterable[str], upstream: bool = False, downstream: bool = False
 ) -> list[str]:
     """The named models, with all that they read or feed if asked, in the order of ``models``."""
-    read, fed = set(names := list(names)), set(names)
+    read = set(names)
+    fed = read.copy()
     if unknown := read - {model.name for model in models}:
         raise ValueError(f"there is no model named {min(unknown)}")
     for model in reversed(models):

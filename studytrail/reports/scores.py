@@ -139,6 +139,5 @@ def watch_correlation(logs: Logs, min_pairs: int = 5, rules: Rules = DEFAULT_RUL
 def _quiz_scores_with_viewing(logs: Logs, rules: Rules, *, slicing: Slicing) -> DataFrame:
     assessed = attributed_assessments(logs.messages, logs.assessments, rules, slicing=slicing)
     scores = latest_percentages(assessed, "quiz").where(present("percent"))
-    return scores.join(
-        video_rollup(logs.messages, logs.video, rules, slicing=slicing), PAIR, "left"
-    )
+    viewing = video_rollup(logs.messages, logs.video, rules, slicing=slicing)
+    return scores.join(viewing, PAIR, "left")

@@ -137,7 +137,9 @@ class Table:
         return self.unused_folders(keep_previous=False)
 
     def _add(self, rows: DataFrame, label: str | None) -> None:
-        if (before := self._commits.latest()) is None or self.has(label):
+        if self.has(label):
+            return
+        if (before := self._commits.latest()) is None:
             return self.replace(rows, label)
         written = self._write(rows, before.buckets)
         known = before.schema

@@ -167,6 +167,13 @@ class Warehouse:
             self.spark.sql(f"CREATE OR REPLACE VIEW {relation} AS {query}")
             return relation
 
+    def view_query(self, layer: str, name: str) -> str:
+        """The query of a catalog view; empty if there is none of this name."""
+        relation = self.relation(layer, name)
+        if not self.spark.catalog.tableExists(relation):
+            return ""
+        return dict(self._describe(relation)).get("View Text", "")
+
     @contextmanager
     def _changing(self, layer: str, name: str) -> Iterator[str]:
         """Give a relation's name, with its namespace in place and other threads kept out."""
@@ -176,10 +183,13 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {location}")
             yield self.relation(layer, name)
 
+    def _describe(self, relation: str) -> list[tuple[str, str]]:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {relation}").collect()
+        return [(row.col_name, row.data_type) for row in rows]
+
     def _columns(self, relation: str) -> list[tuple[str, str]]:
         """The columns of an external table. Replacing any other would cost someone their files."""
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {relation}").collect()
-        described = [(row.col_name, row.data_type) for row in rows]
+        described = self._describe(relation)
         if ("Type", "EXTERNAL") not in described:
             raise ValueError(f"{relation} is taken by a view or a managed table")
         return described[: described.index(("", ""))]

@@ -118,3 +118,13 @@ def test_loading_csv_files_leaves_the_views_of_another_job_alone(spark, awkward_
     before = silver_activity_windows(spark, awkward_tables).count()
     load_csv_messages(spark, awkward_tables)
     assert spark.table(f"silver.{layers.WINDOWS}").count() == before
+
+
+def test_a_partial_build_does_not_read_the_view_of_another_job(
+    spark, tmp_path, sources, awkward_tables
+):
+    warehouse = Warehouse(spark, str(tmp_path))
+    first = build(warehouse, sources).checked().read(layers.ENGAGEMENT).collect()
+    silver_activity_windows(spark, awkward_tables)
+    again = build(warehouse, {}, selected=[layers.ENGAGEMENT]).checked()
+    assert_rows(again.read(layers.ENGAGEMENT), first)

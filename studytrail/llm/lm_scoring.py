@@ -51,8 +51,8 @@ class Interpolation:
     order: int = 3
     deleted_one_in: int = 10
     """One in so many training documents, chosen by hash, is deleted to learn the weights."""
-    block_bytes: int = 6 * 2**20
-    shard_tokens: int = 2_000_000
+    block_bytes: int = 4 * 2**20
+    shard_tokens: int = 1_000_000
 
     def __post_init__(self) -> None:
         if not 1 <= self.order <= 5:

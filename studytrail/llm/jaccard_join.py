@@ -10,6 +10,10 @@ Pairs of texts never become rows. Copies are folded into one text first. Texts t
 forest are gathered into cells of bounded size, and one task compares two cells exactly and reports
 only a count and a representative per text. Every pair of texts belongs to one pair of cells, so it
 is counted once, and a large group of near copies is spread over many tasks.
+
+Dropping near copies needs the classes but not every link. There, each cell is first compared with
+one other, and many texts that this connects form a crowd. No further link inside a crowd can change
+a class, so its cells don't meet each other, and the work grows only as fast as the crowd does.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ from studytrail.session import materialize, materialize_and_measure
 
 _SHINGLES_PER_PLACE = 1000
 _STEPS_PER_REGION = 3
+_CELLS_PER_PARENT = 8
+_NO_CROWD = 0
 
 
 @dataclass(frozen=True)
@@ -73,8 +79,9 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     names a class only if that has no other.
     """
     signed = _sign(docs, forest)
+    classes = _classes(docs, signed, forest, every_link=True)
     other_copies = F.coalesce(F.col("copies") - 1, F.lit(0))
-    return signed.join(join_side(_classes(docs, signed, forest)), "digest", "left").select(
+    return signed.join(join_side(classes), "digest", "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         (other_copies + F.coalesce("near_copies", F.lit(0))).alias("n_links"),
@@ -89,7 +96,7 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     members = materialize(
         signed.groupBy("digest", "doc_id")
         .count()
-        .join(join_side(_classes(docs, signed, forest)), "digest")
+        .join(join_side(_classes(docs, signed, forest, every_link=False)), "digest")
         .where(~is_first | (F.col("count") > 1))
         .select(_identity("doc_id"), is_first.alias("is_repeated_first"))
     )
@@ -136,14 +143,17 @@ def _sign(docs: DataFrame, forest: Forest) -> DataFrame:
     return materialize(texts.mapInArrow(sign, columns))
 
 
-def _classes(docs: DataFrame, signed: DataFrame, forest: Forest) -> DataFrame:
-    """The texts that have copies or links, each with the least row of its class."""
+def _classes(docs: DataFrame, signed: DataFrame, forest: Forest, every_link: bool) -> DataFrame:
+    """The texts that have copies or links, each with the least row of its class.
+
+    Without ``every_link`` the classes are the same, but ``near_copies`` is no exact count.
+    """
     texts = materialize(
         signed.where(F.col("size") > 0)
         .groupBy("digest", "size", "labels")
         .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
     )
-    links = _search(docs, texts, forest)
+    links = _search(docs, texts, forest, every_link)
     components = connected_components(links.select("digest", "representative"))
     linked = materialize(
         texts.select("digest", "copies", "first_id")
@@ -159,18 +169,24 @@ def _classes(docs: DataFrame, signed: DataFrame, forest: Forest) -> DataFrame:
     return linked.join(join_side(firsts), "component").drop("component", "first_id")
 
 
-def _search(docs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+def _search(docs: DataFrame, texts: DataFrame, forest: Forest, every_link: bool) -> DataFrame:
     """Climb the trees, comparing at each level the cells that meet there for the first time."""
     depths = forest.depths()
     leaves = _leaves_with_company(texts, depths[-1])
-    members = join_side(_cells(leaves, texts, forest))
-    paths = leaves.join(members, "digest").select("tree", "label", "cell").distinct()
-    tries = materialize(paths.orderBy("tree", "label"))
+    cells = _cut_into_cells(_line_up(leaves, texts), forest)
+    members = join_side(cells.select("digest", "first_id", "copies", "cell", "crowd"))
     rows = docs.select(_digest(), document_id(), whole_text()).select(_identity("doc_id"), "text")
     firsts = members.select(_identity("first_id"), "cell", "digest", "copies")
     contents = materialize(_one_row_each(rows, firsts).drop("identity"))
-    meetings = materialize(_meetings(tries, depths))
     found, weakest = [], None
+    if not every_link and not (spanning := materialize(_spanning_pairs(cells))).isEmpty():
+        # The links that stay unseen inside a crowd may be as weak as any.
+        found, weakest = [materialize(_verify(spanning, contents, forest))], forest.threshold
+        cells = _cut_into_cells(_gather_crowds(cells, found[0], forest), forest)
+        members = join_side(cells.select("digest", "cell", "crowd"))
+        contents = contents.drop("cell").join(members.drop("crowd"), "digest")
+    paths = leaves.join(members, "digest").select("tree", "label", "cell", "crowd").distinct()
+    meetings = materialize(_meetings(materialize(paths.orderBy("tree", "label")), depths))
     for depth in depths:
         pairs = meetings.where(F.col("depth") == depth)
         links, seen = materialize_and_measure(
@@ -195,12 +211,12 @@ def _leaves_with_company(texts: DataFrame, depth: int) -> DataFrame:
     return materialize(leaves.join(join_side(shared), "node"))
 
 
-def _cells(leaves: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """Line the texts up so that those that meet stand together, and cut the line into cells.
+def _line_up(leaves: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give the texts an order in which those that meet stand together.
 
     A text's ``home`` is the least text that it meets, and its ``region`` the least within a few
-    such steps. Texts at the edge of a crowd so fill cells together, instead of each meeting it
-    alone.
+    such steps. Texts at the edge of a large group so fill cells together, instead of each meeting
+    it alone.
     """
     reached = [leaves.select("digest").distinct().withColumn("least", F.xxhash64("digest"))]
     for _ in range(_STEPS_PER_REGION):
@@ -209,24 +225,59 @@ def _cells(leaves: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
         )
         met = leaves.join(join_side(nodes), "node")
         reached.append(materialize(met.groupBy("digest").agg(F.min("least").alias("least"))))
-    members = (
+    return (
         texts.drop("labels")
         .join(reached[1].toDF("digest", "home"), "digest")
         .join(reached[-1].toDF("digest", "region"), "digest")
+        .withColumn("crowd", F.lit(_NO_CROWD).cast("long"))
     )
+
+
+def _cut_into_cells(texts: DataFrame, forest: Forest) -> DataFrame:
+    """Give each lined-up text its ``cell``, and that cell's ``number`` in its region or crowd."""
     places = F.ceil(F.col("size") / _SHINGLES_PER_PLACE)
-    lined_up = with_running_total(members, ["region"], ["home", "digest"], places)
-    cell = F.xxhash64("region", F.ceil(F.col("running_total") / forest.cell_places))
-    return lined_up.select("digest", "first_id", "copies", cell.alias("cell"))
+    return (
+        with_running_total(texts, ["region", "crowd"], ["home", "digest"], places)
+        .withColumn("number", F.ceil(F.col("running_total") / forest.cell_places))
+        .withColumn("cell", _cell(F.col("number")))
+        .drop("running_total", "group_total")
+    )
+
+
+def _cell(number: Column) -> Column:
+    return F.xxhash64("region", "crowd", number)
+
+
+def _spanning_pairs(cells: DataFrame) -> DataFrame:
+    """Pairs that join a region's cells into a shallow tree, in which no cell has many partners."""
+    ends = F.col("cell"), _cell(F.ceil((F.col("number") - 1) / _CELLS_PER_PARENT))
+    pairs = F.least(*ends).alias("left"), F.greatest(*ends).alias("right")
+    return cells.where(F.col("number") > 1).select(*pairs).distinct()
+
+
+def _gather_crowds(cells: DataFrame, links: DataFrame, forest: Forest) -> DataFrame:
+    """Set the ``crowd`` of the texts that ``links`` connect with more than a cell can hold."""
+    components = connected_components(links.select("digest", "representative"))
+    large = components.groupBy("component").count().where(F.col("count") > forest.cell_places)
+    crowds = components.join(join_side(large), "component").select(
+        F.col("node").alias("digest"), F.xxhash64("component").alias("crowd")
+    )
+    return cells.drop("crowd").join(crowds, "digest", "left").fillna({"crowd": _NO_CROWD})
 
 
 def _meetings(tries: DataFrame, depths: list[int]) -> DataFrame:
-    """The pairs of cells that share a node, with the ``depth`` of the deepest such node."""
+    """The pairs of cells that share a node but no crowd, with the ``depth`` of the deepest node.
+
+    A cell first finds the other crowds of its node, so the pairs within its own are never formed.
+    """
     levels = (F.struct(F.lit(n).alias("depth"), _prefix(n).alias("prefix")) for n in depths)
-    nodes = materialize(tries.select("tree", "cell", F.inline(F.array(*levels))).distinct())
+    nodes = tries.select("tree", "cell", "crowd", F.inline(F.array(*levels)))
+    nodes, node = materialize(nodes.distinct()), ["tree", "depth", "prefix"]
     return (
-        nodes.withColumnRenamed("cell", "left")
-        .join(nodes.withColumnRenamed("cell", "right"), ["tree", "depth", "prefix"])
+        nodes.withColumnsRenamed({"cell": "left", "crowd": "own_crowd"})
+        .join(nodes.drop("cell").distinct(), node)
+        .where((F.col("crowd") != F.col("own_crowd")) | (F.col("crowd") == _NO_CROWD))
+        .join(nodes.withColumnRenamed("cell", "right"), [*node, "crowd"])
         .where(F.col("left") <= F.col("right"))
         .groupBy("left", "right")
         .agg(F.max("depth").alias("depth"))

@@ -67,12 +67,31 @@ def test_the_sample_documents(spark, medium_tables):
     assert_rows(jobs.near_duplicate_classes(spark, medium_tables), expected)
 
 
+def _first_of_each_class(rows: list[tuple]) -> set[tuple]:
+    return {row for row, found in zip(rows, _brute_force(rows)) if found[0] == found[1]}
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     docs = documents(spark, _corpus())
-    firsts = {row for row, found in zip(_corpus(), _brute_force(_corpus())) if found[0] == found[1]}
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept, documents(spark, firsts))
+    assert_rows(kept, documents(spark, _first_of_each_class(_corpus())))
+
+
+def test_crowds_change_no_class(spark, either_join):
+    kept = drop_near_duplicates(documents(spark, _corpus()), Forest(cell_places=4))
+    assert_rows(kept, documents(spark, _first_of_each_class(_corpus())))
+
+
+def test_a_crowd_is_dropped_with_about_one_comparison_per_cell(spark, monkeypatch):
+    verify, compared = joins._verify, []
+    monkeypatch.setattr(
+        joins, "_verify", lambda *given: compared.append(given[0].count()) or verify(*given)
+    )
+    rows = [(seed, _edited(prose(11, 150), seed, 1)) for seed in range(600)]
+    kept = drop_near_duplicates(documents(spark, rows), Forest(cell_places=5))
+    assert_rows(kept.select("doc_id"), [(0,)])
+    assert sum(compared) <= len(rows) / 5
 
 
 @pytest.mark.parametrize(("edits", "levels"), [(1, 1), (22, 3)])

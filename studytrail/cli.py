@@ -100,7 +100,7 @@ def _build(options: argparse.Namespace) -> bool:
 
 
 def _erase(options: argparse.Namespace) -> bool:
-    """Take the students who ask to be forgotten out of the stored sources and all models."""
+    """Take the students who ask to be forgotten out of the sources, models and other tables."""
     warehouse = _warehouse(options)
     requests = warehouse.spark.read.parquet(options.requests)
     account, left_over = erase_students(warehouse, requests, _rules(options))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from studytrail.functions.times import week_start
 from studytrail.incremental import marks
 from studytrail.plans.layers import bronze_name
+from studytrail.privacy.erased import keep_erased_out
 from studytrail.storage.table import Result, Table
 from studytrail.storage.warehouse import Warehouse
 
@@ -21,6 +22,7 @@ def appended_table(warehouse: Warehouse, log: str) -> Table:
     copy would be in it twice.
     """
     table = warehouse.table("bronze", appended_name(log))
+    keep_erased_out(warehouse, table)
     warehouse.keep_published("bronze", appended_name(log), Result(table))
     return table
 

@@ -12,6 +12,7 @@ from studytrail.incremental import marks
 from studytrail.models import marts, signals
 from studytrail.models.attribution import open_windows
 from studytrail.operators.skew import find_slicing
+from studytrail.privacy.erased import keep_erased_out
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import staging
 from studytrail.sources.schemas import PAIR
@@ -56,6 +57,7 @@ class EngagementMart:
         self._rules = rules
         self._pairs = Table(spark, f"{path}/pairs", key=PAIR)
         self._steps = Table(spark, f"{path}/steps", bucket_by="student_id")
+        self.tables = self._pairs, self._steps
         self.result = Result(self._pairs, _BOOKKEEPING)
 
     def has(self, label: str) -> bool:
@@ -129,6 +131,7 @@ class EngagementMart:
 def open_merged_mart(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> EngagementMart:
     """A warehouse's merged mart, which SQL finds as ``gold.merged_engagement``."""
     mart = EngagementMart(warehouse.spark, warehouse.path("gold", MERGED_ENGAGEMENT), rules)
+    keep_erased_out(warehouse, *mart.tables)
     warehouse.keep_published("gold", MERGED_ENGAGEMENT, mart.result)
     return mart
 

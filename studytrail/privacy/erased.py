@@ -30,6 +30,12 @@ def without_erased(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     return _match(warehouse, rows, "left_anti") if _erased(warehouse).exists() else rows
 
 
+def keep_erased_out(warehouse: Warehouse, *tables: Table) -> None:
+    """Let no write bring these tables a row of a student who is on the list by then."""
+    for table in tables:
+        table.admit = lambda rows: without_erased(warehouse, rows)
+
+
 def with_erased_digest(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Add ``id_digest`` to the rows of students on the list, and null to the others."""
     return _match(warehouse, rows, "left")

@@ -48,8 +48,9 @@ class Commits:
         return Commit(**fields | {"schema": StructType.fromJson(fields["schema"])})
 
     def labelled(self, label: str) -> Commit | None:
-        """The commit with this label, if there is one."""
-        claimed = (self.numbered(int(name)) for name in self._table.names(f"{_claims(label)}/*"))
+        """The newest commit with this label, if there is one."""
+        numbers = map(int, self._table.names(f"{_claims(label)}/*"))
+        claimed = map(self.numbered, sorted(numbers, reverse=True))
         return next((commit for commit in claimed if commit and commit.label == label), None)
 
     def add(self, commit: Commit) -> None:

@@ -41,6 +41,11 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern)) or ()
         return [match.getPath().getName() for match in matches]
 
+    def locations(self, pattern: str) -> list[str]:
+        """The whole paths that match a glob pattern, in order."""
+        matches = self._files.globStatus(self._child(pattern)) or ()
+        return [match.getPath().toString() for match in matches]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern, if any does."""
         matches = self._files.globStatus(self._child(pattern))

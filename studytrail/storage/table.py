@@ -43,6 +43,7 @@ class Table:
     ) -> None:
         self.spark = spark
         self.key = list(key)
+        self.admit: Callable[[DataFrame], DataFrame] = lambda rows: rows
         self.after_commit: Callable[[], object] = lambda: None
         self._bucket_by = bucket_by or next(iter(key), None)
         self._root = Folder(spark, path)
@@ -75,6 +76,10 @@ class Table:
         """The current columns."""
         return self._latest().schema
 
+    def has_buckets(self) -> bool:
+        """Whether the current rows are partitioned."""
+        return any(map(_bucket_of, self._latest().folders))
+
     def pattern(self) -> str:
         """All ``folders`` as one path."""
         latest = self._latest()
@@ -107,10 +112,17 @@ class Table:
             return
         before = self._commits.latest()
         buckets = int(self.spark.conf.get(TABLE_BUCKETS, str(_DEFAULT_BUCKETS)))
-        written = self._write(rows, buckets)
+        written = self._write(self.admit(rows), buckets)
         number = before.number + 1 if before else 1
         self._commit(Commit(number, label, rows.schema, buckets, self._filled(written), written))
 
+    def restate(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the current ones, as if the last write had left them."""
+        before = self._latest()
+        written = self._write(rows, before.buckets)
+        folders = self._filled(written)
+        self._commit(before._replace(number=before.number + 1, folders=folders, written=written))
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, and any new columns they have."""
         if self.key:
@@ -141,7 +153,7 @@ class Table:
             return
         if (before := self._commits.latest()) is None:
             return self.replace(rows, label)
-        written = self._write(rows, before.buckets)
+        written = self._write(self.admit(rows), before.buckets)
         known = before.schema
         schema = StructType([*known, *(new for new in rows.schema if new.name not in known.names)])
         crowding = Counter(map(_bucket_of, before.folders))

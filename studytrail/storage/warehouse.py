@@ -90,6 +90,13 @@ class Warehouse:
         names = Folder(self.spark, f"{self.location}/{self.namespace(layer)}").names("*")
         return [name for name in filter(is_plain_name, names) if self.table(layer, name).exists()]
 
+    def all_tables(self) -> list[Table]:
+        """Every written table of every layer, also those that a job keeps inside its own folder."""
+        root = Folder(self.spark, self.location)
+        commits = root.locations("*/*/commits") + root.locations("*/*/*/commits")
+        tables = (Table(self.spark, folder.removesuffix("/commits")) for folder in commits)
+        return [table for table in tables if table.exists()]
+
     def replace_table(
         self, layer: str, name: str, rows: DataFrame, label: str | None = None
     ) -> DataFrame:

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from studytrail.privacy.erased import keep_erased_out
 from studytrail.session import shared_folder, staging
 from studytrail.sources.csv_exports import CsvExports, table_name_of
 from studytrail.sources.export_files import list_files
@@ -82,6 +83,8 @@ def open_csv_ingest(warehouse: Warehouse, source: str) -> LiveCsvIngest:
     """The table of a source's landed files, which SQL finds as ``bronze.landed_SOURCE``."""
     name = f"landed_{source}"
     live = LiveCsvIngest(warehouse.spark, warehouse.path("bronze", name), source)
+    if source in EXPORT_SCHEMAS:
+        keep_erased_out(warehouse, live.result.table)
     for shown, result in live.results(name).items():
         warehouse.keep_published("bronze", shown, result)
     return live

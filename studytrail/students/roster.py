@@ -12,6 +12,7 @@ from studytrail.operators.joins import join_by_key
 from studytrail.operators.neighbours import with_neighbour, with_row_number
 from studytrail.operators.ranking import with_running_total
 from studytrail.operators.skew import Slicing, per_student
+from studytrail.privacy.erased import keep_erased_out
 from studytrail.storage.table import Result, Table
 from studytrail.storage.warehouse import Warehouse
 
@@ -83,6 +84,7 @@ class CurrentRoster:
 def open_current_roster(warehouse: Warehouse) -> CurrentRoster:
     """A warehouse's current roster, which SQL finds as ``roster.current_roster``."""
     current = CurrentRoster(warehouse.spark, warehouse.path("roster", CURRENT_ROSTER))
+    keep_erased_out(warehouse, current.result.table)
     warehouse.keep_published("roster", CURRENT_ROSTER, current.result)
     return current
 

@@ -1,8 +1,9 @@
 """Removing the lines that a host repeats across its documents, and rejecting what is left empty.
 
 Menus, footers and notices give themselves away by recurring on one site, so lines are counted per
-host. Everything here is built from Spark's own functions. The texts are read once to judge them,
-and only hashes of lines are shuffled; a hot host or line is counted in parts, task by task.
+host. Everything here is built from Spark's own functions. Lines are counted by their hashes, and a
+hot host or line is counted in parts, task by task. The texts are read once to measure them, and
+once more to compare those that may be near copies.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from studytrail.llm.frames import (
     row_key,
     whole_text,
 )
+from studytrail.llm.near_copies import near_copy_groups, sketch
 from studytrail.session import materialize
 
 BASE_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -34,11 +36,11 @@ class QualityLimits:
     """When a line is boilerplate, and when a document is too poor to keep."""
 
     min_line_documents: int = 5
-    """A line in fewer documents of its host always stays, however small the host is."""
-    max_line_share: float = 0.01
-    """A line in a greater share of its host's documents is removed."""
-    max_line_documents: int = 1000
-    """A line in more documents of its host is removed, however large the host is."""
+    """A line in so many different documents of its host is removed, whatever the host's size."""
+    near_copy_similarity: float = 0.8
+    """Texts are near copies from this Jaccard similarity of their shingles on."""
+    min_group_texts: int = 3
+    """So many near copies on one host are a group, whose own lines are not lost."""
     min_words: int = 20
     """A document needs so many words, both before and after lines are removed."""
     min_share_left: float = 0.3
@@ -67,6 +69,10 @@ def judge_quality(
     with no letter or digit is never removed. Copies of one text count as one document, so they are
     left to duplicate detection, and repeated rows change nothing. Null is a host like any other.
     A null or empty text has no words and fails.
+
+    A line is a group's own if it would be under the limit with each group of near copies counted as
+    one document. The first member fit to be kept keeps those lines. So do members that would be
+    kept without them, so that duplicate detection sees no fragments. The others are depleted.
     """
     profiles = materialize(
         docs.select(
@@ -76,28 +82,45 @@ def judge_quality(
             _profile(F.col(host), limits.repeat_window).alias("profile"),
         )
     ).select(*ROW_KEY, "doc_id", "host", "profile.*")
-    lines = profiles.select(*ROW_KEY, "host", F.inline("lines")).where(F.col("line").isNotNull())
-    removals = (
-        lines.join(join_side(_boilerplate(lines, profiles, limits)), "line", "left_semi")
-        .groupBy(*ROW_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("number", "words"))).alias("removed"))
-    )
-    n_words, left = F.col("n_words"), F.col("n_words_left")
+    repeats = _repeated_lines(profiles, docs.select(*_key(host), whole_text()), limits)
+    n_words, repeated = F.col("n_words"), F.col("repeated")
     is_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
-    too_little_left = (left < limits.min_words) | (left < limits.min_share_left * n_words)
+    measured = materialize(
+        profiles.drop("host", "lines", "sketch")
+        .join(repeats, ROW_KEY, "left")
+        .withColumn("base_failed", (n_words < limits.min_words) | is_repetitive)
+    )
+
+    def words_without(lines: Column) -> Column:
+        return n_words - F.coalesce(array_sum(lines["words"]), F.lit(0))
+
+    def is_depleted_without(lines: Column) -> Column:
+        left = words_without(lines)
+        too_little = (left < limits.min_words) | (left < limits.min_share_left * n_words)
+        return (left < n_words) & too_little
+
+    foreign = F.filter(repeated, lambda line: ~line["is_own"])
+    order = F.struct(F.col("doc_id").isNull(), *ROW_KEY)
+    firsts = (
+        measured.where(F.col("group").isNotNull())
+        .where(~F.col("base_failed") & ~is_depleted_without(foreign))
+        .groupBy("group")
+        .agg(F.min(order)["key_content"].alias("key_content"))
+        .select("key_content", F.lit(True).alias("is_first"))
+    )
+    keeps_own = F.col("is_first").isNotNull() | ~is_depleted_without(repeated)
     return (
-        profiles.join(removals, ROW_KEY, "left")
+        measured.join(join_side(firsts), "key_content", "left")
+        .withColumn("removed", F.when(keeps_own, foreign).otherwise(repeated))
         .select(
             "doc_id",
             *BASE_MEASURES,
-            ((n_words < limits.min_words) | is_repetitive).alias("base_failed"),
+            "base_failed",
             F.coalesce("removed.number", F.array()).alias("removed_lines"),
-            (n_words - F.coalesce(array_sum(F.col("removed.words")), F.lit(0))).alias(
-                "n_words_left"
-            ),
+            words_without(F.col("removed")).alias("n_words_left"),
             F.col("key_content").alias("content_hash"),
+            is_depleted_without(F.col("removed")).alias("depleted"),
         )
-        .withColumn("depleted", (left < n_words) & too_little_left)
         .withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
     )
 
@@ -134,26 +157,37 @@ def _key(host: str) -> list[Column]:
     return row_key(F.xxhash64(F.xxhash64(host), whole_text()))
 
 
-def _boilerplate(lines: DataFrame, profiles: DataFrame, limits: QualityLimits) -> DataFrame:
-    """The hashes of the lines that are above their host's limits."""
-    different_texts = F.count_distinct("key_content")
-    hosts = profiles.groupBy("host").agg(different_texts.alias("host_documents"))
-    hosts = hosts.where(F.col("host_documents") >= limits.min_line_documents)
-    limit = F.least(
-        limits.max_line_share * F.col("host_documents"), F.lit(limits.max_line_documents)
+def _repeated_lines(profiles: DataFrame, texts: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The rows with lines that reach the limit: those lines, and the row's ``group``, if any."""
+    lines = profiles.select(*ROW_KEY, F.inline("lines")).where(F.col("line").isNotNull())
+    reaches_limit = F.col("documents") >= limits.min_line_documents
+    counts = lines.groupBy("line").agg(F.count_distinct("key_content").alias("documents"))
+    common = join_side(counts.where(reaches_limit).select("line"))
+    repeated = materialize(lines.join(common, "line", "left_semi"))
+    holders = repeated.groupBy("key_content").agg(F.min("key_id").alias("key_id"))
+    groups = near_copy_groups(
+        profiles.join(join_side(holders), ROW_KEY, "left_semi"),
+        texts,
+        F.regexp_extract_all("text", F.lit(_WORD), 0),
+        limits.near_copy_similarity,
+        limits.min_group_texts,
+    )
+    grouped = repeated.join(join_side(groups), "key_content", "left")
+    confined = (
+        grouped.groupBy("line")
+        .agg(F.count_distinct(F.coalesce("group", "key_content")).alias("documents"))
+        .where(~reaches_limit)
     )
+    is_own = (F.col("group").isNotNull() & F.col("documents").isNotNull()).alias("is_own")
     return (
-        lines.groupBy("host", "line")
-        .agg(different_texts.alias("documents"))
-        .where(F.col("documents") >= limits.min_line_documents)
-        .join(join_side(hosts), "host")
-        .where(F.col("documents") > limit)
-        .select("line")
+        grouped.join(join_side(confined), "line", "left")
+        .groupBy(*ROW_KEY, "group")
+        .agg(F.sort_array(F.collect_set(F.struct("number", "words", is_own))).alias("repeated"))
     )
 
 
 def _profile(host: Column, repeat_window: int) -> Column:
-    """A text's own measures, and the number, hash and word count of each of its lines."""
+    """A text's own measures and sketch, and the number, hash and word count of each line."""
 
     def measure(lines: Column, line_words: Column, words: Column) -> Column:
         def describe(line: Column, number: Column) -> Column:
@@ -174,6 +208,7 @@ def _profile(host: Column, repeat_window: int) -> Column:
         return F.struct(
             *(value.cast("long").alias(name) for name, value in zip(BASE_MEASURES, values)),
             F.transform(lines, describe).alias("lines"),
+            sketch(words).alias("sketch"),
         )
 
     def from_lines(lines: Column) -> Column:

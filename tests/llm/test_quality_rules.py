@@ -7,7 +7,7 @@ import random
 import pytest
 
 from studytrail.llm import definitions, jobs
-from studytrail.llm.quality_rules import QualityLimits, clean_documents, judge_quality
+from studytrail.llm.quality_rules import clean_documents, judge_quality
 from tests.llm.corpus import database, documents, odd_rows, prose, write_corpus
 from tests.support import assert_rows
 
@@ -43,18 +43,31 @@ def test_a_hosts_repeated_lines_go_and_depleted_documents_with_them(spark, eithe
     assert_rows(cleaned.drop("n_chars"), documents(spark, kept).drop("n_chars"))
 
 
-@pytest.mark.parametrize(
-    ("limits", "removed"),
-    [
-        (QualityLimits(max_line_share=0.2), []),
-        (QualityLimits(max_line_share=0.19), [0]),
-        (QualityLimits(max_line_share=0.2, max_line_documents=9), [0]),
-    ],
-)
-def test_the_limit_follows_the_size_of_the_host(spark, limits, removed):
-    rows = [(n, "Read more\n" * (n < 10) + prose(n, 30)) for n in range(50)]
-    judged = judge_quality(documents(spark, rows), limits=limits)
-    assert judged.where("doc_id = 0").first().removed_lines == removed
+@pytest.mark.parametrize("unrelated", [0, 1000])
+def test_the_limit_is_the_same_on_a_host_a_hundred_times_larger(spark, unrelated):
+    rows = [(n, "Read more\n" * (n < 5) + prose(n, 30 if n else 19)) for n in range(6)]
+    rows += [(n, "Sign in\n" * (n < 10) + prose(n, 30)) for n in range(6, 10 + unrelated)]
+    changed = judge_quality(documents(spark, rows)).where("size(removed_lines) > 0 OR NOT kept")
+    found = sorted(changed.select("doc_id", "removed_lines", "kept").collect())
+    assert found == [(n, [0], n > 0) for n in range(5)]
+
+
+def test_one_of_a_group_of_near_copies_stays_without_the_hosts_lines(spark, either_join):
+    story, notice, menu = prose(1, 120), prose(2, 120), "Home | News"
+    rows = [(n, f"{menu}\n{story}\n{prose(100 + n, 2)}") for n in range(30)]
+    rows += [(n, f"{menu}\n{prose(n, 80)}\n{notice}") for n in range(40, 44)]
+    rows += [(n, f"{notice}\n{prose(n, 2)}") for n in range(50, 56)]
+    expected = [(0, f"{story}\n{prose(100, 2)}"), *((n, prose(n, 80)) for n in range(40, 44))]
+    assert_rows(clean_documents(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
+def test_near_copies_outlast_a_page_that_quotes_them_and_leave_no_fragments(spark):
+    story, opening, ending = prose(1, 120), prose(2, 60), prose(3, 60, 60)
+    quoted = [(n, f"{story}\n{prose(100 + n, 2)}") for n in range(1, 5)]
+    edited = [(n, f"{opening}\n{ending} {prose(n, 1)}") for n in range(10, 16)]
+    docs = documents(spark, [(0, f"{prose(4, 200)}\n{story}"), *quoted, *edited])
+    expected = [(0, prose(4, 200)), quoted[0], *edited]
+    assert_rows(clean_documents(docs).select("doc_id", "text"), expected)
 
 
 def test_odd_rows_and_an_empty_table(spark):

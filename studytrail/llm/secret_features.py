@@ -19,6 +19,9 @@ _CANDIDATE_FORMS = (
 )
 CANDIDATE = rf"(?<!\w)(?:{'|'.join(_CANDIDATE_FORMS)})"
 
+# No form matches fewer characters.
+SHORTEST_CANDIDATE = 6
+
 CONTEXT_CHARACTERS = 48
 
 # Words of which names, placeholders and prose are made, and random strings are not.

@@ -7,6 +7,7 @@ turned into SQL, so a scan is one projection of Spark's own functions, with no s
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,7 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.llm.frames import document_id, let, whole_text
-from studytrail.llm.secret_features import CANDIDATE, CONTEXT_CHARACTERS, FEATURE_ARRAY
+from studytrail.llm.secret_features import (
+    CANDIDATE,
+    CONTEXT_CHARACTERS,
+    FEATURE_ARRAY,
+    SHORTEST_CANDIDATE,
+)
 from studytrail.session import materialize_and_measure
 
 MASK = "[SECRET]"
@@ -25,6 +31,9 @@ MASK = "[SECRET]"
 _FINDING = ["value", "before", "after", "path"]
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
+# So many candidates fill a context even if nothing stands between them.
+_NEIGHBOURS = math.ceil(CONTEXT_CHARACTERS / SHORTEST_CANDIDATE)
+
 
 @dataclass(frozen=True)
 class SecretForest:
@@ -110,10 +119,19 @@ def _scanned(
     values, gaps, scores = F.col("values"), F.col("gaps"), F.col("scores")
 
     def in_context(value: Column, at: Column) -> Column:
+        """The text on both sides, other candidates included.
+
+        It is joined from the nearest pieces, since cutting at an offset walks the text from its
+        start for each candidate.
+        """
+        steps = range(1, _NEIGHBOURS + 1)
+        earlier = (F.get(pieces, at - n) for n in reversed(steps) for pieces in (gaps, values))
+        later = (F.get(pieces, at + n) for n in steps for pieces in (gaps, values))
+        width = F.lit(CONTEXT_CHARACTERS)
         return F.struct(
             value.alias("value"),
-            F.right(gaps[at], F.lit(CONTEXT_CHARACTERS)).alias("before"),
-            F.left(gaps[at + 1], F.lit(CONTEXT_CHARACTERS)).alias("after"),
+            F.right(F.concat_ws("", *earlier, gaps[at]), width).alias("before"),
+            F.left(F.concat_ws("", *later), width).alias("after"),
             "path",
         )
 

@@ -130,6 +130,7 @@ def _kinds(draw: _Draws) -> list[tuple[bool, str, str, str, str]]:
     as_other = draw.either(prose, prose, assigned(_NEUTRAL_NAMES))
     in_address = draw.text(["postgres://app:", "url = mysql://root:", "at https://deploy:"])
     told = draw.text(["Authorization: Bearer ", "the token is ", "my password is ", "api key "])
+    after_key = text_literal("-----END PRIVATE KEY-----\n")
 
     password = f"concat({draw.letters(6, 14)}, {draw.text('!#*-7')}, {draw.digits(2)})"
     public = draw.key_block("PUBLIC KEY", "CERTIFICATE")
@@ -152,4 +153,5 @@ def _kinds(draw: _Draws) -> list[tuple[bool, str, str, str, str]]:
         (False, _placeholder(draw), draw.either(as_other, as_secret, in_address), after, path),
         (False, long_word, draw.either(as_other, as_other, told), after, path),
         (False, number, draw.either(as_other, as_harmless), after, path),
+        (False, public, draw.either(after_key, after_key, as_other, as_harmless), after, path),
     ]

@@ -7,13 +7,20 @@ Telling those from credentials is the job of a classifier over the features belo
 from __future__ import annotations
 
 _NOT_IN_VALUE = r"\s\x22\x27`,;"
+_BLOCK_HEADER = r"(?:\s|\\[rn])*+(?:Proc-Type|DEK-Info|Version|Comment|Charset): [^\r\n\\]*+"
+_BLOCK_END = r"-----END [A-Z ]{3,40}-----"
+_ADDRESS_PASSWORD = r"[^\s:@/]{6,}+(?=@)"
+_ADDRESS_WITH_PASSWORD = rf"[\w+.:-]{{1,40}}://[^\s:@/]*+:{_ADDRESS_PASSWORD}"
 _CANDIDATE_FORMS = (
-    # A key block.
-    r"-----BEGIN [A-Z ]{3,40}-----[A-Za-z0-9+/=\s\\]++(?:-----END [A-Z ]{3,40}-----)?",
-    # The password in an address such as scheme://user:password@host.
-    r"(?<=\w:)[^\s:@/]{6,}+(?=@)",
-    # Whatever is assigned to a name.
-    rf"(?<=[:=] ?[\x22\x27]?)(?![/=])[^{_NOT_IN_VALUE}&]{{8,}}+",
+    # A private key through its last line, whatever headers or line prefixes it has.
+    r"-----BEGIN (?=[A-Z ]{0,33}PRIVATE)[A-Z ]{3,40}-----"
+    rf"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+{_BLOCK_END}",
+    # Any other key block, or one that is cut off.
+    rf"-----BEGIN [A-Z ]{{3,40}}-----(?:{_BLOCK_HEADER})*+[A-Za-z0-9+/=\s\\]++(?:{_BLOCK_END})?",
+    # The password in an address such as scheme://user:password@host, where the user may be empty.
+    rf"(?<=\w:|://:){_ADDRESS_PASSWORD}",
+    # Whatever is assigned to a name, but for such an address.
+    rf"(?<=[:=] ?[\x22\x27]?)(?![/=]|{_ADDRESS_WITH_PASSWORD})[^{_NOT_IN_VALUE}&]{{8,}}+",
     # A long token, wherever it stands, with any further dotted parts.
     r"[A-Za-z0-9][\w+/-]{19,}+(?:\.[\w-]{10,}+){0,2}={0,2}",
 )
@@ -83,7 +90,7 @@ FEATURES = {
     "issuer_prefix": _has("value", f"^(?:{_ISSUER_PREFIXES})"),
     "template_syntax": _has("value", r"^(?:\$\{|\$[A-Z_]+$|\{\{|<|%\()|\w[(\[]"),
     "assigned": _has("before", r"[:=]\W*$"),
-    "user_before": _has("before", r"://[^\s:/]+:$"),
+    "user_before": _has("before", r"://[^\s:/]*:$"),
     "secret_name": _among_last_words(_SECRET_WORDS, 1),
     "secret_word_near": _among_last_words(_SECRET_WORDS, 2),
     "harmless_name": _among_last_words(_HARMLESS_WORDS, 1),

@@ -6,6 +6,7 @@ finds the threshold above which a line is dense. The dense lines then choose a r
 which is taken whole, so that headings and one-word paragraphs stay with the text around them.
 
 Links, and whatever the markup itself calls a menu, advert or comment, count as no text at all.
+Text in an ``article`` or ``main`` element gets a bonus, but competes with the rest of the page.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ _MOST_LINK_SHARE = 0.7
 _TITLE_REACH = 3
 _TITLE_BONUS = 5
 
+# Text that the markup declares to be the article counts so many times.
+_DECLARED_BONUS = 2
+
 
 def extract_articles(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """Turn ``page_id``, ``url`` and ``html`` into ``page_id``, ``url`` and ``text``, row by row.
@@ -54,11 +58,13 @@ def article_text(html: str, sigma: float = 1.0) -> str:
     plain = eligible * np.array([max(0, len(line.text) - line.link_characters) for line in lines])
     if not plain.any():
         return ""
-    ratios = plain / np.array([max(1, line.tags) for line in lines])
+    weights = plain * np.where([line.element.in_article for line in lines], _DECLARED_BONUS, 1)
+    ratios = weights / np.array([max(1, line.tags) for line in lines])
     density = smooth(np.log1p(ratios), sigma)
-    dense = plain * (density >= min(threshold(density), density[plain > 0].max()))
-    title = max((at for at in np.flatnonzero(eligible) if _is_title(lines[at])), default=None)
-    region = _region(lines, _core(lines, dense, title), title)
+    dense = weights * (density >= min(threshold(density), density[plain > 0].max()))
+    titles = _titles(lines, eligible)
+    core = _core(lines, dense, titles)
+    region = _region(lines, dense, core, max((at for at in titles if at <= core[-1]), default=None))
     kept = [at for at in region if eligible[at] and not _is_navigation(lines, at)]
     return "\n".join(lines[at].text for at in _with_title(lines, kept, region, eligible))
 
@@ -106,16 +112,20 @@ def _outside_furniture(lines: list[Line], elements: list[Element]) -> np.ndarray
             depth[element.end] -= 1
     outside = np.cumsum(depth)[:-1] == 0
     declared = np.array([line.element.in_article for line in lines], bool)
-    outside |= declared & (np.diff(titles) > 0)
-    has_text = np.array([not _is_link(line) for line in lines], bool)
-    return outside & declared if (outside & declared & has_text).any() else outside
+    return outside | declared & (np.diff(titles) > 0)
+
+
+def _titles(lines: list[Line], eligible: np.ndarray) -> list[int]:
+    """The last title inside a declared article, and the last one outside."""
+    found = (at for at in np.flatnonzero(eligible) if _is_title(lines[at]))
+    return list({lines[at].element.in_article: at for at in found}.values())
 
 
 def _container(line: Line) -> Element:
     return line.element.container or line.element
 
 
-def _core(lines: list[Line], dense: np.ndarray, title: int | None) -> list[int]:
+def _core(lines: list[Line], dense: np.ndarray, titles: list[int]) -> list[int]:
     """Of the groups of dense lines that are marked up alike, the one that is most like an article.
 
     Text counts for more if it follows the title, and for less if it is scattered over many
@@ -127,14 +137,14 @@ def _core(lines: list[Line], dense: np.ndarray, title: int | None) -> list[int]:
         alike[container.kind, container is lines[at].element].append(at)
 
     def weight(group: list[int]) -> float:
-        follows_title = title is not None and any(0 < at - title <= _TITLE_REACH for at in group)
+        follows_title = any(0 < at - title <= _TITLE_REACH for title in titles for at in group)
         containers = {_container(lines[at]) for at in group}
         return dense[group].sum() * (_TITLE_BONUS if follows_title else 1) / len(containers) ** 0.5
 
     return max(alike.values(), key=weight)
 
 
-def _region(lines: list[Line], core: list[int], title: int | None) -> range:
+def _region(lines: list[Line], dense: np.ndarray, core: list[int], title: int | None) -> range:
     """The lines of the smallest element around ``core`` that can be the whole article."""
     root = _container(lines[core[0]])
     while root.end <= core[-1]:
@@ -147,12 +157,18 @@ def _region(lines: list[Line], core: list[int], title: int | None) -> range:
     while declared.in_article and not declared.is_article:
         declared = declared.parent
     if declared.tag == "article" or not has_title:
-        root = declared
+        # The region grows only as far as it takes to hold the declared article's dense lines.
+        while root is not declared and _sum_in(dense, root) < _sum_in(dense, declared):
+            root = root.parent
     if root.tag in ("", "html", "body"):
         return _prose_around(lines, core[0], core[-1] + 1)
     return range(root.first, root.end)
 
 
+def _sum_in(values: np.ndarray, element: Element) -> int:
+    return values[element.first : element.end].sum()
+
+
 def _leads_into(lines: list[Line], title: int, part: Element) -> bool:
     """Whether ``part``, say a table, lies among paragraphs that stand beside the title."""
     outer = _container(lines[title])

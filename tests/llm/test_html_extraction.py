@@ -40,6 +40,13 @@ LAYOUTS = {
     f'{BODY}</div><div class="m">{f"<div><b>Reader</b>{CHATTER}</div>" * 6}</div></div>',
     "own header": f"<header><h1>Site</h1></header><div><header>{TITLE}</header>{BODY}</div>",
     "in main": f'<main><div class="a">{TITLE}{BODY}</div><div class="b">{REMARKS}</div></main>',
+    "teaser after": f"<div>{TITLE}{BODY}</div><article><p>{prose(5, 15)}</p></article>",
+    "teaser before": f"<article><p>{prose(5, 15)}</p></article>{LINKS}<div>{TITLE}{BODY}</div>",
+    "titled teaser": f"<div>{TITLE}{BODY}</div><article><h1>Next</h1><p>{prose(5, 15)}</article>",
+    "small main": f"<main><p>Welcome back.</p></main><div>{TITLE}{BODY}</div>",
+    "wide article": f"<article><div>{TITLE}{BODY}</div>{LINKS}<div>Print</div>{LINKS}</article>",
+    "split article": f'<article><div class="a">{TITLE}<p>{BLOCKS[1]}<p>{BLOCKS[2]}</div>'
+    f'<div class="b"><p>{BLOCKS[3]}<p>{BLOCKS[4]}<p>{BLOCKS[5]}</div></article>',
     "replies": f"<article>{TITLE}{BODY}<article>{CHATTER}</article></article>",
     "around a table": f"<div>{TITLE}<table><tr><td>{BLOCKS[1]}</table><p>{BLOCKS[2]}</p><table>"
     f"<tr><td>{BLOCKS[3]}<td>{BLOCKS[4]}</table><p>{BLOCKS[5]}</p></div><div>Imprint</div>",

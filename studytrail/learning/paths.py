@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from studytrail.functions.columns import present, stack
 from studytrail.learning.classifier import Evaluated
 from studytrail.models.marts import outcomes, prompted_engagement
-from studytrail.operators.joins import join_by_key
+from studytrail.operators.joins import join_by_key, merge_by_key
 from studytrail.operators.linear import fixed_point
+from studytrail.operators.lookups import lookup_table
 from studytrail.operators.neighbours import with_neighbour, with_row_number
 from studytrail.operators.ranking import with_running_total
 from studytrail.operators.skew import Slicing, per_student
@@ -71,28 +72,32 @@ def recommend_with_hold_out(paths: DataFrame, places: int = 5) -> Evaluated:
     )
     is_tested = present("held_out_activity_id")
     known = materialize(
-        join_by_key(paths, held_out, ["student_id"], "left")
+        merge_by_key(paths, held_out, ["student_id"], "left")
         .withColumn("from_end", F.col("from_end") - is_tested.cast("int"))
         .where("from_end > 0")
     )
     tested = known.where(is_tested)
     student = ["student_id", "held_out_activity_id"]
-    wishes = materialize(
+    wishes, most = materialize_and_measure(
         tested.groupBy(student).agg(
             F.expr("max(if(from_end = 1, activity_id, NULL)) AS last_id"),
             F.expr("max(if(from_end = 2, activity_id, NULL)) AS previous_id"),
             # However many of the best offers a student has taken, ``places`` remain among so many.
             (F.count("*") + places).alias("wanted"),
-        )
+        ),
+        wanted=F.max("wanted"),
     )
     stops = with_running_total(
         known.groupBy("activity_id").count(), [], [F.desc("count"), "activity_id"]
     )
     popular = materialize(stops.select("activity_id", F.col("running_total").alias("rank")))
     choices = wishes.withColumn("choice", F.explode(F.sequence(F.lit(1), "wanted")))
+    favourites = lookup_table(popular.where(F.col("rank") <= (most["wanted"] or 0)))
     offers = [
-        join_by_key(choices, _by_habit(known, wishes, popular), [*_CONTEXT, "choice"]),
-        join_by_key(choices, popular.withColumn("choice", F.col("rank")), ["choice"]),
+        merge_by_key(choices, _by_habit(known, wishes, popular), [*_CONTEXT, "choice"]),
+        join_by_key(
+            choices.hint("merge"), favourites.withColumn("choice", F.col("rank")), ["choice"]
+        ),
         tested.withColumn("is_taken", F.lit(True)),
     ]
     candidates = materialize(
@@ -119,7 +124,10 @@ def recommend_with_hold_out(paths: DataFrame, places: int = 5) -> Evaluated:
 
 
 def _habits(known: DataFrame, popular: DataFrame) -> DataFrame:
-    """Every ``offer`` that ever came one or two stops after an activity, scored and numbered."""
+    """Every ``offer`` that ever came one or two stops after an activity, scored and numbered.
+
+    Its ``level`` is the least whole number n for which the score exceeds 2 to the power of -n.
+    """
     moves = (
         known.select("activity_id", "from_end", F.posexplode("ahead").alias("offset", "offer"))
         .withColumn("distance", F.col("offset") + 1)
@@ -130,38 +138,68 @@ def _habits(known: DataFrame, popular: DataFrame) -> DataFrame:
     totals = moves.groupBy(_START).agg(F.sum("count").alias("total"))
     # A share from few paths, or from further back, is trusted less.
     score = F.expr("count / (total + 10) / distance").alias("score")
-    scored = join_by_key(moves, totals, _START).select(*_START, "offer", score)
-    ranked = join_by_key(scored, popular.toDF("offer", "rank"), ["offer"])
+    level = F.expr("length(bin((total + 10) * distance div count))").alias("level")
+    scored = merge_by_key(moves, totals, _START).select(*_START, "offer", score, level)
+    ranked = merge_by_key(scored, popular.toDF("offer", "rank"), ["offer"])
     return materialize(with_running_total(ranked, _START, [F.desc("score"), "rank"]))
 
 
 def _by_habit(known: DataFrame, wishes: DataFrame, popular: DataFrame) -> DataFrame:
     """The best offers after each different pair of last stops, numbered as ``choice``.
 
-    An offer's score is the sum of its scores after the two stops. So one of the best is either
-    among the best after the stop with more successors, or it follows the other stop too. No long
-    list of successors need therefore be copied to every context.
+    An offer's score is the sum of its scores after the two stops.
     """
     habits = _habits(known, popular)
+    place = F.explode(F.sequence(F.lit(1), "depth")).alias("running_total")
+    looked_at = _depths(wishes, habits).select(*_CONTEXT, *_START, "wanted", place)
+    found = merge_by_key(looked_at, habits, [*_START, "running_total"]).withColumns(
+        {
+            "activity_id": F.expr("if(distance = 1, previous_id, last_id)"),
+            "distance": 3 - F.col("distance"),
+        }
+    )
+    after_other = habits.select(*_START, "offer", F.col("score").alias("other_score"))
+    scored = merge_by_key(found, after_other, [*_START, "offer"], "left").selectExpr(
+        *_CONTEXT, "wanted", "offer", "rank", "score + ifnull(other_score, 0) AS score"
+    )
+    best_first = Window.partitionBy(_CONTEXT).orderBy(F.desc("score"), "rank")
+    return (
+        scored.withColumn("choice", F.dense_rank().over(best_first).cast("bigint"))
+        .where("choice <= wanted")
+        .select(*_CONTEXT, "choice", F.col("offer").alias("activity_id"), "rank", "score")
+        .distinct()
+    )
+
+
+def _depths(wishes: DataFrame, habits: DataFrame) -> DataFrame:
+    """How far down the successors of each of its stops a context must look to find its best offers.
+
+    Two bounds hold, and the tighter one is used. One of the best is either among the best after
+    the stop with more successors, or it follows the other stop too. And if one stop has enough
+    offers down to some level, an offer two levels lower after both stops can't add up to any of
+    them. No long list of successors need therefore be copied to every context.
+    """
     contexts = wishes.groupBy(_CONTEXT).agg(F.max("wanted").alias("wanted"))
     starts = contexts.selectExpr(
         "*", "stack(2, last_id, 1, previous_id, 2) AS (activity_id, distance)"
     )
-    lengths = habits.where("running_total = 1").select(*_START, "group_total")
-    longer_first = Window.partitionBy(_CONTEXT).orderBy(F.desc("group_total"), "distance")
-    is_shorter = F.row_number().over(longer_first) == 2
-    depth = F.when(is_shorter, F.col("group_total")).otherwise(F.least("group_total", "wanted"))
-    looked_at = (
-        join_by_key(starts, lengths, _START)
-        .withColumn("depth", depth)
-        .select(*_CONTEXT, *_START, F.explode(F.sequence(F.lit(1), "depth")).alias("running_total"))
+    lists = (
+        habits.groupBy(*_START, "level")
+        .agg(F.max("running_total").alias("reach"))
+        .groupBy(_START)
+        .agg(F.max("reach").alias("length"), F.expr("collect_list(struct(level, reach)) AS levels"))
     )
-    found = join_by_key(looked_at, habits, [*_START, "running_total"])
-    candidates = join_by_key(found.select(*_CONTEXT, "offer").distinct(), starts, _CONTEXT)
-    scored = (
-        join_by_key(candidates, habits, [*_START, "offer"])
-        .groupBy(*_CONTEXT, F.col("offer").alias("activity_id"), "rank")
-        .agg(F.sum("score").alias("score"))
+    context = Window.partitionBy(_CONTEXT)
+    is_shorter = F.row_number().over(context.orderBy(F.desc("length"), "distance")) == 2
+    by_length = F.when(is_shorter, F.col("length")).otherwise(F.least("length", "wanted"))
+    enough = F.expr("array_min(filter(levels, step -> step.reach >= wanted)).level")
+    near = "filter(levels, step -> enough IS NULL OR step.level <= enough + 1)"
+    by_level = F.expr(f"ifnull(array_max({near}).reach, 0)")
+    is_tighter = F.sum("by_level").over(context) < F.sum("by_length").over(context)
+    return (
+        merge_by_key(starts, lists, _START)
+        .withColumns({"by_length": by_length, "enough": F.min(enough).over(context)})
+        .withColumn("by_level", by_level)
+        .withColumn("depth", F.when(is_tighter, F.col("by_level")).otherwise(F.col("by_length")))
+        .where("depth > 0")
     )
-    best_first = with_running_total(scored, _CONTEXT, [F.desc("score"), "rank"])
-    return best_first.withColumnRenamed("running_total", "choice")

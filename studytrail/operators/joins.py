@@ -23,3 +23,13 @@ def join_by_key(
     renamed = {key: f"_lookup_{key}" for key in keys}
     same = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return rows.join(lookup.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def merge_by_key(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_by_key`` for two sides that both grow with the data, so that neither is broadcast.
+
+    Spark judges a side by its compressed files, however many rows each stored one explodes into.
+    """
+    return join_by_key(rows, lookup.hint("merge"), keys, how)

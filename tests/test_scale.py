@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import contextlib
+import dataclasses
 import io
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from studytrail import session
+from studytrail import read_logs, session
 from studytrail.learning import paths
-from tests.support import assert_rows
+from studytrail.models import attribution
+from studytrail.operators import skew
+from tests.support import assert_rows, defined
+
+SPREAD = {skew.BUSY_ROWS: 200, skew.SLICE_MINUTES: 45}
 
 
 def _plan(rows) -> str:
@@ -55,3 +60,32 @@ def test_recommendations_broadcast_no_contexts_and_pass_over_long_tails(spark, w
     assert_rows(found.where("student_id = '0'").select("activity_id"), [("both",)])
     assert_rows(depths[0].agg(F.sum("depth")), [(5,)])
     assert not re.search("BroadcastHashJoin.*(last_id|student_id|BuildLeft)", "".join(plans))
+
+
+@pytest.mark.parametrize(("moments", "has_piles"), [(2, True), (5000, False)])
+def test_a_sample_tells_whether_events_pile_up_at_one_moment(spark, moments, has_piles):
+    events = spark.range(5000).selectExpr("'s' AS student_id", f"id % {moments} AS event_ts")
+    with session.settings(spark, SPREAD):
+        assert skew.find_slicing(events).has_piles == has_piles
+
+
+@pytest.mark.parametrize("has_piles", [True, False])
+def test_repeats_take_a_shuffle_of_their_own_only_beside_piles(spark, awkward_tables, has_piles):
+    logs = read_logs(spark, awkward_tables)
+    with session.settings(spark, SPREAD):
+        slicing = dataclasses.replace(skew.find_slicing(*logs), has_piles=has_piles)
+    video = attribution.attributed_video(logs.messages, logs.video, slicing=slicing)
+    assessed = attribution.attributed_assessments(logs.messages, logs.assessments, slicing=slicing)
+    for rows, name in ((video, "silver_video_events"), (assessed, "silver_assessment_events")):
+        assert bool(re.search("hashpartitioning.*event_ts", _plan(rows))) == has_piles
+        assert_rows(rows, defined(awkward_tables, name))
+
+
+def test_more_input_makes_more_tasks_and_own_settings_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "_INPUT_BYTES_PER_SMALL_PARTITION", 10)
+    (tmp_path / "log").write_bytes(bytes(5000))
+    with session.settings(spark, {"spark.sql.files.maxPartitionBytes": "1g"}):
+        with session.small_tasks(spark, str(tmp_path / "log"), str(tmp_path / "absent")):
+            assert "(id, 500)" in _plan(spark.range(9).repartition("id"))
+            assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    assert "(id, 8)" in _plan(spark.range(9).repartition("id"))

@@ -10,10 +10,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from studytrail import read_logs, session
+from studytrail import Warehouse, read_logs, session
 from studytrail.learning import paths
 from studytrail.models import attribution
 from studytrail.operators import skew
+from studytrail.privacy import erased
 from tests.support import assert_rows, defined
 
 SPREAD = {skew.BUSY_ROWS: 200, skew.SLICE_MINUTES: 45}
@@ -89,3 +90,11 @@ def test_more_input_makes_more_tasks_and_own_settings_stay(spark, tmp_path, monk
             assert "(id, 500)" in _plan(spark.range(9).repartition("id"))
             assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
     assert "(id, 8)" in _plan(spark.range(9).repartition("id"))
+
+
+def test_erased_students_are_left_out_without_shuffling_the_log(spark, tmp_path, awkward_tables):
+    warehouse = Warehouse(spark, str(tmp_path))
+    erased.add_to_erased(warehouse, spark.range(500).selectExpr("string(id) AS student_id"))
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1000}):
+        kept = erased.without_erased(warehouse, read_logs(spark, awkward_tables).video)
+        assert "hashpartitioning" not in _plan(kept)

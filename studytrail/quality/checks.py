@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -139,16 +141,33 @@ def with_roster_spellings(orphans: DataFrame, roster: DataFrame) -> DataFrame:
 
 def column_profile(_name: str, rows: DataFrame) -> DataFrame:
     """The exact numbers of rows, nulls and different values in every column."""
-    columns = (
-        F.struct(
+    by_type = defaultdict(list)
+    for column, kind in rows.dtypes:
+        by_type[kind].append(column)
+    return stack(_profile_of(rows, columns) for columns in by_type.values())
+
+
+def _profile_of(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Tally columns of one type as one column of values.
+
+    Several distinct counts in one aggregation would copy each row at full width for each column.
+    """
+    values = F.posexplode(F.array(*map(identifier, columns))).alias("place", "value")
+    tallies = rows.select(values).groupBy("place", "value").count()
+
+    def profile(place: int, column: str) -> Column:
+        def total(amount: str, condition: str) -> Column:
+            return F.expr(f"ifnull(sum(if(place = {place} AND {condition}, {amount}, 0)), 0)")
+
+        return F.struct(
             F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(identifier(column)).isNull()).alias("null_count"),
-            F.count_distinct(identifier(column)).alias("distinct_count"),
+            total("count", "true").alias("row_count"),
+            total("count", "value IS NULL").alias("null_count"),
+            total("1", "value IS NOT NULL").alias("distinct_count"),
         )
-        for column in rows.columns
-    )
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    profiles = F.array(*starmap(profile, enumerate(columns)))
+    return tallies.agg(profiles.alias("columns")).select(F.inline("columns"))
 
 
 def for_each_table(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from studytrail.operators.joins import join_by_key
+from studytrail.operators.joins import join_by_key, merge_by_key
 from studytrail.operators.lookups import BROADCAST_BYTES, broadcast_size
-from studytrail.session import TABLE_BUCKETS
+from studytrail.session import TABLE_BUCKETS, staging
 from studytrail.storage.commits import Commit, Commits
 from studytrail.storage.folder import Folder
 
@@ -21,6 +21,9 @@ _DEFAULT_BUCKETS = 8
 # An append to a bucket that has this many folders already writes it anew as one.
 _MOST_FOLDERS_PER_BUCKET = 32
 
+# Files that are smaller than this on average are regrouped when their bucket is written anew.
+_SMALL_FILE_BYTES = 2**19
+
 
 class Table:
     """A table made of Parquet folders that are written once and never changed.
@@ -169,12 +172,47 @@ class Table:
                 self._scan(schema, (name for name in names if _bucket_of(name) in redone))
                 for names in (before.folders, written)
             )
-            if self.key:
-                kept = join_by_key(kept, added.select(self.key), self.key, "left_anti")
-            folders += self._write(kept.union(added), before.buckets)
+            size = sum(self._data.size(n) for n in before.folders if _bucket_of(n) in redone)
+            if self.key and size >= _SMALL_FILE_BYTES * len(kept.inputFiles()):
+                folders += self._copy_forward(before, written, schema)
+            else:
+                if self.key:
+                    kept = join_by_key(kept, added.select(self.key), self.key, "left_anti")
+                folders += self._write(kept.union(added), before.buckets)
         filled = self._filled(folders)
         self._commit(Commit(before.number + 1, label, schema, before.buckets, filled, written))
 
+    def _copy_forward(self, before: Commit, written: list[str], schema: StructType) -> list[str]:
+        """Write the stored buckets that an upsert touches anew, without the rows it replaces.
+
+        Hashes of the stored keys tell which new keys may replace a row. While those can be
+        broadcast, at once or bucket by bucket, the stored rows are copied without a shuffle.
+        """
+
+        def sides(buckets: Collection[str]) -> list[DataFrame]:
+            both = (before.folders, written)
+            return [self._scan(schema, (n for n in ns if _bucket_of(n) in buckets)) for ns in both]
+
+        touched = set(map(_bucket_of, written)) & set(map(_bucket_of, before.folders))
+        bucket = self._bucket(before.buckets)
+        kept, added = sides(touched)
+        mark = F.xxhash64(*self.key).alias("_mark")
+        marked = added.select(*self.key, mark, bucket.cast("string").alias("_bucket"))
+        with staging(self.spark) as stage:
+            known = marked.join(kept.select(mark).hint("merge"), "_mark", "left_semi")
+            keys = stage(known.drop("_mark"))
+            sizes = dict(keys.groupBy("_bucket").agg(broadcast_size(keys)).collect()).values()
+            if max(sizes, default=0) > BROADCAST_BYTES:
+                kept = merge_by_key(kept, keys.select(self.key), self.key, "left_anti")
+                return self._write(kept.union(added), before.buckets)
+            folders = []
+            for some in [touched] if sum(sizes) <= BROADCAST_BYTES else zip(touched):
+                kept, added = sides(some)
+                replaced = keys.where(F.col("_bucket").isin(*some)).select(self.key)
+                kept = join_by_key(kept, F.broadcast(replaced), self.key, "left_anti")
+                folders += self._write(kept.union(added), before.buckets, regroup=False)
+            return folders
+
     def _look_up(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Join the buckets that ``wanted`` touches to it, by broadcast if it is measured small."""
         latest = self._latest()
@@ -190,13 +228,14 @@ class Table:
     def _scan(self, schema: StructType, names: Iterable[str]) -> DataFrame:
         return self.spark.read.load(self._locations(names), "parquet", schema)
 
-    def _write(self, rows: DataFrame, buckets: int) -> list[str]:
+    def _write(self, rows: DataFrame, buckets: int, regroup: bool = True) -> list[str]:
         """Fill a new folder. Returns its name, or those of its buckets if it has any."""
         name = self._data.new_subfolder()
         writer = rows.write
         if self._bucket_by:
             bucketed = rows.withColumn("bucket", self._bucket(buckets))
-            writer = bucketed.hint("rebalance", "bucket").write.partitionBy("bucket")
+            grouped = bucketed.hint("rebalance", "bucket") if regroup else bucketed
+            writer = grouped.write.partitionBy("bucket")
         writer.parquet(f"{self._data.location}/{name}", mode="append")
         return self._parts_of(name)
 

@@ -10,7 +10,7 @@ from studytrail.incremental.engagement import MERGED_ENGAGEMENT
 from studytrail.incremental.jobs import bronze_incremental_append, engagement_incremental_merge
 from studytrail.plans.layers import bronze_name
 from studytrail.quality.checks import column_profile, for_each_table
-from studytrail.session import run_together
+from studytrail.session import materialize, run_together
 from studytrail.sources.csv_exports import unpack_files
 from studytrail.sources.schemas import (
     ASSESSMENTS,
@@ -20,7 +20,7 @@ from studytrail.sources.schemas import (
     MESSAGES,
     VIDEO,
 )
-from studytrail.sources.tables import read_table
+from studytrail.sources.tables import read_table, sized_by
 from studytrail.storage.warehouse import Warehouse
 from studytrail.streaming.csv_ingest import open_csv_ingest
 from studytrail.streaming.replay import replay
@@ -87,6 +87,7 @@ def stream_nudge_list(spark: SparkSession, data_dir: str, output: str | None = N
     return _replay("nudges", spark, data_dir, output, *LOGS)
 
 
+@sized_by(*LOGS)
 def publish_sql_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring appended, merged and live tables up to date, and profile each through its SQL name."""
     warehouse = Warehouse(spark, output)
@@ -106,7 +107,8 @@ def publish_sql_catalog(spark: SparkSession, data_dir: str, output: str | None =
         sql_name = F.lit(sql_names[name]).alias("sql_name")
         return columns.select("column_name", sql_name, *columns.columns[1:])
 
-    return for_each_table(profile, {name: spark.table(sql_names[name]) for name in places})
+    tables = {name: spark.table(sql_names[name]) for name in places}
+    return materialize(for_each_table(profile, tables))
 
 
 def _replay(

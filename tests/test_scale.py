@@ -15,6 +15,8 @@ from studytrail.learning import paths
 from studytrail.models import attribution
 from studytrail.operators import skew
 from studytrail.privacy import erased
+from studytrail.quality.checks import column_profile
+from studytrail.storage.table import Table
 from tests.support import assert_rows, defined
 
 SPREAD = {skew.BUSY_ROWS: 200, skew.SLICE_MINUTES: 45}
@@ -98,3 +100,30 @@ def test_erased_students_are_left_out_without_shuffling_the_log(spark, tmp_path,
     with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1000}):
         kept = erased.without_erased(warehouse, read_logs(spark, awkward_tables).video)
         assert "hashpartitioning" not in _plan(kept)
+
+
+def test_a_profile_copies_no_whole_rows(spark):
+    values = [("a", "a", 0.0), ("a", "b", -0.0), (None, "c", float("nan")), (None, "c", None)]
+    profile = column_profile("rows", spark.createDataFrame(values, "x string, y string, z double"))
+    assert "Expand" not in _plan(profile)
+    assert_rows(profile, [("x", 4, 2, 1), ("y", 4, 0, 3), ("z", 4, 1, 2)])
+
+
+@pytest.mark.parametrize(("key_bytes", "is_shuffled"), [(1000, False), (100, False), (0, True)])
+def test_an_upsert_that_replaces_few_rows_shuffles_no_stored_ones(
+    spark, tmp_path, monkeypatch, key_bytes, is_shuffled
+):
+    monkeypatch.setattr("studytrail.storage.table._SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr("studytrail.storage.table.BROADCAST_BYTES", key_bytes)
+    table, write, plans = Table(spark, str(tmp_path), key=["key"]), Table._write, []
+
+    def noting(self, rows, *arguments, **options):
+        plans.append(_plan(rows))
+        return write(self, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "_write", noting)
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for rows in ([("kept", 0), ("a", 0), (None, 0)], [("a", 1), (None, 1), ("new", 1)]):
+            table.upsert(spark.createDataFrame(rows, "key string, n int"))
+    assert ("hashpartitioning" in plans[-1]) == is_shuffled
+    assert_rows(table.read(), [("kept", 0), ("a", 1), (None, 1), ("new", 1)])

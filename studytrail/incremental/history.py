@@ -2,21 +2,23 @@
 
 A student as known at one cut is treated as a student of their own, so the usual models apply. To
 keep that cheap, the events are not copied to each cut. A student's time is first divided at every
-moment at which one of their windows ever began or ended; only one summary per stretch and week is.
+moment at which one of their windows ever began or ended; only one summary per stretch and week is,
+and only to the cuts at which its window can still change.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studytrail.functions.columns import present
+from studytrail.functions.columns import present, stack
 from studytrail.functions.times import days, week_start
 from studytrail.models import marts, signals
 from studytrail.models.attribution import attribute, open_windows
-from studytrail.operators.joins import join_by_key
-from studytrail.operators.neighbours import with_neighbour
-from studytrail.operators.skew import Slicing, find_slicing
+from studytrail.operators.neighbours import with_aggregates, with_neighbour
+from studytrail.operators.skew import Slicing, find_slicing, gather
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import materialize
 from studytrail.sources.schemas import PAIR
@@ -32,20 +34,16 @@ def engagement_history(logs: Logs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     weekly = Logs(*(_as_of(log, cut) for log in logs))
     own = materialize(_with_cut(signals.combine(signals.own_signals(weekly, rules))))
     steps = _with_cut(signals.learning_steps(weekly))
-    stretches = _by_stretch(steps, own, rules, find_slicing(*logs))
-    # A student's rows can change only at a cut before which something of theirs was loaded.
-    cuts = materialize(own.groupBy("student_id").agg(F.collect_set("cut").alias("cuts")))
-
-    def at_later_cuts(rows: DataFrame) -> DataFrame:
-        copies = join_by_key(rows, cuts, ["student_id"]).withColumn("later", F.explode("cuts"))
-        return _as_of(copies.where("later >= cut"), F.col("later")).drop("cut", "cuts", "later")
-
-    pairs = materialize(signals.combine(at_later_cuts(own)))
-    slicing = find_slicing(pairs)
-    windows = open_windows(pairs, rules, slicing=slicing)
-    placed = attribute(at_later_cuts(stretches), windows, "right", slicing=slicing)
-    states = marts.engagement_from_signals(_with_cut(signals.combine(placed)), rules, "cut")
-    return _versions(states)
+    starts = materialize(_starts(own))
+    stretches = materialize(_by_stretch(steps, starts, rules, find_slicing(*logs)))
+    slicing = find_slicing(starts, stretches)
+    copies, is_start = _at_open_cuts(stack([starts, stretches]), slicing), F.col("is_start")
+    prompts = copies.where(is_start).select(*PAIR, "cut", F.expr("event_ts AS first_prompt_ts"))
+    events = copies.where(~is_start).select("student_id", "cut", "event_ts", *signals.EVENT_SIGNALS)
+    windows = open_windows(prompts, rules, within=["cut"], slicing=slicing)
+    placed = attribute(events, windows, "right", within=["cut"], slicing=slicing)
+    counted = placed.groupBy(*PAIR, "cut").agg(*_picked(signals.EVENT_SIGNALS))
+    return _versions(marts.engagement_from_signals(_carried_forward(own, counted), rules, "cut"))
 
 
 def _as_of(rows: DataFrame, cut: Column) -> DataFrame:
@@ -60,19 +58,72 @@ def _with_cut(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"student_id": F.get(parts, 1), "cut": cut})
 
 
-def _by_stretch(steps: DataFrame, own: DataFrame, rules: Rules, slicing: Slicing) -> DataFrame:
+def _picked(picks: Mapping[str, Callable[[str], Column]]) -> list[Column]:
+    return [pick(name).alias(name) for name, pick in picks.items()]
+
+
+def _starts(own: DataFrame) -> DataFrame:
+    """Each ``event_ts`` at which a window ever began, from its ``cut`` ``until`` it was moved."""
+    in_time, prompted = Window.partitionBy(PAIR).orderBy("cut"), F.col("first_prompt_ts")
+    before = F.min(prompted).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        own.where(present("student_id", "first_prompt_ts"))
+        .withColumn("is_earliest", F.coalesce(prompted < before, F.lit(True)))
+        .where("is_earliest")
+        .select(*PAIR, "cut", prompted.alias("event_ts"), F.lit(True).alias("is_start"))
+        .withColumn("until", F.lead("cut").over(in_time))
+    )
+
+
+def _by_stretch(steps: DataFrame, starts: DataFrame, rules: Rules, slicing: Slicing) -> DataFrame:
     """Sum up each week's steps in each stretch, and date them at the stretch's start."""
-    prompted = F.col("first_prompt_ts")
+    prompted, of_starts = F.col("event_ts"), find_slicing(starts)
     bound = F.explode(F.array(prompted, prompted + days(rules.horizon_days)))
-    bounds = own.where(present("first_prompt_ts")).select(
-        "student_id", bound.alias("window_start_ts")
-    )
+    bounds = gather(starts, of_starts).select("student_id", bound.alias("window_start_ts"))
     start = {"time": "window_start_ts", "value": "window_start_ts"}
-    stretches = with_neighbour(bounds.distinct(), **start, alias="window_end_ts", slicing=slicing)
+    stretches = with_neighbour(bounds.distinct(), **start, alias="window_end_ts", slicing=of_starts)
     return (
         signals.event_signals(steps, stretches, slicing=slicing)
         .groupBy("student_id", "cut", F.col("window_start_ts").alias("event_ts"))
-        .agg(*(pick(name).alias(name) for name, pick in signals.EVENT_SIGNALS.items()))
+        .agg(*_picked(signals.EVENT_SIGNALS), F.lit(False).alias("is_start"))
+    )
+
+
+def _at_open_cuts(rows: DataFrame, slicing: Slicing) -> DataFrame:
+    """Copy starts and stretches to the cuts of their student at which their window may change.
+
+    A start that is never moved shields all before it from all after it. The time up to such a start
+    is therefore settled once the last row dated in it has been loaded. If an account has too many
+    windows for one task to tell that, rows are copied to all later cuts instead.
+    """
+    cuts = {"cuts": F.collect_set("cut")}
+    rows = with_aggregates(gather(rows, slicing), ["student_id"], cuts, slicing=slicing)
+    is_open = "later >= cut AND (until IS NULL OR later < until)"
+    if not slicing.is_needed:
+        in_time = Window.partitionBy("student_id").orderBy("event_ts")
+        shields = F.count_if(F.col("is_start") & ~present("until")).over(in_time)
+        rows = (
+            rows.withColumns({"part": shields, "loaded": F.max("cut").over(in_time)})
+            .withColumn("loaded", F.greatest("loaded", F.lead("loaded").over(in_time)))
+            .withColumn("settled", F.max("loaded").over(Window.partitionBy("student_id", "part")))
+        )
+        is_open += " AND later <= settled"
+    copies = rows.withColumn("later", F.explode("cuts")).where(is_open)
+    return copies.withColumn("cut", F.col("later"))
+
+
+def _carried_forward(own: DataFrame, counted: DataFrame) -> DataFrame:
+    """A pair's signals at each cut that brought it rows, or at which its events were counted."""
+    so_far = Window.partitionBy(PAIR).orderBy("cut").rowsBetween(Window.unboundedPreceding, 0)
+    messages = (pick(n).over(so_far).alias(n) for n, pick in signals.MESSAGE_SIGNALS.items())
+    events = F.last(F.when(F.col("is_counted"), F.struct(*signals.EVENT_SIGNALS)), ignorenulls=True)
+    return (
+        stack([own, counted.withColumn("is_counted", F.lit(True))])
+        .repartition(*PAIR)
+        .groupBy(*PAIR, "cut")
+        .agg(*_picked({**signals.MESSAGE_SIGNALS, **signals.EVENT_SIGNALS, "is_counted": F.max}))
+        .select(*PAIR, "cut", *messages, events.over(so_far).alias("events"))
+        .select("*", "events.*")
     )
 
 

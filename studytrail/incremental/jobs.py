@@ -12,7 +12,7 @@ from studytrail.incremental.engagement import open_merged_mart
 from studytrail.incremental.restatements import restatements
 from studytrail.session import run_together
 from studytrail.sources.schemas import LOGS
-from studytrail.sources.tables import Logs, read_logs, read_with_all_columns
+from studytrail.sources.tables import Logs, read_logs, read_with_all_columns, sized_by
 from studytrail.storage.warehouse import Warehouse
 
 
@@ -52,6 +52,7 @@ def engagement_incremental_merge(
     return mart.read()
 
 
+@sized_by(*LOGS)
 def engagement_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every weekly version of the engagement mart's rows, to reproduce any past report."""
     versions = history.engagement_history(read_logs(spark, data_dir))

@@ -38,14 +38,18 @@ def first_prompts(
 
 @per_student
 @sql_transform
-def open_windows(prompts: str, rules: Rules = DEFAULT_RULES, *, slicing: Slicing) -> str:
+def open_windows(
+    prompts: str, rules: Rules = DEFAULT_RULES, *, within: Sequence[str] = (), slicing: Slicing
+) -> str:
     """Add to each first prompt a window that lasts until the student's next one begins.
 
     The student's last window, marked ``is_last``, ends at the horizon. Of two activities that
-    begin together, the one with the smaller id gets an empty window.
+    begin together, the one with the smaller id gets an empty window. Each value of the columns
+    ``within`` has windows of its own.
     """
     followed = with_neighbour.sql(
         prompts,
+        keys=["student_id", *within],
         time="first_prompt_ts",
         ties=["activity_id"],
         value="first_prompt_ts",

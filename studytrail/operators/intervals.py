@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from studytrail.functions.sql import sql_transform
 from studytrail.operators.skew import Slicing, per_student
 
@@ -24,6 +26,7 @@ def join_intervals(
     start: str,
     end: str,
     how: str = "inner",
+    within: Sequence[str] = (),
     with_lane: bool = False,
     slicing: Slicing,
 ) -> str:
@@ -31,6 +34,7 @@ def join_intervals(
 
     A student's intervals must not overlap. ``how`` is ``inner``, ``left`` to keep every event,
     ``right`` to add at least one row without an event for every interval, or ``full`` for both.
+    Each value of the columns ``within``, which both sides have, is matched by itself.
 
     This is an as-of join: events and intervals are sorted together, and the latest interval is
     carried forward, so the work grows with their sum and not their product. A busy account's time
@@ -38,9 +42,9 @@ def join_intervals(
     it touches; one that a wrong clock stretches over a century costs a copy per lane.
     ``with_lane`` adds each row's ``_lane``; grouping by it and the student needs no new shuffle.
     """
-    lane = ""
+    lane = shown = "".join(f", {column}" for column in within)
     if slicing.is_needed:
-        lane = ", _lane"
+        lane += ", _lane"
         events = f"(SELECT *, {slicing.slice_sql(time)} % {slicing.lanes} AS _lane FROM {events})"
         intervals = f"({_copied_to_lanes(intervals, start, end, slicing)})"
     others = f"struct(* EXCEPT (student_id{lane}))"
@@ -52,7 +56,8 @@ def join_intervals(
         SELECT student_id{lane}, {start}, NULL, {others} FROM {intervals})"""
     if slicing.is_needed:
         rows = f"(SELECT /*+ REPARTITION(_student{lane}) */ * FROM {rows})"
-    shown = f", {'_lane' if slicing.is_needed else '0 AS _lane'}" if with_lane else ""
+    if with_lane:
+        shown += ", _lane" if slicing.is_needed else ", 0 AS _lane"
     return f"""
         SELECT _student AS student_id, _event.*, _span.*{shown}
         FROM (

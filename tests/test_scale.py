@@ -11,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from studytrail import Warehouse, read_logs, session
+from studytrail.incremental import history
 from studytrail.learning import paths
 from studytrail.models import attribution
 from studytrail.operators import skew
 from studytrail.privacy import erased
 from studytrail.quality.checks import column_profile
 from studytrail.storage.table import Table
-from tests.support import assert_rows, defined
+from tests.support import assert_rows, defined, logs_of, play, prompt
 
 SPREAD = {skew.BUSY_ROWS: 200, skew.SLICE_MINUTES: 45}
 
@@ -127,3 +128,11 @@ def test_an_upsert_that_replaces_few_rows_shuffles_no_stored_ones(
             table.upsert(spark.createDataFrame(rows, "key string, n int"))
     assert ("hashpartitioning" in plans[-1]) == is_shuffled
     assert_rows(table.read(), [("kept", 0), ("a", 1), (None, 1), ("new", 1)])
+
+
+def test_the_history_copies_no_settled_window_to_later_weeks(spark, watch):
+    weeks = [(str(n), 168 * n) for n in range(20)]
+    rows = [row for a, h in weeks for row in (prompt("s", a, h), play("s", h + 1, 9.0, activity=a))]
+    windows = watch(history, "open_windows", lambda found, *_: found.count())
+    assert history.engagement_history(logs_of(spark, rows)).count() == 20
+    assert windows == [39]

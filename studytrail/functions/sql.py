@@ -44,6 +44,14 @@ def sql_transform(query: Callable[..., str]) -> Callable[..., DataFrame]:
     return transform
 
 
+def hash_first(keys: str) -> str:
+    """A window's partition ``keys`` after their hash, which parts the rows in the same way.
+
+    A sort is fast where the first eight bytes of its first key differ, and those of ids seldom do.
+    """
+    return f"hash({keys}), {keys}"
+
+
 def text_literal(text: str) -> str:
     """Quote text for use as a value in Spark SQL, which would also expand ``${...}`` in it."""
     return "'" + re.sub(r"[\\'$]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from studytrail.functions.sql import sql_transform
+from studytrail.functions.sql import hash_first, sql_transform
 from studytrail.operators.skew import Slicing, per_student
 
 # The rows that each kind of join keeps.
@@ -54,8 +54,10 @@ def join_intervals(
         FROM {events}
         UNION ALL
         SELECT student_id{lane}, {start}, NULL, {others} FROM {intervals})"""
+    group = f"_student{lane}"
     if slicing.is_needed:
-        rows = f"(SELECT /*+ REPARTITION(_student{lane}) */ * FROM {rows})"
+        rows = f"(SELECT /*+ REPARTITION({group}) */ * FROM {rows})"
+        group = hash_first(group)
     if with_lane:
         shown += ", _lane" if slicing.is_needed else ", 0 AS _lane"
     return f"""
@@ -68,7 +70,7 @@ def join_intervals(
                 END AS _span
             FROM (
                 SELECT *, last(if(_time < _span.{end}, _span, NULL)) IGNORE NULLS OVER (
-                    PARTITION BY _student{lane}
+                    PARTITION BY {group}
                     ORDER BY _time, _span IS NULL ROWS UNBOUNDED PRECEDING
                 ) AS _latest
                 FROM {rows}

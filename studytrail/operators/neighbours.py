@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studytrail.functions.sql import sql_transform
+from studytrail.functions.sql import hash_first, sql_transform
 from studytrail.operators.joins import join_by_key
 from studytrail.operators.ranking import with_running_total
 from studytrail.operators.skew import Slicing, per_student
@@ -42,6 +42,8 @@ def with_neighbour(
         return f"""
             SELECT *, {ahead}({value}) OVER (PARTITION BY {group} ORDER BY {order}) AS {alias}
             FROM {rows}"""
+    in_slice = hash_first(f"_slice, {group}")
+    across_slices = hash_first(f"{group}, if(_opens OR _closes, NULL, _slice)")
     return f"""
         SELECT * EXCEPT (_slice, _near, _opens, _closes),
             if(_closes, {ahead}({value}) OVER across_slices, _near) AS {alias}
@@ -51,11 +53,9 @@ def with_neighbour(
                 {behind}(true) OVER in_slice IS NULL AS _opens,
                 {ahead}(true) OVER in_slice IS NULL AS _closes
             FROM (SELECT *, {slicing.slice_sql(time)} AS _slice FROM {rows})
-            WINDOW in_slice AS (PARTITION BY _slice, {group} ORDER BY {order})
+            WINDOW in_slice AS (PARTITION BY {in_slice} ORDER BY {order})
         )
-        WINDOW across_slices AS (
-            PARTITION BY {group}, if(_opens OR _closes, NULL, _slice) ORDER BY {order}
-        )"""
+        WINDOW across_slices AS (PARTITION BY {across_slices} ORDER BY {order})"""
 
 
 @per_student

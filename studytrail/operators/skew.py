@@ -123,9 +123,9 @@ def gather(rows: str, slicing: Slicing) -> str:
 def fold_copies(rows: DataFrame, slicing: Slicing) -> DataFrame:
     """Add how many ``copies`` each row stands for.
 
-    No slice of time can part the copies of one row, so beside a busy account they are counted
-    first.
+    No slice of time can part the copies of one row, so where a busy account has piles of them they
+    are counted first. That takes a shuffle of all rows, which a few repeats aren't worth.
     """
-    if slicing.is_needed:
+    if slicing.is_needed and slicing.has_piles:
         return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     return rows.withColumn("copies", F.lit(1).cast("bigint"))

@@ -73,6 +73,7 @@ def bronze_refresh(spark: SparkSession, data_dir: str, output: str | None = None
     return for_each_table(column_profile, {name: run.read(name) for name in run.models})
 
 
+@sized_by(*LOGS)
 def build_all_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh all bronze, silver and gold models, and list them with their numbers of rows."""
     run = build(Warehouse(spark, output), read_sources(spark, data_dir)).checked()
@@ -119,6 +120,7 @@ def mart_reconciliation(spark: SparkSession, data_dir: str, output: str | None =
     return reconcile(build(Warehouse(spark, output), read_sources(spark, data_dir)).checked().read)
 
 
+@sized_by(*LOGS)
 def build_resume_after_stop(
     spark: SparkSession, data_dir: str, output: str | None = None, stop_in: str = ENGAGEMENT
 ) -> DataFrame:
@@ -138,6 +140,7 @@ def csv_to_marts(spark: SparkSession, data_dir: str, output: str | None = None)
     return build_from_csv(Warehouse(spark, output), folder).checked().read(ENGAGEMENT)
 
 
+@sized_by(*LOGS)
 def validated_marts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine bad log rows, build the marts from the rest, and return the funnel."""
     warehouse, roster = Warehouse(spark, output), read_roster(spark, data_dir)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from studytrail import Warehouse, read_logs, session
 from studytrail.incremental import history
 from studytrail.learning import paths
-from studytrail.models import attribution
+from studytrail.models import attribution, marts
 from studytrail.operators import skew
 from studytrail.privacy import erased
 from studytrail.quality.checks import column_profile
@@ -136,3 +136,14 @@ def test_the_history_copies_no_settled_window_to_later_weeks(spark, watch):
     windows = watch(history, "open_windows", lambda found, *_: found.count())
     assert history.engagement_history(logs_of(spark, rows)).count() == 20
     assert windows == [39]
+
+
+@pytest.mark.parametrize("has_piles", [True, False])
+def test_the_mart_folds_its_events_only_beside_piles(spark, awkward_tables, has_piles):
+    logs = read_logs(spark, awkward_tables)
+    with session.settings(spark, SPREAD):
+        slicing = dataclasses.replace(skew.find_slicing(*logs), has_piles=has_piles)
+    mart = marts.activity_engagement(logs, slicing=slicing)
+    assert bool(re.search("hashpartitioning.*event_ts", _plan(mart))) == has_piles
+    assert not re.search(r"Sort \[_?student", _plan(mart))
+    assert_rows(mart, defined(awkward_tables, "gold_activity_engagement"))

@@ -61,6 +61,7 @@ def stream_hourly_traffic(
     return _replay("hourly_traffic", spark, data_dir, output, *LOGS)
 
 
+@sized_by(MESSAGES, VIDEO)
 def stream_video_attribution(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

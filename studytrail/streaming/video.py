@@ -15,14 +15,17 @@ from studytrail.models.attribution import (
     open_windows,
     timed_events,
 )
-from studytrail.operators.skew import Slicing, find_slicing, gather, per_student
+from studytrail.operators.skew import Slicing, find_slicing, fold_copies, gather
 from studytrail.rules import DEFAULT_RULES, Rules
+from studytrail.session import staging
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
 from studytrail.storage.table import Result, Table
 from studytrail.streaming.live_table import LiveMerge, LiveTable
 
 _EVENT_KEY = ["student_id", "event_ts", "event_type", "position"]
+_EVENT_COLUMNS = ["student_id", "event_ts", "event_type", "progress_percent"]
+_PLACE = "struct<activity_id: string, window_start_ts: timestamp_ntz>"
 
 
 class LiveVideoAttribution(LiveMerge):
@@ -40,15 +43,20 @@ class LiveVideoAttribution(LiveMerge):
         self.result = Result(self._events, hidden, "window_start_ts IS NOT NULL")
 
     def merge(self, delivery: Logs, label: str) -> None:
-        self._windows.upsert(self._moved_windows(delivery.messages), label)
-        events = timed_events(delivery.video)
-        windows = self._windows.read_keys_of(delivery.stacked(), ["student_id"])
-        if self._events.exists():
-            stored = self._events.read_since(self._changes(events, label), "since", "event_ts")
-            changed = _placed(stack([events, stored]), windows).subtract(stored)
-        else:
-            changed = _placed(events, windows)
-        self._events.upsert(changed, label)
+        events = timed_events(delivery.video).select(_EVENT_COLUMNS)
+        with staging(self.spark) as stage:
+            prompts = stage(first_prompts(delivery.messages, self._rules))
+            self._windows.upsert(self._moved_windows(prompts), label)
+            windows = self._windows.read_keys_of(delivery.stacked(), ["student_id"])
+            rows, sampled = events.withColumn("old", F.lit(None).cast(_PLACE)), [delivery.video]
+            if self._events.exists():
+                changes = self._changes(events, label)
+                stored = stage(self._events.read_since(changes, "since", "event_ts"))
+                old = F.struct("activity_id", "window_start_ts").alias("old")
+                rows = rows.unionByName(stored.select(*_EVENT_COLUMNS, old))
+                sampled.append(stored)
+            changed = _newly_placed(rows, windows, find_slicing(*sampled, windows))
+            self._events.upsert(changed, label)
 
     def _changes(self, new_events: DataFrame, label: str) -> DataFrame:
         """From when on stored events are in doubt.
@@ -60,32 +68,37 @@ class LiveVideoAttribution(LiveMerge):
         lacking = new_events.where(~present("progress_percent"))
         return stack([moved, lacking.withColumnRenamed("event_ts", "since")])
 
-    def _moved_windows(self, messages: DataFrame) -> DataFrame:
-        """The windows that the new messages open, or whose start or end they change."""
-        prompts = first_prompts(messages, self._rules).where(
-            present("student_id", "first_prompt_ts")
-        )
+    def _moved_windows(self, prompts: DataFrame) -> DataFrame:
+        """The windows that the new first prompts open, or whose start or end they change."""
+        prompts = prompts.where(present("student_id", "first_prompt_ts"))
         bounds = ["window_start_ts", "window_end_ts"]
         if not self._windows.exists():
-            windows = open_windows(prompts, self._rules, slicing=find_slicing(messages))
+            windows = open_windows(prompts, self._rules, slicing=find_slicing(prompts))
             return windows.select(*PAIR, *bounds)
         stored = self._windows.read_keys_of(prompts, ["student_id"])
+        slicing = find_slicing(prompts, stored)
         earliest = (
-            stack([prompts, stored])
+            gather(stack([prompts, stored]), slicing)
             .groupBy(PAIR)
             .agg(
                 F.min(F.coalesce("first_prompt_ts", "window_start_ts")).alias("first_prompt_ts"),
                 F.struct(*(F.max(bound).alias(bound) for bound in bounds)).alias("old"),
             )
         )
-        windows = open_windows(earliest, self._rules, slicing=find_slicing(messages, stored))
+        windows = open_windows(earliest, self._rules, slicing=slicing)
         return windows.where(F.struct(*bounds) != F.col("old")).select(*PAIR, *bounds)
 
 
-@per_student
-def _placed(events: DataFrame, windows: DataFrame, *, slicing: Slicing) -> DataFrame:
-    distinct = distinct_video_events(gather(events, slicing))
-    return attribute(distinct, windows, "left", slicing=slicing).select(
+def _newly_placed(events: DataFrame, windows: DataFrame, slicing: Slicing) -> DataFrame:
+    """The distinct events in their windows, but for stored ones that keep their ``old`` place."""
+    copies = fold_copies(events, slicing)
+    placed = attribute(copies, windows, "left", with_lane=True, slicing=slicing)
+    stays = "old <=> struct(activity_id, window_start_ts)"
+    stored_progress = f"max(if({stays}, progress_percent, NULL))"
+    is_same = f"bool_or({stays}) AND {stored_progress} <=> max(progress_percent) AS is_same"
+    place = ["_lane", "activity_id", "window_start_ts"]
+    changed = distinct_video_events(placed, by=place, measures=[is_same]).where("NOT is_same")
+    return changed.select(
         *PAIR, "event_ts", "event_type", "progress_percent", "position", "window_start_ts"
     )
 

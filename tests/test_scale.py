@@ -18,6 +18,7 @@ from studytrail.operators import skew
 from studytrail.privacy import erased
 from studytrail.quality.checks import column_profile
 from studytrail.storage.table import Table
+from studytrail.streaming.video import LiveVideoAttribution
 from tests.support import assert_rows, defined, logs_of, play, prompt
 
 SPREAD = {skew.BUSY_ROWS: 200, skew.SLICE_MINUTES: 45}
@@ -147,3 +148,13 @@ def test_the_mart_folds_its_events_only_beside_piles(spark, awkward_tables, has_
     assert bool(re.search("hashpartitioning.*event_ts", _plan(mart))) == has_piles
     assert not re.search(r"Sort \[_?student", _plan(mart))
     assert_rows(mart, defined(awkward_tables, "gold_activity_engagement"))
+
+
+def test_live_attribution_finds_changed_events_without_comparing_tables(spark, tmp_path, watch):
+    live = LiveVideoAttribution(spark, str(tmp_path))
+    live.merge(logs_of(spark, [prompt("s", "a", 0), play("s", 1, 10.0), play("s", 9, 90.0)]), "1")
+    plans = watch(live.result.table, "admit", lambda rows, _: _plan(rows))
+    live.merge(logs_of(spark, [prompt("s", "b", 5), play("s", 1, 10.0)]), "2")
+    written = live.result.table.written_by("2")
+    assert_rows(written.select("activity_id", "progress_percent"), [("b", 90.0)])
+    assert not re.search("LeftAnti|hashpartitioning.*event_ts", plans[0])

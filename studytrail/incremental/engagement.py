@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.functions.columns import stack
+from studytrail.functions.times import read_time
 from studytrail.incremental import marks
 from studytrail.models import marts, signals
 from studytrail.models.attribution import open_windows
+from studytrail.operators.neighbours import with_aggregates
 from studytrail.operators.skew import find_slicing
 from studytrail.privacy.erased import keep_erased_out
 from studytrail.rules import DEFAULT_RULES, Rules
@@ -85,12 +87,17 @@ class EngagementMart:
         """Merge a delivery in. After a stop, or by mistake, it may safely be offered again."""
         if self.has(label):
             return
-        self._steps.append(signals.learning_steps(delivery), label)
+        steps = signals.learning_steps(delivery)
         with staging(self._spark) as stage:
             if self._pairs.exists():
-                pairs = stage(self._with_current_windows(delivery))
-                merged = self._with_current_events(pairs, label).where("is_touched")
+                pairs = stage(self._with_current_windows(stage(self._named_pairs(delivery))))
+                moved = pairs.where("has_moved")
+                again = stage(self._steps.read_since(moved, "window_start_ts", "event_ts"))
+                self._steps.append(steps, label)
+                steps = stack([_touching(self._steps.written_by(label)), again])
+                merged = self._with_current_events(pairs, steps).where("is_touched")
             else:
+                self._steps.append(steps, label)
                 merged = self._first_pairs(delivery)
             changed = marts.engagement_from_signals(merged, self._rules, *_BOOKKEEPING)
             self._pairs.upsert(changed, label)
@@ -101,24 +108,37 @@ class EngagementMart:
         nothing = (F.lit(None).cast(kind) for kind in _OUTCOMES.values())
         return pairs.withColumns(dict(zip(_OLD_OUTCOMES, nothing)))
 
-    def _with_current_windows(self, delivery: Logs) -> DataFrame:
-        """All pairs of the delivery's students with its messages counted, and their windows."""
+    def _named_pairs(self, delivery: Logs) -> DataFrame:
+        """The pairs that a delivery names, with its messages and the time of its earliest event."""
+        happened = read_time("event_ts").alias("new_event_ts")
+        events = (log.select(*PAIR, happened) for log in (delivery.video, delivery.assessments))
+        picks = {**signals.MESSAGE_SIGNALS, "new_event_ts": F.min}
+        rows = stack([signals.message_facts(delivery.messages, self._rules), *events])
+        return rows.groupBy(PAIR).agg(*(pick(name).alias(name) for name, pick in picks.items()))
+
+    def _with_current_windows(self, named: DataFrame) -> DataFrame:
+        """The pairs that a delivery may change, with its messages counted, and their windows.
+
+        Those are the ``named`` ones, and those whose window has moved or may hold a new event.
+        """
         old = {f"old_{name}": name for name in ("first_prompt_ts", "window_end_ts", *_OUTCOMES)}
-        stored = self._pairs.read_keys_of(delivery.stacked(), ["student_id"])
-        pairs = signals.combine(
-            _touching(signals.own_signals(delivery, self._rules)),
-            stored.withColumns({copy: F.col(name) for copy, name in old.items()}),
-            also=["is_touched", *old],
-        )
+        stored = self._pairs.read_keys_of(named, ["student_id"])
+        slicing = find_slicing(named, stored)
+        stored = stored.withColumns({copy: F.col(name) for copy, name in old.items()})
+        rows = stack([_touching(named), stored])
+        pairs = signals.combine(rows, also=["is_touched", "new_event_ts", *old])
+        windows = open_windows(pairs, self._rules, slicing=slicing)
+        since = {"since": F.min("new_event_ts")}
         is_same = "window_start_ts <=> old_first_prompt_ts AND window_end_ts <=> old_window_end_ts"
-        windows = open_windows(pairs, self._rules, slicing=find_slicing(*delivery, stored))
-        return windows.withColumn("has_moved", ~F.expr(is_same))
+        return (
+            with_aggregates(windows, ["student_id"], since, slicing=slicing)
+            .withColumn("has_moved", ~F.expr(is_same))
+            .where("is_touched OR has_moved OR window_end_ts > since")
+        )
 
-    def _with_current_events(self, pairs: DataFrame, label: str) -> DataFrame:
-        """Count the delivery's events in; a pair whose window has moved counts all of them anew."""
+    def _with_current_events(self, pairs: DataFrame, steps: DataFrame) -> DataFrame:
+        """Count the ``steps`` in; a pair whose window has moved counts all of its events anew."""
         has_moved = F.col("has_moved")
-        again = self._steps.read_since(pairs.where(has_moved), "window_start_ts", "event_ts")
-        steps = stack([_touching(self._steps.written_by(label)), again])
         still_valid = {name: F.when(~has_moved, F.col(name)) for name in signals.EVENT_SIGNALS}
         windows = pairs.select(*PAIR, "window_start_ts", "window_end_ts")
         return signals.combine(

@@ -76,6 +76,7 @@ def stream_viewing_progress(
     return _replay("viewing_progress", spark, data_dir, output, VIDEO)
 
 
+@sized_by(*LOGS)
 def stream_activity_funnel(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from studytrail import Warehouse, read_logs, session
 from studytrail.incremental import history
+from studytrail.incremental.engagement import EngagementMart
 from studytrail.learning import paths
-from studytrail.models import attribution, marts
+from studytrail.models import attribution, marts, signals
 from studytrail.operators import skew
 from studytrail.privacy import erased
 from studytrail.quality.checks import column_profile
@@ -158,3 +159,12 @@ def test_live_attribution_finds_changed_events_without_comparing_tables(spark, t
     written = live.result.table.written_by("2")
     assert_rows(written.select("activity_id", "progress_percent"), [("b", 90.0)])
     assert not re.search("LeftAnti|hashpartitioning.*event_ts", plans[0])
+
+
+def test_a_delivery_attributes_new_events_once_and_to_open_windows_only(spark, tmp_path, watch):
+    mart = EngagementMart(spark, str(tmp_path))
+    mart.merge(logs_of(spark, [prompt("s", str(n), n) for n in range(20)]), "1")
+    sizes = watch(signals, "event_signals", lambda _, *sides: [side.count() for side in sides])
+    mart.merge(logs_of(spark, [prompt("s", "own", 30), play("s", 31, 50.0)]), "2")
+    assert sizes == [[1, 2]]
+    assert_rows(mart.read().where("video_max_progress = 50").select("activity_id"), [("own",)])

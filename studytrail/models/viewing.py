@@ -132,6 +132,49 @@ def _sessions(events: str, slicing: Slicing) -> str:
         GROUP BY student_id, activity_id, session_number"""
 
 
+def _folded_sessions(events: str, slice_minutes: int) -> str:
+    """Sessions from one pass over the events; those inside a slice are one row, as their best.
+
+    A row stands for so many ``sessions``, which together got as far as ``max_progress``. Only the
+    first and the last session of a slice can go on in another, so at most three rows leave it.
+    """
+    times = "min(started_ts) AS started_ts, max(completed_ts) AS completed_ts"
+    pieces = f"""
+        SELECT slice, pair,
+            CASE WHEN breaks = 0 THEN 0 WHEN bool_or(closes_slice) THEN 2 ELSE 1 END AS part,
+            count(*) AS events,
+            max(progress_percent) AS max_progress,
+            max(if(opens_slice, progress_percent, NULL)) AS first_progress,
+            max(if(closes_slice, progress_percent, NULL)) AS last_progress,
+            min(event_ts) FILTER (WHERE event_type = 'video_started') AS started_ts,
+            max(event_ts) FILTER (WHERE event_type = 'video_completed') AS completed_ts
+        FROM ({_steps(events, slice_minutes)})
+        GROUP BY slice, pair, breaks"""
+    parts = f"""
+        SELECT pair[0] AS student_id, pair[1] AS activity_id, slice, part, {times},
+            count(*) AS sessions,
+            max(struct(events, max_progress IS NULL, max_progress)) AS best,
+            max(max_progress) AS max_progress,
+            max(first_progress) AS first_progress,
+            max(last_progress) AS last_progress
+        FROM ({pieces})
+        GROUP BY slice, pair, part"""
+    in_pair = "PARTITION BY student_id, activity_id ORDER BY slice, part"
+    numbered = f"""
+        SELECT *,
+            sum(if(part > 0, 1, {_begins_session("first_progress", "progress_before")}))
+                OVER ({in_pair} ROWS UNBOUNDED PRECEDING) AS session_number
+        FROM (SELECT *, lag(last_progress) OVER ({in_pair}) AS progress_before FROM ({parts}))"""
+    return f"""
+        SELECT student_id, activity_id, session_number, {times},
+            max(sessions) AS sessions,
+            max(max_progress) AS max_progress,
+            sum(best.events) AS session_event_count,
+            max(best.max_progress) AS session_max_progress
+        FROM ({numbered})
+        GROUP BY student_id, activity_id, session_number"""
+
+
 @per_student
 @sql_transform
 def session_stats(events: str, *, slicing: Slicing) -> str:
@@ -171,17 +214,23 @@ def video_signals(events: str, *, slicing: Slicing) -> str:
 
     Viewing that can't be tied to an activity reports no sessions.
     """
+    if slicing.is_needed:
+        sessions = _folded_sessions(events, slicing.slice_minutes)
+    else:
+        sessions = f"""
+            SELECT *, 1 AS sessions, session_max_progress AS max_progress
+            FROM ({_sessions(events, slicing)})"""
     return f"""
         SELECT student_id, activity_id,
             min(started_ts) AS video_started_ts,
             max(completed_ts) AS video_completed_ts,
-            max(session_max_progress) AS video_max_progress,
-            count(activity_id) AS video_session_count,
+            max(max_progress) AS video_max_progress,
+            if(activity_id IS NULL, 0, sum(sessions)) AS video_session_count,
             if(activity_id IS NULL, NULL, {_BEST_SESSION}.session_max_progress)
                 AS best_session_max_progress,
             int(min(started_ts) IS NOT NULL) AS has_video_started,
             int(max(completed_ts) IS NOT NULL) AS has_video_completed
-        FROM ({_sessions(events, slicing)})
+        FROM ({sessions})
         GROUP BY student_id, activity_id"""
 
 

@@ -18,7 +18,7 @@ from studytrail.quality.quarantine import split_logs
 from studytrail.quality.reconciliation import reconcile
 from studytrail.quality.repairs import repair_student_ids
 from studytrail.rules import DEFAULT_RULES, Rules
-from studytrail.session import scratch_folder
+from studytrail.session import materialize, scratch_folder
 from studytrail.sources.csv_exports import unpack_files
 from studytrail.sources.schemas import ASSESSMENTS, LANDING_FILES, LOGS, MESSAGES, ROSTER, VIDEO
 from studytrail.sources.tables import (
@@ -115,9 +115,11 @@ def build_selected_models(
     )
 
 
+@sized_by(*LOGS)
 def mart_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh all models, and count the pairs on which the engagement mart and silver disagree."""
-    return reconcile(build(Warehouse(spark, output), read_sources(spark, data_dir)).checked().read)
+    run = build(Warehouse(spark, output), read_sources(spark, data_dir)).checked()
+    return materialize(reconcile(run.read))
 
 
 @sized_by(*LOGS)

@@ -14,7 +14,7 @@ from studytrail import Warehouse, read_logs, session
 from studytrail.incremental import history
 from studytrail.incremental.engagement import EngagementMart
 from studytrail.learning import paths
-from studytrail.models import attribution, marts, signals
+from studytrail.models import attribution, marts, signals, viewing
 from studytrail.operators import skew
 from studytrail.privacy import erased
 from studytrail.quality.checks import column_profile
@@ -168,3 +168,13 @@ def test_a_delivery_attributes_new_events_once_and_to_open_windows_only(spark, t
     mart.merge(logs_of(spark, [prompt("s", "own", 30), play("s", 31, 50.0)]), "2")
     assert sizes == [[1, 2]]
     assert_rows(mart.read().where("video_max_progress = 50").select("activity_id"), [("own",)])
+
+
+@pytest.mark.parametrize("minutes", [1, 100_000])
+def test_sliced_video_signals_read_their_events_once(spark, awkward_tables, minutes):
+    logs = read_logs(spark, awkward_tables)
+    with session.settings(spark, {**SPREAD, skew.SLICE_MINUTES: minutes}):
+        found = viewing.from_logs(viewing.video_signals, logs.messages, logs.video)
+    assert _plan(found).count("FileScan") == 2 and "Join" not in _plan(found)
+    assert "breaks" not in _plan(found.groupBy().count())
+    assert_rows(found, defined(awkward_tables, "silver_activity_video_signals"))

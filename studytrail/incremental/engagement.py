@@ -13,7 +13,7 @@ from studytrail.incremental import marks
 from studytrail.models import marts, signals
 from studytrail.models.attribution import open_windows
 from studytrail.operators.neighbours import with_aggregates
-from studytrail.operators.skew import find_slicing
+from studytrail.operators.skew import find_slicing, gather
 from studytrail.privacy.erased import keep_erased_out
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import staging
@@ -125,7 +125,7 @@ class EngagementMart:
         stored = self._pairs.read_keys_of(named, ["student_id"])
         slicing = find_slicing(named, stored)
         stored = stored.withColumns({copy: F.col(name) for copy, name in old.items()})
-        rows = stack([_touching(named), stored])
+        rows = gather(stack([_touching(named), stored]), slicing)
         pairs = signals.combine(rows, also=["is_touched", "new_event_ts", *old])
         windows = open_windows(pairs, self._rules, slicing=slicing)
         since = {"since": F.min("new_event_ts")}

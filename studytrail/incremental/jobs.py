@@ -37,6 +37,7 @@ def bronze_incremental_append(
     return bronze.growth_by_week(Logs(*run_together(spark, take_in, LOGS)).stacked())
 
 
+@sized_by(*LOGS)
 def engagement_incremental_merge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

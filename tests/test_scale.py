@@ -178,3 +178,15 @@ def test_sliced_video_signals_read_their_events_once(spark, awkward_tables, minu
     assert _plan(found).count("FileScan") == 2 and "Join" not in _plan(found)
     assert "breaks" not in _plan(found.groupBy().count())
     assert_rows(found, defined(awkward_tables, "silver_activity_video_signals"))
+
+
+def test_a_merge_shuffles_the_stored_pairs_once_beside_a_busy_account(spark, tmp_path, watch):
+    mart = EngagementMart(spark, str(tmp_path))
+    mart.merge(logs_of(spark, [prompt("s", "own", 0)]), "1")
+    plans = watch(EngagementMart, "_with_current_windows", lambda pairs, *_: _plan(pairs))
+    with session.settings(spark, SPREAD):
+        mart.merge(logs_of(spark, [play("s", n / 4, n / 4) for n in range(301)]), "2")
+    shuffles = re.findall(r"hashpartitioning\((.*), \d+\)", plans[0])
+    # The other shuffle lists the students of the delivery.
+    assert shuffles == ["student_id", "student_id"]
+    assert_rows(mart.read().select("video_max_progress"), [(75.0,)])

@@ -135,6 +135,7 @@ def build_resume_after_stop(
     return build(Warehouse(spark, warehouse.location), sources).checked().read(FUNNEL)
 
 
+@sized_by(LANDING_FILES)
 def csv_to_marts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take the archived CSV exports through all layers, and return the engagement mart."""
     folder = scratch_folder(spark, "exports")

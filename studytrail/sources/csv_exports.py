@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.columns import first_match, stack
 from studytrail.privacy.erased import without_erased
-from studytrail.session import checkpoint, materialize, run_together, scratch_folder
+from studytrail.session import checkpoint, materialize, run_together, scratch_folder, settings
 from studytrail.sources import csv_pieces, csv_records, export_files
 from studytrail.sources.schemas import EXPORT_SCHEMAS, SOURCES
 from studytrail.storage.folder import Folder
@@ -55,6 +55,7 @@ _INFERRED_TYPES = ("bigint", "double", "string")
 
 _BYTES_PER_PIECE = 32 * 2**20
 _BYTES_PER_TASK = 8 * _BYTES_PER_PIECE
+_BYTES_PER_BATCH = 2 * 2**20
 _MOST_TASKS = 100_000
 _TABLES_AT_ONCE = 64
 
@@ -71,7 +72,9 @@ def unpack_files(files: DataFrame, folder: str) -> DataFrame:
     target = Folder(spark, folder)
     target.create()
     escapes = F.col("path").rlike(_ESCAPING_PATH)
-    export_files.write_files(files.where(~escapes), target.location)
+    # Each row is a whole file, so a batch of the usual number of rows would be huge.
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _BYTES_PER_BATCH}):
+        export_files.write_files(files.where(~escapes), target.location)
     return files.where(escapes).select("path")
 
 

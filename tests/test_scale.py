@@ -7,6 +7,7 @@ import dataclasses
 import io
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from studytrail.models import attribution, marts, signals, viewing
 from studytrail.operators import skew
 from studytrail.privacy import erased
 from studytrail.quality.checks import column_profile
+from studytrail.sources import export_files
+from studytrail.sources.csv_exports import unpack_files
 from studytrail.storage.table import Table
 from studytrail.streaming.video import LiveVideoAttribution
 from tests.support import assert_rows, defined, logs_of, play, prompt
@@ -190,3 +193,17 @@ def test_a_merge_shuffles_the_stored_pairs_once_beside_a_busy_account(spark, tmp
     # The other shuffle lists the students of the delivery.
     assert shuffles == ["student_id", "student_id"]
     assert_rows(mart.read().select("video_max_progress"), [(75.0,)])
+
+
+def test_archived_files_reach_python_a_few_at_a_time(spark, tmp_path, watch):
+    def largest_batch(_, files, __) -> int:
+        def sizes(batches):
+            return (pa.record_batch({"files": [len(batch)]}) for batch in batches)
+
+        return files.mapInArrow(sizes, "files long").agg(F.max("files")).first()[0]
+
+    batches = watch(export_files, "write_files", largest_batch)
+    content = "concat(id, repeat('é', 250000)) AS content"
+    unpack_files(spark.range(0, 40, 1, 1).selectExpr("string(id) AS path", content), str(tmp_path))
+    assert batches[0] <= 5
+    assert (tmp_path / "39").read_bytes() == ("39" + "é" * 250_000).encode()

@@ -167,6 +167,7 @@ def legacy_prompt_backfill(
     return funnel_changes(funnel_counts(activity_engagement(logs)), new, _WINDOW_DEPENDENT_COUNTS)
 
 
+@sized_by(*LOGS)
 def student_id_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the marts in ``gold_repaired`` with misspelled student ids put right.
 
@@ -176,7 +177,7 @@ def student_id_backfill(spark: SparkSession, data_dir: str, output: str | None =
     warehouse = Warehouse(spark, output, {"gold": "gold_repaired"})
     new = _built_funnel(warehouse, repair_student_ids(logs, roster), roster)
     counts = {"students_reached": "reached", **_WINDOW_DEPENDENT_COUNTS}
-    return funnel_changes(funnel_counts(activity_engagement(logs)), new, counts)
+    return materialize(funnel_changes(funnel_counts(activity_engagement(logs)), new, counts))
 
 
 def _built_funnel(

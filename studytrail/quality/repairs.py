@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.functions.columns import present
-from studytrail.operators.lookups import BROADCAST_BYTES, lookup_table
+from studytrail.functions.columns import present, stack
+from studytrail.operators.lookups import BROADCAST_BYTES, broadcast_size, lookup_table
 from studytrail.quality.checks import orphan_students, with_roster_spellings
+from studytrail.session import materialize_and_measure
 from studytrail.sources.tables import Logs
 
 
@@ -21,7 +22,17 @@ def repair_student_ids(
     """The logs with each unknown id replaced by the roster's spelling, if there is exactly one."""
     spellings = with_roster_spellings(orphan_students(logs.stacked(), roster), roster)
     repairs = spellings.where(present("roster_id")).select("student_id", "roster_id")
-    repairs = lookup_table(repairs, broadcast_bytes)
-    repaired = F.coalesce("roster_id", "student_id")
-    joined = (log.join(repairs, "student_id", "left") for log in logs)
-    return Logs(*(log.withColumn("student_id", repaired).drop("roster_id") for log in joined))
+    repairs, size = materialize_and_measure(repairs, bytes=broadcast_size(repairs))
+    parts = [(F.lit(True), F.broadcast(repairs))]
+    if size["bytes"] > broadcast_bytes:
+        # Most rows have an id that looks right and few repairs do, so only the rest is shuffled.
+        looks_right = F.col("student_id").eqNullSafe(F.upper(F.trim("student_id")))
+        kinds = (looks_right, ~looks_right)
+        parts = [(kind, lookup_table(repairs.where(kind), broadcast_bytes)) for kind in kinds]
+
+    def repaired(log: DataFrame) -> DataFrame:
+        rows = stack(log.where(kind).join(some, "student_id", "left") for kind, some in parts)
+        spelling = F.coalesce("roster_id", "student_id")
+        return rows.withColumn("student_id", spelling).drop("roster_id")
+
+    return Logs(*map(repaired, logs))

@@ -19,11 +19,13 @@ from studytrail.models import attribution, marts, signals, viewing
 from studytrail.operators import skew
 from studytrail.privacy import erased
 from studytrail.quality.checks import column_profile
+from studytrail.quality.repairs import repair_student_ids
 from studytrail.sources import export_files
 from studytrail.sources.csv_exports import unpack_files
+from studytrail.sources.schemas import ROSTER
 from studytrail.storage.table import Table
 from studytrail.streaming.video import LiveVideoAttribution
-from tests.support import assert_rows, defined, logs_of, play, prompt
+from tests.support import assert_rows, defined, enrol, logs_of, play, prompt, table_of
 
 SPREAD = {skew.BUSY_ROWS: 200, skew.SLICE_MINUTES: 45}
 
@@ -207,3 +209,13 @@ def test_archived_files_reach_python_a_few_at_a_time(spark, tmp_path, watch):
     unpack_files(spark.range(0, 40, 1, 1).selectExpr("string(id) AS path", content), str(tmp_path))
     assert batches[0] <= 5
     assert (tmp_path / "39").read_bytes() == ("39" + "é" * 250_000).encode()
+
+
+def test_many_repairs_shuffle_only_the_rows_that_look_misspelled(spark):
+    known = [f"S{n}" for n in range(20)] + ["t"]
+    rows = [*map(enrol, known), *(prompt(s.swapcase(), "a", 0) for s in known)]
+    logs = logs_of(spark, [*rows, prompt(None, "a", 0)])
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        messages = repair_student_ids(logs, table_of(spark, ROSTER, rows), 500).messages
+        assert re.findall(r"\w+Join", _plan(messages)) == ["BroadcastHashJoin", "SortMergeJoin"]
+    assert_rows(messages.select("student_id"), zip([*known, None]))

@@ -32,9 +32,16 @@ def _begins_session(progress: str, previous: str) -> str:
     return f"if({previous} IS NULL OR {progress} < {previous}, 1, 0)"
 
 
-def _steps(events: str, slice_minutes: int) -> str:
+def _steps(events: str, slice_minutes: int, distinct: bool = False) -> str:
     """Events with what their own slice knows: their predecessor and the sessions begun so far."""
     in_slice = f"PARTITION BY slice, pair {_IN_ORDER}"
+    sliced = f"""(
+        SELECT {time_slice_sql("event_ts", slice_minutes)} AS slice,
+            array(student_id, activity_id) AS pair, event_ts, event_type, progress_percent
+        FROM {events})"""
+    if distinct:
+        sliced = f"""(
+            SELECT DISTINCT * FROM (SELECT /*+ REPARTITION(slice, pair) */ * FROM {sliced}))"""
     return f"""
         SELECT *,
             sum(if(opens_slice, 0, {_begins_session("progress_percent", "progress_before")}))
@@ -44,17 +51,16 @@ def _steps(events: str, slice_minutes: int) -> str:
                 lag(progress_percent) OVER ({in_slice}) AS progress_before,
                 lag(true) OVER ({in_slice}) IS NULL AS opens_slice,
                 lead(true) OVER ({in_slice}) IS NULL AS closes_slice
-            FROM (
-                SELECT {time_slice_sql("event_ts", slice_minutes)} AS slice,
-                    array(student_id, activity_id) AS pair, event_ts, event_type, progress_percent
-                FROM {events}
-            )
+            FROM {sliced}
         )"""
 
 
 @sql_transform
-def slice_summaries(events: str, slice_minutes: int) -> str:
-    """One row per pair and time slice, holding all that other slices need to know of it."""
+def slice_summaries(events: str, slice_minutes: int, distinct: bool = False) -> str:
+    """One row per pair and time slice, holding all that other slices need to know of it.
+
+    With ``distinct``, repeats of an event are removed within their slice.
+    """
     return f"""
         SELECT slice, pair,
             count(*) AS events,
@@ -63,7 +69,7 @@ def slice_summaries(events: str, slice_minutes: int) -> str:
             max(if(opens_slice, progress_percent, NULL)) AS first_progress,
             max(if(closes_slice, progress_percent, NULL)) AS last_progress,
             max(event_ts) AS last_event_ts
-        FROM ({_steps(events, slice_minutes)})
+        FROM ({_steps(events, slice_minutes, distinct)})
         GROUP BY slice, pair"""
 
 

@@ -69,6 +69,7 @@ def stream_video_attribution(
     return _replay("video_events", spark, data_dir, output, MESSAGES, VIDEO)
 
 
+@sized_by(VIDEO)
 def stream_viewing_progress(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

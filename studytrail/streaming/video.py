@@ -127,8 +127,18 @@ class LiveViewingProgress(LiveTable[Logs]):
 
     def write_batch(self, batch: DataFrame, label: str) -> None:
         self._events.append(batch, label)
-        new_events = self._events.written_by(label)
-        events = self._events.read_keys_of(new_events, ["slice", *PAIR]).distinct()
-        self._slices.upsert(viewing.slice_summaries(events, self._slice_minutes), label)
+        events = self._events.written_by(label)
+        with staging(self.spark) as stage:
+            if self._slices.exists():
+                # Few slices have events from before, so the history is searched for those only.
+                touched = events.withColumn("pair", F.array(*PAIR))
+                known = self._slices.read_keys_of(touched, ["slice", "pair"]).selectExpr(
+                    "slice", "pair[0] AS student_id", "pair[1] AS activity_id"
+                )
+                earlier = self._events.read_keys_of(stage(known), ["slice", *PAIR])
+                events = events.unionByName(stage(earlier))
+            events = fold_copies(events, find_slicing(events))
+            summaries = viewing.slice_summaries(events, self._slice_minutes, distinct=True)
+            self._slices.upsert(summaries, label)
         slices = self._slices.read_keys_of(self._slices.written_by(label), ["pair"])
         self._pairs.upsert(viewing.viewing_state(slices), label)

@@ -24,7 +24,7 @@ from studytrail.sources import export_files
 from studytrail.sources.csv_exports import unpack_files
 from studytrail.sources.schemas import ROSTER
 from studytrail.storage.table import Table
-from studytrail.streaming.video import LiveVideoAttribution
+from studytrail.streaming.video import LiveVideoAttribution, LiveViewingProgress
 from tests.support import assert_rows, defined, enrol, logs_of, play, prompt, table_of
 
 SPREAD = {skew.BUSY_ROWS: 200, skew.SLICE_MINUTES: 45}
@@ -219,3 +219,12 @@ def test_many_repairs_shuffle_only_the_rows_that_look_misspelled(spark):
         messages = repair_student_ids(logs, table_of(spark, ROSTER, rows), 500).messages
         assert re.findall(r"\w+Join", _plan(messages)) == ["BroadcastHashJoin", "SortMergeJoin"]
     assert_rows(messages.select("student_id"), zip([*known, None]))
+
+
+def test_live_progress_searches_its_history_for_reopened_slices_only(spark, tmp_path, watch):
+    live = LiveViewingProgress(spark, str(tmp_path))
+    live.write_batch(live.prepare(logs_of(spark, [play("s", 0.5, 9.0), play("s", 0, 5.0)])), "1")
+    sought = watch(live._events, "read_keys_of", lambda _, slices, __: slices.count())
+    live.write_batch(live.prepare(logs_of(spark, [play("s", n, 5.0) for n in range(20)])), "2")
+    assert sought == [1]
+    assert_rows(live.read().select("event_count", "session_count"), [(21, 2)])

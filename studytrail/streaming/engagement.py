@@ -11,6 +11,7 @@ from studytrail.incremental.engagement import EngagementMart, FunnelMart
 from studytrail.models.attribution import first_prompts
 from studytrail.operators.joins import join_by_key
 from studytrail.rules import DEFAULT_RULES, Rules
+from studytrail.session import staging
 from studytrail.sources.schemas import PAIR
 from studytrail.sources.tables import Logs
 from studytrail.storage.table import Result, Table
@@ -56,17 +57,22 @@ class LiveNudges(LiveMerge):
 
     def merge(self, delivery: Logs, label: str) -> None:
         now = self._advance_clock(delivery, label)
-        self._actions.append(self._action_spans(delivery), label)
         prompts = (
             first_prompts(delivery.messages, self._rules)
             .where(present(*PAIR, "first_prompt_ts"))
             .selectExpr(*PAIR, "first_prompt_ts AS prompted_ts", "string(NULL) AS status")
         )
-        pairs, actions = prompts, self._actions.written_by(label)
-        if self._prompts.exists():
-            pairs = self._open_pairs(prompts, actions, now)
-            actions = actions.unionByName(self._actions.read_keys_of(prompts, ["student_id"]))
-        self._prompts.upsert(self._with_new_status(pairs, actions, now), label)
+        with staging(self.spark) as stage:
+            pairs = prompts = stage(prompts)
+            earlier = []
+            if self._actions.exists():
+                earlier.append(self._actions.read_since(prompts, "prompted_ts", "last_ts"))
+            self._actions.append(self._action_spans(delivery), label)
+            actions = self._actions.written_by(label)
+            if self._prompts.exists():
+                pairs = self._open_pairs(prompts, actions, now)
+            changed = self._with_new_status(pairs, stack([actions, *earlier]), now)
+            self._prompts.upsert(changed, label)
 
     def _advance_clock(self, delivery: Logs, label: str) -> Column:
         earlier = [self._clock.read()] if self._clock.exists() else []
@@ -95,17 +101,20 @@ class LiveNudges(LiveMerge):
         Those are the newly prompted, those that have come due by ``now``, and those whose wait a
         new action may fall into.
         """
+        status, earliest = F.col("status"), F.min("prompted_ts")
+        is_open = ~status.eqNullSafe("answered")
         in_doubt = [
             self._prompts.read_keys_of(prompts, PAIR),
-            self._prompts.read().where((F.col("status") == "waiting") & (F.col("due_ts") <= now)),
-            self._prompts.read_since(new_actions, "first_ts", "due_ts"),
+            self._prompts.read().where((status == "waiting") & (F.col("due_ts") <= now)),
+            self._prompts.read_since(new_actions, "first_ts", "due_ts").where(is_open),
         ]
-        is_open = ~F.col("status").eqNullSafe("answered")
-        earliest = F.min(F.struct("prompted_ts", F.col("status").isNull(), "status"))
+        stands = F.min(F.when(present("status"), F.col("prompted_ts"))) == earliest
+        # Flags are aggregated by hashing, where the text would have all pairs sorted.
+        stored = first_match({n: F.bool_or(status == n) for n in ("answered", "alert", "waiting")})
         return (
             stack([prompts, *in_doubt])
             .groupBy(PAIR)
-            .agg(earliest["prompted_ts"].alias("prompted_ts"), earliest["status"].alias("status"))
+            .agg(earliest.alias("prompted_ts"), F.when(stands, stored).alias("status"))
             .where(is_open)
         )
 

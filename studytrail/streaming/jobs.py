@@ -85,6 +85,7 @@ def stream_activity_funnel(
     return _replay("activity_funnel", spark, data_dir, output, *LOGS)
 
 
+@sized_by(*LOGS)
 def stream_nudge_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert when a student does nothing for 48 hours after a first prompt."""
     return _replay("nudges", spark, data_dir, output, *LOGS)

@@ -24,6 +24,7 @@ from studytrail.sources import export_files
 from studytrail.sources.csv_exports import unpack_files
 from studytrail.sources.schemas import ROSTER
 from studytrail.storage.table import Table
+from studytrail.streaming.engagement import LiveNudges
 from studytrail.streaming.video import LiveVideoAttribution, LiveViewingProgress
 from tests.support import assert_rows, defined, enrol, logs_of, play, prompt, table_of
 
@@ -228,3 +229,13 @@ def test_live_progress_searches_its_history_for_reopened_slices_only(spark, tmp_
     live.write_batch(live.prepare(logs_of(spark, [play("s", n, 5.0) for n in range(20)])), "2")
     assert sought == [1]
     assert_rows(live.read().select("event_count", "session_count"), [(21, 2)])
+
+
+def test_nudges_look_at_no_action_from_before_the_new_prompts(spark, tmp_path, watch):
+    live = LiveNudges(spark, str(tmp_path))
+    live.merge(logs_of(spark, [play("s", 100 * n, 1.0) for n in range(10)]), "1")
+    spans = watch(live, "_with_new_status", lambda _, __, actions, ___: actions.count())
+    rows = [prompt("s", "a", 899), prompt("s", "b", 1000), play("s", 1100, 1.0)]
+    live.merge(logs_of(spark, rows), "2")
+    assert spans == [2]
+    assert_rows(live.read().select("activity_id"), [("b",)])

@@ -9,8 +9,16 @@ from studytrail.functions.columns import stack
 from studytrail.quality import checks, quarantine, timeliness
 from studytrail.quality.expectations import RANGE_RULES
 from studytrail.quality.suite import run_source_tests
-from studytrail.sources.schemas import ROSTER
-from studytrail.sources.tables import Logs, read_logs, read_roster, read_sources, read_table
+from studytrail.session import materialize
+from studytrail.sources.schemas import LOGS, ROSTER
+from studytrail.sources.tables import (
+    Logs,
+    read_logs,
+    read_roster,
+    read_sources,
+    read_table,
+    sized_by,
+)
 from studytrail.storage.warehouse import Warehouse
 
 
@@ -24,9 +32,10 @@ def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.for_each_table(checks.missing_values, read_sources(spark, data_dir))
 
 
+@sized_by(*LOGS)
 def dq_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find repeated keys per student, and tell plain repeats from rows that disagree."""
-    return checks.for_each_table(checks.repeated_keys, read_sources(spark, data_dir))
+    return materialize(checks.for_each_table(checks.repeated_keys, read_sources(spark, data_dir)))
 
 
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +66,7 @@ def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.load_delays(read_logs(spark, data_dir))
 
 
+@sized_by(*LOGS)
 def source_test_suite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run every data test, and write and return one verdict per test and source."""
     return run_source_tests(Warehouse(spark, output), read_sources(spark, data_dir)).verdicts

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import dataclasses
+import importlib
 import io
 import re
 
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from studytrail import Warehouse, read_logs, session
+from studytrail import Warehouse, catalog, read_logs, session
 from studytrail.incremental import history
 from studytrail.incremental.engagement import EngagementMart
 from studytrail.learning import paths
@@ -239,3 +240,19 @@ def test_nudges_look_at_no_action_from_before_the_new_prompts(spark, tmp_path, w
     live.merge(logs_of(spark, rows), "2")
     assert spans == [2]
     assert_rows(live.read().select("activity_id"), [("b",)])
+
+
+@pytest.mark.parametrize(
+    ("job", "module", "step"),
+    [
+        ("source_test_suite", "quality.checks", "repeated_keys"),
+        ("dq_unique_keys", "quality.jobs", "materialize"),
+    ],
+)
+def test_wide_aggregations_run_in_small_tasks(spark, awkward_tables, watch, job, module, step):
+    def split_size(*_) -> str | None:
+        return spark.conf.get("spark.sql.files.maxPartitionBytes", None)
+
+    sizes = watch(importlib.import_module(f"studytrail.{module}"), step, split_size)
+    catalog.all_jobs()[job](spark, awkward_tables)
+    assert set(sizes) == {str(32 * 2**20)} and split_size() is None

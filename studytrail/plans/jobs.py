@@ -151,6 +151,7 @@ def validated_marts(spark: SparkSession, data_dir: str, output: str | None = Non
     return _built_funnel(warehouse, clean, roster)
 
 
+@sized_by(*LOGS)
 def legacy_prompt_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -164,7 +165,8 @@ def legacy_prompt_backfill(
     )
     warehouse = Warehouse(spark, output, {"gold": "gold_backfill"})
     new = _built_funnel(warehouse, logs, read_roster(spark, data_dir), rules)
-    return funnel_changes(funnel_counts(activity_engagement(logs)), new, _WINDOW_DEPENDENT_COUNTS)
+    old = funnel_counts(activity_engagement(logs))
+    return materialize(funnel_changes(old, new, _WINDOW_DEPENDENT_COUNTS))
 
 
 @sized_by(*LOGS)

@@ -61,6 +61,8 @@ def _examples(logs: Logs, cut: Column, rules: Rules) -> DataFrame:
     comes_back = F.bool_or(acted & age.between(1 - HELD_OUT_DAYS, 0))
     return (
         _student_days(logs, cut, rules)
+        # Left scattered, the days would have each task keep sums for nearly every student.
+        .repartition("student_id")
         .withColumn("moment", F.explode(F.lit([0, *_PRACTICE_MOMENTS])))
         .withColumn("age", age - F.col("moment"))
         .groupBy("student_id", "moment")

@@ -22,8 +22,8 @@ from studytrail.learning import (
 from studytrail.learning.classifier import Evaluated
 from studytrail.models.attribution import attributed_assessments
 from studytrail.models.marts import activity_engagement
-from studytrail.sources.schemas import ASSESSMENTS, MESSAGES
-from studytrail.sources.tables import read_logs, read_roster, read_table, read_tables
+from studytrail.sources.schemas import ASSESSMENTS, LOGS, MESSAGES
+from studytrail.sources.tables import read_logs, read_roster, read_table, read_tables, sized_by
 from studytrail.storage.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -54,6 +54,7 @@ def predict_dropout(spark: SparkSession, data_dir: str, output: str | None = Non
     return _reported(Warehouse(spark, output), "dropout", result)
 
 
+@sized_by(*LOGS)
 def dropout_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give schools each currently active student's chance of falling silent for four weeks."""
     return dropout.dropout_watchlist(read_logs(spark, data_dir), read_roster(spark, data_dir))

@@ -12,10 +12,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from studytrail import Warehouse, catalog, read_logs, session
+from studytrail import Rules, Warehouse, catalog, read_logs, session
 from studytrail.incremental import history
 from studytrail.incremental.engagement import EngagementMart
-from studytrail.learning import paths
+from studytrail.learning import dropout, paths
 from studytrail.models import attribution, marts, signals, viewing
 from studytrail.operators import skew
 from studytrail.privacy import erased
@@ -257,3 +257,9 @@ def test_wide_aggregations_run_in_small_tasks(spark, awkward_tables, watch, job,
     sizes = watch(importlib.import_module(f"studytrail.{module}"), step, split_size)
     catalog.all_jobs()[job](spark, awkward_tables)
     assert set(sizes) == {str(32 * 2**20)} and split_size() is None
+
+
+def test_dropout_features_are_summed_where_the_student_is(spark, awkward_tables):
+    cut = F.expr("TIMESTAMP_NTZ '2026-10-01 00:00:00'")
+    plan = _plan(dropout._examples(read_logs(spark, awkward_tables), cut, Rules()))
+    assert re.findall(r"hashpartitioning\((.*), \d+\)", plan)[0] == "student_id"

@@ -48,6 +48,7 @@ def predict_quiz_completion(
     return _reported(Warehouse(spark, output), "quiz_completion", result)
 
 
+@sized_by(*LOGS)
 def predict_dropout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict which recently active students will do nothing in the next four weeks."""
     result = dropout.predict_dropout(read_logs(spark, data_dir))

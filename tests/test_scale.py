@@ -248,6 +248,7 @@ def test_nudges_look_at_no_action_from_before_the_new_prompts(spark, tmp_path, w
         ("source_test_suite", "quality.checks", "repeated_keys"),
         ("dq_unique_keys", "quality.jobs", "materialize"),
         ("legacy_prompt_backfill", "plans.jobs", "materialize"),
+        ("predict_dropout", "learning.dropout", "learn_and_predict"),
     ],
 )
 def test_wide_aggregations_run_in_small_tasks(spark, awkward_tables, watch, job, module, step):

@@ -30,11 +30,12 @@ def write_files(files: DataFrame, root: str) -> None:
 
     def write(batches: Batches) -> Batches:
         store, base = _open(root)
-        for file in _rows(batches):
-            target = f"{base}/{file['path']}"
-            store.create_dir(posixpath.dirname(target))
-            with store.open_output_stream(target, compression=None) as stream:
-                stream.write(file["content"].encode())
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                target = f"{base}/{path}"
+                store.create_dir(posixpath.dirname(target))
+                with store.open_output_stream(target, compression=None) as stream:
+                    stream.write(content.as_buffer())
         return iter(())
 
     files.mapInArrow(write, "path string").write.format("noop").mode("append").save()

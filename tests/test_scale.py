@@ -7,6 +7,7 @@ import dataclasses
 import importlib
 import io
 import re
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -264,3 +265,17 @@ def test_dropout_features_are_summed_where_the_student_is(spark, awkward_tables)
     cut = F.expr("TIMESTAMP_NTZ '2026-10-01 00:00:00'")
     plan = _plan(dropout._examples(read_logs(spark, awkward_tables), cut, Rules()))
     assert re.findall(r"hashpartitioning\((.*), \d+\)", plan)[0] == "student_id"
+
+
+def test_archived_files_are_written_without_a_copy_as_python_text(spark, tmp_path, watch):
+    files = spark.sql("SELECT 'empty' AS path, '' AS content")
+    tasks = watch(type(files), "mapInArrow", lambda _, __, task, ___: task)
+    export_files.write_files(files, f"file:{tmp_path}")
+    batch = pa.record_batch({"path": ["large"], "content": ["é" * 4_000_000]})
+    tracemalloc.start()
+    try:
+        list(tasks[0]([batch]))
+        assert tracemalloc.get_traced_memory()[1] < 1_000_000
+    finally:
+        tracemalloc.stop()
+    assert [(tmp_path / name).stat().st_size for name in ("empty", "large")] == [0, 8_000_000]

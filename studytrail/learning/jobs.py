@@ -29,6 +29,7 @@ from studytrail.storage.warehouse import Warehouse
 _log = logging.getLogger(__name__)
 
 
+@sized_by(*LOGS)
 def activity_follow_on_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each activity by how much further engagement follows it along students' paths."""
     return paths.follow_on_values(paths.student_paths(read_logs(spark, data_dir)))
@@ -67,6 +68,7 @@ def student_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_students(segments.response_rates(engagement))
 
 
+@sized_by(*LOGS)
 def recommend_activities(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

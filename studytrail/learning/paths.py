@@ -13,7 +13,7 @@ from studytrail.operators.linear import fixed_point
 from studytrail.operators.lookups import lookup_table
 from studytrail.operators.neighbours import with_neighbour, with_row_number
 from studytrail.operators.ranking import with_running_total
-from studytrail.operators.skew import Slicing, per_student
+from studytrail.operators.skew import Slicing, find_slicing, per_student
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import materialize, materialize_and_measure
 from studytrail.sources.schemas import PAIR
@@ -33,8 +33,12 @@ def student_paths(logs: Logs, rules: Rules = DEFAULT_RULES, *, slicing: Slicing)
     outcome = outcomes(rules)
     is_engaged = outcome["watched"] | outcome["quiz_completed"] | outcome["project_submitted"]
     stops = prompted_engagement(logs, rules, slicing=slicing).where(is_engaged)
-    in_time = {"time": "window_start_ts", "slicing": slicing}
     stops = stops.select(*PAIR, "window_start_ts")
+    if slicing.is_needed:
+        # An account that is busy in the logs seldom has too many stops for one task.
+        stops = materialize(stops)
+        slicing = find_slicing(stops)
+    in_time = {"time": "window_start_ts", "slicing": slicing}
     stops = with_neighbour(stops, **in_time, value="activity_id", alias="next_id")
     stops = with_neighbour(stops, **in_time, value="next_id", alias="next_but_one_id")
     return with_row_number(stops, [F.desc("window_start_ts")], "from_end", slicing=slicing).select(

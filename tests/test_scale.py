@@ -279,3 +279,11 @@ def test_archived_files_are_written_without_a_copy_as_python_text(spark, tmp_pat
     finally:
         tracemalloc.stop()
     assert [(tmp_path / name).stat().st_size for name in ("empty", "large")] == [0, 8_000_000]
+
+
+def test_a_busy_account_with_few_stops_has_its_path_ordered_in_one_shuffle(spark):
+    rows = [prompt("s", "a", 0), prompt("s", "b", 50), *(play("s", n / 4, 5.0) for n in range(300))]
+    with session.settings(spark, SPREAD):
+        found = paths.student_paths(logs_of(spark, rows))
+    assert _plan(found).count("Exchange") == 1
+    assert_rows(found, [("s", "a", 2, ["b", None]), ("s", "b", 1, [None, None])])

publish_sql_catalog: read only the files of each delivery

Symptom: Every weekly append and every merge scanned the whole log again, so rows read grew with the number of deliveries times the size of the log.
Evidence: Spark pushes no timestamp_ntz filter down to Parquet. On 0.9M log rows the job read 46.6M, since each of 16 appends scanned its log once to count the closing load and once to copy a week.
Fix: One scan of loaded_at notes each file's load span and the size of each closing load. Appends and merges take their counts from it and skip the files that cannot hold their rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4562 -> 3356 s, shuffle 9.79 -> 9.55 GB, spill 0.00 -> 0.00 GB, read 24.82 -> 11.01 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 17847 -> 15965 s, shuffle 80.64 -> 78.56 GB, spill 0.00 -> 0.00 GB, read 153.24 -> 67.17 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 3825 -> 3643 s, shuffle 9.80 -> 9.52 GB, spill 0.00 -> 0.00 GB, read 24.60 -> 10.89 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.times import week_start
 from studytrail.incremental import marks
+from studytrail.incremental.loads import NO_INDEX, LoadIndex
 from studytrail.plans.layers import bronze_name
 from studytrail.privacy.erased import keep_erased_out
 from studytrail.storage.table import Result, Table
@@ -38,13 +39,15 @@ def week_ends(log: DataFrame) -> list[datetime]:
     return sorted(week.end for week in weeks.collect())
 
 
-def append_until(table: Table, log: DataFrame, until: datetime) -> None:
+def append_until(
+    table: Table, log: DataFrame, until: datetime, index: LoadIndex = NO_INDEX
+) -> None:
     """Append the rows loaded up to ``until`` that the table doesn't have yet, as one delivery.
 
-    A delivery is a plain range of ``loaded_at``, so its scan skips the log's other row groups.
+    Given an ``index`` of the log, only the files that overlap the delivery are read.
     """
-    if due := marks.next_delivery(log, table.last_label(), until):
-        table.append(due.rows(log, table.read), due.mark)
+    if due := marks.next_delivery(log, table.last_label(), until, index.sizes):
+        table.append(due.rows(index.narrow(log, due), table.read), due.mark)
 
 
 def growth_by_week(bronze_rows: DataFrame) -> DataFrame:

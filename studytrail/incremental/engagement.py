@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from studytrail.functions.columns import stack
 from studytrail.functions.times import read_time
 from studytrail.incremental import marks
+from studytrail.incremental.loads import NO_INDEX, LoadIndex
 from studytrail.models import marts, signals
 from studytrail.models.attribution import open_windows
 from studytrail.operators.neighbours import with_aggregates
@@ -76,10 +77,14 @@ class EngagementMart:
         new = written.select(*PAIR, *_OUTCOMES, F.lit(1).alias("weight"))
         return new.union(written.select(*PAIR, *_OLD_OUTCOMES, F.lit(-1)))
 
-    def merge_until(self, logs: Logs, until: datetime) -> None:
-        """Merge the rows of the whole ``logs`` from where the last call ended up to ``until``."""
-        due = marks.next_delivery(logs.stacked(), self._pairs.last_label(), until)
+    def merge_until(self, logs: Logs, until: datetime, index: LoadIndex = NO_INDEX) -> None:
+        """Merge the rows of the whole ``logs`` from where the last call ended up to ``until``.
+
+        Given an ``index`` of all three, only the files that overlap the delivery are read.
+        """
+        due = marks.next_delivery(logs.stacked(), self._pairs.last_label(), until, index.sizes)
         if due:
+            logs = Logs(*(index.narrow(log, due) for log in logs))
             # A row that is merged twice changes nothing, so none need be told from the stragglers.
             self.merge(logs.where(due.is_new | due.may_be_new), due.mark)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studytrail.functions.times import days, time_literal
 from studytrail.incremental import bronze, history
 from studytrail.incremental.engagement import open_merged_mart
+from studytrail.incremental.loads import index_loads
 from studytrail.incremental.restatements import restatements
 from studytrail.session import run_together
 from studytrail.sources.schemas import LOGS
@@ -30,8 +31,9 @@ def bronze_incremental_append(
         log = read_with_all_columns(spark, data_dir, name)
         table = bronze.appended_table(warehouse, name)
         ends = bronze.week_ends(log) or [datetime.min]
+        index = index_loads([log], ends)
         for until in ends + ends[-1:]:
-            bronze.append_until(table, log, until)
+            bronze.append_until(table, log, until, index)
         return table.read()
 
     return bronze.growth_by_week(Logs(*run_together(spark, take_in, LOGS)).stacked())
@@ -48,8 +50,10 @@ def engagement_incremental_merge(
     logs = read_logs(spark, data_dir)
     mart = open_merged_mart(Warehouse(spark, output))
     now = logs.latest_load()
-    for days_ago in (14, 7, 0):
-        mart.merge_until(logs, now - timedelta(days=days_ago) if now else datetime.min)
+    ends = [now - timedelta(days=days_ago) if now else datetime.min for days_ago in (14, 7, 0)]
+    index = index_loads(logs, ends)
+    for until in ends:
+        mart.merge_until(logs, until, index)
     return mart.read()
 
 

@@ -8,7 +8,7 @@ delivery, which then picks up the stragglers.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from typing import NamedTuple
 
@@ -30,12 +30,21 @@ class Delivery(NamedTuple):
     """Picks the rows loaded after the last delivery."""
     unfinished_load: datetime | None
     """The load time at which the last delivery ended, if more rows have it by now."""
+    after: datetime | None
+    """The load time at which the last delivery ended, if there was one."""
+    until: datetime
+    """The last load time that it covers."""
 
     @property
     def may_be_new(self) -> Column:
         """Picks the stragglers, together with the rows of their load that were taken before."""
         return F.col("loaded_at") == time_literal(self.unfinished_load)
 
+    def overlaps(self, first: datetime, last: datetime) -> bool:
+        """Whether any row that was loaded from ``first`` to ``last`` can belong to it."""
+        is_past = self.after is not None and last <= self.after and last != self.unfinished_load
+        return first <= self.until and not is_past
+
     def rows(self, log: DataFrame, read_taken: Callable[[], DataFrame]) -> DataFrame:
         """Exactly the rows not taken yet; a row that the log repeats comes as often as is due."""
         new = log.where(self.is_new)
@@ -46,16 +55,28 @@ class Delivery(NamedTuple):
         return new.union(stragglers)
 
 
-def next_delivery(log: DataFrame, last_mark: str | None, until: datetime) -> Delivery | None:
-    """What is due after ``last_mark`` and loaded up to ``until``; None if all of that is in."""
+def next_delivery(
+    log: DataFrame,
+    last_mark: str | None,
+    until: datetime,
+    sizes: Mapping[datetime, int] | None = None,
+) -> Delivery | None:
+    """What is due after ``last_mark`` and loaded up to ``until``; None if all of that is in.
+
+    The log is scanned for the number of rows at both load times, unless ``sizes`` has them.
+    """
     loaded, reached, counted = F.col("loaded_at"), None, 0
     if last_mark is not None:
         time, _, count = last_mark.removeprefix(PREFIX).rpartition("-")
         reached, counted = datetime.fromisoformat(time), int(count)
         if reached > until:
             return None
-    bounds = [loaded == time_literal(bound) for bound in (reached, until)]
-    at_start, at_end = log.where(bounds[0] | bounds[1]).agg(*map(F.count_if, bounds)).first()
+    known = {None: 0, **(sizes or {})}
+    if reached in known and until in known:
+        at_start, at_end = known[reached], known[until]
+    else:
+        bounds = [loaded == time_literal(bound) for bound in (reached, until)]
+        at_start, at_end = log.where(bounds[0] | bounds[1]).agg(*map(F.count_if, bounds)).first()
     if reached == until and at_start <= counted:
         return None
     is_new = loaded <= time_literal(until)
@@ -63,4 +84,6 @@ def next_delivery(log: DataFrame, last_mark: str | None, until: datetime) -> Del
         f"{PREFIX}{until.isoformat(timespec='microseconds').replace(':', '')}-{at_end:015d}",
         is_new & (loaded > time_literal(reached)) if reached else is_new,
         reached if at_start > counted else None,
+        reached,
+        until,
     )

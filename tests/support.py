@@ -92,6 +92,15 @@ def write_tables(folder: Path, rows: list[SourceRow]) -> str:
     return str(folder)
 
 
+def write_log_files(folder: Path, parts: Iterable[list[SourceRow]]) -> str:
+    """Write a data folder in which every log has one file, ``NUMBER.parquet``, for each part."""
+    for number, rows in enumerate(parts):
+        for name in schemas.LOGS:
+            (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+            pq.write_table(_arrow(name, rows), folder / f"{name}.parquet" / f"{number}.parquet")
+    return str(folder)
+
+
 def lay_out(folder: Path, files: dict[str, str | bytes]) -> str:
     """Write files, given by their paths within ``folder``."""
     for path, content in files.items():

@@ -5,12 +5,24 @@ from __future__ import annotations
 import pytest
 
 from studytrail import Warehouse, catalog
+from studytrail.incremental import bronze
 from studytrail.incremental.engagement import EngagementMart
 from studytrail.models.marts import activity_engagement
 from studytrail.plans.build import attach
 from studytrail.sources.schemas import LOGS
 from studytrail.storage.table import Table
-from tests.support import assert_rows, database, defined, logs_of, play, prompt, write_tables
+from tests.support import (
+    assert_rows,
+    assess,
+    at,
+    database,
+    defined,
+    logs_of,
+    play,
+    prompt,
+    write_log_files,
+    write_tables,
+)
 
 FIRST = [prompt("s", "a", 0), play("s", 5, 90.0), play("s", 300, 40.0), prompt("other", "a", 0)]
 LATE = [prompt("s", "b", 3), prompt("s", "c", 400), play(None, 1, 1.0, activity=None)]
@@ -64,6 +76,53 @@ def test_the_rest_of_a_load_that_was_still_running_is_taken_once(spark, tmp_path
         assert_rows(job(spark, tables, output), defined(tables, name))
 
 
+@pytest.mark.parametrize(
+    ("name", "owner", "step"),
+    [
+        ("bronze_incremental_append", bronze, "append_until"),
+        ("engagement_incremental_merge", EngagementMart, "merge_until"),
+    ],
+)
+def test_a_delivery_reads_no_file_of_an_earlier_one(
+    spark, tmp_path, monkeypatch, name, owner, step
+):
+    weeks = {
+        at(h): [prompt("s", str(h), h), play("s", h, 9.0), assess("s", h, "quiz", "completed")]
+        for h in (0, 168, 336)
+    }
+    take_in = getattr(owner, step)
+
+    def take_in_and_spoil(target, logs, until, *more):
+        take_in(target, logs, until, *more)
+        files = (logs if owner is bronze else logs.stacked()).inputFiles()
+        # The week's files are corrupted on purpose, so that reading them again would fail.
+        for file in tmp_path.glob(f"weekly/*/{list(weeks).index(until)}.parquet"):
+            if file.as_uri() in files:
+                file.write_text("not Parquet")
+
+    monkeypatch.setattr(owner, step, take_in_and_spoil)
+    weekly = write_log_files(tmp_path / "weekly", weeks.values())
+    whole = write_tables(tmp_path / "whole", sum(weeks.values(), []))
+    result = catalog.all_jobs()[name](spark, weekly, str(tmp_path / "out"))
+    assert_rows(result, defined(whole, name))
+
+
+@pytest.mark.parametrize("name", ["bronze_incremental_append", "engagement_incremental_merge"])
+def test_no_row_is_missed_however_the_loads_lie_in_files(spark, tmp_path, name):
+    job, output = catalog.all_jobs()[name], str(tmp_path / "out")
+    files = [
+        [prompt("s", "b", 400), play("s", 401, 20.0, loaded=400)],
+        [prompt("s", "a", 0), prompt("s", "a", 0), play(None, 1, None, activity=None)],
+        [],
+        [prompt("s", "b", 400), prompt(None, "a", "unreadable", loaded=400)],
+        [play("s", 2, 70.0, loaded=900), play("s", 402, 30.0, loaded=400), prompt("t", None, 600)],
+    ]
+    for count in (3, 5):
+        parted = write_log_files(tmp_path / f"{count} files é", files[:count])
+        whole = write_tables(tmp_path / str(count), sum(files[:count], []))
+        assert_rows(job(spark, parted, output), defined(whole, name))
+
+
 def test_a_delivery_for_one_student_reads_one_bucket_of_the_history(spark, tmp_path):
     everyone = [row for s in map(str, range(100)) for row in (prompt(s, "a", 0), play(s, 5, 9.0))]
     mart = EngagementMart(spark, str(tmp_path))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studytrail.functions.columns import stack
+from studytrail.functions.columns import present, stack
 from studytrail.functions.times import read_time
 from studytrail.incremental import marks
 from studytrail.incremental.loads import NO_INDEX, LoadIndex
@@ -73,9 +73,10 @@ class EngagementMart:
 
     def changes(self, label: str) -> DataFrame:
         """The outcomes that a merged delivery wrote, with ``weight`` 1, and replaced, with -1."""
-        written = self._pairs.written_by(label)
-        new = written.select(*PAIR, *_OUTCOMES, F.lit(1).alias("weight"))
-        return new.union(written.select(*PAIR, *_OLD_OUTCOMES, F.lit(-1)))
+        weights = F.when(_was_stored(), F.lit([1, -1])).otherwise(F.lit([1]))
+        written = self._pairs.written_by(label).withColumn("weight", F.explode(weights))
+        outcomes = (f"if(weight = 1, {name}, old_{name}) AS {name}" for name in _OUTCOMES)
+        return written.selectExpr(*PAIR, *outcomes, "weight")
 
     def merge_until(self, logs: Logs, until: datetime, index: LoadIndex = NO_INDEX) -> None:
         """Merge the rows of the whole ``logs`` from where the last call ended up to ``until``.
@@ -105,7 +106,7 @@ class EngagementMart:
                 self._steps.append(steps, label)
                 merged = self._first_pairs(delivery)
             changed = marts.engagement_from_signals(merged, self._rules, *_BOOKKEEPING)
-            self._pairs.upsert(changed, label)
+            self._pairs.upsert(changed, label, _was_stored())
 
     def _first_pairs(self, delivery: Logs) -> DataFrame:
         """With nothing stored yet, the pairs are those of a full refresh."""
@@ -165,6 +166,11 @@ def _touching(rows: DataFrame) -> DataFrame:
     return rows.withColumn("is_touched", F.lit(True))
 
 
+def _was_stored() -> Column:
+    """Whether a merged row replaces an earlier one, whose flags are never null."""
+    return present("old_is_reached")
+
+
 class FunnelMart:
     """The activity funnel, adjusted by what each delivery changed in the engagement mart."""
 

@@ -136,11 +136,17 @@ class Table:
             raise ValueError("a table with a key takes upserts, not appends")
         self._add(rows, label)
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Insert or update ``rows``, which have different keys; nulls in a key are equal."""
+    def upsert(
+        self, rows: DataFrame, label: str | None = None, is_update: Column | None = None
+    ) -> None:
+        """Insert or update ``rows``, which have different keys; nulls in a key are equal.
+
+        A caller that knows which keys are stored already can spare the search for them: the
+        condition ``is_update`` must then hold for each of those rows.
+        """
         if not self.key:
             raise ValueError("only a table with a key takes upserts")
-        self._add(rows, label)
+        self._add(rows, label, is_update)
 
     def unused_folders(self, keep_previous: bool = True) -> list[str]:
         """The folders that a retention job may expire while nothing reads or writes the table."""
@@ -155,7 +161,7 @@ class Table:
             self._data.remove_own(name)
         return self.unused_folders(keep_previous=False)
 
-    def _add(self, rows: DataFrame, label: str | None) -> None:
+    def _add(self, rows: DataFrame, label: str | None, is_update: Column | None = None) -> None:
         if self.has(label):
             return
         if (before := self._commits.latest()) is None:
@@ -174,19 +180,25 @@ class Table:
             )
             size = sum(self._data.size(n) for n in before.folders if _bucket_of(n) in redone)
             if self.key and size >= _SMALL_FILE_BYTES * len(kept.inputFiles()):
-                folders += self._copy_forward(before, written, schema)
+                folders += self._copy_forward(before, written, schema, is_update)
+                folders += [name for name in written if _bucket_of(name) in redone]
             else:
                 if self.key:
                     kept = join_by_key(kept, added.select(self.key), self.key, "left_anti")
                 folders += self._write(kept.union(added), before.buckets)
         filled = self._filled(folders)
+        for empty_copy in set(folders) - {*filled, *written}:
+            self._data.remove_own(empty_copy)
         self._commit(Commit(before.number + 1, label, schema, before.buckets, filled, written))
 
-    def _copy_forward(self, before: Commit, written: list[str], schema: StructType) -> list[str]:
+    def _copy_forward(
+        self, before: Commit, written: list[str], schema: StructType, is_update: Column | None
+    ) -> list[str]:
         """Write the stored buckets that an upsert touches anew, without the rows it replaces.
 
-        Hashes of the stored keys tell which new keys may replace a row. While those can be
-        broadcast, at once or bucket by bucket, the stored rows are copied without a shuffle.
+        Either ``is_update`` or hashes of the stored keys tell which new keys may replace a row.
+        While those can be broadcast, at once or bucket by bucket, the stored rows are copied
+        without a shuffle. The new rows stay where they were ``written``, beside the copy.
         """
 
         def sides(buckets: Collection[str]) -> list[DataFrame]:
@@ -197,20 +209,24 @@ class Table:
         bucket = self._bucket(before.buckets)
         kept, added = sides(touched)
         mark = F.xxhash64(*self.key).alias("_mark")
-        marked = added.select(*self.key, mark, bucket.cast("string").alias("_bucket"))
+        placed_key = [*self.key, bucket.cast("string").alias("_bucket")]
+        if is_update is None:
+            marked = added.select(*placed_key, mark)
+            known = marked.join(kept.select(mark).hint("merge"), "_mark", "left_semi").drop("_mark")
+        else:
+            known = added.where(is_update).select(placed_key)
         with staging(self.spark) as stage:
-            known = marked.join(kept.select(mark).hint("merge"), "_mark", "left_semi")
-            keys = stage(known.drop("_mark"))
+            keys = stage(known)
             sizes = dict(keys.groupBy("_bucket").agg(broadcast_size(keys)).collect()).values()
             if max(sizes, default=0) > BROADCAST_BYTES:
                 kept = merge_by_key(kept, keys.select(self.key), self.key, "left_anti")
-                return self._write(kept.union(added), before.buckets)
+                return self._write(kept, before.buckets)
             folders = []
             for some in [touched] if sum(sizes) <= BROADCAST_BYTES else zip(touched):
-                kept, added = sides(some)
+                kept, _ = sides(some)
                 replaced = keys.where(F.col("_bucket").isin(*some)).select(self.key)
                 kept = join_by_key(kept, F.broadcast(replaced), self.key, "left_anti")
-                folders += self._write(kept.union(added), before.buckets, regroup=False)
+                folders += self._write(kept, before.buckets, regroup=False)
             return folders
 
     def _look_up(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

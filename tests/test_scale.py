@@ -26,7 +26,7 @@ from studytrail.sources import export_files
 from studytrail.sources.csv_exports import unpack_files
 from studytrail.sources.schemas import ROSTER
 from studytrail.storage.table import Table
-from studytrail.streaming.engagement import LiveNudges
+from studytrail.streaming.engagement import LiveFunnel, LiveNudges
 from studytrail.streaming.video import LiveVideoAttribution, LiveViewingProgress
 from tests.support import assert_rows, defined, enrol, logs_of, play, prompt, table_of
 
@@ -140,6 +140,38 @@ def test_an_upsert_that_replaces_few_rows_shuffles_no_stored_ones(
     assert_rows(table.read(), [("kept", 0), ("a", 1), (None, 1), ("new", 1)])
 
 
+@pytest.mark.parametrize("key_bytes", [1000, 100, 0])
+def test_an_upsert_writes_its_new_rows_once(spark, tmp_path, monkeypatch, key_bytes):
+    monkeypatch.setattr("studytrail.storage.table._SMALL_FILE_BYTES", 0)
+    monkeypatch.setattr("studytrail.storage.table.BROADCAST_BYTES", key_bytes)
+    table, expected = Table(spark, str(tmp_path), key=["key"]), {}
+    for n, keys in enumerate([["a", None], ["a", None], ["a", "b"], [], [None, "b", "c"]]):
+        table.upsert(spark.createDataFrame([(key, n) for key in keys], "key string, n int"), str(n))
+        expected |= dict.fromkeys(keys, n)
+        assert set(table.written_by(str(n)).inputFiles()) <= set(table.read().inputFiles())
+        assert_rows(spark.read.parquet(table.pattern()), expected.items())
+    assert len(table.folders()) <= len(expected) and not table.unused_folders()
+
+
+def test_the_live_funnel_neither_searches_nor_rescans_its_pairs(
+    spark, tmp_path, monkeypatch, watch
+):
+    monkeypatch.setattr("studytrail.storage.table._SMALL_FILE_BYTES", 0)
+    odd = [prompt(None, "a", 0), prompt("s", None, 9), play(None, "unreadable", None)]
+    first = [prompt("s", "a", 0), play("s", 5, 50.0), prompt("t", "a", 0), *odd]
+    late = [prompt("s", "b", 3), prompt("s", "b", 3), play("s", 5, 50.0), *odd]
+    live = LiveFunnel(spark, str(tmp_path))
+    live.merge(logs_of(spark, first), "1")
+    staged = watch(session, "_through_parquet", lambda _, __, rows, ___: _plan(rows))
+    live.merge(logs_of(spark, late), "2")
+    assert "LeftSemi" not in "".join(staged)
+    assert _plan(live.engagement.changes("2")).count("FileScan") == 1
+    live.merge(logs_of(spark, []), "3")
+    engagement = marts.activity_engagement(logs_of(spark, first + late))
+    assert_rows(live.engagement.read(), engagement)
+    assert_rows(live.read(), marts.activity_funnel(engagement))
+
+
 def test_the_history_copies_no_settled_window_to_later_weeks(spark, watch):
     weeks = [(str(n), 168 * n) for n in range(20)]
     rows = [row for a, h in weeks for row in (prompt("s", a, h), play("s", h + 1, 9.0, activity=a))]

@@ -103,13 +103,27 @@ class Table:
         commit = self._commits.labelled(label)
         return self._scan(commit.schema, commit.written)
 
-    def read_keys_of(self, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The current rows whose ``keys``, which must fix the bucket, occur in ``other``."""
-        return self._look_up(other.select(*keys).distinct(), keys)
+    def read_keys_of(
+        self, other: DataFrame, keys: Sequence[str], *, is_grouped: bool = False
+    ) -> DataFrame:
+        """The current rows whose ``keys``, which must fix the bucket, occur in ``other``.
 
-    def read_since(self, changes: DataFrame, since: str, time: str) -> DataFrame:
-        """The current rows whose ``time`` is at or after the ``since`` of a student's change."""
-        earliest = changes.groupBy("student_id").agg(F.min(since).alias("_since"))
+        ``other`` is computed to be measured, and again with each use of the result. If it
+        ``is_grouped`` into one row per key already, that takes no shuffle.
+        """
+        wanted = other.select(*keys)
+        return self._look_up(wanted if is_grouped else wanted.distinct(), keys)
+
+    def read_since(
+        self, changes: DataFrame, since: str, time: str, *, is_grouped: bool = False
+    ) -> DataFrame:
+        """The current rows whose ``time`` is at or after the ``since`` of a student's change.
+
+        ``is_grouped`` says that there is only one change per student.
+        """
+        if not is_grouped:
+            changes = changes.groupBy("student_id").agg(F.min(since).alias(since))
+        earliest = changes.select("student_id", F.col(since).alias("_since"))
         found = self._look_up(earliest, ["student_id"])
         return found.where(F.col(time) >= F.col("_since")).drop("_since")
 

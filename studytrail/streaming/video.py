@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.functions.columns import present, stack
-from studytrail.functions.times import time_slice
+from studytrail.functions.times import read_time, time_slice
 from studytrail.models import viewing
 from studytrail.models.attribution import (
     attribute,
@@ -18,7 +18,7 @@ from studytrail.models.attribution import (
 from studytrail.operators.skew import Slicing, find_slicing, fold_copies, gather
 from studytrail.rules import DEFAULT_RULES, Rules
 from studytrail.session import staging
-from studytrail.sources.schemas import PAIR
+from studytrail.sources.schemas import PAIR, VIDEO
 from studytrail.sources.tables import Logs
 from studytrail.storage.table import Result, Table
 from studytrail.streaming.live_table import LiveMerge, LiveTable
@@ -42,31 +42,42 @@ class LiveVideoAttribution(LiveMerge):
         hidden = ["position", "window_start_ts"]
         self.result = Result(self._events, hidden, "window_start_ts IS NOT NULL")
 
+    def prepare(self, source: Logs) -> DataFrame:
+        is_needed = (F.col("table_name") == VIDEO) | F.expr(self._rules.is_prompt)
+        return super().prepare(source).where(is_needed).drop("loaded_at")
+
     def merge(self, delivery: Logs, label: str) -> None:
         events = timed_events(delivery.video).select(_EVENT_COLUMNS)
         with staging(self.spark) as stage:
             prompts = stage(first_prompts(delivery.messages, self._rules))
             self._windows.upsert(self._moved_windows(prompts), label)
-            windows = self._windows.read_keys_of(delivery.stacked(), ["student_id"])
             rows, sampled = events.withColumn("old", F.lit(None).cast(_PLACE)), [delivery.video]
             if self._events.exists():
-                changes = self._changes(events, label)
-                stored = stage(self._events.read_since(changes, "since", "event_ts"))
+                changes = stage(self._changes(delivery.video, label))
+                windows = self._windows.read_keys_of(changes, ["student_id"], is_grouped=True)
+                stored = stage(self._events_in_doubt(changes))
                 old = F.struct("activity_id", "window_start_ts").alias("old")
                 rows = rows.unionByName(stored.select(*_EVENT_COLUMNS, old))
                 sampled.append(stored)
+            else:
+                windows = self._windows.read()
             changed = _newly_placed(rows, windows, find_slicing(*sampled, windows))
             self._events.upsert(changed, label)
 
-    def _changes(self, new_events: DataFrame, label: str) -> DataFrame:
-        """From when on stored events are in doubt.
+    def _changes(self, video: DataFrame, label: str) -> DataFrame:
+        """Each student with events to place, and ``since`` when, if ever, stored ones are in doubt.
 
         That is where a window moved, and where a new event lacks its progress, since it must not
         replace a stored twin that says -1.
         """
         moved = self._windows.written_by(label).withColumnRenamed("window_start_ts", "since")
-        lacking = new_events.where(~present("progress_percent"))
-        return stack([moved, lacking.withColumnRenamed("event_ts", "since")])
+        lacking = read_time("if(progress_percent IS NULL, event_ts, NULL)")
+        viewers = video.where(present("student_id")).select("student_id", lacking.alias("since"))
+        return stack([moved, viewers]).groupBy("student_id").agg(F.min("since").alias("since"))
+
+    def _events_in_doubt(self, changes: DataFrame) -> DataFrame:
+        doubts = changes.where(present("since"))
+        return self._events.read_since(doubts, "since", "event_ts", is_grouped=True)
 
     def _moved_windows(self, prompts: DataFrame) -> DataFrame:
         """The windows that the new first prompts open, or whose start or end they change."""

@@ -28,7 +28,17 @@ from studytrail.sources.schemas import ROSTER
 from studytrail.storage.table import Table
 from studytrail.streaming.engagement import LiveFunnel, LiveNudges
 from studytrail.streaming.video import LiveVideoAttribution, LiveViewingProgress
-from tests.support import assert_rows, defined, enrol, logs_of, play, prompt, table_of
+from tests.support import (
+    assert_rows,
+    defined,
+    enrol,
+    logs_of,
+    message,
+    play,
+    prompt,
+    table_of,
+    write_tables,
+)
 
 SPREAD = {skew.BUSY_ROWS: 200, skew.SLICE_MINUTES: 45}
 
@@ -201,6 +211,31 @@ def test_live_attribution_finds_changed_events_without_comparing_tables(spark, t
     assert not re.search("LeftAnti|hashpartitioning.*event_ts", plans[0])
 
 
+def test_live_attribution_lists_the_students_of_a_batch_once(spark, tmp_path, watch):
+    odd = [play(None, 1, 5.0), play("s", "unreadable", None), prompt(None, "a", 0)]
+    batches = [
+        [prompt("s", "a", 0), prompt("t", None, 0), play("s", 1, -1.0), play("u", 3, 30.0), *odd],
+        [play("s", 1, None), play("t", 2, 20.0), play("t", 2, 20.0), prompt("u", "b", 2), *odd],
+        [],
+    ]
+    live = LiveVideoAttribution(spark, str(tmp_path / "live"))
+    lookups = watch(Table, "_look_up", lambda _, __, keys, ___: (keys.inputFiles(), _plan(keys)))
+    for n, rows in enumerate(batches):
+        live.merge(read_logs(spark, write_tables(tmp_path / f"delivery-{n}", rows)), str(n))
+    assert lookups and not any("delivery-" in file for files, _ in lookups for file in files)
+    assert not any("Exchange" in plan for _, plan in lookups[-2:])
+    placed = live.read().select("student_id", "activity_id", "progress_percent")
+    assert_rows(placed, [("s", "a", -1.0), ("t", None, 20.0), ("u", "b", 30.0)])
+
+
+def test_live_attribution_stages_no_message_but_the_prompts(spark, tmp_path):
+    others = [message("s", "a", 1, "inbound", "text"), message("s", "a", 1, None, None)]
+    logs = logs_of(spark, [prompt("s", "a", 0), play("s", 2, None), *others])
+    batch = LiveVideoAttribution(spark, str(tmp_path)).prepare(logs)
+    kinds = batch.select("message_type", "event_type")
+    assert_rows(kinds, [("video_link", None), (None, "video_progress")])
+
+
 def test_a_delivery_attributes_new_events_once_and_to_open_windows_only(spark, tmp_path, watch):
     mart = EngagementMart(spark, str(tmp_path))
     mart.merge(logs_of(spark, [prompt("s", str(n), n) for n in range(20)]), "1")
